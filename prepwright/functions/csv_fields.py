@@ -15,20 +15,16 @@ NUMBER_PATTERNS = {"int": INTEGER, "bigint": INTEGER, "double": DECIMAL}
 
 
 def split_fields(line: str) -> str:
-    """The line's fields, still quoted. Lines without quotes, the usual case, skip the pattern."""
-    by_pattern = f"regexp_extract_all(concat(',', {line}), {text(FIELD)}, 1)"
+    """The line's fields without their quotes. Lines that have none, the usual case, skip the pattern."""
+    is_quoted = """startswith(field, '"') AND endswith(field, '"') AND length(field) > 1"""
+    unquoted = f"""IF({is_quoted}, replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    by_pattern = f"transform(regexp_extract_all(concat(',', {line}), {text(FIELD)}, 1), field -> {unquoted})"
     return f"""IF(contains({line}, '"'), {by_pattern}, split({line}, ','))"""
 
 
-def unquoted(field: str) -> str:
-    is_quoted = f"""startswith({field}, '"') AND endswith({field}, '"') AND {field} <> '"'"""
-    return f"""IF({is_quoted}, replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
-
-
 def field_value(field: str) -> str:
-    """The field's text without its quotes, or null for a null marker."""
-    markers = ", ".join(text(form) for marker in NULL_MARKERS for form in (marker, f'"{marker}"'))
-    return f"IF({field} IN ({markers}), NULL, {unquoted(field)})"
+    """The field's text, or null for a null marker."""
+    return f"IF({field} IN ({', '.join(map(text, NULL_MARKERS))}), NULL, {field})"
 
 
 def typed_or_null(value: str, data_type: str) -> str:

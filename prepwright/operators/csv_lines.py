@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from prepwright.functions.csv_fields import field_value, split_fields, typed_or_null, unquoted
+from prepwright.functions.csv_fields import field_value, split_fields, typed_or_null
 from prepwright.functions.sql_text import expressions, quoted, text
 from prepwright.operators.joins import SideTable
 
@@ -21,7 +21,7 @@ INFERRED_TYPES = ("bigint", "double", "string")
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    names = f"transform({split_fields('raw_line')}, field -> {unquoted('field')}) AS names"
+    names = f"{split_fields('raw_line')} AS names"
     return lines.where("line_no = 1 AND raw_line <> ''").selectExpr("file_name", "raw_line AS header", names)
 
 
@@ -63,9 +63,9 @@ def parse_by_header(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     its header names exactly the schema's columns.
     """
     headers = _headers(lines).selectExpr("file_name", "transform(names, name -> replace(lower(name), '.', '_')) AS names")
-    valid = headers.where(f"sort_array(names) = sort_array(array({', '.join(map(text, schema))}))")
-    places = (f"int(array_position(names, {text(name)})) - 1 AS place{i}" for i, name in enumerate(schema))
-    located = SideTable.of(valid.selectExpr("file_name", *places)).attach_to(_data_lines(lines), ["file_name"])
+    is_valid = f"sort_array(names) = sort_array(array({', '.join(map(text, schema))}))"
+    places = (f"IF({is_valid}, int(array_position(names, {text(name)})) - 1, NULL) AS place{i}" for i, name in enumerate(schema))
+    located = SideTable.of(headers.selectExpr("file_name", *places)).attach_to(_data_lines(lines), ["file_name"])
     return _validate(located, schema, [f"place{i}" for i in range(len(schema))], "place0 IS NOT NULL")
 
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepwright.functions.sql_text import expressions, total
+from prepwright.functions.search import with_edges_passed
+from prepwright.functions.sql_text import expressions
 from prepwright.operators.columns import stack_numbers
 from prepwright.operators.joins import SideTable
 
@@ -28,8 +29,9 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFra
     )
     ranges = SideTable.of(extents.selectExpr("*", f"(high - low) / {bins} AS width"))
     # Dividing by the width would put some values that lie on an edge into the bin below it.
-    bin_no = total([f"int(value >= low + {edge} * width)" for edge in range(bins)]) + " - 1 AS bin_no"
-    counts = ranges.attach_to(values, ["column_name"], "inner").groupBy("column_name", F.expr(bin_no)).count()
+    beside = ranges.attach_to(values, ["column_name"], "inner")
+    binned = with_edges_passed(beside, lambda edge: f"value >= low + {edge} * width", bins - 1, "bin_no")
+    counts = binned.groupBy("column_name", "bin_no").count()
     all_bins = ranges.rows.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
     return all_bins.join(F.broadcast(counts), ["column_name", "bin_no"], "left").selectExpr(
         "column_name",

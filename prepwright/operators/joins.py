@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from prepwright.functions.sql_text import all_quoted, listed, quoted
 from prepwright.operators.columns import keep_columns, require_present
-from prepwright.session import in_parallel
+from prepwright.session import in_parallel, shuffle_partitions
 from prepwright.sources.scratch import checkpointed
 
 JoinType = Literal["inner", "left"]
@@ -44,12 +44,38 @@ class HotKeys:
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType, match_nulls: bool) -> DataFrame:
     """Equi-join that keeps the left columns in place, followed by the right's other columns."""
-    twins = {name: f"_other_{number}" for number, name in enumerate(on)}
+    twins = _twins(on)
     equals = "<=>" if match_nulls else "="
     condition = " AND ".join(f"{quoted(name)} {equals} {twin}" for name, twin in twins.items())
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
+def _broadcast_join(left: DataFrame, small: DataFrame, on: Sequence[str], how: JoinType, match_nulls: bool) -> DataFrame:
+    """Like ``_join``, looking rows up by a hash of the key and then comparing the key itself.
+
+    Spark probes a broadcast table on one integer key several times faster than on any other key.
+    The comparison is written as a range so that it does not become part of the lookup key.
+    """
+    _require_same_types(left, small, on)
+    twins = _twins(on)
+    conditions = [f"xxhash64({listed(on)}) = xxhash64({listed(twins.values())})"]
+    for name, twin in zip(all_quoted(on), twins.values()):
+        both_null = f" OR {name} IS NULL AND {twin} IS NULL" if match_nulls else ""
+        conditions.append(f"({name} >= {twin} AND {name} <= {twin}{both_null})")
+    right = F.broadcast(small.withColumnsRenamed(twins))
+    return left.join(right, F.expr(" AND ".join(conditions)), how).drop(*twins.values())
+
+
+def _twins(on: Sequence[str]) -> dict[str, str]:
+    return {name: f"_other_{number}" for number, name in enumerate(on)}
+
+
+def _require_same_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
+    """Equal values of different types hash differently, and would silently fail to meet."""
+    if any(left.schema[name].dataType != right.schema[name].dataType for name in on):
+        raise ValueError(f"The key columns {list(on)} must have the same types in both tables")
+
+
 def salted_join(
     facts: DataFrame,
     other: DataFrame,
@@ -63,12 +89,11 @@ def salted_join(
     The rows of each hot key in ``facts`` are dealt over all shuffle partitions, and only their
     partners in ``other`` are repeated to meet them.
     """
-    if any(facts.schema[name].dataType != other.schema[name].dataType for name in on):
-        raise ValueError(f"The key columns {list(on)} must have the same types in both tables")
+    _require_same_types(facts, other, on)
     hot = hot or HotKeys.find(facts, on)
     if not hot.hashes:
         return _join(facts, other, on, how, match_nulls)
-    salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(facts.sparkSession)
     # The partition number parts identical rows. Unlike rand(), it is the same when a task is retried.
     salt = f"pmod(hash(spark_partition_id(), {listed(facts.columns)}), {salts})"
     dealt = facts.selectExpr("*", f"IF({hot.matches(on)}, {salt}, 0) AS _salt")
@@ -104,7 +129,7 @@ class SideTable:
         Null keys match each other, as they form a group in ``groupBy``.
         """
         if self.is_small:
-            return _join(df, F.broadcast(self.rows), on, how, match_nulls)
+            return _broadcast_join(df, self.rows, on, how, match_nulls)
         return salted_join(df, self.rows, on, how, match_nulls=match_nulls)
 
 

@@ -19,14 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepwright.functions.missing import is_present, value_or_null
+from prepwright.functions.search import with_edges_passed
 from prepwright.functions.sql_text import all_quoted, constant, expressions, listed, quoted
 from prepwright.operators.columns import require_present
 from prepwright.operators.joins import SideTable
 
-ROWS_PER_SLICE = 500_000
-MIN_SLICES = 64
-MAX_SLICES = 65_536
-SAMPLES_PER_SLICE = 20
+ROWS_PER_SLICE = 1_000_000
+MAX_SLICES = 50_000
+SAMPLES_PER_SLICE = 100
+MAX_SAMPLES = 1_000_000
 
 
 def sort_key(df: DataFrame, order_by: Sequence[str]) -> str:
@@ -39,64 +40,64 @@ def sort_key(df: DataFrame, order_by: Sequence[str]) -> str:
 
 
 class Slices:
-    """Cuts that divide a table's order into at most MAX_SLICES slices of about equal size."""
+    """Cuts that divide a table's order into even shares, one per task and at most MAX_SLICES."""
 
     def __init__(self, df: DataFrame, order_by: Sequence[str]):
         self.key = sort_key(df, order_by)
         self.n_rows = df.count()
-        wanted = max(MIN_SLICES, 4 * df.sparkSession.sparkContext.defaultParallelism, self.n_rows // ROWS_PER_SLICE)
-        self.count = min(MAX_SLICES, 1 << (wanted - 1).bit_length())
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        self.n_tasks = min(MAX_SLICES, max(2, cores, self.n_rows // ROWS_PER_SLICE))
         keys = df.selectExpr(f"{self.key} AS key")
-        sample = keys.sample(min(1.0, self.count * SAMPLES_PER_SLICE / max(self.n_rows, 1)), seed=0)
-        evenly_spaced = f"transform(sequence(1L, {self.count - 1}), i -> get(keys, int(i * size(keys) / {self.count})))"
-        cuts = sample.selectExpr("sort_array(collect_list(key)) AS keys").selectExpr(f"to_json({evenly_spaced})")
+        n_samples = min(MAX_SAMPLES, self.n_tasks * SAMPLES_PER_SLICE)
+        sample = keys.sample(n_samples / max(self.n_rows, n_samples), seed=0)
+        spaced = f"transform(sequence(1L, {self.n_tasks - 1}), i -> get(keys, int(i * size(keys) / {self.n_tasks})))"
+        cuts = sample.selectExpr("sort_array(collect_list(key)) AS keys").selectExpr(f"to_json({spaced})")
         self._cuts = constant(cuts.first()[0], f"array<{keys.schema['key'].dataType.simpleString()}>")
 
     def label(self, df: DataFrame) -> DataFrame:
-        """Add ``_slice``, which never falls as the key rises.
+        """Add ``_slice``, which never falls as the key rises, and ``_task``, the task that sorts it.
 
-        A key equal to a cut gets an odd number to itself, and the keys between two cuts share an
-        even one. Any key frequent enough to overfill a slice is among the cuts.
+        A key equal to a cut gets an odd slice to itself, and the keys between two cuts share an even
+        one. Any key frequent enough to overfill a slice is among the cuts.
         """
-        steps, below = [], "0"
-        for bit in reversed(range(self.count.bit_length() - 1)):
-            probe = f"{below} + {1 << bit}"
-            steps.append(f"IF(get(_cuts, {probe} - 1) < _key, {probe}, {below}) AS _below{bit}")
-            below = f"_below{bit}"
-        searched = df.withColumns({"_key": F.expr(self.key), "_cuts": self._cuts}).selectExpr("*", *steps)
-        number = f"2 * {below} + int(get(_cuts, {below}) <=> _key)"
-        # A filter on a plain column would be pushed down and inline every step, tripling in size each time.
-        return searched.selectExpr(*all_quoted(df.columns), f"explode(array({number})) AS _slice")
+        keyed = df.withColumns({"_key": F.expr(self.key), "_cuts": self._cuts})
+        searched = with_edges_passed(keyed, lambda cut: f"get(_cuts, {cut} - 1) < _key", self.n_tasks - 1, "_task")
+        number = "2 * _task + int(get(_cuts, _task) <=> _key) AS _slice"
+        return searched.selectExpr(*all_quoted(df.columns), "_task", number)
 
     def starts(self, labelled: DataFrame) -> list[int]:
         """How many rows lie before each slice, followed by the number of all rows."""
         sizes = dict(labelled.groupBy("_slice").count().collect())
-        return list(accumulate((sizes.get(number, 0) for number in range(2 * self.count)), initial=0))
+        return list(accumulate((sizes.get(number, 0) for number in range(2 * self.n_tasks)), initial=0))
 
+    def deal(self, labelled: DataFrame) -> DataFrame:
+        """Send every row to its ``_task``. A window partitioned by ``_task`` needs no further shuffle."""
+        return labelled.repartitionById(self.n_tasks, "_task")
 
-def _with_starts(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    slices = Slices(df, order_by)
-    labelled = slices.label(df)
-    return labelled.withColumn("_starts", constant(json.dumps(slices.starts(labelled)), "array<bigint>"))
+    def deal_with_starts(self, labelled: DataFrame) -> DataFrame:
+        return self.deal(labelled).withColumn("_starts", constant(json.dumps(self.starts(labelled)), "array<bigint>"))
 
 
 def with_position(df: DataFrame, order_by: Sequence[str], name: str = "position") -> DataFrame:
     """Number the rows from 1 in ascending order, missing values last. The order must be unique."""
-    within = f"row_number() OVER (PARTITION BY _slice ORDER BY {_ascending(df, order_by)})"
-    return _with_starts(df, order_by).selectExpr(*all_quoted(df.columns), f"_starts[_slice] + {within} AS {quoted(name)}")
+    slices = Slices(df, order_by)
+    position = f"_starts[_slice] + row_number() OVER (PARTITION BY _task, _slice ORDER BY {_ascending(df, order_by)})"
+    return slices.deal_with_starts(slices.label(df)).selectExpr(*all_quoted(df.columns), f"{position} AS {quoted(name)}")
 
 
 def with_average_rank(df: DataFrame, column: str, name: str = "average_rank") -> DataFrame:
     """Rank the rows that have a value in ``column`` from 1, equal values sharing their mean rank."""
-    # All rows of an odd slice are equal, so their rank follows from its size and they can be dealt
-    # over many windows. That keeps a value holding much of the table away from a single task.
-    share = f"IF(_slice % 2 = 1, hash(spark_partition_id(), pmod(hash({listed(df.columns)}), 16)), 0) AS _share"
-    rows = _with_starts(require_present(df, [column]), [column]).selectExpr("*", share)
-    window = f"OVER (PARTITION BY _slice, _share ORDER BY {quoted(column)})"
+    rows = require_present(df, [column])
+    slices = Slices(rows, [column])
+    # All rows of an odd slice are equal, so their rank follows from its size and they can go to any
+    # task. That keeps a value holding much of the table away from a single one.
+    task = f"IF(_slice % 2 = 1, hash(spark_partition_id(), {listed(df.columns)}), _task)"
+    window = f"OVER (PARTITION BY _task, _slice ORDER BY {quoted(column)})"
     rank = f"""IF(_slice % 2 = 1,
         (_starts[_slice] + 1 + _starts[_slice + 1]) / 2,
         _starts[_slice] + (rank() {window} + count(*) {window}) / 2)"""
-    return rows.selectExpr(*all_quoted(df.columns), f"{rank} AS {quoted(name)}")
+    dealt = slices.deal_with_starts(slices.label(rows).withColumn("_task", F.expr(task)))
+    return dealt.selectExpr(*all_quoted(df.columns), f"{rank} AS {quoted(name)}")
 
 
 def with_totals_before(df: DataFrame, by: Sequence[str], order_by: Sequence[str], weights: Sequence[str]) -> DataFrame:
@@ -105,21 +106,22 @@ def with_totals_before(df: DataFrame, by: Sequence[str], order_by: Sequence[str]
     The order must be unique within a group. A large group spans many slices, and small groups
     share one.
     """
-    labelled = Slices(df, [*by, *order_by]).label(df)
+    slices = Slices(df, [*by, *order_by])
+    labelled = slices.label(df)
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     across = f"OVER (PARTITION BY {listed(by)} ORDER BY _slice {earlier})"
-    within = f"OVER (PARTITION BY _slice, {listed(by)} ORDER BY {_ascending(df, order_by)} {earlier})"
+    within = f"OVER (PARTITION BY _task, _slice, {listed(by)} ORDER BY {_ascending(df, order_by)} {earlier})"
     numbered = list(enumerate(weights))
     sizes = labelled.groupBy("_slice", *all_quoted(by)).agg(
         *expressions(*(f"coalesce(sum({quoted(weight)}), 0) AS _size{i}" for i, weight in numbered))
     )
     carried = sizes.selectExpr("_slice", *all_quoted(by), *(f"sum(_size{i}) {across} AS _carried{i}" for i, _ in numbered))
     # Only a slice's first group can have begun earlier, which leaves at most one row per slice.
-    carried = SideTable(carried.where("_carried0 IS NOT NULL"), is_small=True)
-    summed = labelled.selectExpr("*", *(f"sum({quoted(weight)}) {within} AS _within{i}" for i, weight in numbered))
+    carried = SideTable.counted(carried.where("_carried0 IS NOT NULL"), 2 * slices.n_tasks)
+    summed = slices.deal(labelled).selectExpr("*", *(f"sum({quoted(w)}) {within} AS _within{i}" for i, w in numbered))
     return carried.attach_to(summed, ["_slice", *by]).selectExpr(
         *all_quoted(df.columns),
-        *(f"coalesce(_carried{i}, 0) + coalesce(_within{i}, 0) AS {quoted(f'{weight}_before')}" for i, weight in numbered),
+        *(f"coalesce(_carried{i}, 0) + coalesce(_within{i}, 0) AS {quoted(f'{w}_before')}" for i, w in numbered),
     )
 
 

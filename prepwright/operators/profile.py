@@ -6,13 +6,15 @@ with the width of the table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepwright.functions.missing import missing_count, value_or_null, whole_percent
-from prepwright.functions.sql_text import all_quoted, expressions, text
+from prepwright.functions.missing import is_present, missing_count, value_or_null, whole_percent
+from prepwright.functions.sql_text import all_quoted, expressions, quoted, text
 from prepwright.operators.columns import keep_columns, require_present, stack_numbers, stack_texts
 from prepwright.operators.joins import combine_groups
 from prepwright.operators.moments import STD, moments
@@ -29,25 +31,15 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.selectExpr("count(*) AS n_rows", f"{len(df.columns)} AS n_columns")
 
 
-def _per_column(df: DataFrame, fields: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One row per column, from one aggregation over the unstacked table."""
-    rows = ", ".join(f"struct({text(name)} AS column_name, {', '.join(items)})" for name, items in fields.items())
-    return df.selectExpr(f"array({rows}) AS columns").selectExpr("inline(columns)")
-
-
 def column_info(df: DataFrame) -> DataFrame:
     """Per column: position, type, the table's shape, and the present and missing counts."""
-    fields = {
-        name: [
-            f"{number} AS column_no",
-            f"{text(data_type)} AS data_type",
-            "count(*) AS n_rows",
-            f"{len(df.columns)} AS n_columns",
-            f"count({value_or_null(df, name)}) AS n_present",
-        ]
+    columns = ", ".join(
+        f"""struct({text(name)} AS column_name, {number} AS column_no, {text(data_type)} AS data_type,
+            count(*) AS n_rows, {len(df.columns)} AS n_columns, count({value_or_null(df, name)}) AS n_present)"""
         for number, (name, data_type) in enumerate(df.dtypes, start=1)
-    }
-    return _per_column(df, fields).selectExpr("*", "n_rows - n_present AS n_missing")
+    )
+    counted = df.selectExpr(f"array({columns}) AS columns").selectExpr("inline(columns)")
+    return counted.selectExpr("*", "n_rows - n_present AS n_missing")
 
 
 def columns_by_missing_count(info: DataFrame) -> DataFrame:
@@ -91,19 +83,25 @@ def for_every_column(stats: DataFrame, columns: Sequence[str], counts: Sequence[
     return names.join(F.broadcast(stats), "column_name", "left").fillna(0, list(counts))
 
 
+def _numbered(df: DataFrame, values: Sequence[str]) -> DataFrame:
+    """``(column_no, value)`` for each of the row's values, given as SQL of one type, that is not null."""
+    return df.selectExpr(f"posexplode(array({', '.join(values)})) AS (column_no, value)").where("value IS NOT NULL")
+
+
+def _named(per_column: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return per_column.selectExpr(f"array({', '.join(map(text, columns))})[column_no] AS column_name", "* EXCEPT (column_no)")
+
+
 def count_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number of different present values of each column: ``(column_name, n_distinct)``."""
-    # Values of each type keep a field of that type, as a double cannot tell all large integers apart.
+    # Columns are stacked type by type, as a double cannot tell all large integers apart.
     types = dict(df.dtypes)
-    slots = sorted({types[name] for name in columns})
-    rows = (
-        ", ".join([text(name), *(value_or_null(df, name) if slot == types[name] else "NULL" for slot in slots)])
-        for name in columns
-    )
-    fields = [f"value{number}" for number in range(len(slots))]
-    values = df.selectExpr(f"stack({len(columns)}, {', '.join(rows)}) AS (column_name, {', '.join(fields)})")
-    counts = values.dropna("all", subset=fields).distinct().groupBy("column_name").agg(F.expr("count(*) AS n_distinct"))
-    return for_every_column(counts, columns, ["n_distinct"])
+    counts = []
+    for _, of_one_type in groupby(sorted(columns, key=types.get), key=types.get):
+        names = list(of_one_type)
+        values = _numbered(df, [value_or_null(df, name) for name in names]).distinct()
+        counts.append(_named(values.groupBy("column_no").agg(F.expr("count(*) AS n_distinct")), names))
+    return for_every_column(reduce(DataFrame.union, counts), columns, ["n_distinct"])
 
 
 def estimate_distinct(df: DataFrame) -> DataFrame:
@@ -111,12 +109,10 @@ def estimate_distinct(df: DataFrame) -> DataFrame:
 
     One scan and no shuffle of values. With 2^14 registers the standard error is 0.8%.
     """
-    fields = {}
-    for name in df.columns:
-        value = value_or_null(df, name)
-        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), 14)"
-        fields[name] = [f"count({value}) AS n_present", f"hll_sketch_estimate({sketch}) AS approx_distinct"]
-    return _per_column(df, fields)
+    hashes = _numbered(df, [f"IF({is_present(df, name)}, xxhash64({quoted(name)}), NULL)" for name in df.columns])
+    figures = expressions("count(*) AS n_present", "hll_sketch_estimate(hll_sketch_agg(value, 14)) AS approx_distinct")
+    estimates = _named(hashes.groupBy("column_no").agg(*figures), df.columns)
+    return for_every_column(estimates, df.columns, ["n_present", "approx_distinct"])
 
 
 def continuous_columns(

@@ -17,6 +17,7 @@ from prepwright.functions.sql_text import all_quoted, double, listed, quoted
 from prepwright.operators.joins import SideTable
 from prepwright.operators.ordering import first_rows
 from prepwright.operators.quantiles import order_statistics
+from prepwright.session import shuffle_partitions
 from prepwright.sources.scratch import checkpointed
 
 SEED = 666
@@ -45,17 +46,19 @@ class SplitShares:
 def number_copies(df: DataFrame) -> DataFrame:
     """Add COPY_NO, which counts identical rows from 1 and so makes every row unique.
 
-    Copies are counted before the shuffle and written out again after it. A row with very many
-    copies is written out by many tasks.
+    Copies are counted before the shuffle, and the counts are checkpointed, so the result is cheap to
+    scan again. A row with very many copies is written out by many tasks.
     """
     columns = all_quoted(df.columns)
-    counts = df.groupBy(*columns).agg(F.expr("count(*) AS _copies"))
+    counts = checkpointed(df.groupBy(*columns).agg(F.expr("count(*) AS _copies")))
     early = counts.selectExpr(*columns, f"explode(sequence(1L, least(_copies, {COPIES_PER_TASK}))) AS {COPY_NO}")
+    crowded = counts.where(f"_copies > {COPIES_PER_TASK}")
+    if crowded.count() == 0:
+        return early
     starts = f"explode(sequence({COPIES_PER_TASK + 1}L, _copies, {COPIES_PER_TASK}L)) AS _start"
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = counts.where(f"_copies > {COPIES_PER_TASK}").selectExpr("*", starts).repartition(tasks, "_start", *columns)
+    runs = crowded.selectExpr("*", starts).repartition(shuffle_partitions(df.sparkSession), "_start", *columns)
     later = f"explode(sequence(_start, least(_copies, _start + {COPIES_PER_TASK - 1}))) AS {COPY_NO}"
-    return early.union(runs.selectExpr(*columns, later))
+    return early.union(checkpointed(runs.selectExpr(*columns, later)))
 
 
 def _ticket(key: Sequence[str], seed: int) -> str:
@@ -89,7 +92,7 @@ def with_split(
     two tickets at which the splits change are found by selection, so the rows are never sorted.
     """
     if key is None:
-        numbered = checkpointed(number_copies(df))
+        numbered = number_copies(df)
         return with_split(numbered, numbered.columns, stratify_by, seed, shares).drop(COPY_NO)
     train_end, kept_end = shares.ends("n_present")
     edges = {"_train_end": train_end, "_kept_end": kept_end}

@@ -14,7 +14,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from prepwright.functions.missing import number_or_null
-from prepwright.functions.sql_text import all_quoted, expressions, quoted
+from prepwright.functions.sql_text import all_quoted, expressions, listed, quoted, text
 from prepwright.functions.tails import normal_two_sided, student_two_sided, upper_tail
 from prepwright.operators.columns import stack_numbers
 from prepwright.operators.joins import SideTable, combine_groups
@@ -104,48 +104,58 @@ def mann_whitney_test(df: DataFrame, value: str, in_first: str, by: Sequence[str
     """Compare locations by ranks (Mann and Whitney, 1947).
 
     Returns ``(*by, n1, n2, u_statistic, z_score, p_value)``: the first sample's U and its two-sided
-    normal approximation with tie and continuity corrections. Only distinct values are ordered: each
-    adds to U the second sample's rows below it and half of those tied with it.
+    normal approximation with tie and continuity corrections.
     """
-    keys = [*by, "column_name"]
-    tally = _samples(df, value, in_first, by).groupBy(*all_quoted(keys), "value")
-    tally = checkpointed(tally.agg(*expressions("count_if(in_first) AS first", "count_if(NOT in_first) AS second")))
-    totals = expressions(
-        "coalesce(sum(first), 0) AS n1",
-        "coalesce(sum(second), 0) AS n2",
-        "sum(first * (second_before + second / 2)) AS u",
-        "sum(pow(first + second, 3) - first - second) AS ties",
-        "count(*) AS n_values",
+    return _mann_whitney_tests(df, value, [in_first], by).drop("split")
+
+
+def _mann_whitney_tests(df: DataFrame, value: str, splits: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One test for each of the boolean columns in ``splits``, all from one ordering of the values.
+
+    Only distinct values are ordered. For each of its rows in the first sample, a value adds to U the
+    second sample's rows below it and half of those tied with it.
+    """
+    keys, numbers = [*by, "column_name"], range(len(splits))
+    values = stack_numbers(df, [value], [*by, *splits]).where(f"value IS NOT NULL AND coalesce({listed(splits)}) IS NOT NULL")
+    sides = (f"count_if({test} {quoted(splits[i])}) AS {side}{i}" for i in numbers for side, test in (("a", ""), ("b", "NOT")))
+    tally = checkpointed(values.groupBy(*all_quoted(keys), "value").agg(*expressions(*sides)))
+    totals = ", ".join(
+        f"""struct({text(splits[i])} AS split, coalesce(sum(a{i}), 0) AS n1, coalesce(sum(b{i}), 0) AS n2,
+            sum(a{i} * (b{i}_before + b{i} / 2)) AS u, max(a{i} + b{i}) AS largest_tie,
+            sum((a{i} + b{i}) * (pow(a{i} + b{i}, 2) - 1)) AS ties)"""
+        for i in numbers
     )
     variance = "double(n1) * n2 / 12 * (n1 + n2 + 1 - ties / (n1 + n2) / (n1 + n2 - 1))"
     z_score = f"(abs(u - double(n1) * n2 / 2) - 0.5) / sqrt({variance})"
     return (
-        with_totals_before(tally, keys, ["value"], ["second"])
+        with_totals_before(tally, keys, ["value"], [f"b{i}" for i in numbers])
         .groupBy(*all_quoted(by))
-        .agg(*totals)
+        .agg(*expressions(f"array({totals}) AS totals"))
+        .selectExpr(*all_quoted(by), "inline(totals)")
         .selectExpr(
-            *all_quoted(by),
-            "n1",
-            "n2",
+            *all_quoted([*by, "split", "n1", "n2"]),
             "IF(n1 > 0 AND n2 > 0, u, NULL) AS u_statistic",
-            f"IF(n1 > 0 AND n2 > 0 AND n_values > 1, {z_score}, NULL) AS z_score",
+            f"IF(n1 > 0 AND n2 > 0 AND largest_tie < n1 + n2, {z_score}, NULL) AS z_score",
         )
         .selectExpr("*", f"{normal_two_sided('z_score')} AS p_value")
     )
 
 
-def compare_samples(df: DataFrame, value: str, in_first: str, by: Sequence[str]) -> DataFrame:
-    """All three tests for each group, side by side. Scans ``df`` several times."""
-    arguments, keys = (df, value, in_first, by), all_quoted(by)
-    levene, mann_whitney, welch = in_parallel(
-        df.sparkSession,
-        lambda: levene_test(*arguments),
-        lambda: mann_whitney_test(*arguments),
-        lambda: welch_test(*arguments),
+def compare_splits(df: DataFrame, value: str, splits: Sequence[str]) -> DataFrame:
+    """Run all three tests on ``value`` for each of several boolean columns. Scans ``df`` several times.
+
+    Returns one row per column, named in ``split``, with the sample sizes and each test's statistic
+    and p-value. The p-values are not adjusted for the number of tests.
+    """
+    samples = (df.unpivot(quoted(value), all_quoted(splits), "split", "in_first"), value, "in_first", ["split"])
+    levene, ranks = in_parallel(
+        df.sparkSession, lambda: levene_test(*samples), lambda: _mann_whitney_tests(df, value, splits, ())
     )
     results = [
-        levene.selectExpr(*keys, "n1", "n2", "statistic AS levene_w", "p_value AS levene_p"),
-        mann_whitney.selectExpr(*keys, "u_statistic AS mann_whitney_u", "p_value AS mann_whitney_p"),
-        welch.selectExpr(*keys, "statistic AS welch_t", "p_value AS welch_p"),
+        ranks.selectExpr("split", "n1", "n2", "u_statistic AS mann_whitney_u", "p_value AS mann_whitney_p"),
+        levene.selectExpr("split", "statistic AS levene_w", "p_value AS levene_p"),
+        welch_test(*samples).selectExpr("split", "statistic AS welch_t", "p_value AS welch_p"),
     ]
-    return reduce(lambda left, right: combine_groups(left, right, by), results)
+    return reduce(lambda left, right: combine_groups(left, right, ["split"]), results).selectExpr(
+        "split", "n1", "n2", "levene_w", "levene_p", "mann_whitney_u", "mann_whitney_p", "welch_t", "welch_p"
+    )

@@ -1,5 +1,7 @@
 """Batch jobs over the property, customer and flower tables.
 
+Each module lists its jobs in ``JOBS``, which the command line offers as subcommands.
+
 Every job takes ``(spark, source)`` and returns a DataFrame. ``source`` is a folder of Parquet
 tables or a database. Jobs that store tables take an ``output`` folder, and jobs that read through
 a cache take a ``cache`` folder; left out, each is a new folder in the shared scratch space.

@@ -11,12 +11,13 @@ from prepwright.functions.missing import missing_count, nan_to_null
 from prepwright.functions.sql_text import double, text
 from prepwright.operators.columns import exclude_values, keep_columns
 from prepwright.operators.ordering import trim_tails, with_position
-from prepwright.operators.pruning import MissingCounts, keep_dense_rows, sweep_required_shares
+from prepwright.operators.profile import column_info
+from prepwright.operators.pruning import MissingCounts, keep_dense_rows, prune_missing, sweep_required_shares
 from prepwright.operators.sampling import COPY_NO, SEED, SplitShares, number_copies, with_split
 from prepwright.plans.extract import LABELS, property_extract
 from prepwright.session import in_parallel
 from prepwright.sources.catalog import PREDICTIONS, PROPERTIES, Source, load
-from prepwright.sources.scratch import checkpointed, local_table
+from prepwright.sources.scratch import local_table
 from prepwright.sources.stored import store
 
 # The unit counts of multi-family buildings.
@@ -64,7 +65,7 @@ class StudyTable:
         dense = MissingCounts.of(homes, LABELS).dense_columns(column_share)
         pruned = keep_columns(keep_dense_rows(homes, row_share, dense), [*LABELS, *dense, *EXPLORED])
         # A listing's rows differ only in their error, so with the copy number this order is unique.
-        numbered = checkpointed(number_copies(pruned))
+        numbered = number_copies(pruned)
         order = [*TRIM_ORDER, COPY_NO]
         split = with_split(trim_tails(numbered, order, trim_fraction), order, seed=seed)
         return cls(keep_columns(split, [*pruned.columns, "split"]), dense)
@@ -168,6 +169,13 @@ def drop_sparse_rows(spark: SparkSession, source: Source, *, row_share: float =
     return kept.select(*LABELS, missing_count(kept, judged).alias("n_missing"))
 
 
+def pruned_roll_info(
+    spark: SparkSession, source: Source, *, column_share: float = WRANGLE_SHARE, row_share: float = WRANGLE_SHARE
+) -> DataFrame:
+    """Prune the whole roll of its sparse columns and then its sparse rows, and report what is left of each column."""
+    return column_info(prune_missing(load(spark, source, PROPERTIES), column_share, row_share, LABELS))
+
+
 def missing_threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """Show how many columns and rows of the roll survive pruning under different required shares."""
     sweep = sweep_required_shares(load(spark, source, PROPERTIES), (0.5, 0.75, 0.8, 0.95), LABELS)
@@ -190,3 +198,18 @@ def trim_tax_value_tails(spark: SparkSession, source: Source, *, trim_fraction:
 def split_predictions(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
     """Split the predictions, which have no key, into train, validate and test of exact sizes."""
     return with_split(nan_to_null(load(spark, source, PREDICTIONS)), seed=seed)
+
+
+JOBS = (
+    property_wrangle,
+    property_clean_split,
+    cleaning_funnel,
+    single_unit_properties,
+    drop_sparse_columns,
+    drop_sparse_rows,
+    pruned_roll_info,
+    missing_threshold_sweep,
+    sort_by_tax_value,
+    trim_tax_value_tails,
+    split_predictions,
+)

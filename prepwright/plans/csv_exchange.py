@@ -1,4 +1,7 @@
-"""Taking in raw CSV deliveries, and exporting the property roll as CSV."""
+"""Taking in raw CSV deliveries, and exporting the property roll as CSV.
+
+The deliveries come from the source's table of raw lines, or from the CSV files at ``files``.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +11,14 @@ from prepwright.operators.csv_lines import LINE, infer_types, parse_by_header, p
 from prepwright.sources.catalog import COLUMNS, CUSTOMERS, EXPORT_LINES, FLOWERS, PROPERTIES, Source, load
 from prepwright.sources.scratch import checkpointed, new_folder
 from prepwright.sources.stored import StoredTable, store_all
+from prepwright.sources.text_lines import read_lines
+
+
+def _raw_lines(spark: SparkSession, source: Source, files: str | None, dataset: str | None = None) -> DataFrame:
+    if files is not None:
+        return read_lines(spark, files)
+    lines = load(spark, source, EXPORT_LINES)
+    return lines if dataset is None else lines.where(lines.dataset == dataset)
 
 
 def _store_by_status(parsed: DataFrame, dataset: str, output: str | None) -> DataFrame:
@@ -21,21 +32,25 @@ def _store_by_status(parsed: DataFrame, dataset: str, output: str | None) -> Dat
     return parsed.drop("raw_line")
 
 
-def customer_csv_load(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+def customer_csv_load(
+    spark: SparkSession, source: Source, *, files: str | None = None, output: str | None = None
+) -> DataFrame:
     """Check raw customer CSV lines against the declared schema, setting aside those that do not fit."""
-    lines = load(spark, source, EXPORT_LINES).where("dataset = 'customers'")
+    lines = _raw_lines(spark, source, files, "customers")
     return _store_by_status(parse_by_position(lines, COLUMNS[CUSTOMERS]), "customers", output)
 
 
-def flower_csv_load(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+def flower_csv_load(
+    spark: SparkSession, source: Source, *, files: str | None = None, output: str | None = None
+) -> DataFrame:
     """Read raw flower CSV lines, whose headers differ in spelling and order, into one typed table."""
-    lines = load(spark, source, EXPORT_LINES).where("dataset = 'flowers'")
+    lines = _raw_lines(spark, source, files, "flowers")
     return _store_by_status(parse_by_header(lines, COLUMNS[FLOWERS]), "flowers", output)
 
 
-def csv_type_inference(spark: SparkSession, source: Source) -> DataFrame:
+def csv_type_inference(spark: SparkSession, source: Source, *, files: str | None = None) -> DataFrame:
     """Infer the column types of every raw CSV file from all its lines."""
-    return infer_types(load(spark, source, EXPORT_LINES))
+    return infer_types(_raw_lines(spark, source, files))
 
 
 def property_csv_export(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
@@ -43,3 +58,6 @@ def property_csv_export(spark: SparkSession, source: Source, *, output: str | No
     export = StoredTable(spark, f"{output or new_folder(spark, 'output')}/properties_csv", "csv")
     export.replace(load(spark, source, PROPERTIES))
     return export.read()
+
+
+JOBS = (customer_csv_load, flower_csv_load, csv_type_inference, property_csv_export)

@@ -112,3 +112,6 @@ def preview_customers(spark: SparkSession, source: Source, *, n: int = 5) -> Dat
 def sample_customers(spark: SparkSession, source: Source, *, n: int = 10, seed: int = SEED) -> DataFrame:
     """Draw an exact number of customers at random for inspection."""
     return sample_rows(load(spark, source, CUSTOMERS), n, KEY, seed)
+
+
+JOBS = (customer_acquire, customer_summary, customer_wrangle, preview_customers, sample_customers)

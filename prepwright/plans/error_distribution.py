@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepwright.functions.labels import either
 from prepwright.functions.sql_text import double
 from prepwright.operators.columns import require_present
 from prepwright.operators.histograms import histograms
 from prepwright.operators.ordering import with_average_rank
 from prepwright.operators.outliers import FENCE_FACTOR, Fences
 from prepwright.operators.profile import for_every_column
-from prepwright.operators.quantiles import approximate_quantiles, quantiles
+from prepwright.operators.quantiles import approximate_quantiles, medians, quantiles
 from prepwright.operators.sampling import SEED, sample_rows
 from prepwright.plans.cleaning import EXPLORED, TRIM_FRACTION
-from prepwright.plans.extract import transactions
-from prepwright.plans.property_features import home_age_label
+from prepwright.plans.extract import LABELS, transactions
+from prepwright.plans.property_features import TAX_HALVES, home_age_label, in_lower_tax_half
+from prepwright.session import in_parallel
 from prepwright.sources.catalog import PREDICTIONS, Source, load
 from prepwright.sources.scratch import checkpointed
 from prepwright.sources.stored import store
@@ -36,6 +38,11 @@ def error_histogram(df: DataFrame) -> DataFrame:
     return histograms(df, ["logerror"], DENSITY_BINS).drop("column_name")
 
 
+def explored_transactions(spark: SparkSession, source: Source) -> DataFrame:
+    """Pair every prediction with each listing of its parcel, with the explored columns and the error's size."""
+    return transactions(spark, source, [*LABELS, *EXPLORED]).withColumn("absolute_error", F.abs("logerror"))
+
+
 def feature_histograms(spark: SparkSession, source: Source) -> DataFrame:
     """Give ten-bin histograms of the explored columns over all transactions."""
     return explored_histograms(checkpointed(transactions(spark, source, EXPLORED)))
@@ -72,6 +79,15 @@ def error_scatter_sample(spark: SparkSession, source: Source, *, n: int = 2000,
     )
 
 
+def tax_half_error_sample(spark: SparkSession, source: Source, *, n: int = 1500, seed: int = SEED) -> DataFrame:
+    """Draw the transactions for a chart of the error below and above their median assessed value."""
+    pairs = checkpointed(transactions(spark, source, ["id", "taxvaluedollarcnt", "logerror"]))
+    middles, drawn = in_parallel(
+        spark, lambda: medians(pairs, ["taxvaluedollarcnt"]), lambda: sample_rows(pairs, n, seed=seed)
+    )
+    return drawn.withColumn("tax_half", either(in_lower_tax_half(middles["taxvaluedollarcnt"]), *TAX_HALVES))
+
+
 def approx_error_outliers(spark: SparkSession, source: Source, *, fence_factor: float = FENCE_FACTOR) -> DataFrame:
     """Estimate the fences of the prediction error in each county, and count the errors beyond them exactly."""
     errors = checkpointed(transactions(spark, source, ["fips", "logerror"]).dropna())
@@ -96,3 +112,16 @@ def approx_trim_tails(
         f"count_if({is_kept}) AS n_kept",
         f"count_if(logerror > {upper}) AS n_above",
     )
+
+
+JOBS = (
+    explored_transactions,
+    feature_histograms,
+    error_density,
+    error_quantiles,
+    error_average_ranks,
+    error_scatter_sample,
+    tax_half_error_sample,
+    approx_error_outliers,
+    approx_trim_tails,
+)

@@ -8,19 +8,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from prepwright.functions.sql_text import double, text
-from prepwright.operators.columns import keep_columns, stack_numbers
+from prepwright.operators.columns import keep_columns
 from prepwright.operators.correlation import rank_correlations, spearman_test
-from prepwright.operators.joins import SideTable
-from prepwright.operators.quantiles import medians, quantiles
+from prepwright.operators.quantiles import medians
 from prepwright.operators.sampling import SEED, split_parts
-from prepwright.operators.two_sample import compare_samples, levene_test, mann_whitney_test, welch_test
+from prepwright.operators.two_sample import compare_splits, levene_test, mann_whitney_test, welch_test
 from prepwright.plans.cleaning import EXPLORED, STUDY_SHARE, TRIM_FRACTION, StudyTable
 from prepwright.plans.error_distribution import LAST_OLDER_YEAR, error_histogram, explored_histograms
 from prepwright.plans.extract import property_extract, transactions
 from prepwright.plans.property_features import in_lower_tax_half
 from prepwright.session import in_parallel
 from prepwright.sources.catalog import Source
-from prepwright.sources.scratch import checkpointed, local_table, new_folder
+from prepwright.sources.scratch import checkpointed, new_folder
 from prepwright.sources.stored import store
 
 AREA = "calculatedfinishedsquarefeet"
@@ -93,13 +92,11 @@ def screen_error_features(spark: SparkSession, source: Source) -> DataFrame:
     """Split each of six features at its median, and test spread and location of the absolute error."""
     pairs = transactions(spark, source, [*FEATURES, "logerror"]).where("logerror IS NOT NULL")
     pairs = checkpointed(pairs.selectExpr(*FEATURES, "abs(logerror) AS absolute_error"))
-    middles = quantiles(pairs, FEATURES, {"median_value": 0.5})
-    middles = SideTable.of(middles.selectExpr("column_name AS feature", "median_value"))
-    values = stack_numbers(pairs, FEATURES, ["absolute_error"]).withColumnRenamed("column_name", "feature")
-    sides = middles.attach_to(values, ["feature"]).selectExpr("feature", "absolute_error", "value <= median_value AS is_low")
-    tests = compare_samples(sides, "absolute_error", "is_low", by=["feature"])
-    features = middles.attach_to(local_table(spark, zip(FEATURES), "feature string"), ["feature"])
-    return SideTable.counted(tests, len(FEATURES)).attach_to(features, ["feature"]).fillna(0, ["n1", "n2"])
+    middles = {name: double(median) for name, median in medians(pairs, FEATURES).items()}
+    is_low = pairs.selectExpr("absolute_error", *(f"{name} <= {median} AS {name}" for name, median in middles.items()))
+    median_value = f"CASE split {' '.join(f'WHEN {text(name)} THEN {median}' for name, median in middles.items())} END"
+    tests = compare_splits(is_low, "absolute_error", FEATURES)
+    return tests.selectExpr("split AS feature", f"{median_value} AS median_value", "* EXCEPT (split)")
 
 
 def property_error_study(
@@ -153,3 +150,16 @@ def _age_tests(train: DataFrame) -> dict[str, DataFrame]:
         "age_welch": welch_test(*samples),
         "age_welch_greater": welch_test(*samples, alternative="greater"),
     }
+
+
+JOBS = (
+    levene_by_tax_value,
+    mann_whitney_by_tax_value,
+    spearman_area_error,
+    spearman_matrix,
+    welch_by_home_age,
+    welch_older_homes_greater,
+    home_age_test_by_zip,
+    screen_error_features,
+    property_error_study,
+)

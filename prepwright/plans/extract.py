@@ -124,3 +124,25 @@ def latest_predictions(spark: SparkSession, source: Source) -> DataFrame:
 def decode_property_types(spark: SparkSession, source: Source) -> DataFrame:
     """Replace the seven type codes of every property with their descriptions."""
     return keep_columns(decoded_properties(spark, source), [*LABELS, *LOOKUPS.values()])
+
+
+def last_sale_dates(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each parcel's latest transaction date, and whether that keeps it out of the extract."""
+    sales = require_present(load(spark, source, PREDICTIONS), [*PARCEL, "transactiondate"])
+    dates = sales.groupBy(*PARCEL).agg(F.max("transactiondate").alias("last_date"), F.expr("count(*) AS n_sales"))
+    return dates.withColumn("is_past_cutoff", F.col("last_date") > CUTOFF)
+
+
+def single_family_homes(spark: SparkSession, source: Source) -> DataFrame:
+    """List the decoded single-family properties that have coordinates, whether or not they were sold."""
+    return nan_to_null(drop_columns(located_homes(spark, source), DROPPED_CODES))
+
+
+JOBS = (
+    property_extract,
+    refresh_extract,
+    latest_predictions,
+    decode_property_types,
+    last_sale_dates,
+    single_family_homes,
+)

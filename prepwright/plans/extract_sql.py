@@ -24,3 +24,12 @@ SELECT {", ".join(EXTRACT_TYPES)}
 FROM ({LATEST_PREDICTIONS}) latest JOIN {DECODED_ROLL} decoded USING (parcelid)
 WHERE year(transactiondate) < 2018 AND latitude + longitude IS NOT NULL
   AND propertylandusedesc = 'Single Family Residential'"""
+
+LAST_SALE_DATES = """
+SELECT parcelid, max(transactiondate) AS last_date, count(transactiondate) AS n_sales,
+       year(last_date) > 2017 AS is_past_cutoff
+FROM predictions_2017 WHERE parcelid IS NOT NULL GROUP BY parcelid HAVING n_sales > 0"""
+
+SINGLE_FAMILY_HOMES = f"""
+SELECT {", ".join(name for name in EXTRACT_TYPES if name not in ("logerror", "transactiondate"))}
+FROM {DECODED_ROLL} WHERE latitude + longitude IS NOT NULL AND propertylandusedesc = 'Single Family Residential'"""

@@ -35,3 +35,6 @@ def stratified_split(spark: SparkSession, source: Source, *, seed: int = SEED) -
     """Split the specimens into train, validate and test, keeping each species' share."""
     specimens = keep_columns(load(spark, source, FLOWERS), ["specimen_id", "species"])
     return with_split(specimens, ["specimen_id"], stratify_by=["species"], seed=seed)
+
+
+JOBS = (flower_clusters, flower_elbow, clusters_vs_species, stratified_split)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +39,19 @@ def property_summary(
     return summarise(property_extract(spark, source, cache=cache), LABELS, fence_factor).store(output).overview()
 
 
+def _for_main_tables(spark: SparkSession, source: Source, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    tables = zip(MAIN_TABLES, load_all(spark, source, *MAIN_TABLES))
+    return reduce(DataFrame.union, (report(df).selectExpr(f"{text(name)} AS table_name", "*") for name, df in tables))
+
+
+def table_shapes(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the rows and columns of the four main tables, without reading any of their values."""
+    return _for_main_tables(spark, source, profile.table_shape)
+
+
 def column_info(spark: SparkSession, source: Source) -> DataFrame:
     """List the shape, column types and missing counts of the four main tables."""
-    tables = zip(MAIN_TABLES, load_all(spark, source, *MAIN_TABLES))
-    infos = (profile.column_info(df).selectExpr(f"{text(name)} AS table_name", "*") for name, df in tables)
-    return reduce(DataFrame.union, infos)
+    return _for_main_tables(spark, source, profile.column_info)
 
 
 def describe_numeric(spark: SparkSession, source: Source) -> DataFrame:
@@ -125,3 +134,24 @@ def zip_tax_outliers(spark: SparkSession, source: Source, *, fence_factor: float
     fences = Fences.fit(in_a_zone, ["taxvaluedollarcnt"], by=["regionidzip"], factor=fence_factor)
     outliers = fences.values_beyond(in_a_zone, ["id"])
     return outliers.drop("column_name").withColumnRenamed("outlier_value", "taxvaluedollarcnt")
+
+
+JOBS = (
+    property_summary,
+    table_shapes,
+    column_info,
+    describe_numeric,
+    describe_text,
+    county_profiles,
+    missing_by_column,
+    missing_by_row,
+    value_counts,
+    county_year_counts,
+    distinct_zoning_codes,
+    continuous_features,
+    approx_distinct_counts,
+    approx_quartiles,
+    outlier_fences,
+    outlier_values,
+    zip_tax_outliers,
+)

@@ -13,6 +13,11 @@ PROPERTY_SUMMARY = table_summary(
     PROPERTY_EXTRACT, {name: to for name, to in EXTRACT_TYPES.items() if name not in ("id", "parcelid")}
 )
 
+TABLE_SHAPES = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) AS n_rows, {len(COLUMNS[table])} AS n_columns FROM {table}"
+    for table in (PROPERTIES, PREDICTIONS, CUSTOMERS, FLOWERS)
+)
+
 COLUMN_INFO = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name, {number} AS column_no, '{data_type}' AS data_type,
     count(*) AS n_rows, {len(COLUMNS[table])} AS n_columns, count({name}) AS n_present, n_rows - n_present AS n_missing

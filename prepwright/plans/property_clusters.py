@@ -47,3 +47,6 @@ def home_clusters_per_county(spark: SparkSession, source: Source, *, k: int = 3,
     homes = keep_columns(load(spark, source, PROPERTIES), ["id", "fips", *HOME_FEATURES])
     scaled = scale_within_groups(require_present(homes, ["fips", *HOME_FEATURES]), HOME_FEATURES, by=["fips"])
     return cluster_within_groups(scaled.drop(*HOME_FEATURES), list(HOME_FEATURES.values()), k, by=["fips"], seed=seed)
+
+
+JOBS = (location_clusters, home_clusters_per_county)

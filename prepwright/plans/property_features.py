@@ -58,3 +58,6 @@ def median_split_labels(spark: SparkSession, source: Source) -> DataFrame:
         either(in_lower_tax_half(value), *TAX_HALVES).alias("tax_half"),
         home_age_label(year).alias("prop_age"),
     )
+
+
+JOBS = (minmax_scale, one_hot_encode, median_split_labels)

@@ -15,7 +15,7 @@ from prepwright.plans.customers import KEY, MEASURES, cached_customers
 from prepwright.plans.model_sets import ELBOW_SIZES, ModelSpec, elbow_curves, with_model_clusters
 from prepwright.session import in_parallel
 from prepwright.sources.catalog import CUSTOMERS, Source, load
-from prepwright.sources.stored import store, store_all
+from prepwright.sources.stored import read_table, store, store_all
 
 # The codes of the genders, and the edges and labels of the age and income bins.
 GENDER_CODES = {"Female": 1, "Male": 0}
@@ -43,17 +43,34 @@ def with_segment_features(customers: DataFrame) -> DataFrame:
     )
 
 
-def label_customers(customers: DataFrame, model: KMeansModel = STORED_SEGMENTS) -> DataFrame:
+def stored_segments(spark: SparkSession, centres: str | None) -> KMeansModel:
+    """The model in the stored table ``centres``, such as ``choose_cluster_count`` writes, or else the built-in one."""
+    return STORED_SEGMENTS if centres is None else KMeansModel.from_table(read_table(spark, centres))
+
+
+def label_customers(customers: DataFrame, model: KMeansModel) -> DataFrame:
     """``(customer_id, cluster_id, squared_distance)`` for a table or a stream of customers."""
     return model.transform(customers, distance="squared_distance").selectExpr(*KEY, "cluster_id", "squared_distance")
 
 
+def customer_segment_features(spark: SparkSession, source: Source) -> DataFrame:
+    """Give every customer the gender code and the age and income bins that the segments are fitted on."""
+    return with_segment_features(load(spark, source, CUSTOMERS))
+
+
 def customer_segments(spark: SparkSession, source: Source, *, seed: int = SEED, cache: str | None = None) -> DataFrame:
     """Segment the customers twice: by gender, age and income, and by age bin, income bin and spending."""
     customers = with_segment_features(cached_customers(spark, source, cache))
     return with_model_clusters(customers, [BY_PERSON, BY_BINS], seed)
 
 
+def segment_scatter_points(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
+    """Count the customers at each point of the chart of spending against income, by their binned segment."""
+    customers = with_segment_features(load(spark, source, CUSTOMERS))
+    labelled = fit_kmeans(customers, *BY_BINS, seed).transform(require_present(customers, BY_BINS.features))
+    return labelled.groupBy("annual_income", "spending_score", "cluster_id").agg(F.expr("count(*) AS n_customers"))
+
+
 def customer_elbow(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
     """Give the elbow curves of both customer feature sets."""
     return elbow_curves(with_segment_features(load(spark, source, CUSTOMERS)), [BY_PERSON, BY_BINS], seed)
@@ -93,20 +110,21 @@ def kmeans_restarts(spark: SparkSession, source: Source, *, runs: int = 5, seed:
     return clusters.selectExpr("*", f"run_no = {best} AS is_best")
 
 
-def kmeans_from_given_start(spark: SparkSession, source: Source) -> DataFrame:
+def kmeans_from_given_start(spark: SparkSession, source: Source, *, centres: str | None = None) -> DataFrame:
     """Refit the segments from their stored centres, so that segment numbers keep their meaning."""
     points = Points.of(load(spark, source, CUSTOMERS), MEASURES)
-    return points.measure([points.refit(STORED_SEGMENTS)]).selectExpr("cluster_id", *CENTRES, "n_points", "inertia")
+    refitted = points.refit(stored_segments(spark, centres))
+    return points.measure([refitted]).selectExpr("cluster_id", *CENTRES, "n_points", "inertia")
 
 
-def assign_stored_centres(spark: SparkSession, source: Source) -> DataFrame:
+def assign_stored_centres(spark: SparkSession, source: Source, *, centres: str | None = None) -> DataFrame:
     """Label every customer with the nearest stored segment."""
-    return label_customers(load(spark, source, CUSTOMERS))
+    return label_customers(load(spark, source, CUSTOMERS), stored_segments(spark, centres))
 
 
-def stored_centre_inertia(spark: SparkSession, source: Source) -> DataFrame:
+def stored_centre_inertia(spark: SparkSession, source: Source, *, centres: str | None = None) -> DataFrame:
     """Measure how well the stored segments fit the customers, and profile each one."""
-    segments = Points.scan(load(spark, source, CUSTOMERS), MEASURES).measure([STORED_SEGMENTS])
+    segments = Points.scan(load(spark, source, CUSTOMERS), MEASURES).measure([stored_segments(spark, centres)])
     means = (f"mean_{name}" for name in MEASURES)
     return segments.selectExpr("cluster_id", "n_points", *means, "inertia", f"sum(inertia) {PER_MODEL} AS total_inertia")
 
@@ -151,3 +169,18 @@ def score_customers(customers: DataFrame, scaling: MinMaxScaling, model: KMeansM
         *(f"centre[{i}] AS centre_{name}" for i, name in enumerate(scaling.ranges)),
         "squared_distance",
     )
+
+
+JOBS = (
+    customer_segment_features,
+    customer_segments,
+    segment_scatter_points,
+    customer_elbow,
+    choose_cluster_count,
+    kmeans_restarts,
+    kmeans_from_given_start,
+    assign_stored_centres,
+    stored_centre_inertia,
+    scaling_effect_on_clusters,
+    holdout_segment_scoring,
+)

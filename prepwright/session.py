@@ -26,6 +26,10 @@ def build_session(name: str = "prepwright", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that each start Spark jobs at the same time, and return their results in order.
 

@@ -26,3 +26,7 @@ class Folder:
     def size_of(self, name: str) -> int:
         """The bytes held by an entry and everything below it."""
         return self._files.getContentSummary(self._path_class(self._root, name)).getLength()
+
+    def remove_at_exit(self) -> None:
+        """Remove this folder when the application ends. Only for folders that the application made."""
+        self._files.deleteOnExit(self._root)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from prepwright.sources.folders import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -35,10 +37,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, for steps that scan it several times.
 
     Unlike ``DataFrame.checkpoint`` the copy is Parquet, so later scans read only the columns they
-    need and Spark knows its true size.
+    need and Spark knows its true size. The copy lasts as long as the application.
     """
     path = new_folder(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.parquet(path, mode="errorifexists")
+    Folder(df.sparkSession, path).remove_at_exit()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from prepwright.functions.sql_text import double, quoted
 from prepwright.operators.joins import SideTable
 from prepwright.operators.kmeans import KMeansModel, Points
-from prepwright.plans.segments import STORED_SEGMENTS, label_customers
+from prepwright.plans.segments import label_customers, stored_segments
 from prepwright.sources.stored import StoredTable
 from prepwright.streaming.batches import start_batches
 
 
 def segment_arrivals(
-    customers: DataFrame, model: KMeansModel = STORED_SEGMENTS, *, output: str, every: str | None = None
+    customers: DataFrame, *, output: str, centres: str | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Append each arriving customer with the nearest stored segment, and keep the segments' sizes.
 
@@ -32,11 +32,11 @@ def segment_arrivals(
             counts = counts.unionByName(sizes.read())
         sizes.replace(counts.groupBy("cluster_id").agg(F.expr("sum(n_customers) AS n_customers")), batch)
 
-    return start_batches(label_customers(customers, model), record, output, every)
+    return start_batches(label_customers(customers, stored_segments(spark, centres)), record, output, every)
 
 
 def adapt_centres(
-    customers: DataFrame, start: KMeansModel = STORED_SEGMENTS, *, output: str, decay: float = 1.0, every: str | None = None
+    customers: DataFrame, *, output: str, centres: str | None = None, decay: float = 1.0, every: str | None = None
 ) -> StreamingQuery:
     """Let the segment centres follow the arriving customers, by mini-batch k-means (Sculley, 2010).
 
@@ -48,6 +48,7 @@ def adapt_centres(
     if not 0 <= decay <= 1:
         raise ValueError(f"decay must lie between 0 and 1, not {decay}")
     spark = customers.sparkSession
+    start = stored_segments(spark, centres)
     table = StoredTable(spark, f"{output}/adapted_centres")
     untouched = start.to_table(spark).selectExpr("*", "0L AS n_points", "0D AS weight", "0D AS inertia")
 

@@ -28,6 +28,9 @@ JOBS = {
     extract.property_extract: extract_sql.PROPERTY_EXTRACT,
     extract.latest_predictions: extract_sql.LATEST_PREDICTIONS,
     extract.decode_property_types: extract_sql.DECODED_PROPERTY_TYPES,
+    extract.last_sale_dates: extract_sql.LAST_SALE_DATES,
+    extract.single_family_homes: extract_sql.SINGLE_FAMILY_HOMES,
+    profiles.table_shapes: profiles_sql.TABLE_SHAPES,
     profiles.property_summary: profiles_sql.PROPERTY_SUMMARY,
     profiles.column_info: profiles_sql.COLUMN_INFO,
     profiles.describe_numeric: profiles_sql.NUMERIC_DESCRIPTIONS,
@@ -48,11 +51,13 @@ JOBS = {
     cleaning.drop_sparse_columns: cleaning_sql.SPARSE_COLUMN_REPORT,
     cleaning.drop_sparse_rows: cleaning_sql.DENSE_PROPERTY_ROWS,
     cleaning.missing_threshold_sweep: cleaning_sql.MISSING_THRESHOLD_SWEEP,
+    cleaning.pruned_roll_info: cleaning_sql.PRUNED_ROLL_INFO,
     cleaning.sort_by_tax_value: cleaning_sql.TAX_VALUE_ORDER,
     cleaning.trim_tax_value_tails: cleaning_sql.TRIMMED_TAX_VALUES,
     property_features.minmax_scale: property_features_sql.SCALED_MEASURES,
     property_features.one_hot_encode: property_features_sql.HEATING_INDICATORS,
     property_features.median_split_labels: property_features_sql.MEDIAN_SPLIT_LABELS,
+    error_distribution.explored_transactions: error_distribution_sql.EXPLORED_TRANSACTIONS,
     error_distribution.feature_histograms: error_distribution_sql.FEATURE_HISTOGRAMS,
     error_distribution.error_density: error_distribution_sql.ERROR_DENSITY,
     error_distribution.error_quantiles: error_distribution_sql.ERROR_QUANTILES,
@@ -68,6 +73,7 @@ JOBS = {
     customers.customer_acquire: customers_sql.ALL_CUSTOMERS,
     customers.customer_summary: customers_sql.CUSTOMER_SUMMARY,
     customers.preview_customers: customers_sql.FIRST_CUSTOMERS,
+    segments.customer_segment_features: segments_sql.SEGMENT_FEATURES,
     segments.assign_stored_centres: segments_sql.NEAREST_STORED_CENTRES,
     segments.stored_centre_inertia: segments_sql.STORED_CENTRE_INERTIA,
     csv_exchange.customer_csv_load: csv_exchange_sql.CUSTOMER_CSV_LINES,
