@@ -27,8 +27,8 @@ def listed(names: Iterable[str]) -> str:
 
 
 def text(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. The dollar sign is escaped too, or Spark would substitute ``${...}``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def double(value: float | None) -> str:

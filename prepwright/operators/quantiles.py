@@ -99,7 +99,8 @@ def quantiles(
     for number, (name, q) in enumerate(probabilities.items()):
         at, low, high = f"(n_present - 1) * {double(q)}", f"_below{number}", f"_above{number}"
         positions |= {low: f"floor({at})", high: f"ceil({at})"}
-        between = f"least({low} + ({high} - {low}) * ({at} - floor({at})), {high})"
+        gap, share = f"({high} - {low})", f"({at} - floor({at}))"
+        between = f"IF({share} < 0.5, {low} + {gap} * {share}, {high} - {gap} * (1 - {share}))"
         results.append(f"IF({low} = {high}, {low}, {between}) AS {quoted(name)}")
     neighbours = order_statistics(stack_numbers(df, columns, by), keys, positions)
     return neighbours.selectExpr(*all_quoted(keys), "n_present", *results)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType
@@ -112,7 +113,9 @@ def approx_distinct_counts(spark: SparkSession, source: Source) -> DataFrame:
 def approx_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the quartiles of every property measure and of the prediction error in one scan."""
     tables = load_all(spark, source, PROPERTIES, PREDICTIONS)
-    return reduce(DataFrame.union, (approximate_quantiles(df, columns_of_type(df, DoubleType)) for df in tables))
+    measures = [columns_of_type(df, DoubleType) for df in tables]
+    estimates = reduce(DataFrame.union, map(approximate_quantiles, tables, measures))
+    return profile.for_every_column(estimates, list(chain(*measures)), ["n_present"])
 
 
 def outlier_fences(spark: SparkSession, source: Source, *, fence_factor: float = FENCE_FACTOR) -> DataFrame:

@@ -100,7 +100,7 @@ class StoredTable:
         if self._format == "csv":
             write_csv(df, path)
         else:
-            df.write.parquet(path, partitionBy=list(partition_by) or None)
+            _write_parquet(df, path, partition_by)
         if not self._is_complete(name):
             raise RuntimeError(f"No _SUCCESS file in {path}; the cluster must not turn these markers off")
         self._versions.append(Version(self._last_number, name, is_whole, batch))
@@ -114,6 +114,13 @@ class StoredTable:
         return self._versions[start:]
 
 
+def _write_parquet(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    if partition_by and Folder(df.sparkSession, path).names() == ["_SUCCESS"]:
+        # Without rows there is no partition, and so no file from which a reader could learn the columns.
+        df.limit(0).write.parquet(path, mode="append")
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a Parquet table that a job has stored."""
     return StoredTable(spark, path).read()
