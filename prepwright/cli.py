@@ -104,7 +104,7 @@ def _add_job(commands: Any, job: Callable[..., Any]) -> argparse.ArgumentParser:
     description = inspect.getdoc(job)
     command = commands.add_parser(_dashed(job.__name__), help=description.splitlines()[0], description=description)
     command.set_defaults(job=job)
-    command.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON file with the database's user and password")
+    command.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON file with user, password and so on")
     for option in _options(job):
         flag, meaning = f"--{_dashed(option.name)}", OPTION_HELP[option.name]
         if isinstance(option.default, bool):
@@ -122,7 +122,8 @@ def _dashed(name: str) -> str:
 
 
 def _options(job: Callable[..., Any]) -> list[inspect.Parameter]:
-    return [parameter for parameter in inspect.signature(job).parameters.values() if parameter.kind is parameter.KEYWORD_ONLY]
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
 def _source(arguments: argparse.Namespace) -> Source:

@@ -33,8 +33,9 @@ def rank_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         lambda: checkpointed(with_totals_before(tally, ["column_no"], ["value"], [f"with{j}" for j in numbers])),
         lambda: _totals(tally, numbers),
     )
-    for i, own in totals.items():
-        # Twice the distance from the mean rank is a whole number, which keeps the sums exact for long.
+    # The columns with the most values may need a shuffle; they go first, while the rows are narrow.
+    for i, own in sorted(totals.items(), key=lambda item: -item[1].n_values):
+        # Twice the distance from the mean rank is a whole number, so a perfect order gives exactly 1 or -1.
         ranks = (f"double(2 * with{j}_before + with{j} - {own.n_pairs[j]}) AS rank{i}_{j}" for j in numbers if j != i)
         ranked = ordered.where(f"column_no = {i}").selectExpr(f"value AS x{i}", *ranks)
         rows = SideTable.counted(ranked, own.n_values).attach_to(rows, [f"x{i}"], match_nulls=False)
@@ -71,7 +72,7 @@ def _totals(tally: DataFrame, numbers: range) -> dict[int, Row]:
         f"{per_partner('count_if({} > 0)')} AS n_levels",
         f"{per_partner('sum(pow({}, 3))')} AS cubed_ties",
     )
-    return {row.column_no: row for row in tally.groupBy("column_no").agg(*figures).orderBy("n_values", ascending=False).collect()}
+    return {row.column_no: row for row in tally.groupBy("column_no").agg(*figures).collect()}
 
 
 def _correlation(totals: dict[int, Row], i: int, j: int) -> str:

@@ -37,7 +37,8 @@ def _validate(lines: DataFrame, schema: Mapping[str, str], places: Sequence[str]
         f"{has_header} AND size(fields) = {len(schema)} AS is_whole",
         *(f"{field_value(f'get(fields, {place})')} AS text{i}" for i, place in enumerate(places)),
     )
-    typed = texts.selectExpr("*", *(f"{typed_or_null(f'text{i}', to)} AS value{i}" for i, to in enumerate(schema.values())))
+    values = (typed_or_null(f"text{i}", data_type) + f" AS value{i}" for i, data_type in enumerate(schema.values()))
+    typed = texts.selectExpr("*", *values)
     fits = " AND ".join(f"(text{i} IS NULL OR value{i} IS NOT NULL)" for i in range(len(schema)))
     return typed.selectExpr("*", f"is_whole AND {fits} AS is_ok").selectExpr(
         *LINE,
@@ -62,11 +63,16 @@ def parse_by_header(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     Names match in lower case with underscores for dots. Every line of a file is rejected unless
     its header names exactly the schema's columns.
     """
-    headers = _headers(lines).selectExpr("file_name", "transform(names, name -> replace(lower(name), '.', '_')) AS names")
-    is_valid = f"sort_array(names) = sort_array(array({', '.join(map(text, schema))}))"
-    places = (f"IF({is_valid}, int(array_position(names, {text(name)})) - 1, NULL) AS place{i}" for i, name in enumerate(schema))
-    located = SideTable.of(headers.selectExpr("file_name", *places)).attach_to(_data_lines(lines), ["file_name"])
-    return _validate(located, schema, [f"place{i}" for i in range(len(schema))], "place0 IS NOT NULL")
+    normalised = "transform(names, name -> replace(lower(name), '.', '_')) AS names"
+    wanted = f"array({', '.join(map(text, schema))})"
+    places = f"transform({wanted}, name -> int(array_position(names, name)) - 1)"
+    layouts = (
+        _headers(lines)
+        .selectExpr("file_name", normalised)
+        .selectExpr("file_name", f"IF(sort_array(names) = sort_array({wanted}), {places}, NULL) AS places")
+    )
+    located = SideTable.of(layouts).attach_to(_data_lines(lines), ["file_name"])
+    return _validate(located, schema, [f"places[{i}]" for i in range(len(schema))], "places IS NOT NULL")
 
 
 def infer_types(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Scaling and encoding. Each is fitted on some rows and can then be applied to any others."""
+"""Scaling, encoding and median splits. Each is fitted on some rows and can then be applied to any others."""
 
 from __future__ import annotations
 
@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepwright.functions.labels import either
 from prepwright.functions.missing import number_or_null
 from prepwright.functions.sql_text import all_quoted, double, expressions, quoted
 from prepwright.operators.columns import keep_columns, require_present
 from prepwright.operators.joins import SideTable
+from prepwright.operators.quantiles import quantiles
 from prepwright.sources.scratch import local_table
 
 MAX_LEVELS = 1_000
@@ -23,8 +25,8 @@ def scaled_name(column: str) -> str:
     return f"{column}_scaled"
 
 
-def _scaled(column: str, low: str, high: str) -> str:
-    return f"({number_or_null(column)} - {low}) / IF({high} = {low}, 1, {high} - {low})"
+def _scaled(column: str, low: str, high: str, name: str) -> str:
+    return f"({number_or_null(column)} - {low}) / IF({high} = {low}, 1, {high} - {low}) AS {quoted(name)}"
 
 
 def _extremes(columns: Sequence[str]) -> list[str]:
@@ -59,17 +61,14 @@ class MinMaxScaling:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_scaled`` for each fitted column."""
-        scaled = (
-            f"{_scaled(name, double(low), double(high))} AS {quoted(scaled_name(name))}"
-            for name, (low, high) in self.ranges.items()
-        )
+        scaled = (_scaled(name, *map(double, ends), scaled_name(name)) for name, ends in self.ranges.items())
         return df.selectExpr("*", *scaled)
 
 
 def scale_within_groups(df: DataFrame, new_names: Mapping[str, str], by: Sequence[str]) -> DataFrame:
     """Add each column under its new name, min-max scaled over the rows of its own group."""
     ranges = SideTable.of(df.groupBy(*all_quoted(by)).agg(*expressions(*_extremes(list(new_names)))))
-    scaled = (f"{_scaled(old, f'_min{i}', f'_max{i}')} AS {quoted(new)}" for i, (old, new) in enumerate(new_names.items()))
+    scaled = (_scaled(old, f"_min{i}", f"_max{i}", new) for i, (old, new) in enumerate(new_names.items()))
     return ranges.attach_to(df, by).selectExpr(*all_quoted(df.columns), *scaled)
 
 
@@ -108,3 +107,28 @@ class OneHotEncoding:
         value = F.col(quoted(self.column))
         indicators = (value.eqNullSafe(level).cast("int").alias(name) for level, name in zip(self.levels, self.outputs))
         return df.select("*", *indicators)
+
+
+@dataclass(frozen=True)
+class MedianSplit:
+    """Divides rows at a column's exact median, which is None if the column had no values."""
+
+    column: str
+    median: float | None
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> list[MedianSplit]:
+        """One split for each of the columns, all from the same scans."""
+        medians = {row.column_name: row.median for row in quantiles(df, columns, {"median": 0.5}).collect()}
+        return [cls(name, medians.get(name)) for name in columns]
+
+    def median_column(self) -> Column:
+        return F.expr(double(self.median))
+
+    def is_low(self, inclusive: bool = False) -> Column:
+        """Whether the value lies below the median, or on it if ``inclusive``; null for a missing value."""
+        return F.expr(f"{number_or_null(self.column)} {'<=' if inclusive else '<'} {double(self.median)}")
+
+    def label(self, low: Any, high: Any, inclusive: bool = False) -> Column:
+        """``low`` where ``is_low`` holds and ``high`` elsewhere, missing values included."""
+        return either(self.is_low(inclusive), low, high)

@@ -18,6 +18,9 @@ from prepwright.sources.scratch import checkpointed
 JoinType = Literal["inner", "left"]
 
 MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+# A key is hot if a sample of this share of the rows suggests that it has this many of them.
 HOT_KEY_SAMPLE = 0.002
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 2_000
@@ -50,7 +53,9 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType, m
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
-def _broadcast_join(left: DataFrame, small: DataFrame, on: Sequence[str], how: JoinType, match_nulls: bool) -> DataFrame:
+def _broadcast_join(
+    left: DataFrame, small: DataFrame, on: Sequence[str], how: JoinType, match_nulls: bool
+) -> DataFrame:
     """Like ``_join``, looking rows up by a hash of the key and then comparing the key itself.
 
     Spark probes a broadcast table on one integer key several times faster than on any other key.
@@ -110,15 +115,15 @@ class SideTable:
 
     @classmethod
     def of(cls, df: DataFrame) -> SideTable:
-        """Compute ``df`` now. Up to MAX_BROADCAST_ROWS rows are held in memory, more are written."""
+        """Compute ``df`` now. A result small enough to broadcast is held in memory, a larger one is written."""
         head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows <= MAX_BROADCAST_ROWS:
+        if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
             return cls(df.sparkSession.createDataFrame(head, df.schema), is_small=True)
         return cls(checkpointed(df), is_small=False)
 
     @classmethod
     def counted(cls, df: DataFrame, n_rows: int) -> SideTable:
-        """Wrap a stored table whose number of rows is already known."""
+        """Wrap a table of numbers that is known to have at most ``n_rows`` rows, without computing it."""
         return cls(df, is_small=n_rows <= MAX_BROADCAST_ROWS)
 
     def attach_to(

@@ -21,10 +21,10 @@ from prepwright.functions.distance import with_nearest_centre
 from prepwright.functions.sql_text import all_quoted, constant, expressions, listed, quoted
 from prepwright.operators.columns import require_present
 from prepwright.operators.joins import SideTable
+from prepwright.operators.sampling import SEED
 from prepwright.operators.seeding import STARTS_SCHEMA, starting_centres
 from prepwright.sources.scratch import checkpointed, local_table
 
-SEED = 666
 TRIES = 10
 MAX_PASSES = 300
 # A fit ends with the pass whose moves lower the inertia by less than this share of it.
@@ -142,9 +142,9 @@ class Points:
             beside = table.attach_to(self.rows, ["group"], "inner", match_nulls=False)
         most_centres = max(1, *(len(values) for values in centres.values()))
         sums = ", ".join(f"sum(weight * {axis})" for axis in self.axes)
-        figures = expressions("sum(weight) AS n_points", "sum(weight * squared_distance) AS inertia", f"array({sums}) AS sums")
+        figures = "sum(weight) AS n_points", "sum(weight * squared_distance) AS inertia", f"array({sums}) AS sums"
         assigned = with_nearest_centre(beside, self.axes, "centres", most_centres)
-        return assigned.groupBy("group", "model_no", "cluster_id").agg(*figures)
+        return assigned.groupBy("group", "model_no", "cluster_id").agg(*expressions(*figures))
 
     def _converge(self, start: Centres, tolerance: float, max_passes: int) -> Centres:
         centres, moving = dict(start), start
@@ -199,7 +199,9 @@ def elbow_of(inertias: Mapping[int, float]) -> int:
     return min(sorted(inertias), key=lambda k: inertias[k] - inertias[first] - slope * (k - first))
 
 
-def cluster_within_groups(df: DataFrame, features: Sequence[str], k: int, by: Sequence[str], seed: int = SEED) -> DataFrame:
+def cluster_within_groups(
+    df: DataFrame, features: Sequence[str], k: int, by: Sequence[str], seed: int = SEED
+) -> DataFrame:
     """Add ``cluster_id`` from a model of ``k`` clusters fitted on each group's own rows.
 
     All groups share the passes, and a large group is spread over tasks like any other rows. Very

@@ -6,28 +6,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from prepwright.functions.sql_text import all_quoted, expressions, listed
+from prepwright.functions.missing import number_or_null
+from prepwright.functions.sql_text import all_quoted, expressions, listed, text
 
 # The sample standard deviation of a row of moments; null under two values.
 STD = "IF(n_present > 1, sqrt(squares / (n_present - 1)), NULL) AS std"
 
 
+def _aggregates(value: str) -> list[str]:
+    return [
+        f"count({value}) AS n_present",
+        f"count(*) - count({value}) AS n_missing",
+        f"avg({value}) AS mean",
+        f"IF(min({value}) = max({value}), 0, var_pop({value}) * count({value})) AS squares",
+        f"min({value}) AS minimum",
+        f"max({value}) AS maximum",
+    ]
+
+
 def moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Summarise ``value`` per group: ``(*by, n_present, n_missing, mean, squares, minimum, maximum)``.
 
     ``squares`` sums the squared deviations from the mean. It is exactly 0 for a constant group,
     where merging the tasks' partial results would otherwise leave a trace of floating-point error.
     """
-    return values.groupBy(*all_quoted(by)).agg(
-        *expressions(
-            "count(value) AS n_present",
-            "count(*) - count(value) AS n_missing",
-            "avg(value) AS mean",
-            "IF(min(value) = max(value), 0, var_pop(value) * count(value)) AS squares",
-            "min(value) AS minimum",
-            "max(value) AS maximum",
-        )
-    )
+    return values.groupBy(*all_quoted(by)).agg(*expressions(*_aggregates("value")))
+
+
+def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``moments`` of each column, by ``column_name``. On a stream their state is a single row."""
+    each = (f"struct({text(name)} AS column_name, {', '.join(_aggregates(number_or_null(name)))})" for name in columns)
+    return df.selectExpr(f"array({', '.join(each)}) AS columns").selectExpr("inline(columns)")
 
 
 def pool_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:

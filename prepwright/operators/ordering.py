@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from prepwright.functions.missing import is_present, value_or_null
 from prepwright.functions.search import with_edges_passed
-from prepwright.functions.sql_text import all_quoted, constant, expressions, listed, quoted
+from prepwright.functions.sql_text import all_quoted, constant, listed, quoted
 from prepwright.operators.columns import require_present
 from prepwright.operators.joins import SideTable
 
@@ -82,7 +82,8 @@ def with_position(df: DataFrame, order_by: Sequence[str], name: str = "position"
     """Number the rows from 1 in ascending order, missing values last. The order must be unique."""
     slices = Slices(df, order_by)
     position = f"_starts[_slice] + row_number() OVER (PARTITION BY _task, _slice ORDER BY {_ascending(df, order_by)})"
-    return slices.deal_with_starts(slices.label(df)).selectExpr(*all_quoted(df.columns), f"{position} AS {quoted(name)}")
+    dealt = slices.deal_with_starts(slices.label(df))
+    return dealt.selectExpr(*all_quoted(df.columns), f"{position} AS {quoted(name)}")
 
 
 def with_average_rank(df: DataFrame, column: str, name: str = "average_rank") -> DataFrame:
@@ -111,18 +112,15 @@ def with_totals_before(df: DataFrame, by: Sequence[str], order_by: Sequence[str]
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     across = f"OVER (PARTITION BY {listed(by)} ORDER BY _slice {earlier})"
     within = f"OVER (PARTITION BY _task, _slice, {listed(by)} ORDER BY {_ascending(df, order_by)} {earlier})"
-    numbered = list(enumerate(weights))
-    sizes = labelled.groupBy("_slice", *all_quoted(by)).agg(
-        *expressions(*(f"coalesce(sum({quoted(weight)}), 0) AS _size{i}" for i, weight in numbered))
-    )
-    carried = sizes.selectExpr("_slice", *all_quoted(by), *(f"sum(_size{i}) {across} AS _carried{i}" for i, _ in numbered))
+    sums = dict(enumerate(f"sum({quoted(weight)})" for weight in weights))
+    keys = ["_slice", *all_quoted(by)]
+    sizes = labelled.groupBy(*keys).agg(*(F.expr(f"coalesce({sums[i]}, 0) AS _size{i}") for i in sums))
+    carried = sizes.selectExpr(*keys, *(f"sum(_size{i}) {across} AS _carried{i}" for i in sums))
     # Only a slice's first group can have begun earlier, which leaves at most one row per slice.
     carried = SideTable.counted(carried.where("_carried0 IS NOT NULL"), 2 * slices.n_tasks)
-    summed = slices.deal(labelled).selectExpr("*", *(f"sum({quoted(w)}) {within} AS _within{i}" for i, w in numbered))
-    return carried.attach_to(summed, ["_slice", *by]).selectExpr(
-        *all_quoted(df.columns),
-        *(f"coalesce(_carried{i}, 0) + coalesce(_within{i}, 0) AS {quoted(f'{w}_before')}" for i, w in numbered),
-    )
+    summed = slices.deal(labelled).selectExpr("*", *(f"{sums[i]} {within} AS _within{i}" for i in sums))
+    totals = (f"coalesce(_carried{i}, 0) + coalesce(_within{i}, 0) AS {quoted(weights[i] + '_before')}" for i in sums)
+    return carried.attach_to(summed, ["_slice", *by]).selectExpr(*all_quoted(df.columns), *totals)
 
 
 def trim_tails(df: DataFrame, order_by: Sequence[str], fraction: float) -> DataFrame:

@@ -36,9 +36,10 @@ class Fences:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), factor: float = FENCE_FACTOR) -> Fences:
         """Exact fences, for the columns that are continuous within a group."""
-        quartiles = quantiles(df, columns, OUTER_QUARTILES, by)
-        judged = combine_groups(quartiles, continuous_columns(df, columns, by), [*by, "column_name"], "inner")
-        return cls(SideTable.of(with_fences(judged, factor)), columns, by)
+        continuous = SideTable.of(continuous_columns(df, columns, by))
+        judged = sorted(name for (name,) in continuous.rows.select("column_name").distinct().collect())
+        quartiles = continuous.attach_to(quantiles(df, judged, OUTER_QUARTILES, by), [*by, "column_name"], "inner")
+        return cls(SideTable.of(with_fences(quartiles, factor)), judged, by)
 
     @classmethod
     def estimate(

@@ -89,14 +89,15 @@ def _numbered(df: DataFrame, values: Sequence[str]) -> DataFrame:
 
 
 def _named(per_column: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return per_column.selectExpr(f"array({', '.join(map(text, columns))})[column_no] AS column_name", "* EXCEPT (column_no)")
+    names = ", ".join(map(text, columns))
+    return per_column.selectExpr(f"array({names})[column_no] AS column_name", "* EXCEPT (column_no)")
 
 
 def count_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number of different present values of each column: ``(column_name, n_distinct)``."""
     # Columns are stacked type by type, as a double cannot tell all large integers apart.
     types = dict(df.dtypes)
-    counts = []
+    counts = [local_table(df.sparkSession, [], "column_name string, n_distinct bigint")]
     for _, of_one_type in groupby(sorted(columns, key=types.get), key=types.get):
         names = list(of_one_type)
         values = _numbered(df, [value_or_null(df, name) for name in names]).distinct()

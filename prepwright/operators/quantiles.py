@@ -70,7 +70,8 @@ def _split_cells(values: DataFrame, by: Sequence[str], cells: SideTable) -> Data
     inside = cells.attach_to(values, by, "inner").where("value BETWEEN _low AND _high")
     part = f"floor((value - _low) / (_high - _low) * {CELL_SPLIT})"
     cell = f"IF(_size <= {MAX_CELL_ROWS} OR _low = _high, value, {part})"
-    return _count_cells(inside, [*by, "n_present", "_before"], cell).selectExpr(
+    # One shuffle by group serves both this window and the aggregation that reads off the results.
+    return _count_cells(inside, [*by, "n_present", "_before"], cell).repartition(*all_quoted(by)).selectExpr(
         *all_quoted(by),
         "n_present",
         f"_before + sum(_size) OVER (PARTITION BY {listed(by)}, _before ORDER BY _low) - _size AS _before",
@@ -106,12 +107,6 @@ def quantiles(
     return neighbours.selectExpr(*all_quoted(keys), "n_present", *results)
 
 
-def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The exact median of each column, or None if it has no values."""
-    found = {row.column_name: row.median for row in quantiles(df, columns, {"median": 0.5}).collect()}
-    return {name: found.get(name) for name in columns}
-
-
 def approximate_quantiles(
     df: DataFrame,
     columns: Sequence[str],

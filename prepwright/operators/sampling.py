@@ -20,7 +20,9 @@ from prepwright.operators.quantiles import order_statistics
 from prepwright.session import shuffle_partitions
 from prepwright.sources.scratch import checkpointed
 
+# The default seed of every random choice in the library.
 SEED = 666
+
 SPLITS = ("train", "validate", "test")
 COPY_NO = "_copy_no"
 COPIES_PER_TASK = 20_000
@@ -51,7 +53,8 @@ def number_copies(df: DataFrame) -> DataFrame:
     """
     columns = all_quoted(df.columns)
     counts = checkpointed(df.groupBy(*columns).agg(F.expr("count(*) AS _copies")))
-    early = counts.selectExpr(*columns, f"explode(sequence(1L, least(_copies, {COPIES_PER_TASK}))) AS {COPY_NO}")
+    numbers = f"IF(_copies = 1, array(1L), sequence(1L, least(_copies, {COPIES_PER_TASK})))"
+    early = counts.selectExpr(*columns, f"explode({numbers}) AS {COPY_NO}")
     crowded = counts.where(f"_copies > {COPIES_PER_TASK}")
     if crowded.count() == 0:
         return early

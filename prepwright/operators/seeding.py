@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from prepwright.functions.sql_text import expressions, total
 from prepwright.operators.joins import SideTable

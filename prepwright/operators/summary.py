@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from prepwright.operators.columns import data_columns, keep_columns, numeric_columns, text_columns
 from prepwright.operators.joins import SideTable
@@ -24,6 +25,7 @@ from prepwright.session import in_parallel
 from prepwright.sources.stored import store_all
 
 NUMBER_STATISTICS = ("mean", "std", "minimum", "q1", "median", "q3", "maximum")
+FENCE_COLUMNS = ("column_name", "lower_fence", "upper_fence")
 OVERVIEW = (
     *("column_name", "n_rows", "n_present", "n_distinct"),
     *NUMBER_STATISTICS,
@@ -56,24 +58,27 @@ class Summary:
 def summarise(df: DataFrame, labels: Sequence[str], fence_factor: float = FENCE_FACTOR) -> Summary:
     """Profile all columns but the labels. This scans ``df`` several times; pass a stored table."""
     data = keep_columns(df, data_columns(df, labels))
-    numbers, texts = numeric_columns(data), text_columns(data)
-    info, distinct, described_numbers, described_texts = in_parallel(
+    numeric, textual = numeric_columns(data), text_columns(data)
+    info, numbers, texts, distinct = in_parallel(
         df.sparkSession,
-        lambda: SideTable.of(column_info(data)),
-        lambda: SideTable.of(count_distinct(data, data.columns)),
-        lambda: SideTable.of(describe_numbers(data, numbers).selectExpr("column_name", *NUMBER_STATISTICS)),
-        lambda: SideTable.of(describe_texts(data, texts).selectExpr("column_name", "top_value", "top_freq")),
+        lambda: SideTable.of(column_info(data)).rows,
+        lambda: SideTable.of(describe_numbers(data, numeric)).rows,
+        lambda: SideTable.of(describe_texts(data, textual)).rows,
+        lambda: SideTable.of(count_distinct(data, data_columns(data, textual))).rows,
     )
-    varied = {row.column_name for row in distinct.rows.where(f"n_distinct > {CATEGORY_LIMIT}").collect()}
-    continuous = [name for name in numbers if name in varied]
-    quartiles = described_numbers.rows.where(described_numbers.rows.column_name.isin(continuous))
-    limits = with_fences(quartiles, fence_factor).selectExpr("column_name", "lower_fence", "upper_fence")
-    fences = Fences(SideTable.counted(limits, len(continuous)), continuous)
-    beyond = fences.count_beyond(data).selectExpr(*limits.columns, "n_below + n_above AS n_outliers")
-    sections = [distinct, described_numbers, SideTable.counted(beyond, len(continuous)), described_texts]
+    varied = {row.column_name for row in distinct.collect() if row.n_distinct > CATEGORY_LIMIT}
+    continuous = [name for name in numeric if name in varied]
+    limits = with_fences(numbers.where(numbers.column_name.isin(continuous)), fence_factor)
+    fences = Fences(SideTable.counted(keep_columns(limits, FENCE_COLUMNS), len(continuous)), continuous)
+    sections = [
+        distinct.union(keep_columns(texts, distinct.columns)),
+        keep_columns(numbers, ["column_name", *NUMBER_STATISTICS]),
+        fences.count_beyond(data).selectExpr(*FENCE_COLUMNS, "n_below + n_above AS n_outliers"),
+        keep_columns(texts, ["column_name", "top_value", "top_freq"]),
+    ]
     return Summary(
-        columns=reduce(lambda report, section: section.attach_to(report, ["column_name"]), sections, info.rows),
-        missing_by_column=columns_by_missing_count(info.rows),
+        columns=reduce(lambda report, part: report.join(F.broadcast(part), "column_name", "left"), sections, info),
+        missing_by_column=columns_by_missing_count(info),
         missing_by_row=rows_by_missing_count(data),
         outliers=fences.values_beyond(df, labels),
     )

@@ -49,7 +49,9 @@ def _side_by_side(per_sample: DataFrame, by: Sequence[str]) -> DataFrame:
     return per_sample.groupBy(*all_quoted(by)).agg(*expressions(*figures))
 
 
-def welch_from_moments(per_sample: DataFrame, by: Sequence[str] = (), alternative: Alternative = "two-sided") -> DataFrame:
+def welch_from_moments(
+    per_sample: DataFrame, by: Sequence[str] = (), alternative: Alternative = "two-sided"
+) -> DataFrame:
     """``welch_test`` from the result of ``sample_moments``."""
     tails = {
         "two-sided": "both_tails",
@@ -116,9 +118,11 @@ def _mann_whitney_tests(df: DataFrame, value: str, splits: Sequence[str], by: Se
     second sample's rows below it and half of those tied with it.
     """
     keys, numbers = [*by, "column_name"], range(len(splits))
-    values = stack_numbers(df, [value], [*by, *splits]).where(f"value IS NOT NULL AND coalesce({listed(splits)}) IS NOT NULL")
-    sides = (f"count_if({test} {quoted(splits[i])}) AS {side}{i}" for i in numbers for side, test in (("a", ""), ("b", "NOT")))
-    tally = checkpointed(values.groupBy(*all_quoted(keys), "value").agg(*expressions(*sides)))
+    values = stack_numbers(df, [value], [*by, *splits])
+    tested = values.where(f"value IS NOT NULL AND coalesce({listed(splits)}) IS NOT NULL")
+    in_first = (f"count_if({quoted(splits[i])}) AS a{i}" for i in numbers)
+    in_second = (f"count_if(NOT {quoted(splits[i])}) AS b{i}" for i in numbers)
+    tally = checkpointed(tested.groupBy(*all_quoted(keys), "value").agg(*expressions(*in_first, *in_second)))
     totals = ", ".join(
         f"""struct({text(splits[i])} AS split, coalesce(sum(a{i}), 0) AS n1, coalesce(sum(b{i}), 0) AS n2,
             sum(a{i} * (b{i}_before + b{i} / 2)) AS u, max(a{i} + b{i}) AS largest_tie,

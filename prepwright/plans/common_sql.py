@@ -35,7 +35,8 @@ def average_rank(value: str, within: str = "NULL") -> str:
 def _upper_tail(log_density: str, start: str) -> str:
     """Integrate a density in ``x`` from ``start`` upwards, by the double-exponential rule."""
     return f"""(SELECT sum(exp({log_density}) * reach * pi() / 2 * cosh(u) / 64)
-        FROM (SELECT i / 64 AS u, exp(pi() / 2 * sinh(u)) AS reach, {start} + reach AS x FROM range(-290, 291) steps(i)))"""
+        FROM (SELECT i / 64 AS u, exp(pi() / 2 * sinh(u)) AS reach, {start} + reach AS x
+              FROM range(-290, 291) steps(i)))"""
 
 
 def student_upper_tail(t: str, dof: str) -> str:

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from prepwright.functions.labels import either
 from prepwright.functions.sql_text import double
 from prepwright.operators.columns import require_present
+from prepwright.operators.features import MedianSplit
 from prepwright.operators.histograms import histograms
 from prepwright.operators.ordering import with_average_rank
 from prepwright.operators.outliers import FENCE_FACTOR, Fences
 from prepwright.operators.profile import for_every_column
-from prepwright.operators.quantiles import approximate_quantiles, medians, quantiles
+from prepwright.operators.quantiles import approximate_quantiles, quantiles
 from prepwright.operators.sampling import SEED, sample_rows
 from prepwright.plans.cleaning import EXPLORED, TRIM_FRACTION
 from prepwright.plans.extract import LABELS, transactions
-from prepwright.plans.property_features import TAX_HALVES, home_age_label, in_lower_tax_half
+from prepwright.plans.property_features import HOME_AGES, TAX_HALVES
 from prepwright.session import in_parallel
 from prepwright.sources.catalog import PREDICTIONS, Source, load
 from prepwright.sources.scratch import checkpointed
@@ -56,7 +57,8 @@ def error_density(spark: SparkSession, source: Source) -> DataFrame:
 def error_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Give exact quantiles of the prediction error, from its minimum to its maximum."""
     wanted = {f"at_{per_mille}": per_mille / 1000 for per_mille in PER_MILLES}
-    found = for_every_column(quantiles(load(spark, source, PREDICTIONS), ["logerror"], wanted), ["logerror"], ["n_present"])
+    predictions = load(spark, source, PREDICTIONS)
+    found = for_every_column(quantiles(predictions, ["logerror"], wanted), ["logerror"], ["n_present"])
     rows = ", ".join(f"{per_mille}, n_present, {name}" for per_mille, name in zip(PER_MILLES, wanted))
     return found.selectExpr(f"stack({len(wanted)}, {rows}) AS (per_mille, n_present, quantile_value)")
 
@@ -75,17 +77,17 @@ def error_scatter_sample(spark: SparkSession, source: Source, *, n: int = 2000,
         "logerror",
         F.abs("logerror").alias("absolute_error"),
         "calculatedfinishedsquarefeet",
-        home_age_label(LAST_OLDER_YEAR).alias("prop_age"),
+        either(F.col("yearbuilt") <= LAST_OLDER_YEAR, *HOME_AGES).alias("prop_age"),
     )
 
 
 def tax_half_error_sample(spark: SparkSession, source: Source, *, n: int = 1500, seed: int = SEED) -> DataFrame:
     """Draw the transactions for a chart of the error below and above their median assessed value."""
     pairs = checkpointed(transactions(spark, source, ["id", "taxvaluedollarcnt", "logerror"]))
-    middles, drawn = in_parallel(
-        spark, lambda: medians(pairs, ["taxvaluedollarcnt"]), lambda: sample_rows(pairs, n, seed=seed)
+    [tax], drawn = in_parallel(
+        spark, lambda: MedianSplit.fit(pairs, ["taxvaluedollarcnt"]), lambda: sample_rows(pairs, n, seed=seed)
     )
-    return drawn.withColumn("tax_half", either(in_lower_tax_half(middles["taxvaluedollarcnt"]), *TAX_HALVES))
+    return drawn.withColumn("tax_half", tax.label(*TAX_HALVES))
 
 
 def approx_error_outliers(spark: SparkSession, source: Source, *, fence_factor: float = FENCE_FACTOR) -> DataFrame:

@@ -21,7 +21,8 @@ FROM bins LEFT JOIN numbers
 GROUP BY ALL"""
 
 
-EXPLORED_TRANSACTIONS = f"SELECT id, parcelid, {', '.join(EXPLORED)}, abs(logerror) AS absolute_error FROM {TRANSACTIONS}"
+EXPLORED_TRANSACTIONS = f"""
+SELECT id, parcelid, {", ".join(EXPLORED)}, abs(logerror) AS absolute_error FROM {TRANSACTIONS}"""
 
 FEATURE_HISTOGRAMS = f"SELECT * EXCLUDE (density) FROM ({histogram(stacked(TRANSACTIONS, EXPLORED), 10)})"
 

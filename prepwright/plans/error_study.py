@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from prepwright.functions.sql_text import double, text
+from prepwright.functions.labels import recode
+from prepwright.functions.sql_text import text
 from prepwright.operators.columns import keep_columns
 from prepwright.operators.correlation import rank_correlations, spearman_test
-from prepwright.operators.quantiles import medians
+from prepwright.operators.features import MedianSplit
 from prepwright.operators.sampling import SEED, split_parts
 from prepwright.operators.two_sample import compare_splits, levene_test, mann_whitney_test, welch_test
 from prepwright.plans.cleaning import EXPLORED, STUDY_SHARE, TRIM_FRACTION, StudyTable
 from prepwright.plans.error_distribution import LAST_OLDER_YEAR, error_histogram, explored_histograms
 from prepwright.plans.extract import property_extract, transactions
-from prepwright.plans.property_features import in_lower_tax_half
 from prepwright.session import in_parallel
 from prepwright.sources.catalog import Source
 from prepwright.sources.scratch import checkpointed, new_folder
@@ -27,10 +27,10 @@ FEATURES = ("bathroomcnt", "bedroomcnt", AREA, "fullbathcnt", "taxvaluedollarcnt
 ALPHA_PERCENTS = (5, 50)
 
 
-def by_tax_half(df: DataFrame) -> tuple[DataFrame, float | None]:
-    """The rows with ``is_cheaper``, true below their median assessed value, and that median."""
-    [median] = medians(df, ["taxvaluedollarcnt"]).values()
-    return df.withColumn("is_cheaper", in_lower_tax_half(median)), median
+def by_tax_half(df: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows with ``is_cheaper``, true only below their median assessed value, and that median."""
+    [tax] = MedianSplit.fit(df, ["taxvaluedollarcnt"])
+    return df.withColumn("is_cheaper", tax.label(True, False)), tax.median_column().alias("median_value")
 
 
 def by_home_age(df: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def by_home_age(df: DataFrame) -> DataFrame:
     return df.selectExpr("*", "abs(logerror) AS absolute_error", f"yearbuilt <= {LAST_OLDER_YEAR} AS is_older")
 
 
-def _tax_halves(spark: SparkSession, source: Source) -> tuple[DataFrame, float | None]:
+def _tax_halves(spark: SparkSession, source: Source) -> tuple[DataFrame, Column]:
     return by_tax_half(checkpointed(transactions(spark, source, ["taxvaluedollarcnt", "logerror"])))
 
 
@@ -49,13 +49,13 @@ def _home_ages(spark: SparkSession, source: Source, also: Sequence[str] = ()) ->
 def levene_by_tax_value(spark: SparkSession, source: Source) -> DataFrame:
     """Test whether the error spreads differently below and above the median assessed value."""
     halves, median = _tax_halves(spark, source)
-    return levene_test(halves, "logerror", "is_cheaper").selectExpr(f"{double(median)} AS median_value", "*")
+    return levene_test(halves, "logerror", "is_cheaper").select(median, "*")
 
 
 def mann_whitney_by_tax_value(spark: SparkSession, source: Source) -> DataFrame:
     """Test by ranks whether the error differs below and above the median assessed value."""
     halves, median = _tax_halves(spark, source)
-    return mann_whitney_test(halves, "logerror", "is_cheaper").selectExpr(f"{double(median)} AS median_value", "*")
+    return mann_whitney_test(halves, "logerror", "is_cheaper").select(median, "*")
 
 
 def spearman_area_error(spark: SparkSession, source: Source) -> DataFrame:
@@ -92,11 +92,11 @@ def screen_error_features(spark: SparkSession, source: Source) -> DataFrame:
     """Split each of six features at its median, and test spread and location of the absolute error."""
     pairs = transactions(spark, source, [*FEATURES, "logerror"]).where("logerror IS NOT NULL")
     pairs = checkpointed(pairs.selectExpr(*FEATURES, "abs(logerror) AS absolute_error"))
-    middles = {name: double(median) for name, median in medians(pairs, FEATURES).items()}
-    is_low = pairs.selectExpr("absolute_error", *(f"{name} <= {median} AS {name}" for name, median in middles.items()))
-    median_value = f"CASE split {' '.join(f'WHEN {text(name)} THEN {median}' for name, median in middles.items())} END"
-    tests = compare_splits(is_low, "absolute_error", FEATURES)
-    return tests.selectExpr("split AS feature", f"{median_value} AS median_value", "* EXCEPT (split)")
+    splits = MedianSplit.fit(pairs, FEATURES)
+    sides = pairs.withColumns({split.column: split.is_low(inclusive=True) for split in splits})
+    tests = compare_splits(sides, "absolute_error", FEATURES).withColumnRenamed("split", "feature")
+    median = recode("feature", {split.column: split.median_column() for split in splits})
+    return tests.select("feature", median.alias("median_value"), *tests.columns[1:])
 
 
 def property_error_study(

@@ -7,8 +7,9 @@ from integrating the densities numerically.
 from itertools import combinations
 
 from prepwright.plans.common_sql import TRANSACTIONS, average_rank, normal_upper_tail, stacked, student_upper_tail
+from prepwright.plans.error_study import FEATURES
 
-_FEATURES = ["bathroomcnt", "bedroomcnt", "calculatedfinishedsquarefeet", "fullbathcnt", "taxvaluedollarcnt", "yearbuilt"]
+_FEATURES = list(FEATURES)
 _SIZES = "count(*) FILTER (in_first) AS n1, count(*) FILTER (NOT in_first) AS n2"
 
 
@@ -23,10 +24,12 @@ def levene(samples: str, groups: str | None = "[0]") -> str:
 WITH distances AS (
     SELECT *, abs(v - median(v) OVER (PARTITION BY grp, in_first)) AS z FROM {_tested(samples, groups)}),
 centred AS (
-    SELECT *, avg(z) OVER (PARTITION BY grp, in_first) AS own, avg(z) OVER (PARTITION BY grp) AS overall FROM distances),
+    SELECT *, avg(z) OVER (PARTITION BY grp, in_first) AS own, avg(z) OVER (PARTITION BY grp) AS overall
+    FROM distances),
 tested AS (
     SELECT grp, {_SIZES}, sum((z - own) ^ 2) AS within,
-           if(n1 > 0 AND n2 > 0 AND within > 1e-24, (n1 + n2 - 2) * sum((own - overall) ^ 2) / within, NULL) AS statistic,
+           if(n1 > 0 AND n2 > 0 AND within > 1e-24, (n1 + n2 - 2) * sum((own - overall) ^ 2) / within, NULL)
+               AS statistic,
            greatest(n1 + n2 - 2, 1) AS dof
     FROM centred GROUP BY grp)
 SELECT *, 2 * {student_upper_tail("sqrt(statistic)", "dof")} AS p_value FROM tested)"""
@@ -35,7 +38,8 @@ SELECT *, 2 * {student_upper_tail("sqrt(statistic)", "dof")} AS p_value FROM tes
 def mann_whitney(samples: str, groups: str | None = "[0]") -> str:
     return f"""(
 WITH ranked AS (
-    SELECT *, {average_rank("v", "grp")} AS r, count(v) OVER (PARTITION BY grp, v) AS t FROM {_tested(samples, groups)}),
+    SELECT *, {average_rank("v", "grp")} AS r, count(v) OVER (PARTITION BY grp, v) AS t
+    FROM {_tested(samples, groups)}),
 tested AS (
     SELECT grp, {_SIZES}, n1 + n2 AS n,
            if(n1 > 0 AND n2 > 0, sum(r) FILTER (in_first) - n1 * (n1 + 1) / 2, NULL) AS u_statistic,
@@ -81,7 +85,8 @@ def tax_samples(table: str) -> str:
 
 
 def age_samples(table: str, group: str = "0") -> str:
-    return f"SELECT {group} AS grp, yearbuilt <= 1961 AS in_first, abs(logerror) AS v FROM {table} WHERE grp IS NOT NULL"
+    return f"""
+SELECT {group} AS grp, yearbuilt <= 1961 AS in_first, abs(logerror) AS v FROM {table} WHERE grp IS NOT NULL"""
 
 
 _MEDIAN_VALUE = f"(SELECT median(taxvaluedollarcnt) FROM {TRANSACTIONS}) AS median_value"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prepwright.functions.missing import nan_to_null
 from prepwright.operators.columns import keep_columns
-from prepwright.operators.kmeans import SEED, clusters_by_label, fit_kmeans
-from prepwright.operators.sampling import with_split
+from prepwright.operators.kmeans import clusters_by_label, fit_kmeans
+from prepwright.operators.sampling import SEED, with_split
 from prepwright.plans.model_sets import ModelSpec, elbow_curves, with_model_clusters
 from prepwright.sources.catalog import FLOWERS, Source, load
 

@@ -1,6 +1,15 @@
 """DuckDB SQL for the results of the jobs in ``profiles``."""
 
-from prepwright.plans.common_sql import DESCRIPTION, FENCES, ROLL, stacked, table_summary, top_values, typed, without_nan
+from prepwright.plans.common_sql import (
+    DESCRIPTION,
+    FENCES,
+    ROLL,
+    stacked,
+    table_summary,
+    top_values,
+    typed,
+    without_nan,
+)
 from prepwright.plans.extract_sql import EXTRACT_TYPES, PROPERTY_EXTRACT
 from prepwright.sources.catalog import COLUMNS, CUSTOMERS, FLOWERS, PREDICTIONS, PROPERTIES
 
@@ -67,7 +76,8 @@ SELECT row_number() OVER (ORDER BY propertyzoningdesc NULLS LAST) AS sort_no, pr
 FROM {ROLL} GROUP BY propertyzoningdesc"""
 
 CONTINUOUS_FEATURES = " UNION ALL ".join(
-    f"SELECT '{name}' AS column_name, count(DISTINCT {name}) AS n_distinct, n_distinct > 20 AS is_continuous FROM {ROLL}"
+    f"""SELECT '{name}' AS column_name, count(DISTINCT {name}) AS n_distinct, n_distinct > 20 AS is_continuous
+    FROM {ROLL}"""
     for name in typed(PROPERTIES, "bigint", "int", "double")
     if name not in ("id", "parcelid")
 )

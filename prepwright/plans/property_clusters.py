@@ -8,7 +8,8 @@ from prepwright.functions.sql_text import expressions
 from prepwright.operators.columns import keep_columns, require_present
 from prepwright.operators.features import scale_within_groups
 from prepwright.operators.joins import SideTable
-from prepwright.operators.kmeans import SEED, Points, cluster_within_groups
+from prepwright.operators.kmeans import Points, cluster_within_groups
+from prepwright.operators.sampling import SEED
 from prepwright.plans.extract import pair_with_listings
 from prepwright.sources.catalog import PREDICTIONS, PROPERTIES, Source, load, load_all
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepwright.functions.labels import either
-from prepwright.functions.sql_text import all_quoted, double
+from prepwright.functions.sql_text import all_quoted
 from prepwright.operators.columns import keep_columns
-from prepwright.operators.features import MinMaxScaling, OneHotEncoding
-from prepwright.operators.quantiles import medians
+from prepwright.operators.features import MedianSplit, MinMaxScaling, OneHotEncoding
 from prepwright.plans.extract import decoded_properties
 from prepwright.sources.catalog import PROPERTIES, Source, load
 from prepwright.sources.stored import store
@@ -22,16 +20,6 @@ TAX_HALVES = ("bottom_50", "top_50")
 HOME_AGES = ("older_than_1961", "newer_than_1961")
 
 
-def in_lower_tax_half(median: float | None) -> Column:
-    """Whether the assessed value lies strictly below the median. A missing value does not."""
-    return F.expr(f"coalesce(taxvaluedollarcnt < {double(median)}, false)")
-
-
-def home_age_label(last_older_year: float | None) -> Column:
-    """The older label up to and including the given year, else the newer one, missing years included."""
-    return either(F.expr(f"yearbuilt <= {double(last_older_year)}"), *HOME_AGES)
-
-
 def minmax_scale(spark: SparkSession, source: Source) -> DataFrame:
     """Scale four measures of the whole roll by their ranges in the earlier assessments."""
     properties = load(spark, source, PROPERTIES)
@@ -50,13 +38,13 @@ def one_hot_encode(spark: SparkSession, source: Source, *, output: str | None =
 def median_split_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Label every property by its side of the median assessed value and of the median building year."""
     properties = load(spark, source, PROPERTIES)
-    value, year = medians(properties, ["taxvaluedollarcnt", "yearbuilt"]).values()
+    value, year = MedianSplit.fit(properties, ["taxvaluedollarcnt", "yearbuilt"])
     return properties.select(
         "id",
-        F.expr(f"{double(value)} AS median_value"),
-        F.expr(f"{double(year)} AS median_year"),
-        either(in_lower_tax_half(value), *TAX_HALVES).alias("tax_half"),
-        home_age_label(year).alias("prop_age"),
+        value.median_column().alias("median_value"),
+        year.median_column().alias("median_year"),
+        value.label(*TAX_HALVES).alias("tax_half"),
+        year.label(*HOME_AGES, inclusive=True).alias("prop_age"),
     )
 
 

@@ -9,8 +9,8 @@ from prepwright.functions.labels import bin_values, recode
 from prepwright.operators.columns import keep_columns, require_present
 from prepwright.operators.features import MinMaxScaling
 from prepwright.operators.joins import SideTable
-from prepwright.operators.kmeans import SEED, KMeansModel, Points, elbow_curve, elbow_of, fit_kmeans
-from prepwright.operators.sampling import split_parts, with_split
+from prepwright.operators.kmeans import KMeansModel, Points, elbow_curve, elbow_of, fit_kmeans
+from prepwright.operators.sampling import SEED, split_parts, with_split
 from prepwright.plans.customers import KEY, MEASURES, cached_customers
 from prepwright.plans.model_sets import ELBOW_SIZES, ModelSpec, elbow_curves, with_model_clusters
 from prepwright.session import in_parallel
@@ -76,7 +76,9 @@ def customer_elbow(spark: SparkSession, source: Source, *, seed: int = SEED) ->
     return elbow_curves(with_segment_features(load(spark, source, CUSTOMERS)), [BY_PERSON, BY_BINS], seed)
 
 
-def choose_cluster_count(spark: SparkSession, source: Source, *, seed: int = SEED, output: str | None = None) -> DataFrame:
+def choose_cluster_count(
+    spark: SparkSession, source: Source, *, seed: int = SEED, output: str | None = None
+) -> DataFrame:
     """Pick the number of segments at the elbow, store the curve and that model, and return both.
 
     There is one row per k of the curve, and for the chosen k one row per segment with its centre.
@@ -102,10 +104,9 @@ def kmeans_restarts(spark: SparkSession, source: Source, *, runs: int = 5, seed:
     # At twelve digits, runs that found the same segments tie whatever the order of summation.
     inertia = f"double(format_string('%.11e', sum(inertia) {PER_MODEL})) AS run_inertia"
     centres = (f"centre_{name}" for name in BY_PERSON.features)
-    clusters = points.measure(models).selectExpr(
-        "model_no + 1 AS run_no", "cluster_id", *centres, "n_points", f"sum(n_points) {PER_MODEL} AS total_points", inertia
-    )
-    clusters = SideTable.of(clusters).rows
+    counts = "n_points", f"sum(n_points) {PER_MODEL} AS total_points"
+    measured = points.measure(models).selectExpr("model_no + 1 AS run_no", "cluster_id", *centres, *counts, inertia)
+    clusters = SideTable.of(measured).rows
     _, best = min(((row.run_inertia, row.run_no) for row in clusters.collect()), default=(0, 0))
     return clusters.selectExpr("*", f"run_no = {best} AS is_best")
 
@@ -126,7 +127,8 @@ def stored_centre_inertia(spark: SparkSession, source: Source, *, centres: str |
     """Measure how well the stored segments fit the customers, and profile each one."""
     segments = Points.scan(load(spark, source, CUSTOMERS), MEASURES).measure([stored_segments(spark, centres)])
     means = (f"mean_{name}" for name in MEASURES)
-    return segments.selectExpr("cluster_id", "n_points", *means, "inertia", f"sum(inertia) {PER_MODEL} AS total_inertia")
+    total = f"sum(inertia) {PER_MODEL} AS total_inertia"
+    return segments.selectExpr("cluster_id", "n_points", *means, "inertia", total)
 
 
 def scaling_effect_on_clusters(

@@ -11,7 +11,8 @@ FROM mall_customers)"""
 SEGMENT_FEATURES = """
 SELECT *, CASE gender WHEN 'Female' THEN 1 WHEN 'Male' THEN 0 END AS gender_code,
        if(age BETWEEN 1 AND 80, (age <= 40)::INT, NULL) AS under_40,
-       if(annual_income BETWEEN 1 AND 137, 1 + (annual_income > 20)::INT + (annual_income > 40)::INT, NULL) AS income_bins
+       if(annual_income BETWEEN 1 AND 137, 1 + (annual_income > 20)::INT + (annual_income > 40)::INT, NULL)
+           AS income_bins
 FROM mall_customers"""
 
 NEAREST_STORED_CENTRES = f"SELECT customer_id, cluster_id, squared_distance FROM {_LABELLED}"

@@ -10,11 +10,12 @@ from pyspark.sql.types import StructType
 
 from prepwright.functions.missing import nan_to_null
 
-# RFC 4180 quoting in UTF-8, with white space and fractions of a second kept.
+# RFC 4180 quoting in UTF-8, with white space, NUL characters and fractions of a second kept.
 DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -63,7 +63,11 @@ def adapt_centres(
             f"coalesce({centre} + ({mean} - {centre}) * {pull}, {centre}) AS {centre}"
             for centre, mean in ((quoted(f"centre_{name}"), quoted(f"mean_{name}")) for name in start.features)
         )
-        totals = "old_points + n_points AS n_points", "old_weight + n_points AS weight", "old_inertia + inertia AS inertia"
+        totals = (
+            "old_points + n_points AS n_points",
+            "old_weight + n_points AS weight",
+            "old_inertia + inertia AS inertia",
+        )
         both = SideTable.counted(memory, len(start.centres)).attach_to(arrived, ["cluster_id"])
         table.replace(both.selectExpr("cluster_id", *moves, *totals), batch)
 

@@ -39,7 +39,9 @@ def keep_latest_predictions(predictions: DataFrame, *, output: str, every: str |
     return start_batches(nan_to_null(predictions), upsert, output, every)
 
 
-def enrich_predictions(predictions: DataFrame, *, source: Source, output: str, every: str | None = None) -> StreamingQuery:
+def enrich_predictions(
+    predictions: DataFrame, *, source: Source, output: str, every: str | None = None
+) -> StreamingQuery:
     """Append the predictions for located single-unit, single-family homes, with facts about the home."""
     spark = predictions.sparkSession
     homes = single_units(located_homes(spark, source, ["propertylandusetype"]))
@@ -71,7 +73,9 @@ def flag_error_outliers(
     return start_batches(flagged, StoredTable(spark, f"{output}/error_outliers").append, output, every)
 
 
-def track_home_age_test(predictions: DataFrame, *, source: Source, output: str, every: str | None = None) -> StreamingQuery:
+def track_home_age_test(
+    predictions: DataFrame, *, source: Source, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the test of older against newer homes current for every month of transactions."""
     spark = predictions.sparkSession
     properties = load(spark, source, PROPERTIES)

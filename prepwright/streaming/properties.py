@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
-from prepwright.operators.columns import columns_of_type, stack_numbers
-from prepwright.operators.joins import SideTable
-from prepwright.operators.moments import STD, moments
-from prepwright.operators.profile import for_every_column
+from prepwright.operators.columns import columns_of_type
+from prepwright.operators.moments import STD, column_moments
 from prepwright.sources.stored import StoredTable
 from prepwright.streaming.batches import start_batches
 
 
 def keep_column_profile(properties: DataFrame, *, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep the missing count, mean, spread and extremes of every measure current. The state is a row per measure."""
-    measures = columns_of_type(properties, DoubleType)
-    profile = StoredTable(properties.sparkSession, f"{output}/column_profile")
-    running = moments(stack_numbers(properties, measures), ["column_name"])
+    """Keep the missing count, mean, spread and extremes of every property measure current."""
+    table = StoredTable(properties.sparkSession, f"{output}/column_profile")
+    running = column_moments(properties, columns_of_type(properties, DoubleType))
 
-    def publish(rows: DataFrame, batch: int) -> None:
-        # Spark saves its state only if the batch is computed, even when the table already has it.
-        computed = SideTable.of(rows).rows
-        profile.replace(for_every_column(computed, measures, ["n_present", "n_missing"]), batch)
+    def publish(profile: DataFrame, batch: int) -> None:
+        if table.has_batch(batch):
+            # Spark saves the running moments only when the batch is computed.
+            profile.write.format("noop").mode("append").save()
+        else:
+            table.replace(profile, batch)
 
     statistics = running.selectExpr("column_name", "n_present", "n_missing", "mean", STD, "minimum", "maximum")
     return start_batches(statistics, publish, output, every, mode="complete")

@@ -26,7 +26,8 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
 def lloyd(points: np.ndarray, centres: np.ndarray, max_steps: int = 300) -> np.ndarray:
     for _ in range(max_steps):
         owners, _ = nearest(points, centres)
-        moved = np.array([points[owners == j].mean(axis=0) if (owners == j).any() else c for j, c in enumerate(centres)])
+        clusters = [points[owners == j] for j in range(len(centres))]
+        moved = np.array([members.mean(axis=0) if len(members) else old for members, old in zip(clusters, centres)])
         if np.array_equal(moved, centres):
             break
         centres = moved

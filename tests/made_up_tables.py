@@ -15,8 +15,9 @@ from prepwright.sources.catalog import COLUMNS, CUSTOMERS, EXPORT_LINES, FLOWERS
 Rows = list[dict[str, Any]]
 
 NAN = float("nan")
-ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "date": pa.date32()}
+ARROW_TYPES = {"bigint": "int64", "int": "int32", "double": "float64", "string": "string", "date": "date32"}
 HOME = "Single Family Residential"
+ODD_GENDERS = ["male", "Male ", "", "NA", "a.`b`", 'Ö\r\n,"']
 TROUBLESOME_TEXTS = [
     *("", " ", "NA", "NULL", "NaN", "null", "0140", " padded ", "\ttab\t", "#hash", "a,b", ",", "${x}", "it's"),
     *('"', '""', 'say "hi"', '"quoted"', '",', "\\", "back\\", '\\"', "\\N", "\\n"),
@@ -35,7 +36,7 @@ CSV_FILES = {
     ],
     ("customers", "header_only.csv"): [CUSTOMER_HEADER],
     ("customers", "no_header.csv"): [None, "20,Female,1,2,3"],
-    ("Customers", "other_dataset.csv"): ["a,a,,\"x,y\"", "1,2.5,NA,z", "-3,4,,5", "a,a,,\"x,y\"", "99999999999999999999,1,,2"],
+    ("Customers", "other.csv"): ['a,a,,"x,y"', "1,2.5,NA,z", "-3,4,,5", 'a,a,,"x,y"', "99999999999999999999,1,,2"],
     ("flowers", "plain.csv"): [
         *(FLOWER_HEADER, "1,5.1,3.,.5,1e-1,a", "2,+1.5E+2,-0,NA,,\" b \"", "3,1d,1,1,1,a", "4,Infinity,1,1,1,a"),
         *("5.0,1,1,1,1,a", "6,0x10,1,1,1,a", "7,.,1,1,1,a", "8,1e,1,1,1,a", "9,1,1,1,1", FLOWER_HEADER, ""),
@@ -73,7 +74,11 @@ def awkward_tables() -> dict[str, Rows]:
         return draw.choice([None, NAN] if isinstance(value, float) else [None]) if draw.random() < share else value
 
     def listing(number: int) -> dict[str, Any]:
-        few = {"bigint": lambda: draw.randrange(7), "int": lambda: draw.randrange(20), "double": lambda: draw.randrange(21) / 2}
+        few = {
+            "bigint": lambda: draw.randrange(7),
+            "int": lambda: draw.randrange(20),
+            "double": lambda: draw.randrange(21) / 2,
+        }
         row = {name: gappy(few[to]()) for name, to in COLUMNS[PROPERTIES].items() if to in few}
         return row | {
             "id": 5_000 - 7 * number,
@@ -97,16 +102,19 @@ def awkward_tables() -> dict[str, Rows]:
 
     def sale() -> dict[str, Any]:
         parcel = 1 if draw.random() < 0.05 else draw.randrange(650)
-        day = date(2018, 1, 2) - timedelta(draw.choice([0, 1, 2, 2, 3, draw.randrange(300)] if parcel % 9 == 0 else [2, 2, draw.randrange(2, 300)]))
+        days_back = [0, 1, 2, 2, 3, draw.randrange(300)] if parcel % 9 == 0 else [2, 2, draw.randrange(2, 300)]
+        day = date(2018, 1, 2) - timedelta(draw.choice(days_back))
         error = draw.choice([0.0, -0.0, 0.25, draw.gauss(0, 0.1), draw.gauss(0, 0.1), draw.gauss(0, 2)])
         return {"parcelid": gappy(parcel, 0.02), "logerror": gappy(error), "transactiondate": gappy(day, 0.02)}
 
     def customer(number: int) -> dict[str, Any]:
         return {
             "customer_id": number**6 - 1_000,
-            "gender": gappy(draw.choice(["Female", "Male"] * 8 + ["male", "Male ", "", "NA", "a.`b`", "Ö\r\n,\""]), 0.05),
+            "gender": gappy(draw.choice(["Female", "Male"] * 8 + ODD_GENDERS), 0.05),
             "age": gappy(draw.choice([0, 30, 40, 41, 80, 81, draw.randrange(18, 70), draw.randrange(18, 70)]), 0.05),
-            "annual_income": gappy(draw.choice([0, 20, 40, 60, 137, 138, draw.randrange(140), draw.randrange(140)]), 0.05),
+            "annual_income": gappy(
+                draw.choice([0, 20, 40, 60, 137, 138, draw.randrange(140), draw.randrange(140)]), 0.05
+            ),
             "spending_score": gappy(10 * draw.randrange(1, 10), 0.05),
         }
 
@@ -139,13 +147,15 @@ def degenerate_tables() -> dict[str, Rows]:
             {"id": 2, "parcelid": 2, "yearbuilt": 1962.0, **home},
             {"id": 3, "parcelid": 3},
         ],
-        PREDICTIONS: [{"parcelid": parcel, "logerror": 0.1, "transactiondate": date(2017, 12, 31)} for parcel in [1, 2] * 3],
+        PREDICTIONS: [{"parcelid": n, "logerror": 0.1, "transactiondate": date(2017, 12, 31)} for n in [1, 2] * 3],
         CUSTOMERS: [
             {"customer_id": 1, "gender": "Male", "age": 30, "annual_income": 60, "spending_score": 80},
             {"customer_id": 2, "gender": "Male", "age": 30, "annual_income": 60, "spending_score": 80},
             {"customer_id": 3},
         ],
-        FLOWERS: [{"specimen_id": n, "sepal_length": 0.1, "petal_width": 0.7 if n else 0.3, "species": "a"} for n in range(4)],
+        FLOWERS: [
+            {"specimen_id": n, "sepal_length": 0.1, "petal_width": 0.7 if n else 0.3, "species": "a"} for n in range(4)
+        ],
         EXPORT_LINES: [{"dataset": "flowers", "file_name": "headless.csv", "line_no": 2, "raw_line": "1,1,1,1,1,a"}],
         **_lookups([HOME]),
     }

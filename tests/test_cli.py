@@ -31,7 +31,8 @@ def test_options_reach_the_job_and_the_result_can_be_saved(spark, sample, tmp_pa
 
 
 def test_shares_are_parameters(spark, sample, tmp_path):
-    run(spark, "property-wrangle", sample, "--column-share", 0, "--row-share", 0, "--cache", tmp_path, "--output", tmp_path)
+    folders = "--cache", tmp_path, "--output", tmp_path
+    run(spark, "property-wrangle", sample, "--column-share", 0, "--row-share", 0, *folders)
     assert read_table(spark, f"{tmp_path}/homes").columns == read_table(spark, f"{tmp_path}/property_extract").columns
 
 

@@ -1,7 +1,6 @@
 """The clustering jobs, held against Lloyd's algorithm with many restarts in NumPy."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from prepwright.plans import customers, flowers, property_clusters, segments
@@ -55,7 +54,8 @@ def test_a_rerun_gives_the_same_segments_and_the_chart_counts_them(spark, larger
     assert_good_clusters(labelled.toPandas(), PERSON, "model1_cluster", 4)
     counts = """SELECT annual_income, spending_score, model2_cluster AS cluster_id, count(*) AS n_customers
         FROM labelled WHERE cluster_id IS NOT NULL GROUP BY ALL"""
-    assert_same_table(segments.segment_scatter_points(spark, larger_sample), run_sql(counts, labelled=labelled.toArrow()))
+    points = segments.segment_scatter_points(spark, larger_sample)
+    assert_same_table(points, run_sql(counts, labelled=labelled.toArrow()))
 
 
 def test_flower_clusters(spark, any_source):
@@ -77,7 +77,8 @@ def test_flower_elbow(spark, any_source):
 def test_clusters_vs_species(spark, any_source):
     result = flowers.clusters_vs_species(spark, any_source).toPandas()
     fitted = read(any_source, FLOWERS).dropna(subset=TWO)
-    assert sorted(zip(result.species, result.cluster_id)) == [(s, c) for s in sorted(set(fitted.species.dropna())) for c in range(3)]
+    species = sorted(set(fitted.species.dropna()))
+    assert sorted(zip(result.species, result.cluster_id)) == [(name, j) for name in species for j in range(3)]
     if fitted.empty:
         return
     centres = centres_of(result.drop_duplicates("cluster_id"), TWO)

@@ -45,7 +45,8 @@ def test_percents_divide_first_and_take_halves_to_even(spark):
 
 def test_bins_are_closed_on_the_right(spark):
     values = [0.0, 0.5, 40.0, 41.0, 80.0, 81.0, NAN, None]
-    assert evaluate(spark, bin_values("x", [0, 40, 80], [1, 0]), values, "double") == [None, 1, 1, 0, 0, None, None, None]
+    labels = evaluate(spark, bin_values("x", [0, 40, 80], [1, 0]), values, "double")
+    assert labels == [None, 1, 1, 0, 0, None, None, None]
 
 
 @pytest.mark.parametrize("edges, labels", [([0, 1], [1, 2]), ([0, 2, 1], [1, 2]), ([0], [])])
@@ -64,7 +65,8 @@ def test_recoding_treats_unmapped_values_as_asked(spark):
 
 
 def test_a_missing_value_takes_the_second_label(spark):
-    assert evaluate(spark, either(F.col("x") < 2, "low", "high"), [1.0, 2.0, NAN, None], "double") == ["low"] + ["high"] * 3
+    labels = evaluate(spark, either(F.col("x") < 2, "low", "high"), [1.0, 2.0, NAN, None], "double")
+    assert labels == ["low", "high", "high", "high"]
 
 
 @pytest.mark.parametrize("n_edges", [0, 1, 2, 7, 8, 29])
@@ -89,7 +91,8 @@ def test_student_tails_match_closed_forms(spark, t, dof, expected):
 
 @pytest.mark.parametrize("t", [0.001, 1.5, 30])
 def test_student_tails_do_not_jump_where_the_method_changes(spark, t):
-    exact, normal = spark.range(1).selectExpr(*(student_two_sided(double(t), double(d)) for d in (1e7, 1e7 + 0.01))).first()
+    tails = (student_two_sided(double(t), double(dof)) for dof in (1e7, 1e7 + 0.01))
+    exact, normal = spark.range(1).selectExpr(*tails).first()
     assert exact == pytest.approx(normal, rel=1e-7, abs=0)
 
 

@@ -47,7 +47,8 @@ def test_latest_rows_keep_all_ties_and_leave_the_hot_key_spread(facts):
 @pytest.mark.parametrize("limit, is_broadcast", [(100, True), (2, False)])
 def test_side_tables_are_broadcast_only_when_small(as_if_large, facts, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
-    names = local_table(as_if_large, [(7, 0, "a"), (None, 1, "b"), (1, None, "c"), (8, 0, "d")], "k long, day long, name string")
+    rows = [(7, 0, "a"), (None, 1, "b"), (1, None, "c"), (8, 0, "d")]
+    names = local_table(as_if_large, rows, "k long, day long, name string")
     attached = SideTable.of(names).attach_to(facts, ["k", "day"])
     expected = """SELECT f.*, name FROM facts f
         LEFT JOIN names n ON f.k IS NOT DISTINCT FROM n.k AND f.day IS NOT DISTINCT FROM n.day"""

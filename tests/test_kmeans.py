@@ -13,7 +13,10 @@ from tests.watching import jobs_started_by
 
 def planted(spark, n_rows, n_clusters):
     return spark.range(n_rows).selectExpr(
-        "id", f"int(id % {n_clusters}) AS planted", "100 * planted + hash(id) / 2e9 AS x", "200 * (planted % 2) + hash(-id) / 2e9 AS y"
+        "id",
+        f"int(id % {n_clusters}) AS planted",
+        "100 * planted + hash(id) / 2e9 AS x",
+        "200 * (planted % 2) + hash(-id) / 2e9 AS y",
     )
 
 
@@ -64,6 +67,7 @@ def test_a_refit_keeps_numbers_and_leaves_an_empty_cluster_alone(spark):
 def test_every_group_gets_its_own_model(spark, monkeypatch, groups_at_once, broadcast_rows):
     monkeypatch.setattr(kmeans, "MAX_GROUPS_AT_ONCE", groups_at_once)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
-    table = planted(spark, 6000, 3).selectExpr("planted", "IF(id < 2000, NULL, id % 14) AS g", "x + 1000 * coalesce(g, -1) AS x")
+    groups = "IF(id < 2000, NULL, id % 14) AS g"
+    table = planted(spark, 6000, 3).selectExpr("planted", groups, "x + 1000 * coalesce(g, -1) AS x")
     clustered = cluster_within_groups(table, ["x"], 3, by=["g"])
     assert clustered.where("cluster_id = planted").count() == clustered.count() == 6000

@@ -6,7 +6,7 @@ import pytest
 from prepwright.operators import joins, ordering
 from prepwright.operators import quantiles as quantile_operators
 from prepwright.operators.ordering import first_rows, trim_tails, with_average_rank, with_position, with_totals_before
-from prepwright.operators.quantiles import medians, order_statistics, quantiles
+from prepwright.operators.quantiles import order_statistics, quantiles
 from prepwright.plans.common_sql import average_rank
 from prepwright.sources.scratch import local_table
 from tests.comparing import assert_same_table, run_sql
@@ -61,17 +61,19 @@ def test_a_table_too_small_to_trim_keeps_every_row(spark, n_rows, n_left):
 
 def test_text_is_ordered_by_code_point(spark):
     texts = local_table(spark, zip([None, *TROUBLESOME_TEXTS]), "word string")
-    assert [row.word for row in with_position(texts, ["word"]).orderBy("position").collect()] == [*sorted(TROUBLESOME_TEXTS), None]
-    assert sorted(map(tuple, first_rows(texts, ["word"], 3).collect())) == list(enumerate(sorted(TROUBLESOME_TEXTS)[:3], 1))
+    in_order = list(enumerate([*sorted(TROUBLESOME_TEXTS), None], start=1))
+    assert sorted((row.position, row.word) for row in with_position(texts, ["word"]).collect()) == in_order
+    assert sorted(map(tuple, first_rows(texts, ["word"], 3).collect())) == in_order[:3]
 
 
 def test_quartiles_interpolate(spark):
     table = local_table(spark, [(1.0, None), (2.0, NAN), (3.0, None), (4.0, None), (NAN, None)], "x double, y double")
     assert [tuple(row) for row in quantiles(table, ["x", "y"]).collect()] == [("x", 4, 1.75, 2.5, 3.25)]
-    assert medians(table, ["x", "y"]) == {"x": 2.5, "y": None}
 
 
-@pytest.mark.parametrize("cell_rows, cell_split, broadcast_rows", [(200_000, 8_192, 1_000), (20, 16, 1_000), (500, 64, 2)])
+@pytest.mark.parametrize(
+    "cell_rows, cell_split, broadcast_rows", [(200_000, 8_192, 1_000), (20, 16, 1_000), (500, 64, 2)]
+)
 def test_quantiles_are_exact_however_often_cells_are_split(spark, monkeypatch, cell_rows, cell_split, broadcast_rows):
     monkeypatch.setattr(quantile_operators, "MAX_CELL_ROWS", cell_rows)
     monkeypatch.setattr(quantile_operators, "CELL_SPLIT", cell_split)
@@ -89,7 +91,8 @@ def test_quantiles_are_exact_however_often_cells_are_split(spark, monkeypatch, c
     wanted = {f"q{number}": q for number, q in enumerate([0, 0.005, 0.25, 0.5, 0.9, 1])}
     result = {row.g: row for row in quantiles(table, ["x"], wanted, by=["g"]).collect()}
     for name, values in groups.items():
-        np.testing.assert_allclose([result[name][q] for q in wanted], np.quantile(values, list(wanted.values())), rtol=1e-13)
+        expected = np.quantile(values, list(wanted.values()))
+        np.testing.assert_allclose([result[name][q] for q in wanted], expected, rtol=1e-13)
 
 
 def test_order_statistics_tell_apart_integers_that_doubles_cannot(spark, monkeypatch):

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from prepwright.operators import features, profile
-from prepwright.operators.features import MinMaxScaling, OneHotEncoding
+from prepwright.operators.features import MedianSplit, MinMaxScaling, OneHotEncoding
 from prepwright.operators.histograms import histograms
 from prepwright.operators.outliers import Fences
 from prepwright.operators.pruning import keep_dense_columns, prune_missing
@@ -20,9 +20,11 @@ def rows(df):
 
 
 def test_continuous_means_more_than_twenty_values(spark):
-    table = spark.range(5000).selectExpr("id % 20 AS twenty", "id % 21 AS more", "id AS all", "IF(id < 20, id, double('NaN')) AS gappy")
+    gappy = "IF(id < 20, id, double('NaN')) AS gappy"
+    table = spark.range(5000).selectExpr("id % 20 AS twenty", "id % 21 AS more", "id AS all", gappy)
     assert rows(profile.continuous_columns(table, table.columns)) == [("all",), ("more",)]
-    assert rows(profile.count_distinct(table, table.columns)) == [("all", 5000), ("gappy", 20), ("more", 21), ("twenty", 20)]
+    counts = rows(profile.count_distinct(table, table.columns))
+    assert counts == [("all", 5000), ("gappy", 20), ("more", 21), ("twenty", 20)]
 
 
 def test_the_smallest_of_equally_frequent_texts_is_the_top_value(spark):
@@ -38,9 +40,12 @@ def test_a_value_on_a_fence_is_inside(spark):
     assert rows(Fences.fit(table, ["x"], factor=0).count_beyond(table)) == [("x", 41, 10, 30, 10, 30, 10, 10)]
 
 
-@pytest.mark.parametrize("values, bins", [([i / 10 for i in range(11)], 10), ([3.0] * 4, 10), ([-1.0, 5.0], 1), (range(999), 300)])
+@pytest.mark.parametrize(
+    "values, bins", [([i / 10 for i in range(11)], 10), ([3.0] * 4, 10), ([-1.0, 5.0], 1), (range(999), 300)]
+)
 def test_histograms_match_numpy(spark, values, bins):
-    result = histograms(local_table(spark, zip([*values, NAN, None]), "x double"), ["x"], bins).orderBy("bin_no").toPandas()
+    table = local_table(spark, zip([*values, NAN, None]), "x double")
+    result = histograms(table, ["x"], bins).orderBy("bin_no").toPandas()
     counts, edges = np.histogram(values, bins)
     assert result.n_rows.tolist() == counts.tolist()
     np.testing.assert_allclose([*result.bin_low, result.bin_high.iloc[-1]], edges)
@@ -48,10 +53,12 @@ def test_histograms_match_numpy(spark, values, bins):
 
 
 def test_a_summary_stores_all_its_sections(spark, tmp_path):
-    table = spark.range(40).selectExpr("id", "IF(id = 39, 1000, id) AS `size.m2`", "IF(id < 5, NULL, 'a') AS kind", "id < 9 AS flag")
+    fields = "IF(id = 39, 1000, id) AS `size.m2`", "IF(id < 5, NULL, 'a') AS kind", "id < 9 AS flag"
+    table = spark.range(40).selectExpr("id", *fields)
     summarise(table, ["id"], fence_factor=3).store(str(tmp_path))
     columns = read_table(spark, f"{tmp_path}/columns")
-    assert rows(columns.select("column_no", "data_type", "n_rows", "n_columns", "n_distinct", "n_outliers", "top_value")) == [
+    shown = "column_no", "data_type", "n_rows", "n_columns", "n_distinct", "n_outliers", "top_value"
+    assert rows(columns.select(*shown)) == [
         (1, "bigint", 40, 3, 40, 1, None),
         (2, "string", 40, 3, 1, None, "a"),
         (3, "boolean", 40, 3, 2, None, None),
@@ -77,7 +84,8 @@ def test_a_wider_table_takes_no_more_jobs_to_describe(spark):
 
 
 def test_exactly_a_fifth_missing_goes_and_exactly_a_quarter_stays(spark):
-    table = spark.range(20).selectExpr("nullif(id, id) AS label", "nullif(id % 5, 0) AS fifth", "nullif(id % 4, 0) AS quarter")
+    fields = "nullif(id, id) AS label", "nullif(id % 5, 0) AS fifth", "nullif(id % 4, 0) AS quarter"
+    table = spark.range(20).selectExpr(*fields)
     assert keep_dense_columns(table, 0.8, ["label"]).columns == ["label"]
     assert keep_dense_columns(table, 0.75).columns == ["fifth", "quarter"]
     with pytest.raises(ValueError):
@@ -85,7 +93,8 @@ def test_exactly_a_fifth_missing_goes_and_exactly_a_quarter_stays(spark):
 
 
 def test_rows_are_judged_on_the_columns_that_survive(spark):
-    table = local_table(spark, [(1, 1, 1, None), (2, 1, None, None), (3, None, None, 1), (4, 1, 1, None)], "id int, a int, b int, c int")
+    values = [(1, 1, 1, None), (2, 1, None, None), (3, None, None, 1), (4, 1, 1, None)]
+    table = local_table(spark, values, "id int, a int, b int, c int")
     assert rows(prune_missing(table, 0.5, 0.5, ["id"])) == [(1, 1, 1), (2, 1, None), (4, 1, 1)]
     assert rows(prune_missing(table, 1, 1, ["id"])) == [(1,), (2,), (3,), (4,)]
 
@@ -100,7 +109,8 @@ def test_scaling_is_fitted_once_and_never_clipped(spark):
 
 def test_unseen_and_missing_levels_are_all_zeros(spark):
     train = local_table(spark, zip(["b", "A", None, "B"]), "kind string")
-    encoded = OneHotEncoding.fit(train, "kind").transform(local_table(spark, zip(["A", "B", "b", "new", None]), "kind string"))
+    later = local_table(spark, zip(["A", "B", "b", "new", None]), "kind string")
+    encoded = OneHotEncoding.fit(train, "kind").transform(later)
     assert encoded.columns == ["kind", "kind_B", "kind_b_2"]
     assert [row[1:] for row in encoded.collect()] == [(0, 0), (1, 0), (0, 1), (0, 0), (0, 0)]
     assert OneHotEncoding.fit(train, "kind", drop_first=False).levels == ("A", "B", "b")
@@ -109,3 +119,12 @@ def test_unseen_and_missing_levels_are_all_zeros(spark):
 def test_a_column_with_too_many_levels_is_refused(spark):
     with pytest.raises(ValueError, match="levels"):
         OneHotEncoding.fit(spark.range(features.MAX_LEVELS + 1), "id")
+
+
+def test_a_median_split_is_strict_or_inclusive_and_sends_missing_values_high(spark):
+    table = local_table(spark, [(1, None), (2, NAN), (3, None), (NAN, None)], "x double, unknown double")
+    split, unknown = MedianSplit.fit(table, ["x", "unknown"])
+    sides = table.select(split.label("l", "h"), split.label("l", "h", inclusive=True), unknown.label("l", "h"))
+    assert (split.median, unknown.median) == (2, None)
+    assert ["".join(row) for row in sides.collect()] == ["llh", "hlh", "hhh", "hhh"]
+    assert [row[0] for row in table.select(split.is_low()).collect()] == [True, False, False, None]

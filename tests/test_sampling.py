@@ -11,7 +11,9 @@ from tests.comparing import assert_same_table
 from tests.watching import largest_task_share
 
 
-@pytest.mark.parametrize("n_rows, sizes", [(0, (0, 0, 0)), (1, (0, 0, 1)), (2, (0, 1, 1)), (10, (5, 3, 2)), (200, (112, 48, 40))])
+@pytest.mark.parametrize(
+    "n_rows, sizes", [(0, (0, 0, 0)), (1, (0, 0, 1)), (2, (0, 1, 1)), (10, (5, 3, 2)), (200, (112, 48, 40))]
+)
 def test_splits_have_exact_sizes(spark, n_rows, sizes):
     assert tuple(part.count() for part in split_parts(with_split(spark.range(n_rows), ["id"]))) == sizes
 
@@ -33,7 +35,8 @@ def test_a_split_depends_on_the_seed_but_not_on_row_order(spark, key, columns):
 
 def test_a_split_favours_no_rows_not_even_a_crowd_of_copies(spark):
     rows = spark.range(40_000).selectExpr("id DIV 4000 AS block", "IF(id < 12000, 0, id) AS x")
-    shares = with_split(rows).groupBy("block").agg(F.expr("avg(int(split = 'train'))"), F.expr("avg(int(split = 'test'))"))
+    in_train, in_test = F.expr("avg(int(split = 'train'))"), F.expr("avg(int(split = 'test'))")
+    shares = with_split(rows).groupBy("block").agg(in_train, in_test)
     for _, train, test in shares.collect():
         assert (train, test) == pytest.approx((0.56, 0.20), abs=0.03)
 

@@ -2,7 +2,7 @@
 
 import random
 import uuid
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -71,15 +71,16 @@ def test_a_database_does_not_print_its_credentials():
 
 def test_csv_keeps_any_text_and_every_digit(spark, tmp_path):
     draw = random.Random(3)
-    texts = [None, *TROUBLESOME_TEXTS, *("".join(draw.choices('a ,"\\\r\n\t#\'é', k=draw.randrange(7))) for _ in range(3000))]
+    jumbles = ("".join(draw.choices("a ,\"\\\r\n\t#'é\0", k=draw.randrange(7))) for _ in range(3000))
+    texts = [None, *TROUBLESOME_TEXTS, *jumbles]
+    moment = datetime(2020, 2, 29, 1, 2, 3, 456789)
     numbers = [None, 0.1 + 0.2, 5e-324, -1.7976931348623157e308]
-    rows = [
-        (text, draw.choice(texts), draw.choice(numbers), date(2017, 12, 31), datetime(2020, 2, 29, 1, 2, 3, 456789), text)
-        for text in texts
-    ]
-    table = local_table(spark, [*rows, (None,) * 6], "a string, b string, x double, day date, at timestamp_ntz, z string")
+    rows = [(text, draw.choice(texts), draw.choice(numbers), moment.date(), moment, text) for text in texts]
+    schema = "a string, b string, x double, day date, at timestamp_ntz, z string"
+    table = local_table(spark, [*rows, (None,) * 6], schema)
     write_csv(table, f"{tmp_path}/csv")
-    assert sorted(read_csv(spark, f"{tmp_path}/csv", table.schema).collect(), key=repr) == sorted(table.collect(), key=repr)
+    read_back = read_csv(spark, f"{tmp_path}/csv", schema)
+    assert sorted(read_back.collect(), key=repr) == sorted(table.collect(), key=repr)
 
 
 @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,b\n1,x\n"])
@@ -134,7 +135,8 @@ def test_a_stored_table_takes_each_batch_once(spark, tmp_path):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     StoredTable(spark, str(tmp_path)).replace(spark.range(2))
     with pytest.raises(Exception, match="on purpose"):
-        StoredTable(spark, str(tmp_path)).replace(spark.range(9).selectExpr("IF(id < 8, id, raise_error('on purpose')) AS id"), 7)
+        failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('on purpose')) AS id")
+        StoredTable(spark, str(tmp_path)).replace(failing, 7)
     assert ids(read_table(spark, str(tmp_path))) == [0, 1]
     StoredTable(spark, str(tmp_path)).replace(spark.range(3), 7)
     assert ids(read_table(spark, str(tmp_path))) == [0, 1, 2]
@@ -170,7 +172,8 @@ def test_pruning_and_encoding_jobs_store_their_tables(spark, awkward, tmp_path):
 
     property_features.one_hot_encode(spark, awkward, output=str(tmp_path))
     levels = ["SINGLE FAMILY RESIDENTIAL", "Single Family Residential_2", "Single Family Residential ", "b.`c`, 60 °C"]
-    assert read_table(spark, f"{tmp_path}/heating_indicators").dtypes[2:] == [(f"heatingorsystemdesc_{n}", "int") for n in levels]
+    indicators = read_table(spark, f"{tmp_path}/heating_indicators").dtypes[2:]
+    assert indicators == [(f"heatingorsystemdesc_{level}", "int") for level in levels]
 
 
 def test_deliveries_in_any_order_add_up_to_the_extract(spark, any_source, tmp_path):

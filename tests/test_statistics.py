@@ -19,7 +19,7 @@ Y = [2, 1, 4, 3, 7, 5, 7, 6, 9]
 
 
 def samples(spark, **groups):
-    rows = [(name, side, x) for name, pair in groups.items() for side, values in zip((True, False), pair) for x in values]
+    rows = [(name, side, x) for name, pair in groups.items() for side, xs in zip((True, False), pair) for x in xs]
     ignored = [(name, side, x) for name in groups for side, x in [(None, 1e6), (True, NAN), (False, None)]]
     return local_table(spark, rows + ignored, "g string, first boolean, x double").repartition(3)
 
@@ -34,7 +34,9 @@ def test_mann_whitney(spark):
     assert tuple(result) == pytest.approx((9, 10, 15.5, 2.3772425310, 0.0174426153))
 
 
-@pytest.mark.parametrize("alternative, p_value", [("two-sided", 0.0146935775), ("less", 0.0073467887), ("greater", 0.9926532113)])
+@pytest.mark.parametrize(
+    "alternative, p_value", [("two-sided", 0.0146935775), ("less", 0.0073467887), ("greater", 0.9926532113)]
+)
 def test_welch(spark, alternative, p_value):
     result = welch_test(samples(spark, g=(A, B)), "x", "first", alternative=alternative).first()
     assert tuple(result) == pytest.approx((9, 10, 4, 10.8, -2.8919446833, 10.9690437396, p_value))
@@ -42,7 +44,7 @@ def test_welch(spark, alternative, p_value):
 
 def test_u_counts_the_pairs_won_in_every_group(spark):
     random = np.random.default_rng(2)
-    groups = {f"g{size}": (random.integers(0, size, size) / 2, random.integers(0, size, 2 * size) / 2) for size in (1, 3, 40, 900)}
+    groups = {f"g{n}": (random.integers(0, n, n) / 2, random.integers(0, n, 2 * n) / 2) for n in (1, 3, 40, 900)}
     for row in mann_whitney_test(samples(spark, **groups), "x", "first", by=["g"]).collect():
         first, second = groups.pop(row.g)
         assert row.u_statistic == (first[:, None] > second).sum() + (first[:, None] == second).sum() / 2
@@ -89,9 +91,11 @@ def test_rank_correlations_use_each_pairs_own_complete_rows(spark, monkeypatch,
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     random = np.random.default_rng(4)
     base = random.normal(size=3000)
-    table = pd.DataFrame({"a": base, "b": np.floor(base + random.normal(size=3000)), "c": np.exp(-base) * random.random(3000)})
+    tied, opposed = np.floor(base + random.normal(size=3000)), np.exp(-base) * random.random(3000)
+    table = pd.DataFrame({"a": base, "b": tied, "c": opposed})
     table = table.mask(random.random(table.shape) < 0.2 + 0.3 * (base[:, None] > 0))
-    result = rank_correlations(local_table(spark, table.to_numpy().tolist(), "a double, b double, c double"), ["a", "b", "c"])
+    rows = local_table(spark, table.to_numpy().tolist(), "a double, b double, c double")
+    result = rank_correlations(rows, ["a", "b", "c"])
     expected = table.corr("spearman")
     assert sorted(map(tuple, result.collect())) == [
         (a, b, len(table[[a, b]].dropna()), pytest.approx(expected[a][b], rel=1e-12)) for a, b in ("ab", "ac", "bc")
