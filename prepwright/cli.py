@@ -66,7 +66,7 @@ STREAMING_JOBS = {
 OPTION_HELP = {
     "source": "folder of <table>.parquet entries, or a JDBC URL",
     "output": "folder for the tables that the job stores",
-    "cache": "folder of the cache; without it the source is read afresh",
+    "cache": "folder of the cache; once it is complete the source is no longer read",
     "seed": "seed of the random choices",
     "fence_factor": "interquartile ranges between a quartile and its fence",
     "column_share": "share of a column that must be filled",
@@ -113,7 +113,8 @@ def _add_job(commands: Any, job: Callable[..., Any]) -> argparse.ArgumentParser:
             meaning += " (default: %(default)s)"
             command.add_argument(flag, type=type(option.default), default=option.default, help=meaning)
         else:
-            command.add_argument(flag, required=option.default is option.empty or option.name == "output", help=meaning)
+            is_required = option.default is option.empty or option.name in ("cache", "output")
+            command.add_argument(flag, required=is_required, help=meaning)
     return command
 
 

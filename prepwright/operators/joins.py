@@ -92,7 +92,8 @@ def salted_join(
     """Join two large tables on key columns of equal names and types.
 
     The rows of each hot key in ``facts`` are dealt over all shuffle partitions, and only their
-    partners in ``other`` are repeated to meet them.
+    partners in ``other`` are repeated to meet them. A key that is hot in ``other`` instead is split by
+    Spark's adaptive skew join.
     """
     _require_same_types(facts, other, on)
     hot = hot or HotKeys.find(facts, on)

@@ -25,6 +25,7 @@ from prepwright.operators.columns import require_present
 from prepwright.operators.joins import SideTable
 
 ROWS_PER_SLICE = 1_000_000
+MIN_ROWS_PER_SLICE = 1_000
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 100
 MAX_SAMPLES = 1_000_000
@@ -45,8 +46,8 @@ class Slices:
     def __init__(self, df: DataFrame, order_by: Sequence[str]):
         self.key = sort_key(df, order_by)
         self.n_rows = df.count()
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        self.n_tasks = min(MAX_SLICES, max(2, cores, self.n_rows // ROWS_PER_SLICE))
+        busy_cores = min(df.sparkSession.sparkContext.defaultParallelism, self.n_rows // MIN_ROWS_PER_SLICE)
+        self.n_tasks = min(MAX_SLICES, max(2, busy_cores, self.n_rows // ROWS_PER_SLICE))
         keys = df.selectExpr(f"{self.key} AS key")
         n_samples = min(MAX_SAMPLES, self.n_tasks * SAMPLES_PER_SLICE)
         sample = keys.sample(n_samples / max(self.n_rows, n_samples), seed=0)

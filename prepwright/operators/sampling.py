@@ -64,10 +64,11 @@ def number_copies(df: DataFrame) -> DataFrame:
     return early.union(checkpointed(runs.selectExpr(*columns, later)))
 
 
-def _ticket(key: Sequence[str], seed: int) -> str:
+def _ticket(lottery: str, key: Sequence[str], seed: int) -> str:
+    """Each lottery has its own tickets, or a sample of a split table would hold only train rows."""
     # Spark's hash skips nulls, so without the flags (1, null) and (null, 1) would draw the same ticket.
     flags = ", ".join(f"{quoted(name)} IS NULL" for name in key)
-    return f"xxhash64({seed}L, {flags}, {listed(key)})"
+    return f"xxhash64('{lottery}', {seed}L, {flags}, {listed(key)})"
 
 
 def sample_rows(df: DataFrame, n: int, key: Sequence[str] | None = None, seed: int = SEED) -> DataFrame:
@@ -78,7 +79,7 @@ def sample_rows(df: DataFrame, n: int, key: Sequence[str] | None = None, seed: i
     if key is None:
         df = number_copies(df)
         key = df.columns
-    tickets = df.selectExpr("*", f"{_ticket(key, seed)} AS _ticket")
+    tickets = df.selectExpr("*", _ticket("sample", key, seed) + " AS _ticket")
     return first_rows(tickets, ["_ticket", *key], n, "draw_no").drop("_ticket", COPY_NO)
 
 
@@ -101,7 +102,9 @@ def with_split(
     edges = {"_train_end": train_end, "_kept_end": kept_end}
     edges |= {f"{name}_before": f"{position} - 1" for name, position in edges.items()}
     strata = [*stratify_by, "_stratum"]
-    tickets = df.selectExpr("*", f"posexplode(array({_ticket(key, seed)})) AS (_stratum, _ticket)")
+    ticket = _ticket("split", key, seed)
+    # _stratum is always 0. It gives a table without strata a key to group and join on.
+    tickets = df.selectExpr("*", f"posexplode(array({ticket})) AS (_stratum, _ticket)")
     values = tickets.selectExpr(*all_quoted(strata), "_ticket AS value")
     cuts = SideTable.of(order_statistics(values, strata, edges).drop("n_present"))
     if not cuts.rows.where("_train_end = _train_end_before OR _kept_end = _kept_end_before").isEmpty():

@@ -6,8 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from prepwright.operators.joins import latest_per_key
+from prepwright.functions.sql_text import all_quoted, quoted
+from prepwright.operators.columns import keep_columns
+from prepwright.operators.joins import SideTable, latest_per_key
 from prepwright.sources.stored import StoredTable
 
 MAX_PENDING_SHARE = 0.5
@@ -39,8 +42,16 @@ class LatestRowsTable:
             self.table.append(changes, batch)
 
     def read(self) -> DataFrame:
+        """The current rows. While the waiting batches touch few keys, the table is filtered without a shuffle."""
         rows = self.table.read()
-        return rows if len(self.table.paths()) == 1 else latest_per_key(rows, self.key, self.at)
+        if len(self.table.paths()) == 1:
+            return rows
+        touched = SideTable.of(keep_columns(self.table.read(slice(1, None)), self.key).distinct())
+        if not touched.is_small:
+            return latest_per_key(rows, self.key, self.at)
+        contested = touched.attach_to(rows, self.key, "inner").groupBy(*all_quoted(self.key))
+        newest = SideTable.of(contested.agg(F.max(quoted(self.at)).alias("_newest")))
+        return newest.attach_to(rows, self.key).where(f"_newest IS NULL OR _newest = {quoted(self.at)}").drop("_newest")
 
     def _is_merge_due(self) -> bool:
         whole, *pending = self.table.sizes()

@@ -72,7 +72,9 @@ PRUNED_ROLL_INFO = f"""
 WITH kept AS (SELECT * FROM {_ROLL_INFO} WHERE n_rows = 0 OR n_missing / n_rows <= 0.25),
 fields AS (
     SELECT * FROM {stacked(ROLL, COLUMNS[PROPERTIES], "VARCHAR", keep="id")} fields JOIN kept USING (column_name)),
-dense AS (SELECT id FROM fields WHERE column_no > 2 GROUP BY id HAVING (count(*) - count(v)) / count(*) <= 0.25),
+dense AS (
+    SELECT id FROM properties_2017
+    EXCEPT SELECT id FROM fields WHERE column_no > 2 GROUP BY id HAVING (count(*) - count(v)) / count(*) > 0.25),
 counts AS (SELECT column_name, count(v) AS filled FROM fields JOIN dense USING (id) GROUP BY column_name)
 SELECT column_name, row_number() OVER (ORDER BY kept.column_no)::INT AS column_no, data_type,
        (SELECT count(*) FROM dense) AS n_rows, count(*) OVER ()::INT AS n_columns, coalesce(filled, 0) AS n_present,

@@ -56,14 +56,12 @@ def pair_with_listings(predictions: DataFrame, properties: DataFrame, columns: S
     return nan_to_null(keep_columns(salted_join(sales, listings, PARCEL), columns))
 
 
-def _with_latest_prediction(homes: DataFrame, predictions: DataFrame) -> DataFrame:
+def _with_latest_prediction(homes: DataFrame, predictions: DataFrame, hot: HotKeys) -> DataFrame:
     """The extract's rows before the cutoff is applied."""
     sales = keep_columns(predictions, COLUMNS[PREDICTIONS])
-    hot = HotKeys.find(sales, PARCEL)
-    latest = latest_per_key(sales, PARCEL, "transactiondate", hot)
     listings = drop_columns(homes, DROPPED_CODES)
     facts = [name for name in listings.columns if name not in LOOKUPS.values()]
-    joined = salted_join(latest, listings, PARCEL, hot=hot)
+    joined = salted_join(latest_per_key(sales, PARCEL, "transactiondate", hot), listings, PARCEL, hot=hot)
     return nan_to_null(keep_columns(joined, [*facts, *sales.columns, *LOOKUPS.values()]))
 
 
@@ -77,10 +75,13 @@ def build_extract(spark: SparkSession, source: Source) -> DataFrame:
     The cutoff applies after each parcel's latest date is chosen, so a parcel that was sold again
     later is left out altogether.
     """
-    homes, predictions = in_parallel(
-        spark, lambda: located_homes(spark, source), lambda: load(spark, source, PREDICTIONS)
-    )
-    return _up_to_cutoff(_with_latest_prediction(homes, predictions))
+
+    def sales() -> tuple[DataFrame, HotKeys]:
+        predictions = load(spark, source, PREDICTIONS)
+        return predictions, HotKeys.find(predictions, PARCEL)
+
+    homes, (predictions, hot) = in_parallel(spark, lambda: located_homes(spark, source), sales)
+    return _up_to_cutoff(_with_latest_prediction(homes, predictions, hot))
 
 
 def property_extract(spark: SparkSession, source: Source, *, cache: str | None = None) -> DataFrame:
@@ -103,7 +104,8 @@ class RefreshedExtract:
     def merge(self, predictions: DataFrame, batch: str) -> None:
         """Insert, replace or remove the parcels of a batch. A batch that is already in changes nothing."""
         if not self._rows.table.has_batch(batch):
-            self._rows.upsert(_with_latest_prediction(self._homes, predictions), batch)
+            hot = HotKeys.find(predictions, PARCEL)
+            self._rows.upsert(_with_latest_prediction(self._homes, predictions, hot), batch)
 
     def read(self) -> DataFrame:
         return _up_to_cutoff(self._rows.read())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from prepwright.functions.sql_text import quoted
 from prepwright.session import in_parallel
 from prepwright.sources.database import Database
+from prepwright.sources.scratch import checkpointed
 
 Source = str | Database
 
@@ -89,12 +90,13 @@ def load(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """Read a table from a folder of ``<table>.parquet`` entries or from a database.
 
     A declared column that is absent fails the job; Spark would otherwise read it as all null.
-    Declared columns get their declared types, and any further columns pass through.
+    Declared columns get their declared types, and any further columns pass through. A database
+    table is fetched once, so that jobs with several passes see the same rows in each.
     """
     declared = COLUMNS[table]
     if isinstance(source, Database):
         key = next(name for name, data_type in declared.items() if data_type == "bigint")
-        df = source.query(spark, f"SELECT * FROM {table}", split_on=None if table in LOOKUPS else key)
+        df = checkpointed(source.query(spark, f"SELECT * FROM {table}", split_on=None if table in LOOKUPS else key))
     else:
         df = spark.read.parquet(f"{source}/{table}.parquet")
     found = dict(df.dtypes)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,7 @@ class StoredTable:
         self._folder = Folder(spark, path)
         self._format = file_format
         self._schema = schema
+        self._size_of = cache(self._folder.size_of)
         matches = filter(None, map(VERSION_NAME.fullmatch, self._folder.names()))
         begun = sorted(Version(int(m[1]), m[0], m[2] != "added", m[3]) for m in matches)
         self._last_number = begun[-1].number if begun else 0
@@ -68,15 +69,16 @@ class StoredTable:
 
     def sizes(self) -> list[int]:
         """The bytes in each of ``paths``."""
-        return [self._folder.size_of(version.name) for version in self._current()]
+        return [self._size_of(version.name) for version in self._current()]
 
-    def read(self) -> DataFrame:
+    def read(self, parts: slice = slice(None)) -> DataFrame:
+        """The table's rows, or those in some of its ``paths``."""
         if not self.exists():
             raise FileNotFoundError(f"No complete table in {self._folder.path}")
         if self._format == "csv":
-            return read_csv(self.spark, self.paths(), self._schema)
+            return read_csv(self.spark, self.paths()[parts], self._schema)
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*self.paths())
+        return reader.parquet(*self.paths()[parts])
 
     def replace(self, df: DataFrame, batch: str | int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make ``df`` the whole table. A batch that was stored before is skipped."""

@@ -66,3 +66,8 @@ def test_every_copy_has_its_own_chance_to_be_drawn(spark):
     drawn = sample_rows(spark.range(30_000).selectExpr("IF(id < 10000, 0, id) AS x"), 3000).collect()
     thirds = Counter(row.x // 10_000 for row in drawn)
     assert [thirds[part] for part in range(3)] == pytest.approx([1000] * 3, abs=90)
+
+
+def test_a_sample_is_independent_of_a_split_with_the_same_seed(spark):
+    drawn = sample_rows(with_split(spark.range(1000), ["id"]), 100, ["id"])
+    assert {row.split for row in drawn.collect()} == {"train", "validate", "test"}

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from prepwright.operators import joins
 from prepwright.operators.columns import normalise_names
 from prepwright.operators.joins import latest_per_key
 from prepwright.operators.upserts import LatestRowsTable
@@ -24,6 +25,7 @@ from prepwright.sources.stored import StoredTable, cached, read_table
 from prepwright.sources.text_lines import read_lines
 from tests.comparing import assert_same_table, run_sql
 from tests.made_up_tables import CUSTOMER_HEADER, TROUBLESOME_TEXTS
+from tests.watching import physical_plan
 
 
 def ids(df):
@@ -187,7 +189,9 @@ def test_deliveries_in_any_order_add_up_to_the_extract(spark, any_source, tmp_pa
     assert_same_table(result, run_sql(PROPERTY_EXTRACT, any_source))
 
 
-def test_small_batches_wait_beside_a_large_table_until_they_add_up(spark, tmp_path):
+def test_small_batches_wait_beside_a_large_table_until_they_add_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1000)
+
     def batch(rows, day):
         return spark.range(rows).selectExpr("id", f"{day} AS day", f"xxhash64(id, {day}) AS payload").coalesce(1)
 
@@ -199,6 +203,7 @@ def test_small_batches_wait_beside_a_large_table_until_they_add_up(spark, tmp_pa
         everything = everything.union(rows)
         parts.append(len(table.table.paths()))
         assert_same_table(table.read(), latest_per_key(everything, ["id"], "day"))
+        assert ("hashpartitioning" in physical_plan(table.read())) == (number == 3)
     assert parts == [1, 2, 3, 4, 1]
 
 
