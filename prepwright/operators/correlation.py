@@ -33,17 +33,18 @@ def rank_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         lambda: checkpointed(with_totals_before(tally, ["column_no"], ["value"], [f"with{j}" for j in numbers])),
         lambda: _totals(tally, numbers),
     )
+    ranked = rows
     # The columns with the most values may need a shuffle; they go first, while the rows are narrow.
     for i, own in sorted(totals.items(), key=lambda item: -item[1].n_values):
         # Twice the distance from the mean rank is a whole number, so a perfect order gives exactly 1 or -1.
         ranks = (f"double(2 * with{j}_before + with{j} - {own.n_pairs[j]}) AS rank{i}_{j}" for j in numbers if j != i)
-        ranked = ordered.where(f"column_no = {i}").selectExpr(f"value AS x{i}", *ranks)
-        rows = SideTable.counted(ranked, own.n_values).attach_to(rows, [f"x{i}"], match_nulls=False)
+        values = ordered.where(f"column_no = {i}").selectExpr(f"value AS x{i}", *ranks)
+        ranked = SideTable.counted(values, own.n_values).attach_to(ranked, [f"x{i}"], match_nulls=False, keys_from=rows)
     pairs = ", ".join(
         f"struct({text(columns[i])} AS column_a, {text(columns[j])} AS column_b, {_correlation(totals, i, j)})"
         for i, j in combinations(numbers, 2)
     )
-    return rows.selectExpr(f"array({pairs}) AS pairs").selectExpr("inline(pairs)")
+    return ranked.selectExpr(f"array({pairs}) AS pairs").selectExpr("inline(pairs)")
 
 
 def spearman_test(df: DataFrame, x: str, y: str) -> DataFrame:

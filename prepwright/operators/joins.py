@@ -128,15 +128,22 @@ class SideTable:
         return cls(df, is_small=n_rows <= MAX_BROADCAST_ROWS)
 
     def attach_to(
-        self, df: DataFrame, on: Sequence[str], how: JoinType = "left", match_nulls: bool = True
+        self,
+        df: DataFrame,
+        on: Sequence[str],
+        how: JoinType = "left",
+        match_nulls: bool = True,
+        keys_from: DataFrame | None = None,
     ) -> DataFrame:
         """Add these columns to the rows of ``df``, by broadcast if small and by salted join if not.
 
-        Null keys match each other, as they form a group in ``groupBy``.
+        Null keys match each other, as they form a group in ``groupBy``. ``keys_from`` is a table with
+        the same keys as ``df`` that is cheaper to search for hot ones.
         """
         if self.is_small:
             return _broadcast_join(df, self.rows, on, how, match_nulls)
-        return salted_join(df, self.rows, on, how, match_nulls=match_nulls)
+        hot = HotKeys.find(df if keys_from is None else keys_from, on)
+        return salted_join(df, self.rows, on, how, hot, match_nulls)
 
 
 def combine_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType = "left") -> DataFrame:

@@ -50,6 +50,12 @@ class Summary:
         """The statistics of every column, null where they do not apply."""
         return keep_columns(self.columns, OVERVIEW)
 
+    def show(self, n_rows: int = 100) -> None:
+        """Print the first rows of each section."""
+        for name, section in vars(self).items():
+            print(name.replace("_", " ").capitalize())
+            section.show(n_rows)
+
     def store(self, output: str | None) -> Summary:
         """Store each section as a table of its name, and return the stored report."""
         return Summary(**store_all(self.columns.sparkSession, vars(self), output))

@@ -52,10 +52,11 @@ def test_histograms_match_numpy(spark, values, bins):
     np.testing.assert_allclose(result.density, np.histogram(values, bins, density=True)[0])
 
 
-def test_a_summary_stores_all_its_sections(spark, tmp_path):
+def test_a_summary_stores_and_prints_all_its_sections(spark, tmp_path, capsys):
     fields = "IF(id = 39, 1000, id) AS `size.m2`", "IF(id < 5, NULL, 'a') AS kind", "id < 9 AS flag"
     table = spark.range(40).selectExpr("id", *fields)
-    summarise(table, ["id"], fence_factor=3).store(str(tmp_path))
+    summarise(table, ["id"], fence_factor=3).store(str(tmp_path)).show()
+    assert {"Columns", "Missing by column", "Missing by row", "Outliers"} < set(capsys.readouterr().out.splitlines())
     columns = read_table(spark, f"{tmp_path}/columns")
     shown = "column_no", "data_type", "n_rows", "n_columns", "n_distinct", "n_outliers", "top_value"
     assert rows(columns.select(*shown)) == [

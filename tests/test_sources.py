@@ -189,6 +189,19 @@ def test_deliveries_in_any_order_add_up_to_the_extract(spark, any_source, tmp_pa
     assert_same_table(result, run_sql(PROPERTY_EXTRACT, any_source))
 
 
+def test_a_refresh_that_stopped_halfway_can_be_run_again(spark, awkward, tmp_path):
+    predictions = load(spark, awkward, PREDICTIONS).withColumn("part", F.expr("pmod(hash(logerror), 2)"))
+    extract.RefreshedExtract(spark, awkward, str(tmp_path)).merge(predictions.where("part = 0"), "first")
+    unfinished = tmp_path / "refreshed_extract" / "v000002.added.second"
+    unfinished.mkdir()
+    # A file cut off by the stop, made up for the test.
+    (unfinished / "part-0.parquet").write_bytes(b"PAR1")
+    resumed = extract.RefreshedExtract(spark, awkward, str(tmp_path))
+    resumed.merge(predictions.where("part = 0"), "first")
+    resumed.merge(predictions.where("part = 1"), "second")
+    assert_same_table(resumed.read(), run_sql(PROPERTY_EXTRACT, awkward))
+
+
 def test_small_batches_wait_beside_a_large_table_until_they_add_up(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1000)
 
