@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepwright.functions.sql_text import all_quoted, listed, quoted
-from prepwright.operators.columns import keep_columns, require_present
+from prepwright.operators.columns import require_present
 from prepwright.session import in_parallel, shuffle_partitions
 from prepwright.sources.scratch import checkpointed
 
@@ -24,26 +24,37 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_SAMPLE = 0.002
 HOT_KEY_ROWS = 5_000
 MAX_HOT_KEYS = 2_000
+MIN_ROWS_PER_SALT = 500
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent keys of a table, by their hashes. They steer the plan, never the result."""
+    """The most frequent keys of a table: each one's hash, with the number of parts to split it into.
 
-    hashes: tuple[int, ...]
+    They steer the plan, never the result.
+    """
+
+    parts: Mapping[int, int]
 
     @classmethod
     def find(cls, df: DataFrame, key: Sequence[str]) -> HotKeys:
         """Estimate key frequencies from a sample. A key left out holds under 1/MAX_HOT_KEYS of it."""
         sample = df.selectExpr(f"xxhash64({listed(key)}) AS key_hash").sample(HOT_KEY_SAMPLE, seed=0)
-        frequent = sample.groupBy("key_hash").count().where(f"count >= {HOT_KEY_ROWS * HOT_KEY_SAMPLE}")
-        return cls(tuple(row.key_hash for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)))
+        estimates = sample.groupBy("key_hash").agg(F.expr(f"bigint(count(*) / {HOT_KEY_SAMPLE}D) AS n_rows"))
+        frequent = estimates.where(f"n_rows >= {HOT_KEY_ROWS}").orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS)
+        most_parts = 4 * shuffle_partitions(df.sparkSession)
+        return cls({key_hash: min(most_parts, n_rows // MIN_ROWS_PER_SALT) for key_hash, n_rows in frequent})
 
     def matches(self, key: Sequence[str]) -> str:
         """SQL that is true for the rows of a hot key."""
-        hashes = ", ".join(f"{value}L" for value in self.hashes)
+        hashes = ", ".join(f"{key_hash}L" for key_hash in self.parts)
         return f"(xxhash64({listed(key)}) IN ({hashes}))" if hashes else "false"
 
+    def parts_of(self, key: Sequence[str]) -> str:
+        """SQL for the number of parts of a hot key's row."""
+        entries = ", ".join(f"{key_hash}L, {parts}" for key_hash, parts in self.parts.items())
+        return f"map({entries})[xxhash64({listed(key)})]"
+
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType, match_nulls: bool) -> DataFrame:
     """Equi-join that keeps the left columns in place, followed by the right's other columns."""
@@ -91,19 +102,19 @@ def salted_join(
 ) -> DataFrame:
     """Join two large tables on key columns of equal names and types.
 
-    The rows of each hot key in ``facts`` are dealt over all shuffle partitions, and only their
+    The rows of each hot key in ``facts`` are dealt over many shuffle partitions, and only their
     partners in ``other`` are repeated to meet them. A key that is hot in ``other`` instead is split by
     Spark's adaptive skew join.
     """
     _require_same_types(facts, other, on)
     hot = hot or HotKeys.find(facts, on)
-    if not hot.hashes:
+    if not hot.parts:
         return _join(facts, other, on, how, match_nulls)
-    salts = 4 * shuffle_partitions(facts.sparkSession)
+    is_hot, parts = hot.matches(on), hot.parts_of(on)
     # The partition number parts identical rows. Unlike rand(), it is the same when a task is retried.
-    salt = f"pmod(hash(spark_partition_id(), {listed(facts.columns)}), {salts})"
-    dealt = facts.selectExpr("*", f"IF({hot.matches(on)}, {salt}, 0) AS _salt")
-    repeated = other.selectExpr("*", f"explode(IF({hot.matches(on)}, sequence(0, {salts - 1}), array(0))) AS _salt")
+    salt = f"pmod(hash(spark_partition_id(), {listed(facts.columns)}), {parts})"
+    dealt = facts.selectExpr("*", f"IF({is_hot}, {salt}, 0) AS _salt")
+    repeated = other.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {parts} - 1), array(0))) AS _salt")
     return _join(dealt, repeated, [*on, "_salt"], how, match_nulls).drop("_salt")
 
 
@@ -169,8 +180,8 @@ def latest_per_key(df: DataFrame, key: Sequence[str], at: str, hot: HotKeys | No
     hot = hot or HotKeys.find(rows, key)
     rank = f"rank() OVER (PARTITION BY {listed(key)} ORDER BY {quoted(at)} DESC) AS _rank"
     ordinary = rows.where(f"NOT {hot.matches(key)}").selectExpr("*", rank).where("_rank = 1").drop("_rank")
-    if not hot.hashes:
+    if not hot.parts:
         return ordinary
     busy = rows.where(hot.matches(key))
     maxima = busy.groupBy(*all_quoted(key)).agg(F.max(quoted(at)).alias(at))
-    return ordinary.union(keep_columns(busy.join(F.broadcast(maxima), [*key, at], "left_semi"), df.columns))
+    return ordinary.union(SideTable.counted(maxima, len(hot.parts)).attach_to(busy, [*key, at], "inner"))

@@ -17,6 +17,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructType
 
 from prepwright.functions.missing import is_present, value_or_null
 from prepwright.functions.search import with_edges_passed
@@ -26,34 +27,33 @@ from prepwright.operators.joins import SideTable
 
 ROWS_PER_SLICE = 1_000_000
 MIN_ROWS_PER_SLICE = 1_000
-MAX_SLICES = 50_000
+MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 100
 MAX_SAMPLES = 1_000_000
 
 
-def sort_key(df: DataFrame, order_by: Sequence[str]) -> str:
-    """SQL for a struct that sorts ascending by the columns, with missing values last."""
-    fields = (
-        f"NOT {is_present(df, name)} AS missing{number}, {value_or_null(df, name)} AS value{number}"
-        for number, name in enumerate(order_by)
-    )
-    return f"struct({', '.join(fields)})"
+def sort_key(df: DataFrame, order_by: Sequence[str]) -> tuple[Column, StructType]:
+    """A struct that sorts ascending by the columns with missing values last, and its type."""
+    fields, key_type = [], StructType()
+    for number, name in enumerate(order_by):
+        fields += [f"NOT {is_present(df, name)}", value_or_null(df, name)]
+        key_type.add(f"missing{number}", BooleanType()).add(f"value{number}", df.schema[name].dataType)
+    return F.expr(f"struct({', '.join(fields)})").cast(key_type), key_type
 
 
 class Slices:
     """Cuts that divide a table's order into even shares, one per task and at most MAX_SLICES."""
 
-    def __init__(self, df: DataFrame, order_by: Sequence[str]):
-        self.key = sort_key(df, order_by)
+    def __init__(self, df: DataFrame, order_by: Sequence[str], per_core: int = 1):
+        self.key, self.key_type = sort_key(df, order_by)
         self.n_rows = df.count()
-        busy_cores = min(df.sparkSession.sparkContext.defaultParallelism, self.n_rows // MIN_ROWS_PER_SLICE)
-        self.n_tasks = min(MAX_SLICES, max(2, busy_cores, self.n_rows // ROWS_PER_SLICE))
-        keys = df.selectExpr(f"{self.key} AS key")
+        for_cores = min(per_core * df.sparkSession.sparkContext.defaultParallelism, self.n_rows // MIN_ROWS_PER_SLICE)
+        self.n_tasks = min(MAX_SLICES, max(2, for_cores, self.n_rows // ROWS_PER_SLICE))
         n_samples = min(MAX_SAMPLES, self.n_tasks * SAMPLES_PER_SLICE)
-        sample = keys.sample(n_samples / max(self.n_rows, n_samples), seed=0)
+        sample = df.sample(n_samples / max(self.n_rows, n_samples), seed=0)
         spaced = f"transform(sequence(1L, {self.n_tasks - 1}), i -> get(keys, int(i * size(keys) / {self.n_tasks})))"
-        cuts = sample.selectExpr("sort_array(collect_list(key)) AS keys").selectExpr(f"to_json({spaced})")
-        self._cuts = constant(cuts.first()[0], f"array<{keys.schema['key'].dataType.simpleString()}>")
+        cuts = sample.select(F.sort_array(F.collect_list(self.key)).alias("keys")).selectExpr(f"to_json({spaced})")
+        self._cuts = constant(cuts.first()[0], f"array<{self.key_type.simpleString()}>")
 
     def label(self, df: DataFrame) -> DataFrame:
         """Add ``_slice``, which never falls as the key rises, and ``_task``, the task that sorts it.
@@ -61,7 +61,7 @@ class Slices:
         A key equal to a cut gets an odd slice to itself, and the keys between two cuts share an even
         one. Any key frequent enough to overfill a slice is among the cuts.
         """
-        keyed = df.withColumns({"_key": F.expr(self.key), "_cuts": self._cuts})
+        keyed = df.withColumns({"_key": self.key, "_cuts": self._cuts})
         searched = with_edges_passed(keyed, lambda cut: f"get(_cuts, {cut} - 1) < _key", self.n_tasks - 1, "_task")
         number = "2 * _task + int(get(_cuts, _task) <=> _key) AS _slice"
         return searched.selectExpr(*all_quoted(df.columns), "_task", number)
@@ -127,16 +127,16 @@ def with_totals_before(df: DataFrame, by: Sequence[str], order_by: Sequence[str]
 def trim_tails(df: DataFrame, order_by: Sequence[str], fraction: float) -> DataFrame:
     """Remove ``floor(fraction * n)`` rows from each end of the order, which must be unique.
 
-    Only the two slices in which the tails end are sorted. The result is a plain filter on ``df``.
+    Only the two thin slices in which the tails end are sorted. The result is a plain filter on ``df``.
     """
     if not 0 <= fraction < 0.5:
         raise ValueError(f"The fraction to trim from each end must lie in [0, 0.5), not {fraction}")
-    slices = Slices(df, order_by)
+    slices = Slices(df, order_by, per_core=16)
     tail = int(fraction * slices.n_rows)
     if tail == 0:
         return df
     first, last = _keys_at(df, order_by, slices, [tail + 1, slices.n_rows - tail])
-    return df.where(F.expr(slices.key).between(first, last))
+    return df.where(slices.key.between(first, last))
 
 
 def first_rows(df: DataFrame, order_by: Sequence[str], n: int, name: str = "position") -> DataFrame:
@@ -157,8 +157,7 @@ def _keys_at(df: DataFrame, order_by: Sequence[str], slices: Slices, positions:
     homes = [bisect_left(starts, position) - 1 for position in positions]
     places = [(home, position - starts[home]) for home, position in zip(homes, positions)]
     place = f"row_number() OVER (PARTITION BY _slice ORDER BY {_ascending(df, order_by)}) AS place"
-    numbered = labelled.where(F.col("_slice").isin(homes)).selectExpr("_slice", place, f"{slices.key} AS key")
+    numbered = labelled.where(F.col("_slice").isin(homes)).select("_slice", F.expr(place), slices.key)
     wanted = numbered.where(" OR ".join(f"(_slice = {home} AND place = {number})" for home, number in places))
     keys = {(home, number): key for home, number, key in wanted.collect()}
-    fields = numbered.schema["key"].dataType
-    return [F.struct(*(F.lit(keys[at][f.name]).cast(f.dataType).alias(f.name) for f in fields)) for at in places]
+    return [F.struct(*map(F.lit, keys[at])).cast(slices.key_type) for at in places]

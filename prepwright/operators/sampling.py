@@ -7,6 +7,7 @@ partitioning changes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -80,6 +81,11 @@ def sample_rows(df: DataFrame, n: int, key: Sequence[str] | None = None, seed: i
         df = number_copies(df)
         key = df.columns
     tickets = df.selectExpr("*", _ticket("sample", key, seed) + " AS _ticket")
+    # Tickets are uniform, so few more than n rows lie below this one, and fewer only with a chance under
+    # 1e-20. Without the bound, each of very many tasks would send its own n best rows to the last task.
+    share = (n + 12 * math.sqrt(n) + 100) / max(df.count(), 1)
+    if share < 1:
+        tickets = tickets.where(f"_ticket < {int(share * 2**64) - 2**63}L")
     return first_rows(tickets, ["_ticket", *key], n, "draw_no").drop("_ticket", COPY_NO)
 
 
