@@ -44,7 +44,10 @@ def _coreset(points: DataFrame, axes: Sequence[str], seed: int) -> DataFrame:
     kept whole.
     """
     means = (f"sum(weight * {x}) / sum(weight) AS mean_{x}" for x in axes)
-    scatter = total([f"(sum(weight * {x} * {x}) - pow(sum(weight * {x}), 2) / sum(weight))" for x in axes])
+    # The small surplus covers floating-point error: a scatter that came out too low would swell the sample.
+    scatter = " + ".join(
+        f"sum(weight * {x} * {x}) * (1 + 1e-12) - pow(sum(weight * {x}), 2) / sum(weight)" for x in axes
+    )
     figures = expressions("count(*) AS n_points", "sum(weight) AS mass", f"{scatter} AS scatter", *means)
     beside = SideTable.of(points.groupBy("group").agg(*figures)).attach_to(points, ["group"])
     reach = total([f"pow({x} - mean_{x}, 2)" for x in axes])

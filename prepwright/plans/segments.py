@@ -100,6 +100,7 @@ def choose_cluster_count(
 def kmeans_restarts(spark: SparkSession, source: Source, *, runs: int = 5, seed: int = SEED) -> DataFrame:
     """Fit the four segments by gender, age and income from several random starts, and mark the best fit."""
     points = Points.of(with_segment_features(load(spark, source, CUSTOMERS)), BY_PERSON.features)
+    # Few tries per run, so that the runs show how much the start matters.
     models = points.fit([BY_PERSON.k] * runs, seed, tries=2)
     # At twelve digits, runs that found the same segments tie whatever the order of summation.
     inertia = f"double(format_string('%.11e', sum(inertia) {PER_MODEL})) AS run_inertia"

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so on wide tables Spark does better to split its code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 MAX_PARALLEL_STEPS = 12
 
