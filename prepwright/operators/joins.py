@@ -21,10 +21,10 @@ MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 # A key is hot if a sample of this share of the rows suggests that it has this many of them.
-HOT_KEY_SAMPLE = 0.002
-HOT_KEY_ROWS = 5_000
+HOT_KEY_SAMPLE = 0.005
+HOT_KEY_ROWS = 2_000
 MAX_HOT_KEYS = 2_000
-MIN_ROWS_PER_SALT = 500
+MIN_ROWS_PER_SALT = 250
 
 
 @dataclass(frozen=True)

@@ -157,7 +157,7 @@ def holdout_segment_scoring(
     train, _, _ = split_parts(customers)
     scaling = MinMaxScaling.fit(train, MEASURES)
     model = fit_kmeans(scaling.transform(train), scaling.outputs, k, seed)
-    fitted = {"segment_scaling": scaling.to_table(spark), "segment_centres": model.to_table(spark)}
+    fitted = {"segment_scaling": scaling.to_table(spark), "scaled_segment_centres": model.to_table(spark)}
     stored_scaling, stored_centres = store_all(spark, fitted, output).values()
     return score_customers(customers, MinMaxScaling.from_table(stored_scaling), KMeansModel.from_table(stored_centres))
 
