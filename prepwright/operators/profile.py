@@ -93,16 +93,27 @@ def _named(per_column: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_column.selectExpr(f"array({names})[column_no] AS column_name", "* EXCEPT (column_no)")
 
 
-def count_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The exact number of different present values of each column: ``(column_name, n_distinct)``."""
+def _tally(df: DataFrame, columns: Sequence[str], value: str) -> DataFrame:
+    """A row ``(column_name, value, n_rows)`` for each different present value, converted by the SQL ``value``."""
     # Columns are stacked type by type, as a double cannot tell all large integers apart.
     types = dict(df.dtypes)
-    counts = [local_table(df.sparkSession, [], "column_name string, n_distinct bigint")]
+    tallies = [local_table(df.sparkSession, [], "column_name string, value double, n_rows bigint")]
     for _, of_one_type in groupby(sorted(columns, key=types.get), key=types.get):
         names = list(of_one_type)
-        values = _numbered(df, [value_or_null(df, name) for name in names]).distinct()
-        counts.append(_named(values.groupBy("column_no").agg(F.expr("count(*) AS n_distinct")), names))
-    return for_every_column(reduce(DataFrame.union, counts), columns, ["n_distinct"])
+        counts = _numbered(df, [value_or_null(df, name) for name in names]).groupBy("column_no", "value").count()
+        tallies.append(_named(counts, names).selectExpr("column_name", value, "count"))
+    return reduce(DataFrame.union, tallies)
+
+
+def tally_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often each present number occurs: ``(column_name, value, n_rows)``."""
+    return _tally(df, columns, "double(value)")
+
+
+def count_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The exact number of different present values of each column: ``(column_name, n_distinct)``."""
+    counts = _tally(df, columns, "NULL").groupBy("column_name").agg(F.expr("count(*) AS n_distinct"))
+    return for_every_column(counts, columns, ["n_distinct"])
 
 
 def estimate_distinct(df: DataFrame) -> DataFrame:

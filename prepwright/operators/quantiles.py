@@ -26,13 +26,16 @@ CELL_SPLIT = 8_192
 MAX_CELL_ROWS = 200_000
 
 
-def order_statistics(values: DataFrame, by: Sequence[str], positions: Mapping[str, str]) -> DataFrame:
+def order_statistics(
+    values: DataFrame, by: Sequence[str], positions: Mapping[str, str], weight: str = "1"
+) -> DataFrame:
     """For each group, the numbers at the given places among its sorted, non-null ``value``s.
 
     ``positions`` maps a result column to SQL for a zero-based position in terms of ``n_present``,
-    the group's number of values. A position outside the group gives null. ``by`` must not be empty.
+    the group's number of values. A position outside the group gives null. ``weight`` is SQL for how
+    many equal values a row stands for. ``by`` must not be empty.
     """
-    values = values.selectExpr(*all_quoted(by), "value").where("value IS NOT NULL")
+    values = values.selectExpr(*all_quoted(by), "value", f"{weight} AS _weight").where("value IS NOT NULL")
     holds = {name: f"({position}) - _before BETWEEN 0 AND _size - 1" for name, position in positions.items()}
     cells = _first_cells(values, by)
     while True:
@@ -50,7 +53,7 @@ def order_statistics(values: DataFrame, by: Sequence[str], positions: Mapping[st
 
 def _count_cells(values: DataFrame, keys: Sequence[str], cell: str) -> DataFrame:
     grouped = values.groupBy(*expressions(*all_quoted(keys), f"{cell} AS _cell"))
-    return grouped.agg(*expressions("count(*) AS _size", "min(value) AS _low", "max(value) AS _high"))
+    return grouped.agg(*expressions("sum(_weight) AS _size", "min(value) AS _low", "max(value) AS _high"))
 
 
 def _first_cells(values: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -71,7 +74,8 @@ def _split_cells(values: DataFrame, by: Sequence[str], cells: SideTable) -> Data
     part = f"floor((value - _low) / (_high - _low) * {CELL_SPLIT})"
     cell = f"IF(_size <= {MAX_CELL_ROWS} OR _low = _high, value, {part})"
     # One shuffle by group serves both this window and the aggregation that reads off the results.
-    return _count_cells(inside, [*by, "n_present", "_before"], cell).repartition(*all_quoted(by)).selectExpr(
+    parts = _count_cells(inside, [*by, "n_present", "_before"], cell).repartition(*all_quoted(by))
+    return parts.selectExpr(
         *all_quoted(by),
         "n_present",
         f"_before + sum(_size) OVER (PARTITION BY {listed(by)}, _before ORDER BY _low) - _size AS _before",
@@ -94,8 +98,14 @@ def quantiles(
     Returns ``(*by, column_name, n_present, *probabilities)`` for each group and column that has a
     value.
     """
+    return quantiles_of_values(stack_numbers(df, columns, by), [*by, "column_name"], probabilities)
+
+
+def quantiles_of_values(
+    values: DataFrame, by: Sequence[str], probabilities: Mapping[str, float] = QUARTILES, weight: str = "1"
+) -> DataFrame:
+    """``quantiles`` of the column ``value`` per group, each row counting ``weight`` times."""
     _check(probabilities)
-    keys = [*by, "column_name"]
     positions, results = {}, []
     for number, (name, q) in enumerate(probabilities.items()):
         at, low, high = f"(n_present - 1) * {double(q)}", f"_below{number}", f"_above{number}"
@@ -103,8 +113,7 @@ def quantiles(
         gap, share = f"({high} - {low})", f"({at} - floor({at}))"
         between = f"IF({share} < 0.5, {low} + {gap} * {share}, {high} - {gap} * (1 - {share}))"
         results.append(f"IF({low} = {high}, {low}, {between}) AS {quoted(name)}")
-    neighbours = order_statistics(stack_numbers(df, columns, by), keys, positions)
-    return neighbours.selectExpr(*all_quoted(keys), "n_present", *results)
+    return order_statistics(values, by, positions, weight).selectExpr(*all_quoted(by), "n_present", *results)
 
 
 def approximate_quantiles(

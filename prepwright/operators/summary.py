@@ -4,33 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepwright.operators.columns import data_columns, keep_columns, numeric_columns, text_columns
-from prepwright.operators.joins import SideTable
+from prepwright.functions.sql_text import expressions
+from prepwright.operators.columns import data_columns, keep_columns, numeric_columns
+from prepwright.operators.joins import SideTable, combine_groups
+from prepwright.operators.moments import STD
 from prepwright.operators.outliers import FENCE_FACTOR, Fences, with_fences
 from prepwright.operators.profile import (
     CATEGORY_LIMIT,
-    column_info,
     columns_by_missing_count,
-    count_distinct,
-    describe_numbers,
     describe_texts,
     rows_by_missing_count,
+    tally_numbers,
 )
+from prepwright.operators.quantiles import quantiles_of_values
 from prepwright.session import in_parallel
+from prepwright.sources.scratch import checkpointed, local_table
 from prepwright.sources.stored import store_all
 
-NUMBER_STATISTICS = ("mean", "std", "minimum", "q1", "median", "q3", "maximum")
-FENCE_COLUMNS = ("column_name", "lower_fence", "upper_fence")
-OVERVIEW = (
-    *("column_name", "n_rows", "n_present", "n_distinct"),
-    *NUMBER_STATISTICS,
-    *("lower_fence", "upper_fence", "n_outliers", "top_value", "top_freq"),
-)
+COLUMN = ("column_name",)
+FENCES = ("lower_fence", "upper_fence")
+NUMBER_STATISTICS = ("mean", "std", "minimum", "q1", "median", "q3", "maximum", *FENCES, "n_outliers")
+TEXT_STATISTICS = ("top_value", "top_freq")
+OVERVIEW = (*COLUMN, "n_rows", "n_present", "n_distinct", *NUMBER_STATISTICS, *TEXT_STATISTICS)
 
 
 @dataclass(frozen=True)
@@ -62,29 +61,61 @@ class Summary:
 
 
 def summarise(df: DataFrame, labels: Sequence[str], fence_factor: float = FENCE_FACTOR) -> Summary:
-    """Profile all columns but the labels. This scans ``df`` several times; pass a stored table."""
+    """Profile all columns but the labels.
+
+    No column is read more than three times: to tally its values, to count each row's gaps, and to
+    list its outliers. All statistics come from the tallies.
+    """
     data = keep_columns(df, data_columns(df, labels))
-    numeric, textual = numeric_columns(data), text_columns(data)
-    info, numbers, texts, distinct = in_parallel(
+    numeric = numeric_columns(data)
+    numbers, others, by_row = in_parallel(
         df.sparkSession,
-        lambda: SideTable.of(column_info(data)).rows,
-        lambda: SideTable.of(describe_numbers(data, numeric)).rows,
-        lambda: SideTable.of(describe_texts(data, textual)).rows,
-        lambda: SideTable.of(count_distinct(data, data_columns(data, textual))).rows,
+        lambda: SideTable.of(_describe_tally(checkpointed(tally_numbers(data, numeric)), fence_factor)).rows,
+        lambda: SideTable.of(describe_texts(data, data_columns(data, numeric))).rows,
+        lambda: SideTable.of(rows_by_missing_count(data)).rows,
     )
-    varied = {row.column_name for row in distinct.collect() if row.n_distinct > CATEGORY_LIMIT}
-    continuous = [name for name in numeric if name in varied]
-    limits = with_fences(numbers.where(numbers.column_name.isin(continuous)), fence_factor)
-    fences = Fences(SideTable.counted(keep_columns(limits, FENCE_COLUMNS), len(continuous)), continuous)
-    sections = [
-        distinct.union(keep_columns(texts, distinct.columns)),
-        keep_columns(numbers, ["column_name", *NUMBER_STATISTICS]),
-        fences.count_beyond(data).selectExpr(*FENCE_COLUMNS, "n_below + n_above AS n_outliers"),
-        keep_columns(texts, ["column_name", "top_value", "top_freq"]),
-    ]
-    return Summary(
-        columns=reduce(lambda report, part: report.join(F.broadcast(part), "column_name", "left"), sections, info),
-        missing_by_column=columns_by_missing_count(info),
-        missing_by_row=rows_by_missing_count(data),
-        outliers=fences.values_beyond(df, labels),
+    n_rows = sum(row.num_rows for row in by_row.collect())
+    columns = _column_report(data, n_rows, numbers.unionByName(others, allowMissingColumns=True))
+    fences = keep_columns(numbers.where("lower_fence IS NOT NULL"), [*COLUMN, *FENCES])
+    continuous = sorted(row.column_name for row in fences.collect())
+    outliers = Fences(SideTable.counted(fences, len(continuous)), continuous).values_beyond(df, labels)
+    return Summary(columns, columns_by_missing_count(columns), by_row, outliers)
+
+
+def _describe_tally(tally: DataFrame, fence_factor: float) -> DataFrame:
+    """Counts and NUMBER_STATISTICS for each column that has a value."""
+    totals = tally.groupBy(*COLUMN).agg(
+        *expressions(
+            "count(*) AS n_distinct",
+            "min(value) AS minimum",
+            "max(value) AS maximum",
+            "IF(min(value) = max(value), min(value), sum(value * n_rows) / sum(n_rows)) AS mean",
+        )
+    )
+    quartiles = with_fences(quantiles_of_values(tally, COLUMN, weight="n_rows"), fence_factor)
+    centres = SideTable.of(combine_groups(totals, quartiles, COLUMN))
+    spread = expressions(
+        "sum(n_rows * pow(value - mean, 2)) AS squares",
+        "sum(IF(value < lower_fence OR value > upper_fence, n_rows, 0)) AS n_outliers",
+    )
+    spreads = centres.attach_to(tally, COLUMN).groupBy(*COLUMN).agg(*spread)
+    is_continuous = f"n_distinct > {CATEGORY_LIMIT}"
+    if_continuous = {name: F.expr(f"IF({is_continuous}, {name}, NULL)") for name in (*FENCES, "n_outliers")}
+    return centres.attach_to(spreads, COLUMN).withColumns(if_continuous).selectExpr("*", STD)
+
+
+def _column_report(data: DataFrame, n_rows: int, statistics: DataFrame) -> DataFrame:
+    """A row for every column, with the table's shape and the statistics that apply to its type."""
+    width = len(data.columns)
+    shape = [(name, number, data_type, n_rows, width) for number, (name, data_type) in enumerate(data.dtypes, start=1)]
+    schema = "column_name string, column_no int, data_type string, n_rows bigint, n_columns int"
+    columns = local_table(data.sparkSession, shape, schema)
+    report = SideTable.counted(statistics, width).attach_to(columns, COLUMN).fillna(0, ["n_present", "n_distinct"])
+    return report.selectExpr(
+        *columns.columns,
+        "n_present",
+        "n_rows - n_present AS n_missing",
+        "n_distinct",
+        *NUMBER_STATISTICS,
+        *(f"IF(data_type = 'string', {name}, NULL) AS {name}" for name in TEXT_STATISTICS),
     )
