@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from prepwright.functions.sql_text import all_quoted
 from prepwright.plans import (
     cleaning,
     csv_exchange,
@@ -146,7 +147,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = job(spark, _source(arguments), **options)
     if arguments.save:
         result = store(result, arguments.save, job.__name__)
-    result.show(arguments.show, truncate=40)
+    result.orderBy(*all_quoted(result.columns)).show(arguments.show, truncate=40)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

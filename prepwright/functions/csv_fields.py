@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from prepwright.functions.sql_text import text
 
 # Field texts that stand for a missing value, quoted or not.
@@ -13,6 +15,9 @@ INTEGER = r"\A[+-]?[0-9]++\z"
 DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 NUMBER_PATTERNS = {"int": INTEGER, "bigint": INTEGER, "double": DECIMAL}
 
+# From narrow to wide: a column takes the first type that all its values fit.
+INFERRED_TYPES = ("bigint", "double", "string")
+
 
 def split_fields(line: str) -> str:
     """The line's fields without their quotes. Lines that have none, the usual case, skip the pattern."""
@@ -22,9 +27,9 @@ def split_fields(line: str) -> str:
     return f"""IF(contains({line}, '"'), {by_pattern}, split({line}, ','))"""
 
 
-def field_value(field: str) -> str:
+def field_value(field: str, null_markers: Sequence[str] = NULL_MARKERS) -> str:
     """The field's text, or null for a null marker."""
-    return f"IF({field} IN ({', '.join(map(text, NULL_MARKERS))}), NULL, {field})"
+    return f"IF({field} IN ({', '.join(map(text, null_markers))}), NULL, {field})"
 
 
 def typed_or_null(value: str, data_type: str) -> str:
@@ -34,3 +39,9 @@ def typed_or_null(value: str, data_type: str) -> str:
     if data_type not in NUMBER_PATTERNS:
         return f"try_cast({value} AS {data_type})"
     return f"IF({value} RLIKE {text(NUMBER_PATTERNS[data_type])}, try_cast({value} AS {data_type}), NULL)"
+
+
+def inferred_type(value: str) -> str:
+    """An aggregate: the name of the narrowest type that all the texts fit, or 'string' if all are null."""
+    tests = " ".join(f"WHEN {typed_or_null(value, to)} IS NOT NULL THEN {i}" for i, to in enumerate(INFERRED_TYPES))
+    return f"coalesce(get(array({', '.join(map(text, INFERRED_TYPES))}), max(CASE {tests} END)), 'string')"

@@ -11,13 +11,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from prepwright.functions.csv_fields import field_value, split_fields, typed_or_null
+from prepwright.functions.csv_fields import field_value, inferred_type, split_fields, typed_or_null
 from prepwright.functions.sql_text import expressions, quoted, text
 from prepwright.operators.joins import SideTable
 
 LINE = ("file_name", "line_no", "raw_line")
-# From narrow to wide: a column takes the first type that all its values fit.
-INFERRED_TYPES = ("bigint", "double", "string")
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -86,17 +84,16 @@ def infer_types(lines: DataFrame) -> DataFrame:
     fields = data.selectExpr("file_name", "size(names) AS width", f"{split_fields('raw_line')} AS fields").selectExpr(
         "file_name", "posexplode(IF(size(fields) = width, fields, NULL)) AS (place, field)"
     )
-    tests = " ".join(f"WHEN {typed_or_null('value', to)} IS NOT NULL THEN {i}" for i, to in enumerate(INFERRED_TYPES))
     seen = (
         fields.selectExpr("file_name", "place", f"{field_value('field')} AS value")
         .groupBy("file_name", "place")
-        .agg(*expressions(f"max(CASE {tests} END) AS widest", "count(value) AS n_present"))
+        .agg(*expressions(f"{inferred_type('value')} AS inferred_type", "count(value) AS n_present"))
     )
     columns = headers.rows.selectExpr("file_name", "posexplode(names) AS (place, column_name)")
     return columns.join(seen, ["file_name", "place"], "left").selectExpr(
         "file_name",
         "place + 1 AS column_no",
         "column_name",
-        f"coalesce(get(array({', '.join(map(text, INFERRED_TYPES))}), widest), 'string') AS inferred_type",
+        "coalesce(inferred_type, 'string') AS inferred_type",
         "coalesce(n_present, 0) AS n_present",
     )

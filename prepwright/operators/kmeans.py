@@ -190,13 +190,16 @@ def elbow_curve(points: Points, models: Mapping[int, KMeansModel]) -> DataFrame:
 
 
 def elbow_of(inertias: Mapping[int, float]) -> int:
-    """The k whose inertia lies furthest below the straight line between the curve's two ends.
+    """The k that lies furthest below the straight line between the curve's ends (Satopää et al., 2011).
 
-    This is the knee of Satopää et al. (2011). The smallest k wins a tie, as on a flat curve.
+    Inertia is taken on a log scale, or the large drops at the first few k would hide a later bend. If
+    some k fits perfectly, the smallest such k is the answer.
     """
-    first, last = min(inertias), max(inertias)
-    slope = (inertias[last] - inertias[first]) / max(last - first, 1)
-    return min(sorted(inertias), key=lambda k: inertias[k] - inertias[first] - slope * (k - first))
+    sizes = sorted(inertias)
+    if min(inertias.values()) == 0:
+        return min(sizes, key=inertias.get)
+    slope = math.log(inertias[sizes[-1]] / inertias[sizes[0]]) / max(sizes[-1] - sizes[0], 1)
+    return min(sizes, key=lambda k: math.log(inertias[k]) - slope * k)
 
 
 def cluster_within_groups(

@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from prepwright.functions.missing import nan_to_null
+from prepwright.functions.csv_fields import NULL_MARKERS, field_value, inferred_type
+from prepwright.functions.missing import is_present, nan_to_null
+from prepwright.functions.sql_text import all_quoted
 
 # RFC 4180 quoting in UTF-8, with white space, NUL characters and fractions of a second kept.
 DIALECT = {
@@ -29,6 +31,8 @@ ROWS_PER_FILE = 500_000
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of CSV files. Null and NaN become an empty field, empty text ``""``."""
+    if len(df.columns) == 1 and not df.where(f"NOT {is_present(df, df.columns[0])}").isEmpty():
+        raise ValueError("A missing value in a table of one column would be a blank line, which readers skip")
     writer = nan_to_null(df).write.options(**DIALECT, **TIME_FORMATS)
     writer.options(lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
@@ -42,10 +46,17 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
     return reader.csv(paths, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
-def scan_csv(spark: SparkSession, path: str, null_marker: str = "NA", multi_line: bool = True) -> DataFrame:
-    """Read CSV files that come without a schema, inferring the column types from all their rows.
+def scan_csv(
+    spark: SparkSession, path: str, null_markers: Sequence[str] = NULL_MARKERS, multi_line: bool = True
+) -> DataFrame:
+    """Read CSV files that come without a schema; each column becomes bigint, double or string.
 
-    Turn ``multi_line`` off if no field holds a line break; Spark can then split large files.
+    Types are inferred from all rows. Spark's own inference knows only one null marker, and would take
+    a column of numbers with any other for text. Turn ``multi_line`` off if no field holds a line
+    break; Spark can then split large files.
     """
-    reader = spark.read.options(**DIALECT, nullValue=null_marker)
-    return reader.csv(path, inferSchema=True, multiLine=multi_line, enforceSchema=False)
+    fields = spark.read.options(**DIALECT).csv(path, multiLine=multi_line, enforceSchema=False)
+    columns = all_quoted(fields.columns)
+    texts = fields.selectExpr(*(f"{field_value(name, ['', *null_markers])} AS {name}" for name in columns))
+    [types] = texts.selectExpr(*map(inferred_type, columns)).collect()
+    return texts.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in zip(columns, types)))

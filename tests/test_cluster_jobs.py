@@ -180,7 +180,7 @@ def test_chosen_cluster_count_lies_at_the_bend_and_its_model_can_be_applied(spar
     curve = result.drop_duplicates("k").set_index("k").inertia.sort_index()
     chosen = result[result.is_chosen]
     assert curve.index.tolist() == list(range(2, 12))
-    assert set(chosen.k) == {len(chosen)} == {(np.linspace(curve[2], curve[11], 10) - curve).idxmax()}
+    assert set(chosen.k) == {len(chosen)} == {(np.geomspace(curve[2], curve[11], 10) / curve).idxmax()}
     points = complete_points(read(sample, CUSTOMERS), MEASURES)
     assert_figures_follow_from_centres(chosen, points, MEASURES, "cluster_inertia")
     applied = segments.stored_centre_inertia(spark, sample, centres=f"{tmp_path}/segment_centres").toPandas()

@@ -37,10 +37,11 @@ def test_repeated_points_count(spark):
     assert fit_kmeans(table, ["x"], 1).centres == ((1.0,),)
 
 
-def test_the_elbow_is_at_the_planted_number_of_clusters(spark):
-    points = Points.of(planted(spark, 3000, 4), ["x", "y"])
+@pytest.mark.parametrize("n_clusters", [3, 4, 7])
+def test_the_elbow_is_at_the_planted_number_of_clusters(spark, n_clusters):
+    points = Points.of(planted(spark, 3000, n_clusters), ["x", "y"])
     models = dict(zip(range(2, 10), points.fit(range(2, 10))))
-    assert elbow_of({row.k: row.inertia for row in elbow_curve(points, models).collect()}) == 4
+    assert elbow_of({row.k: row.inertia for row in elbow_curve(points, models).collect()}) == n_clusters
 
 
 def test_many_models_share_their_passes(spark):

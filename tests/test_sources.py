@@ -85,6 +85,11 @@ def test_csv_keeps_any_text_and_every_digit(spark, tmp_path):
     assert sorted(read_back.collect(), key=repr) == sorted(table.collect(), key=repr)
 
 
+def test_csv_refuses_rows_that_would_be_blank_lines(spark, tmp_path):
+    with pytest.raises(ValueError, match="blank line"):
+        write_csv(local_table(spark, zip(["a", None]), "word string"), f"{tmp_path}/csv")
+
+
 @pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,b\n1,x\n"])
 def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, content):
     (tmp_path / "bad.csv").write_text(content)
@@ -93,10 +98,11 @@ def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, content):
 
 
 def test_scanning_csv_infers_types(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('Item.Id,Petal.Width,Note\n1,0.5,"a, ""b""\nc"\n2,NA,\n3,,x\n')
+    (tmp_path / "a.csv").write_text('Item.Id,Petal.Width,Note\n1,0.5,"a, ""b""\nc"\n2,NA,\n3,,x\n4,NULL,NaN\n')
     table = normalise_names(scan_csv(spark, str(tmp_path)))
-    assert table.dtypes == [("item_id", "int"), ("petal_width", "double"), ("note", "string")]
-    assert sorted(map(tuple, table.collect())) == [(1, 0.5, 'a, "b"\nc'), (2, None, None), (3, None, "x")]
+    assert table.dtypes == [("item_id", "bigint"), ("petal_width", "double"), ("note", "string")]
+    rows = sorted(map(tuple, table.collect()))
+    assert rows == [(1, 0.5, 'a, "b"\nc'), (2, None, None), (3, None, "x"), (4, None, None)]
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
