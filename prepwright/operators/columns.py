@@ -72,7 +72,8 @@ def require_present(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def exclude_values(df: DataFrame, column: str, values: Sequence[Any]) -> DataFrame:
     """Remove the rows that hold one of the values. Rows where the column is missing stay."""
-    value = F.col(quoted(column))
+    # A filter on the bare column would skip Parquet row groups by their extremes, which ignore NaN.
+    value = F.expr(value_or_null(df, column))
     return df.where(value.isNull() | ~value.isin(*values))
 
 

@@ -17,8 +17,9 @@ def typed(table: str, *types: str) -> list[str]:
 
 
 def without_nan(table: str) -> str:
-    fields = (f"if(isnan({c}), NULL, {c}) AS {c}" if c in typed(table, "double") else c for c in COLUMNS[table])
-    return f"(SELECT {', '.join(fields)} FROM {table})"
+    """The table with NaN as null. It tests the text, as DuckDB answers ``isnan`` from Parquet statistics."""
+    doubles = (f"if({c}::VARCHAR LIKE '%nan', NULL, {c}) AS {c}" for c in typed(table, "double"))
+    return f"(SELECT * REPLACE ({', '.join(doubles)}) FROM {table})" if typed(table, "double") else table
 
 
 def stacked(table: str, columns: Iterable[str], data_type: str = "DOUBLE", keep: str = "") -> str:

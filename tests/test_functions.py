@@ -2,6 +2,8 @@
 
 import math
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +120,8 @@ def test_excluding_values_keeps_the_missing_ones(spark):
     table = local_table(spark, enumerate([1.0, 2.0, 2.5, 4.0, None, NAN]), "id int, x double")
     assert [row.id for row in columns.exclude_values(table, "x", [2, 3, 4]).collect()] == [0, 2, 4, 5]
     assert [row.id for row in columns.require_present(table, ["id", "x"]).collect()] == [0, 1, 2, 3]
+
+
+def test_excluding_values_keeps_nan_that_parquet_statistics_do_not_show(spark, tmp_path):
+    pq.write_table(pa.table({"x": [2.0, NAN]}), tmp_path / "units.parquet")
+    assert columns.exclude_values(spark.read.parquet(str(tmp_path)), "x", [2, 3, 4]).count() == 1
