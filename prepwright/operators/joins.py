@@ -111,7 +111,7 @@ def salted_join(
     if not hot.parts:
         return _join(facts, other, on, how, match_nulls)
     is_hot, parts = hot.matches(on), hot.parts_of(on)
-    # The partition number parts identical rows. Unlike rand(), it is the same when a task is retried.
+    # The partition number separates identical rows. Unlike rand(), it is the same when a task is retried.
     salt = f"pmod(hash(spark_partition_id(), {listed(facts.columns)}), {parts})"
     dealt = facts.selectExpr("*", f"IF({is_hot}, {salt}, 0) AS _salt")
     repeated = other.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {parts} - 1), array(0))) AS _salt")
@@ -135,7 +135,7 @@ class SideTable:
 
     @classmethod
     def counted(cls, df: DataFrame, n_rows: int) -> SideTable:
-        """Wrap a table of numbers that is known to have at most ``n_rows`` rows, without computing it."""
+        """Wrap a narrow table that is known to have at most ``n_rows`` rows, without computing it."""
         return cls(df, is_small=n_rows <= MAX_BROADCAST_ROWS)
 
     def attach_to(
@@ -157,9 +157,9 @@ class SideTable:
         return salted_join(df, self.rows, on, how, hot, match_nulls)
 
 
-def combine_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType = "left") -> DataFrame:
+def combine_groups(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Put two tables with one row per group side by side; the null group is a group too."""
-    return _join(left, right, on, how, match_nulls=True)
+    return _join(left, right, on, "left", match_nulls=True)
 
 
 def lookup_join(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:

@@ -27,6 +27,18 @@ def test_a_salted_join_equals_the_plain_join_and_spreads_the_hot_key(as_if_large
     assert largest_task_share(joined) < 0.25 < largest_task_share(plain)
 
 
+def test_spark_can_split_a_key_that_is_hot_on_the_other_side(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "30k")
+    sales = session.range(0, 30_000, 1, 8).selectExpr("IF(id % 3 = 0, 7, id) AS k", "id AS x")
+    listings = session.range(0, N_ROWS, 1, 8).selectExpr("IF(id % 5 > 0, 1, id DIV 5) AS k", "xxhash64(id) AS y")
+    joined = salted_join(sales, listings, ["k"])
+    assert_same_table(joined, sales.join(listings, "k"))
+    assert largest_task_share(joined) < 0.25
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(ValueError, match="same types"):
         salted_join(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
