@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from prepwright.functions.missing import is_present, number_or_null, value_or_null
-from prepwright.functions.sql_text import all_quoted, expressions, quoted
+from prepwright.functions.sql_text import all_quoted, expressions, quoted, text
 
 
 def columns_of_type(df: DataFrame, *types: type[DataType], exclude: Sequence[str] = ()) -> list[str]:
@@ -77,6 +77,21 @@ def exclude_values(df: DataFrame, column: str, values: Sequence[Any]) -> DataFra
     return df.where(value.isNull() | ~value.isin(*values))
 
 
+def aggregate_each(
+    df: DataFrame, columns: Sequence[str], aggregates: Callable[[str], Sequence[str]], by: Sequence[str] = ()
+) -> DataFrame:
+    """Apply the same aggregates to each numeric column, giving a row ``(*by, column_name, ...)`` for each.
+
+    ``aggregates`` turns SQL for a column's number into named SQL aggregates. Without ``by`` every
+    column gets its row even if the table is empty.
+    """
+    if not columns:
+        return aggregate_each(df.selectExpr("*", "0D AS _none"), ["_none"], aggregates, by).limit(0)
+    each = (f"struct({text(name)} AS column_name, {', '.join(aggregates(number_or_null(name)))})" for name in columns)
+    grouped = df.groupBy(*all_quoted(by)).agg(F.expr(f"array({', '.join(each)}) AS _columns"))
+    return grouped.selectExpr(*all_quoted(by), "inline(_columns)")
+
+
 def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row ``(*keep, column_name, value)`` per field, as a double with NaN as null.
 

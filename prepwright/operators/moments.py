@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from prepwright.functions.missing import number_or_null
-from prepwright.functions.sql_text import all_quoted, expressions, listed, text
+from prepwright.functions.sql_text import all_quoted, expressions, listed
+from prepwright.operators.columns import aggregate_each
 
 # The sample standard deviation of a row of moments; null under two values.
 STD = "IF(n_present > 1, sqrt(squares / (n_present - 1)), NULL) AS std"
@@ -33,10 +33,9 @@ def moments(values: DataFrame, by: Sequence[str]) -> DataFrame:
     return values.groupBy(*all_quoted(by)).agg(*expressions(*_aggregates("value")))
 
 
-def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``moments`` of each column, by ``column_name``. On a stream their state is a single row."""
-    each = (f"struct({text(name)} AS column_name, {', '.join(_aggregates(number_or_null(name)))})" for name in columns)
-    return df.selectExpr(f"array({', '.join(each)}) AS columns").selectExpr("inline(columns)")
+def column_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The ``moments`` of each column, by ``(*by, column_name)``. This also works on a stream."""
+    return aggregate_each(df, columns, _aggregates, by)
 
 
 def pool_moments(parts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from prepwright.functions.missing import is_present, missing_count, value_or_null, whole_percent
 from prepwright.functions.sql_text import all_quoted, expressions, quoted, text
-from prepwright.operators.columns import keep_columns, require_present, stack_numbers, stack_texts
+from prepwright.operators.columns import aggregate_each, keep_columns, require_present, stack_numbers, stack_texts
 from prepwright.operators.joins import combine_groups
 from prepwright.operators.moments import STD, moments
 from prepwright.operators.ordering import with_position
@@ -135,10 +135,11 @@ def continuous_columns(
     A theta sketch counts exactly until it is full, and this one has room for twice the limit. That
     answers the question without shuffling the distinct values.
     """
-    keys = all_quoted([*by, "column_name"])
-    seen = f"theta_sketch_estimate(theta_sketch_agg(value, {max(4, limit.bit_length() + 1)})) AS seen"
-    values = stack_numbers(df, columns, by).where("value IS NOT NULL")
-    return values.groupBy(*keys).agg(F.expr(seen)).where(f"seen > {limit}").drop("seen")
+
+    def values_seen(value: str) -> list[str]:
+        return [f"theta_sketch_estimate(theta_sketch_agg({value}, {max(4, limit.bit_length() + 1)})) AS _seen"]
+
+    return aggregate_each(df, columns, values_seen, by).where(f"_seen > {limit}").drop("_seen")
 
 
 def describe_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 Spark's exact ``percentile`` holds every distinct value of a group in one task. The exact operators
 here count values into ordered cells instead, keep the few cells that hold a wanted position, and
 split only those until each has a single value. Every pass is a scan with map-side aggregation, and
-nothing is sorted but the cells. Two passes serve tens of millions of rows, three or four any table.
+nothing is sorted but the cells. Millions of rows take two or three passes, a trillion about four.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from prepwright.functions.sql_text import all_quoted, double, expressions, listed, quoted
-from prepwright.operators.columns import stack_numbers
+from prepwright.operators.columns import aggregate_each, stack_numbers
 from prepwright.operators.joins import SideTable
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -22,8 +22,10 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # First cells are 1/128 wide on a log scale, which needs no knowledge of the data. The logarithm of
 # the smallest double is above -746, so the offset keeps the two signs apart.
 FIRST_CELL = "IF(value = 0, 0, floor(signum(value) * 128 * (least(ln(abs(double(value))), 710) + 746)))"
-CELL_SPLIT = 8_192
+
+# A cell with more rows than this is split into equal ranges rather than into its distinct values.
 MAX_CELL_ROWS = 200_000
+CELL_SPLIT = 8_192
 
 
 def order_statistics(
@@ -129,15 +131,12 @@ def approximate_quantiles(
     extremes are exact.
     """
     _check(probabilities)
-    keys = all_quoted([*by, "column_name"])
     wanted = ", ".join(map(double, probabilities.values()))
-    sketched = stack_numbers(df, columns, by).groupBy(*keys).agg(
-        *expressions(
-            "count(value) AS n_present",
-            "min(value) AS minimum",
-            "max(value) AS maximum",
-            f"percentile_approx(value, array({wanted}), {math.ceil(1 / rank_error)}) AS estimates",
-        )
-    )
-    estimates = (f"estimates[{number}] AS {quoted(name)}" for number, name in enumerate(probabilities))
-    return sketched.selectExpr(*keys, "n_present", "minimum", *estimates, "maximum")
+
+    def figures(value: str) -> list[str]:
+        # Spark builds the sketch once, however often the same aggregate is named.
+        sketch = f"percentile_approx({value}, array({wanted}), {math.ceil(1 / rank_error)})"
+        estimates = (f"{sketch}[{number}] AS {quoted(name)}" for number, name in enumerate(probabilities))
+        return [f"count({value}) AS n_present", f"min({value}) AS minimum", *estimates, f"max({value}) AS maximum"]
+
+    return aggregate_each(df, columns, figures, by)

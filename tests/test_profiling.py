@@ -129,3 +129,8 @@ def test_a_median_split_is_strict_or_inclusive_and_sends_missing_values_high(spa
     assert (split.median, unknown.median) == (2, None)
     assert ["".join(row) for row in sides.collect()] == ["llh", "hlh", "hhh", "hhh"]
     assert [row[0] for row in table.select(split.is_low()).collect()] == [True, False, False, None]
+
+
+def test_no_columns_give_empty_descriptions_and_fences(spark):
+    table = spark.range(30)
+    assert profile.describe_numbers(table, []).count() == Fences.fit(table, []).count_beyond(table).count() == 0
