@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from prepwright.plans import customers, flowers, property_clusters, segments
 from prepwright.plans.segments_sql import SEGMENT_FEATURES
-from prepwright.sources.catalog import CUSTOMERS, FLOWERS, PREDICTIONS, PROPERTIES
+from prepwright.sources.catalog import CUSTOMERS, FLOWERS, PREDICTIONS, PROPERTIES, load
 from prepwright.sources.stored import read_table
 from tests.brute_force import assert_good_clusters, best_inertia, complete_points, lloyd, nearest, read
 from tests.comparing import assert_same_table, run_sql
@@ -145,6 +146,14 @@ def test_holdout_scoring_is_fitted_on_the_train_rows(spark, any_source):
     assert scored[scored.split == "train"].squared_distance.sum() <= 1.05 * best_inertia(train_points, 4)
 
 
+def test_held_out_rows_change_neither_scaling_nor_centres(spark, sample, tmp_path):
+    train = segments.holdout_segment_scoring(spark, sample).where("split = 'train'")
+    marked = load(spark, sample, CUSTOMERS).join(train.select("customer_id", "split"), "customer_id", "left")
+    altered = marked.withColumn("age", F.expr("IF(split IS NULL, age + 500, age)")).drop("split")
+    altered.write.parquet(f"{tmp_path}/{CUSTOMERS}.parquet")
+    assert_same_table(segments.holdout_segment_scoring(spark, str(tmp_path)).where("split = 'train'"), train)
+
+
 def test_location_clusters(spark, any_source):
     result = property_clusters.location_clusters(spark, any_source).toPandas().sort_values("cluster_id")
     location = ["latitude", "longitude"]

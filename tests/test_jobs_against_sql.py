@@ -1,5 +1,8 @@
 """Every job whose result SQL can state returns exactly that, on ordinary and on hostile tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
+
 import pytest
 
 from prepwright.plans import (
@@ -24,6 +27,7 @@ from prepwright.plans import (
 )
 from tests.comparing import assert_same_table, run_sql
 
+SOURCES = ("sample", "awkward", "degenerate", "empty")
 JOBS = {
     extract.property_extract: extract_sql.PROPERTY_EXTRACT,
     extract.latest_predictions: extract_sql.LATEST_PREDICTIONS,
@@ -83,6 +87,23 @@ JOBS = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcome(spark, sample, awkward, degenerate, empty):
+    """Gives a job's rows and its SQL's. A job runs on all the sources at once, as it mostly waits for Spark."""
+    sources = dict(zip(SOURCES, (sample, awkward, degenerate, empty)))
+
+    def run(job, source):
+        return job(spark, source).toArrow(), run_sql(JOBS[job], source)
+
+    @lru_cache(maxsize=1)
+    def runs(job):
+        with ThreadPoolExecutor(len(sources)) as pool:
+            return {name: pool.submit(run, job, source) for name, source in sources.items()}
+
+    return lambda job, name: runs(job)[name].result()
+
+
+@pytest.mark.parametrize("source", SOURCES)
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_job_returns_what_its_sql_states(spark, any_source, job):
-    assert_same_table(job(spark, any_source), run_sql(JOBS[job], any_source))
+def test_job_returns_what_its_sql_states(outcome, job, source):
+    assert_same_table(*outcome(job, source))

@@ -4,6 +4,7 @@ import random
 import uuid
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -229,3 +230,9 @@ def test_small_batches_wait_beside_a_large_table_until_they_add_up(spark, tmp_pa
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
     assert all(shared_folder(spark) in path for path in checkpointed(spark.range(3)).inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
