@@ -49,13 +49,15 @@ def test_customer_segments(spark, any_source):
     assert_good_clusters(result.toPandas(), BINS, "model2_cluster", 3)
 
 
-def test_a_rerun_gives_the_same_segments_and_the_chart_counts_them(spark, larger_sample):
-    labelled = segments.customer_segments(spark, larger_sample)
-    assert_same_table(labelled, segments.customer_segments(spark, larger_sample))
+@pytest.mark.parametrize("tables", ["larger_sample", "awkward"])
+def test_a_rerun_gives_the_same_segments_and_the_chart_counts_them(spark, request, tables):
+    source = request.getfixturevalue(tables)
+    labelled = segments.customer_segments(spark, source)
+    assert_same_table(labelled, segments.customer_segments(spark, source))
     assert_good_clusters(labelled.toPandas(), PERSON, "model1_cluster", 4)
     counts = """SELECT annual_income, spending_score, model2_cluster AS cluster_id, count(*) AS n_customers
         FROM labelled WHERE cluster_id IS NOT NULL GROUP BY ALL"""
-    points = segments.segment_scatter_points(spark, larger_sample)
+    points = segments.segment_scatter_points(spark, source)
     assert_same_table(points, run_sql(counts, labelled=labelled.toArrow()))
 
 
@@ -184,15 +186,17 @@ def test_home_clusters_per_county(spark, request, tables):
         assert_good_clusters(county, scaled, "cluster_id", 3)
 
 
-def test_chosen_cluster_count_lies_at_the_bend_and_its_model_can_be_applied(spark, sample, tmp_path):
-    result = segments.choose_cluster_count(spark, sample, output=str(tmp_path)).toPandas()
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_chosen_cluster_count_lies_at_the_bend_and_its_model_can_be_applied(spark, request, tmp_path, tables):
+    source = request.getfixturevalue(tables)
+    result = segments.choose_cluster_count(spark, source, output=str(tmp_path)).toPandas()
     curve = result.drop_duplicates("k").set_index("k").inertia.sort_index()
     chosen = result[result.is_chosen]
     assert curve.index.tolist() == list(range(2, 12))
     assert set(chosen.k) == {len(chosen)} == {(np.geomspace(curve[2], curve[11], 10) / curve).idxmax()}
-    points = complete_points(read(sample, CUSTOMERS), MEASURES)
+    points = complete_points(read(source, CUSTOMERS), MEASURES)
     assert_figures_follow_from_centres(chosen, points, MEASURES, "cluster_inertia")
-    applied = segments.stored_centre_inertia(spark, sample, centres=f"{tmp_path}/segment_centres").toPandas()
+    applied = segments.stored_centre_inertia(spark, source, centres=f"{tmp_path}/segment_centres").toPandas()
     assert applied.total_inertia.tolist() == pytest.approx([curve[len(chosen)]] * len(chosen))
 
 

@@ -112,9 +112,9 @@ def test_a_restart_reuses_the_stored_fences(spark, awkward, tmp_path):
     assert_same_table(feed.stored("error_outliers"), run_sql(final_tables_sql.ERROR_OUTLIERS, awkward))
 
 
-@pytest.mark.parametrize("decay", [1.0, 0.5, 0.0])
-def test_adapted_centres_are_decayed_means_of_their_customers(spark, sample, tmp_path, monkeypatch, decay):
-    feed = Feed(spark, sample, CUSTOMERS, tmp_path)
+@pytest.mark.parametrize("tables, decay", [("sample", 1.0), ("sample", 0.5), ("sample", 0.0), ("awkward", 1.0)])
+def test_adapted_centres_are_decayed_means_of_their_customers(spark, request, tmp_path, monkeypatch, tables, decay):
+    feed = Feed(spark, request.getfixturevalue(tables), CUSTOMERS, tmp_path)
     start = np.array(STORED_SEGMENTS.centres)
     centres, weights = start.copy(), np.zeros(len(start))
     batches = [complete_points(rows.to_pandas(), STORED_SEGMENTS.features) for rows in feed.files]
