@@ -88,7 +88,7 @@ def _twins(on: Sequence[str]) -> dict[str, str]:
 
 def _require_same_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
     """Equal values of different types hash differently, and would silently fail to meet."""
-    if any(left.schema[name].dataType != right.schema[name].dataType for name in on):
+    if any(dict(left.dtypes)[name] != dict(right.dtypes)[name] for name in on):
         raise ValueError(f"The key columns {list(on)} must have the same types in both tables")
 
 

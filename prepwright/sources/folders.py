@@ -27,6 +27,10 @@ class Folder:
         """The bytes held by an entry and everything below it."""
         return self._files.getContentSummary(self._path_class(self._root, name)).getLength()
 
+    def remove(self) -> None:
+        """Remove this folder now. Only for folders that the application made."""
+        self._files.delete(self._root, True)
+
     def remove_at_exit(self) -> None:
         """Remove this folder when the application ends. Only for folders that the application made."""
         self._files.deleteOnExit(self._root)

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from prepwright.sources.folders import Folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -39,12 +41,44 @@ def checkpointed(df: DataFrame) -> DataFrame:
     Unlike ``DataFrame.checkpoint`` the copy is Parquet, so later scans read only the columns they
     need and Spark knows its true size. The copy lasts as long as the application.
     """
-    path = new_folder(df.sparkSession, "step")
+    return _written(df, new_folder(df.sparkSession, "step"))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path, mode="errorifexists")
     Folder(df.sparkSession, path).remove_at_exit()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """A ``with`` block for a chain of large steps, which gives their disk space back early.
+
+    Inside it Spark drops a step's shuffle files as soon as the step is done. Tables made with
+    ``table`` are removed when the block ends, so a result that outlives it must be ``checkpointed``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP)
+        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        return self
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """Like ``checkpointed``, for as long as the block lasts."""
+        path = new_folder(self._spark, "step")
+        written = _written(df, path)
+        self._paths.append(path)
+        return written
+
+    def __exit__(self, *_: object) -> None:
+        self._spark.conf.set(SHUFFLE_CLEANUP, self._cleanup_before)
+        for path in self._paths:
+            Folder(self._spark, path).remove()
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A small table of fitted values as part of the plan; scanning it starts no Python worker."""
     fields = StructType.fromDDL(schema)
