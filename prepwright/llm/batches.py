@@ -53,11 +53,13 @@ def map_groups(df: DataFrame, by: Sequence[str], compute: Callable[[pa.RecordBat
     return df.groupBy(*by).applyInArrow(task, schema)
 
 
-def per_text(compute: Callable[..., pa.Array], data_type: str, text: Column, *others: Column) -> Column:
+def per_text(
+    compute: Callable[..., pa.Array], data_type: str, text: Column, *others: Column, slice_bytes: int = SLICE_BYTES
+) -> Column:
     """A column with one value per row, computed from slices of ``text`` and any other columns."""
 
     def task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for rows in slices(batches):
+        for rows in slices(batches, slice_bytes):
             yield compute(*rows.flatten())
 
     fields = [text.alias("text"), *(other.alias(f"other_{number}") for number, other in enumerate(others))]

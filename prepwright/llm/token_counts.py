@@ -12,7 +12,8 @@ import json
 import re
 import unicodedata
 from array import array
-from itertools import pairwise
+from collections.abc import Callable
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -29,8 +30,11 @@ from prepwright.llm.frames import whole_text
 from prepwright.llm.words import Words
 
 # A task forgets the words and token pairs it has worked out once it holds this many. Results do not change.
-MAX_REMEMBERED = 500_000
-NO_MERGE = -1
+MAX_REMEMBERED = 340_000
+SLICE_BYTES = 2**22
+NO_MERGE = 0
+# The characters before the first combining accent. Each is normalised on its own, whatever its neighbours.
+SIMPLE_CHARACTERS = [chr(code) for code in range(0x300)]
 
 
 def with_prefix_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -42,7 +46,8 @@ def with_prefix_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     Null and empty texts get an empty array. Rows are independent, and other columns pass through.
     """
     counter = PrefixCounter(Path(tokenizer_file).read_text(encoding="utf-8"))
-    return docs.withColumn("prefix_tokens", per_text(counter.tables, "array<int>", whole_text()))
+    tables = per_text(counter.tables, "array<int>", whole_text(), slice_bytes=SLICE_BYTES)
+    return docs.withColumn("prefix_tokens", tables)
 
 
 def tokens_in_prefix(n_chars: Column | int) -> Column:
@@ -69,6 +74,19 @@ def truncated_to(budget: Column | int) -> Column:
     return F.left(whole_text(), chars_within(budget))
 
 
+class Memo[Key, Value](dict[Key, Value]):
+    """The results of a function, computed when they are first looked up."""
+
+    def __init__(self, compute: Callable[[Key], Value]):
+        self._compute = compute
+
+    def __missing__(self, key: Key) -> Value:
+        if len(self) >= MAX_REMEMBERED:
+            self.clear()
+        value = self[key] = self._compute(key)
+        return value
+
+
 class Merges:
     """A BPE merge list. Tokens are numbered in the order they come to be: symbols first, then merges by rank."""
 
@@ -84,31 +102,27 @@ class Merges:
         self._right_part = {token: right for (_, right), token in self._merged.items()}
         self._lengths = [len(name.removesuffix(word_end)) for name in names]
         self._symbols = {symbol: (number[symbol], number[symbol + word_end]) for symbol in symbols}
-        self._joins: dict[tuple[int, int], int] = {}
+        self._joins = Memo(self._join)
 
     def counts(self, piece: str) -> list[int]:
-        """The token count of each non-empty prefix of ``piece``, were the word to end there."""
+        """The token count of each non-empty prefix of ``piece``, were the word to end there.
+
+        Each new symbol is merged leftwards as far as it goes, once as the end of the word and once as its inside.
+        """
+        joins, lengths = self._joins, self._lengths
         last_tokens, open_counts, closed_counts = [NO_MERGE], [0], []
-        for symbol in piece:
-            inner, final = self._symbols[symbol]
-            closed_counts.append(open_counts[self._grow(final, last_tokens)[1]] + 1)
-            token, start = self._grow(inner, last_tokens)
-            last_tokens.append(token)
+        for end, symbol in enumerate(piece, 1):
+            (inner, final), start = self._symbols[symbol], end - 1
+            while start and (final := joins[last_tokens[start], final]):
+                start = end - lengths[final]
+            closed_counts.append(open_counts[start] + 1)
+            start = end - 1
+            while start and (joined := joins[last_tokens[start], inner]):
+                inner, start = joined, end - lengths[joined]
+            last_tokens.append(inner)
             open_counts.append(open_counts[start] + 1)
         return closed_counts
 
-    def _grow(self, token: int, last_tokens: list[int]) -> tuple[int, int]:
-        """Merge a new last symbol leftwards as far as it goes; return the token and where it starts."""
-        end = len(last_tokens)
-        start = end - 1
-        while start:
-            pair = last_tokens[start], token
-            joined = self._joins.get(pair) or self._join(pair)
-            if joined == NO_MERGE:
-                break
-            token, start = joined, end - self._lengths[joined]
-        return token, start
-
     def _join(self, pair: tuple[int, int]) -> int:
         """The first merge across the border of two tokens, if one comes before the left token is complete."""
         (left, right), joined, absorbed_at = pair, NO_MERGE, len(self._lengths)
@@ -116,7 +130,7 @@ class Merges:
             if self._merged.get((left, right), absorbed_at) < absorbed_at:
                 joined = self._merged[left, right]
             left, absorbed_at = self._right_part.get(left), left
-        return _remember(self._joins, pair, joined)
+        return joined
 
 
 class PrefixCounter:
@@ -132,30 +146,42 @@ class PrefixCounter:
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
         self._specials = re.compile("|".join(map(re.escape, specials)) or "(?!)")
         self._merges = Merges(model)
-        self._known: dict[bytes, bytes] = {}
+        self._pieces = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        forms = {ord(char): self._normalizer.normalize_str(char) for char in SIMPLE_CHARACTERS}
+        self._forms = {code: form for code, form in forms.items() if len(form) == 1 and form not in " '"}
+        self._symbols_of = {form: self._splitter.pre_tokenize_str(form)[0][0] for form in self._forms.values()}
+        self._simple_word = re.compile(f"[{re.escape(''.join(map(chr, self._forms)))}]+")
+        self._word_steps, self._piece_steps = Memo(self._steps_of_word), Memo(self._steps_of_piece)
 
     def tables(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
         distinct = words.spellings().dictionary_encode()
-        known = [self._known.get(word) or self._steps(word) for word in distinct.dictionary.to_pylist()]
-        word_steps = b"".join(np.array(known, object)[numbers(distinct.indices)])
+        known = [self._word_steps[word] for word in distinct.dictionary.to_pylist()]
+        word_steps = pa.array(known, pa.large_binary()).take(distinct.indices).buffers()[2]
         data = np.delete(np.frombuffer(words.data, np.uint8)[: words.text_starts[-1]], words.text_starts - 1)
         in_word = data[data & 0xC0 != 0x80] != ord(" ")
         totals = np.zeros(len(in_word) + 1, np.int32)
-        totals[1:][in_word] = np.frombuffer(word_steps, np.int32)
+        totals[1:][in_word] = np.frombuffer(word_steps, np.int32, np.count_nonzero(in_word))
         np.cumsum(totals, out=totals)
         n_chars = numbers(pc.utf8_length(texts))
         bounds = bounds_of(n_chars)
         return as_lists(totals[1:] - np.repeat(totals[bounds[:-1]], n_chars), bounds)
 
-    def _steps(self, spelling: bytes) -> bytes:
+    def _steps_of_word(self, spelling: bytes) -> bytes:
         """By how much each character of a word changes the count, as packed integers."""
         word, counts = spelling.decode(), [0]
+        if self._simple_word.fullmatch(word) and not self._specials.search(word):
+            return b"".join([self._piece_steps[piece] for piece in self._pieces.findall(word.translate(self._forms))])
         for special in self._specials.finditer(word):
             counts += self._ordinary_counts(word[len(counts) - 1 : special.end() - 1], counts[-1])
             counts.append(counts[special.start()] + 1)
         counts += self._ordinary_counts(word[len(counts) - 1 :], counts[-1])
-        return _remember(self._known, spelling, array("i", [b - a for a, b in pairwise(counts)]).tobytes())
+        return _packed_steps(counts)
+
+    def _steps_of_piece(self, piece: str) -> bytes:
+        symbols = [self._symbols_of[char] for char in piece]
+        counts = [0, *self._merges.counts("".join(symbols))]
+        return _packed_steps(counts if piece.isascii() else [counts[n] for n in accumulate(map(len, symbols), initial=0)])
 
     def _ordinary_counts(self, word: str, before: int) -> list[int]:
         """The count after each character of a word without special tokens."""
@@ -191,8 +217,5 @@ class PrefixCounter:
         return counts
 
 
-def _remember[Key, Value](memory: dict[Key, Value], key: Key, value: Value) -> Value:
-    if len(memory) >= MAX_REMEMBERED:
-        memory.clear()
-    memory[key] = value
-    return value
+def _packed_steps(counts: list[int]) -> bytes:
+    return array("i", [after - before for before, after in pairwise(counts)]).tobytes()
