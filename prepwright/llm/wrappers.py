@@ -8,7 +8,7 @@ template. Slots whose text varies are content, and the article is where that con
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from itertools import groupby
 from operator import attrgetter
 
@@ -136,9 +136,8 @@ def main_texts(trees: Sequence[Tree]) -> list[str]:
         page.strip_furniture(page.n_chars)
         wrapper.absorb([page], tree_match(wrapper, page)[1])
     # Copies of one article must not make it look like template, so each article votes once in a slot.
-    votes: dict[tuple[str, Slot], set[str]] = {}
-    for page in pages:
-        article = _article_identity(page)
+    votes: dict[tuple[int, Slot], set[str]] = {}
+    for page, article in zip(pages, map(hash, _article_names(pages))):
         for block in page.blocks():
             votes.setdefault((article, block.slot), set()).add(block.text)
     for (_, slot), texts in votes.items():
@@ -149,16 +148,20 @@ def main_texts(trees: Sequence[Tree]) -> list[str]:
     return ["\n".join(_article_blocks(page)) for page in pages]
 
 
-def _article_identity(page: Node) -> str:
-    """The page's headlines, or all its text if it has none."""
+def _headlines(node: Node, in_article: bool = False) -> Iterator[tuple[str, bool]]:
+    for child in node.children:
+        if child.has_headline and child.tag == "h1":
+            yield from ((block.text, in_article) for block in child.blocks())
+        elif child.has_headline:
+            yield from _headlines(child, in_article or child.tag == "article")
 
-    def headlines(node: Node) -> Iterator[Node]:
-        for child in node.children:
-            if child.has_headline:
-                yield from child.blocks() if child.tag == "h1" else headlines(child)
 
-    longest = max((block.text for block in page.blocks()), key=len, default="")
-    return "\n".join([longest, *(block.text for block in (headlines(page) if page.has_headline else page.blocks()))])
+def _article_names(pages: Sequence[Node]) -> list[Hashable]:
+    """Pages with one headline are copies, unless it stands outside the article on most pages, as a site's name does."""
+    headlines = [tuple(_headlines(page)) for page in pages]
+    n_pages = Counter(headlines)
+    names = {h for h in n_pages if h and (2 * n_pages[h] <= len(pages) or any(in_article for _, in_article in h))}
+    return [h if h in names else tuple(block.text for block in page.blocks()) for page, h in zip(pages, headlines)]
 
 
 def _is_content(block: Node) -> bool:
@@ -189,13 +192,15 @@ def _article_parts(node: Node) -> list[Node]:
         if headed in marked or not marked and contents[headed] >= HEADLINED_SHARE * total:
             body = headed
     is_named = bool(body.label[1]) or body.tag == "section"
-    sections = [child for child in contents if child is body or is_named and child.label == body.label]
-    if body.tag not in CONTAINERS or not (marked or body is headed or contents[body] >= DOMINANT_SHARE * total):
+    sections = {child for child in contents if child is body or is_named and child.label == body.label}
+    is_dominant = sum(contents[child] for child in contents if child in sections) >= DOMINANT_SHARE * total
+    if body.tag not in CONTAINERS or not (marked or body is headed or is_dominant):
         return [node]
     if headed in (None, body) and len(sections) == 1:
         return _article_parts(body)
-    prose = [child for child in contents if child in sections or child is headed or child.tag == "p"]
-    return node.children[node.children.index(prose[0]) : node.children.index(prose[-1]) + 1]
+    places = [at for at, child in enumerate(node.children) if child in sections or child is headed or child.tag == "p"]
+    span = node.children[places[0] : places[-1] + 1]
+    return [child for child in span if child.tag != "div" or child.label == body.label or child is headed]
 
 
 def _article_blocks(page: Node) -> list[str]:
