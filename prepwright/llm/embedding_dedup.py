@@ -94,7 +94,7 @@ class _Pivots:
                 pivots = self.by_group.get(group, _unit_vectors(rows["embedding"][:1]))
                 step = max(COSINES_AT_ONCE // len(pivots), 1)
                 for some in (rows.slice(start, step) for start in range(0, len(rows), step)):
-                    home, visits = _cells_of(_unit_vectors(some["embedding"]), pivots, radius)
+                    home, visits = cells_of(_unit_vectors(some["embedding"]), pivots, radius)
                     cells = as_lists(np.nonzero(visits)[1], bounds_of(visits.sum(axis=1)))
                     yield some.append_column("home", pa.array(home)).append_column("cells", cells)
 
@@ -118,7 +118,7 @@ def _unit_vectors(embeddings: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _cells_of(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+def cells_of(points: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest pivot, and a mask of the cells that it must go to."""
     distances = np.sqrt(np.maximum(2 - 2 * points @ pivots.T, 0))
     home, cells = distances.argmin(axis=1, keepdims=True), np.arange(len(pivots))
