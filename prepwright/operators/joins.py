@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -10,26 +12,29 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prepwright.functions.sizes import fixed_row_bytes, row_bytes
 from prepwright.functions.sql_text import all_quoted, listed, quoted
-from prepwright.operators.columns import require_present
+from prepwright.operators.columns import keep_columns, rename_columns, require_present
 from prepwright.session import in_parallel, shuffle_partitions
-from prepwright.sources.scratch import checkpointed
+from prepwright.sources.scratch import checkpointed, checkpointed_by
 
 JoinType = Literal["inner", "left"]
 
 MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_BYTES = 64 * 2**20
+# A result that Spark estimates above this is written before it is measured, so that it is computed only once.
+COSTLY_RESULT_BYTES = 2**30
 
-# A key is hot if a sample of this share of the rows suggests that it has this many of them.
+# Key frequencies are estimated from this share of the rows. Fewer rows than the other two are not worth splitting.
 HOT_KEY_SAMPLE = 0.005
-HOT_KEY_ROWS = 2_000
-MAX_HOT_KEYS = 2_000
-MIN_ROWS_PER_SALT = 250
+MIN_HOT_KEY_ROWS = 2_000
+MIN_ROWS_PER_PART = 1_000
+PARTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent keys of a table: each one's hash, with the number of parts to split it into.
+    """The keys that would overfill a task: each one's hash, with the number of parts to split it into.
 
     They steer the plan, never the result.
     """
@@ -38,22 +43,41 @@ class HotKeys:
 
     @classmethod
     def find(cls, df: DataFrame, key: Sequence[str]) -> HotKeys:
-        """Estimate key frequencies from a sample. A key left out holds under 1/MAX_HOT_KEYS of it."""
+        """A key is hot if it fills a shuffle partition, or a quarter of one and twice what the average key does.
+
+        So there are at most four hot keys per partition, and none is left out.
+        """
+        n_tasks = shuffle_partitions(df.sparkSession)
         sample = df.selectExpr(f"xxhash64({listed(key)}) AS key_hash").sample(HOT_KEY_SAMPLE, seed=0)
-        estimates = sample.groupBy("key_hash").agg(F.expr(f"bigint(count(*) / {HOT_KEY_SAMPLE}D) AS n_rows"))
-        frequent = estimates.where(f"n_rows >= {HOT_KEY_ROWS}").orderBy(F.desc("n_rows")).take(MAX_HOT_KEYS)
-        most_parts = 4 * shuffle_partitions(df.sparkSession)
-        return cls({key_hash: min(most_parts, n_rows // MIN_ROWS_PER_SALT) for key_hash, n_rows in frequent})
+        estimates = sample.rollup("key_hash").agg(F.expr(f"count(*) / {HOT_KEY_SAMPLE}D AS n_rows"))
+        frequent = dict(estimates.orderBy(F.desc("n_rows")).take(2 * PARTS_PER_TASK * n_tasks + 1))
+        n_rows = frequent.pop(None, 0)
+        least_rows = max(MIN_HOT_KEY_ROWS, n_rows / max(n_tasks, len(frequent) / 2))
+        rows_per_part = max(MIN_ROWS_PER_PART, n_rows / n_tasks / PARTS_PER_TASK)
+        return cls({key: 2 ** math.ceil(math.log2(n / rows_per_part)) for key, n in frequent.items() if n >= least_rows})
 
     def matches(self, key: Sequence[str]) -> str:
         """SQL that is true for the rows of a hot key."""
         hashes = ", ".join(f"{key_hash}L" for key_hash in self.parts)
         return f"(xxhash64({listed(key)}) IN ({hashes}))" if hashes else "false"
 
-    def parts_of(self, key: Sequence[str]) -> str:
-        """SQL for the number of parts of a hot key's row."""
-        entries = ", ".join(f"{key_hash}L, {parts}" for key_hash, parts in self.parts.items())
-        return f"map({entries})[xxhash64({listed(key)})]"
+    def deal(self, facts: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add ``_salt``, which puts each row in one part of its key."""
+        # The partition number separates identical rows. Unlike rand(), it is the same when a task is retried.
+        salt = f"pmod(hash(spark_partition_id(), {listed(facts.columns)}), {self._parts_of(key)})"
+        return facts.selectExpr("*", f"IF({self.matches(key)}, {salt}, 0) AS _salt")
+
+    def repeat(self, other: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add ``_salt``, repeating each row for all parts of its key."""
+        salts = f"IF({self.matches(key)}, sequence(0, {self._parts_of(key)} - 1), array(0))"
+        return other.selectExpr("*", f"explode({salts}) AS _salt")
+
+    def _parts_of(self, key: Sequence[str]) -> str:
+        """Numbers of parts are powers of two, so this takes a few set lookups however many keys are hot."""
+        alike = defaultdict(dict)
+        for key_hash, parts in self.parts.items():
+            alike[parts][key_hash] = parts
+        return f"CASE {' '.join(f'WHEN {HotKeys(keys).matches(key)} THEN {n}' for n, keys in alike.items())} END"
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType, match_nulls: bool) -> DataFrame:
@@ -95,27 +119,45 @@ def _require_same_types(left: DataFrame, right: DataFrame, on: Sequence[str]) ->
 def salted_join(
     facts: DataFrame,
     other: DataFrame,
-    on: Sequence[str],
+    on: Sequence[str] | Mapping[str, str],
     how: JoinType = "inner",
     hot: HotKeys | None = None,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Join two large tables on key columns of equal names and types.
+    """Join two large tables on key columns of equal types, keeping the key under its names in ``facts``.
 
-    The rows of each hot key in ``facts`` are dealt over many shuffle partitions, and only their
-    partners in ``other`` are repeated to meet them. A key that is hot in ``other`` instead is split by
-    Spark's adaptive skew join.
+    ``on`` lists the columns, or maps those of ``facts`` to their names in ``other``. The rows of each
+    hot key in ``facts`` are dealt over many shuffle partitions, and only their partners in ``other``
+    are repeated to meet them. A key that is hot in ``other`` instead is split by Spark's adaptive skew join.
     """
+    if isinstance(on, Mapping):
+        other, on = rename_columns(other, {theirs: ours for ours, theirs in on.items()}), list(on)
     _require_same_types(facts, other, on)
     hot = hot or HotKeys.find(facts, on)
     if not hot.parts:
         return _join(facts, other, on, how, match_nulls)
-    is_hot, parts = hot.matches(on), hot.parts_of(on)
-    # The partition number separates identical rows. Unlike rand(), it is the same when a task is retried.
-    salt = f"pmod(hash(spark_partition_id(), {listed(facts.columns)}), {parts})"
-    dealt = facts.selectExpr("*", f"IF({is_hot}, {salt}, 0) AS _salt")
-    repeated = other.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {parts} - 1), array(0))) AS _salt")
-    return _join(dealt, repeated, [*on, "_salt"], how, match_nulls).drop("_salt")
+    return _join(hot.deal(facts, on), hot.repeat(other, on), [*on, "_salt"], how, match_nulls).drop("_salt")
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A large table shuffled by its key once, so that batch after batch can join it without moving it again."""
+
+    rows: DataFrame
+    key: Sequence[str]
+
+    @classmethod
+    def of(cls, df: DataFrame, key: Sequence[str]) -> KeyedTable:
+        return cls(checkpointed_by(df, key), key)
+
+    def join(self, batch: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        """The inner join. Only the batch moves, and with its hot keys the few rows that they meet."""
+        hot = hot or HotKeys.find(batch, self.key)
+        is_hot = hot.matches(self.key)
+        joined = _join(batch.where(f"NOT {is_hot}"), self.rows, self.key, "inner", match_nulls=False)
+        if not hot.parts:
+            return joined
+        return joined.union(salted_join(batch.where(is_hot), self.rows.where(is_hot), self.key, hot=hot))
 
 
 @dataclass(frozen=True)
@@ -127,16 +169,32 @@ class SideTable:
 
     @classmethod
     def of(cls, df: DataFrame) -> SideTable:
-        """Compute ``df`` now. A result small enough to broadcast is held in memory, a larger one is written."""
-        head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
-            return cls(df.sparkSession.createDataFrame(head, df.schema), is_small=True)
-        return cls(checkpointed(df), is_small=False)
+        """Compute ``df`` now. A few narrow rows are held in memory; any other result is written and measured there.
+
+        Executors blank out wide rows before sending any, so no more than MAX_BROADCAST_BYTES are ever collected.
+        """
+        if df._jdf.queryExecution().analyzed().stats().sizeInBytes() <= COSTLY_RESULT_BYTES:
+            is_narrow = f"{row_bytes(df.schema)} <= {MAX_BROADCAST_BYTES // MAX_BROADCAST_ROWS}"
+            schema = df.schema.toNullable()
+            sent = df.select(F.expr(f"IF({is_narrow}, struct(*), NULL)").cast(schema).alias("row"))
+            head = sent.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+            if head.num_rows <= MAX_BROADCAST_ROWS and not head["row"].null_count:
+                return cls(df.sparkSession.createDataFrame(head.flatten().rename_columns(df.columns), schema), True)
+        written = checkpointed(df)
+        n_rows, n_bytes = written.selectExpr("count(*)", f"coalesce(sum({row_bytes(df.schema)}), 0)").first()
+        return cls(written, is_small=n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES)
 
     @classmethod
-    def counted(cls, df: DataFrame, n_rows: int) -> SideTable:
-        """Wrap a narrow table that is known to have at most ``n_rows`` rows, without computing it."""
-        return cls(df, is_small=n_rows <= MAX_BROADCAST_ROWS)
+    def counted(cls, df: DataFrame, n_rows: int, varying_bytes: int | None = None) -> SideTable:
+        """Wrap a table of at most ``n_rows`` rows without computing it, if that bounds its size.
+
+        It does when all columns have a fixed width, or the others hold at most ``varying_bytes`` per row.
+        """
+        width, is_fixed = fixed_row_bytes(df.schema)
+        if not is_fixed and varying_bytes is None:
+            return cls.of(df)
+        n_bytes = n_rows * (width + (varying_bytes or 0))
+        return cls(df, is_small=n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES)
 
     def attach_to(
         self,
@@ -162,10 +220,11 @@ def combine_groups(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
     return _join(left, right, on, "left", match_nulls=True)
 
 
-def lookup_join(df: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+def lookup_join(df: DataFrame, lookups: Mapping[str, DataFrame | SideTable]) -> DataFrame:
     """Decode each code column through its lookup table. Null and unknown codes get nulls."""
-    checked = in_parallel(df.sparkSession, *(partial(SideTable.of, lookup) for lookup in lookups.values()))
-    for code, lookup in zip(lookups, checked):
+    unchecked = {code: partial(SideTable.of, table) for code, table in lookups.items() if isinstance(table, DataFrame)}
+    checked = {**lookups, **dict(zip(unchecked, in_parallel(df.sparkSession, *unchecked.values())))}
+    for code, lookup in checked.items():
         df = lookup.attach_to(df, [code], match_nulls=False)
     return df
 
@@ -178,10 +237,29 @@ def latest_per_key(df: DataFrame, key: Sequence[str], at: str, hot: HotKeys | No
     """
     rows = require_present(df, [*key, at])
     hot = hot or HotKeys.find(rows, key)
-    rank = f"rank() OVER (PARTITION BY {listed(key)} ORDER BY {quoted(at)} DESC) AS _rank"
-    ordinary = rows.where(f"NOT {hot.matches(key)}").selectExpr("*", rank).where("_rank = 1").drop("_rank")
+    ordinary = _latest_in_window(rows.where(f"NOT {hot.matches(key)}"), key, at)
     if not hot.parts:
         return ordinary
-    busy = rows.where(hot.matches(key))
-    maxima = busy.groupBy(*all_quoted(key)).agg(F.max(quoted(at)).alias(at))
-    return ordinary.union(SideTable.counted(maxima, len(hot.parts)).attach_to(busy, [*key, at], "inner"))
+    return ordinary.union(_without_superseded_hot_rows(rows.where(hot.matches(key)), key, at, hot))
+
+
+def join_latest(facts: DataFrame, other: DataFrame, key: Sequence[str], at: str, hot: HotKeys | None = None) -> DataFrame:
+    """The inner join of ``latest_per_key(facts)`` with ``other``. The window and the join share one shuffle."""
+    _require_same_types(facts, other, key)
+    rows = require_present(facts, [*key, at])
+    hot = hot or HotKeys.find(rows, key)
+    if hot.parts:
+        rows = hot.deal(_without_superseded_hot_rows(rows, key, at, hot), key)
+        other, key = hot.repeat(other, key), [*key, "_salt"]
+    return _join(_latest_in_window(rows, key, at), other, key, "inner", match_nulls=False).drop("_salt")
+
+
+def _latest_in_window(rows: DataFrame, key: Sequence[str], at: str) -> DataFrame:
+    rank = f"rank() OVER (PARTITION BY {listed(key)} ORDER BY {quoted(at)} DESC) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
+
+
+def _without_superseded_hot_rows(rows: DataFrame, key: Sequence[str], at: str, hot: HotKeys) -> DataFrame:
+    maxima = rows.where(hot.matches(key)).groupBy(*all_quoted(key)).agg(F.max(quoted(at)).alias("_newest"))
+    beside = SideTable.counted(maxima, len(hot.parts)).attach_to(rows, key, match_nulls=False)
+    return keep_columns(beside.where(f"_newest IS NULL OR _newest = {quoted(at)}"), rows.columns)

@@ -78,7 +78,7 @@ def summarise(df: DataFrame, labels: Sequence[str], fence_factor: float = FENCE_
     columns = _column_report(data, n_rows, numbers.unionByName(others, allowMissingColumns=True))
     fences = keep_columns(numbers.where("lower_fence IS NOT NULL"), [*COLUMN, *FENCES])
     continuous = sorted(row.column_name for row in fences.collect())
-    outliers = Fences(SideTable.counted(fences, len(continuous)), continuous).values_beyond(df, labels)
+    outliers = Fences(SideTable.of(fences), continuous).values_beyond(df, labels)
     return Summary(columns, columns_by_missing_count(columns), by_row, outliers)
 
 
@@ -110,7 +110,7 @@ def _column_report(data: DataFrame, n_rows: int, statistics: DataFrame) -> DataF
     shape = [(name, number, data_type, n_rows, width) for number, (name, data_type) in enumerate(data.dtypes, start=1)]
     schema = "column_name string, column_no int, data_type string, n_rows bigint, n_columns int"
     columns = local_table(data.sparkSession, shape, schema)
-    report = SideTable.counted(statistics, width).attach_to(columns, COLUMN).fillna(0, ["n_present", "n_distinct"])
+    report = SideTable.of(statistics).attach_to(columns, COLUMN).fillna(0, ["n_present", "n_distinct"])
     return report.selectExpr(
         *columns.columns,
         "n_present",

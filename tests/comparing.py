@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from prepwright.sources.catalog import COLUMNS
-
 RELATIVE_TOLERANCE = 1e-9
 # A tail probability magnifies the last digits of its statistic.
 P_VALUE_TOLERANCE = 1e-6
@@ -20,8 +19,9 @@ ABSOLUTE_TOLERANCE = 1e-13
 
 def run_sql(sql: str, source: str | None = None, **tables: pa.Table) -> pa.Table:
     with duckdb.connect() as database:
-        for name in COLUMNS if source else ():
-            database.execute(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
+        for path in Path(source).glob("*.parquet") if source else ():
+            if path.stem in sql:
+                database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         for name, table in tables.items():
             database.register(name, table)
         return database.sql(sql).to_arrow_table()

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from prepwright.operators import joins
-from prepwright.operators.joins import HotKeys, SideTable, latest_per_key, lookup_join, salted_join
+from prepwright.operators.joins import HotKeys, KeyedTable, SideTable, join_latest, latest_per_key, lookup_join, salted_join
 from prepwright.sources.scratch import local_table
 from tests.comparing import assert_same_table, run_sql
-from tests.watching import largest_task_share, physical_plan
+from tests.watching import largest_task_share, physical_plan, shuffled_columns
 
 N_ROWS = 90_000
 
@@ -49,6 +49,50 @@ def test_only_frequent_keys_are_hot(facts):
     assert {row.k for row in facts.where(hot.matches(["k"])).select("k").distinct().collect()} == {7, None}
 
 
+@pytest.mark.parametrize("n_keys", [20, 4_000])
+def test_even_keys_are_not_hot_but_one_with_a_tenth_of_the_rows_is(spark, n_keys):
+    rows = spark.range(12_000_000)
+    assert HotKeys.find(rows.selectExpr(f"id % {n_keys} AS k"), ["k"]).parts == {}
+    skewed = rows.selectExpr(f"IF(id < 1200000, -1, id % {n_keys}) AS k")
+    assert list(HotKeys.find(skewed, ["k"]).parts.values()) == [4]
+
+
+def test_a_join_on_two_keys_whose_names_differ(as_if_large, facts):
+    other = as_if_large.range(9000).selectExpr("id DIV 2 AS code", "id % 3 AS since", "id AS y")
+    joined = salted_join(facts, other, {"k": "code", "day": "since"})
+    assert_same_table(joined, facts.join(other, F.expr("k = code AND day = since")).drop("code", "since"))
+    assert largest_task_share(joined) < 0.3
+
+
+def test_latest_rows_are_joined_in_the_shuffle_that_finds_them(as_if_large, facts):
+    other = as_if_large.range(6000).selectExpr("id % 4000 AS k", "id AS y")
+    joined = join_latest(facts, other, ["k"], "day")
+    assert sum("x" in columns for columns in shuffled_columns(joined)) == 1
+    assert_same_table(joined, latest_per_key(facts, ["k"], "day").join(other, "k"))
+    assert largest_task_share(joined) < 0.25
+
+
+def test_a_keyed_table_stays_in_place_while_batches_join_it(as_if_large, facts):
+    other = as_if_large.range(6000).selectExpr("id % 4000 AS k", "id AS y")
+    keyed = KeyedTable.of(other, ["k"])
+    assert shuffled_columns(keyed.join(facts.where("k != 7"))) == [{"k", "day", "x"}]
+    assert_same_table(keyed.join(facts), facts.join(other, "k"))
+    assert largest_task_share(keyed.join(facts)) < 0.25
+
+
+@pytest.mark.parametrize("payload", ["repeat('x', 5000)", "sequence(1, 700)", "map(1, struct(array(repeat('x', 5000))))"])
+def test_a_table_over_the_byte_limit_is_never_collected(as_if_large, facts, monkeypatch, payload):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1000)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100_000)
+    collected, to_arrow = [], type(facts).toArrow
+    monkeypatch.setattr(type(facts), "toArrow", lambda df: collected.append(to_arrow(df)) or collected[-1])
+    wide = as_if_large.range(100).selectExpr("id AS k", f"{payload} AS payload")
+    for table in (SideTable.of(wide), SideTable.counted(wide, 100), SideTable.counted(wide, 100, varying_bytes=6000)):
+        assert "Broadcast" not in physical_plan(table.attach_to(facts, ["k"]))
+    assert max(rows.nbytes for rows in collected) < 10_000
+    assert SideTable.of(wide.where("k < 10")).is_small
+
+
 def test_latest_rows_keep_all_ties_and_leave_the_hot_key_spread(facts):
     latest = latest_per_key(facts, ["k"], "day")
     ties = "FROM facts WHERE k IS NOT NULL QUALIFY day = max(day) OVER (PARTITION BY k)"

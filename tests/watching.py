@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 import uuid
 from collections import Counter
 from collections.abc import Callable
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,6 +20,22 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """For each shuffle in the plan, the names of the columns that it moves."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", physical_plan(df), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def scratch_written_by(spark: SparkSession, action: Callable[[], object]) -> Counter[tuple[str, ...]]:
+    """The number of intermediate rows that the action writes, by their columns."""
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, written = set(folder.glob("*/step-*/*.parquet")), Counter()
+    action()
+    for path in set(folder.glob("*/step-*/*.parquet")) - before:
+        written[tuple(pq.read_schema(path).names)] += pq.read_metadata(path).num_rows
+    return written
+
+
 def largest_task_share(df: DataFrame) -> float:
     """The share of the result's rows that its busiest last task produces."""
     tasks = df.selectExpr("*", "spark_partition_id() AS _produced_by").toArrow()["_produced_by"].to_pylist()
