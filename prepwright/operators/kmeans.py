@@ -2,7 +2,8 @@
 
 An elbow curve, a set of restarts or a model per group would each be a separate MLlib fit, and MLlib
 cannot start from given centres. Here every pass is one aggregation that assigns each distinct point
-under every unfinished model and returns only per-cluster sums.
+under every unfinished model and returns only per-cluster sums. Every try of a fit is such a model,
+and the one with the lowest inertia over all points wins.
 """
 
 from __future__ import annotations
@@ -18,22 +19,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepwright.functions.distance import with_nearest_centre
-from prepwright.functions.sql_text import all_quoted, constant, expressions, listed, quoted
+from prepwright.functions.labels import recode
+from prepwright.functions.sql_text import all_quoted, constant, double, expressions, listed, quoted, total
 from prepwright.operators.columns import require_present
 from prepwright.operators.joins import SideTable
 from prepwright.operators.sampling import SEED
-from prepwright.operators.seeding import STARTS_SCHEMA, starting_centres
+from prepwright.operators.seeding import ROUNDS, STARTS_SCHEMA, starting_centres
 from prepwright.sources.scratch import checkpointed, local_table
 
-TRIES = 10
 MAX_PASSES = 300
-# A fit ends with the pass whose moves lower the inertia by less than this share of it.
-TOLERANCE = 5e-4
-MAX_GROUPS_AT_ONCE = 20_000
+MAX_GROUPS_AT_ONCE = 2_000
 
 Centres = dict[tuple[str, int], np.ndarray]
 
 
+@dataclass(frozen=True)
+class Effort:
+    """How hard a fit searches.
+
+    Each of ``tries`` starts, drawn in ``seeding_rounds`` passes, is moved until a pass lowers its
+    inertia by less than the share ``tolerance``, or for ``max_passes`` passes.
+    """
+
+    tries: int = 10
+    tolerance: float = 1e-4
+    max_passes: int = MAX_PASSES
+    seeding_rounds: int = ROUNDS
+
+    def __post_init__(self) -> None:
+        if self.tries < 1 or self.seeding_rounds < 1 or self.tolerance < 0:
+            raise ValueError(f"A fit needs a try, a seeding round and a tolerance that is not negative: {self}")
+
+
 @dataclass(frozen=True)
 class KMeansModel:
     """Cluster centres over named features. A cluster's number is the place of its centre."""
@@ -96,22 +113,36 @@ class Points:
     def axes(self) -> list[str]:
         return [f"x{i}" for i in range(len(self.features))]
 
-    def fit(self, sizes: Sequence[int], seed: int = SEED, tries: int = TRIES) -> list[KMeansModel]:
+    def fit(self, sizes: Sequence[int], seed: int = SEED, effort: Effort = Effort()) -> list[KMeansModel]:
         """Fit one model for each cluster count in ``sizes``, each from its own random starts.
 
         Clusters are numbered in the order of their centres. Without points a model has no centres.
         """
-        fitted = self.fit_groups(sizes, seed, tries)
+        fitted = self.fit_groups(sizes, seed, effort)
         by_number = {number: sorted(centres.tolist()) for (_, number), centres in fitted.items()}
         return [KMeansModel.of(self.features, by_number.get(number, [])) for number in range(len(sizes))]
 
-    def fit_groups(self, sizes: Sequence[int], seed: int = SEED, tries: int = TRIES) -> Centres:
-        """The fitted centres for each group and place in ``sizes``."""
-        if not sizes or min(sizes) < 1 or tries < 1:
-            raise ValueError("A fit needs at least one model, one cluster and one try")
-        starts = starting_centres(self.rows, self.axes, sizes, tries, seed).collect()
-        centres = {(start.group, start.model_no): np.array(start.centres) for start in starts}
-        return self._converge(centres, TOLERANCE, MAX_PASSES)
+    def fit_groups(self, sizes: Sequence[int], seed: int = SEED, effort: Effort = Effort()) -> Centres:
+        """For each group and place in ``sizes``, the centres of the try with the lowest inertia."""
+        tries = self.fit_tries(sizes, seed, effort)
+        if len(tries) == len({(group, number // effort.tries) for group, number in tries}):
+            return {(group, number // effort.tries): centres for (group, number), centres in tries.items()}
+        inertias = dict.fromkeys(tries, 0.0)
+        for cluster in self._cluster_sums(tries).collect():
+            inertias[cluster.group, cluster.model_no] += cluster.inertia
+        # At twelve digits, tries that found equally good clusters tie whatever the order of summation.
+        best_last = sorted(tries, key=lambda model: (float(f"{inertias[model]:.11e}"), model), reverse=True)
+        return {(group, number // effort.tries): tries[group, number] for group, number in best_last}
+
+    def fit_tries(self, sizes: Sequence[int], seed: int = SEED, effort: Effort = Effort()) -> Centres:
+        """Every try, converged on all points. Of tries that would start from the same centres, the first runs."""
+        if not sizes or min(sizes) < 1:
+            raise ValueError("A fit needs at least one model and one cluster")
+        starts = starting_centres(self.rows, self.axes, sizes, effort.tries, seed, effort.seeding_rounds)
+        distinct = {}
+        for group, number, centres in sorted(starts.collect()):
+            distinct.setdefault((group, number // effort.tries, str(centres)), ((group, number), np.array(centres)))
+        return self._converge(dict(distinct.values()), effort.tolerance, effort.max_passes)
 
     def refit(self, start: KMeansModel, max_passes: int = MAX_PASSES) -> KMeansModel:
         """Move the given centres until none moves. Clusters keep their numbers; an empty one stays put."""
@@ -122,7 +153,7 @@ class Points:
         """Per model and cluster: its centre, ``n_points``, ``inertia`` and each ``mean_<feature>``."""
         centres = {("", number): np.array(model.centres) for number, model in enumerate(models)}
         clusters = centres_table(self.rows.sparkSession, models)
-        totals = SideTable.counted(self._cluster_sums(centres), sum(len(model.centres) for model in models))
+        totals = SideTable.counted(self._cluster_sums(centres), sum(map(len, centres.values())), 8 * len(self.axes))
         return totals.attach_to(clusters, ["model_no", "cluster_id"]).selectExpr(
             *all_quoted(clusters.columns),
             "coalesce(n_points, 0) AS n_points",
@@ -138,7 +169,8 @@ class Points:
             each_model = F.inline(constant(as_json, "array<struct<model_no: int, centres: array<array<double>>>>"))
             beside = self.rows.select("*", each_model)
         else:
-            table = SideTable.counted(local_table(self.rows.sparkSession, models, STARTS_SCHEMA), len(models))
+            widest = max(len(group.encode()) + 2 * values.nbytes for (group, _), values in centres.items())
+            table = SideTable.counted(local_table(self.rows.sparkSession, models, STARTS_SCHEMA), len(models), widest)
             beside = table.attach_to(self.rows, ["group"], "inner", match_nulls=False)
         most_centres = max(1, *(len(values) for values in centres.values()))
         sums = ", ".join(f"sum(weight * {axis})" for axis in self.axes)
@@ -175,9 +207,11 @@ def _as_points(df: DataFrame, features: Sequence[str], by: Sequence[str], weight
     return df.selectExpr(f"{_group_key(by)} AS group", *coordinates, f"{weight} AS weight")
 
 
-def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = SEED) -> KMeansModel:
+def fit_kmeans(
+    df: DataFrame, features: Sequence[str], k: int, seed: int = SEED, effort: Effort = Effort()
+) -> KMeansModel:
     """Fit ``k`` clusters on the features as they are; scale them first if their units differ."""
-    [model] = Points.of(df, features).fit([k], seed)
+    [model] = Points.of(df, features).fit([k], seed, effort)
     return model
 
 
@@ -202,8 +236,35 @@ def elbow_of(inertias: Mapping[int, float]) -> int:
     return min(sizes, key=lambda k: math.log(inertias[k]) - slope * k)
 
 
+def silhouettes(points: Points, model: KMeansModel) -> DataFrame:
+    """``(cluster_id, n_points, mean_silhouette, overall_silhouette)`` under squared distances (Rousseeuw, 1987).
+
+    A point's mean squared distance to a cluster is its squared distance to that cluster's mean plus
+    the cluster's variance, so two scans do what would otherwise take all pairs. A point alone in its
+    cluster scores 0, and with fewer than two non-empty clusters the scores are null.
+    """
+    spark, clusters = points.rows.sparkSession, points.measure([model]).collect()
+    sizes = local_table(spark, [(row.cluster_id, row.n_points) for row in clusters], "cluster_id int, n_points bigint")
+    own, others = [], []
+    for row in (row for row in clusters if row.n_points):
+        mean = [row[f"mean_{name}"] for name in points.features]
+        variance = max(row.inertia / row.n_points - math.dist(mean, model.centres[row.cluster_id]) ** 2, 0)
+        distance = total([double(variance), *(f"pow({x} - {double(m)}, 2)" for x, m in zip(points.axes, mean))])
+        own.append(f"WHEN {row.cluster_id} THEN try_divide({distance} * {row.n_points}, {row.n_points - 1})")
+        others.append(f"IF(cluster_id = {row.cluster_id}, NULL, {distance})")
+    if len(own) < 2:
+        return sizes.selectExpr("*", "double(NULL) AS mean_silhouette", "double(NULL) AS overall_silhouette")
+    assigned = KMeansModel.of(points.axes, model.centres).transform(points.rows)
+    measured = assigned.selectExpr("*", f"CASE cluster_id {' '.join(own)} END AS a", f"least({', '.join(others)}) AS b")
+    sums = measured.groupBy("cluster_id").agg(F.expr("sum(weight * IF(a IS NULL, 0, (b - a) / greatest(a, b))) AS sum"))
+    by_cluster = dict(sums.collect())
+    overall = sum(by_cluster.values()) / sum(row.n_points for row in clusters)
+    mean_silhouette = (recode("cluster_id", by_cluster) / F.nullifzero("n_points")).alias("mean_silhouette")
+    return sizes.select("*", mean_silhouette, F.lit(overall).alias("overall_silhouette"))
+
+
 def cluster_within_groups(
-    df: DataFrame, features: Sequence[str], k: int, by: Sequence[str], seed: int = SEED
+    df: DataFrame, features: Sequence[str], k: int, by: Sequence[str], seed: int = SEED, effort: Effort = Effort()
 ) -> DataFrame:
     """Add ``cluster_id`` from a model of ``k`` clusters fitted on each group's own rows.
 
@@ -216,10 +277,11 @@ def cluster_within_groups(
     tables = []
     for lot in range(n_lots):
         members = Points(points.rows.where(f"pmod(xxhash64(group), {n_lots}) = {lot}"), points.features)
-        fitted = [(group, sorted(centres.tolist())) for (group, _), centres in members.fit_groups([k], seed).items()]
+        best = members.fit_groups([k], seed, effort)
+        fitted = [(group, sorted(centres.tolist())) for (group, _), centres in best.items()]
         table = local_table(df.sparkSession, fitted, "_group string, _centres array<array<double>>")
         tables.append(table if n_lots == 1 else checkpointed(table))
-    models = SideTable.counted(reduce(DataFrame.union, tables), n_groups)
+    models = SideTable.of(reduce(DataFrame.union, tables))
     beside = models.attach_to(df.selectExpr("*", f"{_group_key(by)} AS _group"), ["_group"], match_nulls=False)
     return with_nearest_centre(beside.drop("_group"), features, "_centres", k, distance=None)
 

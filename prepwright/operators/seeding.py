@@ -1,76 +1,79 @@
-"""Choosing starting centres for k-means.
+"""Choosing starting centres for k-means by k-means|| (Bahmani et al., 2012).
 
-A good start decides both how good the fit is and how few passes over the data it needs. Each group's
-points are reduced to a weighted sample of fixed expected size, a lightweight coreset (Bachem, Lucic
-and Krause, 2018). One task per group and wanted model then tries several greedy k-means++ starts
-(Arthur and Vassilvitskii, 2007) on that sample and keeps the best.
+In each of a few rounds every point competes to become a candidate, with a chance in proportion to its
+weight and to its squared distance from the candidates so far. A last pass weighs each candidate by
+all the points nearest to it. Each try then picks its own centres among the weighted candidates by
+greedy k-means++ (Arthur and Vassilvitskii, 2007). These are only starts: all tries go on to the full data.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from prepwright.functions.sql_text import expressions, total
-from prepwright.operators.joins import SideTable
-
-CORESET_SIZE = 3_000
-MAX_SETTLING_STEPS = 50
-SETTLED_GAIN = 1e-4
+ROUNDS = 3
+# The candidates that a round draws for each centre of each try.
+OVERSAMPLING = 2
+DISTANCES_AT_ONCE = 2**16
 STARTS_SCHEMA = "group string, model_no int, centres array<array<double>>"
 
-# The task functions travel with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def starting_centres(points: DataFrame, axes: Sequence[str], sizes: Sequence[int], tries: int, seed: int) -> DataFrame:
-    """``(group, model_no, centres)`` for each group of ``points`` and each cluster count in ``sizes``."""
-    tasks = _coreset(points, axes, seed).selectExpr("*", f"explode(sequence(0, {len(sizes) - 1})) AS model_no")
-    choose = partial(_choose_start, axes=list(axes), sizes=list(sizes), tries=tries, seed=seed)
-    spread = tasks.repartition(points.sparkSession.sparkContext.defaultParallelism, "group", "model_no")
-    return spread.groupBy("group", "model_no").applyInArrow(lambda sample: choose(sample), STARTS_SCHEMA)
-
-
-def _coreset(points: DataFrame, axes: Sequence[str], seed: int) -> DataFrame:
-    """Keep heavy and far-off points more often, and weigh each kept point by its inverse chance.
-
-    A third of the chance is spread evenly over the distinct points, so a group with few of them is
-    kept whole.
-    """
-    means = (f"sum(weight * {x}) / sum(weight) AS mean_{x}" for x in axes)
-    # The small surplus covers floating-point error: a scatter that came out too low would swell the sample.
-    scatter = " + ".join(
-        f"sum(weight * {x} * {x}) * (1 + 1e-12) - pow(sum(weight * {x}), 2) / sum(weight)" for x in axes
-    )
-    figures = expressions("count(*) AS n_points", "sum(weight) AS mass", f"{scatter} AS scatter", *means)
-    beside = SideTable.of(points.groupBy("group").agg(*figures)).attach_to(points, ["group"])
-    reach = total([f"pow({x} - mean_{x}, 2)" for x in axes])
-    share = f"(1 / n_points + weight / mass + IF(scatter > 0, weight * {reach} / scatter, 0)) / 3"
-    draw = f"shiftrightunsigned(xxhash64({seed}L, {', '.join(axes)}), 11) / pow(2, 53)"
-    chances = beside.selectExpr("group", *axes, "weight", f"least(1, {CORESET_SIZE} * {share}) AS chance")
-    return chances.where(f"{draw} < chance").selectExpr("group", *axes, "weight / chance AS weight")
-
-
-def _choose_start(sample: pa.Table, axes: list[str], sizes: list[int], tries: int, seed: int) -> pa.Table:
-    sample = sample.sort_by([(axis, "ascending") for axis in axes])
-    points = np.stack([sample[axis].to_numpy() for axis in axes])
-    weights = sample["weight"].to_numpy()
-    model_no = sample["model_no"][0].as_py()
-    k = sizes[model_no]
+
+def starting_centres(
+    points: DataFrame, axes: Sequence[str], sizes: Sequence[int], tries: int, seed: int, rounds: int = ROUNDS
+) -> DataFrame:
+    """``(group, model_no, centres)`` per group and try; the tries for ``sizes[i]`` are numbered from ``i * tries``."""
+    n_drawn = OVERSAMPLING * tries * max(k * sizes.count(k) for k in sizes)
+    candidates: dict[str, list[tuple[float, ...]]] = defaultdict(list)
+    beside = points.withColumn("reach", F.lit(1.0))
+    for number in range(rounds):
+        draw = f"(shiftrightunsigned(xxhash64({seed}L, {number}, {', '.join(axes)}), 11) + 1) / pow(2, 53)"
+        place = f"row_number() OVER (PARTITION BY group ORDER BY -ln({draw}) / (weight * reach)) AS place"
+        winners = beside.where("reach > 0").selectExpr("group", *axes, place).where(f"place <= {n_drawn}")
+        for group, *point, _ in sorted(winners.collect()):
+            candidates[group].append(point)
+        arrays = {group: np.array(drawn) for group, drawn in candidates.items()}
+        measure = partial(_with_nearest_candidate, axes=list(axes), candidates=arrays)
+        beside = points.mapInArrow(measure, f"{points.schema.toNullable().toDDL()}, nearest bigint, reach double")
+    weighed = beside.groupBy("group", "nearest").agg(F.sum("weight").alias("weight"))
+    tasks = weighed.selectExpr("*", f"explode(sequence(0, {len(sizes) - 1})) AS size_no")
+    choose = partial(_choose_starts, candidates=arrays, sizes=list(sizes), tries=tries, seed=seed)
+    spread = tasks.repartition(points.sparkSession.sparkContext.defaultParallelism, "group", "size_no")
+    return spread.groupBy("group", "size_no").applyInArrow(lambda weights: choose(weights), STARTS_SCHEMA)
+
+
+def _with_nearest_candidate(
+    batches: Iterator[pa.RecordBatch], axes: list[str], candidates: Mapping[str, np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        points, groups = np.stack([batch[axis].to_numpy() for axis in axes]), batch["group"].dictionary_encode()
+        numbers = groups.indices.to_numpy()
+        nearest, reach = np.zeros(len(batch), np.int64), np.zeros(len(batch))
+        for group, rows in zip(groups.dictionary.to_pylist(), np.split(numbers.argsort(), np.bincount(numbers).cumsum())):
+            for some in np.array_split(rows, len(rows) * len(candidates[group]) // DISTANCES_AT_ONCE + 1):
+                distances = _squared_distances(candidates[group].T.copy(), points.T[some])
+                nearest[some], reach[some] = distances.argmin(axis=1), distances.min(axis=1)
+        yield batch.append_column("nearest", pa.array(nearest)).append_column("reach", pa.array(reach))
+
+
+def _choose_starts(
+    weighed: pa.Table, candidates: Mapping[str, np.ndarray], sizes: list[int], tries: int, seed: int
+) -> pa.Table:
+    weighed = weighed.sort_by("nearest")
+    group, size_no = weighed["group"][0].as_py(), weighed["size_no"][0].as_py()
+    points, weights = candidates[group][weighed["nearest"].to_numpy()].T.copy(), weighed["weight"].to_numpy()
+    k, random = sizes[size_no], np.random.default_rng([seed % 2**64, size_no])
     if len(weights) <= k:
-        centres = points.T[np.minimum(np.arange(k), len(weights) - 1)]
+        starts = [points.T[np.minimum(np.arange(k), len(weights) - 1)]] * tries
     else:
-        random = np.random.default_rng([seed % 2**64, model_no])
-        attempts = (_settle(points, weights, _spread_out(points, weights, k, random)) for _ in range(tries))
-        centres, _ = min(attempts, key=lambda attempt: attempt[1])
-    coordinates = pa.array([sorted(centres.tolist())], pa.list_(pa.list_(pa.float64())))
-    return sample.select(["group", "model_no"]).slice(0, 1).append_column("centres", coordinates)
+        starts = [_settle(points, weights, _spread_out(points, weights, k, random)) for _ in range(tries)]
+    numbers = pa.array(range(size_no * tries, (size_no + 1) * tries), pa.int32())
+    return pa.table({"group": [group] * tries, "model_no": numbers, "centres": [sorted(s.tolist()) for s in starts]})
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -92,16 +95,15 @@ def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.rand
     return points.T[chosen]
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
-    """Move the centres to their points' means until that hardly helps; return them and their cost."""
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Move the centres to their candidates' means until that no longer helps."""
     cost = np.inf
-    for _ in range(MAX_SETTLING_STEPS):
+    while True:
         distances = _squared_distances(points, centres)
         previous, cost = cost, (distances.min(axis=0) * weights).sum()
-        if previous - cost <= SETTLED_GAIN * cost:
-            break
+        if not cost < previous:
+            return centres
         owners = distances.argmin(axis=0)
         mass = np.bincount(owners, weights, len(centres))[:, None]
         sums = np.stack([np.bincount(owners, weights * axis, len(centres)) for axis in points], axis=1)
         centres = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
-    return centres, cost

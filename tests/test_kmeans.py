@@ -5,8 +5,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from prepwright.operators import joins, kmeans
-from prepwright.operators.kmeans import KMeansModel, Points, cluster_within_groups, elbow_curve, elbow_of, fit_kmeans
+from prepwright.operators.kmeans import (
+    Effort,
+    KMeansModel,
+    Points,
+    cluster_within_groups,
+    elbow_curve,
+    elbow_of,
+    fit_kmeans,
+)
 from prepwright.sources.scratch import local_table
+from tests.brute_force import nearest
 from tests.made_up_tables import NAN
 from tests.watching import jobs_started_by
 
@@ -27,11 +36,21 @@ def test_planted_clusters_are_found_whatever_the_partitioning(spark):
         np.testing.assert_allclose(fit_kmeans(rows, ["x", "y"], 3).centres, means, atol=1e-9)
 
 
-def test_a_tiny_far_cluster_is_not_lost_in_the_sample(spark):
+def test_a_tiny_far_cluster_is_not_lost(spark):
     table = planted(spark, 60_000, 2).withColumn("x", F.expr("IF(id < 3, 1e6, x)"))
     assert fit_kmeans(table, ["x", "y"], 3).centres[2][0] == pytest.approx(1e6)
 
 
+def test_the_try_with_the_lowest_inertia_on_all_points_wins(spark):
+    table = spark.range(120_000).selectExpr("id % 5 * 3 + hash(id) / 2e9 AS x", "id % 7 * 2 + hash(-id) / 3e9 AS y")
+    values, points, effort = table.toPandas().to_numpy(), Points.of(table, ["x", "y"]), Effort(tries=5, tolerance=1e-3)
+    inertias = [nearest(values, centres)[1].sum() for centres in points.fit_tries([7], effort=effort).values()]
+    [model] = points.fit([7], effort=effort)
+    assert points.rows.count() > 100_000
+    assert nearest(values, np.array(model.centres))[1].sum() == pytest.approx(min(inertias), rel=1e-9)
+    assert min(inertias) < 0.999 * max(inertias)
+
+
 def test_repeated_points_count(spark):
     table = local_table(spark, zip([0.0] * 9 + [10.0, NAN, None]), "x double")
     assert fit_kmeans(table, ["x"], 1).centres == ((1.0,),)
@@ -45,7 +64,7 @@ def test_the_elbow_is_at_the_planted_number_of_clusters(spark, n_clusters):
 
 
 def test_many_models_share_their_passes(spark):
-    points = Points.of(planted(spark, 900, 3), ["x", "y"])
+    points = Points.of(planted(spark, 3000, 3), ["x", "y"])
     assert jobs_started_by(spark, lambda: points.fit([3] * 10)) == jobs_started_by(spark, lambda: points.fit([3]))
 
 
