@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from prepwright.functions.sql_text import quoted
 from prepwright.session import in_parallel
+from prepwright.sources.csv_files import read_csv_fields
 from prepwright.sources.database import Database
+from prepwright.sources.folders import Folder
 from prepwright.sources.scratch import checkpointed
 
 Source = str | Database
@@ -80,25 +84,45 @@ COLUMNS: dict[str, dict[str, str]] = {
     **{lookup: {f"{lookup}id": "bigint", description: "string"} for lookup, description in LOOKUPS.items()},
 }
 
+# The column whose ranges the readers of a database table share. One parcel can hold much of the predictions.
+SPLIT_COLUMNS = {
+    PROPERTIES: "id",
+    PREDICTIONS: "transactiondate",
+    CUSTOMERS: "customer_id",
+    FLOWERS: "specimen_id",
+    EXPORT_LINES: "line_no",
+}
+
 
 def schema_of(table: str) -> str:
     """The table's declared schema in DDL form."""
     return ", ".join(f"{name} {data_type}" for name, data_type in COLUMNS[table].items())
 
 
-def load(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """Read a table from a folder of ``<table>.parquet`` entries or from a database.
+def load(
+    spark: SparkSession, source: Source, table: str, narrow: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> DataFrame:
+    """Read a table from a database, or from a folder where it is ``<table>.parquet`` or else ``<table>.csv``.
 
     A declared column that is absent fails the job; Spark would otherwise read it as all null.
-    Declared columns get their declared types, and any further columns pass through. A database
-    table is fetched once, so that jobs with several passes see the same rows in each.
+    Declared columns get their declared types, and any further columns pass through. Database and CSV
+    tables are fetched once, so that jobs with several passes see the same rows in each and parse
+    nothing twice. ``narrow`` picks rows and columns before that, so a database sends only those.
     """
-    declared = COLUMNS[table]
     if isinstance(source, Database):
-        key = next(name for name, data_type in declared.items() if data_type == "bigint")
-        df = checkpointed(source.query(spark, f"SELECT * FROM {table}", split_on=None if table in LOOKUPS else key))
-    else:
-        df = spark.read.parquet(f"{source}/{table}.parquet")
+        split_on = {**SPLIT_COLUMNS, **source.split_columns}.get(table)
+        return checkpointed(narrow(_as_declared(source.query(spark, f"SELECT * FROM {table}", split_on), table)))
+    try:
+        files = spark.read.parquet(f"{source}/{table}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or not Folder(spark, source).has(f"{table}.csv"):
+            raise
+        return checkpointed(narrow(_as_declared(read_csv_fields(spark, f"{source}/{table}.csv"), table)))
+    return narrow(_as_declared(files, table))
+
+
+def _as_declared(df: DataFrame, table: str) -> DataFrame:
+    declared = COLUMNS[table]
     found = dict(df.dtypes)
     absent = [name for name in declared if name not in found]
     if absent:

@@ -46,6 +46,15 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType
     return reader.csv(paths, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
+def read_csv_fields(
+    spark: SparkSession, path: str, null_markers: Sequence[str] = NULL_MARKERS, multi_line: bool = True
+) -> DataFrame:
+    """Every field as text under its header's name; empty fields and the markers are null."""
+    fields = spark.read.options(**DIALECT).csv(path, multiLine=multi_line, enforceSchema=False)
+    columns = all_quoted(fields.columns)
+    return fields.selectExpr(*(f"{field_value(name, ['', *null_markers])} AS {name}" for name in columns))
+
+
 def scan_csv(
     spark: SparkSession, path: str, null_markers: Sequence[str] = NULL_MARKERS, multi_line: bool = True
 ) -> DataFrame:
@@ -55,8 +64,7 @@ def scan_csv(
     a column of numbers with any other for text. Turn ``multi_line`` off if no field holds a line
     break; Spark can then split large files.
     """
-    fields = spark.read.options(**DIALECT).csv(path, multiLine=multi_line, enforceSchema=False)
-    columns = all_quoted(fields.columns)
-    texts = fields.selectExpr(*(f"{field_value(name, ['', *null_markers])} AS {name}" for name in columns))
+    texts = read_csv_fields(spark, path, null_markers, multi_line)
+    columns = all_quoted(texts.columns)
     [types] = texts.selectExpr(*map(inferred_type, columns)).collect()
     return texts.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in zip(columns, types)))

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass(frozen=True)
 class Database:
-    """Connection details. ``options`` are Spark's JDBC options, such as ``user`` and ``password``."""
+    """Connection details. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
+
+    ``split_columns`` names, by table, the column whose ranges the readers share, in place of the catalog's choice.
+    """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     readers: int = 8
     fetch_size: int = 10_000
+    split_columns: Mapping[str, str] = field(default_factory=dict)
 
     def query(self, spark: SparkSession, sql: str, split_on: str | None = None) -> DataFrame:
         """Have the database run ``sql`` and return its result, with column names in lower case.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_class(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -27,6 +30,15 @@ class Folder:
         """The bytes held by an entry and everything below it."""
         return self._files.getContentSummary(self._path_class(self._root, name)).getLength()
 
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        with closing(self._files.open(self._path_class(self._root, name))) as stream:
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._path_class(self._root, name))) as stream:
+            stream.write(bytearray(text.encode()))
+
     def remove(self) -> None:
         """Remove this folder now. Only for folders that the application made."""
         self._files.delete(self._root, True)

@@ -6,16 +6,23 @@ marked it with ``_SUCCESS``::
     v000001                 the whole table
     v000002.added.7         rows added by the batch named 7
     v000003.whole.8         the whole table after the batch named 8
+    v000103.since4.108      the rows added from version 4 up to the batch named 108, in one folder
 
-Readers see the last complete whole version and the rows added since. Nothing is overwritten or
-removed, so they never meet half a table. A table has one writer at a time.
+Readers see the last complete whole version and the rows added since. No rows are overwritten or
+removed, so they never meet half a table. A writer that finds the last version unfinished marks it as
+abandoned, so opening a table takes one listing and one look at its last version, however many there
+are. A table has one writer at a time.
+
+A CSV table also keeps each version's schema, and a manifest of its current files for other tools.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache, partial
+from itertools import takewhile
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,15 +34,32 @@ from prepwright.sources.folders import Folder
 from prepwright.sources.scratch import new_folder
 
 BATCH_NAME = re.compile(r"[\w-]+", re.ASCII)
-VERSION_NAME = re.compile(rf"v(\d+)(?:\.(whole|added)\.({BATCH_NAME.pattern}))?", re.ASCII)
+VERSION_NAME = re.compile(rf"v(\d+)(?:\.(whole|added|since(\d+))\.({BATCH_NAME.pattern}))?", re.ASCII)
+BATCHES_PER_FOLDER = 100
+MANIFEST = "_manifest.txt"
 
 
 class Version(NamedTuple):
+    """A folder that takes the place of all versions from number ``first`` on."""
+
     number: int
     name: str
-    is_whole: bool
+    first: int
     batch: str | None
 
+    @classmethod
+    def named(cls, name: str) -> Version:
+        number, kind, since, batch = VERSION_NAME.fullmatch(name).groups()
+        return cls(int(number), name, int(number if kind == "added" else since or 0), batch)
+
+    @property
+    def abandoned_mark(self) -> str:
+        return f"_{self.name}.abandoned"
+
+    @property
+    def schema_file(self) -> str:
+        return f"_{self.name}.schema.json"
+
 
 class StoredTable:
     """A table in a folder, as it stood when this object was made plus this object's own writes."""
@@ -47,15 +71,16 @@ class StoredTable:
         file_format: Literal["parquet", "csv"] = "parquet",
         schema: StructType | str | None = None,
     ):
-        self.spark = spark
+        self.spark, self.path = spark, path
         self._folder = Folder(spark, path)
         self._format = file_format
         self._schema = schema
         self._size_of = cache(self._folder.size_of)
-        matches = filter(None, map(VERSION_NAME.fullmatch, self._folder.names()))
-        begun = sorted(Version(int(m[1]), m[0], m[2] != "added", m[3]) for m in matches)
+        names = set(self._folder.names())
+        begun = sorted(map(Version.named, filter(VERSION_NAME.fullmatch, names)))
         self._last_number = begun[-1].number if begun else 0
-        self._versions = [version for version in begun if self._is_complete(version.name)]
+        self._unfinished = begun.pop() if begun and not self._is_complete(begun[-1].name) else None
+        self._versions = [version for version in begun if version.abandoned_mark not in names]
 
     def exists(self) -> bool:
         return bool(self._versions)
@@ -63,6 +88,9 @@ class StoredTable:
     def has_batch(self, batch: str | int) -> bool:
         return any(version.batch == str(batch) for version in self._versions)
 
+    def has_batches(self) -> bool:
+        return any(version.batch is not None for version in self._versions)
+
     def paths(self) -> list[str]:
         """The folders that hold the table's rows now, oldest first."""
         return [f"{self._folder.path}/{version.name}" for version in self._current()]
@@ -76,44 +104,65 @@ class StoredTable:
         if not self.exists():
             raise FileNotFoundError(f"No complete table in {self._folder.path}")
         if self._format == "csv":
-            return read_csv(self.spark, self.paths()[parts], self._schema)
+            return read_csv(self.spark, self.paths()[parts], self._schema or self._stored_schema())
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         return reader.parquet(*self.paths()[parts])
 
     def replace(self, df: DataFrame, batch: str | int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Make ``df`` the whole table. A batch that was stored before is skipped."""
-        self._write(df, True, batch, partition_by)
+        self._write(df, "whole", batch, partition_by)
 
     def append(self, df: DataFrame, batch: str | int) -> None:
-        """Add the rows of a batch. A batch that was stored before is skipped."""
-        self._write(df, False, batch, ())
+        """Add the rows of a batch, now and then gathering the last batches in one folder. A repeat is skipped."""
+        loose = list(takewhile(lambda version: version.first == version.number, reversed(self._current())))
+        if len(loose) + 1 < BATCHES_PER_FOLDER:
+            self._write(df, "added", batch, ())
+        else:
+            self._write(df.unionByName(self.read(slice(-len(loose), None))), f"since{loose[-1].number}", batch, ())
 
-    def _write(self, df: DataFrame, is_whole: bool, batch: str | int | None, partition_by: Sequence[str]) -> None:
+    def _write(self, df: DataFrame, kind: str, batch: str | int | None, partition_by: Sequence[str]) -> None:
         name = f"v{self._last_number + 1:06d}"
         if batch is not None:
-            batch = str(batch)
-            if not BATCH_NAME.fullmatch(batch):
+            if not BATCH_NAME.fullmatch(str(batch)):
                 raise ValueError(f"A batch name has only letters, digits, '_' and '-', not {batch!r}")
             if self.has_batch(batch):
                 return
-            name += f".{'whole' if is_whole else 'added'}.{batch}"
-        self._last_number += 1
+            name += f".{kind}.{batch}"
+        if self._unfinished:
+            self._folder.write_text(self._unfinished.abandoned_mark, "")
+        version = self._unfinished = Version.named(name)
+        self._last_number = version.number
         path = f"{self._folder.path}/{name}"
         if self._format == "csv":
+            self._folder.write_text(version.schema_file, df.schema.json())
             write_csv(df, path)
         else:
             _write_parquet(df, path, partition_by)
         if not self._is_complete(name):
             raise RuntimeError(f"No _SUCCESS file in {path}; the cluster must not turn these markers off")
-        self._versions.append(Version(self._last_number, name, is_whole, batch))
-        self._schema = df.schema
+        self._versions.append(version)
+        self._schema, self._unfinished = df.schema, None
+        if self._format == "csv":
+            self._publish_manifest()
+
+    def _publish_manifest(self) -> None:
+        """List the current CSV files, one per line and relative to the table's folder."""
+        folders = {version.name: Folder(self.spark, path) for version, path in zip(self._current(), self.paths())}
+        files = (f"{name}/{file}\n" for name, folder in folders.items() for file in folder.names() if file.endswith(".csv"))
+        self._folder.write_text(MANIFEST, "".join(sorted(files)))
+
+    def _stored_schema(self) -> StructType:
+        return StructType.fromJson(json.loads(self._folder.read_text(self._versions[-1].schema_file)))
 
     def _is_complete(self, name: str) -> bool:
         return self._folder.has(f"{name}/_SUCCESS")
 
     def _current(self) -> list[Version]:
-        start = max((i for i, version in enumerate(self._versions) if version.is_whole), default=0)
-        return self._versions[start:]
+        newest_first: list[Version] = []
+        for version in reversed(self._versions):
+            if not newest_first or version.number < newest_first[-1].first:
+                newest_first.append(version)
+        return newest_first[::-1]
 
 
 def _write_parquet(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -1,5 +1,6 @@
 """Readers, writers, caches and stored tables."""
 
+import csv
 import random
 import uuid
 from datetime import datetime
@@ -16,11 +17,14 @@ from prepwright.operators.columns import normalise_names
 from prepwright.operators.joins import latest_per_key
 from prepwright.operators.upserts import LatestRowsTable
 from prepwright.plans import cleaning, csv_exchange, customers, extract, property_features
-from prepwright.plans.customers_sql import ALL_CUSTOMERS
+from prepwright.plans.customers_sql import ALL_CUSTOMERS, CUSTOMER_SUMMARY
+from prepwright.plans.database_queries import cached_query
 from prepwright.plans.extract_sql import PROPERTY_EXTRACT
+from prepwright.sources import stored
 from prepwright.sources.catalog import CUSTOMERS, PREDICTIONS, load
 from prepwright.sources.csv_files import read_csv, scan_csv, write_csv
 from prepwright.sources.database import Database
+from prepwright.sources.folders import Folder
 from prepwright.sources.scratch import checkpointed, local_table, shared_folder
 from prepwright.sources.stored import StoredTable, cached, read_table
 from prepwright.sources.text_lines import read_lines
@@ -67,6 +71,32 @@ def test_parallel_readers_get_every_row_once_despite_gaps_and_nulls(spark, datab
     assert_same_table(result, rows.where("id <> 4"))
 
 
+def test_a_database_sends_only_the_wanted_rows_and_columns(spark, sample, database):
+    copy_into(database, load(spark, sample, CUSTOMERS), CUSTOMERS)
+    plans = []
+
+    def narrow(df):
+        narrowed = df.where("age > 40").select("customer_id")
+        plans.append(physical_plan(narrowed))
+        return narrowed
+
+    assert_same_table(load(spark, database, CUSTOMERS, narrow), load(spark, sample, CUSTOMERS, narrow))
+    assert "GreaterThan(AGE,40)" in plans[0] and "GENDER" not in plans[0]
+
+
+def test_a_query_runs_in_the_database_once_and_keeps_its_types_in_the_cache(spark, awkward, database, tmp_path):
+    rows = load(spark, awkward, CUSTOMERS)
+    copy_into(database, rows, "people")
+    options = {"sql": "SELECT age, gender FROM people WHERE spending_score > 30", "split_on": "age", "cache": tmp_path}
+    for source in (database, Database("jdbc:derby:memory:no_such_database")):
+        assert_same_table(cached_query(spark, source, **options), rows.where("spending_score > 30").select("age", "gender"))
+
+
+def test_a_job_can_start_from_csv_files(spark, sample, tmp_path):
+    write_csv(load(spark, sample, CUSTOMERS).repartition(2), f"{tmp_path}/{CUSTOMERS}.csv")
+    assert_same_table(customers.customer_summary(spark, str(tmp_path)), run_sql(CUSTOMER_SUMMARY, sample))
+
+
 def test_a_database_does_not_print_its_credentials():
     # The address and the passwords are made up for the test.
     assert "secret" not in repr(Database("jdbc:mysql://db.invalid/x?password=secret", {"password": "secret"}))
@@ -151,6 +181,26 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert ids(read_table(spark, str(tmp_path))) == [0, 1, 2]
 
 
+def test_opening_a_table_of_many_batches_takes_one_look(spark, tmp_path, monkeypatch):
+    for number in range(500):
+        (tmp_path / f"v{number + 1:06d}.added.{number}").mkdir()
+        (tmp_path / f"v{number + 1:06d}.added.{number}" / "_SUCCESS").touch()
+    looks, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: looks.append(name) or has(folder, name))
+    table = StoredTable(spark, str(tmp_path))
+    assert (table.has_batch(0), table.has_batch(499), table.has_batch(500), len(looks)) == (True, True, False, 1)
+
+
+def test_appended_batches_are_gathered_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "BATCHES_PER_FOLDER", 3)
+    for number in (0, 1, 2, 3, 1, 4, 5, 6):
+        if number == 4:
+            (tmp_path / "v000005.added.4").mkdir()
+        StoredTable(spark, str(tmp_path)).append(spark.range(number, number + 1), number)
+    table = StoredTable(spark, str(tmp_path))
+    assert (ids(table.read()), len(table.paths())) == (list(range(7)), 3)
+
+
 def test_an_incomplete_cache_is_built_again(spark, tmp_path):
     (tmp_path / "v000001").mkdir()
     (tmp_path / "v000001" / "part-0.csv").write_text("id\n99\n")
@@ -168,6 +218,9 @@ def test_a_second_export_replaces_the_first(spark, sample, degenerate, tmp_path)
     second = csv_exchange.property_csv_export(spark, degenerate, output=str(tmp_path))
     assert ids(second) == [1, 2, 3]
     assert {path.read_text().split("\n")[0] for path in tmp_path.rglob("*.csv")} == {",".join(second.columns)}
+    export = tmp_path / "properties_csv"
+    files = ((export / name).read_text().splitlines(True) for name in (export / "_manifest.txt").read_text().split())
+    assert sorted(row["id"] for lines in files for row in csv.DictReader(lines)) == ["1", "2", "3"]
 
 
 def test_pruning_and_encoding_jobs_store_their_tables(spark, awkward, tmp_path):
