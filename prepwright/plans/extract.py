@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepwright.functions.missing import nan_to_null
+from prepwright.functions.missing import is_present, nan_to_null
+from prepwright.functions.sql_text import expressions, text
 from prepwright.operators.columns import drop_columns, keep_columns, require_present
-from prepwright.operators.joins import HotKeys, latest_per_key, lookup_join, salted_join
+from prepwright.operators.joins import (
+    HotKeys,
+    KeyedTable,
+    SideTable,
+    join_latest,
+    latest_per_key,
+    lookup_join,
+    salted_join,
+)
 from prepwright.operators.upserts import LatestRowsTable
 from prepwright.session import in_parallel
-from prepwright.sources.catalog import COLUMNS, LOOKUPS, PREDICTIONS, PROPERTIES, Source, load, load_all
-from prepwright.sources.scratch import new_folder
-from prepwright.sources.stored import StoredTable, cached
+from prepwright.sources.catalog import COLUMNS, LOOKUPS, PREDICTIONS, PROPERTIES, Source, load
+from prepwright.sources.scratch import checkpointed, new_folder
+from prepwright.sources.stored import StoredTable, cached, store
 
 LABELS = ("id", "parcelid")
 PARCEL = ("parcelid",)
@@ -26,43 +36,76 @@ CUTOFF = date(2017, 12, 31)
 
 # The type codes that the extract leaves out: all but the heating code.
 DROPPED_CODES = [name for name in COLUMNS[PROPERTIES] if "typeid" in name and name != "heatingorsystemtypeid"]
+UNDECODED_CODES = [name for name in DROPPED_CODES if name.removesuffix("id") not in LOOKUPS]
+LAND_USES, LAND_USE_CODE = "propertylandusetype", "propertylandusetypeid"
+
+Lookups = Mapping[str, SideTable]
+
+
+def load_lookups(spark: SparkSession, source: Source, names: Sequence[str] = tuple(LOOKUPS)) -> Lookups:
+    """The lookup tables by their code columns, each checked for size."""
+
+    def checked(name: str) -> SideTable:
+        return SideTable.of(keep_columns(load(spark, source, name), COLUMNS[name]))
+
+    return dict(zip((f"{name}id" for name in names), in_parallel(spark, *(partial(checked, name) for name in names))))
 
 
 def decoded_properties(spark: SparkSession, source: Source, lookups: Sequence[str] = tuple(LOOKUPS)) -> DataFrame:
     """The property roll with a description for each lookup's code."""
-    properties, *tables = load_all(spark, source, PROPERTIES, *lookups)
-    columns = {f"{name}id": keep_columns(table, COLUMNS[name]) for name, table in zip(lookups, tables)}
-    return lookup_join(properties, columns)
+    steps = partial(load, spark, source, PROPERTIES), partial(load_lookups, spark, source, lookups)
+    return lookup_join(*in_parallel(spark, *steps))
+
+
+def located_homes(spark: SparkSession, source: Source, lookups: Lookups | None = None) -> DataFrame:
+    """The single-family properties that have both coordinates, with their codes not yet decoded.
+
+    The land use is turned into its codes first, so that the filter reaches the files or the database.
+    """
+    land_uses = (lookups or load_lookups(spark, source, [LAND_USES]))[LAND_USE_CODE]
+    codes = land_uses.rows.where(F.col(LOOKUPS[LAND_USES]) == LAND_USE).select(LAND_USE_CODE)
+
+    def narrow(properties: DataFrame) -> DataFrame:
+        located = require_present(drop_columns(properties, UNDECODED_CODES), ["latitude", "longitude"])
+        if land_uses.is_small:
+            return located.where(F.col(LAND_USE_CODE).isin([code for (code,) in codes.collect()]))
+        return keep_columns(located.join(codes, LAND_USE_CODE, "left_semi"), located.columns)
+
+    return load(spark, source, PROPERTIES, narrow)
 
 
-def located_homes(spark: SparkSession, source: Source, lookups: Sequence[str] = tuple(LOOKUPS)) -> DataFrame:
-    """The decoded single-family properties that have both coordinates."""
-    homes = decoded_properties(spark, source, lookups).where(F.col("propertylandusedesc") == LAND_USE)
-    return require_present(homes, ["latitude", "longitude"])
+def for_pairing(columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Narrows predictions or listings to their parcel and those of the named columns that they have."""
+    return lambda df: keep_columns(require_present(df, PARCEL), [*PARCEL, *(c for c in columns if c in df.columns)])
 
 
 def transactions(spark: SparkSession, source: Source, columns: Sequence[str]) -> DataFrame:
-    """The named columns of every prediction paired with every listing of its parcel, NaN as null."""
-    predictions, properties = load_all(spark, source, PREDICTIONS, PROPERTIES)
-    return pair_with_listings(predictions, properties, columns)
+    """The named columns of every prediction paired with every listing of its parcel, NaN as null.
+
+    Among them may be ``sale_tag``, a hash of the prediction and its place in its file. It tells
+    repeated rows apart without grouping them, and is the same whenever the same files are read.
+    """
+    tables = (partial(load, spark, source, table, for_pairing(columns)) for table in (PREDICTIONS, PROPERTIES))
+    sales, listings = in_parallel(spark, *tables)
+    if "sale_tag" in columns:
+        sales = sales.selectExpr("*", "xxhash64(_metadata.file_size, _metadata.row_index, *) AS sale_tag")
+    return pair_with_listings(sales, listings, columns)
 
 
-def pair_with_listings(predictions: DataFrame, properties: DataFrame, columns: Sequence[str]) -> DataFrame:
+def pair_with_listings(predictions: DataFrame, properties: DataFrame | KeyedTable, columns: Sequence[str]) -> DataFrame:
     """``transactions`` for given rows. Only the named columns enter the join."""
-    sales, listings = (
-        keep_columns(table, [*PARCEL, *(name for name in columns if name in table.columns)])
-        for table in (require_present(predictions, PARCEL), properties)
-    )
-    return nan_to_null(keep_columns(salted_join(sales, listings, PARCEL), columns))
+    narrow = for_pairing(columns)
+    if isinstance(properties, KeyedTable):
+        pairs = properties.join(narrow(predictions))
+    else:
+        pairs = salted_join(narrow(predictions), narrow(properties), PARCEL)
+    return nan_to_null(keep_columns(pairs, columns))
 
 
-def _with_latest_prediction(homes: DataFrame, predictions: DataFrame, hot: HotKeys) -> DataFrame:
-    """The extract's rows before the cutoff is applied."""
-    sales = keep_columns(predictions, COLUMNS[PREDICTIONS])
-    listings = drop_columns(homes, DROPPED_CODES)
-    facts = [name for name in listings.columns if name not in LOOKUPS.values()]
-    joined = salted_join(latest_per_key(sales, PARCEL, "transactiondate", hot), listings, PARCEL, hot=hot)
-    return nan_to_null(keep_columns(joined, [*facts, *sales.columns, *LOOKUPS.values()]))
+def _as_extract(joined: DataFrame, homes: DataFrame, lookups: Lookups) -> DataFrame:
+    """Decode the joined rows. This comes last, so that no description is ever shuffled."""
+    facts = [name for name in homes.columns if name not in DROPPED_CODES]
+    return nan_to_null(keep_columns(lookup_join(joined, lookups), [*facts, *COLUMNS[PREDICTIONS], *LOOKUPS.values()]))
 
 
 def _up_to_cutoff(rows: DataFrame) -> DataFrame:
@@ -76,12 +119,16 @@ def build_extract(spark: SparkSession, source: Source) -> DataFrame:
     later is left out altogether.
     """
 
+    def listings() -> tuple[DataFrame, Lookups]:
+        lookups = load_lookups(spark, source)
+        return located_homes(spark, source, lookups), lookups
+
     def sales() -> tuple[DataFrame, HotKeys]:
-        predictions = load(spark, source, PREDICTIONS)
+        predictions = load(spark, source, PREDICTIONS, for_pairing(COLUMNS[PREDICTIONS]))
         return predictions, HotKeys.find(predictions, PARCEL)
 
-    homes, (predictions, hot) = in_parallel(spark, lambda: located_homes(spark, source), sales)
-    return _up_to_cutoff(_with_latest_prediction(homes, predictions, hot))
+    (homes, lookups), (predictions, hot) = in_parallel(spark, listings, sales)
+    return _up_to_cutoff(_as_extract(join_latest(predictions, homes, PARCEL, "transactiondate", hot), homes, lookups))
 
 
 def property_extract(spark: SparkSession, source: Source, *, cache: str | None = None) -> DataFrame:
@@ -94,18 +141,27 @@ class RefreshedExtract:
     """A stored extract that batches of new predictions are merged into, in any order.
 
     Rows past the cutoff are stored too and hidden on reading. They are what keeps a parcel out when
-    one of its earlier predictions arrives late.
+    one of its earlier predictions arrives late. The homes are shuffled once, for the first batch that
+    this object merges, and later batches move only themselves.
     """
 
     def __init__(self, spark: SparkSession, source: Source, output: str):
-        self._homes = located_homes(spark, source)
+        self._spark, self._source = spark, source
         self._rows = LatestRowsTable(StoredTable(spark, f"{output}/refreshed_extract"), PARCEL, "transactiondate")
 
     def merge(self, predictions: DataFrame, batch: str) -> None:
         """Insert, replace or remove the parcels of a batch. A batch that is already in changes nothing."""
         if not self._rows.table.has_batch(batch):
-            hot = HotKeys.find(predictions, PARCEL)
-            self._rows.upsert(_with_latest_prediction(self._homes, predictions, hot), batch)
+            homes, lookups = self._listings
+            sales = keep_columns(predictions, COLUMNS[PREDICTIONS])
+            hot = HotKeys.find(sales, PARCEL)
+            joined = homes.join(latest_per_key(sales, PARCEL, "transactiondate", hot), hot)
+            self._rows.upsert(_as_extract(joined, homes.rows, lookups), batch)
+
+    @cached_property
+    def _listings(self) -> tuple[KeyedTable, Lookups]:
+        lookups = load_lookups(self._spark, self._source)
+        return KeyedTable.of(located_homes(self._spark, self._source, lookups), PARCEL), lookups
 
     def read(self) -> DataFrame:
         return _up_to_cutoff(self._rows.read())
@@ -137,7 +193,45 @@ def last_sale_dates(spark: SparkSession, source: Source) -> DataFrame:
 
 def single_family_homes(spark: SparkSession, source: Source) -> DataFrame:
     """List the decoded single-family properties that have coordinates, whether or not they were sold."""
-    return nan_to_null(drop_columns(located_homes(spark, source), DROPPED_CODES))
+    lookups = load_lookups(spark, source)
+    return nan_to_null(lookup_join(located_homes(spark, source, lookups), lookups).drop(*DROPPED_CODES))
+
+
+def previous_sale_errors(spark: SparkSession, source: Source) -> DataFrame:
+    """Set each prediction's error beside the mean error on the date of its parcel's previous sale."""
+    sales = nan_to_null(require_present(load(spark, source, PREDICTIONS), [*PARCEL, "transactiondate"]))
+    days = sales.groupBy(*PARCEL, F.col("transactiondate").alias("previous_date"))
+    earlier = days.agg(*expressions("count(*) AS n_previous", "avg(logerror) AS previous_error")).selectExpr(
+        "parcelid AS sold_parcel",
+        "lead(previous_date) OVER (PARTITION BY parcelid ORDER BY previous_date) AS next_date",
+        "* EXCEPT (parcelid)",
+    )
+    on = {"parcelid": "sold_parcel", "transactiondate": "next_date"}
+    return salted_join(keep_columns(sales, [*on, "logerror"]), earlier, on)
+
+
+def extract_reconciliation(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+    """Say of every prediction which rule, if any, keeps it out of the extract, and store the count per outcome."""
+    sales = nan_to_null(keep_columns(load(spark, source, PREDICTIONS), COLUMNS[PREDICTIONS]))
+    roll = decoded_properties(spark, source, [LAND_USES])
+    is_home = f"{LOOKUPS[LAND_USES]} = {text(LAND_USE)}"
+    is_located = f"{is_home} AND {is_present(roll, 'latitude')} AND {is_present(roll, 'longitude')}"
+    listings = roll.selectExpr(*PARCEL, "true AS is_listing", f"{is_home} AS is_home", f"{is_located} AS is_located")
+    counts = (f"count_if(is_{kind}) AS n_{kind}" for kind in ("listing", "home", "located"))
+    both = sales.drop("logerror").unionByName(listings, allowMissingColumns=True)
+    parcels = both.groupBy(*PARCEL).agg(*expressions("max(transactiondate) AS last_date", *counts))
+    outcome = f"""CASE
+        WHEN parcelid IS NULL OR transactiondate IS NULL THEN 'no_parcel_or_date'
+        WHEN transactiondate < last_date THEN 'superseded'
+        WHEN transactiondate > DATE '{CUTOFF}' THEN 'after_cutoff'
+        WHEN n_listing = 0 THEN 'not_on_roll'
+        WHEN n_home = 0 THEN 'other_land_use'
+        WHEN n_located = 0 THEN 'no_location'
+        ELSE 'kept' END AS outcome"""
+    n_rows = "IF(outcome = 'kept', n_located, 0) AS n_extract_rows"
+    judged = checkpointed(salted_join(sales, parcels, PARCEL, "left").selectExpr(*sales.columns, outcome, n_rows))
+    store(judged.groupBy("outcome").agg(F.expr("count(*) AS n_predictions")), output, "extract_outcomes")
+    return judged
 
 
 JOBS = (
@@ -147,4 +241,6 @@ JOBS = (
     decode_property_types,
     last_sale_dates,
     single_family_homes,
+    previous_sale_errors,
+    extract_reconciliation,
 )

@@ -19,12 +19,14 @@ USING (parcelid, transactiondate)"""
 
 DECODED_PROPERTY_TYPES = f"SELECT id, parcelid, {', '.join(LOOKUPS.values())} FROM {DECODED_ROLL}"
 
-PROPERTY_EXTRACT = f"""
-SELECT {", ".join(EXTRACT_TYPES)}
-FROM ({LATEST_PREDICTIONS}) latest JOIN {DECODED_ROLL} decoded USING (parcelid)
+_SOLD_HOMES = f"""({LATEST_PREDICTIONS}) latest JOIN {DECODED_ROLL} decoded USING (parcelid)
 WHERE year(transactiondate) < 2018 AND latitude + longitude IS NOT NULL
   AND propertylandusedesc = 'Single Family Residential'"""
 
+PROPERTY_EXTRACT = f"SELECT {', '.join(EXTRACT_TYPES)} FROM {_SOLD_HOMES}"
+
+EXTRACT_WITH_ALL_CODES = f"SELECT {', '.join(COLUMNS[PROPERTIES] | EXTRACT_TYPES)} FROM {_SOLD_HOMES}"
+
 LAST_SALE_DATES = """
 SELECT parcelid, max(transactiondate) AS last_date, count(transactiondate) AS n_sales,
        year(last_date) > 2017 AS is_past_cutoff
@@ -33,3 +35,24 @@ FROM predictions_2017 WHERE parcelid IS NOT NULL GROUP BY parcelid HAVING n_sale
 SINGLE_FAMILY_HOMES = f"""
 SELECT {", ".join(name for name in EXTRACT_TYPES if name not in ("logerror", "transactiondate"))}
 FROM {DECODED_ROLL} WHERE latitude + longitude IS NOT NULL AND propertylandusedesc = 'Single Family Residential'"""
+
+PREVIOUS_SALE_ERRORS = f"""
+SELECT sales.parcelid, transactiondate, logerror, previous_date, n_previous, previous_error
+FROM {SALES} sales ASOF JOIN (
+    SELECT parcelid, transactiondate AS previous_date, count(*) AS n_previous, avg(logerror) AS previous_error
+    FROM {SALES} GROUP BY ALL
+) days ON sales.parcelid = days.parcelid AND transactiondate > previous_date"""
+
+EXTRACT_OUTCOMES = f"""
+WITH homes AS (SELECT * FROM {DECODED_ROLL} WHERE propertylandusedesc = 'Single Family Residential'),
+located AS (SELECT parcelid, count(*) AS n FROM homes WHERE latitude + longitude IS NOT NULL GROUP BY parcelid)
+SELECT * EXCLUDE (n), if(outcome = 'kept', n, 0) AS n_extract_rows FROM (
+SELECT parcelid, logerror, transactiondate, n,
+    CASE WHEN parcelid IS NULL OR transactiondate IS NULL THEN 'no_parcel_or_date'
+         WHEN transactiondate < max(transactiondate) OVER (PARTITION BY parcelid) THEN 'superseded'
+         WHEN year(transactiondate) > 2017 THEN 'after_cutoff'
+         WHEN n > 0 THEN 'kept'
+         WHEN parcelid IN (SELECT parcelid FROM homes) THEN 'no_location'
+         WHEN parcelid IN (SELECT parcelid FROM properties_2017) THEN 'other_land_use'
+         ELSE 'not_on_roll' END AS outcome
+FROM {SALES} sales LEFT JOIN located USING (parcelid))"""
