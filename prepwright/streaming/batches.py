@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from prepwright.operators.moments import pool_moments
 from prepwright.sources.catalog import schema_of
+from prepwright.sources.folders import Folder
 from prepwright.sources.stored import StoredTable
 
 
@@ -21,15 +22,27 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, every: str | None, mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    table: StoredTable,
+    every: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch and its number, keeping the progress in ``output``.
+    """Call ``handle`` with each batch and its number. ``table`` is the first that it writes the batch to.
 
-    With an interval such as "5 minutes" the query runs until it is stopped; without one it takes
-    what has arrived and ends. After a stop Spark repeats the last batch under the same number, by
-    which a ``StoredTable`` knows whether it has it already.
+    The progress is kept beside that table under ``_progress/<table>``, so jobs can share an output
+    folder. With an interval such as "5 minutes" the query runs until it is stopped; without one it
+    takes what has arrived and ends. After a stop Spark repeats the last batch under the same number,
+    by which the table knows whether it has it already.
     """
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/_progress")
+    output, name = table.path.rsplit("/", 1)
+    progress = f"{output}/_progress/{name}"
+    if table.has_batches() and not Folder(table.spark, f"{progress}/offsets").names():
+        raise RuntimeError(
+            f"{table.path} holds batches, but their progress in {progress} is gone. New batches would reuse old "
+            "numbers and be skipped; restore the progress or choose another output folder"
+        )
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.foreachBatch(handle).start()
 

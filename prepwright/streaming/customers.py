@@ -32,7 +32,7 @@ def segment_arrivals(
             counts = counts.unionByName(sizes.read())
         sizes.replace(counts.groupBy("cluster_id").agg(F.expr("sum(n_customers) AS n_customers")), batch)
 
-    return start_batches(label_customers(customers, stored_segments(spark, centres)), record, output, every)
+    return start_batches(label_customers(customers, stored_segments(spark, centres)), record, members, every)
 
 
 def adapt_centres(
@@ -71,4 +71,4 @@ def adapt_centres(
         both = SideTable.counted(memory, len(start.centres)).attach_to(arrived, ["cluster_id"])
         table.replace(both.selectExpr("cluster_id", *moves, *totals), batch)
 
-    return start_batches(customers, adapt, output, every)
+    return start_batches(customers, adapt, table, every)

@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from prepwright.functions.missing import nan_to_null
 from prepwright.functions.sql_text import double
-from prepwright.operators.joins import latest_per_key
+from prepwright.operators.joins import KeyedTable, latest_per_key
 from prepwright.operators.outliers import FENCE_FACTOR, OUTER_QUARTILES, with_fences
 from prepwright.operators.quantiles import quantiles
 from prepwright.operators.two_sample import sample_moments, welch_from_moments
 from prepwright.operators.upserts import LatestRowsTable
 from prepwright.plans.cleaning import single_units
 from prepwright.plans.error_study import by_home_age
-from prepwright.plans.extract import CUTOFF, PARCEL, located_homes, pair_with_listings
+from prepwright.plans.extract import CUTOFF, PARCEL, for_pairing, located_homes, pair_with_listings
 from prepwright.sources.catalog import PREDICTIONS, PROPERTIES, Source, load
 from prepwright.sources.stored import StoredTable, cached
 from prepwright.streaming.batches import add_moments, start_batches
@@ -36,7 +36,7 @@ def keep_latest_predictions(predictions: DataFrame, *, output: str, every: str |
     def upsert(rows: DataFrame, batch: int) -> None:
         latest.upsert(latest_per_key(rows, latest.key, latest.at), batch)
 
-    return start_batches(nan_to_null(predictions), upsert, output, every)
+    return start_batches(nan_to_null(predictions), upsert, latest.table, every)
 
 
 def enrich_predictions(
@@ -44,14 +44,15 @@ def enrich_predictions(
 ) -> StreamingQuery:
     """Append the predictions for located single-unit, single-family homes, with facts about the home."""
     spark = predictions.sparkSession
-    homes = single_units(located_homes(spark, source, ["propertylandusetype"]))
+    columns = [*SALE_COLUMNS, *HOME_COLUMNS]
+    homes = KeyedTable.of(single_units(located_homes(spark, source)).transform(for_pairing(columns)), PARCEL)
     enriched = StoredTable(spark, f"{output}/enriched_predictions")
 
     def append(rows: DataFrame, batch: int) -> None:
-        pairs = pair_with_listings(rows, homes, [*SALE_COLUMNS, *HOME_COLUMNS])
+        pairs = pair_with_listings(rows, homes, columns)
         enriched.append(pairs.selectExpr(*SALE_COLUMNS, "abs(logerror) AS absolute_error", *HOME_COLUMNS), batch)
 
-    return start_batches(predictions, append, output, every)
+    return start_batches(predictions, append, enriched, every)
 
 
 def flag_error_outliers(
@@ -70,7 +71,8 @@ def flag_error_outliers(
     flagged = outliers.selectExpr(
         "*", f"IF(logerror < {lower}, 'low', 'high') AS side", f"{lower} AS lower_fence", f"{upper} AS upper_fence"
     )
-    return start_batches(flagged, StoredTable(spark, f"{output}/error_outliers").append, output, every)
+    table = StoredTable(spark, f"{output}/error_outliers")
+    return start_batches(flagged, table.append, table, every)
 
 
 def track_home_age_test(
@@ -78,7 +80,7 @@ def track_home_age_test(
 ) -> StreamingQuery:
     """Keep the test of older against newer homes current for every month of transactions."""
     spark = predictions.sparkSession
-    properties = load(spark, source, PROPERTIES)
+    properties = KeyedTable.of(load(spark, source, PROPERTIES, for_pairing(["yearbuilt"])), PARCEL)
     samples = StoredTable(spark, f"{output}/monthly_samples")
     results = StoredTable(spark, f"{output}/monthly_age_tests")
 
@@ -89,4 +91,4 @@ def track_home_age_test(
         results.replace(welch_from_moments(samples.read(), ["month_start"]), batch)
 
     dated = predictions.where("transactiondate IS NOT NULL")
-    return start_batches(dated.withColumn("month_start", F.trunc("transactiondate", "month")), update, output, every)
+    return start_batches(dated.withColumn("month_start", F.trunc("transactiondate", "month")), update, samples, every)

@@ -25,4 +25,4 @@ def keep_column_profile(properties: DataFrame, *, output: str, every: str | None
             table.replace(profile, batch)
 
     statistics = running.selectExpr("column_name", "n_present", "n_missing", "mean", STD, "minimum", "maximum")
-    return start_batches(statistics, publish, output, every, mode="complete")
+    return start_batches(statistics, publish, table, every, mode="complete")

@@ -1,5 +1,6 @@
 """The streaming jobs end with the same tables however the rows arrive and wherever a run stops."""
 
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -103,6 +104,24 @@ def test_a_stopped_job_resumes_without_losing_or_doubling_rows(spark, awkward, t
         assert_same_table(feed.stored(name), run_sql(sql, awkward))
 
 
+def test_jobs_can_share_an_output_folder(spark, sample, tmp_path):
+    feed = Feed(spark, sample, PREDICTIONS, tmp_path)
+    feed.land(0, 1, 2)
+    for job in (enrich_predictions, flag_error_outliers):
+        feed.run(job, source=sample)
+    assert_same_table(feed.stored("enriched_predictions"), run_sql(final_tables_sql.ENRICHED_PREDICTIONS, sample))
+    assert_same_table(feed.stored("error_outliers"), run_sql(final_tables_sql.ERROR_OUTLIERS, sample))
+
+
+def test_a_table_without_its_progress_is_refused(spark, sample, tmp_path):
+    feed = Feed(spark, sample, CUSTOMERS, tmp_path)
+    feed.land(0)
+    feed.run(segment_arrivals)
+    feed.output = str(shutil.copytree(feed.output, tmp_path / "restored", ignore=shutil.ignore_patterns("_progress")))
+    with pytest.raises(RuntimeError, match="progress"):
+        feed.run(segment_arrivals)
+
+
 def test_a_restart_reuses_the_stored_fences(spark, awkward, tmp_path):
     feed = Feed(spark, awkward, PREDICTIONS, tmp_path)
     feed.land(0)
