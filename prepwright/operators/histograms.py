@@ -13,21 +13,27 @@ from prepwright.operators.columns import stack_numbers
 from prepwright.operators.joins import SideTable
 
 
-def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
+def value_extents(df: DataFrame, columns: Sequence[str]) -> SideTable:
+    """``(column_name, n_present, low, high)``: the range that each column's bins cover."""
+    margin = "IF(min(value) = max(value), 0.5D, 0)"
+    figures = expressions("count(*) AS n_present", f"min(value) - {margin} AS low", f"max(value) + {margin} AS high")
+    return SideTable.of(stack_numbers(df, columns).where("value IS NOT NULL").groupBy("column_name").agg(*figures))
+
+
+def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10, extents: SideTable | None = None) -> DataFrame:
     """Count each column's values in ``bins`` bins from its minimum to its maximum, in two scans.
 
     A bin includes its lower edge, and the last one the maximum too. A constant column gets a range
     of one unit around its value, and a column without values no rows. Returns ``(column_name,
-    bin_no, bin_low, bin_high, n_rows, density)`` with empty bins; ``density`` has unit area.
+    bin_no, bin_low, bin_high, n_rows, density)`` with empty bins; ``density`` has unit area. Histograms
+    of one table can share the first scan by passing its ``value_extents``.
     """
     if bins < 1:
         raise ValueError(f"A histogram needs at least one bin, not {bins}")
     values = stack_numbers(df, columns).where("value IS NOT NULL")
-    margin = "IF(min(value) = max(value), 0.5D, 0)"
-    extents = values.groupBy("column_name").agg(
-        *expressions("count(*) AS n_present", f"min(value) - {margin} AS low", f"max(value) + {margin} AS high")
-    )
-    ranges = SideTable.of(extents.selectExpr("*", f"(high - low) / {bins} AS width"))
+    extents = extents or value_extents(df, columns)
+    wanted = extents.rows.where(F.col("column_name").isin(*columns))
+    ranges = SideTable(wanted.selectExpr("*", f"(high - low) / {bins} AS width"), extents.is_small)
     # Dividing by the width would put some values that lie on an edge into the bin below it.
     beside = ranges.attach_to(values, ["column_name"], "inner")
     binned = with_edges_passed(beside, lambda edge: f"value >= low + {edge} * width", bins - 1, "bin_no")

@@ -13,8 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from prepwright.functions.sql_text import all_quoted, double, listed, quoted
+from prepwright.operators.columns import columns_of_type
 from prepwright.operators.joins import SideTable
 from prepwright.operators.ordering import first_rows
 from prepwright.operators.quantiles import order_statistics
@@ -46,14 +48,35 @@ class SplitShares:
         return f"floor({double(self.train)} * {kept})", kept
 
 
-def number_copies(df: DataFrame) -> DataFrame:
+def number_copies(df: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
     """Add COPY_NO, which counts identical rows from 1 and so makes every row unique.
 
-    Copies are counted before the shuffle, and the counts are checkpointed, so the result is cheap to
-    scan again. A row with very many copies is written out by many tasks.
+    ``identity`` names a few columns that only identical rows agree in. Repeats are then counted on
+    those alone, and all other rows stay where they are. The result is cheap to scan again.
     """
-    columns = all_quoted(df.columns)
-    counts = checkpointed(df.groupBy(*columns).agg(F.expr("count(*) AS _copies")))
+    if identity is None:
+        return _number_all(df)
+    counts = df.groupBy(*all_quoted(identity)).agg(F.expr("count(*) AS _copies"))
+    repeated = SideTable.of(counts.where("_copies > 1"))
+    marked = repeated.attach_to(df, identity)
+    marked = marked if repeated.is_small else checkpointed(marked)
+    single = marked.where("_copies IS NULL").selectExpr(*all_quoted(df.columns), f"1L AS {COPY_NO}")
+    return single.union(_number_all(marked.where("_copies > 1").drop("_copies")))
+
+
+def _negative_zeros(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """SQL that is true for -0.0 and null otherwise. Spark's grouping and hashing both take it for 0.0."""
+    floats = [quoted(name) for name in columns_of_type(df, DoubleType, FloatType) if name in columns]
+    return {name: f"IF({name} = 0 AND string({name}) = '-0.0', true, NULL)" for name in floats}
+
+
+def _number_all(df: DataFrame) -> DataFrame:
+    """Copies are counted before the shuffle, and a row with very many is written out by many tasks."""
+    columns, signs = all_quoted(df.columns), _negative_zeros(df, df.columns)
+    flags = {name: f"_sign{number}" for number, name in enumerate(signs)}
+    groups = df.groupBy(*columns, *(F.expr(f"{signs[name]} AS {flag}") for name, flag in flags.items()))
+    values = (f"IF({flags[name]}, -abs({name}), {name}) AS {name}" if name in flags else name for name in columns)
+    counts = checkpointed(groups.agg(F.expr("count(*) AS _copies")).selectExpr(*values, "_copies"))
     numbers = f"IF(_copies = 1, array(1L), sequence(1L, least(_copies, {COPIES_PER_TASK})))"
     early = counts.selectExpr(*columns, f"explode({numbers}) AS {COPY_NO}")
     crowded = counts.where(f"_copies > {COPIES_PER_TASK}")
@@ -65,25 +88,28 @@ def number_copies(df: DataFrame) -> DataFrame:
     return early.union(checkpointed(runs.selectExpr(*columns, later)))
 
 
-def _ticket(lottery: str, key: Sequence[str], seed: int) -> str:
+def _ticket(df: DataFrame, lottery: str, key: Sequence[str], seed: int) -> str:
     """Each lottery has its own tickets, or a sample of a split table would hold only train rows."""
     # Spark's hash skips nulls, so without the flags (1, null) and (null, 1) would draw the same ticket.
-    flags = ", ".join(f"{quoted(name)} IS NULL" for name in key)
+    flags = ", ".join([*(f"{quoted(name)} IS NULL" for name in key), *_negative_zeros(df, key).values()])
     return f"xxhash64('{lottery}', {seed}L, {flags}, {listed(key)})"
 
 
-def sample_rows(df: DataFrame, n: int, key: Sequence[str] | None = None, seed: int = SEED) -> DataFrame:
+def sample_rows(
+    df: DataFrame, n: int, key: Sequence[str] | None = None, seed: int = SEED, one_pass: bool = False
+) -> DataFrame:
     """Draw ``n`` rows without replacement, or all if there are fewer, numbered by ``draw_no``.
 
     ``key`` names columns that are unique together. Without one, each copy of a row has its own chance.
+    ``one_pass`` draws the same rows without counting the table first, which suits the result of a join.
     """
     if key is None:
         df = number_copies(df)
         key = df.columns
-    tickets = df.selectExpr("*", _ticket("sample", key, seed) + " AS _ticket")
+    tickets = df.selectExpr("*", _ticket(df, "sample", key, seed) + " AS _ticket")
     # Tickets are uniform, so few more than n rows lie below this one, and fewer only with a chance under
-    # 1e-20. Without the bound, each of very many tasks would send its own n best rows to the last task.
-    share = (n + 12 * math.sqrt(n) + 100) / max(df.count(), 1)
+    # 1e-20. Without the bound, each of very many tasks sends its own n best rows to the last task.
+    share = 1 if one_pass else (n + 12 * math.sqrt(n) + 100) / max(df.count(), 1)
     if share < 1:
         tickets = tickets.where(f"_ticket < {int(share * 2**64) - 2**63}L")
     return first_rows(tickets, ["_ticket", *key], n, "draw_no").drop("_ticket", COPY_NO)
@@ -108,7 +134,7 @@ def with_split(
     edges = {"_train_end": train_end, "_kept_end": kept_end}
     edges |= {f"{name}_before": f"{position} - 1" for name, position in edges.items()}
     strata = [*stratify_by, "_stratum"]
-    ticket = _ticket("split", key, seed)
+    ticket = _ticket(df, "split", key, seed)
     # _stratum is always 0. It gives a table without strata a key to group and join on.
     tickets = df.selectExpr("*", f"posexplode(array({ticket})) AS (_stratum, _ticket)")
     values = tickets.selectExpr(*all_quoted(strata), "_ticket AS value")

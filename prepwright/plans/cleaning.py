@@ -13,7 +13,7 @@ from prepwright.operators.columns import exclude_values, keep_columns
 from prepwright.operators.ordering import trim_tails, with_position
 from prepwright.operators.profile import column_info
 from prepwright.operators.pruning import MissingCounts, keep_dense_rows, prune_missing, sweep_required_shares
-from prepwright.operators.sampling import COPY_NO, SEED, SplitShares, number_copies, with_split
+from prepwright.operators.sampling import COPY_NO, SEED, SplitShares, number_copies, split_parts, with_split
 from prepwright.plans.extract import LABELS, property_extract
 from prepwright.session import in_parallel
 from prepwright.sources.catalog import PREDICTIONS, PROPERTIES, Source, load
@@ -51,24 +51,36 @@ def single_units(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StudyTable:
-    """The cleaned and split extract. ``rows`` keeps the explored columns even if they were too sparse."""
+    """The cleaned and split extract. ``rows`` has COPY_NO, and the explored columns even if they were too sparse."""
 
     rows: DataFrame
     dense_columns: Sequence[str]
 
     @classmethod
     def prepare(
-        cls, extract: DataFrame, column_share: float, row_share: float, trim_fraction: float, seed: int
+        cls,
+        extract: DataFrame,
+        column_share: float,
+        row_share: float,
+        trim_fraction: float,
+        seed: int,
+        explored_only: bool = False,
     ) -> StudyTable:
         """Keep single units, prune sparse data, trim both tails of assessed value, and split."""
         homes = single_units(extract)
         dense = MissingCounts.of(homes, LABELS).dense_columns(column_share)
-        pruned = keep_columns(keep_dense_rows(homes, row_share, dense), [*LABELS, *dense, *EXPLORED])
+        carried = [*LABELS, *(() if explored_only else dense), *EXPLORED]
+        pruned = keep_columns(keep_dense_rows(homes, row_share, dense), carried)
         # A listing's rows differ only in their error, so with the copy number this order is unique.
-        numbered = number_copies(pruned)
+        numbered = number_copies(pruned, identity=["id", "logerror"])
         order = [*TRIM_ORDER, COPY_NO]
-        split = with_split(trim_tails(numbered, order, trim_fraction), order, seed=seed)
-        return cls(keep_columns(split, [*pruned.columns, "split"]), dense)
+        return cls(with_split(trim_tails(numbered, order, trim_fraction), order, seed=seed), dense)
+
+
+def train_homes(extract: DataFrame, column_share: float, row_share: float, trim_fraction: float, seed: int) -> DataFrame:
+    """The labels and explored columns of the study's train rows."""
+    study = StudyTable.prepare(extract, column_share, row_share, trim_fraction, seed, explored_only=True)
+    return split_parts(study.rows)[0]
 
 
 def property_wrangle(

@@ -10,13 +10,14 @@ from prepwright.functions.sql_text import double
 from prepwright.operators.columns import require_present
 from prepwright.operators.features import MedianSplit
 from prepwright.operators.histograms import histograms
+from prepwright.operators.joins import SideTable
 from prepwright.operators.ordering import with_average_rank
 from prepwright.operators.outliers import FENCE_FACTOR, Fences
 from prepwright.operators.profile import for_every_column
 from prepwright.operators.quantiles import approximate_quantiles, quantiles
-from prepwright.operators.sampling import SEED, sample_rows
-from prepwright.plans.cleaning import EXPLORED, TRIM_FRACTION
-from prepwright.plans.extract import LABELS, transactions
+from prepwright.operators.sampling import COPY_NO, SEED, sample_rows
+from prepwright.plans.cleaning import EXPLORED, STUDY_SHARE, TRIM_FRACTION, train_homes
+from prepwright.plans.extract import LABELS, property_extract, transactions
 from prepwright.plans.property_features import HOME_AGES, TAX_HALVES
 from prepwright.session import in_parallel
 from prepwright.sources.catalog import PREDICTIONS, Source, load
@@ -26,17 +27,18 @@ from prepwright.sources.stored import store
 # The median building year when the study was set up; homes built up to it count as older.
 LAST_OLDER_YEAR = 1961
 
+PAIR_KEY = ("sale_tag", "id")
 FEATURE_BINS = 10
 DENSITY_BINS = 30
 PER_MILLES = (0, 5, 250, 500, 750, 995, 1000)
 
 
-def explored_histograms(df: DataFrame) -> DataFrame:
-    return histograms(df, EXPLORED, FEATURE_BINS).drop("density")
+def explored_histograms(df: DataFrame, extents: SideTable | None = None) -> DataFrame:
+    return histograms(df, EXPLORED, FEATURE_BINS, extents).drop("density")
 
 
-def error_histogram(df: DataFrame) -> DataFrame:
-    return histograms(df, ["logerror"], DENSITY_BINS).drop("column_name")
+def error_histogram(df: DataFrame, extents: SideTable | None = None) -> DataFrame:
+    return histograms(df, ["logerror"], DENSITY_BINS, extents).drop("column_name")
 
 
 def explored_transactions(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,8 +72,20 @@ def error_average_ranks(spark: SparkSession, source: Source) -> DataFrame:
 
 def error_scatter_sample(spark: SparkSession, source: Source, *, n: int = 2000, seed: int = SEED) -> DataFrame:
     """Draw the transactions for charts of the error against living area and home age."""
-    pairs = transactions(spark, source, ["id", "logerror", "calculatedfinishedsquarefeet", "yearbuilt"])
-    return sample_rows(pairs, n, seed=seed).select(
+    pairs = transactions(spark, source, [*PAIR_KEY, "logerror", "calculatedfinishedsquarefeet", "yearbuilt"])
+    return _scatter_points(sample_rows(pairs, n, PAIR_KEY, seed, one_pass=True))
+
+
+def train_scatter_sample(
+    spark: SparkSession, source: Source, *, n: int = 2000, seed: int = SEED, cache: str | None = None
+) -> DataFrame:
+    """Draw the points for the same charts from the study's train rows, so that looking at them spoils no test."""
+    train = train_homes(property_extract(spark, source, cache=cache), STUDY_SHARE, STUDY_SHARE, TRIM_FRACTION, seed)
+    return _scatter_points(sample_rows(train, n, ["id", "logerror", COPY_NO], seed))
+
+
+def _scatter_points(drawn: DataFrame) -> DataFrame:
+    return drawn.select(
         "draw_no",
         "id",
         "logerror",
@@ -83,11 +97,11 @@ def error_scatter_sample(spark: SparkSession, source: Source, *, n: int = 2000,
 
 def tax_half_error_sample(spark: SparkSession, source: Source, *, n: int = 1500, seed: int = SEED) -> DataFrame:
     """Draw the transactions for a chart of the error below and above their median assessed value."""
-    pairs = checkpointed(transactions(spark, source, ["id", "taxvaluedollarcnt", "logerror"]))
+    pairs = checkpointed(transactions(spark, source, [*PAIR_KEY, "taxvaluedollarcnt", "logerror"]))
     [tax], drawn = in_parallel(
-        spark, lambda: MedianSplit.fit(pairs, ["taxvaluedollarcnt"]), lambda: sample_rows(pairs, n, seed=seed)
+        spark, lambda: MedianSplit.fit(pairs, ["taxvaluedollarcnt"]), lambda: sample_rows(pairs, n, PAIR_KEY, seed)
     )
-    return drawn.withColumn("tax_half", tax.label(*TAX_HALVES))
+    return drawn.drop("sale_tag").withColumn("tax_half", tax.label(*TAX_HALVES))
 
 
 def approx_error_outliers(spark: SparkSession, source: Source, *, fence_factor: float = FENCE_FACTOR) -> DataFrame:
@@ -123,6 +137,7 @@ JOBS = (
     error_quantiles,
     error_average_ranks,
     error_scatter_sample,
+    train_scatter_sample,
     tax_half_error_sample,
     approx_error_outliers,
     approx_trim_tails,

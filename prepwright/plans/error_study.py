@@ -12,15 +12,24 @@ from prepwright.functions.sql_text import text
 from prepwright.operators.columns import keep_columns
 from prepwright.operators.correlation import rank_correlations, spearman_test
 from prepwright.operators.features import MedianSplit
-from prepwright.operators.sampling import SEED, split_parts
-from prepwright.operators.two_sample import compare_splits, levene_test, mann_whitney_test, welch_test
-from prepwright.plans.cleaning import EXPLORED, STUDY_SHARE, TRIM_FRACTION, StudyTable
+from prepwright.operators.histograms import value_extents
+from prepwright.operators.joins import SideTable
+from prepwright.operators.sampling import SEED
+from prepwright.operators.two_sample import (
+    compare_splits,
+    levene_test,
+    mann_whitney_test,
+    sample_moments,
+    welch_from_moments,
+    welch_test,
+)
+from prepwright.plans.cleaning import EXPLORED, STUDY_SHARE, TRIM_FRACTION, train_homes
 from prepwright.plans.error_distribution import LAST_OLDER_YEAR, error_histogram, explored_histograms
 from prepwright.plans.extract import property_extract, transactions
 from prepwright.session import in_parallel
 from prepwright.sources.catalog import Source
 from prepwright.sources.scratch import checkpointed, new_folder
-from prepwright.sources.stored import store
+from prepwright.sources.stored import store, store_all
 
 AREA = "calculatedfinishedsquarefeet"
 FEATURES = ("bathroomcnt", "bedroomcnt", AREA, "fullbathcnt", "taxvaluedollarcnt", "yearbuilt")
@@ -113,16 +122,14 @@ def property_error_study(
     """Run the whole study: extract, clean and split, then store histograms and six tests of the train rows."""
     output = output or new_folder(spark, "output")
     extract = property_extract(spark, source, cache=cache)
-    train, _, _ = split_parts(StudyTable.prepare(extract, column_share, row_share, trim_fraction, seed).rows)
-    train = checkpointed(keep_columns(train, EXPLORED))
-    n_train, tax_tests, area_test, age_tests, _, _ = in_parallel(
+    train = checkpointed(keep_columns(train_homes(extract, column_share, row_share, trim_fraction, seed), EXPLORED))
+    n_train, tax_tests, area_test, age_tests, _ = in_parallel(
         spark,
         train.count,
         lambda: _tax_tests(train),
         lambda: _area_test(train),
         lambda: _age_tests(train),
-        lambda: store(explored_histograms(train), output, "feature_histograms"),
-        lambda: store(error_histogram(train), output, "error_density"),
+        lambda: store_all(spark, _histograms(train), output),
     )
     rows = (
         result.selectExpr(f"{text(name)} AS test_name", f"{n_train}L AS n_train", "n1", "n2", "statistic", "p_value")
@@ -131,6 +138,11 @@ def property_error_study(
     return store(reduce(DataFrame.union, rows), output, "error_tests")
 
 
+def _histograms(train: DataFrame) -> dict[str, DataFrame]:
+    extents = value_extents(train, EXPLORED)
+    return {"feature_histograms": explored_histograms(train, extents), "error_density": error_histogram(train, extents)}
+
+
 def _tax_tests(train: DataFrame) -> dict[str, DataFrame]:
     halves, _ = by_tax_half(train)
     samples = (halves, "logerror", "is_cheaper")
@@ -145,10 +157,11 @@ def _area_test(train: DataFrame) -> dict[str, DataFrame]:
 
 def _age_tests(train: DataFrame) -> dict[str, DataFrame]:
     samples = (by_home_age(train), "absolute_error", "is_older")
+    moments = SideTable.of(sample_moments(*samples)).rows
     return {
         "age_levene": levene_test(*samples),
-        "age_welch": welch_test(*samples),
-        "age_welch_greater": welch_test(*samples, alternative="greater"),
+        "age_welch": welch_from_moments(moments),
+        "age_welch_greater": welch_from_moments(moments, alternative="greater"),
     }
 
 

@@ -6,8 +6,8 @@ import pytest
 
 from prepwright.operators.sampling import with_split
 from prepwright.plans import cleaning, error_distribution, error_study, extract, profiles, property_features, segments
-from prepwright.sources.catalog import CUSTOMERS, load
-from tests.watching import physical_plan
+from prepwright.sources.catalog import CUSTOMERS, LOOKUPS, load
+from tests.watching import jobs_started_by, physical_plan, scratch_written_by, shuffled_columns
 
 
 def shuffles(df):
@@ -27,6 +27,38 @@ def test_the_extract_filters_at_the_scan_and_broadcasts_only_the_lookups(as_if_l
     assert len(re.findall(r"^\(\d+\) BroadcastExchange", plan, re.MULTILINE)) == 7
 
 
+@pytest.mark.parametrize("tables", ["sample", "larger_sample"])
+def test_the_extract_shuffles_each_table_once_and_no_descriptions(as_if_large, request, tables):
+    result = extract.build_extract(as_if_large, request.getfixturevalue(tables))
+    assert re.search(r"PushedFilters: .*(EqualTo|In)\(propertylandusetypeid", physical_plan(result))
+    moved = shuffled_columns(result)
+    assert [sum(name in columns for columns in moved) for name in ("logerror", "latitude")] == [1, 1]
+    assert not set(LOOKUPS.values()) & set().union(*moved)
+
+
+def test_drawing_a_sample_adds_no_shuffle_and_no_write(as_if_large, larger_sample):
+    drawn = []
+    written = scratch_written_by(
+        as_if_large, lambda: drawn.append(error_distribution.error_scatter_sample(as_if_large, larger_sample))
+    )
+    assert not written
+    assert shuffles(drawn[0]) == shuffles(extract.transactions(as_if_large, larger_sample, ["id", "logerror"]))
+    assert drawn[0].collect() == error_distribution.error_scatter_sample(as_if_large, larger_sample).collect()
+
+
+def test_the_study_copies_only_its_own_columns_of_the_train_rows(spark, larger_sample, tmp_path):
+    n_extract, n_jobs = extract.property_extract(spark, larger_sample, cache=str(tmp_path)).count(), []
+
+    def study():
+        error_study.property_error_study(spark, larger_sample, cache=str(tmp_path)).collect()
+
+    written = scratch_written_by(spark, lambda: n_jobs.append(jobs_started_by(spark, study)))
+    copies = {columns: n for columns, n in written.items() if "fips" in columns}
+    assert set().union(*copies) <= {*extract.LABELS, *cleaning.EXPLORED, "_copies"}
+    assert sum(copies.values()) < 0.6 * n_extract
+    assert n_jobs[0] < 130
+
+
 @pytest.mark.parametrize(
     "job, expected",
     [

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from prepwright.operators import sampling
 from prepwright.operators.sampling import COPY_NO, SplitShares, number_copies, sample_rows, split_parts, with_split
+from prepwright.sources.scratch import local_table
 from tests.comparing import assert_same_table
 from tests.watching import largest_task_share
 
@@ -55,6 +56,16 @@ def test_copies_are_numbered_by_many_tasks(as_if_large, monkeypatch):
     assert largest_task_share(numbered) < max(0.4, 2 / as_if_large.sparkContext.defaultParallelism)
 
 
+def test_counting_repeats_on_a_few_columns_gives_the_same_numbers(spark):
+    rows = spark.range(500).selectExpr("nullif(id % 400, 3) AS k", "string(k) AS payload")
+    assert_same_table(number_copies(rows, identity=["k"]), number_copies(rows))
+
+
+def test_a_split_keeps_the_sign_of_zero(spark):
+    rows = local_table(spark, zip([-0.0] * 4 + [0.0] * 6), "x double")
+    assert Counter(str(row.x) for row in with_split(rows).collect()) == {"-0.0": 4, "0.0": 6}
+
+
 def test_a_sample_depends_on_the_seed_but_not_on_row_order(spark):
     rows = spark.range(1000)
     drawn = sample_rows(rows, 10, ["id"])
