@@ -108,7 +108,7 @@ def mann_whitney_test(df: DataFrame, value: str, in_first: str, by: Sequence[str
     Returns ``(*by, n1, n2, u_statistic, z_score, p_value)``: the first sample's U and its two-sided
     normal approximation with tie and continuity corrections.
     """
-    return _mann_whitney_tests(df, value, [in_first], by).drop("split")
+    return _mann_whitney_tests(df, value, [in_first], by).drop("_split")
 
 
 def _mann_whitney_tests(df: DataFrame, value: str, splits: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -124,7 +124,7 @@ def _mann_whitney_tests(df: DataFrame, value: str, splits: Sequence[str], by: Se
     in_second = (f"count_if(NOT {quoted(splits[i])}) AS b{i}" for i in numbers)
     tally = checkpointed(tested.groupBy(*all_quoted(keys), "value").agg(*expressions(*in_first, *in_second)))
     totals = ", ".join(
-        f"""struct({text(splits[i])} AS split, coalesce(sum(a{i}), 0) AS n1, coalesce(sum(b{i}), 0) AS n2,
+        f"""struct({text(splits[i])} AS _split, coalesce(sum(a{i}), 0) AS n1, coalesce(sum(b{i}), 0) AS n2,
             sum(a{i} * (b{i}_before + b{i} / 2)) AS u, max(a{i} + b{i}) AS largest_tie,
             sum((a{i} + b{i}) * (pow(a{i} + b{i}, 2) - 1)) AS ties)"""
         for i in numbers
@@ -137,7 +137,7 @@ def _mann_whitney_tests(df: DataFrame, value: str, splits: Sequence[str], by: Se
         .agg(*expressions(f"array({totals}) AS totals"))
         .selectExpr(*all_quoted(by), "inline(totals)")
         .selectExpr(
-            *all_quoted([*by, "split", "n1", "n2"]),
+            *all_quoted([*by, "_split", "n1", "n2"]),
             "IF(n1 > 0 AND n2 > 0, u, NULL) AS u_statistic",
             f"IF(n1 > 0 AND n2 > 0 AND largest_tie < n1 + n2, {z_score}, NULL) AS z_score",
         )
@@ -156,7 +156,7 @@ def compare_splits(df: DataFrame, value: str, splits: Sequence[str]) -> DataFram
         df.sparkSession, lambda: levene_test(*samples), lambda: _mann_whitney_tests(df, value, splits, ())
     )
     results = [
-        ranks.selectExpr("split", "n1", "n2", "u_statistic AS mann_whitney_u", "p_value AS mann_whitney_p"),
+        ranks.selectExpr("_split AS split", "n1", "n2", "u_statistic AS mann_whitney_u", "p_value AS mann_whitney_p"),
         levene.selectExpr("split", "statistic AS levene_w", "p_value AS levene_p"),
         welch_test(*samples).selectExpr("split", "statistic AS welch_t", "p_value AS welch_p"),
     ]

@@ -4,6 +4,7 @@ import math
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,18 @@ def test_student_tails_do_not_jump_where_the_method_changes(spark, t):
     assert exact == pytest.approx(normal, rel=1e-7, abs=0)
 
 
+@pytest.mark.parametrize("dof", [1.1e7, 1e9])
+def test_student_tails_of_huge_samples_match_the_integral_of_the_density(spark, dof):
+    nodes, weights = np.polynomial.legendre.leggauss(200)
+
+    def area_beyond(start):
+        return weights @ np.exp(-(dof + 1) / 2 * np.log1p((start + 6 * (nodes + 1)) ** 2 / dof))
+
+    statistics = 0.3, 2.5, 9.0, 30.0
+    tails = spark.range(1).selectExpr(*(student_two_sided(double(t), double(dof)) for t in statistics)).first()
+    assert list(tails) == pytest.approx([area_beyond(t) / area_beyond(0) for t in statistics], rel=1e-8, abs=0)
+
+
 def test_tails_are_null_without_a_statistic_and_never_above_one(spark):
     tails = student_two_sided(double(None), "3"), student_two_sided("1", double(None)), normal_two_sided(double(None))
     assert tuple(spark.range(1).selectExpr(*tails, normal_two_sided("-0.3D")).first()) == (None, None, None, 1)

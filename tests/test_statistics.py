@@ -24,6 +24,13 @@ def samples(spark, **groups):
     return local_table(spark, rows + ignored, "g string, first boolean, x double").repartition(3)
 
 
+@pytest.mark.parametrize("compare", [levene_test, mann_whitney_test, welch_test])
+def test_samples_can_be_compared_within_each_split(spark, compare):
+    table = samples(spark, train=(A, B), test=(Y, B))
+    by_split = compare(table.withColumnRenamed("g", "split"), "x", "first", by=["split"])
+    assert_same_table(by_split.withColumnRenamed("split", "g"), compare(table, "x", "first", by=["g"]))
+
+
 def test_levene(spark):
     result = levene_test(samples(spark, g=(A, B)), "x", "first").first()
     assert tuple(result) == pytest.approx((9, 10, 6.0736492483, 0.0246747424))
