@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
@@ -12,14 +13,12 @@ from pyspark.sql import functions as F
 
 from prepwright.functions.labels import either
 from prepwright.functions.missing import number_or_null
-from prepwright.functions.sql_text import all_quoted, double, expressions, quoted
+from prepwright.functions.sql_text import all_quoted, constant, double, expressions, quoted
 from prepwright.operators.columns import keep_columns, require_present
 from prepwright.operators.joins import SideTable
 from prepwright.operators.quantiles import quantiles
 from prepwright.sources.scratch import local_table
 
-MAX_LEVELS = 1_000
-
 
 def scaled_name(column: str) -> str:
     return f"{column}_scaled"
@@ -80,11 +79,15 @@ class OneHotEncoding:
     levels: tuple[Any, ...]
 
     @classmethod
-    def fit(cls, df: DataFrame, column: str, drop_first: bool = True) -> OneHotEncoding:
-        """Learn the sorted levels. The first is implied by the others and by default gets no column."""
-        found = keep_columns(require_present(df, [column]), [column]).distinct().take(MAX_LEVELS + 1)
-        if len(found) > MAX_LEVELS:
-            raise ValueError(f"{column} has more than {MAX_LEVELS} levels, too many for a column each")
+    def fit(cls, df: DataFrame, column: str, drop_first: bool = True, max_levels: int | None = None) -> OneHotEncoding:
+        """Learn the sorted levels. The first is implied by the others and by default gets no column.
+
+        ``max_levels`` guards against encoding an id by mistake: a column with more levels is refused.
+        """
+        distinct = keep_columns(require_present(df, [column]), [column]).distinct()
+        found = distinct.collect() if max_levels is None else distinct.take(max_levels + 1)
+        if max_levels is not None and len(found) > max_levels:
+            raise ValueError(f"{column} has more than {max_levels} levels, too many for a column each")
         levels = sorted(level for (level,) in found)
         return cls(column, tuple(levels[1:] if drop_first else levels))
 
@@ -102,6 +105,16 @@ class OneHotEncoding:
             names[name.lower()] = name
         return list(names.values())
 
+    def indicator_no(self) -> Column:
+        """The place among ``outputs``, from 1, of the row's indicator that is 1; null if there is none."""
+        if not self.levels:
+            return F.lit(None).cast("int")
+        return F.nullifzero(F.array_position(F.lit(list(self.levels)), F.col(quoted(self.column)))).cast("int")
+
+    def indicator_name(self) -> Column:
+        """The name of the row's indicator column that is 1; null if there is none."""
+        return F.get(constant(json.dumps(self.outputs), "array<string>"), self.indicator_no() - 1)
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the indicator columns, keeping the source column."""
         value = F.col(quoted(self.column))

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
-from prepwright.functions.labels import recode
-from prepwright.operators.columns import drop_columns, keep_columns, numeric_columns
-from prepwright.operators.features import MinMaxScaling, OneHotEncoding, scaled_name
+from prepwright.operators.columns import keep_columns, numeric_columns
+from prepwright.operators.features import scaled_name
 from prepwright.operators.ordering import first_rows
 from prepwright.operators.outliers import FENCE_FACTOR
-from prepwright.operators.profile import continuous_columns
-from prepwright.operators.sampling import SEED, sample_rows, split_parts, with_split
+from prepwright.operators.preparation import prepare_table
+from prepwright.operators.sampling import SEED, sample_rows
 from prepwright.operators.summary import summarise
 from prepwright.session import in_parallel
 from prepwright.sources.catalog import COLUMNS, CUSTOMERS, Source, load, schema_of
 from prepwright.sources.scratch import checkpointed, new_folder
-from prepwright.sources.stored import StoredTable, cached, store
+from prepwright.sources.stored import StoredTable, cached
 
 KEY = ("customer_id",)
 MEASURES = ("age", "annual_income", "spending_score")
@@ -44,45 +41,16 @@ def customer_summary(
     return summarise(load(spark, source, CUSTOMERS), KEY, fence_factor).store(output).overview()
 
 
-@dataclass(frozen=True)
-class CustomerFeatures:
-    """The gender indicators and the scaling of the continuous measures, fitted on train rows only."""
-
-    encoding: OneHotEncoding
-    scaling: MinMaxScaling
-
-    @classmethod
-    def fit(cls, train: DataFrame) -> CustomerFeatures:
-        numbers = numeric_columns(train, exclude=KEY)
-        encoding, scaling, continuous = in_parallel(
-            train.sparkSession,
-            lambda: OneHotEncoding.fit(train, "gender"),
-            lambda: MinMaxScaling.fit(train, numbers),
-            lambda: {row.column_name for row in continuous_columns(train, numbers).collect()},
-        )
-        return cls(encoding, MinMaxScaling({name: ends for name, ends in scaling.ranges.items() if name in continuous}))
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        return self.scaling.transform(self.encoding.transform(df))
-
-
 def prepare_customers(customers: DataFrame, output: str, seed: int = SEED) -> DataFrame:
     """Split, encode and scale, and store every split with and without its raw features.
 
     The result names each row's gender indicator, so its columns do not depend on the levels found.
     """
-    split = with_split(customers, KEY, seed=seed)
-    train, _, _ = split_parts(split)
-    features = CustomerFeatures.fit(train)
-    prepared = features.transform(split)
-    stored, _ = in_parallel(
-        customers.sparkSession,
-        lambda: store(prepared, output, "customer_splits", ["split"]),
-        lambda: store(drop_columns(prepared, RAW_FEATURES), output, "customer_model_splits", ["split"]),
-    )
-    indicator = recode("gender", {level: f"gender_{level}" for level in features.encoding.levels}).cast("string")
+    numeric = numeric_columns(customers, exclude=KEY)
+    stored, features = prepare_table(customers, KEY, numeric, ["gender"], output, "customer", seed, RAW_FEATURES)
+    named = stored.withColumn("gender_indicator", features.encodings["gender"].indicator_name())
     scaled = (name if name in stored.columns else f"double(NULL) AS {name}" for name in map(scaled_name, MEASURES))
-    return stored.withColumn("gender_indicator", indicator).selectExpr(*split.columns, "gender_indicator", *scaled)
+    return named.selectExpr(*customers.columns, "split", "gender_indicator", *scaled)
 
 
 def customer_wrangle(

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from prepwright.operators import features, profile
+from prepwright.operators import profile
 from prepwright.operators.features import MedianSplit, MinMaxScaling, OneHotEncoding
 from prepwright.operators.histograms import histograms
 from prepwright.operators.outliers import Fences
@@ -117,9 +117,10 @@ def test_unseen_and_missing_levels_are_all_zeros(spark):
     assert OneHotEncoding.fit(train, "kind", drop_first=False).levels == ("A", "B", "b")
 
 
-def test_a_column_with_too_many_levels_is_refused(spark):
+def test_a_column_with_too_many_levels_is_refused_only_on_request(spark):
+    assert len(OneHotEncoding.fit(spark.range(1001), "id").outputs) == 1000
     with pytest.raises(ValueError, match="levels"):
-        OneHotEncoding.fit(spark.range(features.MAX_LEVELS + 1), "id")
+        OneHotEncoding.fit(spark.range(1001), "id", max_levels=1000)
 
 
 def test_a_median_split_is_strict_or_inclusive_and_sends_missing_values_high(spark):
