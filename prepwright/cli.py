@@ -16,10 +16,12 @@ from prepwright.plans import (
     cleaning,
     csv_exchange,
     customers,
+    database_queries,
     error_distribution,
     error_study,
     extract,
     flowers,
+    model_tables,
     profiles,
     property_clusters,
     property_features,
@@ -50,7 +52,9 @@ BATCH_JOBS = (
     *customers.JOBS,
     *segments.JOBS,
     *flowers.JOBS,
+    *model_tables.JOBS,
     *csv_exchange.JOBS,
+    *database_queries.JOBS,
 )
 
 # Each streaming job with the table whose rows it takes.
@@ -65,7 +69,7 @@ STREAMING_JOBS = {
 }
 
 OPTION_HELP = {
-    "source": "folder of <table>.parquet entries, or a JDBC URL",
+    "source": "folder of <table>.parquet or <table>.csv entries, or a JDBC URL",
     "output": "folder for the tables that the job stores",
     "cache": "folder of the cache; once it is complete the source is no longer read",
     "seed": "seed of the random choices",
@@ -82,6 +86,8 @@ OPTION_HELP = {
     "batch": "name under which the delivery is merged once",
     "centres": "stored table of segment centres to use in place of the built-in ones",
     "decay": "weight that earlier customers keep at each batch",
+    "sql": "query for the database to run",
+    "split_on": "integer or date column of the result whose ranges the readers share",
     "every": "keep running with a batch at this interval, such as '5 minutes'",
 }
 
@@ -106,6 +112,10 @@ def _add_job(commands: Any, job: Callable[..., Any]) -> argparse.ArgumentParser:
     command = commands.add_parser(_dashed(job.__name__), help=description.splitlines()[0], description=description)
     command.set_defaults(job=job)
     command.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON file with user, password and so on")
+    command.add_argument("--readers", type=int, default=Database.readers, metavar="N", help="database connections")
+    command.add_argument(
+        "--split-column", action="append", default=[], metavar="TABLE=COLUMN", help="how the readers share a table"
+    )
     for option in _options(job):
         flag, meaning = f"--{_dashed(option.name)}", OPTION_HELP[option.name]
         if isinstance(option.default, bool):
@@ -131,7 +141,9 @@ def _options(job: Callable[..., Any]) -> list[inspect.Parameter]:
 def _source(arguments: argparse.Namespace) -> Source:
     if not arguments.source.startswith("jdbc:"):
         return arguments.source
-    return Database(arguments.source, json.loads(arguments.jdbc_options.read_text()) if arguments.jdbc_options else {})
+    options = json.loads(arguments.jdbc_options.read_text()) if arguments.jdbc_options else {}
+    split_columns = dict(choice.split("=", 1) for choice in arguments.split_column)
+    return Database(arguments.source, options, arguments.readers, split_columns=split_columns)
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -7,7 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prepwright.operators.columns import keep_columns
 from prepwright.operators.csv_lines import LINE, infer_types, parse_by_header, parse_by_position
+from prepwright.operators.outliers import FENCE_FACTOR
+from prepwright.operators.sampling import SEED
+from prepwright.operators.summary import summarise
+from prepwright.plans.customers import KEY
+from prepwright.plans.segments import with_both_segments
+from prepwright.session import in_parallel
 from prepwright.sources.catalog import COLUMNS, CUSTOMERS, EXPORT_LINES, FLOWERS, PROPERTIES, Source, load
 from prepwright.sources.scratch import checkpointed, new_folder
 from prepwright.sources.stored import StoredTable, store_all
@@ -40,6 +47,21 @@ def customer_csv_load(
     return _store_by_status(parse_by_position(lines, COLUMNS[CUSTOMERS]), "customers", output)
 
 
+def customer_csv_study(
+    spark: SparkSession, source: str, *, fence_factor: float = FENCE_FACTOR, seed: int = SEED, output: str | None = None
+) -> DataFrame:
+    """Take a folder of raw customer CSV files as the source: set bad lines aside, then profile and segment the rest."""
+    output = output or new_folder(spark, "output")
+    lines = customer_csv_load(spark, source, files=source, output=output)
+    accepted = keep_columns(lines.where("status = 'ok'"), COLUMNS[CUSTOMERS])
+    segmented, _ = in_parallel(
+        spark,
+        lambda: with_both_segments(accepted, seed),
+        lambda: summarise(accepted, KEY, fence_factor).store(f"{output}/summary"),
+    )
+    return segmented
+
+
 def flower_csv_load(
     spark: SparkSession, source: Source, *, files: str | None = None, output: str | None = None
 ) -> DataFrame:
@@ -54,10 +76,13 @@ def csv_type_inference(spark: SparkSession, source: Source, *, files: str | None
 
 
 def property_csv_export(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Export the roll as CSV in place of any earlier export, and return what the files read back as."""
+    """Export the roll as CSV in place of any earlier export, and return what the files read back as.
+
+    Other tools find the current files listed in ``properties_csv/_manifest.txt``.
+    """
     export = StoredTable(spark, f"{output or new_folder(spark, 'output')}/properties_csv", "csv")
     export.replace(load(spark, source, PROPERTIES))
     return export.read()
 
 
-JOBS = (customer_csv_load, flower_csv_load, csv_type_inference, property_csv_export)
+JOBS = (customer_csv_load, customer_csv_study, flower_csv_load, csv_type_inference, property_csv_export)

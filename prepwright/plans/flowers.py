@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from prepwright.functions.missing import nan_to_null
-from prepwright.operators.columns import keep_columns
+from prepwright.operators.columns import keep_columns, require_present
 from prepwright.operators.kmeans import clusters_by_label, fit_kmeans
 from prepwright.operators.sampling import SEED, with_split
 from prepwright.plans.model_sets import ModelSpec, elbow_curves, with_model_clusters
@@ -31,10 +32,17 @@ def clusters_vs_species(spark: SparkSession, source: Source, *, seed: int = SEED
     return clusters_by_label(flowers, fit_kmeans(flowers, *TWO_MEASURES, seed), "species")
 
 
+def flower_scatter_points(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
+    """Count the specimens of each species at each point of the chart of two measures, with the point's cluster."""
+    flowers = require_present(load(spark, source, FLOWERS), TWO_MEASURES.features)
+    points = flowers.groupBy(*TWO_MEASURES.features, "species").agg(F.expr("count(*) AS n_specimens"))
+    return fit_kmeans(flowers, *TWO_MEASURES, seed).transform(points)
+
+
 def stratified_split(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
     """Split the specimens into train, validate and test, keeping each species' share."""
     specimens = keep_columns(load(spark, source, FLOWERS), ["specimen_id", "species"])
     return with_split(specimens, ["specimen_id"], stratify_by=["species"], seed=seed)
 
 
-JOBS = (flower_clusters, flower_elbow, clusters_vs_species, stratified_split)
+JOBS = (flower_clusters, flower_elbow, clusters_vs_species, flower_scatter_points, stratified_split)

@@ -9,7 +9,7 @@ from prepwright.functions.labels import bin_values, recode
 from prepwright.operators.columns import keep_columns, require_present
 from prepwright.operators.features import MinMaxScaling
 from prepwright.operators.joins import SideTable
-from prepwright.operators.kmeans import KMeansModel, Points, elbow_curve, elbow_of, fit_kmeans
+from prepwright.operators.kmeans import Effort, KMeansModel, Points, elbow_curve, elbow_of, fit_kmeans, silhouettes
 from prepwright.operators.sampling import SEED, split_parts, with_split
 from prepwright.plans.customers import KEY, MEASURES, cached_customers
 from prepwright.plans.model_sets import ELBOW_SIZES, ModelSpec, elbow_curves, with_model_clusters
@@ -43,6 +43,11 @@ def with_segment_features(customers: DataFrame) -> DataFrame:
     )
 
 
+def with_both_segments(customers: DataFrame, seed: int) -> DataFrame:
+    """Add the segment features, fit both models on them, and add each model's cluster."""
+    return with_model_clusters(with_segment_features(customers), [BY_PERSON, BY_BINS], seed)
+
+
 def stored_segments(spark: SparkSession, centres: str | None) -> KMeansModel:
     """The model in the stored table ``centres``, such as ``choose_cluster_count`` writes, or else the built-in one."""
     return STORED_SEGMENTS if centres is None else KMeansModel.from_table(read_table(spark, centres))
@@ -60,8 +65,15 @@ def customer_segment_features(spark: SparkSession, source: Source) -> DataFrame:
 
 def customer_segments(spark: SparkSession, source: Source, *, seed: int = SEED, cache: str | None = None) -> DataFrame:
     """Segment the customers twice: by gender, age and income, and by age bin, income bin and spending."""
-    customers = with_segment_features(cached_customers(spark, source, cache))
-    return with_model_clusters(customers, [BY_PERSON, BY_BINS], seed)
+    return with_both_segments(cached_customers(spark, source, cache), seed)
+
+
+def customer_scatter_points(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the customers at each point of the charts of spending against age and income, each shaded by the other."""
+    charts = "stack(2, 'age', age, annual_income, 'annual_income', annual_income, age) AS (x_column, x_value, shade)"
+    points = require_present(load(spark, source, CUSTOMERS), MEASURES).selectExpr(charts, "spending_score")
+    figures = F.expr("count(*) AS n_customers"), F.expr("avg(shade) AS mean_shade")
+    return points.groupBy("x_column", "x_value", "spending_score").agg(*figures)
 
 
 def segment_scatter_points(spark: SparkSession, source: Source, *, seed: int = SEED) -> DataFrame:
@@ -100,8 +112,7 @@ def choose_cluster_count(
 def kmeans_restarts(spark: SparkSession, source: Source, *, runs: int = 5, seed: int = SEED) -> DataFrame:
     """Fit the four segments by gender, age and income from several random starts, and mark the best fit."""
     points = Points.of(with_segment_features(load(spark, source, CUSTOMERS)), BY_PERSON.features)
-    # Few tries per run, so that the runs show how much the start matters.
-    models = points.fit([BY_PERSON.k] * runs, seed, tries=2)
+    models = points.fit([BY_PERSON.k] * runs, seed, Effort(tries=1))
     # At twelve digits, runs that found the same segments tie whatever the order of summation.
     inertia = f"double(format_string('%.11e', sum(inertia) {PER_MODEL})) AS run_inertia"
     centres = (f"centre_{name}" for name in BY_PERSON.features)
@@ -132,6 +143,11 @@ def stored_centre_inertia(spark: SparkSession, source: Source, *, centres: str |
     return segments.selectExpr("cluster_id", "n_points", *means, "inertia", total)
 
 
+def segment_silhouette(spark: SparkSession, source: Source, *, centres: str | None = None) -> DataFrame:
+    """Score how well the stored segments are separated from each other."""
+    return silhouettes(Points.scan(load(spark, source, CUSTOMERS), MEASURES), stored_segments(spark, centres))
+
+
 def scaling_effect_on_clusters(
     spark: SparkSession, source: Source, *, k: int = 4, seed: int = SEED, output: str | None = None
 ) -> DataFrame:
@@ -177,6 +193,7 @@ def score_customers(customers: DataFrame, scaling: MinMaxScaling, model: KMeansM
 JOBS = (
     customer_segment_features,
     customer_segments,
+    customer_scatter_points,
     segment_scatter_points,
     customer_elbow,
     choose_cluster_count,
@@ -184,6 +201,7 @@ JOBS = (
     kmeans_from_given_start,
     assign_stored_centres,
     stored_centre_inertia,
+    segment_silhouette,
     scaling_effect_on_clusters,
     holdout_segment_scoring,
 )

@@ -24,3 +24,26 @@ SELECT *, sum(inertia) OVER () AS total_inertia FROM (
            coalesce(sum(squared_distance), 0) AS inertia
     FROM (SELECT unnest([0, 1, 2, 3]) AS cluster_id) segments LEFT JOIN {_LABELLED} labelled USING (cluster_id)
     GROUP BY cluster_id)"""
+
+CUSTOMER_CHART_POINTS = """
+WITH complete AS (FROM mall_customers WHERE age IS NOT NULL AND annual_income IS NOT NULL AND spending_score IS NOT NULL)
+SELECT 'age' AS x_column, age AS x_value, spending_score, count(*) AS n_customers, avg(annual_income) AS mean_shade
+FROM complete GROUP BY ALL
+UNION ALL
+SELECT 'annual_income', annual_income, spending_score, count(*), avg(age) FROM complete GROUP BY ALL"""
+
+SEGMENT_SILHOUETTES = f"""
+WITH points AS MATERIALIZED (FROM {_LABELLED} WHERE cluster_id IS NOT NULL),
+distances AS (
+    SELECT p.customer_id, p.cluster_id, q.cluster_id AS other_id, avg(
+        (p.age::DOUBLE - q.age) ^ 2 + (p.annual_income::DOUBLE - q.annual_income) ^ 2
+        + (p.spending_score::DOUBLE - q.spending_score) ^ 2) AS distance
+    FROM points p JOIN points q ON p.customer_id != q.customer_id GROUP BY ALL),
+scores AS (
+    SELECT cluster_id, min(distance) FILTER (other_id = cluster_id) AS a, min(distance) FILTER (other_id != cluster_id) AS b,
+           if(a IS NULL, 0 * b, (b - a) / greatest(a, b)) AS score
+    FROM distances GROUP BY customer_id, cluster_id)
+SELECT cluster_id, (SELECT count(*) FROM points WHERE cluster_id = segments.cluster_id) AS n_points,
+       (SELECT avg(score) FROM scores WHERE cluster_id = segments.cluster_id) AS mean_silhouette,
+       (SELECT avg(score) FROM scores) AS overall_silhouette
+FROM (SELECT unnest([0, 1, 2, 3]) AS cluster_id) segments"""

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from prepwright.plans import customers, flowers, property_clusters, segments
+from prepwright.plans import csv_exchange, customers, flowers, property_clusters, segments
 from prepwright.plans.segments_sql import SEGMENT_FEATURES
 from prepwright.sources.catalog import CUSTOMERS, FLOWERS, PREDICTIONS, PROPERTIES, load
+from prepwright.sources.csv_files import write_csv
 from prepwright.sources.stored import read_table
 from tests.brute_force import assert_good_clusters, best_inertia, complete_points, lloyd, nearest, read
 from tests.comparing import assert_same_table, run_sql
@@ -68,6 +69,24 @@ def test_flower_clusters(spark, any_source):
     assert_good_clusters(result, THREE, "model2_cluster", 3)
 
 
+def test_the_flower_chart_counts_the_clustered_specimens(spark, any_source):
+    counts = """SELECT sepal_length, petal_width, species, count(*) AS n_specimens, model1_cluster AS cluster_id
+        FROM labelled WHERE cluster_id IS NOT NULL GROUP BY ALL"""
+    labelled = flowers.flower_clusters(spark, any_source).toArrow()
+    assert_same_table(flowers.flower_scatter_points(spark, any_source), run_sql(counts, labelled=labelled))
+
+
+def test_a_study_of_csv_files_ignores_the_bad_lines(spark, sample, tmp_path):
+    write_csv(load(spark, sample, CUSTOMERS), f"{tmp_path}/files")
+    # The lines are made up and corrupted on purpose.
+    (tmp_path / "files" / "bad.csv").write_text("header\n1,Male,900.5,900,900\n2,Male\n")
+    result = csv_exchange.customer_csv_study(spark, f"{tmp_path}/files", output=str(tmp_path))
+    assert_same_table(result, segments.customer_segments(spark, sample))
+    assert read_table(spark, f"{tmp_path}/rejected_customers").count() == 2
+    summary = customers.customer_summary(spark, sample)
+    assert_same_table(read_table(spark, f"{tmp_path}/summary/columns").select(summary.columns), summary)
+
+
 def test_customer_elbow(spark, any_source):
     table = run_sql(SEGMENT_FEATURES, any_source).to_pandas()
     assert_good_elbow(segments.customer_elbow(spark, any_source).toPandas(), table, [PERSON, BINS])

@@ -34,6 +34,8 @@ JOBS = {
     extract.decode_property_types: extract_sql.DECODED_PROPERTY_TYPES,
     extract.last_sale_dates: extract_sql.LAST_SALE_DATES,
     extract.single_family_homes: extract_sql.SINGLE_FAMILY_HOMES,
+    extract.previous_sale_errors: extract_sql.PREVIOUS_SALE_ERRORS,
+    extract.extract_reconciliation: extract_sql.EXTRACT_OUTCOMES,
     profiles.table_shapes: profiles_sql.TABLE_SHAPES,
     profiles.property_summary: profiles_sql.PROPERTY_SUMMARY,
     profiles.column_info: profiles_sql.COLUMN_INFO,
@@ -80,6 +82,8 @@ JOBS = {
     segments.customer_segment_features: segments_sql.SEGMENT_FEATURES,
     segments.assign_stored_centres: segments_sql.NEAREST_STORED_CENTRES,
     segments.stored_centre_inertia: segments_sql.STORED_CENTRE_INERTIA,
+    segments.customer_scatter_points: segments_sql.CUSTOMER_CHART_POINTS,
+    segments.segment_silhouette: segments_sql.SEGMENT_SILHOUETTES,
     csv_exchange.customer_csv_load: csv_exchange_sql.CUSTOMER_CSV_LINES,
     csv_exchange.flower_csv_load: csv_exchange_sql.FLOWER_CSV_LINES,
     csv_exchange.csv_type_inference: csv_exchange_sql.INFERRED_CSV_TYPES,
