@@ -82,7 +82,8 @@ class _Pivots:
     def draw(cls, points: DataFrame, cell_size: int) -> _Pivots:
         n_points, widest = points.selectExpr("count(*)", "max(8 * size(embedding) + octet_length(group))").first()
         n_pivots = min(n_points // cell_size, MAX_PIVOT_BYTES // (widest or 1))
-        drawn = points.orderBy("hash_1").limit(n_pivots).select("group", "embedding").toArrow()
+        lowest = points.where(F.col("hash_1") / 2.0**64 + 0.5 < 2 * n_pivots / max(n_points, 1))
+        drawn = lowest.orderBy("hash_1").limit(n_pivots).select("group", "embedding").toArrow()
         return cls({group: _unit_vectors(rows["embedding"].combine_chunks()) for group, rows in _by_group(drawn)})
 
     def place(self, points: DataFrame, threshold: float) -> DataFrame:

@@ -47,6 +47,20 @@ def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     return marked.where("is_unwanted IS NULL").select("row.*")
 
 
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the largest ``n``, without sending each task's best rows to one task.
+
+    A histogram of the counts gives the cut, so rows with nearly equal counts are all in or all out.
+    """
+    level, n_rows, cut = F.floor(8 * F.log2("n")), 0, -1
+    for height, size in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        n_rows += size
+        if n_rows > limit:
+            cut = height
+            break
+    return counts.where(level > cut)
+
+
 def dealt_to_tiles(members: DataFrame, ticket: str) -> DataFrame:
     """Repeat the members of groups of any size over tiles of bounded size.
 

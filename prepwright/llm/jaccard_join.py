@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from prepwright.llm.arrays import as_lists, bounds_of, changes, mix, ranges, runs, sums_by_list
 from prepwright.llm.batches import Columns, map_groups, map_slices, numbers, slices
 from prepwright.llm.components import connected_components, with_component
-from prepwright.llm.frames import dealt_to_tiles, doc_id, spread_join, whole_text, without
+from prepwright.llm.frames import dealt_to_tiles, doc_id, most_frequent, spread_join, whole_text, without
 from prepwright.llm.set_trie import SetTrie
 from prepwright.llm.words import ASCII_LOWER_CASE, Words, sorted_sets
 from prepwright.operators.joins import SideTable
@@ -54,7 +54,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
         raise ValueError(f"The threshold must lie in (0, 1], not {threshold}")
     texts = docs.select(doc_id(), whole_text())
     with Scratch(docs.sparkSession) as scratch:
-        sets = _OrderedSets(width, Fraction(threshold).limit_denominator(10**6), _frequency_classes(texts, width))
+        classes = _frequency_classes(texts, width, scratch)
+        sets = _OrderedSets(width, Fraction(threshold).limit_denominator(10**6), classes)
         profiles = scratch.table(map_slices(texts, sets.profiles, PROFILES))
         copies, distinct = _collapse_equal_sets(profiles, scratch)
         members = scratch.table(_block_members(distinct, sets.threshold, scratch))
@@ -127,14 +128,14 @@ def _table_places(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (2**FREQUENCY_TABLE_BITS - 1)
 
 
-def _frequency_classes(texts: DataFrame, width: int) -> np.ndarray:
+def _frequency_classes(texts: DataFrame, width: int, scratch: Scratch) -> np.ndarray:
     """A table of fixed size with the logarithm of how often the most frequent shingles recur.
 
     Any order gives the same links, so a shingle counts only where it recurs within a slice of the corpus.
     """
     recurrences = map_slices(texts, partial(_recurrences, width=width), "shingle bigint, n bigint", COUNTING_BYTES)
-    totals = recurrences.groupBy("shingle").agg(F.sum("n").alias("n"))
-    frequent = totals.orderBy(F.desc("n")).limit(MAX_FREQUENT_SHINGLES).toArrow()
+    totals = scratch.table(recurrences.groupBy("shingle").agg(F.sum("n").alias("n")))
+    frequent = most_frequent(totals, MAX_FREQUENT_SHINGLES).toArrow()
     classes = np.minimum(1 + np.log2(numbers(frequent["n"])), 2**FREQUENCY_CLASS_BITS - 1).astype(np.uint8)
     table = np.zeros(2**FREQUENCY_TABLE_BITS, np.uint8)
     np.maximum.at(table, _table_places(numbers(frequent["shingle"])), classes)
