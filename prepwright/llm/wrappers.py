@@ -8,7 +8,7 @@ template. Slots whose text varies are content, and the article is where that con
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Container, Hashable, Iterator, Sequence
 from itertools import groupby
 from operator import attrgetter
 
@@ -16,6 +16,8 @@ from prepwright.llm.html_tree import CHILDREN, HEADINGS, IS_FURNITURE, LINK_MARK
 
 # Text is template if it stands in the same slot on this share of the pages that have the slot.
 CONSTANT_SHARE = 0.8
+# Two articles may share a paragraph by chance, so among varying text it takes more pages to tell.
+PAGES_TO_TELL = 3
 # Without other signs, an element holds the article if it has this share of its parent's content.
 DOMINANT_SHARE = 0.6
 # The element with the headline holds the article if it has this share, even beside longer reader comments.
@@ -25,6 +27,7 @@ SIBLINGS_AT_ONCE = 64
 
 TEXT = "#text"
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+PROSE = HEADINGS | frozenset("blockquote dd dt li p pre table".split())
 
 Label = tuple[str, str]
 
@@ -56,16 +59,16 @@ class Node:
         for child in self.children:
             yield from (child,) if child.text else child.blocks()
 
-    def strip_furniture(self, page_chars: int, in_article: bool = False) -> None:
+    def strip_furniture(self, page_chars: int, has_only_headline: bool) -> None:
         """Remove marked elements, unless the mark is on a frame around the article, as in ``has-sidebar``."""
         kept = []
         for child in self.children:
-            is_frame = child.has_headline and 2 * child.n_chars > page_chars or child.tag == "main"
-            is_masthead = child.tag == "header" and not in_article and self.tag == "body"
-            if (child.is_furniture or is_masthead) and not is_frame:
+            is_central = has_only_headline or 2 * child.n_chars > page_chars
+            is_frame = child.tag == "main" or child.tag in CONTAINERS and child.has_headline and is_central
+            if (child.is_furniture or (self.tag, child.tag) == ("body", "header")) and not is_frame:
                 continue
             if child.children:
-                child.strip_furniture(page_chars, in_article or child.tag in ("article", "main"))
+                child.strip_furniture(page_chars, has_only_headline)
             if child.text or child.children:
                 kept.append(child)
         self.children = kept
@@ -99,8 +102,11 @@ class Slot:
         self.children = [*merged, *unplaced]
 
     def settle(self) -> None:
-        """Tell template from content, once all pages are absorbed."""
-        usual = max(2, CONSTANT_SHARE * self.n_pages)
+        """Tell template from content, once all pages are absorbed. A few texts that take turns are template too."""
+        is_fixed = min(self.pages_with.values()) == self.n_pages
+        usual = max(2 if is_fixed else PAGES_TO_TELL, CONSTANT_SHARE * self.n_pages)
+        if sum(n for n in self.pages_with.values() if n > PAGES_TO_TELL) >= CONSTANT_SHARE * self.pages_with.total():
+            usual = PAGES_TO_TELL
         self.template = {text for text, n_pages in self.pages_with.items() if n_pages >= usual}
         varying = sum(len(text) * n_pages for text, n_pages in self.pages_with.items() if n_pages < usual)
         self.content_per_page = varying / self.n_pages
@@ -133,7 +139,7 @@ def main_texts(trees: Sequence[Tree]) -> list[str]:
     """Induce a wrapper from the pages and return each one's article, a line per block."""
     pages, wrapper = [Node(tree) for tree in trees], Slot(("body", ""))
     for page in pages:
-        page.strip_furniture(page.n_chars)
+        page.strip_furniture(page.n_chars, len(list(_headlines(page))) == 1)
         wrapper.absorb([page], tree_match(wrapper, page)[1])
     # Copies of one article must not make it look like template, so each article votes once in a slot.
     votes: dict[tuple[int, Slot], set[str]] = {}
@@ -174,11 +180,27 @@ def _content(node: Node) -> float:
     return sum(slot.content_per_page for slot in {block.slot: None for block in blocks if _is_content(block)})
 
 
-def _holds(node: Node, tags: Sequence[str]) -> bool:
+def _holds(node: Node, tags: Container[str]) -> bool:
     """Whether the node is or holds one of these elements with content in it."""
     return _content(node) > 0 if node.tag in tags else any(_holds(child, tags) for child in node.children)
 
 
+def _running_text(nodes: Sequence[Node]) -> float:
+    """The content of the paragraphs among these siblings, or 0 if it is too little for them to be the article."""
+    slots = {block.slot: None for node in nodes if node.tag == "p" for block in node.blocks() if _is_content(block)}
+    content = sum(slot.content_per_page for slot in slots)
+    boxed = sum(_content(node) for node in nodes if node.tag in CONTAINERS) if content else 0
+    return content if content >= HEADLINED_SHARE * (content + boxed) else 0
+
+
+def _is_insert(node: Node, running_text: float) -> bool:
+    """Whether this is a box among the paragraphs: one under a constant label, or a small one without prose."""
+    if not running_text or node.tag not in ("div", "section") or node.has_headline:
+        return False
+    first = next(node.blocks())
+    return first.text in first.slot.template or _content(node) < running_text and not _holds(node, PROSE)
+
+
 def _article_parts(node: Node) -> list[Node]:
     """Walk down to where the content gathers, but never past the headline."""
     contents = {child: content for child in node.children if (content := _content(child))}
@@ -187,6 +209,8 @@ def _article_parts(node: Node) -> list[Node]:
     total = sum(contents.values())
     marked = [child for child in contents if _holds(child, ("article", "main"))]
     headed = max((child for child in contents if _holds(child, ("h1",))), key=contents.get, default=None)
+    if headed and headed.tag == "h1" and _running_text(node.children):
+        return [node]
     body = max(marked or contents, key=contents.get)
     if headed and headed.tag in CONTAINERS and _holds(headed, ("p",)):
         if headed in marked or not marked and contents[headed] >= HEADLINED_SHARE * total:
@@ -204,13 +228,14 @@ def _article_parts(node: Node) -> list[Node]:
 
 
 def _article_blocks(page: Node) -> list[str]:
-    """Template and lists of links are dropped inside the article too, unless nothing else is left of it."""
+    """Inserts, lists of links and template go inside the article too; the last stays if it is all there is."""
 
     def prose(nodes: Sequence[Node]) -> Iterator[Node]:
+        running_text = _running_text(nodes)
         for node in nodes:
-            if node.text or node.tag in HEADINGS or node.tag == "p":
-                yield from (node,) if node.text else node.blocks()
-            elif not node.is_link:
+            if node.text:
+                yield node
+            elif node.tag in (*HEADINGS, "p", "li") or not (node.is_link or _is_insert(node, running_text)):
                 yield from prose(node.children)
 
     blocks = list(prose(_article_parts(page)))

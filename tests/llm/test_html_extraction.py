@@ -32,6 +32,9 @@ LAYOUTS = {
         <div class="v">{first}</div><div class="w">{junk}</div><div class="v">{rest}</div><div class="z">{notice}</div>""",
     "table": """<table><tr><td colspan=2>{notice}<tr><td>{links}<td><h2>{title}</h2>{lines}<tr><td>{long_notice}</table>""",
     "bare": """<div>{links}</div><div>{long_notice}</div><div><div>{title}</div>{divs}</div><div>{notice}</div>""",
+    "inserts": """<div class="n">{links}</div><div class="o"><h1>{title}</h1>{first}<div class="x7">{junk}</div>{rest}
+        <section><h3>Your say</h3><div><p>{long_junk}</p></div></section></div>""",
+    "misleading name": """<div>{long_notice}</div><div class="story comments-open"><h1>{title}</h1>{paragraphs}</div>""",
     "framed by a form": """<form id="page"><div>{links}</div><div><h1>{title}</h1>{paragraphs}</div></form>""",
 }
 
@@ -68,7 +71,7 @@ def alone(source):
     return main_texts([parse(source)])[0]
 
 
-@pytest.mark.parametrize("n_pages", [2, 12])
+@pytest.mark.parametrize("n_pages", [3, 12])
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_a_wrapper_finds_the_article(layout, n_pages):
     pages, articles = zip(*site(layout, n_pages))
@@ -80,9 +83,10 @@ def test_one_host_may_have_several_layouts():
     assert main_texts(list(map(parse, pages))) == list(articles)
 
 
-def test_unmarked_template_shows_only_beside_other_pages():
-    (page, article), (other, _) = site("unmarked", 2)
-    assert alone(page) != article == main_texts([parse(page), parse(other)])[0]
+def test_a_shared_paragraph_is_template_only_from_three_pages_on():
+    pages, articles = zip(*site("unmarked", 3))
+    in_two, in_three = (main_texts(list(map(parse, pages[:n_pages])))[0] for n_pages in (2, 3))
+    assert in_two.rsplit("\n", 1)[0] == in_three == articles[0]
 
 
 def test_near_copies_of_an_article_are_not_a_template():
