@@ -7,6 +7,8 @@ whatever their names, and an empty table passes through them all.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from prepwright.llm.decontamination import drop_contaminated, find_benchmark_ite
 from prepwright.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from prepwright.llm.jobs import GOOD_FROM, fitted_quality_model, planned_mix, read_table
 from prepwright.llm.substring_dedup import find_repeated_spans, remove_spans
+from prepwright.session import build_session
 from prepwright.sources.scratch import Scratch, checkpointed
+from prepwright.sources.stored import store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = scratch.table(stage(spark, docs, sf_dir))
         return checkpointed(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder in which the table training_blocks is stored")
+    arguments = parser.parse_args()
+    with build_session("corpus pipeline") as session:
+        store(run(session, arguments.source), arguments.output, "training_blocks")
