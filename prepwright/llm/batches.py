@@ -43,7 +43,9 @@ def map_slices(
     return df.mapInArrow(task, schema)
 
 
-def map_groups(df: DataFrame, by: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_groups(
+    df: DataFrame, by: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Like ``map_slices`` for whole groups, whose size the caller must have bounded."""
     fields = arrow_schema(schema)
 

@@ -77,7 +77,8 @@ class ItemIndex:
         sketches = np.stack([np.minimum.reduceat(short * factor, bounds[filled]) for factor in self._multipliers])
         levels = np.ceil(np.log2(np.diff(bounds)[filled])).astype(int)
         self._classes = {
-            level: _Buckets(sketches[:, levels == level], filled[levels == level]) for level in np.unique(levels).tolist()
+            level: _Buckets(sketches[:, levels == level], filled[levels == level])
+            for level in np.unique(levels).tolist()
         }
 
     def search(self, docs: pa.RecordBatch, threshold: float) -> Columns:

@@ -62,7 +62,8 @@ def link_embeddings(
     with Scratch(vectors.sparkSession) as scratch:
         copies = F.min("vec_id").alias("node"), F.count("*").alias("copies")
         points = scratch.table(usable.groupBy("group", "embedding", *identity).agg(*copies))
-        found = checkpointed(_join_cells(scratch.table(_Pivots.draw(points, cell_size).place(points, threshold)), threshold))
+        placed = scratch.table(_Pivots.draw(points, cell_size).place(points, threshold))
+        found = checkpointed(_join_cells(placed, threshold))
         totals = F.min("node").alias("node"), F.expr("sum(n_similar) - 1 AS n_links")
         per_point = found.groupBy(*identity).agg(*totals)
         linked = checkpointed(spread_join(rows.select("vec_id", *identity), per_point, identity, "left"))
@@ -141,7 +142,8 @@ def _join_cells(placed: DataFrame, threshold: float) -> DataFrame:
     )
     tiled = dealt_to_tiles(spread_join(members, sides, ["group", "cell"]), "hash_2")
     schema = "hash_1 bigint, hash_2 bigint, node bigint, n_similar bigint, root bigint"
-    return map_groups(tiled, ["group", "cell", "left_part", "right_part"], partial(_join_tile, threshold=threshold), schema)
+    tile = ["group", "cell", "left_part", "right_part"]
+    return map_groups(tiled, tile, partial(_join_tile, threshold=threshold), schema)
 
 
 def _join_tile(tile: pa.RecordBatch, threshold: float) -> Columns:

@@ -72,4 +72,5 @@ def dealt_to_tiles(members: DataFrame, ticket: str) -> DataFrame:
     part = f"IF(is_host, pmod({ticket}, host_parts), host_parts + pmod({ticket}, guest_parts)) AS part"
     partners = "explode(sequence(0, host_parts + IF(is_host, guest_parts, 0) - 1)) AS partner"
     paired = members.where("host_parts > 0").selectExpr("*", part, partners)
-    return paired.selectExpr("* EXCEPT (partner)", "least(part, partner) left_part", "greatest(part, partner) right_part")
+    sides = "least(part, partner) AS left_part", "greatest(part, partner) AS right_part"
+    return paired.selectExpr("* EXCEPT (partner)", *sides)

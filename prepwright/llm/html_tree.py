@@ -44,7 +44,8 @@ FURNITURE_WORDS = frozenset(
 )
 
 MARKUP = re.compile(
-    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""", re.DOTALL
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""",
+    re.DOTALL,
 )
 END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in RAW_TEXT + NOT_PROSE}
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")

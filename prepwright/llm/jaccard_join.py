@@ -155,7 +155,8 @@ def _collapse_equal_sets(profiles: DataFrame, scratch: Scratch) -> tuple[DataFra
     usable, checksums = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL"), ["sum_1", "sum_2"]
     firsts = usable.groupBy(*checksums).agg(F.min("doc_id").alias("first"))
     copies = scratch.table(spread_join(usable.select("doc_id", *checksums), firsts, checksums).where("doc_id != first"))
-    return copies.select("doc_id", "first"), usable.join(copies.hint("shuffle_hash"), ["doc_id", *checksums], "left_anti")
+    distinct = usable.join(copies.hint("shuffle_hash"), ["doc_id", *checksums], "left_anti")
+    return copies.select("doc_id", "first"), distinct
 
 
 def _block_members(profiles: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
@@ -167,7 +168,8 @@ def _block_members(profiles: DataFrame, threshold: Fraction, scratch: Scratch) -
     part, whole = threshold.as_integer_ratio()
     postings = profiles.selectExpr("doc_id", "n_shingles", "posexplode(prefix) AS (place, element)")
     is_early = f"(n_shingles - place) * {whole + part} >= n_shingles * {2 * part}"
-    holders = postings.groupBy("element").agg(F.expr(f"min(IF({is_early}, doc_id, NULL)) AS block"), F.count("*").alias("n"))
+    leader = F.expr(f"min(IF({is_early}, doc_id, NULL)) AS block")
+    holders = postings.groupBy("element").agg(leader, F.count("*").alias("n"))
     leaders = scratch.table(holders.where("n > 1 AND block IS NOT NULL").drop("n"))
     return postings.join(leaders.hint("shuffle_hash"), "element").select("block", "doc_id", "n_shingles").distinct()
 

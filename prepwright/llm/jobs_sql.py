@@ -56,7 +56,8 @@ FROM embeddings LEFT JOIN roots ON vec_id = node
 SHINGLE_COMPONENTS = f"""
 WITH RECURSIVE sets AS (
     SELECT doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 4, sign(len(words)))), lambda start: array_to_string(words[start + 1:start + 5], ' ')
+        range(greatest(len(words) - 4, sign(len(words)))),
+        lambda start: array_to_string(words[start + 1:start + 5], ' ')
     )) AS shingles
     FROM (SELECT doc_id, {_WORDS.format(text=_LOWER_CASE)} AS words FROM documents)
 ),

@@ -36,6 +36,7 @@ WINDOWS_PER_PASSAGE = 32
 
 PASSAGES = "doc_id bigint, text_hash bigint, start int, anchor bigint, parts int, text binary"
 FINDINGS = "doc_id bigint, text_hash bigint, start int, end int, anchor bigint, text binary"
+CUT = "struct<text: string, n_words: bigint, n_removed: bigint>"
 
 
 def find_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -76,7 +77,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     per_document = spans.groupBy("key").agg(F.expr("collect_list(struct(start, end)) AS spans"))
     rows = docs.select(F.struct("*").alias("row"), row_key())
     beside = spread_join(rows, per_document.hint("shuffle_hash"), ["key"], "left")
-    cut = per_text(_cut_out, "struct<text: string, n_words: bigint, n_removed: bigint>", whole_text("row.text"), F.col("spans"))
+    cut = per_text(_cut_out, CUT, whole_text("row.text"), F.col("spans"))
     changed = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
     for name in ("n_words", "n_removed"):
         changed = changed.withField(name, F.col("cut")[name])

@@ -109,7 +109,7 @@ class ToxicityModel:
                 return pa.array(np.choose(numbers(folds), [pair.evidence(texts) for pair in without_fold]))
 
             evidence = per_text(unseen_evidence, "double", F.col("text"), F.col("fold")).alias("evidence")
-            judged = rows.select(evidence, "label").toArrow().sort_by([("evidence", "ascending"), ("label", "ascending")])
+            judged = rows.select(evidence, "label").toArrow().sort_by("label").sort_by("evidence")
         return cls(models, *_logistic_curve(_compressed(numbers(judged["evidence"])), numbers(judged["label"])))
 
     def score(self) -> Column:

@@ -54,7 +54,9 @@ def edited(chance: random.Random, words: Sequence[str], n_edits: int) -> list[st
     return changed
 
 
-def documents(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str = "doc_id bigint, text string") -> DataFrame:
+def documents(
+    spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str = "doc_id bigint, text string"
+) -> DataFrame:
     """The rows, beside extra columns whose names clash with the operators' own."""
     table = local_table(spark, rows, schema).coalesce(3)
     return table.withColumns({name: F.lit("extra") for name in CLASHING_NAMES if name not in table.columns})

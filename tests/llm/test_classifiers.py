@@ -21,7 +21,8 @@ CLASSIFIERS = {"quality": (jobs.quality_scores, 4, 2), "toxic": (jobs.toxicity_s
 
 def test_the_linear_time_score_equals_the_sum_over_pairs():
     random_numbers, machine = np.random.default_rng(0), FactorisationMachine(9, rank=3)
-    machine.bias, machine.weights, machine.factors = 0.3, random_numbers.normal(size=9), random_numbers.normal(size=(3, 9))
+    machine.bias, machine.weights = 0.3, random_numbers.normal(size=9)
+    machine.factors = random_numbers.normal(size=(3, 9))
     row = dict(zip([0, 2, 3, 7, 8], random_numbers.normal(size=5)))
     pairs = sum(machine.factors[:, i] @ machine.factors[:, j] * row[i] * row[j] for i, j in combinations(row, 2))
     logits = machine.logits(SparseRows(np.array(list(row)), np.array(list(row.values())), np.array([0, 0, 5])))
@@ -71,7 +72,7 @@ def test_the_job_is_accurate_and_blind_to_held_out_labels_and_origin(spark, larg
 
     labels.loc[labels.doc_id.isin(judged.doc_id), label] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
-    docs = spark.read.parquet(f"{larger_sample}/documents.parquet").selectExpr("doc_id", "text", "'x' lang", "'y' source")
+    docs = jobs.read_table(spark, larger_sample, "documents").selectExpr("doc_id", "text", "'x' lang", "'y' source")
     docs.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     again = job(spark, str(tmp_path)).toPandas().sort_values("doc_id")
     assert again.score.tolist() == pytest.approx(scores.score.tolist(), abs=1e-9)

@@ -15,7 +15,10 @@ ITEMS = "item_id bigint, text string"
 
 
 def brute_force(docs, items):
-    docs, items = ([(n, shingles_in(re.findall(r"[^\W_]+", text.lower()))) for n, text in rows] for rows in (docs, items))
+    def as_sets(rows):
+        return [(n, shingles_in(re.findall(r"[^\W_]+", text.lower()))) for n, text in rows]
+
+    docs, items = as_sets(docs), as_sets(items)
     shares = ((doc_id, item_id, len(item & doc) / len(item)) for doc_id, doc in docs for item_id, item in items)
     return Counter(match for match in shares if match[2] >= 0.8)
 
@@ -41,7 +44,8 @@ def test_whole_cut_and_edited_items_in_documents_of_any_length(spark, monkeypatc
 def test_odd_rows(spark):
     leak = "what is the made up answer to this made up question"
     items = documents(spark, [(1, leak), (1, leak), (None, "two words"), (2, None), (3, ""), (4, "?!")], ITEMS)
-    rows = [*enumerate(ODD_TEXTS), (20, leak), (20, leak), (20, "clean"), (None, f"so {leak}"), (21, "just two words more")]
+    rows = [*enumerate(ODD_TEXTS), (20, leak), (20, leak), (20, "clean")]
+    rows += [(None, f"so {leak}"), (21, "just two words more")]
     docs = documents(spark, rows)
     matches = find_benchmark_items(docs, items)
     is_leaky = [leak in (text or "") or text == "Two  WORDS\n" for _, text in rows]

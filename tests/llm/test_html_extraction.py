@@ -25,16 +25,21 @@ LAYOUTS = {
         <h1>{title}</h1><div class="share-bar">{junk}</div><div class="entry">{first}<div class="ad-slot">{junk}</div>
         {rest}</div></div><div id="sidebar"><p>{junk}</p></div></div><form><p>{junk}</p><input></form>""",
     "unmarked": """<div class="a1">{links}</div><div class="b2">{long_notice}</div><div class="c3"><div class="d4">
-        <h1>{title}</h1>{paragraphs}<p>{notice}</p></div><div class="e5"><h3>More</h3>{links}<p>{junk}</p></div></div>""",
+        <h1>{title}</h1>{paragraphs}<p>{notice}</p></div><div class="e5"><h3>More</h3>
+        {links}<p>{junk}</p></div></div>""",
     "unmarked comments": """<div class="k"><div class="m"><h1>{title}</h1>{paragraphs}</div><div class="q"><h3>Talk</h3>
-        <div class="r"><b>someone</b><p>{long_junk}</p></div><div class="r"><b>other</b><p>{junk}</p></div></div></div>""",
+        <div class="r"><b>someone</b><p>{long_junk}</p></div>
+        <div class="r"><b>other</b><p>{junk}</p></div></div></div>""",
     "headline apart": """<div class="k">{links}</div><div class="t"><h1>{title}</h1></div><div class="u">{junk}</div>
-        <div class="v">{first}</div><div class="w">{junk}</div><div class="v">{rest}</div><div class="z">{notice}</div>""",
-    "table": """<table><tr><td colspan=2>{notice}<tr><td>{links}<td><h2>{title}</h2>{lines}<tr><td>{long_notice}</table>""",
+        <div class="v">{first}</div><div class="w">{junk}</div><div class="v">{rest}</div>
+        <div class="z">{notice}</div>""",
+    "table": """<table><tr><td colspan=2>{notice}<tr><td>{links}<td><h2>{title}</h2>{lines}
+        <tr><td>{long_notice}</table>""",
     "bare": """<div>{links}</div><div>{long_notice}</div><div><div>{title}</div>{divs}</div><div>{notice}</div>""",
     "inserts": """<div class="n">{links}</div><div class="o"><h1>{title}</h1>{first}<div class="x7">{junk}</div>{rest}
         <section><h3>Your say</h3><div><p>{long_junk}</p></div></section></div>""",
-    "misleading name": """<div>{long_notice}</div><div class="story comments-open"><h1>{title}</h1>{paragraphs}</div>""",
+    "misleading name": """<div>{long_notice}</div>
+        <div class="story comments-open"><h1>{title}</h1>{paragraphs}</div>""",
     "framed by a form": """<form id="page"><div>{links}</div><div><h1>{title}</h1>{paragraphs}</div></form>""",
 }
 
@@ -48,7 +53,8 @@ def site(layout, n_pages, seed=0):
 
     constant = {"notice": line(12), "long_notice": line(400)}
     for n in range(n_pages):
-        title, blocks = line(6), [line(chance.randint(20, 70)) + " <&>" for _ in range(chance.randint(2, 6))] + [line(2)]
+        title = line(6)
+        blocks = [line(chance.randint(20, 70)) + " <&>" for _ in range(chance.randint(2, 6))] + [line(2)]
         escaped = list(map(html.escape, blocks))
         paragraphs = [f"<p>{block}</p>" for block in escaped]
         body = LAYOUTS[layout].format(
@@ -101,7 +107,7 @@ def test_near_copies_of_an_article_are_not_a_template():
     [
         ("<p>a <b>b</b>c\n\t d&nbsp;&amp;amp; &#233;&#xE9; &lt;p&gt;<p> e ", "a bc d &amp; éé <p>\ne"),
         ('<script>x = "</p>"</script><style>p {}</style><!-- <p>no --><P TITLE="a > b">yes</P>', "yes"),
-        ("<article>1 < 2, <a href=x>see</a> it<ul><li>one<li>two</ul></div><p hidden>no</article>", "1 < 2, see it\none\ntwo"),
+        ("<article>1 < 2, <a href=x>see</a> it<ul><li>a<li>b</ul></div><p hidden>no</article>", "1 < 2, see it\na\nb"),
         ("no markup at all", "no markup at all"),
         ("<p>cut off <script>never closed", "cut off"),
         ("<nav><a href=x>only a menu</a></nav>", ""),
@@ -115,7 +121,8 @@ def test_markup(source, expected):
     assert alone(source) == expected
 
 
-PIECES = "<p> </p> <div> </div> <h1> </h1> <article> <main> <nav> </nav> <li> <td> <a/href> </a> < > <!-- & \" x y".split()
+PIECES = """<p> </p> <div> </div> <h1> </h1> <article> <main> <nav> </nav> <li> <td>
+<a/href> </a> < > <!-- & " x y""".split()
 
 
 @settings(deadline=None, max_examples=300)
@@ -128,7 +135,7 @@ def test_any_tag_soup_gives_trimmed_lines(sources):
 def test_hosts_of_any_size_and_odd_rows(spark):
     hot = [(n, f"https://Hot.example/{n}", *page) for n, page in enumerate(site("unmarked", 150))]
     small = [(200 + n, f"http://user@small.example:80/{n}", *page) for n, page in enumerate(site("bare", 3))]
-    odd = [(300, None, "<p>no url", "no url"), (301, "", None, ""), (None, "::", "", ""), (302, None, "<p>no url", "no url")]
+    odd = [(300, None, "<p>none", "none"), (301, "", None, ""), (None, "::", "", ""), (302, None, "<p>none", "none")]
     rows = [*hot, *small, small[0], *odd]
     found = extract_main_text(documents(spark, [row[:3] for row in rows], SCHEMA))
     assert bag(found) == Counter((page_id, url, article) for page_id, url, _, article in rows)

@@ -82,7 +82,8 @@ def test_odd_rows_and_one_survivor_per_group(spark):
     chance = random.Random(6)
     long = prose(chance, 120_000)
     survivors = [*enumerate(ODD_TEXTS), (20, " ".join(long)), (22, None), (23, ""), (None, "one"), (24, "É"), (25, "é")]
-    copies = [(21, " ".join(edited(chance, long, 900))), (30, "ONE"), (31, "two\twords"), (32, "again " * 5), (3, "one")]
+    copies = [(21, " ".join(edited(chance, long, 900))), (30, "ONE"), (31, "two\twords"), (32, "again " * 5)]
+    copies.append(survivors[3])
     docs = documents(spark, survivors + copies)
     groups = near_duplicate_groups(docs)
     assert bag(groups) == brute_force(survivors + copies)

@@ -1,7 +1,6 @@
 """Each stage of the corpus pipeline acts on what it should, and leaves the rest alone."""
 
 import random
-from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +14,8 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 
 
 def as_rows(texts):
-    return [(n, text, None, ("web", "books", None)[(n or 0) % 3], None if text is None else len(text)) for n, text in texts]
+    sources = "web", "books", None
+    return [(n, text, None, sources[(n or 0) % 3], None if text is None else len(text)) for n, text in texts]
 
 
 def write_side_tables(folder, labels, items):
@@ -27,9 +27,11 @@ def write_side_tables(folder, labels, items):
 
 def test_planted_faults_go_at_their_own_stage(spark, tmp_path):
     chance = random.Random(8)
-    clean, item, fresh = {n: prose(chance, chance.randint(150, 300)) for n in range(60)}, prose(chance, 15), prose(chance, 99)
+    clean = {n: prose(chance, chance.randint(150, 300)) for n in range(60)}
+    item, fresh = prose(chance, 15), prose(chance, 99)
     junk = {100 + n: [f"{word.upper()}!!" for word in prose(chance, 200)] for n in range(15)}
-    faults = {200: clean[1], 201: edited(chance, clean[2], 2), 202: fresh + clean[3][:60], 203: prose(chance, 180) + item}
+    faults = {200: clean[1], 201: edited(chance, clean[2], 2)}
+    faults |= {202: fresh + clean[3][:60], 203: prose(chance, 180) + item}
     texts = {n: " ".join(words) for n, words in (clean | junk | faults).items()}
     write_side_tables(tmp_path, {**dict.fromkeys(range(40), 1), **dict.fromkeys(range(100, 110), 0)}, [" ".join(item)])
     docs = original = documents(spark, as_rows(texts.items()), SCHEMA)

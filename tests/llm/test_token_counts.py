@@ -27,7 +27,7 @@ FRAGMENTS = [
 
 
 def encoded_lengths(texts):
-    return [len(encoding) for encoding in LIBRARY.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return list(map(len, LIBRARY.encode_batch([text or "" for text in texts], add_special_tokens=False)))
 
 
 @settings(deadline=None, max_examples=400)
@@ -48,7 +48,7 @@ def test_the_total_is_exact_for_any_unicode(text):
 def test_a_letter_is_charged_together_with_its_accents():
     text = unicodedata.normalize("NFD", "un café très brûlé")
     [table] = COUNTER.tables(pa.array([text])).to_pylist()
-    ends = [length + (length < len(text) and unicodedata.combining(text[length]) > 0) for length in range(1, len(text) + 1)]
+    ends = [length + bool(unicodedata.combining(following)) for length, following in enumerate(text[1:] + " ", 1)]
     assert table == encoded_lengths(text[:end] for end in ends)
 
 

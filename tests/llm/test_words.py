@@ -62,7 +62,8 @@ def test_slices_keep_every_text_whole():
 
 def test_components_of_chains_stars_and_odd_links(spark):
     shuffled = random.Random(0).sample(range(1000, 1200), 200)
-    links = [*zip(range(-5, 120), range(-4, 121)), *zip(shuffled, shuffled[1:]), *((9000, n) for n in range(5000, 5300))]
+    links = [*zip(range(-5, 120), range(-4, 121)), *zip(shuffled, shuffled[1:])]
+    links += [(9000, n) for n in range(5000, 5300)]
     table = local_table(spark, [*links, *links[:9], (7000, 7000), (None, 1), (7001, None)], "a bigint, b bigint")
     expected = {node: root for node, root in smallest_reachable(links).items() if node != root}
     assert sorted(map(tuple, connected_components(table).collect())) == sorted(expected.items())
