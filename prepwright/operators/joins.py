@@ -54,7 +54,8 @@ class HotKeys:
         n_rows = frequent.pop(None, 0)
         least_rows = max(MIN_HOT_KEY_ROWS, n_rows / max(n_tasks, len(frequent) / 2))
         rows_per_part = max(MIN_ROWS_PER_PART, n_rows / n_tasks / PARTS_PER_TASK)
-        return cls({key: 2 ** math.ceil(math.log2(n / rows_per_part)) for key, n in frequent.items() if n >= least_rows})
+        hot = {key_hash: n for key_hash, n in frequent.items() if n >= least_rows}
+        return cls({key_hash: 2 ** math.ceil(math.log2(n / rows_per_part)) for key_hash, n in hot.items()})
 
     def matches(self, key: Sequence[str]) -> str:
         """SQL that is true for the rows of a hot key."""
@@ -243,7 +244,9 @@ def latest_per_key(df: DataFrame, key: Sequence[str], at: str, hot: HotKeys | No
     return ordinary.union(_without_superseded_hot_rows(rows.where(hot.matches(key)), key, at, hot))
 
 
-def join_latest(facts: DataFrame, other: DataFrame, key: Sequence[str], at: str, hot: HotKeys | None = None) -> DataFrame:
+def join_latest(
+    facts: DataFrame, other: DataFrame, key: Sequence[str], at: str, hot: HotKeys | None = None
+) -> DataFrame:
     """The inner join of ``latest_per_key(facts)`` with ``other``. The window and the join share one shuffle."""
     _require_same_types(facts, other, key)
     rows = require_present(facts, [*key, at])

@@ -54,7 +54,8 @@ def _with_nearest_candidate(
         points, groups = np.stack([batch[axis].to_numpy() for axis in axes]), batch["group"].dictionary_encode()
         numbers = groups.indices.to_numpy()
         nearest, reach = np.zeros(len(batch), np.int64), np.zeros(len(batch))
-        for group, rows in zip(groups.dictionary.to_pylist(), np.split(numbers.argsort(), np.bincount(numbers).cumsum())):
+        members = np.split(numbers.argsort(), np.bincount(numbers).cumsum())
+        for group, rows in zip(groups.dictionary.to_pylist(), members):
             for some in np.array_split(rows, len(rows) * len(candidates[group]) // DISTANCES_AT_ONCE + 1):
                 distances = _squared_distances(candidates[group].T.copy(), points.T[some])
                 nearest[some], reach[some] = distances.argmin(axis=1), distances.min(axis=1)

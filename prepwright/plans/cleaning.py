@@ -77,7 +77,9 @@ class StudyTable:
         return cls(with_split(trim_tails(numbered, order, trim_fraction), order, seed=seed), dense)
 
 
-def train_homes(extract: DataFrame, column_share: float, row_share: float, trim_fraction: float, seed: int) -> DataFrame:
+def train_homes(
+    extract: DataFrame, column_share: float, row_share: float, trim_fraction: float, seed: int
+) -> DataFrame:
     """The labels and explored columns of the study's train rows."""
     study = StudyTable.prepare(extract, column_share, row_share, trim_fraction, seed, explored_only=True)
     return split_parts(study.rows)[0]

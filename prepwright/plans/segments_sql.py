@@ -26,7 +26,8 @@ SELECT *, sum(inertia) OVER () AS total_inertia FROM (
     GROUP BY cluster_id)"""
 
 CUSTOMER_CHART_POINTS = """
-WITH complete AS (FROM mall_customers WHERE age IS NOT NULL AND annual_income IS NOT NULL AND spending_score IS NOT NULL)
+WITH complete AS (
+    FROM mall_customers WHERE age IS NOT NULL AND annual_income IS NOT NULL AND spending_score IS NOT NULL)
 SELECT 'age' AS x_column, age AS x_value, spending_score, count(*) AS n_customers, avg(annual_income) AS mean_shade
 FROM complete GROUP BY ALL
 UNION ALL
@@ -40,7 +41,8 @@ distances AS (
         + (p.spending_score::DOUBLE - q.spending_score) ^ 2) AS distance
     FROM points p JOIN points q ON p.customer_id != q.customer_id GROUP BY ALL),
 scores AS (
-    SELECT cluster_id, min(distance) FILTER (other_id = cluster_id) AS a, min(distance) FILTER (other_id != cluster_id) AS b,
+    SELECT cluster_id, min(distance) FILTER (other_id = cluster_id) AS a,
+           min(distance) FILTER (other_id != cluster_id) AS b,
            if(a IS NULL, 0 * b, (b - a) / greatest(a, b)) AS score
     FROM distances GROUP BY customer_id, cluster_id)
 SELECT cluster_id, (SELECT count(*) FROM points WHERE cluster_id = segments.cluster_id) AS n_points,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from typing import Any
 
 import pyarrow as pa
@@ -62,7 +63,7 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-class Scratch:
+class Scratch(ExitStack):
     """A ``with`` block for a chain of large steps, which gives their disk space back early.
 
     Inside it Spark drops a step's shuffle files as soon as the step is done. Tables made with
@@ -70,26 +71,20 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
+        super().__init__()
         self._spark = spark
-        self._paths: list[str] = []
 
     def __enter__(self) -> Scratch:
-        self._cleanup_before = self._spark.conf.get(SHUFFLE_CLEANUP)
-        self._spark.conf.set(SHUFFLE_CLEANUP, "true")
+        self.enter_context(setting(self._spark, SHUFFLE_CLEANUP, "true"))
         return self
 
     def table(self, df: DataFrame) -> DataFrame:
         """Like ``checkpointed``, for as long as the block lasts."""
         path = new_folder(self._spark, "step")
         written = _written(df, path)
-        self._paths.append(path)
+        self.callback(Folder(self._spark, path).remove)
         return written
 
-    def __exit__(self, *_: object) -> None:
-        self._spark.conf.set(SHUFFLE_CLEANUP, self._cleanup_before)
-        for path in self._paths:
-            Folder(self._spark, path).remove()
-
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A small table of fitted values as part of the plan; scanning it starts no Python worker."""

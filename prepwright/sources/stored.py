@@ -148,8 +148,8 @@ class StoredTable:
     def _publish_manifest(self) -> None:
         """List the current CSV files, one per line and relative to the table's folder."""
         folders = {version.name: Folder(self.spark, path) for version, path in zip(self._current(), self.paths())}
-        files = (f"{name}/{file}\n" for name, folder in folders.items() for file in folder.names() if file.endswith(".csv"))
-        self._folder.write_text(MANIFEST, "".join(sorted(files)))
+        files = sorted(f"{name}/{file}" for name, folder in folders.items() for file in folder.names())
+        self._folder.write_text(MANIFEST, "".join(f"{file}\n" for file in files if file.endswith(".csv")))
 
     def _stored_schema(self) -> StructType:
         return StructType.fromJson(json.loads(self._folder.read_text(self._versions[-1].schema_file)))

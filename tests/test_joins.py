@@ -4,7 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from prepwright.operators import joins
-from prepwright.operators.joins import HotKeys, KeyedTable, SideTable, join_latest, latest_per_key, lookup_join, salted_join
+from prepwright.operators.joins import (
+    HotKeys,
+    KeyedTable,
+    SideTable,
+    join_latest,
+    latest_per_key,
+    lookup_join,
+    salted_join,
+)
 from prepwright.sources.scratch import local_table
 from tests.comparing import assert_same_table, run_sql
 from tests.watching import largest_task_share, physical_plan, shuffled_columns
@@ -80,7 +88,9 @@ def test_a_keyed_table_stays_in_place_while_batches_join_it(as_if_large, facts):
     assert largest_task_share(keyed.join(facts)) < 0.25
 
 
-@pytest.mark.parametrize("payload", ["repeat('x', 5000)", "sequence(1, 700)", "map(1, struct(array(repeat('x', 5000))))"])
+@pytest.mark.parametrize(
+    "payload", ["repeat('x', 5000)", "sequence(1, 700)", "map(1, struct(array(repeat('x', 5000))))"]
+)
 def test_a_table_over_the_byte_limit_is_never_collected(as_if_large, facts, monkeypatch, payload):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1000)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100_000)

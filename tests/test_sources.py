@@ -88,8 +88,9 @@ def test_a_query_runs_in_the_database_once_and_keeps_its_types_in_the_cache(spar
     rows = load(spark, awkward, CUSTOMERS)
     copy_into(database, rows, "people")
     options = {"sql": "SELECT age, gender FROM people WHERE spending_score > 30", "split_on": "age", "cache": tmp_path}
+    expected = rows.where("spending_score > 30").select("age", "gender")
     for source in (database, Database("jdbc:derby:memory:no_such_database")):
-        assert_same_table(cached_query(spark, source, **options), rows.where("spending_score > 30").select("age", "gender"))
+        assert_same_table(cached_query(spark, source, **options), expected)
 
 
 def test_a_job_can_start_from_csv_files(spark, sample, tmp_path):
