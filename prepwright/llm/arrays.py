@@ -69,9 +69,10 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 class HashIndex:
-    """Finds many well-mixed 64-bit hashes at once in a fixed list of them."""
+    """Finds many 64-bit keys at once in a fixed list of them. Keys are mixed, so they may share any of their bits."""
 
-    def __init__(self, hashes: np.ndarray):
+    def __init__(self, keys: np.ndarray):
+        hashes = mix(keys)
         bits = (2 * len(hashes) + 1).bit_length()
         order = np.argsort(hashes)
         self._shift = 64 - bits
@@ -80,8 +81,9 @@ class HashIndex:
         per_bucket = np.bincount((hashes >> self._shift).view(np.int64), minlength=2**bits)
         self._first = bounds_of(per_bucket).astype(np.int32)
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Each hash's place in the list, or -1."""
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's place in the list, or -1."""
+        hashes = mix(keys)
         at = self._first[(hashes >> self._shift).view(np.int64)].astype(np.int64)
         behind = np.flatnonzero(self._hashes[at] < hashes)
         while len(behind):
