@@ -28,7 +28,7 @@ def assert_counts_exactly(scores, rows, training):
         for n, tokens in ((n, tokens_in(text)) for n, text in rows)
     ]
     found = [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in scores]
-    assert sorted(found, key=str) == [pytest.approx(row, rel=1e-9) for row in sorted(expected, key=str)]
+    assert sorted(found, key=str) == [(*row[:3], pytest.approx(row[3], rel=1e-9)) for row in sorted(expected, key=str)]
     assert all(math.isfinite(row.score) and row.score <= 0 for row in scores)
 
 
