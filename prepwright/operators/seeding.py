@@ -8,6 +8,7 @@ greedy k-means++ (Arthur and Vassilvitskii, 2007). These are only starts: all tr
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 ROUNDS = 3
 # The candidates that a round draws for each centre of each try.
 OVERSAMPLING = 2
+# Spark keeps only a window's first rows in each task up to this many, so larger draws take several races.
+WINNERS_PER_RACE = 1_000
 DISTANCES_AT_ONCE = 2**16
 STARTS_SCHEMA = "group string, model_no int, centres array<array<double>>"
 
@@ -29,12 +32,14 @@ def starting_centres(
 ) -> DataFrame:
     """``(group, model_no, centres)`` per group and try; the tries for ``sizes[i]`` are numbered from ``i * tries``."""
     n_drawn = OVERSAMPLING * tries * max(k * sizes.count(k) for k in sizes)
+    n_races = math.ceil(n_drawn / WINNERS_PER_RACE)
+    race = f"group, pmod(hash({', '.join(axes)}), {n_races})"
     candidates: dict[str, list[tuple[float, ...]]] = defaultdict(list)
     beside = points.withColumn("reach", F.lit(1.0))
     for number in range(rounds):
         draw = f"(shiftrightunsigned(xxhash64({seed}L, {number}, {', '.join(axes)}), 11) + 1) / pow(2, 53)"
-        place = f"row_number() OVER (PARTITION BY group ORDER BY -ln({draw}) / (weight * reach)) AS place"
-        winners = beside.where("reach > 0").selectExpr("group", *axes, place).where(f"place <= {n_drawn}")
+        place = f"row_number() OVER (PARTITION BY {race} ORDER BY -ln({draw}) / (weight * reach)) AS place"
+        winners = beside.where("reach > 0").selectExpr("group", *axes, place).where(f"place <= {n_drawn // n_races}")
         for group, *point, _ in sorted(winners.collect()):
             candidates[group].append(point)
         arrays = {group: np.array(drawn) for group, drawn in candidates.items()}

@@ -1,5 +1,7 @@
 """K-means on planted clusters, where the right answer is known."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -64,8 +66,8 @@ def test_the_elbow_is_at_the_planted_number_of_clusters(spark, n_clusters):
 
 
 def test_many_models_share_their_passes(spark):
-    points = Points.of(planted(spark, 3000, 3), ["x", "y"])
-    assert jobs_started_by(spark, lambda: points.fit([3] * 10)) == jobs_started_by(spark, lambda: points.fit([3]))
+    fit = partial(Points.of(planted(spark, 3000, 3), ["x", "y"]).fit, effort=Effort(tolerance=0))
+    assert jobs_started_by(spark, lambda: fit([3] * 10)) == jobs_started_by(spark, lambda: fit([3]))
 
 
 def test_ties_go_to_the_lowest_cluster_and_missing_features_to_none(spark):
