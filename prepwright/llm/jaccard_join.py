@@ -4,6 +4,7 @@ All shingles are put in one global order, rare ones first. Two similar sets must
 their first few elements (Chaudhuri, Ganti and Kaushik, 2006). Each such element names a leader, the
 first document that has it, and all sets with a leader in common form a block. Near copies share many
 elements but few leaders, so each travels to only a few blocks. Tasks join their blocks in a prefix tree.
+Before any text is sent there, sketches of a bit or two per shingle rule out the sets that cannot match.
 
 A block too large for one task is first joined in random parts, which connects a large group of near
 copies in linear time. Only the members left outside its main group are then compared with all others.
@@ -24,6 +25,7 @@ from prepwright.llm.arrays import as_lists, bounds_of, changes, mix, ranges, run
 from prepwright.llm.batches import Columns, map_groups, map_slices, numbers, slices
 from prepwright.llm.components import connected_components, with_component
 from prepwright.llm.frames import dealt_to_tiles, doc_id, most_frequent, spread_join, whole_text, without
+from prepwright.llm.parity import may_have_partner, parity_sketches
 from prepwright.llm.set_trie import SetTrie
 from prepwright.llm.words import ASCII_LOWER_CASE, Words, sorted_sets
 from prepwright.operators.joins import SideTable
@@ -39,7 +41,7 @@ SHINGLES_PER_PART = 2**18
 SETS_PER_PART = 128
 SETS_PER_TILE_SIDE = 4096
 
-PROFILES = "doc_id bigint, n_shingles bigint, sum_1 bigint, sum_2 bigint, prefix array<bigint>"
+PROFILES = "doc_id bigint, n_shingles bigint, sum_1 bigint, sum_2 bigint, sketch binary, prefix array<bigint>"
 
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -60,17 +62,16 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.8, width: int =
         copies, distinct = _collapse_equal_sets(profiles, scratch)
         members = scratch.table(_block_members(distinct, sets.threshold, scratch))
         blocks = scratch.table(members.groupBy("block").agg(F.expr(f"sum({_load(SETS_PER_PART)}) AS load")))
-        needed = SideTable.of(members.select("doc_id").distinct())
-        candidates = scratch.table(needed.attach_to(texts, ["doc_id"], "inner", match_nulls=False).distinct())
+        join = partial(sets.join, sketches=profiles.select("doc_id", "n_shingles", "sketch"), texts=texts)
 
         total_load, most_load = blocks.agg(F.sum("load"), F.max("load")).fillna(0).first()
-        links = sets.join(_dealt_to_parts(members.join(blocks, "block")), 2 * total_load, candidates)
+        links = join(_dealt_to_parts(members.join(blocks, "block")), 2 * total_load)
         components = connected_components(links.union(copies))
         if most_load > 1:
             large = members.join(blocks.where("load > 1"), "block", "left_semi")
             tiled = scratch.table(_strays_against_all(scratch.table(with_component(large, "doc_id", components))))
             if tiled_load := tiled.selectExpr(f"sum({_load(SETS_PER_TILE_SIDE)})").first()[0]:
-                further = scratch.table(sets.join(tiled, tiled_load, candidates))
+                further = scratch.table(join(tiled, tiled_load))
                 components = components if further.isEmpty() else connected_components(components.union(further))
         return with_component(checkpointed(profiles.select("doc_id", "n_shingles")), "doc_id", components)
 
@@ -101,22 +102,26 @@ class _OrderedSets:
         return sorted_sets(classes << (64 - FREQUENCY_CLASS_BITS) | hashes >> FREQUENCY_CLASS_BITS, bounds)
 
     def profiles(self, docs: pa.RecordBatch) -> Columns:
-        """Each set's size, two checksums that identify it, and the prefix it must share with a similar set."""
+        """Each set's size, two checksums that identify it, its sketch, and the prefix that a similar set meets."""
         elements, bounds = self.of(docs["text"])
         sizes = np.diff(bounds)
         n_first = np.minimum(sizes + (-sizes * self.threshold.numerator // self.threshold.denominator) + 1, sizes)
         checksums = (sums_by_list(mix(values), bounds).view(np.int64) for values in (elements, ~elements))
         prefixes = as_lists(elements[ranges(bounds[:-1], n_first)].view(np.int64), bounds_of(n_first))
-        return docs["doc_id"], sizes, *checksums, prefixes
+        return docs["doc_id"], sizes, *checksums, parity_sketches(elements, bounds), prefixes
 
-    def join(self, dealt: DataFrame, load: float, texts: DataFrame) -> DataFrame:
+    def join(self, dealt: DataFrame, load: float, sketches: DataFrame, texts: DataFrame) -> DataFrame:
         """Links among the documents dealt to each ``place``. Small places share a prefix tree."""
         n_trees = max(int(load) + 1, shuffle_partitions(dealt.sparkSession))
-        trees = dealt.groupBy("doc_id").agg(
-            F.expr(f"collect_set(pmod(place, {n_trees})) AS trees"), F.min("component_id").alias("component_id")
-        )
-        planted = texts.join(trees, "doc_id").selectExpr("explode(trees) AS tree", "component_id", "text")
-        return map_groups(planted, ["tree"], self._links, "node bigint, root bigint")
+        sketched = _in_trees(sketches.join(_per_document(dealt.withColumn("tree", F.pmod("place", n_trees))), "doc_id"))
+        hopeful = map_groups(sketched, ["tree"], self._hopeful, "tree bigint, doc_id bigint, component_id bigint")
+        fetched = SideTable.of(_per_document(hopeful)).attach_to(texts, ["doc_id"], "inner", match_nulls=False)
+        return map_groups(_in_trees(fetched), ["tree"], self._links, "node bigint, root bigint")
+
+    def _hopeful(self, docs: pa.RecordBatch) -> Columns:
+        sizes, labels = numbers(docs["n_shingles"]), numbers(docs["component_id"])
+        kept = docs.filter(may_have_partner(docs["sketch"], sizes, labels, self.threshold))
+        return kept["tree"], kept["doc_id"], kept["component_id"]
 
     def _links(self, docs: pa.RecordBatch) -> Columns:
         labels = numbers(docs["component_id"])
@@ -124,6 +129,14 @@ class _OrderedSets:
         return labels[merged != labels], merged[merged != labels]
 
 
+def _per_document(dealt: DataFrame) -> DataFrame:
+    return dealt.groupBy("doc_id").agg(F.collect_set("tree").alias("trees"), F.expr("min(component_id) component_id"))
+
+
+def _in_trees(docs: DataFrame) -> DataFrame:
+    return docs.selectExpr("explode(trees) AS tree", "* EXCEPT (trees)").repartition("tree").distinct()
+
+
 def _table_places(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & (2**FREQUENCY_TABLE_BITS - 1)
 

@@ -6,14 +6,16 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from prepwright.llm import jaccard_join, jobs, jobs_sql
-from prepwright.llm.arrays import bounds_of
+from prepwright.llm.arrays import bounds_of, mix
 from prepwright.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from prepwright.llm.parity import may_have_partner, parity_sketches
 from prepwright.llm.set_trie import SetTrie
 from tests.comparing import assert_same_table, run_sql
 from tests.llm.corpora import (
@@ -45,6 +47,18 @@ def test_the_tree_links_exactly_the_similar_sets(sets, threshold):
     assert merged.tolist() == [roots.get(number, number) for number in range(len(sets))]
 
 
+@pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(4, 5)])
+def test_sketches_keep_every_similar_pair_and_rule_out_strangers(threshold):
+    def screened(*ranges):
+        bounds = bounds_of(np.array(list(map(len, ranges))))
+        sketches = pa.array(parity_sketches(mix(np.concatenate(ranges).astype(np.uint64)), bounds))
+        return may_have_partner(sketches, np.diff(bounds), np.arange(len(ranges)), threshold).tolist()
+
+    for size in range(15, 1200, 15):
+        assert screened(range(size), range(int(size * threshold))) == [True, True]
+    assert screened(range(1000), range(300, 1300), range(9000, 9020)) == [threshold < 0.5, threshold < 0.5, False]
+
+
 def brute_force(rows, threshold=Fraction(4, 5), width=5):
     sets = [(doc_id, shingles_in(words_in((text or "").translate(ASCII_LOWER)), width)) for doc_id, text in rows]
     roots = smallest_reachable(linked([member for member in sets if member[0] is not None], threshold))
