@@ -228,7 +228,7 @@ def _article_parts(node: Node) -> list[Node]:
 
 
 def _article_blocks(page: Node) -> list[str]:
-    """Inserts, lists of links and template go inside the article too; the last stays if it is all there is."""
+    """Inserts, lists of links and template are dropped inside the article too."""
 
     def prose(nodes: Sequence[Node]) -> Iterator[Node]:
         running_text = _running_text(nodes)
@@ -238,5 +238,4 @@ def _article_blocks(page: Node) -> list[str]:
             elif node.tag in (*HEADINGS, "p", "li") or not (node.is_link or _is_insert(node, running_text)):
                 yield from prose(node.children)
 
-    blocks = list(prose(_article_parts(page)))
-    return [block.text for block in blocks if block.text not in block.slot.template] or [b.text for b in blocks]
+    return [block.text for block in prose(_article_parts(page)) if block.text not in block.slot.template]

@@ -95,6 +95,12 @@ def test_a_shared_paragraph_is_template_only_from_three_pages_on():
     assert in_two.rsplit("\n", 1)[0] == in_three == articles[0]
 
 
+def test_a_page_with_nothing_but_the_template_has_no_text():
+    pages, articles = zip(*site("misleading name", 4))
+    hollow = re.sub("<h1>.*</p>", "", pages[0])
+    assert main_texts(list(map(parse, [*pages, hollow]))) == [*articles, ""]
+
+
 def test_near_copies_of_an_article_are_not_a_template():
     [(page, article)] = site("semantic", 1)
     endings = [f" revision {n}" for n in range(4)]
