@@ -79,14 +79,14 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score each document's quality, with a quarter of the labels held out of training."""
     docs, held_out = read_table(spark, source, "documents"), _in_fold(2, of=4)
     model = fitted_quality_model(docs, read_table(spark, source, "labels").where(~held_out))
-    return _verdicts(docs, held_out, model.score(), GOOD_FROM)
+    return _predictions(docs, held_out, model.score(), GOOD_FROM)
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score each document's toxicity, with a fifth of the labels held out of training."""
     docs, held_out = read_table(spark, source, "documents"), _in_fold(0, of=5)
     labels = read_table(spark, source, "labels").where(~held_out).selectExpr("doc_id", "toxic AS label")
-    return _verdicts(docs, held_out, ToxicityModel.fit(docs, labels).score(), TOXIC_FROM)
+    return _predictions(docs, held_out, ToxicityModel.fit(docs, labels).score(), TOXIC_FROM)
 
 
 def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -115,7 +115,7 @@ def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
-def _verdicts(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
