@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from prepwright.llm.arrays import HashIndex, as_lists, bounds_of, sums_by_list
 from prepwright.llm.batches import Columns, arrow_schema, map_groups, map_slices, numbers, slices
-from prepwright.llm.frames import doc_id, whole_text
+from prepwright.llm.frames import doc_id, most_frequent, whole_text
 from prepwright.llm.maxent import FAN_OUT, N_SUBCLASSES, ClassModel, WordClasses
 from prepwright.llm.words import ASCII_LOWER_CASE, Words
 from prepwright.sources.scratch import Scratch, checkpointed
@@ -62,7 +62,7 @@ class LanguageModel:
         with Scratch(docs.sparkSession):
             counts = map_slices(texts, _count_tokens, "text binary, n bigint", COUNTING_BYTES)
             vocabulary = checkpointed(counts.groupBy("text").agg(F.sum("n").alias("n")))
-            common = vocabulary.orderBy(F.desc("n"), "text").limit(N_COMMON_WORDS).toArrow()
+            common = most_frequent(vocabulary, N_COMMON_WORDS).toArrow()
             classes = WordClasses.balanced(_entries(common["text"]).sort_keys(), numbers(common["n"]))
             n_tokens, n_distinct = _subclass_totals(vocabulary, classes)
             masses = n_tokens + n_distinct + (np.arange(N_SUBCLASSES) <= len(classes.cuts))
