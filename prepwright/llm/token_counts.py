@@ -13,7 +13,8 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Callable
-from itertools import accumulate, pairwise
+from itertools import accumulate, takewhile
+from operator import sub
 from pathlib import Path
 
 import numpy as np
@@ -32,7 +33,6 @@ from prepwright.llm.words import Words
 # A task forgets the words and token pairs it has worked out once it holds this many. Results do not change.
 MAX_REMEMBERED = 340_000
 SLICE_BYTES = 2**22
-NO_MERGE = 0
 # The characters before the first combining accent. Each is normalised on its own, whatever its neighbours.
 SIMPLE_CHARACTERS = [chr(code) for code in range(0x300)]
 
@@ -96,41 +96,43 @@ class Merges:
         symbols = [token for token in model["vocab"] if len(token) == 1]
         names = [*dict.fromkeys(symbols + [symbol + word_end for symbol in symbols]), *map("".join, pairs)]
         number = {name: place for place, name in enumerate(names)}
-        self._merged = {(number[left], number[right]): number[left + right] for left, right in pairs}
-        if len(number) < len(names) or any(max(pair) > token for pair, token in self._merged.items()):
+        merged = {(number[left], number[right]): number[left + right] for left, right in pairs}
+        if len(number) < len(names) or any(max(pair) > token for pair, token in merged.items()):
             raise ValueError("Every token must come from one merge of earlier tokens")
-        self._right_part = {token: right for (_, right), token in self._merged.items()}
+        self._right_part = {token: right for (_, right), token in merged.items()}
+        self._merges_after: dict[int, list[tuple[int, int]]] = {}
+        for (left, right), token in merged.items():
+            self._merges_after.setdefault(left, []).append((right, token))
         self._lengths = [len(name.removesuffix(word_end)) for name in names]
         self._symbols = {symbol: (number[symbol], number[symbol + word_end]) for symbol in symbols}
-        self._joins = Memo(self._join)
+        self._joins = Memo(self._joins_after)
 
     def counts(self, piece: str) -> list[int]:
-        """The token count of each non-empty prefix of ``piece``, were the word to end there.
+        """The token count of each prefix of ``piece``, the empty one first, were the word to end there.
 
         Each new symbol is merged leftwards as far as it goes, once as the end of the word and once as its inside.
         """
-        joins, lengths = self._joins, self._lengths
-        last_tokens, open_counts, closed_counts = [NO_MERGE], [0], []
-        for end, symbol in enumerate(piece, 1):
-            (inner, final), start = self._symbols[symbol], end - 1
-            while start and (final := joins[last_tokens[start], final]):
+        symbols, lengths, joins_after = self._symbols, self._lengths, self._joins
+        joins_at, open_counts, closed_counts = [{}], [0], [0]
+        for place, symbol in enumerate(piece):
+            (inner, final), start, end = symbols[symbol], place, place + 1
+            while final := joins_at[start].get(final):
                 start = end - lengths[final]
             closed_counts.append(open_counts[start] + 1)
-            start = end - 1
-            while start and (joined := joins[last_tokens[start], inner]):
+            start = place
+            while joined := joins_at[start].get(inner):
                 inner, start = joined, end - lengths[joined]
-            last_tokens.append(inner)
+            joins_at.append(joins_after[inner])
             open_counts.append(open_counts[start] + 1)
         return closed_counts
 
-    def _join(self, pair: tuple[int, int]) -> int:
-        """The first merge across the border of two tokens, if one comes before the left token is complete."""
-        (left, right), joined, absorbed_at = pair, NO_MERGE, len(self._lengths)
+    def _joins_after(self, left: int | None) -> dict[int, int]:
+        """For each token that may follow, the first merge across their border that comes before ``left`` is whole."""
+        joins, absorbed_at = {}, len(self._lengths)
         while left is not None:
-            if self._merged.get((left, right), absorbed_at) < absorbed_at:
-                joined = self._merged[left, right]
+            joins.update(takewhile(lambda merge: merge[1] < absorbed_at, self._merges_after.get(left, ())))
             left, absorbed_at = self._right_part.get(left), left
-        return joined
+        return joins
 
 
 class PrefixCounter:
@@ -149,14 +151,15 @@ class PrefixCounter:
         self._pieces = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         forms = {ord(char): self._normalizer.normalize_str(char) for char in SIMPLE_CHARACTERS}
         self._forms = {code: form for code, form in forms.items() if len(form) == 1 and form not in " '"}
-        self._symbols_of = {form: self._splitter.pre_tokenize_str(form)[0][0] for form in self._forms.values()}
-        self._simple_word = re.compile(f"[{re.escape(''.join(map(chr, self._forms)))}]+")
-        self._word_steps, self._piece_steps = Memo(self._steps_of_word), Memo(self._steps_of_piece)
+        self._symbols_of = {ord(form): self._splitter.pre_tokenize_str(form)[0][0] for form in self._forms.values()}
+        simple = re.escape("".join(map(chr, self._forms.keys() - {ord(special[0]) for special in specials})))
+        self._simple_word = re.compile(f"[{simple}]+")
+        self._steps = Memo(self._steps_of_word)
 
     def tables(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
         distinct = words.spellings().dictionary_encode()
-        known = [self._word_steps[word] for word in distinct.dictionary.to_pylist()]
+        known = list(map(self._steps.__getitem__, numbers(distinct.dictionary.view(pa.string()))))
         word_steps = pa.array(known, pa.large_binary()).take(distinct.indices).buffers()[2]
         data = np.delete(np.frombuffer(words.data, np.uint8)[: words.text_starts[-1]], words.text_starts - 1)
         in_word = data[data & 0xC0 != 0x80] != ord(" ")
@@ -167,11 +170,14 @@ class PrefixCounter:
         bounds = bounds_of(n_chars)
         return as_lists(totals[1:] - np.repeat(totals[bounds[:-1]], n_chars), bounds)
 
-    def _steps_of_word(self, spelling: bytes) -> bytes:
+    def _steps_of_word(self, word: str) -> bytes:
         """By how much each character of a word changes the count, as packed integers."""
-        word, counts = spelling.decode(), [0]
-        if self._simple_word.fullmatch(word) and not self._specials.search(word):
-            return b"".join([self._piece_steps[piece] for piece in self._pieces.findall(word.translate(self._forms))])
+        if self._simple_word.fullmatch(word):
+            pieces = self._pieces.findall(word.translate(self._forms))
+            if pieces == [word]:
+                return self._steps_of_piece(word)
+            return b"".join([self._steps[piece] for piece in pieces])
+        counts = [0]
         for special in self._specials.finditer(word):
             counts += self._ordinary_counts(word[len(counts) - 1 : special.end() - 1], counts[-1])
             counts.append(counts[special.start()] + 1)
@@ -179,9 +185,10 @@ class PrefixCounter:
         return _packed_steps(counts)
 
     def _steps_of_piece(self, piece: str) -> bytes:
-        symbols = [self._symbols_of[char] for char in piece]
-        counts = [0, *self._merges.counts("".join(symbols))]
-        return _packed_steps(counts if piece.isascii() else [counts[n] for n in accumulate(map(len, symbols), initial=0)])
+        counts = self._merges.counts(piece.translate(self._symbols_of))
+        if not piece.isascii():
+            counts = [counts[n_bytes] for n_bytes in accumulate(map(len, map(str.encode, piece)), initial=0)]
+        return _packed_steps(counts)
 
     def _ordinary_counts(self, word: str, before: int) -> list[int]:
         """The count after each character of a word without special tokens."""
@@ -208,7 +215,7 @@ class PrefixCounter:
         for part in normal.split(" "):
             counts.append(before)
             for piece, _ in self._splitter.pre_tokenize_str(part):
-                own = self._merges.counts(piece)
+                own = self._merges.counts(piece)[1:]
                 if piece[0] == "'" and len(piece) == 3 and piece[1:].isascii() and piece[1:].isalpha():
                     # Cut short, a contraction such as 're is split into the apostrophe and a letter.
                     own[1] = 2
@@ -218,4 +225,4 @@ class PrefixCounter:
 
 
 def _packed_steps(counts: list[int]) -> bytes:
-    return array("i", [after - before for before, after in pairwise(counts)]).tobytes()
+    return array("i", [*map(sub, counts[1:], counts)]).tobytes()
