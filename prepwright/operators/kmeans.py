@@ -4,6 +4,9 @@ An elbow curve, a set of restarts or a model per group would each be a separate
 cannot start from given centres. Here every pass is one aggregation that assigns each distinct point
 under every unfinished model and returns only per-cluster sums. Every try of a fit is such a model,
 and the one with the lowest inertia over all points wins.
+
+Where clusters overlap, centres creep in one direction for dozens of passes. A fit therefore also
+measures, in the same pass, centres that have leapt further that way, and goes on from the best.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import attrgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,16 +25,17 @@ from pyspark.sql import functions as F
 from prepwright.functions.distance import with_nearest_centre
 from prepwright.functions.labels import recode
 from prepwright.functions.sql_text import all_quoted, constant, double, expressions, listed, quoted, total
+from prepwright.operators.cluster_totals import Centres, cluster_totals
 from prepwright.operators.columns import require_present
 from prepwright.operators.joins import SideTable
 from prepwright.operators.sampling import SEED
-from prepwright.operators.seeding import ROUNDS, STARTS_SCHEMA, starting_centres
+from prepwright.operators.seeding import ROUNDS, starting_centres
 from prepwright.sources.scratch import checkpointed, local_table
 
 MAX_PASSES = 300
 MAX_GROUPS_AT_ONCE = 2_000
-
-Centres = dict[tuple[str, int], np.ndarray]
+# How far beyond their means the centres of a fit are also tried, in multiples of their last move.
+LEAPS = (1.0, 3.0)
 
 
 @dataclass(frozen=True)
@@ -90,6 +95,35 @@ def centres_table(spark: SparkSession, models: Sequence[KMeansModel]) -> DataFra
     return local_table(spark, rows, f"model_no int, cluster_id int, {coordinates}")
 
 
+@dataclass(frozen=True)
+class _Step:
+    """What a pass found for one set of centres: their inertia, and by how much moving to ``means`` lowers it."""
+
+    means: np.ndarray
+    inertia: float
+    gain: float
+
+    @classmethod
+    def of(cls, centres: np.ndarray, totals: np.ndarray) -> _Step:
+        weights, sums = totals[:, :1], totals[:, 2:]
+        centres = centres.reshape(sums.shape)
+        means = np.divide(sums, weights, out=centres.copy(), where=weights > 0)
+        # Sums taken in another order differ in their last digits, which is not a move.
+        spreads = np.sqrt(totals[:, 1:2] / np.maximum(weights, 1))
+        has_moved = (np.abs(means - centres) > 1e-13 * (np.abs(centres) + spreads)).any(axis=1, keepdims=True)
+        means = np.where(has_moved, means, centres)
+        return cls(means, totals[:, 1].sum(), (weights * (means - centres) ** 2).sum())
+
+    @property
+    def inertia_after(self) -> float:
+        return _comparable(self.inertia - self.gain)
+
+
+def _comparable(inertia: float) -> float:
+    """At twelve digits, equally good clusters tie whatever the order of summation."""
+    return float(f"{inertia:.11e}")
+
+
 @dataclass(frozen=True)
 class Points:
     """The rows that have every feature, as weighted points ``(group, x0, x1, ..., weight)``."""
@@ -102,7 +136,8 @@ class Points:
         """Merge repeated points and checkpoint them, ready for the many passes of a fit."""
         complete = require_present(df, features)
         counts = complete.groupBy(*all_quoted([*by, *features])).agg(F.expr("count(*) AS _weight"))
-        return cls(checkpointed(_as_points(counts, features, by, "_weight")), tuple(features))
+        points = _as_points(counts, features, by, "_weight")
+        return cls(checkpointed(points.sortWithinPartitions("group") if by else points), tuple(features))
 
     @classmethod
     def scan(cls, df: DataFrame, features: Sequence[str]) -> Points:
@@ -127,11 +162,8 @@ class Points:
         tries = self.fit_tries(sizes, seed, effort)
         if len(tries) == len({(group, number // effort.tries) for group, number in tries}):
             return {(group, number // effort.tries): centres for (group, number), centres in tries.items()}
-        inertias = dict.fromkeys(tries, 0.0)
-        for cluster in self._cluster_sums(tries).collect():
-            inertias[cluster.group, cluster.model_no] += cluster.inertia
-        # At twelve digits, tries that found equally good clusters tie whatever the order of summation.
-        best_last = sorted(tries, key=lambda model: (float(f"{inertias[model]:.11e}"), model), reverse=True)
+        steps = self._steps(tries)
+        best_last = sorted(tries, key=lambda model: (_comparable(steps[model].inertia), model), reverse=True)
         return {(group, number // effort.tries): tries[group, number] for group, number in best_last}
 
     def fit_tries(self, sizes: Sequence[int], seed: int = SEED, effort: Effort = Effort()) -> Centres:
@@ -142,7 +174,7 @@ class Points:
         distinct = {}
         for group, number, centres in sorted(starts.collect()):
             distinct.setdefault((group, number // effort.tries, str(centres)), ((group, number), np.array(centres)))
-        return self._converge(dict(distinct.values()), effort.tolerance, effort.max_passes)
+        return self._converge(dict(distinct.values()), effort.tolerance, effort.max_passes, LEAPS)
 
     def refit(self, start: KMeansModel, max_passes: int = MAX_PASSES) -> KMeansModel:
         """Move the given centres until none moves. Clusters keep their numbers; an empty one stays put."""
@@ -151,9 +183,8 @@ class Points:
 
     def measure(self, models: Sequence[KMeansModel]) -> DataFrame:
         """Per model and cluster: its centre, ``n_points``, ``inertia`` and each ``mean_<feature>``."""
-        centres = {("", number): np.array(model.centres) for number, model in enumerate(models)}
-        clusters = centres_table(self.rows.sparkSession, models)
-        totals = SideTable.counted(self._cluster_sums(centres), sum(map(len, centres.values())), 8 * len(self.axes))
+        clusters, n_clusters = centres_table(self.rows.sparkSession, models), sum(len(m.centres) for m in models)
+        totals = SideTable.counted(self._cluster_sums(models), n_clusters, 8 * len(self.axes))
         return totals.attach_to(clusters, ["model_no", "cluster_id"]).selectExpr(
             *all_quoted(clusters.columns),
             "coalesce(n_points, 0) AS n_points",
@@ -161,40 +192,43 @@ class Points:
             *(f"sums[{i}] / n_points AS {quoted(f'mean_{name}')}" for i, name in enumerate(self.features)),
         )
 
-    def _cluster_sums(self, centres: Centres) -> DataFrame:
-        """One pass: ``(group, model_no, cluster_id, n_points, inertia, sums)`` for clusters with points."""
-        models = [(group, number, values.tolist()) for (group, number), values in centres.items()]
-        if all(group == "" for group, _ in centres):
-            as_json = json.dumps([{"model_no": number, "centres": values} for _, number, values in models])
-            each_model = F.inline(constant(as_json, "array<struct<model_no: int, centres: array<array<double>>>>"))
-            beside = self.rows.select("*", each_model)
-        else:
-            widest = max(len(group.encode()) + 2 * values.nbytes for (group, _), values in centres.items())
-            table = SideTable.counted(local_table(self.rows.sparkSession, models, STARTS_SCHEMA), len(models), widest)
-            beside = table.attach_to(self.rows, ["group"], "inner", match_nulls=False)
-        most_centres = max(1, *(len(values) for values in centres.values()))
+    def _cluster_sums(self, models: Sequence[KMeansModel]) -> DataFrame:
+        """``(model_no, cluster_id, n_points, inertia, sums)`` for clusters with points."""
+        as_json = json.dumps([{"model_no": number, "centres": model.centres} for number, model in enumerate(models)])
+        each_model = F.inline(constant(as_json, "array<struct<model_no: int, centres: array<array<double>>>>"))
+        beside = self.rows.select("*", each_model)
+        most_centres = max(1, *(len(model.centres) for model in models))
         sums = ", ".join(f"sum(weight * {axis})" for axis in self.axes)
         figures = "sum(weight) AS n_points", "sum(weight * squared_distance) AS inertia", f"array({sums}) AS sums"
         assigned = with_nearest_centre(beside, self.axes, "centres", most_centres)
-        return assigned.groupBy("group", "model_no", "cluster_id").agg(*expressions(*figures))
+        return assigned.groupBy("model_no", "cluster_id").agg(*expressions(*figures))
+
+    def _steps(self, centres: Centres) -> dict[tuple[str, int], _Step]:
+        totals = cluster_totals(self.rows, self.axes, centres)
+        return {model: _Step.of(values, totals[model]) for model, values in centres.items()}
 
-    def _converge(self, start: Centres, tolerance: float, max_passes: int) -> Centres:
-        centres, moving = dict(start), start
+    def _converge(self, start: Centres, tolerance: float, max_passes: int, leaps: Sequence[float] = ()) -> Centres:
+        """The plain step always competes with the ``leaps``, so no pass does worse than Lloyd's would."""
+        centres, width = dict(start), 1 + len(leaps)
+        trials = {model: [values] for model, values in start.items()}
         for _ in range(max_passes):
-            if not moving:
+            if not trials:
                 break
-            moved = {model: values.copy() for model, values in moving.items()}
-            gain, inertia = dict.fromkeys(moving, 0.0), dict.fromkeys(moving, 0.0)
-            for cluster in self._cluster_sums(moving).collect():
-                model = (cluster.group, cluster.model_no)
-                old, mean = moving[model][cluster.cluster_id], np.array(cluster.sums) / cluster.n_points
-                inertia[model] += cluster.inertia
-                # Sums taken in another order differ in their last digits, which is not a move.
-                if not np.allclose(mean, old, rtol=1e-14, atol=0):
-                    moved[model][cluster.cluster_id] = mean
-                    gain[model] += cluster.n_points * np.square(mean - old).sum()
-            centres |= moved
-            moving = {model: values for model, values in moved.items() if gain[model] > tolerance * inertia[model]}
+            steps = self._steps(
+                {
+                    (group, number * width + place): values
+                    for (group, number), options in trials.items()
+                    for place, values in enumerate(options)
+                }
+            )
+            tried, trials = trials, {}
+            for (group, number), options in tried.items():
+                outcomes = (steps[group, number * width + place] for place in range(len(options)))
+                best = min(outcomes, key=attrgetter("inertia_after"))
+                if best.gain > tolerance * best.inertia:
+                    drift = best.means - centres[group, number]
+                    trials[group, number] = [best.means, *(best.means + leap * drift for leap in leaps)]
+                centres[group, number] = best.means
         return centres
 
 
@@ -217,10 +251,9 @@ def fit_kmeans(
 
 def elbow_curve(points: Points, models: Mapping[int, KMeansModel]) -> DataFrame:
     """``(k, n_points, inertia)`` for the model of each cluster count, from one pass."""
-    sizes = local_table(points.rows.sparkSession, enumerate(models), "model_no int, k int")
-    figures = expressions("sum(n_points) AS n_points", "sum(inertia) AS inertia")
-    totals = SideTable.counted(points.measure(list(models.values())).groupBy("model_no").agg(*figures), len(models))
-    return totals.attach_to(sizes, ["model_no"]).drop("model_no").fillna(0)
+    totals = cluster_totals(points.rows, points.axes, {("", k): np.array(model.centres) for k, model in models.items()})
+    rows = [(k, int(figures[:, 0].sum()), float(figures[:, 1].sum())) for (_, k), figures in totals.items()]
+    return local_table(points.rows.sparkSession, rows, "k int, n_points bigint, inertia double")
 
 
 def elbow_of(inertias: Mapping[int, float]) -> int:

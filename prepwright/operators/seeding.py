@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prepwright.operators.cluster_totals import rows_by_group
+
 ROUNDS = 3
 # The candidates that a round draws for each centre of each try.
 OVERSAMPLING = 2
@@ -56,11 +58,9 @@ def _with_nearest_candidate(
     batches: Iterator[pa.RecordBatch], axes: list[str], candidates: Mapping[str, np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        points, groups = np.stack([batch[axis].to_numpy() for axis in axes]), batch["group"].dictionary_encode()
-        numbers = groups.indices.to_numpy()
+        points = np.stack([batch[axis].to_numpy() for axis in axes])
         nearest, reach = np.zeros(len(batch), np.int64), np.zeros(len(batch))
-        members = np.split(numbers.argsort(), np.bincount(numbers).cumsum())
-        for group, rows in zip(groups.dictionary.to_pylist(), members):
+        for group, rows in rows_by_group(batch):
             for some in np.array_split(rows, len(rows) * len(candidates[group]) // DISTANCES_AT_ONCE + 1):
                 distances = _squared_distances(candidates[group].T.copy(), points.T[some])
                 nearest[some], reach[some] = distances.argmin(axis=1), distances.min(axis=1)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prepwright.operators import joins, kmeans
+from prepwright.operators.cluster_totals import cluster_totals
 from prepwright.operators.kmeans import (
     Effort,
     KMeansModel,
@@ -53,6 +54,34 @@ def test_the_try_with_the_lowest_inertia_on_all_points_wins(spark):
     assert min(inertias) < 0.999 * max(inertias)
 
 
+def test_a_pass_sums_each_cluster_of_each_model_in_its_own_group(spark):
+    rows = spark.range(0, 30_000, numPartitions=2).selectExpr(
+        "string(id % 3) AS group", "double(id % 11) AS x0", "double(id % 7) AS x1", "1 + id % 4 AS weight"
+    )
+    chance, table = np.random.default_rng(0), rows.toPandas()
+    sizes = {("0", 0): 1, ("1", 0): 4, ("0", 1): 4, ("1", 1): 4, ("1", 2): 9, ("absent", 0): 2}
+    # Whole-numbered centres put many points exactly between two of them.
+    centres = {model: chance.integers(0, 8, (k, 2)).astype(float) for model, k in sizes.items()}
+    totals = cluster_totals(rows, ["x0", "x1"], centres)
+    for model, k in sizes.items():
+        own = table[table["group"] == model[0]]
+        values, expected = own[["x0", "x1"]].to_numpy(), np.zeros((k, 4))
+        clusters, distances = nearest(values, centres[model])
+        np.add.at(expected, clusters, own[["weight"]].to_numpy() * np.c_[np.ones(len(own)), distances, values])
+        np.testing.assert_array_equal(totals[model], expected)
+
+
+def test_leaps_reach_as_good_a_fit_in_fewer_passes(spark, monkeypatch):
+    points = Points.of(spark.range(20_000).selectExpr("double(id) AS x"), ["x"])
+    effort, models = Effort(tries=1, tolerance=1e-5), []
+    with_leaps = jobs_started_by(spark, lambda: models.extend(points.fit([8], effort=effort)))
+    monkeypatch.setattr(kmeans, "LEAPS", ())
+    without_leaps = jobs_started_by(spark, lambda: models.extend(points.fit([8], effort=effort)))
+    leaping, plain = (nearest(np.arange(20_000.0)[:, None], np.array(model.centres))[1].sum() for model in models)
+    assert with_leaps < without_leaps
+    assert leaping <= 1.001 * plain
+
+
 def test_repeated_points_count(spark):
     table = local_table(spark, zip([0.0] * 9 + [10.0, NAN, None]), "x double")
     assert fit_kmeans(table, ["x"], 1).centres == ((1.0,),)
