@@ -73,6 +73,7 @@ class Scratch(ExitStack):
     def __init__(self, spark: SparkSession):
         super().__init__()
         self._spark = spark
+        self._folders: dict[DataFrame, Folder] = {}
 
     def __enter__(self) -> Scratch:
         self.enter_context(setting(self._spark, SHUFFLE_CLEANUP, "true"))
@@ -82,9 +83,15 @@ class Scratch(ExitStack):
         """Like ``checkpointed``, for as long as the block lasts."""
         path = new_folder(self._spark, "step")
         written = _written(df, path)
-        self.callback(Folder(self._spark, path).remove)
+        self._folders[written] = Folder(self._spark, path)
+        self.callback(self.release, written)
         return written
 
+    def release(self, table: DataFrame) -> None:
+        """Remove one of this block's tables now. Any other DataFrame is left alone."""
+        if folder := self._folders.pop(table, None):
+            folder.remove()
+
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A small table of fitted values as part of the plan; scanning it starts no Python worker."""
