@@ -61,12 +61,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each reads the Parquet files that the one before wrote."""
+    """Apply the stages to the ``documents`` table. Each reads the Parquet files that the one before wrote.
+
+    Those files go once the next stage's are complete, so at most two copies of the corpus exist at a time.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in cleaning:
-            docs = scratch.table(stage(spark, docs, sf_dir))
+            kept = scratch.table(stage(spark, docs, sf_dir))
+            scratch.release(docs)
+            docs = kept
         return checkpointed(last(spark, docs, sf_dir))
 
 
