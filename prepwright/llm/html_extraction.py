@@ -1,27 +1,33 @@
-"""Extracting the article from web pages by comparing pages of the same host.
+"""Extracting the article from web pages by comparing all pages of the same host.
 
-Pages are parsed where they are read, so only their packed trees are shuffled, without scripts or
-markup. Each host's pages are dealt into lots of a few dozen. Every lot induces its own wrapper from
-all of its pages and applies it to them, so a host of any size is spread over as many tasks as it needs.
+A first scan reduces each page to its shape and the hashes of its texts. A host's distinct shapes are
+merged into one wrapper, lot by lot and then the lots' wrappers in turn, and Spark counts the articles
+that put each text in each of its slots. So template is told from content for the host as a whole, and
+yet no task holds a whole host. A second scan brings the pages' packed trees to their verdicts.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prepwright.functions.sql_text import expressions
 from prepwright.llm.batches import Columns, map_groups, map_slices
-from prepwright.llm.frames import whole_text
+from prepwright.llm.frames import spread_join, whole_text
 from prepwright.llm.html_tree import parse
-from prepwright.llm.wrappers import main_texts
-from prepwright.operators.joins import SideTable
+from prepwright.llm.wrappers import CONSTANT_SHARE, PAGES_TO_TELL, Page, Shape, induce_wrapper, main_texts
+from prepwright.sources.scratch import Scratch, checkpointed
 
 BYTES_PER_LOT = 16 * 2**20
 HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+OUTLINES = """host string, tree_id bigint, shape string, headline bigint, in_article boolean,
+    blocks array<struct<place int, text_hash bigint, n_chars int>>"""
+MERGED = "host string, shape_id bigint, slots array<int>, wrapper_id bigint, wrapper string"
 
 
 def extract_main_text(pages: DataFrame, pages_per_lot: int = 48) -> DataFrame:
@@ -31,7 +37,7 @@ def extract_main_text(pages: DataFrame, pages_per_lot: int = 48) -> DataFrame:
     and elements marked as menus, footers, sidebars, notices, adverts or comments. A page with no other
     of its host, or with a null or hostless ``url``, is judged by its own markup alone. Null and empty
     HTML give an empty text, and broken HTML is read as a browser would. Copies of a page each get its
-    text and are no evidence of a template.
+    text and are no evidence of a template. A task aligns about ``pages_per_lot`` distinct shapes at a time.
     """
     rows = pages.select(
         F.col("page_id").cast("bigint"),
@@ -39,23 +45,111 @@ def extract_main_text(pages: DataFrame, pages_per_lot: int = 48) -> DataFrame:
         F.lower(F.regexp_extract(whole_text("url"), HOST_PATTERN, 1)).alias("host"),
         whole_text("html"),
     )
-    n_lots = f"ceil(greatest(count(*) / {pages_per_lot}, sum(octet_length(text)) / {BYTES_PER_LOT})) AS n_lots"
-    large_hosts = SideTable.of(rows.groupBy("host").agg(F.expr(n_lots)).where("n_lots > 1"))
-    trees = map_slices(rows, _packed_trees, "page_id bigint, url string, host string, tree binary")
-    beside = large_hosts.attach_to(trees, ["host"], match_nulls=False, keys_from=rows)
-    dealt = beside.selectExpr("* EXCEPT (n_lots)", "pmod(xxhash64(page_id, url, tree), coalesce(n_lots, 1)) AS lot")
-    return map_groups(dealt, ["host", "lot"], _extract_lot, "page_id bigint, url string, text string")
+    with Scratch(pages.sparkSession) as scratch:
+        hosted = rows.where("host != ''").select("host", "text")
+        outlines = scratch.table(map_slices(hosted, _outlines, OUTLINES).dropDuplicates(["tree_id"]))
+        outlines = outlines.withColumn("shape_id", F.xxhash64("host", "shape"))
+        slots = _host_slots(outlines.select("host", "shape_id", "shape"), pages_per_lot, scratch)
+        verdicts = checkpointed(_verdicts(scratch.table(_placed_blocks(outlines, slots)), scratch))
+    trees = map_slices(rows, _packed_trees, "page_id bigint, url string, tree_id bigint, text binary")
+    # Verdicts are far larger in memory than in their files, by whose size Spark would choose to broadcast them.
+    judged = spread_join(trees, verdicts.hint("merge"), ["tree_id"], "left")
+    return map_slices(judged, _articles, "page_id bigint, url string, text string")
+
+
+def _host_slots(shapes: DataFrame, per_lot: int, scratch: Scratch) -> DataFrame:
+    """``(shape_id, slots)``: for each node of each shape, its slot in the one wrapper of the host."""
+    shapes = shapes.distinct()
+    wanted = f"greatest(count(*) / {per_lot}, sum(octet_length(shape)) / {BYTES_PER_LOT})"
+    sizes = shapes.groupBy("host").agg(F.expr(f"ceil(least({wanted}, count(*) / 2)) AS n_lots"))
+    dealt = spread_join(shapes, sizes, ["host"]).selectExpr("*", "pmod(shape_id, n_lots) AS lot")
+    merged = scratch.table(map_groups(dealt, ["host", "lot"], _merge_lot, MERGED))
+    partial = merged.where("wrapper IS NOT NULL").selectExpr("host", "wrapper_id AS shape_id", "wrapper AS shape")
+    if partial.isEmpty():
+        return merged.select("shape_id", "slots")
+    above = _host_slots(partial, per_lot, scratch).toDF("wrapper_id", "above")
+    slots = "IF(above IS NULL, slots, transform(slots, slot -> above[slot])) AS slots"
+    return spread_join(merged, above, ["wrapper_id"], "left").selectExpr("shape_id", slots)
+
+
+def _placed_blocks(outlines: DataFrame, slots: DataFrame) -> DataFrame:
+    """A row per block of each distinct page, with its slot and its article as ``main_texts`` names it."""
+    headlines = outlines.groupBy("host", "headline").agg(F.count("*").alias("n"))
+    site_names = headlines.groupBy("host").agg(F.expr("IF(2 * max(n) > sum(n), max_by(headline, n), NULL) AS name"))
+    is_named = "headline IS NOT NULL AND (in_article OR headline IS DISTINCT FROM name)"
+    article = f"IF({is_named}, headline, xxhash64(blocks.text_hash)) AS article"
+    placed = spread_join(spread_join(outlines, site_names, ["host"]), slots, ["shape_id"])
+    in_slots = "transform(blocks, block -> struct(block, xxhash64(host, slots[block.place]) AS slot))"
+    blocks = placed.selectExpr("host", "tree_id", article, f"{in_slots} AS blocks")
+    numbered = blocks.selectExpr("* EXCEPT (blocks)", "posexplode(blocks) AS (number, it)")
+    text_id = "xxhash64(it.slot, it.block.text_hash) AS text_id"
+    return numbered.selectExpr("tree_id", "article", "number", "it.slot", "it.block.n_chars", text_id)
+
+
+def _verdicts(blocks: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(tree_id, verdicts)``: the rule of ``wrappers.settle``, applied to the votes of all the host's articles."""
+    texts = scratch.table(blocks.groupBy("slot", "text_id", "n_chars").agg(F.count_distinct("article").alias("n")))
+    by_count = texts.groupBy("slot", "n").agg(*expressions("sum(n) AS votes", "sum(n * n_chars) AS chars"))
+    tallies = by_count.groupBy("slot").agg(
+        F.min("n").alias("rarest"),
+        F.expr(f"sum(IF(n > {PAGES_TO_TELL}, votes, 0)) >= {CONSTANT_SHARE}D * sum(votes) AS takes_turns"),
+        F.collect_list(F.struct("n", "chars")).alias("counts"),
+    )
+    sizes = blocks.groupBy("slot").agg(F.count_distinct("article").alias("n_pages"))
+    constant = f"greatest(IF(rarest = n_pages, 2, {PAGES_TO_TELL}), {CONSTANT_SHARE}D * n_pages)"
+    rules = tallies.join(sizes, "slot").selectExpr("*", f"IF(takes_turns, {PAGES_TO_TELL}, {constant}) AS usual")
+    varying = "aggregate(counts, 0L, (total, it) -> total + IF(it.n < usual, it.chars, 0))"
+    slots = scratch.table(rules.selectExpr("slot", "usual", f"{varying} / n_pages AS content_per_page"))
+    template = spread_join(texts.where("n > 1"), slots, ["slot"]).where("n >= usual")
+    marks = template.selectExpr("text_id", "true AS is_template").distinct()
+    judged = spread_join(spread_join(blocks, slots, ["slot"]), marks, ["text_id"], "left")
+    verdict = "struct(number, slot, is_template IS NOT NULL AS is_template, content_per_page)"
+    return judged.groupBy("tree_id").agg(F.expr(f"sort_array(collect_list({verdict})) AS verdicts"))
+
+
+def _hash(*parts: str) -> int:
+    return int.from_bytes(blake2b("\n".join(parts).encode(), digest_size=8).digest(), signed=True)
+
+
+def _as_json(tree: list | tuple) -> str:
+    return json.dumps(tree, ensure_ascii=False)
+
+
+def _as_shape(parts: list) -> Shape:
+    return tuple(_as_shape(part) if isinstance(part, list) else part for part in parts)
+
+
+def _outlines(pages: pa.RecordBatch) -> Columns:
+    rows = []
+    for host, source in zip(pages["host"].to_pylist(), pages["text"].to_pylist()):
+        tree = parse(source)
+        page = Page(tree)
+        headline = _hash(_as_json(page.headlines)) if page.headlines else None
+        blocks = [(block.place, _hash(block.text), block.n_chars) for block in page.blocks]
+        rows.append((host, _hash(host, _as_json(tree)), _as_json(page.shape), headline, page.heads_article, blocks))
+    return list(zip(*rows))
+
+
+def _merge_lot(lot: pa.RecordBatch) -> Columns:
+    """Where the host has other lots, the first row carries this one's wrapper on, to be merged with theirs."""
+    shapes = [_as_shape(json.loads(shape)) for shape in lot["shape"].to_pylist()]
+    wrapper, slots = induce_wrapper(shapes)
+    partial = _as_json(wrapper) if lot["n_lots"][0].as_py() > 1 else None
+    wrapper_ids = [partial and _hash(lot["host"][0].as_py(), partial)] * len(shapes)
+    wrappers = [partial] + [None] * (len(shapes) - 1)
+    return lot["host"], lot["shape_id"], [slots[shape] for shape in shapes], wrapper_ids, wrappers
 
 
 def _packed_trees(pages: pa.RecordBatch) -> Columns:
-    trees = (json.dumps(parse(source), ensure_ascii=False) for source in pages["text"].to_pylist())
-    return pages["page_id"], pages["url"], pages["host"], [zlib.compress(tree.encode(), 1) for tree in trees]
+    trees = [_as_json(parse(source)) for source in pages["text"].to_pylist()]
+    ids = list(map(_hash, pages["host"].to_pylist(), trees))
+    return pages["page_id"], pages["url"], ids, [zlib.compress(tree.encode(), 1) for tree in trees]
 
 
-def _extract_lot(pages: pa.RecordBatch) -> Columns:
-    packed = pages["tree"].to_pylist()
-    distinct = sorted(set(packed))
-    trees = [json.loads(zlib.decompress(tree)) for tree in distinct]
-    sites = [trees] if pages["host"][0].as_py() else [[tree] for tree in trees]
-    texts = dict(zip(distinct, (text for site in sites for text in main_texts(site))))
-    return pages["page_id"], pages["url"], [texts[tree] for tree in packed]
+def _articles(pages: pa.RecordBatch) -> Columns:
+    texts = []
+    for packed, blocks in zip(pages["text"].to_pylist(), pages["verdicts"].to_pylist()):
+        tree = json.loads(zlib.decompress(packed))
+        verdicts = [(block["slot"], block["is_template"], block["content_per_page"]) for block in blocks or ()]
+        texts.append(Page(tree).article(verdicts) if verdicts else main_texts([tree])[0])
+    return pages["page_id"], pages["url"], texts

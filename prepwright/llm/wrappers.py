@@ -8,8 +8,8 @@ template. Slots whose text varies are content, and the article is where that con
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Container, Hashable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Container, Hashable, Iterable, Iterator, Sequence
+from itertools import count, groupby
 from operator import attrgetter
 
 from prepwright.llm.html_tree import CHILDREN, HEADINGS, IS_FURNITURE, LINK_MARK, NAME, TAG, Tree
@@ -29,18 +29,22 @@ TEXT = "#text"
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 PROSE = HEADINGS | frozenset("blockquote dd dt li p pre table".split())
 
-Label = tuple[str, str]
+# A shape is a tree without its texts and with one part for each run: (tag, name, part, ...).
+Shape = tuple
+LABEL, PARTS = slice(2), slice(2, None)
+# What the site says of a block: its slot, whether it is template, and the slot's varying text per page.
+Verdict = tuple[int, bool, float]
 
 
 class Node:
     """An element of a page, or the text of a block. Neighbours of one shape, such as paragraphs, form a run."""
 
     def __init__(self, tree: Tree | str):
-        self.slot: Slot | None = None
+        self.place, self.slot, self.is_template, self.content_per_page = 0, 0, False, 0.0
         if isinstance(tree, str):
             self.label, self.text, self.is_link = (TEXT, ""), tree.lstrip(LINK_MARK), tree.startswith(LINK_MARK)
             self.children, self.is_furniture, self.has_headline = [], False, False
-            self.n_chars, self.shape = len(self.text), 0
+            self.n_chars, self.shape = len(self.text), self.label
             return
         self.label, self.text, self.is_furniture = (tree[TAG], tree[NAME]), "", tree[IS_FURNITURE]
         self.children = [child for child in map(Node, tree[CHILDREN]) if child.n_chars]
@@ -73,85 +77,126 @@ class Node:
                 kept.append(child)
         self.children = kept
         self.has_headline = self.has_headline and (self.tag == "h1" or any(child.has_headline for child in kept))
-        self.shape = hash((self.label, *(run[0].shape for run in self.runs())))
+        self.shape = (*self.label, *(run[0].shape for run in self.runs()))
+
+
+class Page:
+    """A page without its furniture. Each block knows its ``place`` among the nodes of the page's shape."""
+
+    def __init__(self, tree: Tree):
+        self.root = Node(tree)
+        self.root.strip_furniture(self.root.n_chars, len(list(_headlines(self.root))) == 1)
+        self.shape, self.blocks = self.root.shape, list(self.root.blocks())
+        self.headlines = tuple(_headlines(self.root))
+        self.heads_article = any(in_article for _, in_article in self.headlines)
+        _place([self.root], count())
+
+    def article(self, verdicts: Iterable[Verdict]) -> str:
+        """The article, a line per block, given a verdict for each of the page's blocks."""
+        for block, verdict in zip(self.blocks, verdicts, strict=True):
+            block.slot, block.is_template, block.content_per_page = verdict
+        return "\n".join(_article_blocks(self.root))
 
 
 class Slot:
-    """A node of the wrapper, with the texts that the pages put there."""
+    """A node of the wrapper."""
 
-    def __init__(self, label: Label):
-        self.label = label
+    def __init__(self, label: Shape):
+        self.shape = label
         self.children: list[Slot] = []
-        self.pages_with: Counter[str] = Counter()
-        self.n_pages = 0
-        self.template: set[str] = set()
-        self.content_per_page = 0.0
-
-    def absorb(self, run: list[Node], pairs: list[tuple[int, int, list]]) -> None:
-        """Take a run of nodes as this slot's, following their alignment and adding slots for the rest."""
-        for node in run:
-            node.slot = self
-        partners = {run_number: (self.children[place], below) for place, run_number, below in pairs}
-        merged, unplaced = [], iter(self.children)
-        for number, runs in enumerate(zip(*(node.runs() for node in run))):
-            slot, below = partners.get(number) or (Slot(runs[0][0].label), [])
+
+    def absorb(self, shape: Shape) -> list[Slot]:
+        """Align a shape with this slot, adding slots for what finds no partner. Returns the slot of each node."""
+        partners = {number: self.children[place] for place, number in tree_match(self.shape, shape)[1]}
+        taken, merged, unplaced = [self], [], iter(self.children)
+        for number, part in enumerate(shape[PARTS]):
+            slot = partners.get(number) or Slot(part[LABEL])
             if number in partners:
                 merged += iter(unplaced.__next__, slot)
             merged.append(slot)
-            slot.absorb([node for part in runs for node in part], below)
+            taken += slot.absorb(part)
         self.children = [*merged, *unplaced]
+        self.shape = (*self.shape[LABEL], *(child.shape for child in self.children))
+        return taken
 
-    def settle(self) -> None:
-        """Tell template from content, once all pages are absorbed. A few texts that take turns are template too."""
-        is_fixed = min(self.pages_with.values()) == self.n_pages
-        usual = max(2 if is_fixed else PAGES_TO_TELL, CONSTANT_SHARE * self.n_pages)
-        if sum(n for n in self.pages_with.values() if n > PAGES_TO_TELL) >= CONSTANT_SHARE * self.pages_with.total():
-            usual = PAGES_TO_TELL
-        self.template = {text for text, n_pages in self.pages_with.items() if n_pages >= usual}
-        varying = sum(len(text) * n_pages for text, n_pages in self.pages_with.items() if n_pages < usual)
-        self.content_per_page = varying / self.n_pages
+    def walk(self) -> Iterator[Slot]:
+        yield self
+        for child in self.children:
+            yield from child.walk()
 
 
-def tree_match(slot: Slot, node: Node) -> tuple[int, list[tuple[int, int, list]]]:
+def tree_match(slot: Shape, node: Shape) -> tuple[int, list[tuple[int, int]]]:
     """The largest matching of two trees that keeps ancestry and order, given that their roots match.
 
-    Returns its size and, for each matched child, the slot's place, the run's place and their own pairs.
+    Returns its size and, for each matched child, the slot's place and the run's place.
     """
-    children = [run[0] for run in node.runs()]
+    slots, runs = slot[PARTS], node[PARTS]
     size, pairs = 1, []
-    for start in range(0, min(len(slot.children), len(children)), SIBLINGS_AT_ONCE):
-        stretch = children[start : start + SIBLINGS_AT_ONCE]
+    for start in range(0, min(len(slots), len(runs)), SIBLINGS_AT_ONCE):
+        stretch = runs[start : start + SIBLINGS_AT_ONCE]
         best = [(0, [])] * (len(stretch) + 1)
-        for place, candidate in enumerate(slot.children[start : start + SIBLINGS_AT_ONCE], start):
+        for place, candidate in enumerate(slots[start : start + SIBLINGS_AT_ONCE], start):
             diagonal = best[0]
             for column, child in enumerate(stretch, 1):
                 choice = best[column] if best[column][0] >= best[column - 1][0] else best[column - 1]
-                if candidate.label == child.label:
-                    gain, below = tree_match(candidate, child) if child.children else (1, [])
+                if candidate[LABEL] == child[LABEL]:
+                    gain = tree_match(candidate, child)[0]
                     if diagonal[0] + gain > choice[0]:
-                        choice = diagonal[0] + gain, [*diagonal[1], (place, start + column - 1, below)]
+                        choice = diagonal[0] + gain, [*diagonal[1], (place, start + column - 1)]
                 diagonal, best[column] = best[column], choice
         size, pairs = size + best[-1][0], pairs + best[-1][1]
     return size, pairs
 
 
+def induce_wrapper(shapes: Iterable[Shape]) -> tuple[Shape, dict[Shape, list[int]]]:
+    """Merge the shapes of pages, or of other wrappers, into one wrapper.
+
+    Returns its shape and, for each given shape, the slot of every node. Both are counted in document order.
+    """
+    wrapper = Slot(("body", ""))
+    taken = {shape: wrapper.absorb(shape) for shape in sorted(set(shapes), key=repr)}
+    numbers = {slot: number for number, slot in enumerate(wrapper.walk())}
+    return wrapper.shape, {shape: [numbers[slot] for slot in slots] for shape, slots in taken.items()}
+
+
+def settle(votes: Sequence[set[str]]) -> tuple[set[str], float]:
+    """A slot's template and its content per page, from each article's texts. A few that take turns are template too."""
+    pages_with = Counter(text for texts in votes for text in texts)
+    is_fixed = min(pages_with.values()) == len(votes)
+    usual = max(2 if is_fixed else PAGES_TO_TELL, CONSTANT_SHARE * len(votes))
+    if sum(n for n in pages_with.values() if n > PAGES_TO_TELL) >= CONSTANT_SHARE * pages_with.total():
+        usual = PAGES_TO_TELL
+    varying = sum(len(text) * n_pages for text, n_pages in pages_with.items() if n_pages < usual)
+    return {text for text, n_pages in pages_with.items() if n_pages >= usual}, varying / len(votes)
+
+
 def main_texts(trees: Sequence[Tree]) -> list[str]:
     """Induce a wrapper from the pages and return each one's article, a line per block."""
-    pages, wrapper = [Node(tree) for tree in trees], Slot(("body", ""))
-    for page in pages:
-        page.strip_furniture(page.n_chars, len(list(_headlines(page))) == 1)
-        wrapper.absorb([page], tree_match(wrapper, page)[1])
+    pages = list(map(Page, trees))
+    _, slots = induce_wrapper(page.shape for page in pages)
     # Copies of one article must not make it look like template, so each article votes once in a slot.
-    votes: dict[tuple[int, Slot], set[str]] = {}
+    votes: dict[int, dict[int, set[str]]] = {}
     for page, article in zip(pages, map(hash, _article_names(pages))):
-        for block in page.blocks():
-            votes.setdefault((article, block.slot), set()).add(block.text)
-    for (_, slot), texts in votes.items():
-        slot.n_pages += 1
-        slot.pages_with.update(texts)
-    for slot in {slot for _, slot in votes}:
-        slot.settle()
-    return ["\n".join(_article_blocks(page)) for page in pages]
+        for block in page.blocks:
+            block.slot = slots[page.shape][block.place]
+            votes.setdefault(block.slot, {}).setdefault(article, set()).add(block.text)
+    template, content = {}, {}
+    for slot, articles in votes.items():
+        template[slot], content[slot] = settle(list(articles.values()))
+
+    def verdict(block: Node) -> Verdict:
+        return block.slot, block.text in template[block.slot], content[block.slot]
+
+    return [page.article(map(verdict, page.blocks)) for page in pages]
+
+
+def _place(run: list[Node], places: Iterator[int]) -> None:
+    place = next(places)
+    for node in run:
+        node.place = place
+    if run[0].children:
+        for runs in zip(*(node.runs() for node in run)):
+            _place([node for part in runs for node in part], places)
 
 
 def _headlines(node: Node, in_article: bool = False) -> Iterator[tuple[str, bool]]:
@@ -162,22 +207,21 @@ def _headlines(node: Node, in_article: bool = False) -> Iterator[tuple[str, bool
             yield from _headlines(child, in_article or child.tag == "article")
 
 
-def _article_names(pages: Sequence[Node]) -> list[Hashable]:
+def _article_names(pages: Sequence[Page]) -> list[Hashable]:
     """Pages with one headline are copies, unless it stands outside the article on most pages, as a site's name does."""
-    headlines = [tuple(_headlines(page)) for page in pages]
-    n_pages = Counter(headlines)
-    names = {h for h in n_pages if h and (2 * n_pages[h] <= len(pages) or any(in_article for _, in_article in h))}
-    return [h if h in names else tuple(block.text for block in page.blocks()) for page, h in zip(pages, headlines)]
+    n_pages = Counter(page.headlines for page in pages)
+    names = {p.headlines for p in pages if p.headlines and (2 * n_pages[p.headlines] <= len(pages) or p.heads_article)}
+    return [p.headlines if p.headlines in names else tuple(block.text for block in p.blocks) for p in pages]
 
 
 def _is_content(block: Node) -> bool:
-    return not block.is_link and block.text not in block.slot.template
+    return not block.is_link and not block.is_template
 
 
 def _content(node: Node) -> float:
     """How much varying text this part of the page has on the site's average page."""
     blocks = [node] if node.text else node.blocks()
-    return sum(slot.content_per_page for slot in {block.slot: None for block in blocks if _is_content(block)})
+    return sum({block.slot: block.content_per_page for block in blocks if _is_content(block)}.values())
 
 
 def _holds(node: Node, tags: Container[str]) -> bool:
@@ -187,8 +231,8 @@ def _holds(node: Node, tags: Container[str]) -> bool:
 
 def _running_text(nodes: Sequence[Node]) -> float:
     """The content of the paragraphs among these siblings, or 0 if it is too little for them to be the article."""
-    slots = {block.slot: None for node in nodes if node.tag == "p" for block in node.blocks() if _is_content(block)}
-    content = sum(slot.content_per_page for slot in slots)
+    blocks = (block for node in nodes if node.tag == "p" for block in node.blocks())
+    content = sum({block.slot: block.content_per_page for block in blocks if _is_content(block)}.values())
     boxed = sum(_content(node) for node in nodes if node.tag in CONTAINERS) if content else 0
     return content if content >= HEADLINED_SHARE * (content + boxed) else 0
 
@@ -198,7 +242,7 @@ def _is_insert(node: Node, running_text: float) -> bool:
     if not running_text or node.tag not in ("div", "section") or node.has_headline:
         return False
     first = next(node.blocks())
-    return first.text in first.slot.template or _content(node) < running_text and not _holds(node, PROSE)
+    return first.is_template or _content(node) < running_text and not _holds(node, PROSE)
 
 
 def _article_parts(node: Node) -> list[Node]:
@@ -238,4 +282,4 @@ def _article_blocks(page: Node) -> list[str]:
             elif node.tag in (*HEADINGS, "p", "li") or not (node.is_link or _is_insert(node, running_text)):
                 yield from prose(node.children)
 
-    return [block.text for block in prose(_article_parts(page)) if block.text not in block.slot.template]
+    return [block.text for block in prose(_article_parts(page)) if not block.is_template]

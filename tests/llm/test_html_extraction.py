@@ -148,6 +148,44 @@ def test_hosts_of_any_size_and_odd_rows(spark):
     assert extract_main_text(documents(spark, [], SCHEMA)).isEmpty()
 
 
+def on_one_host(spark, pages, **options):
+    rows = [(n, f"https://one.example/{n}", page) for n, page in enumerate(pages)]
+    return [row.text for row in sorted(extract_main_text(documents(spark, rows, SCHEMA), **options).collect())]
+
+
+def test_a_rare_layout_on_a_large_host_loses_its_template(spark):
+    pages, articles = zip(*site("semantic", 600), *site("unmarked", 4, seed=1))
+    assert on_one_host(spark, pages) == list(articles)
+
+
+def test_many_copies_do_not_hide_the_template_of_other_pages(spark):
+    copied, *others = site("unmarked", 12)
+    pages, articles = zip(*[copied] * 1_000, *others)
+    assert on_one_host(spark, pages) == list(articles)
+
+
+def test_the_wrappers_of_all_lots_become_one(spark):
+    pages, articles = zip(*site("unmarked", 9))
+    box = '<body><div class="box-{}"><a href="/">home</a></div>'
+    of_nine_shapes = [page.replace("<body>", box.format(name)) for page, name in zip(pages, "abcdefghi")]
+    assert on_one_host(spark, of_nine_shapes, pages_per_lot=2) == list(articles)
+
+
+def test_spark_judges_hosts_as_one_process_would(spark):
+    chance = random.Random(2)
+    pieces = [*PIECES, "<h1>Site</h1>", *(f"<p>line {n}</p>" for n in range(9))]
+    rows, expected = [], {}
+    for host in range(80):
+        frame = "".join(chance.choices(pieces, k=4)) + "<h1>Site</h1>" * (host % 2)
+        pages = [frame + "".join(chance.choices(pieces, k=8)) for _ in range(chance.choice((1, 2, 3, 10, 40)))]
+        trees = {repr(tree): tree for tree in map(parse, pages)}
+        texts = dict(zip(trees, main_texts(list(trees.values()))))
+        for page in pages:
+            expected[len(rows)] = texts[repr(parse(page))]
+            rows.append((len(rows), f"https://{host}.example/", page))
+    assert {row.page_id: row.text for row in extract_main_text(documents(spark, rows, SCHEMA)).collect()} == expected
+
+
 def test_the_job_returns_the_sample_articles(spark, larger_sample):
     expected = Counter()
     for page in pq.read_table(f"{larger_sample}/pages.parquet").to_pylist():
