@@ -26,7 +26,7 @@ from prepwright.sources.scratch import Scratch, checkpointed
 BYTES_PER_LOT = 16 * 2**20
 HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 OUTLINES = """host string, tree_id bigint, shape string, headline bigint, in_article boolean,
-    blocks array<struct<place int, text_hash bigint, n_chars int>>"""
+    blocks array<struct<place int, text_hash bigint, n_chars int, paragraph_path string>>"""
 MERGED = "host string, shape_id bigint, slots array<int>, wrapper_id bigint, wrapper string"
 
 
@@ -82,7 +82,8 @@ def _placed_blocks(outlines: DataFrame, slots: DataFrame) -> DataFrame:
     in_slots = "transform(blocks, block -> struct(block, xxhash64(host, slots[block.place]) AS slot))"
     blocks = placed.selectExpr("host", "tree_id", article, f"{in_slots} AS blocks")
     numbered = blocks.selectExpr("* EXCEPT (blocks)", "posexplode(blocks) AS (number, it)")
-    text_id = "xxhash64(it.slot, it.block.text_hash) AS text_id"
+    scope = "IF(it.block.paragraph_path = '', it.slot, xxhash64(host, it.block.paragraph_path))"
+    text_id = f"xxhash64({scope}, it.block.text_hash) AS text_id"
     return numbered.selectExpr("tree_id", "article", "number", "it.slot", "it.block.n_chars", text_id)
 
 
@@ -125,7 +126,7 @@ def _outlines(pages: pa.RecordBatch) -> Columns:
         tree = parse(source)
         page = Page(tree)
         headline = _hash(_as_json(page.headlines)) if page.headlines else None
-        blocks = [(block.place, _hash(block.text), block.n_chars) for block in page.blocks]
+        blocks = [(block.place, _hash(block.text), block.n_chars, block.paragraph_path) for block in page.blocks]
         rows.append((host, _hash(host, _as_json(tree)), _as_json(page.shape), headline, page.heads_article, blocks))
     return list(zip(*rows))
 

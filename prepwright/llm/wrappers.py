@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Container, Hashable, Iterable, Iterator, Sequence
-from itertools import count, groupby
-from operator import attrgetter
+from itertools import count, groupby, takewhile
+from operator import attrgetter, eq
+
+import numpy as np
 
 from prepwright.llm.html_tree import CHILDREN, HEADINGS, IS_FURNITURE, LINK_MARK, NAME, TAG, Tree
 
@@ -22,8 +24,6 @@ PAGES_TO_TELL = 3
 DOMINANT_SHARE = 0.6
 # The element with the headline holds the article if it has this share, even beside longer reader comments.
 HEADLINED_SHARE = 0.2
-# Longer lists of siblings are aligned stretch by stretch, which keeps matching linear in a page's width.
-SIBLINGS_AT_ONCE = 64
 
 TEXT = "#text"
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
@@ -40,7 +40,8 @@ class Node:
     """An element of a page, or the text of a block. Neighbours of one shape, such as paragraphs, form a run."""
 
     def __init__(self, tree: Tree | str):
-        self.place, self.slot, self.is_template, self.content_per_page = 0, 0, False, 0.0
+        self.place, self.paragraph_path = 0, ""
+        self.slot, self.is_template, self.content_per_page = 0, False, 0.0
         if isinstance(tree, str):
             self.label, self.text, self.is_link = (TEXT, ""), tree.lstrip(LINK_MARK), tree.startswith(LINK_MARK)
             self.children, self.is_furniture, self.has_headline = [], False, False
@@ -81,7 +82,11 @@ class Node:
 
 
 class Page:
-    """A page without its furniture. Each block knows its ``place`` among the nodes of the page's shape."""
+    """A page without its furniture. Each block knows its ``place`` among the nodes of the page's shape.
+
+    Subheadings cut a run of paragraphs into pieces, of which only one can meet a shorter page's run. So a
+    paragraph that is template in one slot is template in all slots with the same ``paragraph_path`` of labels.
+    """
 
     def __init__(self, tree: Tree):
         self.root = Node(tree)
@@ -131,21 +136,51 @@ def tree_match(slot: Shape, node: Shape) -> tuple[int, list[tuple[int, int]]]:
     Returns its size and, for each matched child, the slot's place and the run's place.
     """
     slots, runs = slot[PARTS], node[PARTS]
-    size, pairs = 1, []
-    for start in range(0, min(len(slots), len(runs)), SIBLINGS_AT_ONCE):
-        stretch = runs[start : start + SIBLINGS_AT_ONCE]
-        best = [(0, [])] * (len(stretch) + 1)
-        for place, candidate in enumerate(slots[start : start + SIBLINGS_AT_ONCE], start):
-            diagonal = best[0]
-            for column, child in enumerate(stretch, 1):
-                choice = best[column] if best[column][0] >= best[column - 1][0] else best[column - 1]
-                if candidate[LABEL] == child[LABEL]:
-                    gain = tree_match(candidate, child)[0]
-                    if diagonal[0] + gain > choice[0]:
-                        choice = diagonal[0] + gain, [*diagonal[1], (place, start + column - 1)]
-                diagonal, best[column] = best[column], choice
-        size, pairs = size + best[-1][0], pairs + best[-1][1]
-    return size, pairs
+    if not slots or not runs:
+        return 1, []
+    # No partner gains more than an equal one, so pairing equal heads and tails first loses nothing.
+    n_head = _n_equal(slots, runs)
+    n_tail = _n_equal(slots[n_head:][::-1], runs[n_head:][::-1])
+    heads = [(at, at) for at in range(n_head)]
+    tails = [(len(slots) + at, len(runs) + at) for at in range(-n_tail, 0)]
+    size, middle = _align(slots[n_head : len(slots) - n_tail], runs[n_head : len(runs) - n_tail])
+    size += 1 + sum(_n_nodes(runs[at]) for _, at in heads + tails)
+    return size, [*heads, *((n_head + place, n_head + at) for place, at in middle), *tails]
+
+
+def _n_equal(slots: Sequence[Shape], runs: Sequence[Shape]) -> int:
+    return sum(takewhile(bool, map(eq, slots, runs)))
+
+
+def _n_nodes(shape: Shape) -> int:
+    return 1 + sum(map(_n_nodes, shape[PARTS]))
+
+
+def _align(slots: Sequence[Shape], runs: Sequence[Shape]) -> tuple[int, list[tuple[int, int]]]:
+    """The best pairing of two whole lists of siblings. The way back through the table takes two bits a cell."""
+    if not slots or not runs:
+        return 0, []
+    kinds: dict[Shape, int] = {}
+    columns = np.array([kinds.setdefault(run, len(kinds)) for run in runs])
+
+    def gains(slot: Shape) -> np.ndarray:
+        return np.array([tree_match(slot, kind)[0] if slot[LABEL] == kind[LABEL] else 0 for kind in kinds], np.int32)
+
+    repeated = {slot: gains(slot) for slot, n in Counter(slots).items() if n > 1}
+    best, steps = np.zeros(len(runs) + 1, np.int32), []
+    for slot in slots:
+        paired = best[:-1] + (repeated[slot] if slot in repeated else gains(slot))[columns]
+        row = np.maximum.accumulate(np.maximum(best[1:], paired))
+        needs_slot = row > best[1:]
+        best[1:] = row
+        steps.append(np.packbits([needs_slot, row > best[:-1]], axis=1))
+    pairs, end = [], len(runs)
+    for place in reversed(range(len(slots))):
+        needs_slot, needs_run = np.unpackbits(steps[place], axis=1)
+        if end and needs_slot[end - 1]:
+            end = int(np.flatnonzero(needs_run[:end])[-1])
+            pairs.append((place, end))
+    return int(best[-1]), pairs[::-1]
 
 
 def induce_wrapper(shapes: Iterable[Shape]) -> tuple[Shape, dict[Shape, list[int]]]:
@@ -184,19 +219,25 @@ def main_texts(trees: Sequence[Tree]) -> list[str]:
     for slot, articles in votes.items():
         template[slot], content[slot] = settle(list(articles.values()))
 
+    def key(block: Node) -> Hashable:
+        return block.paragraph_path or block.slot, block.text
+
+    constant = {key(block) for page in pages for block in page.blocks if block.text in template[block.slot]}
+
     def verdict(block: Node) -> Verdict:
-        return block.slot, block.text in template[block.slot], content[block.slot]
+        return block.slot, key(block) in constant, content[block.slot]
 
     return [page.article(map(verdict, page.blocks)) for page in pages]
 
 
-def _place(run: list[Node], places: Iterator[int]) -> None:
+def _place(run: list[Node], places: Iterator[int], path: str = "", in_paragraph: bool = False) -> None:
     place = next(places)
     for node in run:
-        node.place = place
+        node.place, node.paragraph_path = place, path if in_paragraph else ""
     if run[0].children:
+        path += "/" + ".".join(run[0].label)
         for runs in zip(*(node.runs() for node in run)):
-            _place([node for part in runs for node in part], places)
+            _place([node for part in runs for node in part], places, path, run[0].tag == "p")
 
 
 def _headlines(node: Node, in_article: bool = False) -> Iterator[tuple[str, bool]]:

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from prepwright.llm import jobs
 from prepwright.llm.html_extraction import extract_main_text
 from prepwright.llm.html_tree import parse
-from prepwright.llm.wrappers import main_texts
+from prepwright.llm.wrappers import main_texts, tree_match
 from tests.llm.corpora import bag, documents, prose
 
 SCHEMA = "page_id bigint, url string, html string"
@@ -95,6 +95,40 @@ def test_a_shared_paragraph_is_template_only_from_three_pages_on():
     assert in_two.rsplit("\n", 1)[0] == in_three == articles[0]
 
 
+@pytest.mark.parametrize("n_sections", [40, 1_000])
+@pytest.mark.parametrize("layout", ["inserts", "unmarked"])
+def test_a_long_page_among_short_ones_loses_the_same_template(layout, n_sections):
+    pages, articles = map(list, zip(*site(layout, 5)))
+    pages = [page.replace("</h1>", "</h1><p>The same opening on every page.</p>") for page in pages]
+    sections = [(f"Part {n}", f"The text of part {n}.") for n in range(n_sections)]
+    start, last = articles[0].rsplit("\n", 1)
+    markup = "".join(f"<h2>{heading}</h2><p>{text}</p>" for heading, text in sections)
+    pages[0] = pages[0].replace(f"<p>{last}</p>", f"{markup}<p>{last}</p>")
+    articles[0] = "\n".join([start, *map("\n".join, sections), last])
+    assert main_texts(list(map(parse, pages))) == articles
+
+
+def test_wide_trees_get_their_largest_matching():
+    chance = random.Random(3)
+
+    def shape(tag, width):
+        return (tag, "", *(shape(chance.choice("abc"), chance.randrange(min(width, 3))) for _ in range(width)))
+
+    def largest(left, right):
+        best = [0] * (len(right) - 1)
+        for slot in left[2:]:
+            above = best.copy()
+            for at, run in enumerate(right[2:]):
+                best[at + 1] = max(best[at], above[at + 1], above[at] + largest(slot, run))
+        return 1 + best[-1] if left[0] == right[0] else 0
+
+    for _ in range(40):
+        left, right = (shape("body", chance.choice((1, 4, 70, 140))) for _ in range(2))
+        size, pairs = tree_match(left, right)
+        assert size == largest(left, right) == 1 + sum(largest(left[2 + i], right[2 + j]) for i, j in pairs)
+        assert all(list(side) == sorted(set(side)) for side in zip(*pairs))
+
+
 def test_a_page_with_nothing_but_the_template_has_no_text():
     pages, articles = zip(*site("misleading name", 4))
     hollow = re.sub("<h1>.*</p>", "", pages[0])
