@@ -5,6 +5,9 @@ Ensemble (Zhu et al., 2016), sizes are therefore partitioned: items are classed
 two, and for each class a document is sketched in overlapping windows of twice that length. An item
 then makes up at least a quarter of some window that contains it, whatever the document's length.
 A shared minimum makes a candidate, and the whole document's shingles decide.
+
+An item that repeats itself can have too few distinct shingles for that quarter, and a very short one
+needs shingles of its own length. Both kinds are looked up shingle by shingle, which misses none.
 """
 
 from __future__ import annotations
@@ -35,8 +38,8 @@ def find_benchmark_items(
     """``(key, item_id, containment)`` where a document holds at least ``threshold`` of an item's shingles.
 
     ``benchmark`` has ``item_id`` and ``text``; ``key.doc_id`` names the document. Shingles are runs of
-    ``width`` words, ignoring case and punctuation. A text with fewer words is a single shingle, so
-    such an item matches only a document that says nothing else. Null and empty texts match nothing,
+    ``width`` words, ignoring case and punctuation. An item with fewer words is a single shingle
+    of its own length, and matches wherever those words stand in a row. Null and empty texts match nothing,
     and repeated rows repeat their matches. No match is false. With the defaults, a passage at the
     threshold is missed about once in 20,000 times, and a whole item less than once in a million.
     """
@@ -70,33 +73,56 @@ class ItemIndex:
     def __init__(self, items: pa.Table, width: int, n_hashes: int):
         self._ids, self._width = items["item_id"].combine_chunks(), width
         self._multipliers = mix(np.arange(1, n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
-        shingles, bounds = Words.folded(items["text"].combine_chunks()).shingles(width)
-        self._sets, self._set_bounds = sorted_sets(shingles, bounds)
+        words = Words.folded(items["text"].combine_chunks())
+        shingles, bounds = words.shingles(width)
         filled = np.flatnonzero(np.diff(bounds))
+        widths = np.minimum(words.counts[filled], width)
+        for n_words in np.unique(widths[widths < width]).tolist():
+            (own, own_bounds), which = words.shingles(n_words), filled[widths == n_words]
+            shingles[bounds[which]] = own[own_bounds[which]]
+        self._sets, self._set_bounds = sorted_sets(shingles, bounds)
         short = shingles.astype(np.uint32)
         sketches = np.stack([np.minimum.reduceat(short * factor, bounds[filled]) for factor in self._multipliers])
         levels = np.ceil(np.log2(np.diff(bounds)[filled])).astype(int)
+        is_exact = (widths < width) | (4 * np.diff(self._set_bounds)[filled] < 2 ** (levels + 1))
+        self._exact = {
+            n_words: self._by_shingle(filled[is_exact & (widths == n_words)])
+            for n_words in np.unique(widths[is_exact]).tolist()
+        }
+        sketches, filled, levels = sketches[:, ~is_exact], filled[~is_exact], levels[~is_exact]
         self._classes = {
             level: _Buckets(sketches[:, levels == level], filled[levels == level])
             for level in np.unique(levels).tolist()
         }
 
     def search(self, docs: pa.RecordBatch, threshold: float) -> Columns:
-        shingles, bounds = Words.folded(docs["text"]).shingles(self._width)
+        words = Words.folded(docs["text"])
+        by_width = {n_words: words.shingles(n_words) for n_words in {self._width, *self._exact}}
+        probes = [(self._classes[level], *probe) for level, *probe in self._window_sketches(*by_width[self._width])]
+        for n_words, lookup in self._exact.items():
+            shingles, bounds = by_width[n_words]
+            probes.append((lookup, shingles.astype(np.uint32)[None], owners_of(np.diff(bounds))))
         hits: dict[int, list[np.ndarray]] = {}
-        for level, sketches, owners in self._window_sketches(shingles, bounds):
-            for row, items in self._classes[level].hits(sketches, owners):
+        for lookup, values, owners in probes:
+            for row, items in lookup.hits(values, owners):
                 hits.setdefault(row, []).append(items)
         rows, matched, shares = [], [], []
         for row, buckets in hits.items():
             candidates = np.unique(np.concatenate(buckets))
-            containment = self._containment(candidates, shingles[bounds[row] : bounds[row + 1]])
+            present = [shingles[bounds[row] : bounds[row + 1]] for shingles, bounds in by_width.values()]
+            containment = self._containment(candidates, np.concatenate(present))
             is_match = containment >= threshold
             rows += [row] * np.count_nonzero(is_match)
             matched += candidates[is_match].tolist()
             shares += containment[is_match].tolist()
         return docs["key"].take(np.array(rows, int)), self._ids.take(np.array(matched, int)), shares
 
+    def _by_shingle(self, items: np.ndarray) -> _Buckets:
+        """Buckets in which each item stands under every one of its shingles."""
+        sizes = np.diff(self._set_bounds)[items]
+        shingles = self._sets[ranges(self._set_bounds[items], sizes)]
+        return _Buckets(shingles.astype(np.uint32)[None], np.repeat(items, sizes))
+
     def _window_sketches(self, shingles: np.ndarray, bounds: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
         """Per size class: a column of minima for each two neighbouring blocks, and each column's document."""
         if not self._classes:

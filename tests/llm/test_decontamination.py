@@ -41,6 +41,22 @@ def test_whole_cut_and_edited_items_in_documents_of_any_length(spark, monkeypatc
     assert bag(found, "key.doc_id", "item_id", "containment") == expected
 
 
+def test_repetitive_items_are_always_found(spark):
+    chance = random.Random(2)
+    items = [(n, " ".join([f"left{n}", f"right{n}"] * 125)) for n in range(100)]
+    docs = [(n, " ".join([*prose(chance, 300 + n), item, *prose(chance, 600)])) for n, item in items]
+    found = find_benchmark_items(documents(spark, docs), documents(spark, items, ITEMS))
+    assert bag(found, "key.doc_id", "item_id", "containment") == Counter((n, n, 1.0) for n, _ in items)
+
+
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = list(enumerate(["a", "a b", "b c d", "a b c d", "a b c d e"]))
+    docs = list(enumerate(["x a b c d e y", "x a b c", "d e", "b a", "a", "b c d", "ab c d", "", "a x b c x d"]))
+    expected = Counter((n, item_id, 1.0) for n, doc in docs for item_id, item in items if f" {item} " in f" {doc} ")
+    found = find_benchmark_items(documents(spark, docs).coalesce(1), documents(spark, items, ITEMS))
+    assert bag(found, "key.doc_id", "item_id", "containment") == expected
+
+
 def test_odd_rows(spark):
     leak = "what is the made up answer to this made up question"
     items = documents(spark, [(1, leak), (1, leak), (None, "two words"), (2, None), (3, ""), (4, "?!")], ITEMS)
@@ -48,7 +64,7 @@ def test_odd_rows(spark):
     rows += [(None, f"so {leak}"), (21, "just two words more")]
     docs = documents(spark, rows)
     matches = find_benchmark_items(docs, items)
-    is_leaky = [leak in (text or "") or text == "Two  WORDS\n" for _, text in rows]
+    is_leaky = [leak in (text or "") or text in ("Two  WORDS\n", "just two words more") for _, text in rows]
     report = Counter((doc_id, leaky, int(leaky), float(leaky)) for (doc_id, _), leaky in zip(rows, is_leaky))
     assert bag(contamination_report(docs, matches)) == report
     kept = drop_contaminated(docs, matches)
