@@ -24,12 +24,16 @@ from prepwright.functions.search import with_edges_passed
 from prepwright.functions.sql_text import all_quoted, constant, listed, quoted
 from prepwright.operators.columns import require_present
 from prepwright.operators.joins import SideTable
+from prepwright.session import merge_widths, shuffle_partitions
 
 ROWS_PER_SLICE = 1_000_000
 MIN_ROWS_PER_SLICE = 1_000
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 100
 MAX_SAMPLES = 1_000_000
+MAX_MERGED_ROWS = 250_000
+# monotonically_increasing_id() counts each task's rows from a multiple of this.
+IDS_PER_TASK = 2**33
 
 
 def sort_key(df: DataFrame, order_by: Sequence[str]) -> tuple[Column, StructType]:
@@ -140,10 +144,33 @@ def trim_tails(df: DataFrame, order_by: Sequence[str], fraction: float) -> DataF
 
 
 def first_rows(df: DataFrame, order_by: Sequence[str], n: int, name: str = "position") -> DataFrame:
-    """The first ``n`` rows in ascending order, numbered from 1. Each task keeps only its own best."""
-    order = _ascending(df, order_by)
-    head = df.orderBy(*(F.expr(value_or_null(df, column)).asc_nulls_last() for column in order_by)).limit(n)
-    return head.selectExpr(f"row_number() OVER (ORDER BY {order}) AS {quoted(name)}", "*")
+    """The first ``n`` rows in ascending order, numbered from 1, from one scan.
+
+    Each task keeps only its own best. Where those of all tasks would be too many for one, they are
+    merged in a tree, whose every node receives at most MAX_MERGED_ROWS rows or two lists.
+    """
+    order = [F.expr(value_or_null(df, column)).asc_nulls_last() for column in order_by]
+    for width in merge_widths(shuffle_partitions(df.sparkSession), _fan_in(n)):
+        placed = df.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+        task, place = F.expr(f"int(_place DIV {IDS_PER_TASK})"), F.col("_place") % IDS_PER_TASK
+        df = placed.where(place < n).repartitionById(width, task).drop("_place")
+    position = f"row_number() OVER (ORDER BY {_ascending(df, order_by)}) AS {quoted(name)}"
+    return df.orderBy(*order).limit(n).selectExpr(position, "*")
+
+
+def first_in_groups(df: DataFrame, by: Sequence[str], order: str, n: int, name: str = "position") -> DataFrame:
+    """Each group's first ``n`` rows in the SQL ``order``, numbered from 1. A large group is merged in a tree."""
+    n_tasks = shuffle_partitions(df.sparkSession)
+    rows = df.withColumn("_branch", F.spark_partition_id())
+    position = F.expr(f"row_number() OVER (PARTITION BY {listed(by)}, _branch ORDER BY {order})")
+    for width in (n_tasks, *merge_widths(n_tasks, _fan_in(n)), 1):
+        numbered = rows.withColumn("_branch", F.col("_branch") % width).withColumn(name, position)
+        rows = numbered.where(f"{quoted(name)} <= {n}")
+    return rows.drop("_branch")
+
+
+def _fan_in(n: int) -> int:
+    return max(2, MAX_MERGED_ROWS // max(n, 1))
 
 
 def _ascending(df: DataFrame, order_by: Sequence[str]) -> str:

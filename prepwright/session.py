@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -33,6 +34,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def merge_widths(n_tasks: int, fan_in: int) -> list[int]:
+    """The number of tasks at each level of a tree that merges ``n_tasks`` results, without its leaves and root."""
+    widths = []
+    while n_tasks > fan_in:
+        n_tasks = math.ceil(n_tasks / fan_in)
+        widths.append(n_tasks)
+    return widths
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one of the session's settings for the length of a ``with`` block."""
