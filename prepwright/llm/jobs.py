@@ -7,13 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepwright.llm.collocations import mine_collocations
 from prepwright.llm.decontamination import contamination_report, find_benchmark_items
+from prepwright.llm.divergence import SourceProfiles
 from prepwright.llm.embedding_dedup import link_embeddings
 from prepwright.llm.frames import whole_text, words_of
 from prepwright.llm.html_extraction import extract_main_text
 from prepwright.llm.jaccard_join import near_duplicate_groups
 from prepwright.llm.language_model import LanguageModel
 from prepwright.llm.mixing import Mix, mix_sources, repeating_weights
+from prepwright.llm.packing import pack_documents, pieces_of
 from prepwright.llm.quality import QualityModel
 from prepwright.llm.substring_dedup import find_repeated_spans, remove_spans
 from prepwright.llm.token_counts import total_tokens, with_prefix_tokens
@@ -21,6 +24,8 @@ from prepwright.llm.toxicity import ToxicityModel
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 2
 SOURCE_WEIGHTS = (1, 2, 3)
 GOOD_FROM = 0.7
 TOXIC_FROM = 0.5
@@ -110,6 +115,29 @@ def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, source, "documents"))
 
 
+def phrase_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """List each language's 2,000 strongest collocations among the phrases that occur 30 times or more."""
+    return mine_collocations(read_table(spark, source, "documents"))
+
+
+def source_divergence(spark: SparkSession, source: str) -> DataFrame:
+    """Report how far each source's vocabulary lies from the others of its language, and its ten most telling terms."""
+    return SourceProfiles.of(read_table(spark, source, "documents")).audit()
+
+
+def packed_sequences(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:
+    """Pack the documents' tokens into training sequences of 4,096."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return pack_documents(read_table(spark, source, "documents"), tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
+
+
+def packed_pieces(spark: SparkSession, source: str, *, tokenizer: str | None = None) -> DataFrame:
+    """Say where in the training sequences each piece of each document lies, with a checksum of its tokens."""
+    pieces = pieces_of(packed_sequences(spark, source, tokenizer=tokenizer))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
@@ -131,4 +159,8 @@ JOBS = (
     embedding_duplicates,
     language_model_scores,
     near_duplicates,
+    phrase_collocations,
+    source_divergence,
+    packed_sequences,
+    packed_pieces,
 )

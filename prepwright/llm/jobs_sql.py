@@ -1,4 +1,4 @@
-"""Plain DuckDB SQL that states the results of the exact deduplication jobs, for tables with unique ids."""
+"""Plain DuckDB SQL that states the results of the exact corpus jobs, for tables with unique ids."""
 
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_CASE = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -73,3 +73,70 @@ links AS (
 SELECT doc_id, len(shingles) AS n_shingles, coalesce(root, doc_id) AS component_id
 FROM sets LEFT JOIN roots ON doc_id = node
 """
+
+STRONGEST_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWER_CASE}, '[.,;:!?\x0A-\x0D]')) piece
+          FROM documents)
+),
+spans AS (SELECT lang, words, unnest(range(1, len(words) + 1)) AS first FROM pieces),
+counts AS MATERIALIZED (
+    SELECT lang, words[first:first + size - 1] AS phrase, count(*) AS f
+    FROM spans, range(1, 5) sizes(size) WHERE first + size - 1 <= len(words) GROUP BY ALL
+),
+candidates AS (SELECT lang, phrase, f AS a FROM counts WHERE len(phrase) > 1 AND f >= 30),
+cuts AS (SELECT *, unnest(range(1, len(phrase))) AS k FROM candidates),
+scored AS (
+    SELECT c.lang, array_to_string(c.phrase, ' ') AS words, a, heads.f AS l, tails.f AS r,
+        (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM cuts c
+    JOIN counts heads ON heads.lang = c.lang AND heads.phrase = c.phrase[:k]
+    JOIN counts tails ON tails.lang = c.lang AND tails.phrase = c.phrase[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, words) AS rank,
+    words AS phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang)
+WHERE NOT EXISTS (
+    FROM scored longer
+    WHERE longer.lang = scored.lang AND longer.words != scored.words AND 100 * longer.a >= 80 * scored.a
+        AND contains(' ' || longer.words || ' ', ' ' || scored.words || ' ')
+)
+QUALIFY rank <= 2000
+"""
+
+SOURCE_DIVERGENCES = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWER_CASE}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+),
+uses AS MATERIALIZED (SELECT doc, lang, source, unnest(terms) AS term FROM docs),
+kept AS (SELECT lang, term, count(*)::HUGEINT AS n FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 10),
+grid AS (
+    SELECT lang, source, term, kept.n AS lang_n, coalesce(own.n, 0)::HUGEINT AS n
+    FROM (SELECT DISTINCT lang, source FROM docs) JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) own USING (lang, source, term)
+),
+shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER own AS p,
+        1 + 1000000000 * (lang_n + 2) // sum(lang_n + 2) OVER own AS q
+    FROM grid WINDOW own AS (PARTITION BY lang, source)
+),
+distances AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+),
+parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM (SELECT DISTINCT lang, source FROM docs) JOIN (SELECT DISTINCT lang, source AS item FROM docs) USING (lang)
+    LEFT JOIN distances USING (lang, source, item) WHERE source != item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 10
+"""

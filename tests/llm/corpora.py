@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import string
@@ -35,6 +36,10 @@ ODD_TEXTS = [
 ]
 
 
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def words_in(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

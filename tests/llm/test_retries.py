@@ -2,11 +2,15 @@
 
 import pytest
 
+from prepwright.llm.collocations import mine_collocations
+from prepwright.llm.divergence import SourceProfiles
 from prepwright.llm.jaccard_join import near_duplicate_groups
 from prepwright.llm.jobs import planned_mix, read_table
 from prepwright.llm.language_model import LanguageModel
+from prepwright.llm.packing import pack_documents, pieces_of
 from prepwright.llm.substring_dedup import find_repeated_spans, remove_spans
 from tests.comparing import assert_same_table
+from tests.llm.corpora import tokenizer_path
 from tests.test_retries import unreliable
 
 OPERATORS = {
@@ -14,6 +18,9 @@ OPERATORS = {
     "substrings": lambda docs: remove_spans(docs, find_repeated_spans(docs)),
     "near duplicates": near_duplicate_groups,
     "language model": lambda docs: LanguageModel.fit(docs).score(docs),
+    "collocations": lambda docs: mine_collocations(docs, min_count=5),
+    "divergence": lambda docs: SourceProfiles.of(docs).audit(),
+    "packing": lambda docs: pieces_of(pack_documents(docs, tokenizer_path(), end_id=2, group_bytes=100_000)),
 }
 
 
