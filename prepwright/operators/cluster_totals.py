@@ -1,82 +1,111 @@
-"""One pass of k-means for many models at once.
+"""One pass of k-means for many models at once, which skips the points whose cluster is settled.
 
-Tasks assign their points under every model in NumPy and return one row of sums per cluster, which
-Spark adds up. As SQL, the same pass needs a row for each point and model and is many times slower.
+The points are stored once in blocks, sorted into small cells with a summary each. A pass counts a cell
+by its summary unless a border between clusters may cross it, and measures only the points of those
+few. Blocks are thin slabs of the space, so the more points there are, the smaller that share becomes.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-PAIRS_AT_ONCE = 2**15
+from prepwright.operators.cells import Cells, on_finest_grid, point_runs, squared_distances, sums_by_cluster
+from prepwright.operators.task_rows import map_rows, rows_of
+from prepwright.sources.scratch import checkpointed
+
+POINTS_PER_CELL = 16
+BLOCK_BYTES = 2**19
+# The sums of more tasks than this are added up by Spark before they are fetched.
+MAX_FETCHED_TASKS = 32
 
 # The centres, a row each, of every model by its group and number.
 Centres = dict[tuple[str, int], np.ndarray]
-# Models of one size: the place of each one's first cluster among all clusters, and their stacked centres.
-_Stack = tuple[np.ndarray, np.ndarray]
 
 
-def cluster_totals(points: DataFrame, axes: Sequence[str], centres: Centres) -> dict[tuple[str, int], np.ndarray]:
-    """For each model, a row per cluster: its weight, its inertia and its weighted sum along each axis.
+@dataclass(frozen=True)
+class Block:
+    """Cells and their points, ``sizes`` of them each. ``points`` has a row per axis and a last one of weights."""
+
+    cells: Cells
+    sizes: np.ndarray
+    points: np.ndarray
+
+    @classmethod
+    def from_row(cls, row: Mapping[str, Any], n_axes: int) -> Block:
+        points = np.frombuffer(row["points"]).reshape(n_axes + 1, -1)
+        return cls(Cells.from_bytes(row["cells"], n_axes), np.frombuffer(row["sizes"], np.int64), points)
+
+    def totals(self, centres: np.ndarray) -> np.ndarray:
+        """A row per cluster: its weight, its inertia and its weighted sum along each axis."""
+        totals, is_split = self.cells.settled_totals(centres)
+        *points, weights = self.points.compress(is_split.repeat(self.sizes), axis=1)
+        squares = squared_distances(points, centres)
+        terms = (weights * value for value in (1, squares.min(axis=0), *points))
+        return totals + sums_by_cluster(squares.argmin(axis=0), terms, len(centres))
+
+
+def in_slabs(points: DataFrame) -> DataFrame:
+    """Keep each small group together, and cut a large one across its first axis."""
+    return points.repartitionByRange(*points.columns).sortWithinPartitions("group", "x0")
+
+
+def point_blocks(points: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Store ``points``, which have ``group``, the ``axes`` and ``weight`` without missing values, a row per block."""
+    schema = "group string, cells binary, sizes binary, points binary"
+    return checkpointed(map_rows(in_slabs(points), partial(_pack, axes=list(axes)), schema))
+
+
+def cluster_totals(blocks: DataFrame, axes: Sequence[str], centres: Centres) -> dict[tuple[str, int], np.ndarray]:
+    """The ``Block.totals`` of each model over all blocks of its group.
 
-    ``points`` has ``group``, ``weight`` and the ``axes``, without missing values. A point counts for
-    the models of its group, and for the lowest cluster on a tie. An empty cluster has zeros.
+    A point counts for the lowest cluster on a tie. An empty cluster has zeros.
     """
     bounds = np.cumsum([0, *map(len, centres.values())])
-    alike, stacks = defaultdict(list), defaultdict(list)
+    models = defaultdict(list)
     for first, ((group, _), values) in zip(bounds, centres.items()):
         if len(values):
-            alike[group, len(values)].append((first, values))
-    for (group, _), models in alike.items():
-        stacks[group].append(tuple(map(np.array, zip(*models))))
+            models[group].append((first, values))
     figures = ["weight", "inertia", *axes]
     totals = np.zeros((bounds[-1], len(figures)))
-    if stacks:
-        task = partial(_task_totals, axes=list(axes), stacks=dict(stacks), n_clusters=len(totals))
-        partials = points.mapInArrow(task, ", ".join(["cluster bigint", *(f"{name} double" for name in figures)]))
-        for cluster, *sums in partials.groupBy("cluster").sum(*figures).collect():
-            totals[cluster] = sums
+    if models:
+        task = partial(_task_totals, figures=figures, models=dict(models), n_clusters=len(totals))
+        sums = blocks.mapInArrow(task, ", ".join(["cluster bigint", *(f"{name} double" for name in figures)]))
+        if blocks.rdd.getNumPartitions() > MAX_FETCHED_TASKS:
+            sums = sums.groupBy("cluster").sum(*figures)
+        clusters, *columns = (column.to_numpy() for column in sums.toArrow().columns)
+        np.add.at(totals, clusters, np.column_stack(columns))
     return dict(zip(centres, np.split(totals, bounds[1:-1])))
 
 
-def rows_by_group(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-    """Each ``group`` of the batch with the places of its rows."""
-    groups = batch["group"].dictionary_encode()
-    numbers = groups.indices.to_numpy()
-    return zip(groups.dictionary.to_pylist(), np.split(numbers.argsort(kind="stable"), np.bincount(numbers).cumsum()))
+def _pack(batches: Iterator[pa.RecordBatch], axes: list[str]) -> Iterator[tuple]:
+    for group, runs in point_runs(batches, axes):
+        for run in runs:
+            _, order, sizes = on_finest_grid(run[:-1], run.shape[1] // POINTS_PER_CELL + 1)
+            by_cell = np.stack([order, np.arange(len(sizes)).repeat(sizes)])
+            for places, cells in np.array_split(by_cell, run.nbytes // BLOCK_BYTES + 1, axis=1):
+                points, sizes = run.take(places, axis=1), np.bincount(cells - cells[0])
+                summary = Cells.of_points(points[:-1], points[-1]).merged(np.arange(len(places)), sizes)
+                yield group, summary.figures.tobytes(), sizes.tobytes(), points.tobytes()
 
 
 def _task_totals(
-    batches: Iterator[pa.RecordBatch], axes: list[str], stacks: Mapping[str, list[_Stack]], n_clusters: int
+    batches: Iterator[pa.RecordBatch],
+    figures: list[str],
+    models: Mapping[str, list[tuple[int, np.ndarray]]],
+    n_clusters: int,
 ) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros((2 + len(axes), n_clusters))
-    for batch in batches:
-        points = np.stack([batch[axis].to_numpy() for axis in axes])
-        weights = batch["weight"].to_numpy().astype(np.float64)
-        for group, rows in rows_by_group(batch):
-            for firsts, models in stacks.get(group, ()):
-                clusters = (firsts[:, None] + np.arange(models.shape[1])).ravel()
-                for some in np.array_split(rows, len(rows) * len(models) // PAIRS_AT_ONCE + 1):
-                    totals[:, clusters] += _sums(points.take(some, axis=1), weights[some], models)
-    filled = np.flatnonzero(totals[0])
-    yield pa.record_batch([filled, *totals.take(filled, axis=1)], names=["cluster", "weight", "inertia", *axes])
-
-
-def _sums(points: np.ndarray, weights: np.ndarray, models: np.ndarray) -> np.ndarray:
-    """A row per figure and a column per cluster of each model. ``points`` has a row per axis."""
-    n_models, k, _ = models.shape
-    least = np.full((n_models, len(weights)), np.inf)
-    nearest = np.zeros(least.shape, np.int32)
-    for number in range(k):
-        distances = sum((axis - centre[:, None]) ** 2 for axis, centre in zip(points, models[:, number].T))
-        np.maximum(nearest, (distances < least) * np.int32(number), out=nearest)
-        np.minimum(least, distances, out=least)
-    clusters = (nearest + k * np.arange(n_models)[:, None]).ravel()
-    terms = (np.broadcast_to(weights * value, least.shape).ravel() for value in (1.0, least, *points))
-    return np.stack([np.bincount(clusters, term, n_models * k) for term in terms])
+    totals = np.zeros((n_clusters, len(figures)))
+    for row in rows_of(batches):
+        block = Block.from_row(row, len(figures) - 2)
+        for first, centres in models.get(row["group"], ()):
+            totals[first : first + len(centres)] += block.totals(centres)
+    filled = np.flatnonzero(totals[:, 0])
+    yield pa.record_batch([filled, *totals[filled].T.copy()], names=["cluster", *figures])

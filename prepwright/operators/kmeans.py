@@ -1,12 +1,13 @@
 """Euclidean k-means (Lloyd, 1982) that fits many models in the same passes over the data.
 
-An elbow curve, a set of restarts or a model per group would each be a separate MLlib fit, and MLlib
-cannot start from given centres. Here every pass is one aggregation that assigns each distinct point
-under every unfinished model and returns only per-cluster sums. Every try of a fit is such a model,
-and the one with the lowest inertia over all points wins.
-
-Where clusters overlap, centres creep in one direction for dozens of passes. A fit therefore also
-measures, in the same pass, centres that have leapt further that way, and goes on from the best.
+An elbow curve or a set of restarts would each be a separate MLlib fit, and MLlib cannot start from
+given centres. Here one scan summarises all points in a bounded number of cells, and tasks run every
+try of every model on that summary. A try with cells across its borders then goes on in passes over
+the points. Each pass serves all unfinished tries, skips the settled points and returns only
+per-cluster sums. The try with the lowest inertia over all points wins.
+
+Where a summary is coarse, as with many features, centres may creep in one direction for dozens of
+passes. A pass therefore also measures centres that have leapt further that way, and goes on from the best.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 from operator import attrgetter
 
 import numpy as np
@@ -25,43 +26,28 @@ from pyspark.sql import functions as F
 from prepwright.functions.distance import with_nearest_centre
 from prepwright.functions.labels import recode
 from prepwright.functions.sql_text import all_quoted, constant, double, expressions, listed, quoted, total
-from prepwright.operators.cluster_totals import Centres, cluster_totals
+from prepwright.operators.cluster_totals import Centres, cluster_totals, in_slabs, point_blocks
 from prepwright.operators.columns import require_present
 from prepwright.operators.joins import SideTable
 from prepwright.operators.sampling import SEED
-from prepwright.operators.seeding import ROUNDS, starting_centres
+from prepwright.operators.seeding import MAX_PASSES, Effort, comparable, settled_tries
 from prepwright.sources.scratch import checkpointed, local_table
 
-MAX_PASSES = 300
-MAX_GROUPS_AT_ONCE = 2_000
 # How far beyond their means the centres of a fit are also tried, in multiples of their last move.
 LEAPS = (1.0, 3.0)
 
 
 @dataclass(frozen=True)
-class Effort:
-    """How hard a fit searches.
+class KMeansModel:
+    """Cluster centres over named features. A cluster's number is the place of its centre.
 
-    Each of ``tries`` starts, drawn in ``seeding_rounds`` passes, is moved until a pass lowers its
-    inertia by less than the share ``tolerance``, or for ``max_passes`` passes.
+    A model from ``Points.fit`` also knows the number of its points and its inertia on them.
     """
 
-    tries: int = 10
-    tolerance: float = 1e-4
-    max_passes: int = MAX_PASSES
-    seeding_rounds: int = ROUNDS
-
-    def __post_init__(self) -> None:
-        if self.tries < 1 or self.seeding_rounds < 1 or self.tolerance < 0:
-            raise ValueError(f"A fit needs a try, a seeding round and a tolerance that is not negative: {self}")
-
-
-@dataclass(frozen=True)
-class KMeansModel:
-    """Cluster centres over named features. A cluster's number is the place of its centre."""
-
     features: tuple[str, ...]
     centres: tuple[tuple[float, ...], ...]
+    n_points: int | None = field(default=None, compare=False)
+    inertia: float | None = field(default=None, compare=False)
 
     @classmethod
     def of(cls, features: Sequence[str], centres: Sequence[Sequence[float]]) -> KMeansModel:
@@ -116,12 +102,7 @@ class _Step:
 
     @property
     def inertia_after(self) -> float:
-        return _comparable(self.inertia - self.gain)
-
-
-def _comparable(inertia: float) -> float:
-    """At twelve digits, equally good clusters tie whatever the order of summation."""
-    return float(f"{inertia:.11e}")
+        return comparable(self.inertia - self.gain)
 
 
 @dataclass(frozen=True)
@@ -137,7 +118,7 @@ class Points:
         complete = require_present(df, features)
         counts = complete.groupBy(*all_quoted([*by, *features])).agg(F.expr("count(*) AS _weight"))
         points = _as_points(counts, features, by, "_weight")
-        return cls(checkpointed(points.sortWithinPartitions("group") if by else points), tuple(features))
+        return cls(checkpointed(in_slabs(points) if by else points), tuple(features))
 
     @classmethod
     def scan(cls, df: DataFrame, features: Sequence[str]) -> Points:
@@ -148,33 +129,32 @@ class Points:
     def axes(self) -> list[str]:
         return [f"x{i}" for i in range(len(self.features))]
 
+    @cached_property
+    def blocks(self) -> DataFrame:
+        """The points as passes read them. They are stored so when the first pass needs them."""
+        return point_blocks(self.rows, self.axes)
+
     def fit(self, sizes: Sequence[int], seed: int = SEED, effort: Effort = Effort()) -> list[KMeansModel]:
         """Fit one model for each cluster count in ``sizes``, each from its own random starts.
 
         Clusters are numbered in the order of their centres. Without points a model has no centres.
         """
-        fitted = self.fit_groups(sizes, seed, effort)
-        by_number = {number: sorted(centres.tolist()) for (_, number), centres in fitted.items()}
-        return [KMeansModel.of(self.features, by_number.get(number, [])) for number in range(len(sizes))]
-
-    def fit_groups(self, sizes: Sequence[int], seed: int = SEED, effort: Effort = Effort()) -> Centres:
-        """For each group and place in ``sizes``, the centres of the try with the lowest inertia."""
         tries = self.fit_tries(sizes, seed, effort)
-        if len(tries) == len({(group, number // effort.tries) for group, number in tries}):
-            return {(group, number // effort.tries): centres for (group, number), centres in tries.items()}
-        steps = self._steps(tries)
-        best_last = sorted(tries, key=lambda model: (_comparable(steps[model].inertia), model), reverse=True)
-        return {(group, number // effort.tries): tries[group, number] for group, number in best_last}
-
-    def fit_tries(self, sizes: Sequence[int], seed: int = SEED, effort: Effort = Effort()) -> Centres:
-        """Every try, converged on all points. Of tries that would start from the same centres, the first runs."""
-        if not sizes or min(sizes) < 1:
-            raise ValueError("A fit needs at least one model and one cluster")
-        starts = starting_centres(self.rows, self.axes, sizes, effort.tries, seed, effort.seeding_rounds)
-        distinct = {}
-        for group, number, centres in sorted(starts.collect()):
-            distinct.setdefault((group, number // effort.tries, str(centres)), ((group, number), np.array(centres)))
-        return self._converge(dict(distinct.values()), effort.tolerance, effort.max_passes, LEAPS)
+        best_last = sorted(tries, key=lambda number: (comparable(tries[number].inertia), number), reverse=True)
+        best = {number // effort.tries: tries[number] for number in best_last}
+        return [best.get(place, KMeansModel(self.features, (), 0, 0.0)) for place in range(len(sizes))]
+
+    def fit_tries(self, sizes: Sequence[int], seed: int = SEED, effort: Effort = Effort()) -> dict[int, KMeansModel]:
+        """Every try by its number, converged on all points. Of tries that settle alike, the first goes on."""
+        settled = settled_tries(self.rows, self.axes, sizes, seed, effort, n_tasks=len(sizes)).collect()
+        starts = {(row.group, row.model_no): np.array(row.centres) for row in settled if not row.is_exact}
+        moved = self._converge(starts, effort.tolerance, effort.max_passes, LEAPS)
+        steps, tries = self._steps(moved) if moved else {}, {}
+        for group, number, centres, n_points, inertia, is_exact in settled:
+            if not is_exact:
+                centres, inertia = sorted(moved[group, number].tolist()), float(steps[group, number].inertia)
+            tries[number] = replace(KMeansModel.of(self.features, centres), n_points=n_points, inertia=inertia)
+        return tries
 
     def refit(self, start: KMeansModel, max_passes: int = MAX_PASSES) -> KMeansModel:
         """Move the given centres until none moves. Clusters keep their numbers; an empty one stays put."""
@@ -204,7 +184,7 @@ class Points:
         return assigned.groupBy("model_no", "cluster_id").agg(*expressions(*figures))
 
     def _steps(self, centres: Centres) -> dict[tuple[str, int], _Step]:
-        totals = cluster_totals(self.rows, self.axes, centres)
+        totals = cluster_totals(self.blocks, self.axes, centres)
         return {model: _Step.of(values, totals[model]) for model, values in centres.items()}
 
     def _converge(self, start: Centres, tolerance: float, max_passes: int, leaps: Sequence[float] = ()) -> Centres:
@@ -232,13 +212,14 @@ class Points:
         return centres
 
 
-def _group_key(by: Sequence[str]) -> str:
+def group_key(by: Sequence[str]) -> str:
+    """SQL for the one text that stands for a row's ``by`` columns."""
     return f"to_json(struct({listed(by)}))" if by else "''"
 
 
 def _as_points(df: DataFrame, features: Sequence[str], by: Sequence[str], weight: str) -> DataFrame:
     coordinates = (f"double({quoted(name)}) AS x{i}" for i, name in enumerate(features))
-    return df.selectExpr(f"{_group_key(by)} AS group", *coordinates, f"{weight} AS weight")
+    return df.selectExpr(f"{group_key(by)} AS group", *coordinates, f"{weight} AS weight")
 
 
 def fit_kmeans(
@@ -249,11 +230,10 @@ def fit_kmeans(
     return model
 
 
-def elbow_curve(points: Points, models: Mapping[int, KMeansModel]) -> DataFrame:
-    """``(k, n_points, inertia)`` for the model of each cluster count, from one pass."""
-    totals = cluster_totals(points.rows, points.axes, {("", k): np.array(model.centres) for k, model in models.items()})
-    rows = [(k, int(figures[:, 0].sum()), float(figures[:, 1].sum())) for (_, k), figures in totals.items()]
-    return local_table(points.rows.sparkSession, rows, "k int, n_points bigint, inertia double")
+def elbow_curve(spark: SparkSession, models: Mapping[int, KMeansModel]) -> DataFrame:
+    """``(k, n_points, inertia)`` for the fitted model of each cluster count."""
+    rows = [(k, model.n_points, model.inertia) for k, model in models.items()]
+    return local_table(spark, rows, "k int, n_points bigint, inertia double")
 
 
 def elbow_of(inertias: Mapping[int, float]) -> int:
@@ -296,29 +276,6 @@ def silhouettes(points: Points, model: KMeansModel) -> DataFrame:
     return sizes.select("*", mean_silhouette, F.lit(overall).alias("overall_silhouette"))
 
 
-def cluster_within_groups(
-    df: DataFrame, features: Sequence[str], k: int, by: Sequence[str], seed: int = SEED, effort: Effort = Effort()
-) -> DataFrame:
-    """Add ``cluster_id`` from a model of ``k`` clusters fitted on each group's own rows.
-
-    All groups share the passes, and a large group is spread over tasks like any other rows. Very
-    many groups are fitted in several lots, which bounds the centres held in memory.
-    """
-    points = Points.of(df, features, by)
-    n_groups = points.rows.select("group").distinct().count()
-    n_lots = max(1, math.ceil(n_groups / MAX_GROUPS_AT_ONCE))
-    tables = []
-    for lot in range(n_lots):
-        members = Points(points.rows.where(f"pmod(xxhash64(group), {n_lots}) = {lot}"), points.features)
-        best = members.fit_groups([k], seed, effort)
-        fitted = [(group, sorted(centres.tolist())) for (group, _), centres in best.items()]
-        table = local_table(df.sparkSession, fitted, "_group string, _centres array<array<double>>")
-        tables.append(table if n_lots == 1 else checkpointed(table))
-    models = SideTable.of(reduce(DataFrame.union, tables))
-    beside = models.attach_to(df.selectExpr("*", f"{_group_key(by)} AS _group"), ["_group"], match_nulls=False)
-    return with_nearest_centre(beside.drop("_group"), features, "_centres", k, distance=None)
-
-
 def clusters_by_label(df: DataFrame, model: KMeansModel, label: str) -> DataFrame:
     """Compare clusters with known classes: a row for each class and cluster, empty ones included.
 

@@ -1,115 +1,179 @@
-"""Choosing starting centres for k-means by k-means|| (Bahmani et al., 2012).
+"""The first stage of a k-means fit: every try runs to its end on the cell summary of all points.
 
-In each of a few rounds every point competes to become a candidate, with a chance in proportion to its
-weight and to its squared distance from the candidates so far. A last pass weighs each candidate by
-all the points nearest to it. Each try then picks its own centres among the weighted candidates by
-greedy k-means++ (Arthur and Vassilvitskii, 2007). These are only starts: all tries go on to the full data.
+A task takes one group and one number of clusters. Its tries start by greedy k-means++ (Arthur and
+Vassilvitskii, 2007) and move until no cell changes cluster, measuring only the cells whose distance
+bounds no longer vouch for their centre (Hamerly, 2010). The best try is then improved by moving single
+centres elsewhere (Kanungo et al., 2004). If in the end no cell straddles a border, as when each is a
+single point, a try has converged on the points themselves and needs no pass over them.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import batched, groupby
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepwright.operators.cluster_totals import rows_by_group
+from prepwright.operators.cells import Cells, cell_summaries, merged_summary, squared_distances, sums_by_cluster
+from prepwright.operators.task_rows import map_rows, rows_of
 
-ROUNDS = 3
-# The candidates that a round draws for each centre of each try.
-OVERSAMPLING = 2
-# Spark keeps only a window's first rows in each task up to this many, so larger draws take several races.
-WINNERS_PER_RACE = 1_000
-DISTANCES_AT_ONCE = 2**16
-STARTS_SCHEMA = "group string, model_no int, centres array<array<double>>"
+MAX_PASSES = 300
+DISTANCES_AT_ONCE = 2**18
+TRIES = "group string, model_no int, centres array<array<double>>, n_points bigint, inertia double, is_exact boolean"
 
 
-def starting_centres(
-    points: DataFrame, axes: Sequence[str], sizes: Sequence[int], tries: int, seed: int, rounds: int = ROUNDS
+@dataclass(frozen=True)
+class Effort:
+    """How hard a fit searches.
+
+    Each of ``tries`` starts settles on a summary of the points in at most ``cells`` cells, where the
+    best has a centre moved elsewhere up to ``swaps`` times. Unless the summary decides every point's
+    cluster, a try is then moved until a pass over the points lowers its inertia by less than the share
+    ``tolerance``. Either stage ends after ``max_passes`` moves.
+    """
+
+    tries: int = 10
+    tolerance: float = 1e-4
+    max_passes: int = MAX_PASSES
+    cells: int = 2**14
+    swaps: int = 3
+
+    def __post_init__(self) -> None:
+        if self.tries < 1 or self.cells < 1 or self.tolerance < 0:
+            raise ValueError(f"A fit needs a try, a cell and a tolerance that is not negative: {self}")
+
+
+class _Outcome(NamedTuple):
+    inertia: float
+    centres: np.ndarray
+    owners: np.ndarray
+
+
+def comparable(inertia: float) -> float:
+    """At twelve digits, equally good clusters tie whatever the order of summation."""
+    return float(f"{inertia:.11e}")
+
+
+def settled_tries(
+    points: DataFrame, axes: Sequence[str], sizes: Sequence[int], seed: int, effort: Effort, n_tasks: int
 ) -> DataFrame:
-    """``(group, model_no, centres)`` per group and try; the tries for ``sizes[i]`` are numbered from ``i * tries``."""
-    n_drawn = OVERSAMPLING * tries * max(k * sizes.count(k) for k in sizes)
-    n_races = math.ceil(n_drawn / WINNERS_PER_RACE)
-    race = f"group, pmod(hash({', '.join(axes)}), {n_races})"
-    candidates: dict[str, list[tuple[float, ...]]] = defaultdict(list)
-    beside = points.withColumn("reach", F.lit(1.0))
-    for number in range(rounds):
-        draw = f"(shiftrightunsigned(xxhash64({seed}L, {number}, {', '.join(axes)}), 11) + 1) / pow(2, 53)"
-        place = f"row_number() OVER (PARTITION BY {race} ORDER BY -ln({draw}) / (weight * reach)) AS place"
-        winners = beside.where("reach > 0").selectExpr("group", *axes, place).where(f"place <= {n_drawn // n_races}")
-        for group, *point, _ in sorted(winners.collect()):
-            candidates[group].append(point)
-        arrays = {group: np.array(drawn) for group, drawn in candidates.items()}
-        measure = partial(_with_nearest_candidate, axes=list(axes), candidates=arrays)
-        beside = points.mapInArrow(measure, f"{points.schema.toNullable().toDDL()}, nearest bigint, reach double")
-    weighed = beside.groupBy("group", "nearest").agg(F.sum("weight").alias("weight"))
-    tasks = weighed.selectExpr("*", f"explode(sequence(0, {len(sizes) - 1})) AS size_no")
-    choose = partial(_choose_starts, candidates=arrays, sizes=list(sizes), tries=tries, seed=seed)
-    spread = tasks.repartition(points.sparkSession.sparkContext.defaultParallelism, "group", "size_no")
-    return spread.groupBy("group", "size_no").applyInArrow(lambda weights: choose(weights), STARTS_SCHEMA)
-
-
-def _with_nearest_candidate(
-    batches: Iterator[pa.RecordBatch], axes: list[str], candidates: Mapping[str, np.ndarray]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        points = np.stack([batch[axis].to_numpy() for axis in axes])
-        nearest, reach = np.zeros(len(batch), np.int64), np.zeros(len(batch))
-        for group, rows in rows_by_group(batch):
-            for some in np.array_split(rows, len(rows) * len(candidates[group]) // DISTANCES_AT_ONCE + 1):
-                distances = _squared_distances(candidates[group].T.copy(), points.T[some])
-                nearest[some], reach[some] = distances.argmin(axis=1), distances.min(axis=1)
-        yield batch.append_column("nearest", pa.array(nearest)).append_column("reach", pa.array(reach))
-
-
-def _choose_starts(
-    weighed: pa.Table, candidates: Mapping[str, np.ndarray], sizes: list[int], tries: int, seed: int
-) -> pa.Table:
-    weighed = weighed.sort_by("nearest")
-    group, size_no = weighed["group"][0].as_py(), weighed["size_no"][0].as_py()
-    points, weights = candidates[group][weighed["nearest"].to_numpy()].T.copy(), weighed["weight"].to_numpy()
-    k, random = sizes[size_no], np.random.default_rng([seed % 2**64, size_no])
-    if len(weights) <= k:
-        starts = [points.T[np.minimum(np.arange(k), len(weights) - 1)]] * tries
-    else:
-        starts = [_settle(points, weights, _spread_out(points, weights, k, random)) for _ in range(tries)]
-    numbers = pa.array(range(size_no * tries, (size_no + 1) * tries), pa.int32())
-    return pa.table({"group": [group] * tries, "model_no": numbers, "centres": [sorted(s.tolist()) for s in starts]})
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """A row per centre and a column per point. ``points`` has a row per axis."""
-    return sum((axis - coordinates[:, None]) ** 2 for axis, coordinates in zip(points, centres.T))
-
-
-def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Draw each next centre far from the earlier ones, taking the best of a few candidates."""
-    chosen = [random.choice(len(weights), p=weights / weights.sum())]
-    nearest = _squared_distances(points, points.T[chosen])[0]
-    while len(chosen) < k:
-        pull = weights * nearest
-        candidates = random.choice(len(weights), size=2 + int(np.log(k)), p=pull / pull.sum())
-        outcomes = np.minimum(nearest, _squared_distances(points, points.T[candidates]))
-        best = (outcomes * weights).sum(axis=1).argmin()
-        chosen.append(candidates[best])
-        nearest = outcomes[best]
-    return points.T[chosen]
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move the centres to their candidates' means until that no longer helps."""
-    cost = np.inf
-    while True:
-        distances = _squared_distances(points, centres)
-        previous, cost = cost, (distances.min(axis=0) * weights).sum()
-        if not cost < previous:
-            return centres
-        owners = distances.argmin(axis=0)
-        mass = np.bincount(owners, weights, len(centres))[:, None]
-        sums = np.stack([np.bincount(owners, weights * axis, len(centres)) for axis in points], axis=1)
-        centres = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
+    """``(group, model_no, centres, n_points, inertia, is_exact)`` for each group's tries, with sorted centres.
+
+    The tries for ``sizes[i]`` are numbered from ``i * effort.tries``; of those that end alike, the first
+    is given. The figures cover all points if ``is_exact``.
+    """
+    if not sizes or min(sizes) < 1:
+        raise ValueError("A fit needs at least one model and one cluster")
+    # A level merges at most three cells into one, so a summary keeps more cells than any model has clusters.
+    max_cells = max(effort.cells, 3 * max(sizes))
+    summaries = cell_summaries(points, axes, max_cells)
+    each_size = summaries.selectExpr("*", f"explode(sequence(0, {len(sizes) - 1})) AS size_no")
+    dealt = each_size.repartitionById(n_tasks, F.expr(f"pmod(hash(group), {n_tasks}) - size_no"))
+    run = partial(_run_tries, n_axes=len(axes), sizes=list(sizes), seed=seed, effort=effort, max_cells=max_cells)
+    return map_rows(dealt.sortWithinPartitions("group", "size_no"), run, TRIES)
+
+
+def _run_tries(
+    batches: Iterator[pa.RecordBatch], n_axes: int, sizes: list[int], seed: int, effort: Effort, max_cells: int
+) -> Iterator[tuple]:
+    for (group, size_no), summaries in groupby(rows_of(batches), itemgetter("group", "size_no")):
+        _, cells = merged_summary(summaries, n_axes, max_cells)
+        random = np.random.default_rng([seed % 2**64, size_no])
+        for number, centres in _distinct_tries(cells, sizes[size_no], effort, random):
+            totals, is_split = cells.settled_totals(centres)
+            figures = int(cells.weights.sum()), totals[:, 1].sum(), not is_split.any()
+            yield group, size_no * effort.tries + number, centres.tolist(), *figures
+
+
+def _distinct_tries(cells: Cells, k: int, effort: Effort, random: np.random.Generator) -> list[tuple[int, np.ndarray]]:
+    points, weights = cells.means, cells.weights
+    if len(cells) <= k:
+        return [(0, points.T[np.lexsort(points[::-1])].take(range(k), axis=0, mode="clip"))]
+
+    def outcomes(kept: np.ndarray) -> Iterator[_Outcome]:
+        for lot in np.array_split(kept, min(len(kept), len(kept) * k * len(cells) // DISTANCES_AT_ONCE + 1)):
+            centres, owners = settle(points, weights, spread_out(points, weights, lot, k, random), effort.max_passes)
+            inertias = np.einsum("tp,p->t", squared_distances(points, centres).min(axis=1), weights)
+            yield from map(_Outcome, map(comparable, inertias), centres, owners)
+
+    tries = list(outcomes(np.empty((effort.tries, 0, len(points)))))
+    best = min(range(effort.tries), key=lambda number: tries[number].inertia)
+    for _ in range(effort.swaps if k > 1 else 0):
+        without_one = [np.delete(tries[best].centres, gone, axis=0) for gone in random.permutation(k)[: effort.tries]]
+        swapped = min(outcomes(np.array(without_one)), key=attrgetter("inertia"))
+        if swapped.inertia < tries[best].inertia:
+            tries[best] = swapped
+        elif sum(other.inertia == tries[best].inertia for other in tries) > 1:
+            break
+    distinct = {}
+    for number, (_, centres, owners) in enumerate(tries):
+        order = np.lexsort(centres.T[::-1])
+        distinct.setdefault(order.argsort()[owners].tobytes(), (number, centres[order]))
+    return list(distinct.values())
+
+
+def spread_out(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Fill each try's ``centres`` up to ``k``. Each next is the best of a few candidates far from the others."""
+    each = np.arange(len(centres))
+    nearest = squared_distances(points, centres).min(axis=1, initial=np.inf)
+    while (n_chosen := centres.shape[1]) < k:
+        so_far = (weights * (nearest if n_chosen else np.ones_like(nearest))).cumsum(axis=1)
+        draws = random.random((len(each), 2 + int(math.log(k)) if n_chosen else 1)) * so_far[:, -1:]
+        candidates = points.T[(so_far[:, None, :-1] <= draws[..., None]).sum(axis=2)]
+        outcomes = np.minimum(nearest[:, None], squared_distances(points, candidates))
+        best = np.einsum("tcp,p->tc", outcomes, weights).argmin(axis=1)
+        centres, nearest = np.hstack([centres, candidates[each, best, None]]), outcomes[each, best]
+    return centres
+
+
+def settle(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_passes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's algorithm for several tries at once: their final centres, and each point's cluster in each.
+
+    A point's slack is how much further its second centre lay than its first. Moving centres use it up,
+    and only then is the point measured again.
+    """
+    tries, k, _ = centres.shape
+    terms, each = np.vstack([weights, weights * points]), np.arange(tries)
+    owners, slack = np.full((tries, len(weights)), tries * k), np.zeros((tries, len(weights)))
+    totals = np.zeros((tries * k, len(terms)))
+    for _ in range(max_passes):
+        stale = np.flatnonzero(slack <= 0)
+        of_try, at = np.divmod(stale, len(weights))
+        per_try = np.bincount(of_try, minlength=tries)
+        squares = sum((axis[at] - ends.repeat(per_try, axis=1)) ** 2 for axis, ends in zip(points, centres.T))
+        nearest, first, second = _nearest_two(squares)
+        slack.ravel()[stale] = np.sqrt(second) - np.sqrt(first)
+        before, after = owners.ravel()[stale], k * of_try + nearest
+        changed = np.flatnonzero(before != after)
+        if not len(changed):
+            break
+        owners.ravel()[stale], moved = after, terms[:, at[changed]]
+        totals += sums_by_cluster(after[changed], moved, tries * k) - sums_by_cluster(before[changed], moved, tries * k)
+        flat = centres.reshape(tries * k, -1)
+        means = np.divide(totals[:, 1:], totals[:, :1], out=flat.copy(), where=totals[:, :1] > 0)
+        drifts = np.sqrt(((means - flat) ** 2).sum(axis=1)).reshape(tries, k)
+        slack -= (drifts + drifts.max(axis=1, keepdims=True)).ravel()[owners]
+        centres = means.reshape(centres.shape)
+    return centres, (owners - k * each[:, None]) % k
+
+
+def _nearest_two(squares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each column its lowest row, the first on a tie, and its two lowest values."""
+    nearest, first, second = np.zeros(squares.shape[1], np.int32), squares[0], np.full(squares.shape[1], np.inf)
+    for number, row in enumerate(squares[1:], start=1):
+        np.maximum(nearest, (row < first) * np.int32(number), out=nearest)
+        np.minimum(second, np.maximum(first, row), out=second)
+        np.minimum(first, row, out=first)
+    return nearest, first, second

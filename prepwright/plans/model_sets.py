@@ -32,9 +32,8 @@ def elbow_curves(df: DataFrame, specs: Sequence[ModelSpec], seed: int) -> DataFr
     """``(model_no, k, n_points, inertia)`` for each model's features and every k in ELBOW_SIZES."""
 
     def curve(number: int, spec: ModelSpec) -> DataFrame:
-        points = Points.of(df, spec.features)
-        models = dict(zip(ELBOW_SIZES, points.fit(ELBOW_SIZES, seed)))
-        return elbow_curve(points, models).selectExpr(f"{number} AS model_no", "*")
+        models = dict(zip(ELBOW_SIZES, Points.of(df, spec.features).fit(ELBOW_SIZES, seed)))
+        return elbow_curve(df.sparkSession, models).selectExpr(f"{number} AS model_no", "*")
 
     steps = (partial(curve, number, spec) for number, spec in enumerate(specs, start=1))
     return reduce(DataFrame.union, in_parallel(df.sparkSession, *steps))

@@ -1,4 +1,4 @@
-"""Clusters of properties: areas by location, and kinds of home within each county."""
+"""Clusters of properties: areas by location, and kinds of home within each county or postal zone."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prepwright.functions.sql_text import expressions
 from prepwright.operators.columns import keep_columns, require_present
-from prepwright.operators.features import scale_within_groups
+from prepwright.operators.features import MinMaxScaling, scale_within_groups
+from prepwright.operators.group_kmeans import GroupModels, cluster_within_groups
 from prepwright.operators.joins import SideTable
-from prepwright.operators.kmeans import Points, cluster_within_groups
+from prepwright.operators.kmeans import Points
 from prepwright.operators.sampling import SEED
 from prepwright.plans.extract import pair_with_listings
 from prepwright.sources.catalog import PREDICTIONS, PROPERTIES, Source, load, load_all
+from prepwright.sources.stored import store_all
 
 LOCATION = ("latitude", "longitude")
 HOME_FEATURES = {
@@ -50,4 +52,22 @@ def home_clusters_per_county(spark: SparkSession, source: Source, *, k: int = 3,
     return cluster_within_groups(scaled.drop(*HOME_FEATURES), list(HOME_FEATURES.values()), k, by=["fips"], seed=seed)
 
 
-JOBS = (location_clusters, home_clusters_per_county)
+def home_kinds_by_zip(
+    spark: SparkSession, source: Source, *, k: int = 3, seed: int = SEED, output: str | None = None
+) -> DataFrame:
+    """Fit and store a model of the kinds of home in every postal zone, and describe each kind.
+
+    All zones share one scaling, so their inertias can be compared. A kind without homes has no row.
+    """
+    columns = ["regionidzip", *HOME_FEATURES]
+    homes = require_present(keep_columns(load(spark, source, PROPERTIES), columns), columns)
+    scaling = MinMaxScaling.fit(homes, list(HOME_FEATURES))
+    scaled = scaling.transform(homes)
+    models = GroupModels.fit(scaled, scaling.outputs, k, ["regionidzip"], seed)
+    store_all(spark, {"home_scaling": scaling.to_table(spark), "zip_home_models": models.table}, output)
+    means = (f"avg({name}) AS mean_{short.removesuffix('_scaled')}" for name, short in HOME_FEATURES.items())
+    kinds = models.transform(scaled, distance="squared_distance").groupBy("regionidzip", "cluster_id")
+    return kinds.agg(*expressions("count(*) AS n_homes", *means, "sum(squared_distance) AS inertia"))
+
+
+JOBS = (location_clusters, home_clusters_per_county, home_kinds_by_zip)

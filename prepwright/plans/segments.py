@@ -97,8 +97,8 @@ def choose_cluster_count(
     """
     points = Points.of(load(spark, source, CUSTOMERS), MEASURES)
     models = dict(zip(ELBOW_SIZES, points.fit(ELBOW_SIZES, seed)))
-    curve = SideTable.of(elbow_curve(points, models)).rows
-    k = elbow_of({row.k: row.inertia for row in curve.collect()})
+    curve = elbow_curve(spark, models)
+    k = elbow_of({size: model.inertia for size, model in models.items()})
     tables = {
         "elbow_curve": curve.selectExpr("k", "n_points AS total_points", "inertia", f"k = {k} AS is_chosen"),
         "segment_centres": points.measure([models[k]]).selectExpr(
@@ -112,7 +112,7 @@ def choose_cluster_count(
 def kmeans_restarts(spark: SparkSession, source: Source, *, runs: int = 5, seed: int = SEED) -> DataFrame:
     """Fit the four segments by gender, age and income from several random starts, and mark the best fit."""
     points = Points.of(with_segment_features(load(spark, source, CUSTOMERS)), BY_PERSON.features)
-    models = points.fit([BY_PERSON.k] * runs, seed, Effort(tries=1))
+    models = points.fit([BY_PERSON.k] * runs, seed, Effort(tries=1, swaps=0))
     # At twelve digits, runs that found the same segments tie whatever the order of summation.
     inertia = f"double(format_string('%.11e', sum(inertia) {PER_MODEL})) AS run_inertia"
     centres = (f"centre_{name}" for name in BY_PERSON.features)

@@ -1,5 +1,7 @@
 """The clustering jobs, held against Lloyd's algorithm with many restarts in NumPy."""
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -205,6 +207,23 @@ def test_home_clusters_per_county(spark, request, tables):
         assert_good_clusters(county, scaled, "cluster_id", 3)
 
 
+def test_home_kinds_follow_from_each_zones_stored_centres(spark, any_source, tmp_path):
+    raw = list(property_clusters.HOME_FEATURES)
+    kinds = property_clusters.home_kinds_by_zip(spark, any_source, output=str(tmp_path)).toPandas()
+    models = read_table(spark, f"{tmp_path}/zip_home_models").collect()
+    centres = {json.loads(row.group)["regionidzip"]: np.array(row.centres) for row in models}
+    homes = run_sql(f"FROM {PROPERTIES} WHERE regionidzip IS NOT NULL", any_source).to_pandas().dropna(subset=raw)
+    assert set(centres) == set(kinds.regionidzip) == set(homes.regionidzip)
+    for zone, own in homes.groupby("regionidzip"):
+        points = min_max_scaled(own[raw], homes[raw]).to_numpy()
+        owners, squares = nearest(points, centres[zone])
+        found = kinds[kinds.regionidzip == zone].sort_values("cluster_id")
+        assert found.n_homes.tolist() == own.groupby(owners).size().tolist()
+        np.testing.assert_allclose(found.filter(like="mean_"), own.groupby(owners)[raw].mean())
+        assert found.inertia.sum() == pytest.approx(squares.sum())
+        assert squares.sum() <= 1.01 * best_inertia(points, 3, restarts=5) + 1e-20
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_chosen_cluster_count_lies_at_the_bend_and_its_model_can_be_applied(spark, request, tmp_path, tables):
     source = request.getfixturevalue(tables)

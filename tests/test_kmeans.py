@@ -6,21 +6,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from prepwright.operators import joins, kmeans
-from prepwright.operators.cluster_totals import cluster_totals
-from prepwright.operators.kmeans import (
-    Effort,
-    KMeansModel,
-    Points,
-    cluster_within_groups,
-    elbow_curve,
-    elbow_of,
-    fit_kmeans,
-)
+from prepwright.operators import cells, joins, kmeans
+from prepwright.operators.cells import cell_summaries, merged_summary
+from prepwright.operators.cluster_totals import Block, cluster_totals, point_blocks
+from prepwright.operators.group_kmeans import GroupModels, cluster_within_groups
+from prepwright.operators.kmeans import Effort, KMeansModel, Points, elbow_curve, elbow_of, fit_kmeans
+from prepwright.operators.seeding import settle
 from prepwright.sources.scratch import local_table
-from tests.brute_force import nearest
+from prepwright.sources.stored import store
+from tests.brute_force import best_inertia, lloyd, nearest
 from tests.made_up_tables import NAN
-from tests.watching import jobs_started_by
+from tests.watching import jobs_started_by, most_rows_fetched_by
 
 
 def planted(spark, n_rows, n_clusters):
@@ -47,14 +43,19 @@ def test_a_tiny_far_cluster_is_not_lost(spark):
 def test_the_try_with_the_lowest_inertia_on_all_points_wins(spark):
     table = spark.range(120_000).selectExpr("id % 5 * 3 + hash(id) / 2e9 AS x", "id % 7 * 2 + hash(-id) / 3e9 AS y")
     values, points, effort = table.toPandas().to_numpy(), Points.of(table, ["x", "y"]), Effort(tries=5, tolerance=1e-3)
-    inertias = [nearest(values, centres)[1].sum() for centres in points.fit_tries([7], effort=effort).values()]
+    tries = points.fit_tries([7], effort=effort).values()
+    inertias = [nearest(values, np.array(model.centres))[1].sum() for model in tries]
+    assert [model.inertia for model in tries] == pytest.approx(inertias, rel=1e-9)
     [model] = points.fit([7], effort=effort)
     assert points.rows.count() > 100_000
     assert nearest(values, np.array(model.centres))[1].sum() == pytest.approx(min(inertias), rel=1e-9)
     assert min(inertias) < 0.999 * max(inertias)
 
 
-def test_a_pass_sums_each_cluster_of_each_model_in_its_own_group(spark):
+@pytest.mark.parametrize(("block_bytes", "fetched_tasks"), [(2**19, 32), (5_000, 0)])
+def test_a_pass_sums_each_cluster_of_each_model_in_its_own_group(spark, monkeypatch, block_bytes, fetched_tasks):
+    monkeypatch.setattr("prepwright.operators.cluster_totals.BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr("prepwright.operators.cluster_totals.MAX_FETCHED_TASKS", fetched_tasks)
     rows = spark.range(0, 30_000, numPartitions=2).selectExpr(
         "string(id % 3) AS group", "double(id % 11) AS x0", "double(id % 7) AS x1", "1 + id % 4 AS weight"
     )
@@ -62,7 +63,7 @@ def test_a_pass_sums_each_cluster_of_each_model_in_its_own_group(spark):
     sizes = {("0", 0): 1, ("1", 0): 4, ("0", 1): 4, ("1", 1): 4, ("1", 2): 9, ("absent", 0): 2}
     # Whole-numbered centres put many points exactly between two of them.
     centres = {model: chance.integers(0, 8, (k, 2)).astype(float) for model, k in sizes.items()}
-    totals = cluster_totals(rows, ["x0", "x1"], centres)
+    totals = cluster_totals(point_blocks(rows, ["x0", "x1"]), ["x0", "x1"], centres)
     for model, k in sizes.items():
         own = table[table["group"] == model[0]]
         values, expected = own[["x0", "x1"]].to_numpy(), np.zeros((k, 4))
@@ -71,9 +72,9 @@ def test_a_pass_sums_each_cluster_of_each_model_in_its_own_group(spark):
         np.testing.assert_array_equal(totals[model], expected)
 
 
-def test_leaps_reach_as_good_a_fit_in_fewer_passes(spark, monkeypatch):
+def test_after_a_coarse_summary_leaps_reach_as_good_a_fit_in_fewer_passes(spark, monkeypatch):
     points = Points.of(spark.range(20_000).selectExpr("double(id) AS x"), ["x"])
-    effort, models = Effort(tries=1, tolerance=1e-5), []
+    effort, models = Effort(tries=1, tolerance=1e-5, cells=24), []
     with_leaps = jobs_started_by(spark, lambda: models.extend(points.fit([8], effort=effort)))
     monkeypatch.setattr(kmeans, "LEAPS", ())
     without_leaps = jobs_started_by(spark, lambda: models.extend(points.fit([8], effort=effort)))
@@ -82,6 +83,58 @@ def test_leaps_reach_as_good_a_fit_in_fewer_passes(spark, monkeypatch):
     assert leaping <= 1.001 * plain
 
 
+def test_a_summary_covers_all_points_and_is_the_same_from_any_tree_of_merges(spark, monkeypatch):
+    monkeypatch.setattr(cells, "SUMMARIES_PER_MERGE", 2)
+    columns = "'' AS group", "hash(id) / 1e7 AS x0", "1e9 + exp(hash(-id) / 4e8) AS x1", "1 + id % 3 AS weight"
+    found = []
+    for n_partitions in (1, 7):
+        rows = spark.range(0, 30_000, 1, n_partitions).selectExpr(*columns)
+        partial_summaries = cell_summaries(rows, ["x0", "x1"], 500).toArrow().to_pylist()
+        assert len(partial_summaries) <= 2
+        found.append(merged_summary(partial_summaries, 2, 500)[1])
+    np.testing.assert_allclose(found[0].figures, found[1].figures, rtol=1e-9)
+    table, centre = rows.toPandas(), np.array([[3.0, 1e9]])
+    totals, _ = found[1].settled_totals(centre)
+    assert 500 / 3 < len(found[1]) <= 500
+    inertia = table.weight @ nearest(table[["x0", "x1"]].to_numpy(), centre)[1]
+    np.testing.assert_allclose(totals[0, :3], [table.weight.sum(), inertia, table.weight @ table.x0], rtol=1e-9)
+
+
+def test_distance_bounds_leave_lloyds_moves_as_they_are():
+    chance = np.random.default_rng(1)
+    points, weights = chance.normal(size=(600, 3)), chance.integers(1, 4, 600)
+    starts = np.stack([points[:6], points[6:12], np.vstack([points[:5], [[99, 99, 99]]])])
+    for start, centres, owners in zip(starts, *settle(points.T, weights.astype(float), starts, 300)):
+        np.testing.assert_allclose(centres, lloyd(points.repeat(weights, axis=0), start), atol=1e-12)
+        np.testing.assert_array_equal(owners, nearest(points, centres)[0])
+
+
+def test_a_pass_measures_only_the_points_near_a_border(spark):
+    points = Points.of(spark.range(150_000).selectExpr("hash(id) / 2e9 AS x", "hash(-id) / 2e9 AS y"), ["x", "y"])
+    centres = np.random.default_rng(0).uniform(-1, 1, (8, 2))
+    blocks = [Block.from_row(row, 2) for row in points.blocks.toArrow().to_pylist()]
+    assert sum(block.sizes.sum() for block in blocks) == 150_000
+    assert sum(block.sizes[block.cells.settled_totals(centres)[1]].sum() for block in blocks) < 15_000
+
+
+def test_an_elbow_on_few_distinct_points_takes_one_scan_and_reports_exact_inertias(spark):
+    table = spark.range(40_000).selectExpr("double(pmod(hash(id), 40)) AS x", "floor(sqrt(id)) / 4 AS y")
+    points, values, models = Points.of(table, ["x", "y"]), table.toPandas().to_numpy(), []
+    assert jobs_started_by(spark, lambda: models.extend(points.fit(range(2, 12)))) == 2
+    for model in models:
+        centres = np.array(model.centres)
+        assert (model.n_points, model.inertia) == (40_000, pytest.approx(nearest(values, centres)[1].sum(), rel=1e-12))
+        assert nearest(values, lloyd(values, centres, 1))[1].sum() >= (1 - 1e-5) * model.inertia
+
+
+def test_clusters_are_found_among_many_features(spark):
+    features = [f"10 * pmod(hash(id % 6, {i}), 3) + hash(id, {i}) / 1e9 AS f{i}" for i in range(40)]
+    table = spark.range(6_000).selectExpr(*features)
+    model = fit_kmeans(table, table.columns, 6, effort=Effort(cells=200))
+    owners, _ = nearest(table.toPandas().to_numpy(), np.array(model.centres))
+    assert len(set(owners)) == len(set(zip(owners, np.arange(6_000) % 6))) == 6
+
+
 def test_repeated_points_count(spark):
     table = local_table(spark, zip([0.0] * 9 + [10.0, NAN, None]), "x double")
     assert fit_kmeans(table, ["x"], 1).centres == ((1.0,),)
@@ -91,7 +144,7 @@ def test_repeated_points_count(spark):
 def test_the_elbow_is_at_the_planted_number_of_clusters(spark, n_clusters):
     points = Points.of(planted(spark, 3000, n_clusters), ["x", "y"])
     models = dict(zip(range(2, 10), points.fit(range(2, 10))))
-    assert elbow_of({row.k: row.inertia for row in elbow_curve(points, models).collect()}) == n_clusters
+    assert elbow_of({row.k: row.inertia for row in elbow_curve(spark, models).collect()}) == n_clusters
 
 
 def test_many_models_share_their_passes(spark):
@@ -114,11 +167,38 @@ def test_a_refit_keeps_numbers_and_leaves_an_empty_cluster_alone(spark):
     assert points.refit(start, max_passes=1).centres == ((7,), (1000,), (0,))
 
 
-@pytest.mark.parametrize("groups_at_once, broadcast_rows", [(1000, 1000), (8, 10)])
-def test_every_group_gets_its_own_model(spark, monkeypatch, groups_at_once, broadcast_rows):
-    monkeypatch.setattr(kmeans, "MAX_GROUPS_AT_ONCE", groups_at_once)
+@pytest.mark.parametrize("broadcast_rows", [1000, 10])
+def test_every_group_gets_its_own_model(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     groups = "IF(id < 2000, NULL, id % 14) AS g"
     table = planted(spark, 6000, 3).selectExpr("planted", groups, "x + 1000 * coalesce(g, -1) AS x")
     clustered = cluster_within_groups(table, ["x"], 3, by=["g"])
     assert clustered.where("cluster_id = planted").count() == clustered.count() == 6000
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 1])
+def test_groups_beyond_their_summary_converge_on_all_their_points(spark, monkeypatch, tmp_path, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    groups = "CASE WHEN id < 8 THEN 'tiny' WHEN id % 3 > 0 THEN 'hot' END AS g"
+    table = spark.range(3000).selectExpr(groups, "id % 4 + hash(id) / 3e9 AS x", "id % 2 + hash(-id) / 3e9 AS y")
+    fitted = GroupModels.fit(table, ["x", "y"], 4, ["g"], effort=Effort(tries=3, cells=100))
+    models = GroupModels(store(fitted.table, str(tmp_path), "models"), ["x", "y"], 4, ["g"])
+    labelled = models.transform(table, distance="d").toPandas().fillna("null")
+    inertias = sorted(models.table.select("n_points", "inertia").collect())
+    for (n_points, inertia), name in zip(inertias, ["tiny", "null", "hot"], strict=True):
+        own = labelled[labelled.g == name]
+        assert (n_points, inertia) == (len(own), pytest.approx(own.d.sum(), rel=1e-3))
+        assert own.d.sum() <= 1.002 * best_inertia(own[["x", "y"]].to_numpy(), 4)
+    assert models.transform(table.withColumn("g", F.lit("unseen"))).where("cluster_id IS NOT NULL").isEmpty()
+
+
+def test_fifty_thousand_groups_take_the_jobs_of_fifty_and_no_centre_is_fetched(spark, monkeypatch):
+    def fit(n_groups):
+        table = planted(spark, 6 * n_groups, 2).selectExpr("planted", "id DIV 6 AS g", "x + 7 * g AS x")
+        fitted.append((table, GroupModels.fit(table, ["x"], 2, ["g"], effort=Effort(tries=2, swaps=0))))
+
+    fitted, n_jobs = [], []
+    assert most_rows_fetched_by(monkeypatch, lambda: n_jobs.append(jobs_started_by(spark, partial(fit, 50_000)))) <= 1
+    assert n_jobs[0] == jobs_started_by(spark, partial(fit, 50))
+    table, models = fitted[0]
+    assert models.transform(table).where("cluster_id = planted").count() == 300_000

@@ -11,7 +11,9 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 
 def physical_plan(df: DataFrame) -> str:
@@ -51,3 +53,27 @@ def jobs_started_by(spark: SparkSession, action: Callable[[], object]) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def most_rows_fetched_by(monkeypatch: pytest.MonkeyPatch, action: Callable[[], object]) -> int:
+    """The most rows that the action brings out of Spark at one time."""
+    sizes = [0]
+
+    def watched(fetch: Callable) -> Callable:
+        def counted(df: DataFrame):
+            rows = fetch(df)
+            sizes.append(len(rows))
+            return rows
+
+        return counted
+
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toArrow", "toPandas"):
+            patch.setattr(ClassicDataFrame, name, watched(getattr(ClassicDataFrame, name)))
+        action()
+    return max(sizes)
+
+
+def rows_per_task(df: DataFrame) -> list[int]:
+    """The number of rows that each of the last tasks produces, if any."""
+    return list(Counter(df.selectExpr("spark_partition_id() AS task").toArrow()["task"].to_pylist()).values())
