@@ -48,9 +48,9 @@ def sort_key(df: DataFrame, order_by: Sequence[str]) -> tuple[Column, StructType
 class Slices:
     """Cuts that divide a table's order into even shares, one per task and at most MAX_SLICES."""
 
-    def __init__(self, df: DataFrame, order_by: Sequence[str], per_core: int = 1):
+    def __init__(self, df: DataFrame, order_by: Sequence[str], per_core: int = 1, n_rows: int | None = None):
         self.key, self.key_type = sort_key(df, order_by)
-        self.n_rows = df.count()
+        self.n_rows = df.count() if n_rows is None else n_rows
         for_cores = min(per_core * df.sparkSession.sparkContext.defaultParallelism, self.n_rows // MIN_ROWS_PER_SLICE)
         self.n_tasks = min(MAX_SLICES, max(2, for_cores, self.n_rows // ROWS_PER_SLICE))
         n_samples = min(MAX_SAMPLES, self.n_tasks * SAMPLES_PER_SLICE)
@@ -133,14 +133,18 @@ def trim_tails(df: DataFrame, order_by: Sequence[str], fraction: float) -> DataF
 
     Only the two thin slices in which the tails end are sorted. The result is a plain filter on ``df``.
     """
+    return df.where(between_tails(df, order_by, fraction))
+
+
+def between_tails(df: DataFrame, order_by: Sequence[str], fraction: float, n_rows: int | None = None) -> Column:
+    """The filter of ``trim_tails``, which fits any table with the same keys. Give ``n_rows`` if it is known."""
     if not 0 <= fraction < 0.5:
         raise ValueError(f"The fraction to trim from each end must lie in [0, 0.5), not {fraction}")
-    slices = Slices(df, order_by, per_core=16)
+    slices = Slices(df, order_by, per_core=16, n_rows=n_rows)
     tail = int(fraction * slices.n_rows)
     if tail == 0:
-        return df
-    first, last = _keys_at(df, order_by, slices, [tail + 1, slices.n_rows - tail])
-    return df.where(slices.key.between(first, last))
+        return F.lit(True)
+    return slices.key.between(*_keys_at(df, order_by, slices, [tail + 1, slices.n_rows - tail]))
 
 
 def first_rows(df: DataFrame, order_by: Sequence[str], n: int, name: str = "position") -> DataFrame:

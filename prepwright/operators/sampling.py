@@ -8,7 +8,8 @@ partitioning changes.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from prepwright.functions.sql_text import all_quoted, double, listed, quoted
-from prepwright.operators.columns import columns_of_type
+from prepwright.operators.columns import columns_of_type, keep_columns
 from prepwright.operators.joins import SideTable
-from prepwright.operators.ordering import first_rows
+from prepwright.operators.ordering import first_rows, with_position
 from prepwright.operators.quantiles import order_statistics
 from prepwright.session import shuffle_partitions
 from prepwright.sources.scratch import checkpointed
@@ -29,6 +30,13 @@ SEED = 666
 SPLITS = ("train", "validate", "test")
 COPY_NO = "_copy_no"
 COPIES_PER_TASK = 20_000
+# A larger sample is numbered by many tasks.
+MAX_GATHERED_DRAWS = 100_000
+
+# A histogram tells tickets apart by this many more of their leading bits, until few enough are left to fetch.
+TICKET_BITS = 64
+BITS_PER_HISTOGRAM = 12
+MAX_FETCHED_TICKETS = 200_000
 
 
 @dataclass(frozen=True)
@@ -47,45 +55,83 @@ class SplitShares:
         kept = f"floor({double(self.kept)} * ({n_rows}))"
         return f"floor({double(self.train)} * {kept})", kept
 
+    def positions(self, n_rows: int) -> tuple[int, int]:
+        """``ends`` for a known number of rows."""
+        kept = math.floor(self.kept * n_rows)
+        return math.floor(self.train * kept), kept
+
+
+@dataclass(frozen=True)
+class Copies:
+    """How often each distinct row of a table occurs, stored once. Copies are counted before the shuffle."""
+
+    counts: DataFrame
+    n_rows: int
+    n_repeated: int
+    most_copies: int
+
+    @classmethod
+    def of(cls, df: DataFrame) -> Copies:
+        counts = checkpointed(_count_copies(df))
+        figures = "coalesce(sum(_copies), 0)", "count_if(_copies > 1)", "coalesce(max(_copies), 0)"
+        return cls(counts, *counts.selectExpr(*figures).first())
+
+    def numbered(self) -> DataFrame:
+        """The table's rows with COPY_NO, which counts identical rows from 1. They are cheap to scan again."""
+        return self._written_out(self.counts)
+
+    def number(self, wider: DataFrame) -> DataFrame:
+        """Add COPY_NO to the rows that the table was selected from, which differ only where its own rows do.
+
+        Only the repeated rows are shuffled.
+        """
+        identity = self.counts.columns[:-1]
+        repeated = _with_signs(self.counts.where("_copies > 1"), identity)
+        marks, on = SideTable.counted(repeated, self.n_repeated), repeated.drop("_copies").columns
+        marked = keep_columns(marks.attach_to(_with_signs(wider, identity), on), [*wider.columns, "_copies"])
+        marked = marked if marks.is_small else checkpointed(marked)
+        single = marked.where("_copies IS NULL").selectExpr(*all_quoted(wider.columns), f"1L AS {COPY_NO}")
+        return single.union(self._written_out(_count_copies(marked.where("_copies > 1").drop("_copies"))))
+
+    def _written_out(self, counts: DataFrame) -> DataFrame:
+        """A row with very many copies is written out by many tasks."""
+        columns = all_quoted(counts.columns[:-1])
+        numbers = f"IF(_copies = 1, array(1L), sequence(1L, least(_copies, {COPIES_PER_TASK})))"
+        early = counts.selectExpr(*columns, f"explode({numbers}) AS {COPY_NO}")
+        if self.most_copies <= COPIES_PER_TASK:
+            return early
+        starts = f"explode(sequence({COPIES_PER_TASK + 1}L, _copies, {COPIES_PER_TASK}L)) AS _start"
+        crowded = counts.where(f"_copies > {COPIES_PER_TASK}").selectExpr("*", starts)
+        runs = crowded.repartition(shuffle_partitions(counts.sparkSession), "_start", *columns)
+        later = f"explode(sequence(_start, least(_copies, _start + {COPIES_PER_TASK - 1}))) AS {COPY_NO}"
+        return early.union(checkpointed(runs.selectExpr(*columns, later)))
+
 
 def number_copies(df: DataFrame, identity: Sequence[str] | None = None) -> DataFrame:
     """Add COPY_NO, which counts identical rows from 1 and so makes every row unique.
 
     ``identity`` names a few columns that only identical rows agree in. Repeats are then counted on
-    those alone, and all other rows stay where they are. The result is cheap to scan again.
+    those alone, and all other rows stay where they are.
     """
-    if identity is None:
-        return _number_all(df)
-    counts = df.groupBy(*all_quoted(identity)).agg(F.expr("count(*) AS _copies"))
-    repeated = SideTable.of(counts.where("_copies > 1"))
-    marked = repeated.attach_to(df, identity)
-    marked = marked if repeated.is_small else checkpointed(marked)
-    single = marked.where("_copies IS NULL").selectExpr(*all_quoted(df.columns), f"1L AS {COPY_NO}")
-    return single.union(_number_all(marked.where("_copies > 1").drop("_copies")))
+    return Copies.of(df).numbered() if identity is None else Copies.of(keep_columns(df, identity)).number(df)
 
 
 def _negative_zeros(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """SQL that is true for -0.0 and null otherwise. Spark's grouping and hashing both take it for 0.0."""
-    floats = [quoted(name) for name in columns_of_type(df, DoubleType, FloatType) if name in columns]
+    floats = [quoted(name) for name in columns if name in columns_of_type(df, DoubleType, FloatType)]
     return {name: f"IF({name} = 0 AND string({name}) = '-0.0', true, NULL)" for name in floats}
 
 
-def _number_all(df: DataFrame) -> DataFrame:
-    """Copies are counted before the shuffle, and a row with very many is written out by many tasks."""
-    columns, signs = all_quoted(df.columns), _negative_zeros(df, df.columns)
-    flags = {name: f"_sign{number}" for number, name in enumerate(signs)}
-    groups = df.groupBy(*columns, *(F.expr(f"{signs[name]} AS {flag}") for name, flag in flags.items()))
-    values = (f"IF({flags[name]}, -abs({name}), {name}) AS {name}" if name in flags else name for name in columns)
-    counts = checkpointed(groups.agg(F.expr("count(*) AS _copies")).selectExpr(*values, "_copies"))
-    numbers = f"IF(_copies = 1, array(1L), sequence(1L, least(_copies, {COPIES_PER_TASK})))"
-    early = counts.selectExpr(*columns, f"explode({numbers}) AS {COPY_NO}")
-    crowded = counts.where(f"_copies > {COPIES_PER_TASK}")
-    if crowded.count() == 0:
-        return early
-    starts = f"explode(sequence({COPIES_PER_TASK + 1}L, _copies, {COPIES_PER_TASK}L)) AS _start"
-    runs = crowded.selectExpr("*", starts).repartition(shuffle_partitions(df.sparkSession), "_start", *columns)
-    later = f"explode(sequence(_start, least(_copies, _start + {COPIES_PER_TASK - 1}))) AS {COPY_NO}"
-    return early.union(checkpointed(runs.selectExpr(*columns, later)))
+def _with_signs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    signs = _negative_zeros(df, columns).values()
+    return df.selectExpr("*", *(f"{sign} AS _sign{number}" for number, sign in enumerate(signs)))
+
+
+def _count_copies(df: DataFrame) -> DataFrame:
+    flags = {name: f"_sign{number}" for number, name in enumerate(_negative_zeros(df, df.columns))}
+    values = (f"IF({flags[c]}, -abs({c}), {c}) AS {c}" if c in flags else c for c in all_quoted(df.columns))
+    groups = _with_signs(df, df.columns).groupBy(*all_quoted(df.columns), *flags.values())
+    return groups.agg(F.expr("count(*) AS _copies")).selectExpr(*values, "_copies")
 
 
 def _ticket(df: DataFrame, lottery: str, key: Sequence[str], seed: int) -> str:
@@ -101,18 +147,91 @@ def sample_rows(
     """Draw ``n`` rows without replacement, or all if there are fewer, numbered by ``draw_no``.
 
     ``key`` names columns that are unique together. Without one, each copy of a row has its own chance.
-    ``one_pass`` draws the same rows without counting the table first, which suits the result of a join.
+    ``one_pass`` draws the same rows without counting the table first, which suits the result of a join:
+    each task keeps its ``n`` lowest tickets, and those are merged in a tree.
     """
     if key is None:
         df = number_copies(df)
         key = df.columns
     tickets = df.selectExpr("*", _ticket(df, "sample", key, seed) + " AS _ticket")
     # Tickets are uniform, so few more than n rows lie below this one, and fewer only with a chance under
-    # 1e-20. Without the bound, each of very many tasks sends its own n best rows to the last task.
-    share = 1 if one_pass else (n + 12 * math.sqrt(n) + 100) / max(df.count(), 1)
+    # 1e-20. With the bound, tasks have next to nothing to sort or to merge.
+    is_large = n > MAX_GATHERED_DRAWS
+    share = 1 if one_pass and not is_large else (n + 12 * math.sqrt(n) + 100) / max(df.count(), 1)
     if share < 1:
         tickets = tickets.where(f"_ticket < {int(share * 2**64) - 2**63}L")
-    return first_rows(tickets, ["_ticket", *key], n, "draw_no").drop("_ticket", COPY_NO)
+    if is_large:
+        numbered = with_position(checkpointed(tickets), ["_ticket", *key], "draw_no").where(f"draw_no <= {n}")
+        drawn = numbered.selectExpr("int(draw_no) AS draw_no" if n < 2**31 else "draw_no", *all_quoted(df.columns))
+    else:
+        drawn = first_rows(tickets, ["_ticket", *key], n, "draw_no")
+    return drawn.drop("_ticket", COPY_NO)
+
+
+@dataclass(frozen=True)
+class SplitCuts:
+    """The first tickets of validate and of test. Any table with the same keys can be labelled by them in one scan."""
+
+    key: Sequence[str]
+    seed: int
+    train_end: int
+    kept_end: int
+
+    @classmethod
+    def find(
+        cls, df: DataFrame, key: Sequence[str], seed: int = SEED, shares: SplitShares = SplitShares()
+    ) -> SplitCuts:
+        """Find the cuts from two scans of the key columns, or three beyond some 400 million rows."""
+        cuts = _tickets_at(df.selectExpr(f"{_ticket(df, 'split', key, seed)} AS ticket"), shares.positions)
+        if any(n_equal_before for _, n_equal_before in cuts):
+            raise _repeated_key(key)
+        return cls(key, seed, *(ticket for ticket, _ in cuts))
+
+    def label(self, df: DataFrame) -> DataFrame:
+        """Add ``split``."""
+        split = _split_of(_ticket(df, "split", self.key, self.seed), f"{self.train_end}L", f"{self.kept_end}L")
+        return df.selectExpr("*", split)
+
+
+def _tickets_at(tickets: DataFrame, positions: Callable[[int], Sequence[int]]) -> list[tuple[int, int]]:
+    """The tickets at some places of their order, given their number, each with how many equal ones lie before.
+
+    Tickets are uniform over a known range, so one histogram of their leading bits counts them and
+    narrows each place down to a small bin. Only those bins' tickets are fetched.
+    """
+
+    def histogram(rows: DataFrame, shift: int) -> Mapping[int, int]:
+        return dict(rows.groupBy(F.shiftright("ticket", shift)).count().collect())
+
+    def locate(sizes: Mapping[int, int], place: int) -> tuple[int, int]:
+        for number in sorted(sizes):
+            if place < sizes[number]:
+                return number, place
+            place -= sizes[number]
+        return 0, 0
+
+    shift = TICKET_BITS - BITS_PER_HISTOGRAM
+    bins = histogram(tickets, shift)
+    found = [locate(bins, place) for place in positions(sum(bins.values()))]
+    while shift and bins:
+        wanted = {number for number, _ in found}
+        inside = tickets.where(F.shiftright("ticket", shift).isin(wanted))
+        if sum(bins[number] for number in wanted) <= MAX_FETCHED_TICKETS:
+            step, bins = shift, Counter(inside.toArrow()["ticket"].to_pylist())
+        else:
+            step = min(shift, BITS_PER_HISTOGRAM)
+            bins = histogram(inside, shift - step)
+        found = [locate({b: n for b, n in bins.items() if b >> step == number}, place) for number, place in found]
+        shift -= step
+    return found
+
+
+def _split_of(ticket: str, train_end: str, kept_end: str) -> str:
+    return f"IF({ticket} < {train_end}, 'train', IF({ticket} < {kept_end}, 'validate', 'test')) AS split"
+
+
+def _repeated_key(key: Sequence[str]) -> ValueError:
+    return ValueError(f"Rows on both sides of a split drew the same ticket; is {list(key)} unique?")
 
 
 def with_split(
@@ -130,19 +249,18 @@ def with_split(
     if key is None:
         numbered = number_copies(df)
         return with_split(numbered, numbered.columns, stratify_by, seed, shares).drop(COPY_NO)
+    if not stratify_by:
+        return SplitCuts.find(df, key, seed, shares).label(df)
     train_end, kept_end = shares.ends("n_present")
     edges = {"_train_end": train_end, "_kept_end": kept_end}
     edges |= {f"{name}_before": f"{position} - 1" for name, position in edges.items()}
-    strata = [*stratify_by, "_stratum"]
-    ticket = _ticket(df, "split", key, seed)
-    # _stratum is always 0. It gives a table without strata a key to group and join on.
-    tickets = df.selectExpr("*", f"posexplode(array({ticket})) AS (_stratum, _ticket)")
-    values = tickets.selectExpr(*all_quoted(strata), "_ticket AS value")
-    cuts = SideTable.of(order_statistics(values, strata, edges).drop("n_present"))
+    tickets = df.selectExpr("*", f"{_ticket(df, 'split', key, seed)} AS _ticket")
+    values = tickets.selectExpr(*all_quoted(stratify_by), "_ticket AS value")
+    cuts = SideTable.of(order_statistics(values, stratify_by, edges).drop("n_present"))
     if not cuts.rows.where("_train_end = _train_end_before OR _kept_end = _kept_end_before").isEmpty():
-        raise ValueError(f"Rows on both sides of a split drew the same ticket; is {list(key)} unique?")
-    split = "CASE WHEN _ticket < _train_end THEN 'train' WHEN _ticket < _kept_end THEN 'validate' ELSE 'test' END"
-    return cuts.attach_to(tickets, strata).selectExpr(*all_quoted(df.columns), f"{split} AS split")
+        raise _repeated_key(key)
+    split = _split_of("_ticket", "_train_end", "_kept_end")
+    return cuts.attach_to(tickets, stratify_by).selectExpr(*all_quoted(df.columns), split)
 
 
 def split_parts(df: DataFrame) -> tuple[DataFrame, ...]:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from prepwright.functions.missing import missing_count, nan_to_null
 from prepwright.functions.sql_text import double, text
 from prepwright.operators.columns import exclude_values, keep_columns
-from prepwright.operators.ordering import trim_tails, with_position
+from prepwright.operators.ordering import between_tails, trim_tails, with_position
 from prepwright.operators.profile import column_info
 from prepwright.operators.pruning import MissingCounts, keep_dense_rows, prune_missing, sweep_required_shares
-from prepwright.operators.sampling import COPY_NO, SEED, SplitShares, number_copies, split_parts, with_split
+from prepwright.operators.sampling import COPY_NO, SEED, Copies, SplitCuts, SplitShares, split_parts, with_split
 from prepwright.plans.extract import LABELS, property_extract
 from prepwright.session import in_parallel
 from prepwright.sources.catalog import PREDICTIONS, PROPERTIES, Source, load
@@ -66,15 +66,21 @@ class StudyTable:
         seed: int,
         explored_only: bool = False,
     ) -> StudyTable:
-        """Keep single units, prune sparse data, trim both tails of assessed value, and split."""
+        """Keep single units, prune sparse data, trim both tails of assessed value, and split.
+
+        The columns of the order are stored once, and all four cuts are found on that narrow table. The
+        extract's own rows are then only filtered and labelled.
+        """
         homes = single_units(extract)
         dense = MissingCounts.of(homes, LABELS).dense_columns(column_share)
         carried = [*LABELS, *(() if explored_only else dense), *EXPLORED]
         pruned = keep_columns(keep_dense_rows(homes, row_share, dense), carried)
         # A listing's rows differ only in their error, so with the copy number this order is unique.
-        numbered = number_copies(pruned, identity=["id", "logerror"])
-        order = [*TRIM_ORDER, COPY_NO]
-        return cls(with_split(trim_tails(numbered, order, trim_fraction), order, seed=seed), dense)
+        copies, order = Copies.of(keep_columns(pruned, TRIM_ORDER)), [*TRIM_ORDER, COPY_NO]
+        keys = copies.numbered()
+        is_kept = between_tails(keys, order, trim_fraction, copies.n_rows)
+        cuts = SplitCuts.find(keys.where(is_kept), order, seed)
+        return cls(cuts.label(copies.number(pruned).where(is_kept)), dense)
 
 
 def train_homes(
@@ -117,8 +123,9 @@ def property_clean_split(
     """Clean the extract for study, store train, validate and test, and return their explored columns."""
     extract = property_extract(spark, source, cache=cache)
     study = StudyTable.prepare(extract, column_share, row_share, trim_fraction, seed)
-    store(keep_columns(study.rows, [*LABELS, *study.dense_columns, "split"]), output, "home_splits", ["split"])
-    return keep_columns(study.rows, [*LABELS, *EXPLORED, "split"])
+    stored = store(keep_columns(study.rows, [*LABELS, *study.dense_columns, "split"]), output, "home_splits", ["split"])
+    rows = stored if set(EXPLORED) <= set(study.dense_columns) else study.rows
+    return keep_columns(rows, [*LABELS, *EXPLORED, "split"])
 
 
 def cleaning_funnel(

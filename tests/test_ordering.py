@@ -5,7 +5,14 @@ import pytest
 
 from prepwright.operators import joins, ordering
 from prepwright.operators import quantiles as quantile_operators
-from prepwright.operators.ordering import first_rows, trim_tails, with_average_rank, with_position, with_totals_before
+from prepwright.operators.ordering import (
+    first_in_groups,
+    first_rows,
+    trim_tails,
+    with_average_rank,
+    with_position,
+    with_totals_before,
+)
 from prepwright.operators.quantiles import order_statistics, quantiles
 from prepwright.plans.common_sql import average_rank
 from prepwright.sources.scratch import local_table
@@ -66,6 +73,14 @@ def test_text_is_ordered_by_code_point(spark):
     assert sorted(map(tuple, first_rows(texts, ["word"], 3).collect())) == in_order[:3]
 
 
+@pytest.mark.parametrize("merged_rows", [250_000, 10])
+def test_each_groups_first_rows_survive_every_level_of_merging(as_if_large, monkeypatch, merged_rows):
+    monkeypatch.setattr(ordering, "MAX_MERGED_ROWS", merged_rows)
+    rows = as_if_large.range(0, 3_000, 1, 11).selectExpr("id", "IF(id % 3 > 0, NULL, id % 700) AS g", "hash(id) % 9 x")
+    expected = "SELECT *, row_number() OVER (PARTITION BY g ORDER BY x DESC, id)::INT AS place FROM t QUALIFY place <= 5"
+    assert_same_table(first_in_groups(rows, ["g"], "x DESC, id", 5, "place"), run_sql(expected, t=rows.toArrow()))
+
+
 def test_quartiles_interpolate(spark):
     table = local_table(spark, [(1.0, None), (2.0, NAN), (3.0, None), (4.0, None), (NAN, None)], "x double, y double")
     assert [tuple(row) for row in quantiles(table, ["x", "y"]).collect()] == [("x", 4, 1.75, 2.5, 3.25)]

@@ -59,6 +59,19 @@ def test_the_study_copies_only_its_own_columns_of_the_train_rows(spark, larger_s
     assert n_jobs[0] < 130
 
 
+def test_the_clean_split_finds_its_cuts_on_a_narrow_copy_and_returns_the_stored_rows(spark, larger_sample, tmp_path):
+    results, n_jobs = [], []
+
+    def clean():
+        results.append(cleaning.property_clean_split(spark, larger_sample, output=str(tmp_path)))
+        results[0].toArrow()
+
+    written = scratch_written_by(spark, lambda: n_jobs.append(jobs_started_by(spark, clean)))
+    assert list(written) == [(*cleaning.TRIM_ORDER, "_copies")]
+    assert all("home_splits" in path for path in results[0].inputFiles())
+    assert n_jobs[0] <= 52
+
+
 @pytest.mark.parametrize(
     "job, expected",
     [
