@@ -13,6 +13,7 @@ NULL_MARKERS = ("", "NA", "NULL", "NaN")
 FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 INTEGER = r"\A[+-]?[0-9]++\z"
 DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+NO_FRACTION = r"\.0*\z"
 NUMBER_PATTERNS = {"int": INTEGER, "bigint": INTEGER, "double": DECIMAL}
 
 # From narrow to wide: a column takes the first type that all its values fit.
@@ -41,6 +42,15 @@ def typed_or_null(value: str, data_type: str) -> str:
     return f"IF({value} RLIKE {text(NUMBER_PATTERNS[data_type])}, try_cast({value} AS {data_type}), NULL)"
 
 
+def typed_or_fail(value: str, data_type: str) -> str:
+    """The text as ``data_type``, or an error. Other tools write a missing number as "" and a whole one as 2.0."""
+    if data_type == "string":
+        return value
+    casts = (f"try_cast({form} AS {data_type})" for form in (value, f"regexp_replace({value}, {text(NO_FRACTION)}, '')"))
+    error = f"raise_error({text(f'Not a value of type {data_type}: ')} || {value})"
+    return f"IF({value} != '', coalesce({', '.join(casts)}, {error}), NULL)"
+
+
 def inferred_type(value: str) -> str:
     """An aggregate: the name of the narrowest type that all the texts fit, or 'string' if all are null."""
     tests = " ".join(f"WHEN {typed_or_null(value, to)} IS NOT NULL THEN {i}" for i, to in enumerate(INFERRED_TYPES))

@@ -16,8 +16,10 @@ from prepwright.plans.customers import KEY
 from prepwright.plans.segments import with_both_segments
 from prepwright.session import in_parallel
 from prepwright.sources.catalog import COLUMNS, CUSTOMERS, EXPORT_LINES, FLOWERS, PROPERTIES, Source, load
+from prepwright.sources.csv_exports import export_csv
+from prepwright.sources.csv_files import read_csv
 from prepwright.sources.scratch import checkpointed, new_folder
-from prepwright.sources.stored import StoredTable, store_all
+from prepwright.sources.stored import store_all
 from prepwright.sources.text_lines import read_lines
 
 
@@ -78,11 +80,11 @@ def csv_type_inference(spark: SparkSession, source: Source, *, files: str | None
 def property_csv_export(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Export the roll as CSV in place of any earlier export, and return what the files read back as.
 
-    Other tools find the current files listed in ``properties_csv/_manifest.txt``.
+    The folder ``properties_csv`` holds just the current files, so any CSV reader can be pointed at it.
     """
-    export = StoredTable(spark, f"{output or new_folder(spark, 'output')}/properties_csv", "csv")
-    export.replace(load(spark, source, PROPERTIES))
-    return export.read()
+    roll, folder = load(spark, source, PROPERTIES), f"{output or new_folder(spark, 'output')}/properties_csv"
+    export_csv(roll, folder)
+    return read_csv(spark, folder, roll.schema)
 
 
 JOBS = (customer_csv_load, customer_csv_study, flower_csv_load, csv_type_inference, property_csv_export)

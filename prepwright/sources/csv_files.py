@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from prepwright.functions.csv_fields import NULL_MARKERS, field_value, inferred_type
+from prepwright.functions.csv_fields import NULL_MARKERS, field_value, inferred_type, typed_or_fail
 from prepwright.functions.missing import is_present, nan_to_null
-from prepwright.functions.sql_text import all_quoted
+from prepwright.functions.sql_text import all_quoted, quoted, text
+from prepwright.operators.columns import require_columns
+from prepwright.sources.csv_records import IrregularQuoting, read_records, split_lines
 
 # RFC 4180 quoting in UTF-8, with white space, NUL characters and fractions of a second kept.
 DIALECT = {
@@ -25,32 +31,55 @@ TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-# A file whose fields may hold line breaks is read by a single task, so files are kept short.
+# Spark's own reader gives a file whose fields may hold line breaks to a single task, so files are kept short.
 ROWS_PER_FILE = 500_000
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write a new folder of CSV files. Null and NaN become an empty field, empty text ``""``."""
     if len(df.columns) == 1 and not df.where(f"NOT {is_present(df, df.columns[0])}").isEmpty():
         raise ValueError("A missing value in a table of one column would be a blank line, which readers skip")
     writer = nan_to_null(df).write.options(**DIALECT, **TIME_FORMATS)
-    writer.options(lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    writer.options(lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path, header=header, compression="none")
+
+
+def header_line(names: Sequence[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(names)
+    return line.getvalue()
 
 
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote. A header or a value that does not fit the schema fails the job."""
-    # Spark's default null marker is empty text, which would turn a quoted "" into null as well.
-    # Bare empty fields read as null under any marker, so one that no file holds keeps them apart.
-    unused_marker = uuid.uuid4().hex
-    reader = spark.read.schema(schema).options(**DIALECT, nullValue=unused_marker, lineSep="\n")
+    reader = spark.read.schema(schema).options(**DIALECT, nullValue=_unused_marker(), lineSep="\n")
     return reader.csv(paths, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
+def read_csv_file(spark: SparkSession, path: str, schema: StructType | str, row_no: str = "row_no") -> DataFrame:
+    """Read one file of any size with many tasks, and number its records from 0 in ``row_no``.
+
+    The schema's columns are found by name, so a file of another tool may have more of them, in any order.
+    A bare empty field is null, and ``""`` is empty text. A record that does not fit fails the job.
+    """
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    texts = _split_fields(spark, path, _whole_files(spark, path).columns, "FAILFAST")
+    require_columns(texts, fields.names)
+    values = (f"{typed_or_fail(quoted(f.name), f.dataType.simpleString())} AS {quoted(f.name)}" for f in fields)
+    return texts.selectExpr(f"_record_no - 1 AS {quoted(row_no)}", *values)
+
+
 def read_csv_fields(
     spark: SparkSession, path: str, null_markers: Sequence[str] = NULL_MARKERS, multi_line: bool = True
 ) -> DataFrame:
-    """Every field as text under its header's name; empty fields and the markers are null."""
-    fields = spark.read.options(**DIALECT).csv(path, multiLine=multi_line, enforceSchema=False)
+    """Every field as text under its header's name; empty fields and the markers are null.
+
+    Large files are shared among tasks even if fields hold line breaks. Only files with quotes that break
+    the rules of CSV are left to Spark's forgiving reader, at one task each.
+    """
+    fields = _whole_files(spark, path, multi_line)
+    if multi_line and split_lines(spark, path).rdd.getNumPartitions() > fields.rdd.getNumPartitions():
+        with suppress(IrregularQuoting):
+            fields = _split_fields(spark, path, fields.columns, "PERMISSIVE").drop("_record_no")
     columns = all_quoted(fields.columns)
     return fields.selectExpr(*(f"{field_value(name, ['', *null_markers])} AS {name}" for name in columns))
 
@@ -62,9 +91,35 @@ def scan_csv(
 
     Types are inferred from all rows. Spark's own inference knows only one null marker, and would take
     a column of numbers with any other for text. Turn ``multi_line`` off if no field holds a line
-    break; Spark can then split large files.
+    break, which saves a scan of large files.
     """
     texts = read_csv_fields(spark, path, null_markers, multi_line)
     columns = all_quoted(texts.columns)
     [types] = texts.selectExpr(*map(inferred_type, columns)).collect()
     return texts.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in zip(columns, types)))
+
+
+def _whole_files(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    return spark.read.options(**DIALECT).csv(path, multiLine=multi_line, enforceSchema=False)
+
+
+def _split_fields(spark: SparkSession, path: str, names: Sequence[str], mode: str) -> DataFrame:
+    """``_record_no`` and the texts of every record after the header, which in each file must be ``names``."""
+    places = [f"field{number}" for number in range(len(names))]
+    options = {**DIALECT, "header": "false", "lineSep": "\n", "nullValue": _unused_marker(), "mode": mode}
+    parsed = F.from_csv("record", ", ".join(f"{place} string" for place in places), options)
+    # A later filter cannot pass a generator, so it never has a record parsed a second time.
+    rows = read_records(spark, path).select("record_no", F.inline(F.array(parsed)))
+    header = f"to_json(array({', '.join(f'lower({place})' for place in places)}))"
+    expected = f"to_json(array({', '.join(f'lower({text(name)})' for name in names)}))"
+    is_odd = f"IF({header} = {expected}, false, raise_error('A CSV header is ' || {header} || ', not ' || {expected}))"
+    named = (f"{place} AS {quoted(name)}" for place, name in zip(places, names))
+    return rows.where(f"IF(record_no > 0, true, {is_odd})").selectExpr("record_no AS _record_no", *named)
+
+
+def _unused_marker() -> str:
+    """Spark's default null marker is empty text, which would turn a quoted "" into null as well.
+
+    Bare empty fields read as null under any marker, so one that no file holds keeps them apart.
+    """
+    return uuid.uuid4().hex

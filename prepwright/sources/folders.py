@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import closing
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -12,14 +14,36 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
+        self._spark, self._jvm = spark, spark._jvm
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._path_class(self.path)
+        self._root = self._path_class(str(path))
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def name(self) -> str:
+        return self._root.getName()
+
+    def parent(self) -> Folder:
+        return Folder(self._spark, self._files.makeQualified(self._root).getParent().toString())
+
+    def child(self, name: str) -> Folder:
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    def qualified_path(self) -> str:
+        """The absolute path with its file system."""
+        return self._files.makeQualified(self._root).toString()
+
+    def mounted_path(self) -> Path | None:
+        """The path for the operating system's own file functions, if it is one of theirs."""
+        address = self._files.makeQualified(self._root).toUri()
+        return Path(address.getPath()) if address.getScheme() == "file" else None
+
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
 
@@ -39,6 +63,31 @@ class Folder:
         with closing(self._files.create(self._path_class(self._root, name))) as stream:
             stream.write(bytearray(text.encode()))
 
+    def concatenate(self, parts: Sequence[str], name: str) -> None:
+        """Make a new file of the ``parts``, end to end. Only for parts that the application made.
+
+        HDFS relinks their blocks, which uses them up. Other file systems take the bytes as one stream.
+        """
+        whole, sources = self._path_class(self._root, name), [self._path_class(self._root, part) for part in parts]
+        can_relink = self._files.hasPathCapability(self._root, "fs.capability.paths.concat")
+        with closing(self._files.create(whole, False)) as output:
+            for source in () if can_relink else sources:
+                with closing(self._files.open(source)) as stream:
+                    stream.transferTo(output)
+        if can_relink:
+            filled = [source for source in sources if self._files.getFileStatus(source).getLen()]
+            array = self._spark.sparkContext._gateway.new_array(self._path_class, len(filled))
+            array[:] = filled
+            self._files.concat(whole, array)
+
+    def move_to(self, target: Folder) -> None:
+        """Give this file or folder a path that nothing has yet."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._files.mkdirs(target.parent()._root)
+        if not self._files.rename(self._root, target._root):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
     def remove(self) -> None:
         """Remove this folder now. Only for folders that the application made."""
         self._files.delete(self._root, True)
