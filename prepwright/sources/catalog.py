@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from prepwright.functions.sql_text import quoted
+from prepwright.functions.sql_text import quoted, text
 from prepwright.session import in_parallel
 from prepwright.sources.csv_files import read_csv_fields
 from prepwright.sources.database import Database
@@ -84,10 +84,10 @@ COLUMNS: dict[str, dict[str, str]] = {
     **{lookup: {f"{lookup}id": "bigint", description: "string"} for lookup, description in LOOKUPS.items()},
 }
 
-# The column whose ranges the readers of a database table share. One parcel can hold much of the predictions.
+# The columns whose quantiles part a database table among its readers. Later ones part a frequent value of the first.
 SPLIT_COLUMNS = {
     PROPERTIES: "id",
-    PREDICTIONS: "transactiondate",
+    PREDICTIONS: "transactiondate, parcelid, logerror",
     CUSTOMERS: "customer_id",
     FLOWERS: "specimen_id",
     EXPORT_LINES: "line_no",
@@ -99,6 +99,18 @@ def schema_of(table: str) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in COLUMNS[table].items())
 
 
+def row_tag(table: str) -> str:
+    """SQL for a hash that tells a loaded table's rows apart, identical ones too, without grouping them.
+
+    It takes in the row's file, by its path within the table, and its place there. So it is the same
+    whenever the same files are read, wherever the table lies. The files of a fetched table go by their numbers.
+    """
+    path, name, folder = "_metadata.file_path", "_metadata.file_name", text(f"/{table}.parquet")
+    number = f"substring_index({name}, '-', 2) || substring_index({name}, '-', -1)"
+    file = f"IF(contains({path}, {folder}), substring_index({path}, {folder}, -1), {number})"
+    return f"xxhash64({file}, _metadata.row_index, *)"
+
+
 def load(
     spark: SparkSession, source: Source, table: str, narrow: Callable[[DataFrame], DataFrame] = lambda df: df
 ) -> DataFrame:

@@ -7,12 +7,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prepwright.sources.key_ranges import KeyRanges
+
 
 @dataclass(frozen=True)
 class Database:
     """Connection details. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
 
-    ``split_columns`` names, by table, the column whose ranges the readers share, in place of the catalog's choice.
+    ``split_columns`` gives, by table, the ``split_on`` of its query, in place of the catalog's choice.
     """
 
     url: str = field(repr=False)
@@ -24,25 +26,18 @@ class Database:
     def query(self, spark: SparkSession, sql: str, split_on: str | None = None) -> DataFrame:
         """Have the database run ``sql`` and return its result, with column names in lower case.
 
-        With ``split_on``, an integer or date column of the result, ``readers`` connections each
-        fetch one range of it. The outer ranges are open-ended and the first takes the nulls, so
-        every row is read exactly once.
+        ``split_on`` names number or date columns of the result, separated by commas. ``readers``
+        connections then each fetch an even share of the rows, cut at quantiles of the first column. A
+        value that is too frequent for one reader is cut along the next. Every row is read exactly once.
         """
-        result = f"({sql}) query_result"
-        ranges = {}
+        result, predicates = f"({sql}) query_result", None
         if split_on is not None and self.readers > 1:
-            bounds = f"(SELECT MIN({split_on}) AS lowest, MAX({split_on}) AS highest FROM {result}) bounds"
-            lowest, highest = self._read(spark, bounds).first()
-            if lowest is not None:
-                ranges = {
-                    "partitionColumn": split_on,
-                    "lowerBound": str(lowest),
-                    "upperBound": str(highest),
-                    "numPartitions": str(self.readers),
-                }
-        rows = self._read(spark, result, **ranges)
+            keys = [name.strip() for name in split_on.split(",")]
+            ranges = KeyRanges(lambda counts: self._read(spark, f"({counts}) key_counts").collect(), result, keys)
+            predicates = ranges.predicates(self.readers)
+        rows = self._read(spark, result, predicates)
         return rows.toDF(*(name.lower() for name in rows.columns))
 
-    def _read(self, spark: SparkSession, relation: str, **ranges: str) -> DataFrame:
-        options = {"fetchsize": str(self.fetch_size), **self.options, **ranges}
-        return spark.read.format("jdbc").options(url=self.url, dbtable=relation, **options).load()
+    def _read(self, spark: SparkSession, relation: str, predicates: list[str] | None = None) -> DataFrame:
+        options = {name: str(value) for name, value in {"fetchsize": self.fetch_size, **self.options}.items()}
+        return spark.read.jdbc(self.url, relation, predicates=predicates, properties=options)

@@ -30,7 +30,7 @@ from prepwright.sources.stored import StoredTable, cached, read_table
 from prepwright.sources.text_lines import read_lines
 from tests.comparing import assert_same_table, run_sql
 from tests.made_up_tables import CUSTOMER_HEADER, TROUBLESOME_TEXTS
-from tests.watching import physical_plan
+from tests.watching import physical_plan, rows_per_task
 
 
 def ids(df):
@@ -71,6 +71,35 @@ def test_parallel_readers_get_every_row_once_despite_gaps_and_nulls(spark, datab
     assert_same_table(result, rows.where("id <> 4"))
 
 
+@pytest.mark.parametrize(
+    "key, split_on",
+    [
+        ("bigint(exp(id / 140))", "k"),
+        ("IF(id < 5990, id, id * 1000000000000)", "k"),
+        ("pow(id - 3000, 9) / 7", "k"),
+        ("CAST(1000 / (id + 1) AS DECIMAL(20, 9))", "k"),
+        ("timestamp_millis(id * id * id)", "k"),
+        ("DATE '2017-01-01' + IF(id % 3 = 0, 40, int(sqrt(id)))", "k, id"),
+        ("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END", "k, gappy, id"),
+    ],
+)
+def test_on_a_skewed_key_no_reader_gets_much_more_than_its_share(spark, database, key, split_on):
+    rows = spark.range(6_000).selectExpr(f"{key} AS k", "IF(id % 5 = 0, id, NULL) AS gappy", "id")
+    copy_into(database, rows, "items")
+    result = database.query(spark, "SELECT * FROM items", split_on)
+    assert_same_table(result, rows)
+    assert max(rows_per_task(result)) <= 1.5 * 6_000 / database.readers
+
+
+def test_rows_that_arrive_after_the_ranges_were_cut_are_read_once(spark, database):
+    early = spark.range(300).selectExpr("nullif(IF(id < 200, 50, id), -1) AS k", "nullif(id, -1) AS id")
+    late = local_table(spark, [(k, n) for k in (None, -9, 50, 60, 999) for n in (None, -9, 70, 999)], "k long, id long")
+    copy_into(database, early, "items")
+    result = database.query(spark, "SELECT * FROM items", "k, id")
+    late.toDF("K", "ID").write.jdbc(database.url, "items", mode="append")
+    assert_same_table(result, early.union(late))
+
+
 def test_a_database_sends_only_the_wanted_rows_and_columns(spark, sample, database):
     copy_into(database, load(spark, sample, CUSTOMERS), CUSTOMERS)
     plans = []
@@ -219,11 +248,19 @@ def test_a_second_export_replaces_the_first(spark, sample, degenerate, tmp_path)
     second = csv_exchange.property_csv_export(spark, degenerate, output=str(tmp_path))
     assert ids(second) == [1, 2, 3]
     assert {path.read_text().split("\n")[0] for path in tmp_path.rglob("*.csv")} == {",".join(second.columns)}
-    export = tmp_path / "properties_csv"
-    files = ((export / name).read_text().splitlines(True) for name in (export / "_manifest.txt").read_text().split())
+    assert spark.read.csv(f"{tmp_path}/properties_csv", header=True, multiLine=True).count() == 3
+    files = (path.read_text().splitlines(True) for path in (tmp_path / "properties_csv").rglob("*.csv"))
     assert sorted(row["id"] for lines in files for row in csv.DictReader(lines)) == ["1", "2", "3"]
 
 
+def test_a_csv_table_lists_its_current_files(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "csv")
+    for n_rows in (9, 3):
+        table.replace(spark.range(n_rows))
+    files = ((tmp_path / name).read_text().splitlines() for name in (tmp_path / "_manifest.txt").read_text().split())
+    assert sorted(row["id"] for lines in files for row in csv.DictReader(lines)) == ["0", "1", "2"]
+
+
 def test_pruning_and_encoding_jobs_store_their_tables(spark, awkward, tmp_path):
     report = cleaning.drop_sparse_columns(spark, awkward, output=str(tmp_path)).orderBy("column_no").collect()
     dense = read_table(spark, f"{tmp_path}/dense_properties")
