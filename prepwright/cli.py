@@ -87,7 +87,9 @@ OPTION_HELP = {
     "centres": "stored table of segment centres to use in place of the built-in ones",
     "decay": "weight that earlier customers keep at each batch",
     "sql": "query for the database to run",
-    "split_on": "integer or date column of the result whose ranges the readers share",
+    "split_on": "number or date columns of the result, separated by commas, along which the readers share it",
+    "file": "CSV file of the cache; once it is there the source is no longer read",
+    "rebuild_roll": "store the roll by parcel anew, after the source's has changed",
     "every": "keep running with a batch at this interval, such as '5 minutes'",
 }
 
@@ -114,7 +116,7 @@ def _add_job(commands: Any, job: Callable[..., Any]) -> argparse.ArgumentParser:
     command.add_argument("--jdbc-options", type=Path, metavar="FILE", help="JSON file with user, password and so on")
     command.add_argument("--readers", type=int, default=Database.readers, metavar="N", help="database connections")
     command.add_argument(
-        "--split-column", action="append", default=[], metavar="TABLE=COLUMN", help="how the readers share a table"
+        "--split-column", action="append", default=[], metavar="TABLE=COLUMNS", help="how the readers share a table"
     )
     for option in _options(job):
         flag, meaning = f"--{_dashed(option.name)}", OPTION_HELP[option.name]
@@ -124,7 +126,7 @@ def _add_job(commands: Any, job: Callable[..., Any]) -> argparse.ArgumentParser:
             meaning += " (default: %(default)s)"
             command.add_argument(flag, type=type(option.default), default=option.default, help=meaning)
         else:
-            is_required = option.default is option.empty or option.name in ("cache", "output")
+            is_required = option.default is option.empty or option.name in ("cache", "file", "output")
             command.add_argument(flag, required=is_required, help=meaning)
     return command
 

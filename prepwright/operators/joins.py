@@ -16,7 +16,7 @@ from prepwright.functions.sizes import fixed_row_bytes, row_bytes
 from prepwright.functions.sql_text import all_quoted, listed, quoted
 from prepwright.operators.columns import keep_columns, rename_columns, require_present
 from prepwright.session import in_parallel, shuffle_partitions
-from prepwright.sources.scratch import checkpointed, checkpointed_by
+from prepwright.sources.scratch import checkpointed
 
 JoinType = Literal["inner", "left"]
 
@@ -140,27 +140,6 @@ def salted_join(
     return _join(hot.deal(facts, on), hot.repeat(other, on), [*on, "_salt"], how, match_nulls).drop("_salt")
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A large table shuffled by its key once, so that batch after batch can join it without moving it again."""
-
-    rows: DataFrame
-    key: Sequence[str]
-
-    @classmethod
-    def of(cls, df: DataFrame, key: Sequence[str]) -> KeyedTable:
-        return cls(checkpointed_by(df, key), key)
-
-    def join(self, batch: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        """The inner join. Only the batch moves, and with its hot keys the few rows that they meet."""
-        hot = hot or HotKeys.find(batch, self.key)
-        is_hot = hot.matches(self.key)
-        joined = _join(batch.where(f"NOT {is_hot}"), self.rows, self.key, "inner", match_nulls=False)
-        if not hot.parts:
-            return joined
-        return joined.union(salted_join(batch.where(is_hot), self.rows.where(is_hot), self.key, hot=hot))
-
-
 @dataclass(frozen=True)
 class SideTable:
     """Computed values per key, such as statistics per group, whose size has been checked."""
@@ -181,9 +160,13 @@ class SideTable:
             head = sent.limit(MAX_BROADCAST_ROWS + 1).toArrow()
             if head.num_rows <= MAX_BROADCAST_ROWS and not head["row"].null_count:
                 return cls(df.sparkSession.createDataFrame(head.flatten().rename_columns(df.columns), schema), True)
-        written = checkpointed(df)
-        n_rows, n_bytes = written.selectExpr("count(*)", f"coalesce(sum({row_bytes(df.schema)}), 0)").first()
-        return cls(written, is_small=n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES)
+        return cls.measured(checkpointed(df))
+
+    @classmethod
+    def measured(cls, stored: DataFrame) -> SideTable:
+        """Wrap a table that is already written, measuring it where it lies."""
+        n_rows, n_bytes = stored.selectExpr("count(*)", f"coalesce(sum({row_bytes(stored.schema)}), 0)").first()
+        return cls(stored, is_small=n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES)
 
     @classmethod
     def counted(cls, df: DataFrame, n_rows: int, varying_bytes: int | None = None) -> SideTable:

@@ -12,18 +12,13 @@ from pyspark.sql import functions as F
 from prepwright.functions.missing import is_present, nan_to_null
 from prepwright.functions.sql_text import expressions, text
 from prepwright.operators.columns import drop_columns, keep_columns, require_present
-from prepwright.operators.joins import (
-    HotKeys,
-    KeyedTable,
-    SideTable,
-    join_latest,
-    latest_per_key,
-    lookup_join,
-    salted_join,
-)
+from prepwright.operators.joins import HotKeys, SideTable, join_latest, latest_per_key, lookup_join, salted_join
+from prepwright.operators.keyed_tables import KeyedTable
 from prepwright.operators.upserts import LatestRowsTable
 from prepwright.session import in_parallel
-from prepwright.sources.catalog import COLUMNS, LOOKUPS, PREDICTIONS, PROPERTIES, Source, load
+from prepwright.sources.bucketed import BucketedTable
+from prepwright.sources.catalog import COLUMNS, LOOKUPS, PREDICTIONS, PROPERTIES, Source, load, row_tag
+from prepwright.sources.csv_exports import cached_csv_file
 from prepwright.sources.scratch import checkpointed, new_folder
 from prepwright.sources.stored import StoredTable, cached, store
 
@@ -39,6 +34,12 @@ DROPPED_CODES = [name for name in COLUMNS[PROPERTIES] if "typeid" in name and na
 UNDECODED_CODES = [name for name in DROPPED_CODES if name.removesuffix("id") not in LOOKUPS]
 LAND_USES, LAND_USE_CODE = "propertylandusetype", "propertylandusetypeid"
 
+EXTRACT_COLUMNS = {
+    **{name: data_type for name, data_type in COLUMNS[PROPERTIES].items() if name not in DROPPED_CODES},
+    **COLUMNS[PREDICTIONS],
+    **dict.fromkeys(LOOKUPS.values(), "string"),
+}
+
 Lookups = Mapping[str, SideTable]
 
 
@@ -82,13 +83,12 @@ def for_pairing(columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
 def transactions(spark: SparkSession, source: Source, columns: Sequence[str]) -> DataFrame:
     """The named columns of every prediction paired with every listing of its parcel, NaN as null.
 
-    Among them may be ``sale_tag``, a hash of the prediction and its place in its file. It tells
-    repeated rows apart without grouping them, and is the same whenever the same files are read.
+    Among them may be ``sale_tag``, the prediction's ``row_tag``.
     """
     tables = (partial(load, spark, source, table, for_pairing(columns)) for table in (PREDICTIONS, PROPERTIES))
     sales, listings = in_parallel(spark, *tables)
     if "sale_tag" in columns:
-        sales = sales.selectExpr("*", "xxhash64(_metadata.file_size, _metadata.row_index, *) AS sale_tag")
+        sales = sales.selectExpr("*", f"{row_tag(PREDICTIONS)} AS sale_tag")
     return pair_with_listings(sales, listings, columns)
 
 
@@ -137,16 +137,32 @@ def property_extract(spark: SparkSession, source: Source, *, cache: str | None =
     return cached(table, lambda: build_extract(spark, source))
 
 
+def property_single_file_cache(spark: SparkSession, source: Source, *, file: str | None = None) -> DataFrame:
+    """Acquire the extract through one ordered CSV file, which many tasks read, with each record's ``row_no``.
+
+    If the file is there, whoever wrote it, the source is not touched.
+    """
+    schema = ", ".join(f"{name} {data_type}" for name, data_type in EXTRACT_COLUMNS.items())
+    file = file or f"{new_folder(spark, 'cache')}/property_extract.csv"
+    return cached_csv_file(spark, file, schema, ["id", "logerror"], lambda: build_extract(spark, source))
+
+
+def homes_by_parcel(spark: SparkSession, source: Source, folder: str, rebuild: bool = False) -> KeyedTable:
+    """The located homes as ``folder`` keeps them, bucketed by parcel. Only the first call reads the source."""
+    table = BucketedTable(spark, f"{folder}/homes_by_parcel", PARCEL)
+    return KeyedTable.stored(table, lambda: located_homes(spark, source), rebuild)
+
+
 class RefreshedExtract:
     """A stored extract that batches of new predictions are merged into, in any order.
 
     Rows past the cutoff are stored too and hidden on reading. They are what keeps a parcel out when
-    one of its earlier predictions arrives late. The homes are shuffled once, for the first batch that
-    this object merges, and later batches move only themselves.
+    one of its earlier predictions arrives late. The homes are stored beside the extract with its first
+    batch. Any later batch, in this process or another, reads just the files that can hold its parcels.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, output: str):
-        self._spark, self._source = spark, source
+    def __init__(self, spark: SparkSession, source: Source, output: str, rebuild_roll: bool = False):
+        self._spark, self._source, self._output, self._rebuild_roll = spark, source, output, rebuild_roll
         self._rows = LatestRowsTable(StoredTable(spark, f"{output}/refreshed_extract"), PARCEL, "transactiondate")
 
     def merge(self, predictions: DataFrame, batch: str) -> None:
@@ -155,25 +171,41 @@ class RefreshedExtract:
             homes, lookups = self._listings
             sales = keep_columns(predictions, COLUMNS[PREDICTIONS])
             hot = HotKeys.find(sales, PARCEL)
-            joined = homes.join(latest_per_key(sales, PARCEL, "transactiondate", hot), hot)
+            joined = homes.join(latest_per_key(sales, PARCEL, "transactiondate", hot), hot, keys_from=sales)
             self._rows.upsert(_as_extract(joined, homes.rows, lookups), batch)
 
     @cached_property
-    def _listings(self) -> tuple[KeyedTable, Lookups]:
-        lookups = load_lookups(self._spark, self._source)
-        return KeyedTable.of(located_homes(self._spark, self._source, lookups), PARCEL), lookups
+    def _listings(self) -> Sequence[KeyedTable | Lookups]:
+        homes = partial(homes_by_parcel, self._spark, self._source, self._output, self._rebuild_roll)
+        return in_parallel(self._spark, homes, partial(load_lookups, self._spark, self._source))
 
     def read(self) -> DataFrame:
         return _up_to_cutoff(self._rows.read())
 
 
-def refresh_extract(spark: SparkSession, source: Source, *, delivery: str, batch: str, output: str) -> DataFrame:
-    """Merge the predictions table in the ``delivery`` folder into the stored extract, once per batch name."""
-    extract = RefreshedExtract(spark, source, output)
+def refresh_extract(
+    spark: SparkSession, source: Source, *, delivery: str, batch: str, output: str, rebuild_roll: bool = False
+) -> DataFrame:
+    """Merge the predictions table in the ``delivery`` folder into the stored extract, once per batch name.
+
+    ``rebuild_roll`` stores the homes anew from the source, for this and later batches.
+    """
+    extract = RefreshedExtract(spark, source, output, rebuild_roll)
     extract.merge(load(spark, delivery, PREDICTIONS), batch)
     return extract.read()
 
 
+def last_day_home_sales(
+    spark: SparkSession, source: Source, *, cache: str | None = None, rebuild_roll: bool = False
+) -> DataFrame:
+    """Look up the located homes behind the predictions of the last recorded day, in the roll stored by parcel."""
+    homes = homes_by_parcel(spark, source, cache or new_folder(spark, "cache"), rebuild_roll)
+    sales = load(spark, source, PREDICTIONS)
+    [last_day] = sales.select(F.max("transactiondate")).first()
+    columns = [*LABELS, "transactiondate", "logerror", "regionidzip", "yearbuilt", "taxvaluedollarcnt"]
+    return pair_with_listings(sales.where(F.col("transactiondate") == last_day), homes, columns)
+
+
 def latest_predictions(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce the prediction history to the rows on each parcel's latest date."""
     return nan_to_null(latest_per_key(load(spark, source, PREDICTIONS), PARCEL, "transactiondate"))
@@ -236,7 +268,9 @@ def extract_reconciliation(spark: SparkSession, source: Source, *, output: str |
 
 JOBS = (
     property_extract,
+    property_single_file_cache,
     refresh_extract,
+    last_day_home_sales,
     latest_predictions,
     decode_property_types,
     last_sale_dates,

@@ -25,6 +25,9 @@ WHERE year(transactiondate) < 2018 AND latitude + longitude IS NOT NULL
 
 PROPERTY_EXTRACT = f"SELECT {', '.join(EXTRACT_TYPES)} FROM {_SOLD_HOMES}"
 
+NUMBERED_EXTRACT = f"""
+SELECT row_number() OVER (ORDER BY id, logerror NULLS LAST) - 1 AS row_no, * FROM ({PROPERTY_EXTRACT})"""
+
 EXTRACT_WITH_ALL_CODES = f"SELECT {', '.join(COLUMNS[PROPERTIES] | EXTRACT_TYPES)} FROM {_SOLD_HOMES}"
 
 LAST_SALE_DATES = """
@@ -36,6 +39,11 @@ SINGLE_FAMILY_HOMES = f"""
 SELECT {", ".join(name for name in EXTRACT_TYPES if name not in ("logerror", "transactiondate"))}
 FROM {DECODED_ROLL} WHERE latitude + longitude IS NOT NULL AND propertylandusedesc = 'Single Family Residential'"""
 
+LAST_DAY_HOME_SALES = f"""
+SELECT id, parcelid, transactiondate, logerror, regionidzip, yearbuilt, taxvaluedollarcnt
+FROM {SALES} sales JOIN ({SINGLE_FAMILY_HOMES}) homes USING (parcelid)
+WHERE transactiondate = (SELECT max(transactiondate) FROM predictions_2017)"""
+
 PREVIOUS_SALE_ERRORS = f"""
 SELECT sales.parcelid, transactiondate, logerror, previous_date, n_previous, previous_error
 FROM {SALES} sales ASOF JOIN (

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from prepwright.functions.sql_text import all_quoted
-from prepwright.session import setting, shuffle_partitions
+from prepwright.session import setting
 from prepwright.sources.folders import Folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -47,16 +46,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return _written(df, new_folder(df.sparkSession, "step"))
 
 
-def checkpointed_by(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Compute ``df`` once, partitioned and sorted by ``key``. Later joins on that key neither shuffle nor sort it."""
-    spark, columns = df.sparkSession, all_quoted(key)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    # A checkpoint remembers its partitioning only if the plan was fixed in advance.
-    with setting(spark, "spark.sql.adaptive.enabled", "false"):
-        return df.repartition(shuffle_partitions(spark), *columns).sortWithinPartitions(*columns).checkpoint()
-
-
 def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path, mode="errorifexists")
     Folder(df.sparkSession, path).remove_at_exit()

@@ -132,19 +132,22 @@ class StoredTable:
             self._folder.write_text(self._unfinished.abandoned_mark, "")
         version = self._unfinished = Version.named(name)
         self._last_number = version.number
-        path = f"{self._folder.path}/{name}"
-        if self._format == "csv":
-            self._folder.write_text(version.schema_file, df.schema.json())
-            write_csv(df, path)
-        else:
-            _write_parquet(df, path, partition_by)
+        self._write_files(df, version, partition_by)
         if not self._is_complete(name):
-            raise RuntimeError(f"No _SUCCESS file in {path}; the cluster must not turn these markers off")
+            raise RuntimeError(f"No _SUCCESS file in {self.path}/{name}; the cluster must not turn these markers off")
         self._versions.append(version)
         self._schema, self._unfinished = df.schema, None
         if self._format == "csv":
             self._publish_manifest()
 
+    def _write_files(self, df: DataFrame, version: Version, partition_by: Sequence[str]) -> None:
+        path = f"{self._folder.path}/{version.name}"
+        if self._format == "csv":
+            self._folder.write_text(version.schema_file, df.schema.json())
+            write_csv(df, path)
+        else:
+            _write_parquet(df, path, partition_by)
+
     def _publish_manifest(self) -> None:
         """List the current CSV files, one per line and relative to the table's folder."""
         folders = {version.name: Folder(self.spark, path) for version, path in zip(self._current(), self.paths())}

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from prepwright.functions.missing import nan_to_null
 from prepwright.functions.sql_text import double
-from prepwright.operators.joins import KeyedTable, latest_per_key
+from prepwright.operators.joins import latest_per_key
+from prepwright.operators.keyed_tables import KeyedTable
 from prepwright.operators.outliers import FENCE_FACTOR, OUTER_QUARTILES, with_fences
 from prepwright.operators.quantiles import quantiles
 from prepwright.operators.two_sample import sample_moments, welch_from_moments
@@ -16,6 +17,7 @@ from prepwright.operators.upserts import LatestRowsTable
 from prepwright.plans.cleaning import single_units
 from prepwright.plans.error_study import by_home_age
 from prepwright.plans.extract import CUTOFF, PARCEL, for_pairing, located_homes, pair_with_listings
+from prepwright.sources.bucketed import BucketedTable
 from prepwright.sources.catalog import PREDICTIONS, PROPERTIES, Source, load
 from prepwright.sources.stored import StoredTable, cached
 from prepwright.streaming.batches import add_moments, start_batches
@@ -40,12 +42,16 @@ def keep_latest_predictions(predictions: DataFrame, *, output: str, every: str |
 
 
 def enrich_predictions(
-    predictions: DataFrame, *, source: Source, output: str, every: str | None = None
+    predictions: DataFrame, *, source: Source, output: str, rebuild_roll: bool = False, every: str | None = None
 ) -> StreamingQuery:
-    """Append the predictions for located single-unit, single-family homes, with facts about the home."""
+    """Append the predictions for located single-unit, single-family homes, with facts about the home.
+
+    The first run stores the homes by parcel, and later runs use that copy unless ``rebuild_roll`` is set.
+    """
     spark = predictions.sparkSession
     columns = [*SALE_COLUMNS, *HOME_COLUMNS]
-    homes = KeyedTable.of(single_units(located_homes(spark, source)).transform(for_pairing(columns)), PARCEL)
+    roll = BucketedTable(spark, f"{output}/single_units_by_parcel", PARCEL)
+    homes = KeyedTable.stored(roll, lambda: for_pairing(columns)(single_units(located_homes(spark, source))), rebuild_roll)
     enriched = StoredTable(spark, f"{output}/enriched_predictions")
 
     def append(rows: DataFrame, batch: int) -> None:
@@ -76,16 +82,20 @@ def flag_error_outliers(
 
 
 def track_home_age_test(
-    predictions: DataFrame, *, source: Source, output: str, every: str | None = None
+    predictions: DataFrame, *, source: Source, output: str, rebuild_roll: bool = False, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the test of older against newer homes current for every month of transactions."""
+    """Keep the test of older against newer homes current for every month of transactions.
+
+    The first run stores the building years by parcel, and later runs use that copy unless ``rebuild_roll`` is set.
+    """
     spark = predictions.sparkSession
-    properties = KeyedTable.of(load(spark, source, PROPERTIES, for_pairing(["yearbuilt"])), PARCEL)
+    roll = BucketedTable(spark, f"{output}/building_years_by_parcel", PARCEL)
+    years = KeyedTable.stored(roll, lambda: load(spark, source, PROPERTIES, for_pairing(["yearbuilt"])), rebuild_roll)
     samples = StoredTable(spark, f"{output}/monthly_samples")
     results = StoredTable(spark, f"{output}/monthly_age_tests")
 
     def update(rows: DataFrame, batch: int) -> None:
-        pairs = by_home_age(pair_with_listings(rows, properties, ["month_start", "logerror", "yearbuilt"]))
+        pairs = by_home_age(pair_with_listings(rows, years, ["month_start", "logerror", "yearbuilt"]))
         new = sample_moments(pairs, "absolute_error", "is_older", ["month_start"])
         add_moments(samples, new, ["month_start", "in_first"], batch)
         results.replace(welch_from_moments(samples.read(), ["month_start"]), batch)

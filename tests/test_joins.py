@@ -4,15 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from prepwright.operators import joins
-from prepwright.operators.joins import (
-    HotKeys,
-    KeyedTable,
-    SideTable,
-    join_latest,
-    latest_per_key,
-    lookup_join,
-    salted_join,
-)
+from prepwright.operators.joins import HotKeys, SideTable, join_latest, latest_per_key, lookup_join, salted_join
+from prepwright.operators.keyed_tables import KeyedTable
 from prepwright.sources.scratch import local_table
 from tests.comparing import assert_same_table, run_sql
 from tests.watching import largest_task_share, physical_plan, shuffled_columns

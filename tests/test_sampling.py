@@ -1,15 +1,18 @@
 """Splits and samples are exact in size, fair, and independent of how the rows are stored."""
 
+import shutil
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from prepwright.operators import sampling
+from prepwright.operators import ordering, sampling
 from prepwright.operators.sampling import COPY_NO, SplitShares, number_copies, sample_rows, split_parts, with_split
+from prepwright.plans.error_distribution import error_scatter_sample
+from prepwright.sources.catalog import PREDICTIONS, PROPERTIES
 from prepwright.sources.scratch import local_table
 from tests.comparing import assert_same_table
-from tests.watching import largest_task_share
+from tests.watching import jobs_started_by, largest_task_share, most_rows_fetched_by, physical_plan, rows_per_task
 
 
 @pytest.mark.parametrize(
@@ -42,6 +45,19 @@ def test_a_split_favours_no_rows_not_even_a_crowd_of_copies(spark):
         assert (train, test) == pytest.approx((0.56, 0.20), abs=0.03)
 
 
+@pytest.mark.parametrize(("bits", "fetched"), [(12, 200_000), (3, 50), (12, 0)])
+def test_histograms_find_the_cuts_that_selection_finds(spark, monkeypatch, bits, fetched):
+    monkeypatch.setattr(sampling, "BITS_PER_HISTOGRAM", bits)
+    monkeypatch.setattr(sampling, "MAX_FETCHED_TICKETS", fetched)
+    rows, split = spark.range(20_000).selectExpr("id", "0 AS stratum"), []
+    assert most_rows_fetched_by(monkeypatch, lambda: split.append(with_split(rows, ["id"]))) <= max(2**bits, fetched)
+    assert_same_table(split[0], with_split(rows, ["id"], stratify_by=["stratum"]))
+
+
+def test_the_cuts_of_a_split_take_one_histogram_and_one_fetch(spark):
+    assert jobs_started_by(spark, lambda: with_split(spark.range(3_000_000), ["id"])) == 3
+
+
 def test_a_key_that_is_not_unique_is_noticed(spark):
     with pytest.raises(ValueError, match="unique"):
         with_split(spark.range(100).selectExpr("id % 2 AS k"), ["k"])
@@ -61,6 +77,14 @@ def test_counting_repeats_on_a_few_columns_gives_the_same_numbers(spark):
     assert_same_table(number_copies(rows, identity=["k"]), number_copies(rows))
 
 
+def test_wide_copies_are_numbered_in_crowds_and_by_the_sign_of_zero(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "COPIES_PER_TASK", 3)
+    values = [-0.0] * 2 + [0.0] * 8 + [None] * 2 + [1.0]
+    rows = local_table(spark, [(x, str(x)) for x in values], "x double, payload string")
+    numbered = Counter((str(x), payload, number) for x, payload, number in number_copies(rows, ["x"]).collect())
+    assert numbered == Counter((x, x, n + 1) for x, copies in Counter(map(str, values)).items() for n in range(copies))
+
+
 def test_a_split_keeps_the_sign_of_zero(spark):
     rows = local_table(spark, zip([-0.0] * 4 + [0.0] * 6), "x double")
     assert Counter(str(row.x) for row in with_split(rows).collect()) == {"-0.0": 4, "0.0": 6}
@@ -82,3 +106,35 @@ def test_every_copy_has_its_own_chance_to_be_drawn(spark):
 def test_a_sample_is_independent_of_a_split_with_the_same_seed(spark):
     drawn = sample_rows(with_split(spark.range(1000), ["id"]), 100, ["id"])
     assert {row.split for row in drawn.collect()} == {"train", "validate", "test"}
+
+
+def test_a_sample_from_many_tasks_is_merged_in_a_tree_of_bounded_tasks(spark, monkeypatch):
+    session, levels = spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    rows = session.range(0, 40_000, 1, 40)
+    expected = sample_rows(rows, 50, ["id"]).collect()
+    monkeypatch.setattr(ordering, "MAX_MERGED_ROWS", 200)
+    deal = type(rows).repartitionById
+    monkeypatch.setattr(type(rows), "repartitionById", lambda *given: levels.append(deal(*given)) or levels[-1])
+    assert sample_rows(rows, 50, ["id"], one_pass=True).collect() == expected
+    assert [sorted(rows_per_task(level)) for level in levels] == [[200] * 10, [150, 150, 200]]
+
+
+@pytest.mark.parametrize("n", [5_000, 50_000])
+def test_a_large_sample_is_numbered_by_many_tasks(as_if_large, monkeypatch, n):
+    rows = as_if_large.range(20_000).selectExpr("id % 15000 AS x")
+    gathered = sample_rows(rows, n).toArrow()
+    monkeypatch.setattr(sampling, "MAX_GATHERED_DRAWS", 100)
+    spread = sample_rows(rows, n, one_pass=True)
+    assert "SinglePartition" not in physical_plan(spread) and "TakeOrdered" not in physical_plan(spread)
+    assert_same_table(spread, gathered)
+
+
+def test_rows_of_identical_files_are_drawn_one_by_one_wherever_the_table_lies(spark, larger_sample, tmp_path):
+    (tmp_path / "here" / f"{PREDICTIONS}.parquet").mkdir(parents=True)
+    shutil.copy(f"{larger_sample}/{PROPERTIES}.parquet", tmp_path / "here")
+    for name in "abcd":
+        shutil.copy(f"{larger_sample}/{PREDICTIONS}.parquet", tmp_path / "here" / f"{PREDICTIONS}.parquet" / name)
+    drawn = error_scatter_sample(spark, f"{tmp_path}/here")
+    assert drawn.drop("draw_no").distinct().count() == pytest.approx(1_940, abs=30)
+    assert_same_table(error_scatter_sample(spark, str(shutil.copytree(tmp_path / "here", tmp_path / "there"))), drawn)
