@@ -19,6 +19,13 @@ from prepwright.operators.joins import SideTable
 from prepwright.operators.quantiles import quantiles
 from prepwright.sources.scratch import local_table
 
+# Spark plans and compiles wider tables too slowly to be of use.
+MAX_INDICATOR_COLUMNS = 4_096
+
+
+class TooManyLevels(ValueError):
+    """A column has too many levels for an indicator column each; ``levels.LevelIndex`` takes any number."""
+
 
 def scaled_name(column: str) -> str:
     return f"{column}_scaled"
@@ -82,12 +89,12 @@ class OneHotEncoding:
     def fit(cls, df: DataFrame, column: str, drop_first: bool = True, max_levels: int | None = None) -> OneHotEncoding:
         """Learn the sorted levels. The first is implied by the others and by default gets no column.
 
-        ``max_levels`` guards against encoding an id by mistake: a column with more levels is refused.
+        No more than ``max_levels`` or MAX_INDICATOR_COLUMNS are fetched; a column with more raises TooManyLevels.
         """
-        distinct = keep_columns(require_present(df, [column]), [column]).distinct()
-        found = distinct.collect() if max_levels is None else distinct.take(max_levels + 1)
-        if max_levels is not None and len(found) > max_levels:
-            raise ValueError(f"{column} has more than {max_levels} levels, too many for a column each")
+        max_levels = MAX_INDICATOR_COLUMNS if max_levels is None else max_levels
+        found = keep_columns(require_present(df, [column]), [column]).distinct().take(max_levels + 1)
+        if len(found) > max_levels:
+            raise TooManyLevels(f"{column} has more than {max_levels} levels, too many for a column each")
         levels = sorted(level for (level,) in found)
         return cls(column, tuple(levels[1:] if drop_first else levels))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from prepwright.operators.columns import drop_columns
 from prepwright.operators.features import MinMaxScaling, OneHotEncoding
+from prepwright.operators.levels import LevelIndex, fit_encoding
 from prepwright.operators.profile import continuous_columns
 from prepwright.operators.sampling import SEED, split_parts, with_split
 from prepwright.session import in_parallel
@@ -18,9 +19,12 @@ from prepwright.sources.stored import store
 
 @dataclass(frozen=True)
 class Features:
-    """Indicators for the categorical features, and scaling for those numeric ones that are continuous."""
+    """Indicators for the categorical features, and scaling for those numeric ones that are continuous.
 
-    encodings: Mapping[str, OneHotEncoding]
+    A feature with more levels than a table can have columns gets one column of indicator numbers instead.
+    """
+
+    encodings: Mapping[str, OneHotEncoding | LevelIndex]
     scaling: MinMaxScaling
 
     @classmethod
@@ -29,7 +33,7 @@ class Features:
             train.sparkSession,
             lambda: MinMaxScaling.fit(train, numeric),
             lambda: {row.column_name for row in continuous_columns(train, numeric).collect()},
-            *(partial(OneHotEncoding.fit, train, name) for name in categorical),
+            *(partial(fit_encoding, train, name) for name in categorical),
         )
         ranges = {name: ends for name, ends in scaling.ranges.items() if name in continuous}
         return cls(dict(zip(categorical, encodings)), MinMaxScaling(ranges))

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepwright.functions.sql_text import all_quoted
 from prepwright.operators.columns import keep_columns
 from prepwright.operators.features import MedianSplit, MinMaxScaling, OneHotEncoding
-from prepwright.plans.extract import decoded_properties
+from prepwright.operators.levels import LevelIndex, with_sparse_indicators
+from prepwright.plans.extract import CUTOFF, decoded_properties, transactions
+from prepwright.session import in_parallel
 from prepwright.sources.catalog import PROPERTIES, Source, load
-from prepwright.sources.stored import store
+from prepwright.sources.scratch import checkpointed, new_folder
+from prepwright.sources.stored import store, store_all
 
 EARLIER_ASSESSMENTS = "assessmentyear < 2016"
 SCALED_MEASURES = ("calculatedfinishedsquarefeet", "yearbuilt", "taxvaluedollarcnt", "poolcnt")
+MANY_LEVELS = ("parcelid", "regionidzip", "propertyzoningdesc")
 
 # The labels of the lower and the upper side of assessed value, and of building year.
 TAX_HALVES = ("bottom_50", "top_50")
@@ -35,6 +41,20 @@ def one_hot_encode(spark: SparkSession, source: Source, *, output: str | None =
     return encoded.select("id", encoding.column, F.concat_ws("", *all_quoted(encoding.outputs)).alias("indicators"))
 
 
+def sparse_one_hot_encode(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+    """Encode every transaction's parcel, postal zone and zoning code, with the levels of the sales up to the cutoff.
+
+    Stores each column's levels, and the transactions with one sparse vector of all their indicators.
+    """
+    output = output or new_folder(spark, "output")
+    sales = checkpointed(transactions(spark, source, ["id", "transactiondate", "logerror", *MANY_LEVELS]))
+    earlier = sales.where(F.col("transactiondate") <= CUTOFF)
+    indexes = in_parallel(spark, *(partial(LevelIndex.fit, earlier, name) for name in MANY_LEVELS))
+    tables = {f"{index.column}_levels": index.levels.rows for index in indexes}
+    tables["sale_indicators"] = with_sparse_indicators(sales, indexes)
+    return store_all(spark, tables, output)["sale_indicators"].drop("indicators")
+
+
 def median_split_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Label every property by its side of the median assessed value and of the median building year."""
     properties = load(spark, source, PROPERTIES)
@@ -48,4 +68,4 @@ def median_split_labels(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-JOBS = (minmax_scale, one_hot_encode, median_split_labels)
+JOBS = (minmax_scale, one_hot_encode, sparse_one_hot_encode, median_split_labels)

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of the jobs in ``property_features``."""
 
-from prepwright.plans.common_sql import ROLL
+from prepwright.plans.common_sql import ROLL, TRANSACTIONS
 
 
 def _scaled(column: str) -> str:
@@ -9,6 +9,12 @@ def _scaled(column: str) -> str:
     return f"({column} - {low}) / if({span} = 0, 1, {span}) AS {column}_scaled"
 
 
+def _numbered_levels(column: str) -> str:
+    levels = f"SELECT DISTINCT {column} FROM sales WHERE year(transactiondate) < 2018 AND {column} IS NOT NULL"
+    index = f"nullif(row_number() OVER (ORDER BY {column}) - 2, -1) AS {column}_index"
+    return f"LEFT JOIN (SELECT *, {index} FROM ({levels})) {column}_levels USING ({column})"
+
+
 SCALED_MEASURES = f"""
 WITH earlier AS (SELECT * FROM {ROLL} WHERE assessmentyear < 2016)
 SELECT id, {", ".join(map(_scaled, ["calculatedfinishedsquarefeet", "yearbuilt", "taxvaluedollarcnt", "poolcnt"]))}
@@ -24,6 +30,10 @@ SELECT id, heatingorsystemdesc,
            AS indicators
 FROM heated"""
 
+SALE_LEVEL_INDEXES = f"""
+WITH sales AS (SELECT id, transactiondate, logerror, parcelid, regionidzip, propertyzoningdesc FROM {TRANSACTIONS})
+SELECT * FROM sales {" ".join(map(_numbered_levels, ["parcelid", "regionidzip", "propertyzoningdesc"]))}"""
+
 MEDIAN_SPLIT_LABELS = f"""
 SELECT id, median(taxvaluedollarcnt) OVER () AS median_value, median(yearbuilt) OVER () AS median_year,
        if(taxvaluedollarcnt < median_value, 'bottom_50', 'top_50') AS tax_half,

@@ -3,8 +3,10 @@
 import pytest
 from pyspark import TaskContext
 
+from prepwright.operators.group_kmeans import cluster_within_groups
 from prepwright.operators.joins import latest_per_key, salted_join
 from prepwright.operators.kmeans import fit_kmeans
+from prepwright.operators.levels import LevelIndex
 from prepwright.operators.ordering import trim_tails, with_average_rank, with_position
 from prepwright.operators.quantiles import quantiles
 from prepwright.operators.sampling import sample_rows, with_split
@@ -22,6 +24,8 @@ OPERATORS = {
     "sample": lambda df: sample_rows(df, 50, ["id"]),
     "rank test": lambda df: mann_whitney_test(df, "x", "flag"),
     "k-means": lambda df: fit_kmeans(df, ["k", "x"], 3).to_table(df.sparkSession),
+    "k-means per group": lambda df: cluster_within_groups(df, ["x"], 2, ["flag"]),
+    "levels": lambda df: LevelIndex.fit(df, "x").transform(df),
 }
 
 
