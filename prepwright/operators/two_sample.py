@@ -12,8 +12,10 @@ from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from prepwright.functions.missing import number_or_null
+from prepwright.functions.rank_sums import LARGEST_EXACT_SAMPLE, exact_two_sided
 from prepwright.functions.sql_text import all_quoted, expressions, listed, quoted, text
 from prepwright.functions.tails import normal_two_sided, student_two_sided, upper_tail
 from prepwright.operators.columns import stack_numbers
@@ -108,7 +110,24 @@ def mann_whitney_test(df: DataFrame, value: str, in_first: str, by: Sequence[str
     Returns ``(*by, n1, n2, u_statistic, z_score, p_value)``: the first sample's U and its two-sided
     normal approximation with tie and continuity corrections.
     """
-    return _mann_whitney_tests(df, value, [in_first], by).drop("_split")
+    return _mann_whitney_tests(df, value, [in_first], by).drop("_split", "_has_ties")
+
+
+def small_sample_rank_test(
+    df: DataFrame, value: str, in_first: str, by: Sequence[str] = (), exact_up_to: int = 8
+) -> DataFrame:
+    """``mann_whitney_test`` with exact p-values where the normal approximation is poor.
+
+    Returns ``(*by, n1, n2, u_statistic, p_method, p_value)``. The method is "exact" if either sample has
+    at most ``exact_up_to`` rows and no values tie, however large the other, and else "asymptotic".
+    """
+    if exact_up_to > LARGEST_EXACT_SAMPLE:
+        raise ValueError(f"Exact p-values need a sample of at most {LARGEST_EXACT_SAMPLE} rows, not {exact_up_to}")
+    is_exact, u = F.expr(f"least(n1, n2) <= {exact_up_to} AND NOT _has_ties"), F.col("u_statistic")
+    method = F.when(u.isNotNull(), F.when(is_exact, "exact").otherwise("asymptotic"))
+    p_value = F.coalesce(exact_two_sided(F.col("n1"), F.col("n2"), F.when(is_exact, u)), "p_value")
+    tests = _mann_whitney_tests(df, value, [in_first], by)
+    return tests.select(*all_quoted(by), "n1", "n2", u, method.alias("p_method"), p_value.alias("p_value"))
 
 
 def _mann_whitney_tests(df: DataFrame, value: str, splits: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -140,6 +159,7 @@ def _mann_whitney_tests(df: DataFrame, value: str, splits: Sequence[str], by: Se
             *all_quoted([*by, "_split", "n1", "n2"]),
             "IF(n1 > 0 AND n2 > 0, u, NULL) AS u_statistic",
             f"IF(n1 > 0 AND n2 > 0 AND largest_tie < n1 + n2, {z_score}, NULL) AS z_score",
+            "largest_tie > 1 AS _has_ties",
         )
         .selectExpr("*", f"{normal_two_sided('z_score')} AS p_value")
     )

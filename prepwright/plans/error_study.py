@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from prepwright.functions.labels import recode
 from prepwright.functions.sql_text import text
-from prepwright.operators.columns import keep_columns
+from prepwright.operators.columns import keep_columns, require_present
 from prepwright.operators.correlation import rank_correlations, spearman_test
 from prepwright.operators.features import MedianSplit
 from prepwright.operators.histograms import value_extents
@@ -20,6 +20,7 @@ from prepwright.operators.two_sample import (
     levene_test,
     mann_whitney_test,
     sample_moments,
+    small_sample_rank_test,
     welch_from_moments,
     welch_test,
 )
@@ -47,8 +48,8 @@ def by_home_age(df: DataFrame) -> DataFrame:
     return df.selectExpr("*", "abs(logerror) AS absolute_error", f"yearbuilt <= {LAST_OLDER_YEAR} AS is_older")
 
 
-def _tax_halves(spark: SparkSession, source: Source) -> tuple[DataFrame, Column]:
-    return by_tax_half(checkpointed(transactions(spark, source, ["taxvaluedollarcnt", "logerror"])))
+def _tax_halves(spark: SparkSession, source: Source, also: Sequence[str] = ()) -> tuple[DataFrame, Column]:
+    return by_tax_half(checkpointed(transactions(spark, source, ["taxvaluedollarcnt", "logerror", *also])))
 
 
 def _home_ages(spark: SparkSession, source: Source, also: Sequence[str] = ()) -> DataFrame:
@@ -67,6 +68,14 @@ def mann_whitney_by_tax_value(spark: SparkSession, source: Source) -> DataFrame:
     return mann_whitney_test(halves, "logerror", "is_cheaper").select(median, "*")
 
 
+def small_sample_rank_tests(spark: SparkSession, source: Source) -> DataFrame:
+    """Test by ranks in every postal zone and month whether the error differs by value, exactly for tiny samples."""
+    place = ["regionidzip", "transactiondate"]
+    halves, _ = _tax_halves(spark, source, place)
+    months = require_present(halves, place).selectExpr("*", "trunc(transactiondate, 'month') AS month_start")
+    return small_sample_rank_test(months, "logerror", "is_cheaper", by=["regionidzip", "month_start"])
+
+
 def spearman_area_error(spark: SparkSession, source: Source) -> DataFrame:
     """Test for a monotonic relation between living area and the error."""
     return spearman_test(checkpointed(transactions(spark, source, [AREA, "logerror"]).dropna()), AREA, "logerror")
@@ -168,6 +177,7 @@ def _age_tests(train: DataFrame) -> dict[str, DataFrame]:
 JOBS = (
     levene_by_tax_value,
     mann_whitney_by_tax_value,
+    small_sample_rank_tests,
     spearman_area_error,
     spearman_matrix,
     welch_by_home_age,

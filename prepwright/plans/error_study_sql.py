@@ -96,6 +96,32 @@ LEVENE_BY_TAX_VALUE = f"SELECT {_MEDIAN_VALUE}, n1, n2, statistic, p_value FROM
 MANN_WHITNEY_BY_TAX_VALUE = f"""
 SELECT {_MEDIAN_VALUE}, n1, n2, u_statistic, z_score, p_value FROM {mann_whitney(tax_samples(TRANSACTIONS))}"""
 
+# Each step multiplies a test's counts of ways by one factor of the Gaussian binomial coefficient.
+SMALL_SAMPLE_RANK_TESTS = f"""
+WITH RECURSIVE samples AS MATERIALIZED (
+    SELECT {{zone: regionidzip, month: date_trunc('month', transactiondate)::DATE}} AS grp, logerror AS v,
+           coalesce(taxvaluedollarcnt < median(taxvaluedollarcnt) OVER (), false) AS in_first
+    FROM {TRANSACTIONS} QUALIFY regionidzip IS NOT NULL AND transactiondate IS NOT NULL),
+tests AS MATERIALIZED (
+    SELECT *, least(n1, n2) BETWEEN 1 AND 8 AND n_values = n1 + n2 AS is_exact
+    FROM {mann_whitney("FROM samples", groups=None)} approximated
+    JOIN (SELECT grp, count(DISTINCT v) AS n_values FROM samples GROUP BY grp) spread USING (grp)),
+ways(grp, small, large, step, u, n_ways, n_all) AS (
+    SELECT grp, least(n1, n2), greatest(n1, n2), 0, u, (u = 0)::HUGEINT, 1::HUGEINT
+    FROM (SELECT *, unnest(range(n1 * n2 + 1)) AS u FROM tests WHERE is_exact)
+    UNION ALL
+    SELECT grp, small, large, step + 1, u, sum(change) OVER (PARTITION BY grp, u % (step + 1) ORDER BY u),
+           n_all * (large + step + 1) // (step + 1)
+    FROM (SELECT *, n_ways - lag(n_ways, large + step + 1, 0) OVER (PARTITION BY grp ORDER BY u) AS change
+          FROM ways WHERE step < small)),
+tails AS (
+    SELECT grp, least(1, 2 * sum(n_ways) / max(n_all)) AS exact_p FROM ways JOIN tests USING (grp)
+    WHERE step = small AND u >= greatest(u_statistic, n1 * n2 - u_statistic) GROUP BY grp)
+SELECT grp.zone AS regionidzip, grp.month AS month_start, n1, n2, u_statistic,
+       CASE WHEN is_exact THEN 'exact' WHEN u_statistic IS NOT NULL THEN 'asymptotic' END AS p_method,
+       coalesce(exact_p, p_value) AS p_value
+FROM tests LEFT JOIN tails USING (grp)"""
+
 SPEARMAN_AREA_ERROR = f"SELECT * FROM {area_spearman(TRANSACTIONS)}"
 
 SPEARMAN_MATRIX = f"WITH pairs AS {TRANSACTIONS} " + " UNION ALL ".join(

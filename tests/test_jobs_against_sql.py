@@ -30,6 +30,8 @@ from tests.comparing import assert_same_table, run_sql
 SOURCES = ("sample", "awkward", "degenerate", "empty")
 JOBS = {
     extract.property_extract: extract_sql.PROPERTY_EXTRACT,
+    extract.property_single_file_cache: extract_sql.NUMBERED_EXTRACT,
+    extract.last_day_home_sales: extract_sql.LAST_DAY_HOME_SALES,
     extract.latest_predictions: extract_sql.LATEST_PREDICTIONS,
     extract.decode_property_types: extract_sql.DECODED_PROPERTY_TYPES,
     extract.last_sale_dates: extract_sql.LAST_SALE_DATES,
@@ -62,6 +64,7 @@ JOBS = {
     cleaning.trim_tax_value_tails: cleaning_sql.TRIMMED_TAX_VALUES,
     property_features.minmax_scale: property_features_sql.SCALED_MEASURES,
     property_features.one_hot_encode: property_features_sql.HEATING_INDICATORS,
+    property_features.sparse_one_hot_encode: property_features_sql.SALE_LEVEL_INDEXES,
     property_features.median_split_labels: property_features_sql.MEDIAN_SPLIT_LABELS,
     error_distribution.explored_transactions: error_distribution_sql.EXPLORED_TRANSACTIONS,
     error_distribution.feature_histograms: error_distribution_sql.FEATURE_HISTOGRAMS,
@@ -70,6 +73,7 @@ JOBS = {
     error_distribution.error_average_ranks: error_distribution_sql.ERROR_AVERAGE_RANKS,
     error_study.levene_by_tax_value: error_study_sql.LEVENE_BY_TAX_VALUE,
     error_study.mann_whitney_by_tax_value: error_study_sql.MANN_WHITNEY_BY_TAX_VALUE,
+    error_study.small_sample_rank_tests: error_study_sql.SMALL_SAMPLE_RANK_TESTS,
     error_study.spearman_area_error: error_study_sql.SPEARMAN_AREA_ERROR,
     error_study.spearman_matrix: error_study_sql.SPEARMAN_MATRIX,
     error_study.welch_by_home_age: error_study_sql.WELCH_BY_HOME_AGE,

@@ -1,13 +1,18 @@
 """Hypothesis tests against worked examples, pair counting and degenerate samples."""
 
+import math
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from prepwright.functions.rank_sums import RankSums
 from prepwright.operators import joins
 from prepwright.operators.correlation import rank_correlations, spearman_test
 from prepwright.operators.moments import moments, pool_moments
-from prepwright.operators.two_sample import levene_test, mann_whitney_test, welch_test
+from prepwright.operators.two_sample import levene_test, mann_whitney_test, small_sample_rank_test, welch_test
 from prepwright.sources.scratch import local_table
 from tests.comparing import assert_same_table
 from tests.made_up_tables import NAN
@@ -58,6 +63,34 @@ def test_u_counts_the_pairs_won_in_every_group(spark):
     assert not groups
 
 
+@pytest.mark.parametrize("n1, n2", [(1, 1), (1, 40), (60, 2), (3, 45), (4, 34), (8, 8), (11, 7)])
+def test_exact_p_values_count_all_ways_to_deal_the_ranks(n1, n2):
+    ways = Counter(sum(ranks) - n1 * (n1 - 1) // 2 for ranks in combinations(range(n1 + n2), n1))
+    tail = RankSums().two_sided
+    for u in ways:
+        extreme = sum(n for other, n in ways.items() if other >= max(u, n1 * n2 - u))
+        assert tail(n1, n2, u) == min(1, 2 * extreme / ways.total())
+
+
+def test_eight_rows_among_a_billion_have_the_tail_of_a_sum_of_uniform_numbers():
+    below = sum((-1) ** k * math.comb(8, k) * (2.5 - k) ** 8 for k in range(3)) / math.factorial(8)
+    assert RankSums().two_sided(10**9, 8, 25 * 10**8) == pytest.approx(2 * below, rel=1e-7)
+
+
+def test_only_tiny_samples_without_ties_are_tested_exactly(spark):
+    odd, even = range(1, 40, 2), range(0, 18, 2)
+    table = samples(spark, tiny=([1, 2], [3, 4, 5]), eight=(odd, even[:8]), nine=(odd, even), tied=(A, Y[:2]), one=(A, []))
+    found = {row.g: row for row in small_sample_rank_test(table, "x", "first", by=["g"]).collect()}
+    approximate = {row.g: row.p_value for row in mann_whitney_test(table, "x", "first", by=["g"]).collect()}
+    assert {name: (row.p_method, row.p_value) for name, row in found.items()} == {
+        "tiny": ("exact", 0.2),
+        "eight": ("exact", RankSums().two_sided(20, 8, 132)),
+        "nine": ("asymptotic", approximate["nine"]),
+        "tied": ("asymptotic", approximate["tied"]),
+        "one": (None, None),
+    }
+
+
 def test_undefined_statistics_are_null(spark):
     table = samples(
         spark,
