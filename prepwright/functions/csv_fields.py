@@ -46,7 +46,8 @@ def typed_or_fail(value: str, data_type: str) -> str:
     """The text as ``data_type``, or an error. Other tools write a missing number as "" and a whole one as 2.0."""
     if data_type == "string":
         return value
-    casts = (f"try_cast({form} AS {data_type})" for form in (value, f"regexp_replace({value}, {text(NO_FRACTION)}, '')"))
+    forms = value, f"regexp_replace({value}, {text(NO_FRACTION)}, '')"
+    casts = (f"try_cast({form} AS {data_type})" for form in forms)
     error = f"raise_error({text(f'Not a value of type {data_type}: ')} || {value})"
     return f"IF({value} != '', coalesce({', '.join(casts)}, {error}), NULL)"
 

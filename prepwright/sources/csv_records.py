@@ -25,7 +25,8 @@ from prepwright.operators.task_rows import map_rows
 
 QUOTE, COMMA, RETURN, LINE_FEED = b'",\r\n'
 
-SUMMARIES = "range_id bigint, file_id bigint, start bigint, parity int, n_records array<bigint>, is_sound array<boolean>"
+SUMMARIES = """range_id bigint, file_id bigint, start bigint,
+    parity int, n_records array<bigint>, is_sound array<boolean>"""
 PIECES = "file_id bigint, start bigint, record_no bigint, record binary, is_whole boolean"
 RANGES_MOVED = "The CSV files or their byte ranges changed between two scans; set spark.sql.files.minPartitionNum"
 

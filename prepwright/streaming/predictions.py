@@ -50,8 +50,8 @@ def enrich_predictions(
     """
     spark = predictions.sparkSession
     columns = [*SALE_COLUMNS, *HOME_COLUMNS]
-    roll = BucketedTable(spark, f"{output}/single_units_by_parcel", PARCEL)
-    homes = KeyedTable.stored(roll, lambda: for_pairing(columns)(single_units(located_homes(spark, source))), rebuild_roll)
+    roll, narrow = BucketedTable(spark, f"{output}/single_units_by_parcel", PARCEL), for_pairing(columns)
+    homes = KeyedTable.stored(roll, lambda: narrow(single_units(located_homes(spark, source))), rebuild_roll)
     enriched = StoredTable(spark, f"{output}/enriched_predictions")
 
     def append(rows: DataFrame, batch: int) -> None:

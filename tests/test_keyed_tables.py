@@ -35,7 +35,7 @@ def later_session(as_if_large):
 
 def test_a_later_session_opens_only_the_files_of_its_keys(as_if_large, tmp_path):
     key, columns = ["k", "day name"], ("id % 500 AS k", "string(id % 3) AS `day name`", "id AS y")
-    KeyedTable.stored(BucketedTable(as_if_large, str(tmp_path), key, 32), lambda: as_if_large.range(3000).selectExpr(*columns))
+    BucketedTable(as_if_large, str(tmp_path), key, 32).replace(as_if_large.range(3000).selectExpr(*columns))
     assert spoil_files_without(tmp_path, "y", [7, 8]) <= 2
     session = later_session(as_if_large)
     batch = session.range(7, 9).selectExpr(*columns[:2], "id AS x")

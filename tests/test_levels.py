@@ -55,7 +55,8 @@ def test_preparation_turns_sparse_where_columns_would_be_too_many(spark, sample,
 def test_stored_levels_encode_later_rows_as_the_stored_vectors_do(spark, sample, tmp_path):
     property_features.sparse_one_hot_encode(spark, sample, output=str(tmp_path))
     stored = read_table(spark, f"{tmp_path}/sale_indicators")
-    indexes = [LevelIndex.from_table(read_table(spark, f"{tmp_path}/{c}_levels")) for c in property_features.MANY_LEVELS]
+    tables = (read_table(spark, f"{tmp_path}/{name}_levels") for name in property_features.MANY_LEVELS)
+    indexes = list(map(LevelIndex.from_table, tables))
     again = with_sparse_indicators(stored.select(*property_features.MANY_LEVELS, "indicators"), indexes, "again")
     assert all(row.indicators == row.again for row in again.collect())
     assert again.first().again.size == sum(index.n_indicators for index in indexes) > 1_000

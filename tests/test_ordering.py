@@ -77,8 +77,8 @@ def test_text_is_ordered_by_code_point(spark):
 def test_each_groups_first_rows_survive_every_level_of_merging(as_if_large, monkeypatch, merged_rows):
     monkeypatch.setattr(ordering, "MAX_MERGED_ROWS", merged_rows)
     rows = as_if_large.range(0, 3_000, 1, 11).selectExpr("id", "IF(id % 3 > 0, NULL, id % 700) AS g", "hash(id) % 9 x")
-    expected = "SELECT *, row_number() OVER (PARTITION BY g ORDER BY x DESC, id)::INT AS place FROM t QUALIFY place <= 5"
-    assert_same_table(first_in_groups(rows, ["g"], "x DESC, id", 5, "place"), run_sql(expected, t=rows.toArrow()))
+    expected = "SELECT *, row_number() OVER (PARTITION BY g ORDER BY x DESC, id)::INT AS n FROM t QUALIFY n <= 5"
+    assert_same_table(first_in_groups(rows, ["g"], "x DESC, id", 5, "n"), run_sql(expected, t=rows.toArrow()))
 
 
 def test_quartiles_interpolate(spark):

@@ -79,7 +79,8 @@ def test_eight_rows_among_a_billion_have_the_tail_of_a_sum_of_uniform_numbers():
 
 def test_only_tiny_samples_without_ties_are_tested_exactly(spark):
     odd, even = range(1, 40, 2), range(0, 18, 2)
-    table = samples(spark, tiny=([1, 2], [3, 4, 5]), eight=(odd, even[:8]), nine=(odd, even), tied=(A, Y[:2]), one=(A, []))
+    untied = {"tiny": ([1, 2], [3, 4, 5]), "eight": (odd, even[:8]), "nine": (odd, even)}
+    table = samples(spark, **untied, tied=(A, Y[:2]), one=(A, []))
     found = {row.g: row for row in small_sample_rank_test(table, "x", "first", by=["g"]).collect()}
     approximate = {row.g: row.p_value for row in mann_whitney_test(table, "x", "first", by=["g"]).collect()}
     assert {name: (row.p_method, row.p_value) for name, row in found.items()} == {
