@@ -20,13 +20,23 @@ from prepwright.functions.sql_text import expressions
 from prepwright.llm.batches import Columns, map_groups, map_slices
 from prepwright.llm.frames import spread_join, whole_text
 from prepwright.llm.html_tree import parse
-from prepwright.llm.wrappers import CONSTANT_SHARE, PAGES_TO_TELL, Page, Shape, induce_wrapper, main_texts
+from prepwright.llm.wrappers import (
+    CONSTANT_SHARE,
+    NAMES_PER_HOST,
+    PAGES_TO_TELL,
+    Page,
+    Shape,
+    induce_wrapper,
+    main_texts,
+    names_in,
+    with_only_names,
+)
 from prepwright.sources.scratch import Scratch, checkpointed
 
 BYTES_PER_LOT = 16 * 2**20
 HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-OUTLINES = """host string, tree_id bigint, shape string, headline bigint, in_article boolean,
-    blocks array<struct<place int, text_hash bigint, n_chars int, paragraph_path string>>"""
+OUTLINES = """host string, tree_id bigint, shape string, names array<string>, headline bigint, body bigint,
+    in_article boolean, blocks array<struct<place int, text_hash bigint, n_chars int, paragraph_path string>>"""
 MERGED = "host string, shape_id bigint, slots array<int>, wrapper_id bigint, wrapper string"
 
 
@@ -34,7 +44,7 @@ def extract_main_text(pages: DataFrame, pages_per_lot: int = 48) -> DataFrame:
     """``(page_id, url, text)`` for every row of ``(page_id, url, html)``: the article, a line per block.
 
     Besides the host's template, this drops scripts, styles, forms, hidden elements, lists of links,
-    and elements marked as menus, footers, sidebars, notices, adverts or comments. A page with no other
+    and elements named as menus, footers, sidebars, notices, adverts or comments. A page with no other
     of its host, or with a null or hostless ``url``, is judged by its own markup alone. Null and empty
     HTML give an empty text, and broken HTML is read as a browser would. Copies of a page each get its
     text and are no evidence of a template. A task aligns about ``pages_per_lot`` distinct shapes at a time.
@@ -49,7 +59,7 @@ def extract_main_text(pages: DataFrame, pages_per_lot: int = 48) -> DataFrame:
         hosted = rows.where("host != ''").select("host", "text")
         outlines = scratch.table(map_slices(hosted, _outlines, OUTLINES).dropDuplicates(["tree_id"]))
         outlines = outlines.withColumn("shape_id", F.xxhash64("host", "shape"))
-        slots = _host_slots(outlines.select("host", "shape_id", "shape"), pages_per_lot, scratch)
+        slots = _host_slots(_with_usual_names(outlines, scratch), pages_per_lot, scratch)
         verdicts = checkpointed(_verdicts(scratch.table(_placed_blocks(outlines, slots)), scratch))
     trees = map_slices(rows, _packed_trees, "page_id bigint, url string, tree_id bigint, text binary")
     # Verdicts are far larger in memory than in their files, by whose size Spark would choose to broadcast them.
@@ -57,9 +67,19 @@ def extract_main_text(pages: DataFrame, pages_per_lot: int = 48) -> DataFrame:
     return map_slices(judged, _articles, "page_id bigint, url string, text string")
 
 
+def _with_usual_names(outlines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The distinct shapes with those ``names`` that recur on their host, so that a wrapper cannot grow with it."""
+    shapes = scratch.table(outlines.groupBy("host", "shape_id", "shape", "names").count())
+    uses = shapes.selectExpr("host", "shape_id", "count", "explode(names) AS name")
+    recurring = uses.groupBy("host", "name").agg(F.sum("count").alias("n")).where("n > 1")
+    ranked = recurring.selectExpr("host", "name", "row_number() OVER (PARTITION BY host ORDER BY n DESC, name) AS rank")
+    usual = spread_join(uses, ranked.where(f"rank <= {NAMES_PER_HOST}"), ["host", "name"])
+    kept = usual.groupBy("shape_id").agg(F.collect_list("name").alias("names"))
+    return scratch.table(shapes.drop("names", "count").join(kept, "shape_id", "left"))
+
+
 def _host_slots(shapes: DataFrame, per_lot: int, scratch: Scratch) -> DataFrame:
     """``(shape_id, slots)``: for each node of each shape, its slot in the one wrapper of the host."""
-    shapes = shapes.distinct()
     wanted = f"greatest(count(*) / {per_lot}, sum(octet_length(shape)) / {BYTES_PER_LOT})"
     sizes = shapes.groupBy("host").agg(F.expr(f"ceil(least({wanted}, count(*) / 2)) AS n_lots"))
     dealt = spread_join(shapes, sizes, ["host"]).selectExpr("*", "pmod(shape_id, n_lots) AS lot")
@@ -67,7 +87,7 @@ def _host_slots(shapes: DataFrame, per_lot: int, scratch: Scratch) -> DataFrame:
     partial = merged.where("wrapper IS NOT NULL").selectExpr("host", "wrapper_id AS shape_id", "wrapper AS shape")
     if partial.isEmpty():
         return merged.select("shape_id", "slots")
-    above = _host_slots(partial, per_lot, scratch).toDF("wrapper_id", "above")
+    above = _host_slots(partial.distinct(), per_lot, scratch).toDF("wrapper_id", "above")
     slots = "IF(above IS NULL, slots, transform(slots, slot -> above[slot])) AS slots"
     return spread_join(merged, above, ["wrapper_id"], "left").selectExpr("shape_id", slots)
 
@@ -78,9 +98,12 @@ def _placed_blocks(outlines: DataFrame, slots: DataFrame) -> DataFrame:
     site_names = headlines.groupBy("host").agg(F.expr("IF(2 * max(n) > sum(n), max_by(headline, n), NULL) AS name"))
     is_named = "headline IS NOT NULL AND (in_article OR headline IS DISTINCT FROM name)"
     article = f"IF({is_named}, headline, xxhash64(blocks.text_hash)) AS article"
-    placed = spread_join(spread_join(outlines, site_names, ["host"]), slots, ["shape_id"])
+    named = spread_join(outlines, site_names, ["host"]).selectExpr("*", article)
+    bodies = named.groupBy("host", "body").agg(F.min("article").alias("first"), F.max("article").alias("last"))
+    retitled = bodies.where("body IS NOT NULL AND first < last")
+    placed = spread_join(spread_join(named, retitled, ["host", "body"], "left"), slots, ["shape_id"])
     in_slots = "transform(blocks, block -> struct(block, xxhash64(host, slots[block.place]) AS slot))"
-    blocks = placed.selectExpr("host", "tree_id", article, f"{in_slots} AS blocks")
+    blocks = placed.selectExpr("host", "tree_id", "coalesce(first, article) AS article", f"{in_slots} AS blocks")
     numbered = blocks.selectExpr("* EXCEPT (blocks)", "posexplode(blocks) AS (number, it)")
     scope = "IF(it.block.paragraph_path = '', it.slot, xxhash64(host, it.block.paragraph_path))"
     text_id = f"xxhash64({scope}, it.block.text_hash) AS text_id"
@@ -127,13 +150,16 @@ def _outlines(pages: pa.RecordBatch) -> Columns:
         page = Page(tree)
         headline = _hash(_as_json(page.headlines)) if page.headlines else None
         blocks = [(block.place, _hash(block.text), block.n_chars, block.paragraph_path) for block in page.blocks]
-        rows.append((host, _hash(host, _as_json(tree)), _as_json(page.shape), headline, page.heads_article, blocks))
+        outline = _as_json(page.shape), sorted(names_in(page.shape)), headline, page.body and _hash(page.body)
+        rows.append((host, _hash(host, _as_json(tree)), *outline, page.heads_article, blocks))
     return list(zip(*rows))
 
 
 def _merge_lot(lot: pa.RecordBatch) -> Columns:
     """Where the host has other lots, the first row carries this one's wrapper on, to be merged with theirs."""
     shapes = [_as_shape(json.loads(shape)) for shape in lot["shape"].to_pylist()]
+    if "names" in lot.column_names:
+        shapes = list(map(with_only_names, shapes, map(set, lot["names"].fill_null([]).to_pylist())))
     wrapper, slots = induce_wrapper(shapes)
     partial = _as_json(wrapper) if lot["n_lots"][0].as_py() > 1 else None
     wrapper_ids = [partial and _hash(lot["host"][0].as_py(), partial)] * len(shapes)

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
-# A tree is nested lists, which are cheap to ship: [tag, name, is_furniture, child, ...]. A child is a
-# tree or the text of one block. The name is the element's first class, or its id, without digits.
+# A tree is nested lists, which are cheap to ship: [tag, name, mark, child, ...]. A child is a tree or
+# the text of one block. The name is the element's first class, or its id, without digits.
 Tree = list
-TAG, NAME, IS_FURNITURE, CHILDREN = 0, 1, 2, slice(3, None)
+TAG, NAME, MARK, CHILDREN = 0, 1, 2, slice(3, None)
 
-# As in browsers, elements nested deeper than this become siblings. No text is lost.
+# What an element's markup says of it: nothing; that it may have to do with furniture, as "has-sidebar" or
+# "related-work" do; that it is named as furniture, like "share-bar"; or that HTML itself defines it so or hides it.
+UNMARKED, MENTIONED, NAMED, DECLARED = range(4)
+
+# Trees are folded to this depth. Their texts keep their order and the marks of all elements around them.
 MAX_DEPTH = 100
 
 # Groups of elements from the HTML standard.
@@ -21,6 +26,7 @@ BLOCKS = HEADINGS | frozenset(
     ul""".split()
 )
 BREAKS = frozenset(["br", "hr"])
+NO_OWN_TEXT = frozenset("area base body col embed head html img input link meta source track wbr".split())
 RAW_TEXT = "script style title textarea".split()
 NOT_PROSE = "audio button canvas iframe noframes noscript object select svg template video".split()
 # The open elements that a start tag ends, besides a paragraph.
@@ -34,13 +40,20 @@ ENDED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
-# The elements, and the words in classes, ids and roles, that mark the furniture around an article.
+# The elements and ARIA roles of the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement adverts alert alertdialog banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply search share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
+# The words in classes and ids that hint at adverts and other furniture, and those that go with them in its names.
+ADVERT_WORDS = frozenset("ad ads adsense advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright dialog disqus footer gdpr
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup recommended related replies
+    reply search share sharing sidebar signup social subscribe toolbar topbar widget""".split()
+)
+LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box buttons container content form global inline inner item items
+    label left links list main media outer page panel post posts primary reader right secondary section site slot
+    stories text thread title top unit user wrap wrapper""".split()
 )
 
 MARKUP = re.compile(
@@ -51,6 +64,7 @@ END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+TELLING_ATTRIBUTE = re.compile(r"class|style|hidden|id\s*=", re.IGNORECASE)
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # Stands before the text of a block that lies wholly inside links. It is white space, so no block can begin with it.
@@ -68,11 +82,11 @@ def parse(source: str) -> Tree:
         tag = tag.lower()
         if tag in BLOCKS:
             builder.close(tag) if is_end else builder.open(tag, attributes)
-        elif tag == "a":
-            builder.in_link = not is_end and "href" in attributes.lower()
         elif tag in BREAKS:
             builder.end_block()
-        elif tag in END_TAGS and not is_end and not attributes.endswith("/") and tag not in unclosed:
+        elif tag not in END_TAGS:
+            builder.close_inline(tag) if is_end else builder.open_inline(tag, attributes)
+        elif not is_end and not attributes.endswith("/") and tag not in unclosed:
             if end := END_TAGS[tag].search(source, at):
                 at = end.end()
             elif tag in RAW_TEXT:
@@ -81,17 +95,23 @@ def parse(source: str) -> Tree:
                 unclosed.add(tag)
     builder.add_text(source[at:])
     builder.end_block()
-    return builder.path[0]
+    return builder.path[0] if builder.depth <= MAX_DEPTH else _folded(builder.path[0])
 
 
 class _Builder:
     def __init__(self):
-        self.path: list[Tree] = [["body", "", False]]
+        self.path: list[Tree] = [["body", "", UNMARKED]]
+        self.depth = 1
         self.in_link = False
+        self._n_open = Counter()
         self._pieces: list[str] = []
         self._has_plain_text = False
+        # The hidden or advertising inline element that is open: its tag, how many of these, and its block's depth.
+        self._muted_tag, self._n_muted, self._muted_depth = "", 0, 0
 
     def add_text(self, text: str) -> None:
+        if self._n_muted:
+            return
         if "&" in text:
             text = html.unescape(OVERLONG_REFERENCE.sub("�", text))
         self._pieces.append(LINK_MARK * self.in_link)
@@ -107,25 +127,69 @@ class _Builder:
 
     def open(self, tag: str, attributes: str) -> None:
         self.end_block()
-        while self.path[-1][TAG] == "p" or self.path[-1][TAG] in ENDED_BY.get(tag, ()) or len(self.path) >= MAX_DEPTH:
-            self.path.pop()
-        name, is_marked = _describe(attributes) if attributes else ("", False)
-        self.path[-1].append([tag, name, is_marked or tag in FURNITURE_TAGS])
+        while self.path[-1][TAG] == "p" or self.path[-1][TAG] in ENDED_BY.get(tag, ()):
+            self._pop()
+        name, mark = _describe(tag, attributes, FURNITURE_WORDS) if attributes else ("", UNMARKED)
+        self.path[-1].append([tag, name, DECLARED if tag in FURNITURE_TAGS else mark])
         self.path.append(self.path[-1][-1])
+        self._n_open[tag] += 1
+        self.depth = max(self.depth, len(self.path))
 
     def close(self, tag: str) -> None:
         self.end_block()
         self.in_link = False
-        for depth in range(len(self.path) - 1, 0, -1):
-            if self.path[depth][TAG] == tag:
-                del self.path[depth:]
-                return
-
-
-def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's name, and whether its attributes hide it or mark it as furniture."""
+        n_left = max(self._n_open[tag] - 1, 0)
+        while self._n_open[tag] > n_left:
+            self._pop()
+
+    def open_inline(self, tag: str, attributes: str) -> None:
+        if tag == "a":
+            self.in_link = "href" in attributes.lower()
+        if self._n_muted:
+            self._n_muted += tag == self._muted_tag
+        elif TELLING_ATTRIBUTE.search(attributes) and tag not in NO_OWN_TEXT and not attributes.endswith("/"):
+            is_muted = _describe(tag, attributes, ADVERT_WORDS)[1] >= NAMED
+            self._muted_tag, self._n_muted, self._muted_depth = tag, int(is_muted), len(self.path)
+
+    def close_inline(self, tag: str) -> None:
+        self.in_link = self.in_link and tag != "a"
+        if self._n_muted and tag == self._muted_tag:
+            self._n_muted -= 1
+
+    def _pop(self) -> None:
+        self._n_open[self.path.pop()[TAG]] -= 1
+        if len(self.path) < self._muted_depth:
+            self._n_muted = 0
+
+
+def _describe(tag: str, attributes: str, hints: frozenset[str]) -> tuple[str, int]:
+    """An element's name and mark. The id of a heading is made from its text, and hints at nothing."""
     values = {name.lower(): "".join(forms) for name, *forms in ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    words = {word.lower() for word in NAME_PART.findall(" ".join([*names, values.get("role", "")]))}
+    names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}".split()
+    name = "".join(NAME_PART.findall(names[0])) if names else ""
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE.search(values.get("style", ""))
-    return "".join(NAME_PART.findall(names[0])) if names else "", bool(is_hidden or words & FURNITURE_WORDS)
+    if is_hidden or values.get("role", "").lower() in FURNITURE_ROLES:
+        return name, DECLARED
+    wordings = ({word.lower() for word in NAME_PART.findall(each)} for each in names)
+    marks = (MENTIONED if words - hints - LAYOUT_WORDS else NAMED for words in wordings if words & hints)
+    return name, max(marks, default=UNMARKED)
+
+
+def _folded(tree: Tree) -> Tree:
+    """A very deep tree without the boxes that only wrap another. What is still too deep is laid side by side."""
+    root = tree[: CHILDREN.start]
+    pending = [(child, root, 2, UNMARKED) for child in reversed(tree[CHILDREN])]
+    while pending:
+        node, parent, depth, inherited = pending.pop()
+        if isinstance(node, str):
+            parent.append(node)
+            continue
+        children, own = node[CHILDREN], [node[TAG], node[NAME], max(node[MARK], inherited)]
+        is_wrapper = node[TAG] == "div" and not node[MARK] and len(children) == 1
+        if (is_wrapper or depth >= MAX_DEPTH) and not all(isinstance(child, str) for child in children):
+            boxed = ([*own, child] if isinstance(child, str) else child for child in reversed(children))
+            pending += ((child, parent, depth, own[MARK]) for child in boxed)
+        else:
+            parent.append(own)
+            pending += ((child, own, depth + 1, UNMARKED) for child in reversed(children))
+    return root

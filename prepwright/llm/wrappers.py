@@ -3,6 +3,9 @@
 Each page is aligned with the wrapper by simple tree matching (Yang, 1991), and whatever finds no
 partner is added to the wrapper (Zhai and Liu, 2005). Text that a slot has on nearly all its pages is
 template. Slots whose text varies are content, and the article is where that content gathers.
+
+Only what HTML itself hides or declares to be furniture is removed beforehand. Words in classes and ids
+are hints, which are weighed against what the alignment found in the element.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from operator import attrgetter, eq
 
 import numpy as np
 
-from prepwright.llm.html_tree import CHILDREN, HEADINGS, IS_FURNITURE, LINK_MARK, NAME, TAG, Tree
+from prepwright.llm.html_tree import CHILDREN, DECLARED, HEADINGS, LINK_MARK, MARK, NAME, NAMED, TAG, UNMARKED, Tree
 
 # Text is template if it stands in the same slot on this share of the pages that have the slot.
 CONSTANT_SHARE = 0.8
@@ -24,10 +27,16 @@ PAGES_TO_TELL = 3
 DOMINANT_SHARE = 0.6
 # The element with the headline holds the article if it has this share, even beside longer reader comments.
 HEADLINED_SHARE = 0.2
+# A host's commonest names tell its elements apart. The others, such as a page's own id, align by their tags alone.
+NAMES_PER_HOST = 256
+# A cell or list item up to this long is data however often it recurs, and a body shorter than twice that names no page.
+SHORT_CHARS = 100
 
 TEXT = "#text"
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 PROSE = HEADINGS | frozenset("blockquote dd dt li p pre table".split())
+CELLS = frozenset("dd dt li td th".split())
+SECTION_BODIES = frozenset("blockquote dl ol p pre table ul".split())
 
 # A shape is a tree without its texts and with one part for each run: (tag, name, part, ...).
 Shape = tuple
@@ -44,10 +53,10 @@ class Node:
         self.slot, self.is_template, self.content_per_page = 0, False, 0.0
         if isinstance(tree, str):
             self.label, self.text, self.is_link = (TEXT, ""), tree.lstrip(LINK_MARK), tree.startswith(LINK_MARK)
-            self.children, self.is_furniture, self.has_headline = [], False, False
+            self.children, self.mark, self.has_headline = [], UNMARKED, False
             self.n_chars, self.shape = len(self.text), self.label
             return
-        self.label, self.text, self.is_furniture = (tree[TAG], tree[NAME]), "", tree[IS_FURNITURE]
+        self.label, self.text, self.mark = (tree[TAG], tree[NAME]), "", tree[MARK]
         self.children = [child for child in map(Node, tree[CHILDREN]) if child.n_chars]
         self.n_chars = sum(child.n_chars for child in self.children)
         self.is_link = all(child.is_link for child in self.children)
@@ -64,16 +73,18 @@ class Node:
         for child in self.children:
             yield from (child,) if child.text else child.blocks()
 
-    def strip_furniture(self, page_chars: int, has_only_headline: bool) -> None:
-        """Remove marked elements, unless the mark is on a frame around the article, as in ``has-sidebar``."""
+    def strip_declared(self, page_chars: int, has_only_headline: bool) -> None:
+        """Remove declared furniture. No mark counts on a frame around the article, such as a page-wide form."""
         kept = []
         for child in self.children:
             is_central = has_only_headline or 2 * child.n_chars > page_chars
-            is_frame = child.tag == "main" or child.tag in CONTAINERS and child.has_headline and is_central
-            if (child.is_furniture or (self.tag, child.tag) == ("body", "header")) and not is_frame:
+            if child.tag == "main" or child.tag in CONTAINERS and child.has_headline and is_central:
+                child.mark = UNMARKED
+            elif child.mark == DECLARED or (self.tag, child.tag) == ("body", "header"):
                 continue
             if child.children:
-                child.strip_furniture(page_chars, has_only_headline)
+                child.has_headline = child.has_headline and child.mark < NAMED
+                child.strip_declared(page_chars, has_only_headline)
             if child.text or child.children:
                 kept.append(child)
         self.children = kept
@@ -82,24 +93,26 @@ class Node:
 
 
 class Page:
-    """A page without its furniture. Each block knows its ``place`` among the nodes of the page's shape.
+    """A page without its declared furniture. Each block knows its ``place`` among the nodes of the page's shape.
 
     Subheadings cut a run of paragraphs into pieces, of which only one can meet a shorter page's run. So a
-    paragraph that is template in one slot is template in all slots with the same ``paragraph_path`` of labels.
+    paragraph that is template in one slot is template in all slots with the same ``paragraph_path`` of tags.
     """
 
     def __init__(self, tree: Tree):
         self.root = Node(tree)
-        self.root.strip_furniture(self.root.n_chars, len(list(_headlines(self.root))) == 1)
+        self.root.strip_declared(self.root.n_chars, len(list(_headlines(self.root))) == 1)
         self.shape, self.blocks = self.root.shape, list(self.root.blocks())
         self.headlines = tuple(_headlines(self.root))
         self.heads_article = any(in_article for _, in_article in self.headlines)
+        self.body = _body(self.root)
         _place([self.root], count())
 
     def article(self, verdicts: Iterable[Verdict]) -> str:
         """The article, a line per block, given a verdict for each of the page's blocks."""
         for block, verdict in zip(self.blocks, verdicts, strict=True):
             block.slot, block.is_template, block.content_per_page = verdict
+        _drop_hinted(self.root)
         return "\n".join(_article_blocks(self.root))
 
 
@@ -194,6 +207,14 @@ def induce_wrapper(shapes: Iterable[Shape]) -> tuple[Shape, dict[Shape, list[int
     return wrapper.shape, {shape: [numbers[slot] for slot in slots] for shape, slots in taken.items()}
 
 
+def names_in(shape: Shape) -> set[str]:
+    return {shape[1]}.union(*map(names_in, shape[PARTS])) - {""}
+
+
+def with_only_names(shape: Shape, names: Container[str]) -> Shape:
+    return shape[0], shape[1] if shape[1] in names else "", *(with_only_names(part, names) for part in shape[PARTS])
+
+
 def settle(votes: Sequence[set[str]]) -> tuple[set[str], float]:
     """A slot's template and its content per page, from each article's texts. A few that take turns are template too."""
     pages_with = Counter(text for texts in votes for text in texts)
@@ -208,6 +229,10 @@ def settle(votes: Sequence[set[str]]) -> tuple[set[str], float]:
 def main_texts(trees: Sequence[Tree]) -> list[str]:
     """Induce a wrapper from the pages and return each one's article, a line per block."""
     pages = list(map(Page, trees))
+    uses = Counter(name for page in pages for name in names_in(page.shape))
+    names = {name for _, name in sorted((-n, name) for name, n in uses.items() if n > 1)[:NAMES_PER_HOST]}
+    for page in pages:
+        page.shape = with_only_names(page.shape, names)
     _, slots = induce_wrapper(page.shape for page in pages)
     # Copies of one article must not make it look like template, so each article votes once in a slot.
     votes: dict[int, dict[int, set[str]]] = {}
@@ -235,7 +260,7 @@ def _place(run: list[Node], places: Iterator[int], path: str = "", in_paragraph:
     for node in run:
         node.place, node.paragraph_path = place, path if in_paragraph else ""
     if run[0].children:
-        path += "/" + ".".join(run[0].label)
+        path += "/" + run[0].tag
         for runs in zip(*(node.runs() for node in run)):
             _place([node for part in runs for node in part], places, path, run[0].tag == "p")
 
@@ -248,11 +273,30 @@ def _headlines(node: Node, in_article: bool = False) -> Iterator[tuple[str, bool
             yield from _headlines(child, in_article or child.tag == "article")
 
 
+def _body(node: Node) -> str | None:
+    """The paragraphs around the page's first headline, from the smallest element that has enough of them."""
+    inner = next((child for child in node.children if child.has_headline), None)
+    if body := inner and _body(inner):
+        return body
+    paragraphs = list(_paragraphs(node))
+    return "\n".join(paragraphs) if len(paragraphs) > 1 and sum(map(len, paragraphs)) >= 2 * SHORT_CHARS else None
+
+
+def _paragraphs(node: Node) -> Iterator[str]:
+    for child in node.children:
+        if child.text and node.tag == "p":
+            yield child.text
+        elif child.mark < NAMED:
+            yield from _paragraphs(child)
+
+
 def _article_names(pages: Sequence[Page]) -> list[Hashable]:
-    """Pages with one headline are copies, unless it stands outside the article on most pages, as a site's name does."""
+    """Pages are copies if they have one body, or one headline that is not, outside the article, the site's name."""
     n_pages = Counter(page.headlines for page in pages)
-    names = {p.headlines for p in pages if p.headlines and (2 * n_pages[p.headlines] <= len(pages) or p.heads_article)}
-    return [p.headlines if p.headlines in names else tuple(block.text for block in p.blocks) for p in pages]
+    named = {p.headlines for p in pages if p.headlines and (2 * n_pages[p.headlines] <= len(pages) or p.heads_article)}
+    names = [p.headlines if p.headlines in named else tuple(block.text for block in p.blocks) for p in pages]
+    by_body = {page.body: name for page, name in zip(pages, names) if page.body}
+    return [by_body.get(page.body, name) for page, name in zip(pages, names)]
 
 
 def _is_content(block: Node) -> bool:
@@ -270,6 +314,40 @@ def _holds(node: Node, tags: Container[str]) -> bool:
     return _content(node) > 0 if node.tag in tags else any(_holds(child, tags) for child in node.children)
 
 
+def _drop_hinted(page: Node) -> None:
+    """Remove the elements whose names hint at furniture, unless what varies in them says otherwise.
+
+    A mere mention is outweighed by varying prose, or by most of the page's varying text. A name is
+    outweighed only if the element has a varying heading and the rest of the page has no varying prose.
+    """
+
+    def suspects(node: Node) -> Iterator[Node]:
+        for child in node.children:
+            if child.mark == NAMED or child.mark and not is_wordy(child):
+                yield child
+            elif child.children:
+                yield from suspects(child)
+
+    def is_wordy(node: Node) -> bool:
+        return node.tag in PROSE or _holds(node, PROSE) or 2 * _content(node) > total
+
+    def has_other_prose(node: Node) -> bool:
+        is_prose = node.tag in HEADINGS or node.tag == "p"
+        return node.mark < NAMED and (_content(node) > 0 if is_prose else any(map(has_other_prose, node.children)))
+
+    total = _content(page)
+    while not has_other_prose(page) and (headed := [node for node in suspects(page) if _holds(node, HEADINGS)]):
+        max(headed, key=_content).mark = UNMARKED
+    _prune(page, set(suspects(page)))
+
+
+def _prune(node: Node, dropped: Container[Node]) -> None:
+    for child in node.children:
+        if child.children:
+            _prune(child, dropped)
+    node.children = [child for child in node.children if (child.text or child.children) and child not in dropped]
+
+
 def _running_text(nodes: Sequence[Node]) -> float:
     """The content of the paragraphs among these siblings, or 0 if it is too little for them to be the article."""
     blocks = (block for node in nodes if node.tag == "p" for block in node.blocks())
@@ -278,10 +356,18 @@ def _running_text(nodes: Sequence[Node]) -> float:
     return content if content >= HEADLINED_SHARE * (content + boxed) else 0
 
 
+def _titles_prose(nodes: Sequence[Node]) -> bool:
+    """Whether these siblings begin with a subheading and then varying prose, as "Related work" does on any page."""
+    is_titled = len(nodes) > 1 and nodes[0].tag in HEADINGS - {"h1"}
+    return is_titled and nodes[1].tag in SECTION_BODIES and _content(nodes[1]) > 0
+
+
 def _is_insert(node: Node, running_text: float) -> bool:
     """Whether this is a box among the paragraphs: one under a constant label, or a small one without prose."""
     if not running_text or node.tag not in ("div", "section") or node.has_headline:
         return False
+    if node.tag == "section" and _titles_prose(node.children) or node.children[0].tag == "table":
+        return False
     first = next(node.blocks())
     return first.is_template or _content(node) < running_text and not _holds(node, PROSE)
 
@@ -313,14 +399,18 @@ def _article_parts(node: Node) -> list[Node]:
 
 
 def _article_blocks(page: Node) -> list[str]:
-    """Inserts, lists of links and template are dropped inside the article too."""
+    """Inserts, lists of links and template are dropped inside the article too, but not its titles and its data."""
 
-    def prose(nodes: Sequence[Node]) -> Iterator[Node]:
+    def prose(nodes: Sequence[Node], is_among_prose: bool, is_own: bool) -> Iterator[str]:
         running_text = _running_text(nodes)
-        for node in nodes:
+        is_among_prose = is_among_prose or running_text > 0
+        for place, node in enumerate(nodes):
             if node.text:
-                yield node
+                if is_own or not node.is_template:
+                    yield node.text
             elif node.tag in (*HEADINGS, "p", "li") or not (node.is_link or _is_insert(node, running_text)):
-                yield from prose(node.children)
+                is_datum = node.tag in CELLS and is_among_prose and node.n_chars <= SHORT_CHARS and not node.is_link
+                is_title = node.tag in HEADINGS and _titles_prose(nodes[place : place + 2])
+                yield from prose(node.children, is_among_prose or node.tag == "article", is_own or is_datum or is_title)
 
-    return [block.text for block in prose(_article_parts(page)) if not block.is_template]
+    return list(prose(_article_parts(page), False, False))

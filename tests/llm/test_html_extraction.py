@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from prepwright.llm import jobs
+from prepwright.llm import html_extraction, html_tree, jobs
 from prepwright.llm.html_extraction import extract_main_text
 from prepwright.llm.html_tree import parse
 from prepwright.llm.wrappers import main_texts, tree_match
@@ -42,6 +42,27 @@ LAYOUTS = {
         <div class="story comments-open"><h1>{title}</h1>{paragraphs}</div>""",
     "framed by a form": """<form id="page"><div>{links}</div><div><h1>{title}</h1>{paragraphs}</div></form>""",
 }
+# Layouts whose names, attributes or depth mislead, each with its article.
+TRAPS = {
+    """<article><h1>{title}</h1><p>{a}</p><section id="related-work"><h2>Related work</h2><p>{b}</p></section></article>
+    <div class="related-posts"><p>{junk}</p></div>""": "{title}\n{a}\nRelated work\n{b}",
+    """<div><h1>{title}</h1><p>{a}</p><h2 id="binary-search">On {title}</h2><p>{b}</p>
+    <h2 id="search">Search</h2><p>{c}""": "{title}\n{a}\nOn {title}\n{b}\nSearch\n{c}",
+    '<h1>{title}</h1><article class="post tag-social-media"><p>{a}</p><p>{b}</p></article>': "{title}\n{a}\n{b}",
+    """<div class="content has-sidebar"><article><h2>{title}</h2><p>{a}</p><p>{b}</p></article>
+    <div class="sidebar"><p>{junk}</p></div></div>""": "{title}\n{a}\n{b}",
+    '<div class="widget"><h3>{title}</h3><p>{a}</p></div><div class="widget"><p>{junk}</p></div>': "{title}\n{a}",
+    """<article><h1>{title}</h1><p>{a}<ins class="ad">{junk}</ins><span style="display:none"><span>x</span>y</span></p>
+    <img hidden><pre><span class="comment">{b}</span></pre><p><b hidden>never closed<p>{c}""": "{title}\n{a}\n{b}\n{c}",
+    "<div><h1>{title}</h1><p>{a}</p><table><tr><th>Works<th>Free<tr><td>{either}<td>no</table></div>": (
+        "{title}\n{a}\nWorks\nFree\n{either}\nno"
+    ),
+    "<div>" * 120 + """<article><h1>{title}</h1><p>{a}</p><aside><p>{junk}</p></aside>
+    <div class="comments"><div><p>{junk}</p></div></div></article><p>{junk}""": "{title}\n{a}",
+    "<article><h1>{title}</h1><p>{a}</p>" + "<blockquote>" * 150 + "<p>{b}</p><aside><div><p>{junk}": (
+        "{title}\n{a}\n{b}"
+    ),
+}
 
 
 def site(layout, n_pages, seed=0):
@@ -220,7 +241,41 @@ def test_spark_judges_hosts_as_one_process_would(spark):
     assert {row.page_id: row.text for row in extract_main_text(documents(spark, rows, SCHEMA)).collect()} == expected
 
 
-def test_the_job_returns_the_sample_articles(spark, larger_sample):
+def test_misleading_markup_neither_hides_the_article_nor_adds_to_it(spark):
+    chance, rows, expected = random.Random(5), [], {}
+    for host, (layout, article) in enumerate(TRAPS.items()):
+        for n in range(8):
+            parts = {name: " ".join(prose(chance, 30)) for name in ("title", "a", "b", "c", "junk")}
+            expected[len(rows)] = article.format(**parts, either="yes" if n % 2 else "no")
+            page = f"<div>A constant notice.</div>{layout}".format(**parts, either="yes" if n % 2 else "no")
+            rows.append((len(rows), f"https://{host}.example/{n}", page))
+    assert {row.page_id: row.text for row in extract_main_text(documents(spark, rows, SCHEMA)).collect()} == expected
+
+
+def test_one_body_under_several_headlines_is_no_template(spark):
+    [(page, article)] = site("semantic", 1)
+    title = article.split("\n")[0]
+    pages, articles = ([text.replace(title, f"Headline {n}") for n in range(3)] for text in (page, article))
+    assert on_one_host(spark, pages) == main_texts(list(map(parse, pages))) == articles
+
+
+def test_pages_with_ids_of_their_own_share_one_small_wrapper(spark, monkeypatch):
+    slugs = ["".join(chr(ord("a") + int(digit)) for digit in str(n)) for n in range(20_000)]
+    pages = [f'<article id="on-{slug}"><h1>On {slug}</h1><p>Text {slug}</p><p>Constant</p></article>' for slug in slugs]
+    n_slots, place = [], html_extraction._placed_blocks
+
+    def counting_slots(outlines, slots):
+        n_slots.append(slots.selectExpr("max(array_max(slots)) + 1").first()[0])
+        return place(outlines, slots)
+
+    monkeypatch.setattr(html_extraction, "_placed_blocks", counting_slots)
+    assert on_one_host(spark, pages) == [f"On {slug}\nText {slug}" for slug in slugs]
+    assert n_slots == [6]
+
+
+@pytest.mark.parametrize("hints", [html_tree.FURNITURE_WORDS, frozenset()], ids=["with hints", "without hints"])
+def test_the_job_returns_the_sample_articles(spark, larger_sample, monkeypatch, hints):
+    monkeypatch.setattr(html_tree, "FURNITURE_WORDS", hints)
     expected = Counter()
     for page in pq.read_table(f"{larger_sample}/pages.parquet").to_pylist():
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1].replace("<b>", "")
