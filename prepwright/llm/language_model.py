@@ -1,12 +1,13 @@
 """Scoring documents with a hashed maximum-entropy language model trained on the whole corpus.
 
-    P(word | history) = P(class | history) * P(subclass | class, history) * P(word | subclass)
-
-The first two factors are log-linear with weights of fixed size. They are trained in rounds: every task
-takes gradient steps on its own shard, and Spark averages the updates (McDonald, Hall and Mann, 2010).
-The last factor is the word's add-one share of its subclass, where each subclass has one entry for all
-unknown words. It comes from exact counts of every word: the commonest travel with the tasks, and the
-rest stay in a table that documents are joined to.
+    P(word | history) = P(class | history) * P(subclass | class, history) * ... * P(word | leaf)
+
+All factors but the last are log-linear with weights of fixed size, and lead down to a single common
+word. They are trained in rounds: every task takes gradient steps on its own shard, and Spark averages
+the updates (McDonald, Hall and Mann, 2010). Words too rare to learn weights for share the leaf of a
+common one, as does one entry for unknown words, and the last factor is the add-one share of that leaf.
+It comes from exact counts of every word: the commonest travel with the tasks, and the rest stay in a
+table that documents are joined to.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from prepwright.llm.arrays import HashIndex, as_lists, bounds_of, sums_by_list
 from prepwright.llm.batches import Columns, arrow_schema, map_groups, map_slices, numbers, slices
 from prepwright.llm.frames import doc_id, most_frequent, whole_text
-from prepwright.llm.maxent import FAN_OUT, N_SUBCLASSES, ClassModel, WordClasses
+from prepwright.llm.maxent import FAN_OUT, ROW_BITS, ClassModel, WordClasses
 from prepwright.llm.words import ASCII_LOWER_CASE, Words
 from prepwright.sources.scratch import Scratch, checkpointed
 
@@ -48,13 +49,18 @@ class LanguageModel:
     common: pa.Table
     n_tokens: int
     n_distinct: int
-    subclass_masses: np.ndarray
+    leaf_masses: np.ndarray
     class_model: ClassModel
 
     @classmethod
-    def fit(cls, docs: DataFrame, rounds: int = 2) -> LanguageModel:
+    def fit(
+        cls, docs: DataFrame, rounds: int = 2, softmax_words: int = 2**16, row_bits: int = ROW_BITS
+    ) -> LanguageModel:
         """Count every token of ``docs``, then learn from each once, averaging the updates ``rounds`` times.
 
+        Context chooses among the ``softmax_words`` commonest words, and each feature hashes into
+        2^``row_bits`` rows of weights.
+
         Repeated rows count each time. Shards are dealt and ordered by hash, so the model does not depend
         on how the input is partitioned. A model fitted on no rows gives every text probability 1.
         """
@@ -63,10 +69,11 @@ class LanguageModel:
             counts = map_slices(texts, _count_tokens, "text binary, n bigint", COUNTING_BYTES)
             vocabulary = checkpointed(counts.groupBy("text").agg(F.sum("n").alias("n")))
             common = most_frequent(vocabulary, N_COMMON_WORDS).toArrow()
-            classes = WordClasses.balanced(_entries(common["text"]).sort_keys(), numbers(common["n"]))
-            n_tokens, n_distinct = _subclass_totals(vocabulary, classes)
-            masses = n_tokens + n_distinct + (np.arange(N_SUBCLASSES) <= len(classes.cuts))
-            model = ClassModel.untrained(classes, masses)
+            chosen = most_frequent(vocabulary, softmax_words).toArrow().sort_by("text")
+            classes = WordClasses.balanced(_entries(chosen["text"]), numbers(chosen["n"]))
+            n_tokens, n_distinct = _leaf_totals(vocabulary, classes)
+            masses = n_tokens + n_distinct + 1
+            model = ClassModel.untrained(classes, masses, row_bits)
             n_shards = math.ceil(n_tokens.sum() / rounds / TOKENS_PER_SHARD)
             tickets = texts.selectExpr("xxhash64(doc_id, text) AS ticket", "text")
             for number in range(rounds if n_shards else 0):
@@ -84,7 +91,7 @@ class LanguageModel:
             model=self.class_model,
             common=HashIndex(_entries(self.common["text"]).hashes()),
             log_counts=np.append(np.log10(numbers(self.common["n"]) + 1), 0),
-            log_masses=np.log10(np.maximum(self.subclass_masses, 1)),
+            log_masses=np.log10(self.leaf_masses),
         )
         tallied = map_slices(docs.select(doc_id(), whole_text()), tally, TALLIES)
         tallies = checkpointed(tallied.withColumn("row", F.monotonically_increasing_id()))
@@ -115,16 +122,17 @@ def _count_tokens(docs: pa.RecordBatch) -> Columns:
     return pa.chunked_array([_tokens(rows["text"]).spellings() for rows in slices([docs])]).value_counts().flatten()
 
 
-def _subclass_totals(vocabulary: DataFrame, classes: WordClasses) -> np.ndarray:
-    """Two rows: the tokens and the distinct words of each subclass."""
+def _leaf_totals(vocabulary: DataFrame, classes: WordClasses) -> np.ndarray:
+    """Two rows: the tokens and the distinct words of each leaf."""
 
-    def subclasses(entries: pa.RecordBatch) -> Columns:
-        return classes.of(_entries(entries["text"]).sort_keys()), entries["n"]
+    def leaves(entries: pa.RecordBatch) -> Columns:
+        words = _entries(entries["text"])
+        return classes.leaves_of(words, words.hashes()), entries["n"]
 
-    per_subclass = map_slices(vocabulary, subclasses, "subclass int, n bigint").groupBy("subclass")
-    totals = np.zeros((2, N_SUBCLASSES), np.int64)
-    for subclass, *figures in per_subclass.agg(F.sum("n"), F.count("*")).collect():
-        totals[:, subclass] = figures
+    per_leaf = map_slices(vocabulary, leaves, "leaf int, n bigint").groupBy("leaf").agg(F.sum("n"), F.count("*"))
+    leaf, *figures = map(numbers, per_leaf.toArrow().columns)
+    totals = np.zeros((2, len(classes.cuts) + 1), np.int64)
+    totals[:, leaf] = figures
     return totals
 
 
@@ -150,10 +158,10 @@ def _learn_shard(batches: Iterator[pa.RecordBatch], start: ClassModel, schema: p
         model.learn(_tokens(docs["text"]), uses)
         shard = docs["shard"][0].as_py()
     if shard is not None:
-        blocks = np.arange(len(uses) // ROWS_PER_BLOCK + 1)
+        bounds = np.append(np.arange(0, len(uses), ROWS_PER_BLOCK), len(uses))
         uses = uses.astype(np.float32)
-        moves = as_lists(((model.weights - start.weights) * uses[:, None]).ravel(), blocks * ROWS_PER_BLOCK * FAN_OUT)
-        columns = [np.full(len(moves), shard), blocks[:-1], moves, as_lists(uses, blocks * ROWS_PER_BLOCK)]
+        moves = as_lists(((model.weights - start.weights) * uses[:, None]).ravel(), bounds * FAN_OUT)
+        columns = [np.full(len(moves), shard), np.arange(len(moves)), moves, as_lists(uses, bounds)]
         yield pa.record_batch(columns, schema=schema)
 
 
@@ -168,7 +176,7 @@ def _tally(
 ) -> Columns:
     """All of a document's score but the counts of its rare words, which are listed for a join."""
     tokens = _tokens(docs["text"])
-    subclasses, log_chances = model.log_probabilities(tokens)
+    leaves, log_chances = model.log_probabilities(tokens)
     entry = common.find(tokens.hashes())
     n_common = sums_by_list(entry >= 0, tokens.bounds)
     return (
@@ -176,6 +184,6 @@ def _tally(
         tokens.counts,
         n_common,
         sums_by_list(log_counts[entry], tokens.bounds),
-        sums_by_list(log_chances / math.log(10) - log_masses[subclasses], tokens.bounds),
+        sums_by_list(log_chances / math.log(10) - log_masses[leaves], tokens.bounds),
         as_lists(tokens.spellings(np.flatnonzero(entry < 0)), bounds_of(tokens.counts - n_common)),
     )

@@ -1,25 +1,27 @@
 """The part of the language model that tasks run: hashed context features and a class-factored softmax.
 
-A word's class and its subclass within that class each have a small softmax (Goodman, 2001). Their
-logits are sums of weights that n-gram and skip features select by hashing (Mikolov et al., 2011).
+A word is chosen by a few small softmaxes (Goodman, 2001): of its class, of its subclass within that
+class, and so on down to the word itself. Their logits are sums of weights that n-gram and skip
+features select by hashing (Mikolov et al., 2011).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from prepwright.llm.arrays import GOLDEN, mix, ranges
+from prepwright.llm.arrays import GOLDEN, bounds_of, changes, mix, owners_of, ranges, runs
 from prepwright.llm.words import Words
 
 FAN_OUT = 16
-N_SUBCLASSES = FAN_OUT**2
 ROW_BITS = 14
 
 # What each feature reads: words or subclasses, at these distances back. Each has its own rows of weights.
 TEMPLATES = (("word", 1), ("word", 1, 2), ("word", 2), ("subclass", 3), ("subclass", 4))
-WEIGHTS_SHAPE = (2 * len(TEMPLATES) << ROW_BITS, FAN_OUT)
+# How many of the templates feed the first choice, the second, and all later ones, where more cost much and add little.
+TEMPLATES_BY_DEPTH = (5, 5, 1)
 
 TOKENS_PER_STEP = 4096
 LEARNING_RATE = 2.0
@@ -29,69 +31,85 @@ INERTIA = 16
 
 @dataclass(frozen=True)
 class WordClasses:
-    """Ranges of spellings as subclasses, so that any word, known or not, has one without a lookup."""
+    """A tree of classes over ranges of keys, so that any word, known or not, reaches a leaf without a lookup.
+
+    Each word that the tree was built for has a leaf of its own. ``paths`` has a row per choice and a
+    column per leaf: the branch taken, as ``FAN_OUT * node + child``, or -1 once the leaf is reached.
+    """
 
     cuts: np.ndarray
+    paths: np.ndarray
 
     @classmethod
-    def balanced(cls, sort_keys: np.ndarray, counts: np.ndarray) -> WordClasses:
-        """Cut the alphabetical order into ranges of about equal use, and set the word at each cut apart."""
-        order = np.argsort(sort_keys)
-        use = np.cumsum(counts[order])
-        at_cuts = sort_keys[order][np.diff(use * (N_SUBCLASSES // 2 - 1) // max(counts.sum(), 1), prepend=0) > 0]
-        return cls(np.union1d(at_cuts, at_cuts + np.uint64(1)))
-
-    def of(self, sort_keys: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.cuts, sort_keys, side="right")
+    def balanced(cls, words: Words, counts: np.ndarray) -> WordClasses:
+        """Cut each class into ranges of about equal use until one word is left, so that common words come soonest."""
+        keys, first = np.unique(_keys(words, words.hashes()), return_index=True)
+        paths, n_nodes, classes, leaves = [], 0, np.zeros(len(keys), np.int64), np.arange(len(keys))
+        while len(leaves) > 1:
+            starts, sizes = runs(changes(classes))
+            node, use = owners_of(sizes), bounds_of(counts[first[leaves]])
+            middles = ((use[:-1] + use[1:]) / 2 - use[starts][node]) / (use[starts + sizes] - use[starts])[node]
+            children = np.where(sizes[node] <= FAN_OUT, ranges(0, sizes), (FAN_OUT * middles).astype(np.int64))
+            branches = FAN_OUT * (n_nodes + node) + children
+            paths.append(np.full(len(keys), -1, np.int32))
+            paths[-1][leaves] = branches
+            _, members = runs(changes(branches))
+            is_shared = np.repeat(members > 1, members)
+            n_nodes, classes, leaves = n_nodes + len(sizes), branches[is_shared], leaves[is_shared]
+        return cls(keys[1:], np.array(paths or [[0]], np.int32))
+
+    def leaves_of(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.cuts, _keys(words, hashes), side="right")
+
+
+def _keys(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """A word's first four bytes, which keep similar words together, and then a hash of all of it."""
+    return words.sort_keys() >> 32 << 32 | hashes >> 32
 
 
 @dataclass(frozen=True)
 class Choices:
-    """One decision per token, of a class or a subclass: the weight rows that feed it, its priors and its outcome."""
+    """One decision for each of some tokens: the weight rows that feed it, its node and its outcome."""
 
+    tokens: np.ndarray
     rows: np.ndarray
-    prior_rows: np.ndarray
+    nodes: np.ndarray
     outcomes: np.ndarray
 
-    def steps(self) -> list[Choices]:
-        parts = (slice(start, start + TOKENS_PER_STEP) for start in range(0, len(self.outcomes), TOKENS_PER_STEP))
-        return [Choices(self.rows[:, part], self.prior_rows[part], self.outcomes[part]) for part in parts]
-
-    def take(self, order: np.ndarray) -> Choices:
-        return Choices(self.rows.take(order, axis=1), self.prior_rows[order], self.outcomes[order])
-
 
 @dataclass(frozen=True)
 class ClassModel:
-    """Predicts each token's subclass from the tokens before it. With zero weights it gives the priors."""
+    """Predicts each token's leaf from the tokens before it. With zero weights it gives the priors."""
 
     classes: WordClasses
     log_priors: np.ndarray
     weights: np.ndarray
+    row_bits: int
 
     @classmethod
-    def untrained(cls, classes: WordClasses, subclass_masses: np.ndarray) -> ClassModel:
-        masses = subclass_masses.reshape(FAN_OUT, FAN_OUT)
-        masses = np.vstack([masses, masses.sum(axis=1)])
+    def untrained(cls, classes: WordClasses, leaf_masses: np.ndarray, row_bits: int = ROW_BITS) -> ClassModel:
+        n_branches = FAN_OUT * (classes.paths.max() // FAN_OUT + 1)
+        masses = sum(np.bincount(path + 1, leaf_masses, n_branches + 1)[1:] for path in classes.paths)
+        masses = masses.reshape(-1, FAN_OUT)
         with np.errstate(divide="ignore"):
-            log_priors = np.log(masses / np.maximum(masses.sum(axis=1, keepdims=True), 1))
-        return cls(classes, log_priors.astype(np.float32), np.zeros(WEIGHTS_SHAPE, np.float32))
+            log_priors = np.log(masses / masses.sum(axis=1, keepdims=True))
+        weights = np.zeros((sum(TEMPLATES_BY_DEPTH) << row_bits, FAN_OUT), np.float32)
+        return cls(classes, log_priors.astype(np.float32), weights, row_bits)
 
     def log_probabilities(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's subclass, and the natural logarithm of its probability."""
-        subclasses, levels = self._choices(tokens)
-        chances = [
-            [self._softmax(step)[np.arange(len(step.outcomes)), step.outcomes] for step in level.steps()]
-            for level in levels
-        ]
-        return subclasses, sum(np.log(np.concatenate(level), dtype=np.float64) for level in chances)
+        """Each token's leaf, and the natural logarithm of its probability."""
+        leaves, contexts = self._read(tokens)
+        logs = np.zeros(len(leaves))
+        for step in self._choices(leaves, contexts, np.arange(len(leaves))):
+            logs[step.tokens] += np.log(self._softmax(step)[np.arange(len(step.tokens)), step.outcomes])
+        return leaves, logs
 
     def learn(self, tokens: Words, seen: np.ndarray) -> None:
         """Take gradient steps on the weights, in place. ``seen`` counts each row's uses, and slows it down."""
         order = np.random.default_rng(0).permutation(len(tokens.starts))
         # Pairs of weights are added as complex numbers, which halves the number of scattered writes.
         weight_pairs, pair_numbers = self.weights.view(np.complex64).ravel(), np.arange(FAN_OUT // 2)
-        for step in (step for level in self._choices(tokens)[1] for step in level.take(order).steps()):
+        for step in self._choices(*self._read(tokens), order):
             slope = self._softmax(step)
             slope[np.arange(len(slope)), step.outcomes] -= 1
             for rows in step.rows:
@@ -103,26 +121,35 @@ class ClassModel:
                 np.add.at(weight_pairs, places, (slope * rate[:, None]).view(np.complex64).ravel())
 
     def _softmax(self, step: Choices) -> np.ndarray:
-        logits = self.log_priors.take(step.prior_rows, axis=0)
+        logits = self.log_priors.take(step.nodes, axis=0)
         for rows in step.rows:
             logits += self.weights.take(rows, axis=0)
         chances = np.exp(logits, out=logits)
         chances /= np.einsum("ij->i", chances)[:, None]
         return chances
 
-    def _choices(self, tokens: Words) -> tuple[np.ndarray, tuple[Choices, Choices]]:
-        subclasses, places = self.classes.of(tokens.sort_keys()), ranges(0, tokens.counts)
-        read = {"word": tokens.hashes(), "subclass": mix(subclasses.view(np.uint64) + 1)}
+    def _read(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's leaf, and a row per template with the hash of what it reads before the token."""
+        hashes, places = tokens.hashes(), ranges(0, tokens.counts)
+        leaves = self.classes.leaves_of(tokens, hashes)
+        read = {"word": hashes, "subclass": mix(self.classes.paths[:2].max(axis=0).astype(np.uint64) + 1)[leaves]}
         contexts = np.zeros((len(TEMPLATES), len(places)), np.uint64)
         for context, (kind, *distances) in zip(contexts, TEMPLATES):
             for distance in distances:
                 context *= GOLDEN
                 context[distance:] += read[kind][:-distance] * (places[distance:] >= distance)
-        word_class, within = np.divmod(subclasses, FAN_OUT)
-        first_rows = np.arange(2 * len(TEMPLATES)).reshape(2, -1, 1) << ROW_BITS
-        class_rows, subclass_rows = (
-            first + (hashed >> (64 - ROW_BITS)).view(np.int64)
-            for first, hashed in zip(first_rows, (contexts, contexts + word_class.view(np.uint64) * GOLDEN))
-        )
-        top = Choices(class_rows, np.full(len(places), FAN_OUT), word_class)
-        return subclasses, (top, Choices(subclass_rows, word_class, within))
+        return leaves, contexts
+
+    def _choices(self, leaves: np.ndarray, contexts: np.ndarray, order: np.ndarray) -> Iterator[Choices]:
+        """The tokens' first choices in the given order, a step at a time, then the second ones, and so on."""
+        for depth, path in enumerate(self.classes.paths):
+            *earlier, n_templates = TEMPLATES_BY_DEPTH[: depth + 1]
+            branches = path[leaves[order]]
+            order, (nodes, outcomes) = order[branches >= 0], np.divmod(branches[branches >= 0], FAN_OUT)
+            hashed = contexts[:n_templates].take(order, axis=1)
+            hashed += nodes.astype(np.uint64) * GOLDEN
+            hashed >>= 64 - self.row_bits
+            rows = hashed.view(np.int64)
+            rows += sum(earlier) + np.arange(n_templates)[:, None] << self.row_bits
+            for step in (slice(start, start + TOKENS_PER_STEP) for start in range(0, len(order), TOKENS_PER_STEP)):
+                yield Choices(order[step], rows[:, step], nodes[step], outcomes[step])

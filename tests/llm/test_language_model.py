@@ -11,9 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from prepwright.llm import jobs, language_model
+from prepwright.llm.arrays import GOLDEN, mix
 from prepwright.llm.language_model import LanguageModel
+from prepwright.llm.maxent import FAN_OUT, TEMPLATES, TEMPLATES_BY_DEPTH
 from prepwright.llm.words import Words
-from tests.llm.corpora import ASCII_LOWER, ODD_TEXTS, SYLLABLES, documents, words_in
+from tests.llm.corpora import ASCII_LOWER, ODD_TEXTS, SYLLABLES, documents, prose, words_in
 
 
 def tokens_in(text):
@@ -59,13 +61,56 @@ def test_next_token_probabilities_add_up_whatever_the_partitioning(spark):
     model = LanguageModel.fit(documents(spark, rows))
     counts = {bytes(word).decode(): n for word, n in model.vocabulary.collect()}
     continued = Words.of(pa.array([f"ba de {word}" for word in counts])).with_end_marks()
-    subclasses, logs = (values[continued.bounds[:-1] + 2] for values in model.class_model.log_probabilities(continued))
-    known = np.exp(logs) @ ((np.array(list(counts.values())) + 1) / model.subclass_masses[subclasses])
+    leaves, logs = (values[continued.bounds[:-1] + 2] for values in model.class_model.log_probabilities(continued))
+    known = np.exp(logs) @ ((np.array(list(counts.values())) + 1) / model.leaf_masses[leaves])
     assert 0.99 < known < 1
     again = LanguageModel.fit(documents(spark, rows[::-1]).repartition(5))
     assert np.array_equal(again.class_model.weights, model.class_model.weights)
 
 
+def test_context_chooses_between_words_of_one_class(spark):
+    chance = random.Random(3)
+    texts = [*(" ".join(prose(chance, 50)) for _ in range(100)), *["red international", "blue internationally"] * 9]
+    model = LanguageModel.fit(documents(spark, enumerate(texts)))
+    unseen = documents(spark, enumerate(["red international", "red internationally"]))
+    usual, crossed = model.score(unseen).orderBy("doc_id").collect()
+    assert usual.base_score == crossed.base_score and usual.score > crossed.score + 0.3
+
+
+def test_the_score_is_a_plain_sum_over_tokens_and_choices(spark):
+    chance = random.Random(9)
+    texts = [" ".join(prose(chance, 80)) for _ in range(60)]
+    model = LanguageModel.fit(documents(spark, enumerate(texts)), softmax_words=500, row_bits=8)
+    counts, inner = Counter(token for text in texts for token in tokens_in(text)), model.class_model
+
+    def facts(token):
+        words = Words.of(pa.array([token or ""])).with_end_marks()
+        leaf = inner.classes.leaves_of(words, words.hashes())[0]
+        path = [branch for branch in inner.classes.paths[:, leaf].tolist() if branch >= 0]
+        subclass = mix(np.array([max(path[:2]) + 1], np.uint64))
+        return {"word": int(words.hashes()[0]), "subclass": int(subclass[0]), "leaf": leaf, "path": path}
+
+    masses = Counter()
+    for token, n in counts.items():
+        masses[facts(token)["leaf"]] += n + 1
+    text, history, expected = " ".join(prose(chance, 120)), [], 0
+    for token in tokens_in(text):
+        own = facts(token)
+        for depth, (node, outcome) in enumerate(divmod(branch, FAN_OUT) for branch in own["path"]):
+            logits = inner.log_priors[node].astype(float)
+            for number, (kind, *distances) in enumerate(TEMPLATES[: TEMPLATES_BY_DEPTH[min(depth, 2)]]):
+                context = 0
+                for distance in distances:
+                    context = context * int(GOLDEN) + (history[-distance][kind] if distance <= len(history) else 0)
+                row = (context + node * int(GOLDEN)) % 2**64 >> 56
+                logits += inner.weights[256 * (min(depth, 2) * len(TEMPLATES) + number) + row]
+            expected += math.log10(math.exp(logits[outcome]) / np.exp(logits).sum())
+        expected += math.log10((counts[token] + 1) / (masses[own["leaf"]] + 1))
+        history.append(own)
+    assert len(inner.classes.paths) > 2
+    assert model.score(documents(spark, [(1, text)])).first().score == pytest.approx(expected, rel=1e-6)
+
+
 @pytest.mark.parametrize("n_common", [language_model.N_COMMON_WORDS, 2])
 def test_odd_rows_and_rare_words_are_counted_exactly(as_if_large, monkeypatch, n_common):
     monkeypatch.setattr(language_model, "N_COMMON_WORDS", n_common)
