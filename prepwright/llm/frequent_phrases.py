@@ -12,6 +12,7 @@ No task needs all candidates: each block of documents is told the ones it holds,
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,11 +24,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prepwright.functions.sql_text import constant
 from prepwright.llm.arrays import HashIndex, bounds_of, changes, owners_of, runs
 from prepwright.llm.batches import Columns, arrow_schema, map_groups, map_slices, numbers, slices
 from prepwright.llm.frames import whole_text
 from prepwright.llm.words import SPACE, Words, ngram_hashes
-from prepwright.session import shuffle_partitions
 from prepwright.sources.scratch import Scratch, checkpointed
 
 # The punctuation and line ends that no phrase crosses, and the language of documents that name none.
@@ -44,9 +45,9 @@ MARKING_BYTES = 2**22
 MARK_BYTES = 3
 MARK_BITS = 8 * MARK_BYTES
 
-BLOCKS = "lang string, text string, n_bytes bigint, block bigint, shard int"
-MARKS = "block bigint, shard int, bucket int, marks binary"
-CANDIDATES = "block bigint, bucket int, marks binary"
+BLOCKS = "lang string, text string, n_bytes bigint, task int, block int, shard int"
+MARKS = "block int, shard int, bucket int, marks binary"
+CANDIDATES = "block int, bucket int, marks binary"
 COUNTS = "lang string, phrase string, n bigint"
 
 
@@ -68,12 +69,12 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, n_shards:
         sizes = dict(blocks.groupBy("shard").sum("n_bytes").collect())
         supports = local_supports(min_count, [sizes.get(shard, 0) for shard in range(n_shards)])
         miner = _Miner(max_words, supports, n_buckets=sum(sizes.values()) // BUCKET_BYTES + 1)
-        n_tasks = max(shuffle_partitions(spark), miner.n_buckets // 2)
+        blocks, n_blocks = _numbered_without_gaps(blocks)
 
-        marks = map_slices(blocks, miner.mark, MARKS, MARKING_BYTES).repartitionById(n_tasks, "bucket")
+        marks = map_slices(blocks, miner.mark, MARKS, MARKING_BYTES).repartitionById(miner.n_buckets, "bucket")
         candidates = scratch.table(map_groups(marks, ["bucket"], miner.mine_bucket, CANDIDATES))
 
-        texts, wanted = (table.repartition(n_tasks, "block").groupBy("block") for table in (blocks, candidates))
+        texts, wanted = (table.repartitionById(n_blocks, "block").groupBy("block") for table in (blocks, candidates))
         count = partial(miner.count_block, schema=arrow_schema(COUNTS))
         counts = texts.cogroup(wanted).applyInArrow(lambda block, marks: count(block, marks), COUNTS)
         totals = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
@@ -85,6 +86,14 @@ def local_supports(min_count: int, sizes: Sequence[int]) -> list[int]:
     return [max(1, -(-min_count * size // max(sum(sizes), 1))) for size in sizes]
 
 
+def _numbered_without_gaps(blocks: DataFrame) -> tuple[DataFrame, int]:
+    """Number the blocks of all tasks through, so that each can have a partition to itself."""
+    per_task = dict(blocks.groupBy("task").agg(F.max("block") + 1).collect())
+    firsts = bounds_of(np.array([per_task.get(task, 0) for task in range(max(per_task, default=0) + 1)])).tolist()
+    number = F.get(constant(json.dumps(firsts), "array<int>"), "task") + F.col("block")
+    return blocks.select("lang", "text", "shard", number.alias("block")), max(firsts[-1], 1)
+
+
 def _deal(
     batches: Iterator[pa.RecordBatch], n_shards: int, block_bytes: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
@@ -94,7 +103,7 @@ def _deal(
     for docs in batches:
         sizes = numbers(pc.binary_length(docs["text"])).astype(np.int64) + 1
         starts = n_bytes + bounds_of(sizes)
-        places = (task << 32) + starts[:-1] // block_bytes, (n_rows + np.arange(len(docs))) % n_shards
+        places = np.full(len(docs), task), starts[:-1] // block_bytes, (n_rows + np.arange(len(docs))) % n_shards
         yield pa.record_batch([docs["lang"], docs["text"], sizes, *places], schema=schema)
         n_rows, n_bytes = n_rows + len(docs), starts[-1]
 

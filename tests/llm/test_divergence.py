@@ -34,7 +34,8 @@ def plain_audit(rows, min_documents, times=1):
     report = Counter()
     for lang, sources in counts.items():
         kept = [term for term, n in in_documents[lang].items() if n >= min_documents]
-        own, q = {name: shares(used, kept) for name, used in sources.items()}, shares(sum(sources.values(), Counter()), kept)
+        own = {name: shares(used, kept) for name, used in sources.items()}
+        q = shares(sum(sources.values(), Counter()), kept)
         for name, p in own.items():
             pairs = {other: sum(distance(p[t], own[other][t]) for t in kept) for other in own if other != name}
             terms = {t: distance(p[t], q[t]) for t in kept if sources[name][t] and p[t] > q[t]}
@@ -53,7 +54,8 @@ def rows():
         for n, source in enumerate(chance.choices(sources, k=260))
     ]
     twins = [(None, "same words in both", "twins", name) for name in ("x", "y", "z") for _ in range(4)]
-    silent = [(1, None, "en", "silent"), (2, "12 34", "numbers", "p"), (3, "rare", "numbers", "q"), (4, "", "alone", "r")]
+    silent = [(1, None, "en", "silent"), (2, "12 34", "numbers", "p"), (3, "rare", "numbers", "q")]
+    silent += [(4, "", "alone", "r")]
     return [*made, *made[:30], *twins, *silent, *((5, text, "en", "odd") for text in ODD_TEXTS)]
 
 
