@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from prepwright.llm.words import WORD_PATTERN
 from prepwright.operators.joins import SideTable
 
+FILTER_WORDS = 2**17
+
 
 def whole_text(name: str = "text") -> Column:
     """The text as the operators read it: empty if null, with any bytes that are not UTF-8 replaced."""
@@ -47,6 +49,19 @@ def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     return marked.where("is_unwanted IS NULL").select("row.*")
 
 
+def split_by_filter(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in ``wanted``, and those whose key surely is not, without a shuffle of either.
+
+    A bit filter of fixed size decides. The more keys are wanted, the more other rows it lets through.
+    """
+    place = f"pmod(xxhash64({key}) >> 6, {FILTER_WORDS}) AS filter_word"
+    bit = f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    words = SideTable.of(wanted.groupBy(F.expr(place)).agg(F.expr(f"bit_or({bit}) AS filter_bits")))
+    beside = words.attach_to(rows.selectExpr("*", place), ["filter_word"], match_nulls=False)
+    passes = F.expr(f"(coalesce(filter_bits, 0) & {bit}) != 0")
+    return beside.where(passes).select(rows.columns), beside.where(~passes).select(rows.columns)
+
+
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows with the largest ``n``, without sending each task's best rows to one task.
 

@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from prepwright.llm.arrays import as_lists, bounds_of, changes, owners_of, ranges, runs, sums_by_list
 from prepwright.llm.batches import Columns, arrow_schema, map_groups, map_slices, numbers, per_text, slices
 from prepwright.llm.fm_index import FMIndex
-from prepwright.llm.frames import row_key, spread_join, whole_text
+from prepwright.llm.frames import row_key, split_by_filter, spread_join, whole_text
 from prepwright.llm.words import Words, ngram_hashes
 from prepwright.session import shuffle_partitions
 from prepwright.sources.scratch import Scratch, checkpointed
 
 # These size the shards and never change a result. An anchor with more passages is spread over several shards.
 PASSAGES_PER_SHARD = 16_000
+PASSAGES_PER_TASK = 128_000
 PASSAGES_PER_ANCHOR = 2_000
 WINDOWS_PER_PASSAGE = 32
 
@@ -51,9 +52,10 @@ def find_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     occurrences = anchors.selectExpr("row", "explode(all) AS anchor")
     with Scratch(docs.sparkSession) as scratch:
         recurring = scratch.table(_recurring(occurrences))
-        located = occurrences.join(recurring.drop("n").hint("shuffle_hash"), "anchor")
+        located = split_by_filter(occurrences, recurring, "anchor")[0].join(recurring.drop("n").hint("merge"), "anchor")
         wanted = scratch.table(located.groupBy("row").agg(F.expr("collect_set(struct(anchor, parts)) AS wanted")))
-        passages = texts.join(wanted.hint("shuffle_hash"), "row").mapInArrow(
+        affected, _ = split_by_filter(texts, wanted, "row")
+        passages = affected.join(wanted.hint("merge"), "row").mapInArrow(
             partial(_cut_passages, window=window, schema=arrow_schema(PASSAGES)), PASSAGES
         )
         spans = []
@@ -75,8 +77,9 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     A word goes with the white space after it. All other characters, null texts and other columns stay as they are.
     """
     per_document = spans.groupBy("key").agg(F.expr("collect_list(struct(start, end)) AS spans"))
-    rows = docs.select(F.struct("*").alias("row"), row_key())
-    beside = spread_join(rows, per_document.hint("shuffle_hash"), ["key"], "left")
+    affected, untouched = split_by_filter(docs.select(F.struct("*").alias("row"), row_key()), spans, "key")
+    beside = spread_join(affected, per_document.hint("merge"), ["key"], "left")
+    beside = beside.unionByName(untouched, allowMissingColumns=True)
     cut = per_text(_cut_out, CUT, whole_text("row.text"), F.col("spans"))
     changed = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
     for name in ("n_words", "n_removed"):
@@ -155,10 +158,12 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int, schema: pa.Sch
 
 
 def _search_shards(passages: DataFrame, n_passages: int, window: int) -> DataFrame:
-    n_shards = max(n_passages // PASSAGES_PER_SHARD + 1, shuffle_partitions(passages.sparkSession))
-    shard = f"pmod(xxhash64(anchor, pmod(xxhash64(doc_id, text_hash, start), parts)), {n_shards}) AS shard"
+    n_tasks = max(n_passages // PASSAGES_PER_TASK + 1, shuffle_partitions(passages.sparkSession))
+    n_shards = n_tasks * (n_passages // n_tasks // PASSAGES_PER_SHARD + 1)
+    shard = f"int(pmod(xxhash64(anchor, pmod(xxhash64(doc_id, text_hash, start), parts)), {n_shards})) AS shard"
     dealt = passages.selectExpr(shard, "doc_id", "text_hash", "start", "parts > 1 AS is_spread", "text")
-    return map_groups(dealt, ["shard"], partial(_search_shard, window=window), FINDINGS)
+    spread = dealt.repartitionById(n_tasks, "shard")
+    return map_groups(spread, ["shard"], partial(_search_shard, window=window), FINDINGS)
 
 
 def _search_shard(shard: pa.RecordBatch, window: int) -> Columns:
