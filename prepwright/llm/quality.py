@@ -9,6 +9,7 @@ dot product of their factors. All pairs together cost one pass over the features
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -27,7 +28,6 @@ METADATA_BUCKETS = 2**10
 N_FEATURES = WORD_BUCKETS + METADATA_BUCKETS + N_STATISTICS
 MAX_DEVIATIONS = 4.0
 
-N_STEPS = 600
 ROWS_PER_STEP = 128
 LEARNING_RATE = 0.1
 WEIGHT_PENALTY = 1e-3
@@ -59,18 +59,22 @@ class FactorisationMachine:
         self.factors = random.normal(0, 0.01, self.factors.shape)
         weight_squares, factor_squares = np.full_like(self.weights, 0.01), np.full_like(self.factors, 0.01)
         for rows, labels in batches:
-            sums, owners = self._factor_sums(rows), owners_of(np.diff(rows.bounds))
-            errors = (sigmoid(self._logits(rows, sums)) - labels) / len(labels)
-            pull = errors[owners] * rows.values
-            weight_slope = self._per_feature(rows, pull) + WEIGHT_PENALTY * self.weights
-            factor_slope = np.stack([self._per_feature(rows, pull * total[owners]) for total in sums])
-            factor_slope += (FACTOR_PENALTY - self._per_feature(rows, pull * rows.values)) * self.factors
+            bias_slope, weight_slope, factor_slope = self.slopes(rows, labels)
             weight_squares += weight_slope**2
             factor_squares += factor_slope**2
-            self.bias -= errors.sum()
+            self.bias -= bias_slope
             self.weights -= LEARNING_RATE * weight_slope / np.sqrt(weight_squares)
             self.factors -= LEARNING_RATE * factor_slope / np.sqrt(factor_squares)
 
+    def slopes(self, rows: SparseRows, labels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The gradient of the penalised mean log loss in the bias, the weights and the factors."""
+        sums, owners = self._factor_sums(rows), owners_of(np.diff(rows.bounds))
+        errors = (sigmoid(self._logits(rows, sums)) - labels) / len(labels)
+        pull = errors[owners] * rows.values
+        factor_slope = np.stack([self._per_feature(rows, pull * total[owners]) for total in sums])
+        factor_slope += (FACTOR_PENALTY - self._per_feature(rows, pull * rows.values)) * self.factors
+        return errors.sum(), self._per_feature(rows, pull) + WEIGHT_PENALTY * self.weights, factor_slope
+
     def _per_feature(self, rows: SparseRows, amounts: np.ndarray) -> np.ndarray:
         return np.bincount(rows.features, amounts, len(self.weights))
 
@@ -103,23 +107,29 @@ class QualityModel:
         max_rows: int = 20_000,
         max_bytes: int = 64 * 2**20,
         seed: int = 0,
+        epochs: int = 4,
+        min_steps: int = 600,
     ) -> QualityModel:
         """Learn from ``labels``, a table of ``doc_id`` and ``label`` (1 for good, 0 for bad).
 
         ``metadata`` lists columns of ``docs``, or SQL expressions over them, to use as categories; null is
         one of the categories. The machine is fitted on a sample of at most ``max_rows`` whole texts and
-        ``max_bytes``. Null and contradictory labels are ignored, and with no labels every score is 0.5.
+        ``max_bytes``. It sees every text of the sample ``epochs`` times, or as much more often as it takes to
+        make ``min_steps`` steps. Null and contradictory labels are ignored. Labels of only one class teach
+        nothing and count as none; then ``n_examples`` is 0 and every score is 0.5.
         """
         sample = labelled_sample(docs.select("doc_id", whole_text(), _hashed(metadata)), labels, max_rows, max_bytes)
         features = per_text(text_features, FEATURES, F.col("row.text")).alias("features")
         table = sample.select("ticket", "label", features, "row.metadata").toArrow().sort_by("ticket")
         machine = FactorisationMachine(N_FEATURES, rank)
-        if not len(table):
+        if len(table["label"].unique()) < 2:
             return cls(machine, tuple(metadata), np.zeros(N_STATISTICS), np.ones(N_STATISTICS), 0)
         [rows] = table.combine_chunks().to_batches()
         statistics, random = _statistics(rows["features"]), np.random.default_rng(seed)
         model = cls(machine, tuple(metadata), statistics.mean(axis=0), statistics.std(axis=0) + 0.01, len(rows))
-        drawn = (rows.take(random.integers(len(rows), size=ROWS_PER_STEP)) for _ in range(N_STEPS))
+        steps_per_epoch = math.ceil(len(rows) / ROWS_PER_STEP)
+        orders = (random.permutation(len(rows)) for _ in range(max(epochs, math.ceil(min_steps / steps_per_epoch))))
+        drawn = (rows.take(some) for order in orders for some in np.array_split(order, steps_per_epoch))
         machine.train(((model._encode(b["features"], b["metadata"]), numbers(b["label"])) for b in drawn), random)
         return model
 

@@ -41,8 +41,9 @@ def with_prefix_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``prefix_tokens``, whose n-th element is the token count of the first n characters of ``text``.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file of a BPE model that drops white space. No begin
-    or end tokens are added, and a special token's string in a text is that one token. A prefix that
-    would part a character from accents which the tokenizer merges into it is charged for all of them.
+    or end tokens are added, and a special token's string in a text is that one token. In a word that
+    normalising changes in length, a prefix that ends inside a letter with its accents, or inside a joined
+    emoji, is charged for all of that sign.
     Null and empty texts get an empty array. Rows are independent, and other columns pass through.
     """
     counter = PrefixCounter(Path(tokenizer_file).read_text(encoding="utf-8"))

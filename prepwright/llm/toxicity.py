@@ -98,7 +98,7 @@ class ToxicityModel:
         Case and punctuation are ignored, and a bigram counts once per document. The models are fitted on
         a sample of at most ``max_rows`` whole texts and ``max_bytes``, which also bounds their size. The
         curve is fitted on evidence from models that did not see the text. Null and contradictory labels
-        are ignored, and with no labels every score is 0.5.
+        are ignored. With no labels, or labels of only one class, every score is 0.5.
         """
         sample = labelled_sample(docs.select("doc_id", whole_text()), labels, max_rows, max_bytes)
         with Scratch(docs.sparkSession) as scratch:
@@ -110,6 +110,8 @@ class ToxicityModel:
 
             evidence = per_text(unseen_evidence, "double", F.col("text"), F.col("fold")).alias("evidence")
             judged = rows.select(evidence, "label").toArrow().sort_by("label").sort_by("evidence")
+        if len(judged["label"].unique()) < 2:
+            return cls(models, 0.0, 0.0)
         return cls(models, *_logistic_curve(_compressed(numbers(judged["evidence"])), numbers(judged["label"])))
 
     def score(self) -> Column:

@@ -1,8 +1,10 @@
 """The quality and toxicity models: their formulas, their held-out accuracy, and what they must not see."""
 
+import math
 import random
 import zlib
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pytest
 
 from prepwright.llm import jobs
 from prepwright.llm.labelled import labelled_sample
-from prepwright.llm.quality import FactorisationMachine, QualityModel, SparseRows
+from prepwright.llm.quality import FACTOR_PENALTY, WEIGHT_PENALTY, FactorisationMachine, QualityModel, SparseRows
 from prepwright.llm.toxicity import ToxicityModel, text_bigrams
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose
 
@@ -29,6 +31,76 @@ def test_the_linear_time_score_equals_the_sum_over_pairs():
     assert logits == pytest.approx([0.3, 0.3 + sum(machine.weights[i] * x for i, x in row.items()) + pairs])
 
 
+def test_the_gradient_matches_finite_differences():
+    chance, machine = np.random.default_rng(1), FactorisationMachine(6, rank=2)
+    rows = SparseRows(np.array([0, 2, 3, 1, 2, 5, 4]), chance.normal(size=7), np.array([0, 3, 3, 6, 7]))
+    labels, point = np.array([1, 0, 0, 1]), chance.normal(size=19)
+
+    def loss(at):
+        machine.bias, machine.weights, machine.factors = at[0], at[1:7], at[7:].reshape(2, 6)
+        penalty = WEIGHT_PENALTY * at[1:7] @ at[1:7] + FACTOR_PENALTY * at[7:] @ at[7:]
+        return np.logaddexp(0, (1 - 2 * labels) * machine.logits(rows)).mean() + penalty / 2
+
+    expected = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(19)]
+    loss(point)
+    assert np.concatenate(list(map(np.ravel, machine.slopes(rows, labels)))) == pytest.approx(expected, abs=1e-8)
+
+
+def test_every_sampled_text_is_seen_once_in_each_epoch(spark, monkeypatch):
+    def count_rows(machine, batches, _):
+        seen.update(size for rows, _ in batches for size in np.diff(rows.bounds).tolist())
+
+    seen, texts = Counter(), [" ".join(f"w{word}" for word in range(5 * n)) for n in range(150)]
+    monkeypatch.setattr(FactorisationMachine, "train", count_rows)
+    labels = documents(spark, [(n, n % 2) for n in range(150)], LABELS)
+    QualityModel.fit(documents(spark, enumerate(texts)), labels, epochs=3, min_steps=0)
+    assert list(seen.values()) == [3] * 150
+
+
+def plain_kneser_ney(texts_by_class):
+    """Both classes' probability of a word after another, from dictionaries."""
+    pairs = [Counter(p for text in texts for p in set(pairwise([None, *text.split()]))) for texts in texts_by_class]
+    holders = [Counter(word for text in texts for word in set(text.split())) for texts in texts_by_class]
+    after = [Counter(word for _, word in own) for own in pairs]
+    both, all_holders = pairs[0] + pairs[1], holders[0] + holders[1]
+    after_any, followers = Counter(word for _, word in both), Counter(before for before, _ in both)
+    shares = [(own.total() + 1) / (all_holders.total() + 2) for own in holders]
+    listed = [word for word in after_any if after_any[word] > 1 or all_holders[word] > 1]
+
+    def is_telling(counts):
+        expected = (max(sum(counts), 1) * share for share in shares)
+        return 2 * sum(n * math.log(max(n, 1) / mean) for n, mean in zip(counts, expected)) > 10.83
+
+    telling = {word for word in listed if is_telling([min(after[c][word], holders[c][word]) for c in (0, 1)])}
+
+    def mass(label, word):
+        return 1 + max(after[label][word] - 1, 0) / shares[label] if word in telling else max(after_any[word], 1)
+
+    def kept(label, pair):
+        has_own_counts = pair[1] in telling or is_telling([own[pair] for own in pairs])
+        return max(pairs[label][pair] - 1, 0) / shares[label] if has_own_counts else max(both[pair] - 1, 0)
+
+    def probability(label, before, word):
+        lower = mass(label, word) / (1 + sum(mass(label, other) for other in after_any))
+        total = sum(kept(label, pair) for pair in both if pair[0] == before)
+        return (kept(label, (before, word)) + max(followers[before], 1) * lower) / (total + max(followers[before], 1))
+
+    return probability
+
+
+def test_the_evidence_of_toxicity_matches_models_kept_in_dictionaries(spark):
+    chance = random.Random(4)
+    # The insults are made up.
+    toxic = [" ".join([*prose(chance, 9), "grump", *prose(chance, 9), "wet", "sock"]) for _ in range(30)]
+    ordinary = [" ".join([*prose(chance, 19), "sock", "wet"]) for _ in range(90)]
+    labels = documents(spark, [(n, int(n >= 90)) for n in range(120)], LABELS)
+    model = ToxicityModel.fit(documents(spark, enumerate(ordinary + toxic)), labels)
+    probability = plain_kneser_ney([ordinary, toxic])
+    for text in (toxic[0], ordinary[0], "unheard grump ba wet sock"):
+        ratios = [math.log(probability(1, *pair) / probability(0, *pair)) for pair in pairwise([None, *text.split()])]
+        assert model.models.evidence(pa.array([text])) == pytest.approx([np.mean(ratios)], abs=1e-6)
+
+
 def held_out_accuracy(spark, fit, rows, schema="doc_id bigint, text string"):
     """Fit on the first two thirds of ``(*document, label)`` rows, and judge the rest."""
     docs, n_train = documents(spark, [row[:-1] for row in rows], schema), len(rows) * 2 // 3
@@ -69,6 +141,7 @@ def test_the_job_is_accurate_and_blind_to_held_out_labels_and_origin(spark, larg
     assert scores.held_out.tolist() == [zlib.crc32(str(n).encode()) % n_folds == fold for n in scores.doc_id]
     judged = scores[scores.held_out].merge(labels)
     assert (judged.predicted == judged[label]).mean() >= 0.95
+    assert judged.predicted[judged[label] == 1].mean() >= 0.65
 
     labels.loc[labels.doc_id.isin(judged.doc_id), label] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
@@ -91,9 +164,10 @@ def test_odd_rows_get_scores(spark, model):
 
 
 @pytest.mark.parametrize("model", [QualityModel, ToxicityModel])
-def test_without_labels_every_score_is_one_half(spark, model):
+@pytest.mark.parametrize("labels", [[], [(3, 0), (4, 0), (5, 0)], [(3, 1), (99, 0)]])
+def test_without_labels_of_both_classes_every_score_is_one_half(spark, model, labels):
     docs = documents(spark, enumerate(ODD_TEXTS))
-    assert set(bag(docs.select(model.fit(docs, documents(spark, [], LABELS)).score()))) == {(0.5,)}
+    assert set(bag(docs.select(model.fit(docs, documents(spark, labels, LABELS)).score()))) == {(0.5,)}
 
 
 def test_the_sample_keeps_its_bounds_and_skips_disputed_texts(spark):

@@ -43,6 +43,12 @@ def test_points_go_only_to_cells_within_reach():
     assert 1 < visits.sum(axis=1).mean() < 1.5
 
 
+@pytest.mark.parametrize(("threshold", "n_links"), [(0.5, 1), (np.nextafter(0.5, 1).item(), 0)])
+def test_a_cosine_exactly_at_the_threshold_links(spark, threshold, n_links):
+    table = documents(spark, [(1, [2.0, 0.0, 0.0, 0.0], 1), (2, [3.0, 3.0, 3.0, 3.0], 1)], SCHEMA)
+    assert bag(link_embeddings(table, threshold, cell_size=1), "n_links") == {(n_links,): 2}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     lonely = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
