@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from prepwright.llm.arrays import bounds_of, changes, mix, owners_of, ranges, sums_by_list
 from prepwright.llm.batches import Columns, map_slices
-from prepwright.llm.frames import row_key, spread_join, whole_text, without
+from prepwright.llm.frames import doc_id, row_key, spread_join, whole_text, without
 from prepwright.llm.words import Words, sorted_sets
+from prepwright.operators.joins import SideTable
 from prepwright.sources.scratch import checkpointed
 
 # Tasks get the index of about this much benchmark text at a time. A larger benchmark takes several passes.
@@ -54,6 +55,33 @@ def find_benchmark_items(
     return reduce(DataFrame.union, found)
 
 
+def find_remnants(docs: DataFrame, earlier_matches: DataFrame, benchmark: DataFrame, width: int = 5) -> DataFrame:
+    """``(key, item_id, containment)`` where a document matched an item before it was edited, and keeps any of it.
+
+    Cutting text can leave too little of an item for a match, while the rest stays in another document.
+    ``earlier_matches`` come from the unedited texts and are paired with ``docs`` by id, null with null.
+    """
+    suspects = earlier_matches.select("key.doc_id", "item_id").distinct()
+    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("item")).distinct()
+    texts = docs.select(row_key(), doc_id(), whole_text())
+    paired = SideTable.of(suspects).attach_to(texts, ["doc_id"], "inner")
+    beside = SideTable.of(items).attach_to(paired, ["item_id"], "inner", keys_from=suspects)
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, item_id bigint, containment double"
+    return map_slices(beside, partial(_shares_kept, width=width), schema).where("containment > 0")
+
+
+def _shares_kept(pairs: pa.RecordBatch, width: int) -> Columns:
+    sets = (sorted_sets(*Words.folded(pairs[name]).shingles(width)) for name in ("item", "text"))
+    items, texts = (np.split(shingles, bounds[1:-1]) for shingles, bounds in sets)
+    shares = [np.isin(item, text).sum() / max(len(item), 1) for item, text in zip(items, texts)]
+    return pairs["key"], pairs["item_id"], shares
+
+
+def matches_per_item(matches: DataFrame) -> DataFrame:
+    """``(item_id, n_documents)``. An item that very many documents hold is likelier a stock phrase than a leak."""
+    return matches.groupBy("item_id").agg(F.count_distinct("key").alias("n_documents"))
+
+
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """``(doc_id, contaminated, n_items, containment)`` per row; the last is its best match's, or 0."""
     per_document = matches.distinct().groupBy("key").agg(F.count("*").alias("n"), F.max("containment").alias("best"))

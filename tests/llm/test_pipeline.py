@@ -35,6 +35,7 @@ def test_planted_faults_go_at_their_own_stage(spark, tmp_path):
     texts = {n: " ".join(words) for n, words in (clean | junk | faults).items()}
     write_side_tables(tmp_path, {**dict.fromkeys(range(40), 1), **dict.fromkeys(range(100, 110), 0)}, [" ".join(item)])
     docs = original = documents(spark, as_rows(texts.items()), SCHEMA)
+    original.write.parquet(str(tmp_path / "documents.parquet"))
     effects = [dict.fromkeys(junk), dict.fromkeys([200, 201]), {202: " ".join(fresh)}, {203: None}]
     for (_, stage), effect in zip(corpus_pipeline.STAGES, effects):
         docs = checkpointed(stage(spark, docs, str(tmp_path)))
@@ -55,3 +56,26 @@ def test_a_whole_run_on_odd_rows_without_labels_or_benchmark(spark, tmp_path, te
     blocks = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert bool(blocks) == bool(texts)
     assert {doc_id for block in blocks for doc_id in block.doc_ids} <= mixed_ids
+
+
+def test_a_leak_that_cutting_leaves_in_part_still_goes(spark, tmp_path):
+    chance = random.Random(3)
+    item, other = prose(chance, 50), prose(chance, 40)
+    quotes = {1: item[:22], 2: item, 3: other, 4: other}
+    texts = {n: " ".join([*prose(chance, 60), f"open{n}", *quote, f"close{n}"]) for n, quote in quotes.items()}
+    docs = documents(spark, as_rows(texts.items()), SCHEMA)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    write_side_tables(tmp_path, {}, [" ".join(item), " ".join(other)])
+    cut = checkpointed(corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)))
+    assert set(bag(corpus_pipeline.drop_benchmark_leaks(spark, cut, str(tmp_path)), "doc_id")) == {(1,), (4,)}
+
+
+def test_odd_rows_pass_the_stages_that_use_labels_and_items(spark, tmp_path):
+    rows = as_rows([*enumerate(ODD_TEXTS), (3, "one"), (None, "no id, but an item of seven words")])
+    docs = documents(spark, rows, SCHEMA)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    items = [None, "", "again " * 9, "but an item of seven words"]
+    write_side_tables(tmp_path, {n: int(n < 8) for n in range(10)}, items)
+    good = bag(corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).where("doc_id IS NOT NULL"))
+    assert good == bag(docs.where("doc_id < 8"))
+    assert bag(corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))) == bag(docs.where("doc_id < 9"))
