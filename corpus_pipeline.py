@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepwright.llm.decontamination import drop_contaminated, find_benchmark_items
+from prepwright.llm.decontamination import drop_contaminated, find_benchmark_items, find_remnants
 from prepwright.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from prepwright.llm.jobs import GOOD_FROM, fitted_quality_model, planned_mix, read_table
 from prepwright.llm.substring_dedup import find_repeated_spans, remove_spans
@@ -22,18 +22,27 @@ from prepwright.sources.stored import store
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality model rejects. With no labels to learn from, it rejects none."""
+    """Drop the documents that the quality model rejects. Without labels of both classes, it rejects none.
+
+    A null text is scored as an empty one, and a text of any length is scored whole. Repeated rows share a fate.
+    """
     model = fitted_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score() >= GOOD_FROM) if model.n_examples else docs
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies, and one of any repeated rows."""
+    """Keep the first document of each group of exact and near copies, and one of any repeated rows.
+
+    Texts are compared whole, however long. Null and empty ones are copies of nothing, and stay.
+    """
     return drop_near_duplicates(docs, near_duplicate_groups(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occurred earlier and update ``n_chars``. A document that loses every word goes."""
+    """Cut out the passages that occurred earlier and update ``n_chars``. A document that loses every word goes.
+
+    Texts are searched whole, however long. Null and empty ones stay as they are, and identical rows are cut alike.
+    """
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
     cut = remove_spans(rows, find_repeated_spans(docs)).where("n_removed = 0 OR n_removed < n_words")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("rest")["n_chars"])
@@ -42,12 +51,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    return drop_contaminated(docs, find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that contain a benchmark item, or that did before they were cut and keep part of it.
+
+    Texts are searched whole, however long. Null and empty texts and items match nothing.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    uncut = find_benchmark_items(read_table(spark, sf_dir, "documents"), benchmark)
+    return drop_contaminated(docs, find_benchmark_items(docs, benchmark).union(find_remnants(docs, uncut, benchmark)))
 
 
 def mix_into_blocks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mix the sources to their target weights: ``(shard, slot, source, n_words, doc_ids, text)``."""
+    """Mix the sources to their target weights: ``(shard, slot, source, n_words, doc_ids, text)``.
+
+    A long text spans blocks, a null or empty one adds nothing, and null is a source like any other.
+    """
     return planned_mix(docs).blocks()
 
 
