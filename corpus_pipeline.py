@@ -44,7 +44,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Texts are searched whole, however long. Null and empty ones stay as they are, and identical rows are cut alike.
     """
     rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
-    cut = remove_spans(rows, find_repeated_spans(docs)).where("n_removed = 0 OR n_removed < n_words")
+    # The generator stops Spark from cutting every text a second time, in a second Python worker, for the filter.
+    cut_once = remove_spans(rows, find_repeated_spans(docs)).selectExpr("inline(array(struct(*)))")
+    cut = cut_once.where("n_removed = 0 OR n_removed < n_words")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("rest")["n_chars"])
     changed = {"text": F.col("text"), "n_chars": n_chars}
     return cut.select(*(changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns))
