@@ -168,7 +168,7 @@ def _collapse_equal_sets(profiles: DataFrame, scratch: Scratch) -> tuple[DataFra
     usable, checksums = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL"), ["sum_1", "sum_2"]
     firsts = usable.groupBy(*checksums).agg(F.min("doc_id").alias("first"))
     copies = scratch.table(spread_join(usable.select("doc_id", *checksums), firsts, checksums).where("doc_id != first"))
-    distinct = usable.join(copies.hint("shuffle_hash"), ["doc_id", *checksums], "left_anti")
+    distinct = usable.join(copies.hint("merge"), ["doc_id", *checksums], "left_anti")
     return copies.select("doc_id", "first"), distinct
 
 
@@ -184,7 +184,7 @@ def _block_members(profiles: DataFrame, threshold: Fraction, scratch: Scratch) -
     leader = F.expr(f"min(IF({is_early}, doc_id, NULL)) AS block")
     holders = postings.groupBy("element").agg(leader, F.count("*").alias("n"))
     leaders = scratch.table(holders.where("n > 1 AND block IS NOT NULL").drop("n"))
-    return postings.join(leaders.hint("shuffle_hash"), "element").select("block", "doc_id", "n_shingles").distinct()
+    return postings.join(leaders.hint("merge"), "element").select("block", "doc_id", "n_shingles").distinct()
 
 
 def _load(sets_per_task: int) -> str:
