@@ -8,7 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from prepwright.llm import decontamination, jobs
-from prepwright.llm.decontamination import contamination_report, drop_contaminated, find_benchmark_items
+from prepwright.llm.decontamination import (
+    contamination_report,
+    drop_contaminated,
+    find_benchmark_items,
+    find_remnants,
+    matches_per_item,
+)
 from tests.llm.corpora import ODD_TEXTS, bag, documents, edited, prose, shingles_in
 
 ITEMS = "item_id bigint, text string"
@@ -83,3 +89,14 @@ def test_the_job_flags_the_sample_leaks(spark, larger_sample):
     leaks = brute_force(*(list(zip(*list(table.values())[:2])) for table in tables))
     flagged = jobs.benchmark_contamination(spark, larger_sample).where("contaminated")
     assert {row.doc_id for row in flagged.collect()} == {doc_id for doc_id, _, _ in leaks} != set()
+
+
+def test_matches_are_counted_per_item_and_followed_into_edited_texts(spark):
+    item = "one two three four five six seven eight"
+    benchmark = documents(spark, [(1, item), (2, "the"), (3, None)], ITEMS)
+    texts = [(1, f"the {item}"), (2, f"the {item}"), (None, item), (4, "the one two three four five"), (5, "the")]
+    matches = find_benchmark_items(documents(spark, texts), benchmark)
+    assert dict(matches_per_item(matches).collect()) == {1: 3, 2: 4}
+    edits = documents(spark, [(1, None), (2, "four five six seven eight"), (None, item), texts[3]])
+    remnants = bag(find_remnants(edits, matches, benchmark), "key.doc_id", "item_id", "containment")
+    assert remnants == {(2, 1, 0.25): 1, (None, 1, 1.0): 1}
