@@ -80,6 +80,7 @@ OPTION_HELP = {
     "summary": "also store the profile of the table",
     "k": "number of clusters",
     "n": "number of rows",
+    "days": "number of days up to the last recorded one",
     "runs": "number of fits to compare",
     "files": "CSV files to read in place of the source's table of raw lines",
     "delivery": "folder that holds the table of new predictions",

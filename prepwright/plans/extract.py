@@ -195,15 +195,15 @@ def refresh_extract(
     return extract.read()
 
 
-def last_day_home_sales(
-    spark: SparkSession, source: Source, *, cache: str | None = None, rebuild_roll: bool = False
+def recent_home_sales(
+    spark: SparkSession, source: Source, *, days: int = 14, cache: str | None = None, rebuild_roll: bool = False
 ) -> DataFrame:
-    """Look up the located homes behind the predictions of the last recorded day, in the roll stored by parcel."""
+    """Look up the located homes behind the predictions of the last recorded days, in the roll stored by parcel."""
     homes = homes_by_parcel(spark, source, cache or new_folder(spark, "cache"), rebuild_roll)
     sales = load(spark, source, PREDICTIONS)
     [last_day] = sales.select(F.max("transactiondate")).first()
     columns = [*LABELS, "transactiondate", "logerror", "regionidzip", "yearbuilt", "taxvaluedollarcnt"]
-    return pair_with_listings(sales.where(F.col("transactiondate") == last_day), homes, columns)
+    return pair_with_listings(sales.where(F.col("transactiondate") > F.date_sub(F.lit(last_day), days)), homes, columns)
 
 
 def latest_predictions(spark: SparkSession, source: Source) -> DataFrame:
@@ -270,7 +270,7 @@ JOBS = (
     property_extract,
     property_single_file_cache,
     refresh_extract,
-    last_day_home_sales,
+    recent_home_sales,
     latest_predictions,
     decode_property_types,
     last_sale_dates,

@@ -39,10 +39,10 @@ SINGLE_FAMILY_HOMES = f"""
 SELECT {", ".join(name for name in EXTRACT_TYPES if name not in ("logerror", "transactiondate"))}
 FROM {DECODED_ROLL} WHERE latitude + longitude IS NOT NULL AND propertylandusedesc = 'Single Family Residential'"""
 
-LAST_DAY_HOME_SALES = f"""
+RECENT_HOME_SALES = f"""
 SELECT id, parcelid, transactiondate, logerror, regionidzip, yearbuilt, taxvaluedollarcnt
 FROM {SALES} sales JOIN ({SINGLE_FAMILY_HOMES}) homes USING (parcelid)
-WHERE transactiondate = (SELECT max(transactiondate) FROM predictions_2017)"""
+WHERE transactiondate > (SELECT max(transactiondate) - 14 FROM predictions_2017)"""
 
 PREVIOUS_SALE_ERRORS = f"""
 SELECT sales.parcelid, transactiondate, logerror, previous_date, n_previous, previous_error

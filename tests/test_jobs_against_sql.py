@@ -31,7 +31,7 @@ SOURCES = ("sample", "awkward", "degenerate", "empty")
 JOBS = {
     extract.property_extract: extract_sql.PROPERTY_EXTRACT,
     extract.property_single_file_cache: extract_sql.NUMBERED_EXTRACT,
-    extract.last_day_home_sales: extract_sql.LAST_DAY_HOME_SALES,
+    extract.recent_home_sales: extract_sql.RECENT_HOME_SALES,
     extract.latest_predictions: extract_sql.LATEST_PREDICTIONS,
     extract.decode_property_types: extract_sql.DECODED_PROPERTY_TYPES,
     extract.last_sale_dates: extract_sql.LAST_SALE_DATES,
