@@ -73,8 +73,8 @@ def read_csv_fields(
 ) -> DataFrame:
     """Every field as text under its header's name; empty fields and the markers are null.
 
-    Large files are shared among tasks even if fields hold line breaks. Only files with quotes that break
-    the rules of CSV are left to Spark's forgiving reader, at one task each.
+    Large files are shared among tasks even if fields hold line breaks, or bare fields hold quotes. Only
+    files with ``IrregularQuoting`` are left to Spark's forgiving reader, at one task each.
     """
     fields = _whole_files(spark, path, multi_line)
     if multi_line and split_lines(spark, path).rdd.getNumPartitions() > fields.rdd.getNumPartitions():

@@ -1,10 +1,14 @@
 """Reading CSV files with quoted line breaks in parallel, however large each file is.
 
 Spark gives such a file to one task, since a reader that starts in the middle cannot tell a line break
-in a field from the end of a record. But a place lies inside quotes exactly if an odd number of quotes
-precede it. A first scan therefore sums up each byte range of a file for both cases, and a prefix sum of
-the ranges' parities says which holds (Ge et al., 2019). Each task then puts its own records together
-and numbers them. Only the records that cross from one range into the next are shuffled.
+in a field from the end of a record. But a line begins either inside quotes or outside. A first scan
+therefore sums up each byte range of a file for both cases, and a prefix sum of the ranges' quote
+parities says which holds (Ge et al., 2019). Each task then puts its own records together and numbers
+them. Only the records that cross from one range into the next are shuffled.
+
+A quote in a bare field, as in ``5" pipe``, is plain text and would upset the parity. But an odd run of
+quotes that does not begin a field either is such text or closes a field. Both leave the reader outside,
+so the sum starts anew there.
 """
 
 from __future__ import annotations
@@ -26,13 +30,12 @@ from prepwright.operators.task_rows import map_rows
 QUOTE, COMMA, RETURN, LINE_FEED = b'",\r\n'
 
 SUMMARIES = """range_id bigint, file_id bigint, start bigint,
-    parity int, n_records array<bigint>, is_sound array<boolean>"""
+    exits array<int>, n_records array<bigint>, is_sound array<boolean>"""
 PIECES = "file_id bigint, start bigint, record_no bigint, record binary, is_whole boolean"
-RANGES_MOVED = "The CSV files or their byte ranges changed between two scans; set spark.sql.files.minPartitionNum"
 
 
 class IrregularQuoting(ValueError):
-    """A file has a quote or a bare carriage return where RFC 4180 allows none, so parity says nothing about it."""
+    """A file has text after a closing quote, an unclosed quote or a bare carriage return, on which readers differ."""
 
 
 def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -41,20 +44,14 @@ def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     Records end with LF or CRLF. A quoted line break stays as it is, and blank lines are no records.
     Raises IrregularQuoting rather than cut a file in the wrong places.
     """
-    lines = split_lines(spark, paths).selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "_metadata.file_block_start AS start",
-        "xxhash64(file_id, start, _metadata.file_block_length) AS range_id",
-        "binary(value) AS line",
-    )
+    lines = _lines_in_fixed_ranges(spark, paths)
     ranges = SideTable.of(_resolved(map_rows(lines, _summarise, SUMMARIES)))
     if not ranges.rows.where("NOT is_sound").isEmpty():
         raise IrregularQuoting(f"Quotes or line ends in {paths} do not follow RFC 4180")
     placed = ranges.attach_to(lines, ["range_id"], match_nulls=False)
 
     def pieces(rows: DataFrame) -> DataFrame:
-        known = F.coalesce("inside", F.raise_error(RANGES_MOVED)).alias("inside")
-        return rows.select(*lines.columns, known, "records_before").mapInArrow(_assemble, PIECES)
+        return rows.select(*lines.columns, "inside", "records_before").mapInArrow(_assemble, PIECES)
 
     records = pieces(placed).where("is_whole").select("file_id", "record_no", "record")
     if not ranges.rows.where("is_crossed").isEmpty():
@@ -70,53 +67,90 @@ def split_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.text(paths, lineSep="\n")
 
 
+def _lines_in_fixed_ranges(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Every line beside its byte range, which is the same in all scans.
+
+    Spark sizes ranges by the cores it has when it plans a scan, so a lost or added executor would move
+    them. The partitions of an RDD stay put, and this one's rows never leave the JVM.
+    """
+    lines = split_lines(spark, paths).selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_block_start AS start",
+        "xxhash64(file_id, start) AS range_id",
+        "binary(value) AS line",
+    )
+    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+
+
 def _resolved(summaries: DataFrame) -> DataFrame:
-    """Whether each range starts ``inside`` quotes, as 0 or 1, and what follows from that."""
+    """Whether each range starts ``inside`` quotes, as 0 or 1, and what follows from that.
+
+    The parity is summed from the last range that ends alike in both cases.
+    """
     in_file = "OVER (PARTITION BY file_id ORDER BY start)"
-    states = summaries.selectExpr("*", f"int((sum(parity) {in_file} - parity) % 2) AS inside")
+    void_flips = f"max(IF(exits[0] = exits[1], flips - exits[0], 0)) {in_file}"
+    states = (
+        summaries.selectExpr("*", f"sum(exits[0]) {in_file} AS flips")
+        .selectExpr("*", f"int((flips - {void_flips}) % 2) AS ends_inside")
+        .selectExpr("*", f"lag(ends_inside, 1, 0) {in_file} AS inside")
+    )
     return states.selectExpr(
         "range_id",
         "inside",
         f"sum(n_records[inside]) {in_file} - n_records[inside] AS records_before",
-        "inside + parity > 0 AS is_crossed",
-        f"is_sound[inside] AND (inside = parity OR lead(start) {in_file} IS NOT NULL) AS is_sound",
+        "inside + ends_inside > 0 AS is_crossed",
+        f"is_sound[inside] AND (ends_inside = 0 OR lead(start) {in_file} IS NOT NULL) AS is_sound",
     )
 
 
 @dataclass(frozen=True)
 class _Lines:
-    """Consecutive lines as one array of bytes, with a line feed before each and two after the last."""
+    """Consecutive lines as one array of bytes, with a line feed before each and two after the last.
+
+    ``run_starts`` and ``run_ends`` enclose each run of quotes.
+    """
 
     data: np.ndarray
     starts: np.ndarray
-    quotes: np.ndarray
+    run_starts: np.ndarray
+    run_ends: np.ndarray
 
     @classmethod
     def of(cls, lines: pa.Array) -> _Lines:
         joined = _joined(lines, [0, len(lines)])[0].as_py()
         data = np.frombuffer(b"\n" + joined + b"\n\n", np.uint8)
         sizes = pc.binary_length(lines).to_numpy() + 1
-        return cls(data, 1 + sizes.cumsum() - sizes, np.flatnonzero(data == QUOTE))
+        edges = np.flatnonzero(np.diff(data == QUOTE)) + 1
+        return cls(data, 1 + sizes.cumsum() - sizes, edges[::2], edges[1::2])
 
-    def begin_outside(self, inside: int) -> np.ndarray:
-        """Which lines begin outside quotes, given the state before the first."""
-        return self._is_outside(self.starts, inside)
+    def states(self, inside: int) -> np.ndarray:
+        """Whether a reader is inside quotes before each run and after the last, given its state at first."""
+        is_odd = (self.run_ends - self.run_starts) % 2 == 1
+        flips = inside + is_odd.cumsum()
+        void_flips = np.maximum.accumulate(np.where(is_odd & ~self._begins_field(), flips, 0))
+        return np.concatenate([[inside], (flips - void_flips) % 2]) == 1
+
+    def begin_outside(self, states: np.ndarray) -> np.ndarray:
+        return self._is_outside(self.starts, states)
 
     def is_blank(self) -> np.ndarray:
         return self._ends_line(self.starts)
 
-    def is_sound(self, inside: int) -> bool:
-        """Whether quotes open and close only at a field's ends or beside their double, and no record ends with CR."""
-        opening, closing = self.quotes[inside::2], self.quotes[1 - inside :: 2]
+    def is_sound(self, states: np.ndarray) -> bool:
+        """Whether every closing quote ends its field, and no record ends with a bare CR."""
+        closed = self.run_ends[(states[:-1] | self._begins_field()) & ~states[1:]]
         returns = np.flatnonzero(self.data == RETURN)
         return bool(
-            np.isin(self.data[opening - 1], (COMMA, QUOTE, LINE_FEED)).all()
-            and (np.isin(self.data[closing + 1], (COMMA, QUOTE)) | self._ends_line(closing + 1)).all()
-            and self._ends_line(returns[self._is_outside(returns, inside)]).all()
+            ((self.data[closed] == COMMA) | self._ends_line(closed)).all()
+            and self._ends_line(returns[self._is_outside(returns, states)]).all()
         )
 
-    def _is_outside(self, places: np.ndarray, inside: int) -> np.ndarray:
-        return np.searchsorted(self.quotes, places) % 2 == inside
+    def _begins_field(self) -> np.ndarray:
+        """Which runs would begin a field if they lay outside quotes."""
+        return np.isin(self.data[self.run_starts - 1], (COMMA, LINE_FEED))
+
+    def _is_outside(self, places: np.ndarray, states: np.ndarray) -> np.ndarray:
+        return ~states[np.searchsorted(self.run_starts, places)]
 
     def _ends_line(self, places: np.ndarray) -> np.ndarray:
         return self.data[places + (self.data[places] == RETURN)] == LINE_FEED
@@ -139,15 +173,16 @@ def _by_range(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[str, int
 
 
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Each range's parity, and its records and soundness were it to start outside quotes or inside."""
+    """Each range's last state, records and soundness, were it to start outside quotes or inside."""
     for place, parts in _by_range(batches):
-        parity, n_records, is_sound = 0, [0, 0], [True, True]
+        exits, n_records, is_sound = [0, 1], [0, 0], [True, True]
         for lines in map(_Lines.of, parts):
             for inside in (0, 1):
-                n_records[inside] += np.count_nonzero(lines.begin_outside(inside ^ parity) & ~lines.is_blank())
-                is_sound[inside] &= lines.is_sound(inside ^ parity)
-            parity ^= len(lines.quotes) % 2
-        yield place["range_id"], place["file_id"], place["start"], parity, n_records, is_sound
+                states = lines.states(exits[inside])
+                n_records[inside] += np.count_nonzero(lines.begin_outside(states) & ~lines.is_blank())
+                is_sound[inside] &= lines.is_sound(states)
+                exits[inside] = int(states[-1])
+        yield place["range_id"], place["file_id"], place["start"], exits, n_records, is_sound
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,8 +198,8 @@ def _records_of(parts: Iterable[pa.Array], inside: int, n_before: int) -> Iterat
     for part in parts:
         texts = pa.concat_arrays([unfinished, part])
         lines = _Lines.of(texts)
-        ends_outside = len(lines.quotes) % 2 == inside
-        bounds = np.flatnonzero(np.concatenate([[True], lines.begin_outside(inside)[1:], [ends_outside]]))
+        states = lines.states(inside)
+        bounds = np.flatnonzero(np.concatenate([[True], lines.begin_outside(states)[1:], ~states[-1:]]))
         unfinished = texts[bounds[-1] :]
         if len(bounds) > 1:
             is_whole = np.arange(len(bounds) - 1) >= inside

@@ -79,16 +79,43 @@ def test_a_file_whose_shares_begin_between_records_is_not_shuffled(spark, tmp_pa
 
 
 # The files are made up and break the rules of CSV on purpose.
-@pytest.mark.parametrize("odd_line", ['7,5" pipe\n', '7,"5" pipe\n', "7,a\r8,b\n", '7,"never closed\n'])
+@pytest.mark.parametrize("odd_line", ['7,""5 pipe\n', '7,"5" pipe\n', "7,a\r8,b\n", '7,"never closed\n'])
 def test_irregular_quoting_is_noticed(spark, tmp_path, odd_line):
     (tmp_path / "one.csv").write_bytes(("id,a\n" + '1,"x\ny"\n' * 20 + odd_line + "2,z\n" * 40).encode())
     with pytest.raises(IrregularQuoting):
         read_records(sharing(spark, 100), str(tmp_path))
 
 
-def test_a_scan_leaves_a_file_with_stray_quotes_to_one_task(spark, tmp_path):
+def test_a_scan_shares_a_file_with_stray_quotes_among_tasks(spark, tmp_path):
     (tmp_path / "one.csv").write_text("id,a\n" + '1,5" pipe\n' * 50)
-    assert list(map(tuple, scan_csv(sharing(spark, 100), str(tmp_path)).collect())) == [(1, '5" pipe')] * 50
+    found = scan_csv(sharing(spark, 100), str(tmp_path))
+    assert list(map(tuple, found.collect())) == [(1, '5" pipe')] * 50
+    assert max(rows_per_task(found)) <= 11
+
+
+def test_a_scan_leaves_a_file_with_text_after_a_closing_quote_to_one_task(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("id,a\n" + '1,"5" pipe\n' * 50)
+    found = scan_csv(sharing(spark, 100), str(tmp_path))
+    assert_same_table(found, scan_csv(spark, str(tmp_path)))
+    assert len(rows_per_task(found)) == 1
+
+
+@pytest.mark.parametrize("n_bytes, lines_per_batch", [(10**8, 10_000), (701, 3), (190, 10_000)])
+def test_quotes_in_bare_fields_are_text_even_among_quoted_line_breaks(spark, tmp_path, n_bytes, lines_per_batch):
+    draw = random.Random(n_bytes)
+
+    def field():
+        if draw.random() < 0.4:
+            return draw.choice("5 ") + "".join(draw.choices('"" a', k=draw.randrange(5)))
+        return '"' + "".join(draw.choices(['""', ",", "\n", "\n", "a"], k=draw.randint(1, 9))) + '"'
+
+    content = "id,a,b\n" + "".join(f"{number},{field()},{field()}\n" for number in range(500))
+    (tmp_path / "one.csv").write_text(content)
+    _, *expected = csv.reader(io.StringIO(content))
+    session = sharing(spark, n_bytes, lines_per_batch)
+    found = read_csv_file(session, f"{tmp_path}/one.csv", SCHEMA)
+    assert sorted(map(tuple, found.collect())) == [(int(number), int(number), a, b) for number, a, b in expected]
+    assert_same_table(scan_csv(session, str(tmp_path)), scan_csv(spark, str(tmp_path)))
 
 
 def test_files_with_different_headers_are_refused(spark, tmp_path):
@@ -105,13 +132,13 @@ def test_a_record_that_does_not_fit_fails_the_read(spark, tmp_path, record, erro
         read_csv_file(spark, f"{tmp_path}/one.csv", SCHEMA).collect()
 
 
-def test_shares_that_move_between_the_scans_fail_the_read(spark, tmp_path):
-    (tmp_path / "one.csv").write_bytes(as_csv(hostile_rows(40), "\n"))
+def test_shares_stay_put_when_the_cluster_would_cut_them_otherwise(spark, tmp_path):
+    rows = hostile_rows(40)
+    (tmp_path / "one.csv").write_bytes(as_csv(rows, "\n"))
     session = sharing(spark, 500)
     found = read_csv_file(session, f"{tmp_path}/one.csv", SCHEMA)
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    with pytest.raises(Exception, match="changed between two scans"):
-        found.collect()
+    assert sorted(map(tuple, found.collect())) == [(number, *row) for number, row in enumerate(rows)]
 
 
 @pytest.mark.parametrize("file_system", ["mounted", "streamed", "relinking"])
