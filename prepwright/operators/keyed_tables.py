@@ -1,22 +1,38 @@
-"""Joining batch after batch with a large table that is stored by its key once, for all later runs."""
+"""Joining batch after batch with a large table that is stored by its key once, for all later runs.
+
+A batch narrows the read twice. Its keys' hashes name the files to open. Those files are sorted, so a few
+spans that cover its keys let Parquet skip their other row groups and pages. The second step is what
+helps a batch of many neighbouring keys, such as one county's parcels, which has some in every file.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from prepwright.functions.sql_text import all_quoted
+from prepwright.functions.sql_text import all_quoted, quoted
 from prepwright.operators.joins import HotKeys, salted_join
+from prepwright.session import in_parallel
 from prepwright.sources.bucketed import BucketedTable, bucket_of, only_buckets
 from prepwright.sources.scratch import new_folder
 
+# A batch's keys are surveyed in this many cells of equal width, and covered by at most this many spans.
+SURVEY_CELLS = 2**14
+MAX_SPANS = 32
+
+# The lowest and the highest of some keys.
+Span = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A join reads only the buckets that its batch has keys in, and neither shuffles nor gathers them."""
+    """A join reads only the parts that can hold its batch's keys, and neither shuffles nor gathers them."""
 
     rows: DataFrame
     key: Sequence[str]
@@ -43,11 +59,36 @@ class KeyedTable:
         hot = hot or HotKeys.find(keys, self.key)
         is_hot = hot.matches(self.key)
         touched = keys.groupBy(F.expr(bucket_of(self.key, self.n_buckets))).agg(F.expr(f"bool_or({is_hot})"))
-        has_hot_key = dict(touched.collect())
+        has_hot_key, rows = in_parallel(batch.sparkSession, lambda: dict(touched.collect()), lambda: self._near(keys))
         # A batch that already lies in more partitions than there are buckets would make Spark move the table.
         ordinary = batch.where(f"NOT {is_hot}").repartition(self.n_buckets, *all_quoted(self.key))
-        joined = salted_join(ordinary, only_buckets(self.rows, has_hot_key), self.key, hot=HotKeys({}))
+        joined = salted_join(ordinary, only_buckets(rows, has_hot_key), self.key, hot=HotKeys({}))
         if not hot.parts:
             return joined
-        partners = only_buckets(self.rows, list(filter(has_hot_key.get, has_hot_key))).where(is_hot)
+        partners = only_buckets(rows, list(filter(has_hot_key.get, has_hot_key))).where(is_hot)
         return joined.union(salted_join(batch.where(is_hot), partners, self.key, hot=hot))
+
+    def _near(self, keys: DataFrame) -> DataFrame:
+        """The rows within the spans of the first key column, if that holds whole numbers."""
+        column = self.key[0]
+        if not isinstance(keys.schema[column].dataType, IntegralType):
+            return self.rows
+        return self.rows.where(_within(quoted(column), covering_spans(keys, column)))
+
+
+def covering_spans(df: DataFrame, column: str, max_spans: int = MAX_SPANS) -> list[Span]:
+    """Ascending spans that hold all the column's whole numbers and leave out the widest gaps between them."""
+    bounds = F.min(quoted(column)), F.max(quoted(column))
+    lowest, highest = df.agg(*bounds).first()
+    if lowest is None:
+        return []
+    cell = F.expr(f"{quoted(column)} DIV {(highest - lowest) // SURVEY_CELLS + 1}L")
+    cells = sorted((low, high) for _, low, high in df.groupBy(cell).agg(*bounds).collect() if low is not None)
+    gaps = ((high, low) for (_, high), (low, _) in pairwise(cells))
+    widest = sorted(nlargest(max_spans - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [lowest, *(end for gap in widest for end in gap), highest]
+    return list(zip(ends[::2], ends[1::2]))
+
+
+def _within(column: str, spans: Sequence[Span]) -> str:
+    return " OR ".join(f"({column} >= {low} AND {column} <= {high})" for low, high in spans) or "false"

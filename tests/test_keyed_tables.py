@@ -6,14 +6,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from prepwright.operators.keyed_tables import KeyedTable
+from prepwright.operators.keyed_tables import KeyedTable, covering_spans
 from prepwright.operators.upserts import LatestRowsTable
 from prepwright.plans import extract
 from prepwright.plans.extract_sql import PROPERTY_EXTRACT
 from prepwright.sources.bucketed import BucketedTable
 from prepwright.sources.catalog import LOOKUPS, PREDICTIONS, load
+from prepwright.sources.scratch import local_table
 from tests.comparing import assert_same_table, run_sql
-from tests.watching import physical_plan, shuffled_columns
+from tests.watching import physical_plan, rows_scanned, shuffled_columns
 
 
 def spoil_files_without(folder, column, wanted):
@@ -47,6 +48,41 @@ def test_a_later_session_opens_only_the_files_of_its_keys(as_if_large, tmp_path)
     assert not session.catalog.listTables()
 
 
+def test_a_batch_with_keys_in_every_file_decodes_only_the_pages_near_them(as_if_large, tmp_path):
+    session = later_session(as_if_large)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("parquet.page.row.count.limit", "500")
+    table = session.range(-100_000, 100_000).selectExpr("id AS k", "id * 2 AS y")
+    keyed = KeyedTable.stored(BucketedTable(session, str(tmp_path), ["k"], 4), lambda: table)
+    batch = session.range(3000).selectExpr("nullif(id % 3 * 70000 + id DIV 3 - 90000, -89999) AS k", "id AS x")
+    joined = keyed.join(batch)
+    assert shuffled_columns(joined) == [{"k", "x"}]
+    assert 2999 <= rows_scanned(joined) <= 3 * 4 * 2 * 500
+    assert_same_table(joined, batch.join(table, "k"))
+
+
+@pytest.mark.parametrize(
+    "values, spans",
+    [
+        ([None], []),
+        ([7, 7, None], [(7, 7)]),
+        ([-50, -48, 0, 1, 9, 400, 403], [(-50, -48), (0, 9), (400, 403)]),
+        ([-(2**63), -1, 1, 2**63 - 1], [(-(2**63), -(2**63)), (-1, 1), (2**63 - 1, 2**63 - 1)]),
+    ],
+)
+def test_spans_leave_out_the_widest_gaps_and_lose_no_key(spark, values, spans):
+    keys = local_table(spark, zip(values), "`a.k` bigint")
+    assert covering_spans(keys, "a.k", max_spans=3) == spans
+    table = keys.toDF("k").distinct().selectExpr("k", "string(k) AS y")
+    assert_same_table(KeyedTable.of(table, ["k"]).join(keys.toDF("k")), keys.toDF("k").join(table, "k"))
+
+
+def test_a_key_of_text_is_joined_by_its_buckets_alone(spark):
+    table = spark.range(200).selectExpr("string(id) AS k", "id AS y")
+    batch = spark.range(190, 210).selectExpr("string(id) AS k")
+    assert_same_table(KeyedTable.of(table, ["k"]).join(batch), batch.join(table, "k"))
+
+
 def test_a_table_is_rebuilt_on_request_and_refuses_another_key(spark, tmp_path):
     def opened(n_rows, **options):
         return KeyedTable.stored(BucketedTable(spark, str(tmp_path), ["id"]), lambda: spark.range(n_rows), **options)

@@ -28,6 +28,14 @@ def shuffled_columns(df: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """The rows that Spark decodes from files for this result. The session must have adaptive planning off."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def scratch_written_by(spark: SparkSession, action: Callable[[], object]) -> Counter[tuple[str, ...]]:
     """The number of intermediate rows that the action writes, by their columns."""
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
