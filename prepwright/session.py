@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +24,10 @@ DEFAULT_SETTINGS = {
 }
 MAX_PARALLEL_STEPS = 12
 
+# For each changed setting of a session: its own value, followed by that of every open block.
+_held_values: dict[tuple[SparkSession, str], dict[object, str]] = {}
+_held_values_lock = threading.Lock()
+
 
 def build_session(name: str = "prepwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults, overridden by ``settings``."""
@@ -45,13 +50,25 @@ def merge_widths(n_tasks: int, fan_in: int) -> list[int]:
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one of the session's settings for the length of a ``with`` block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change one of the session's settings for the length of a ``with`` block.
+
+    Blocks of several threads may end in any order. The newest open one counts, and the last to end
+    restores the session's own value.
+    """
+    block = object()
+    with _held_values_lock:
+        before = spark.conf.get(name)
+        spark.conf.set(name, value)
+        held = _held_values.setdefault((spark, name), {None: before})
+        held[block] = value
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        with _held_values_lock:
+            del held[block]
+            if len(held) == 1:
+                del _held_values[spark, name]
+            spark.conf.set(name, next(reversed(held.values())))
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

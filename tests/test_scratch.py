@@ -3,7 +3,8 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
-from prepwright.sources.scratch import Scratch
+from prepwright.session import setting
+from prepwright.sources.scratch import SHUFFLE_CLEANUP, Scratch
 
 
 def folder_of(table):
@@ -22,3 +23,20 @@ def test_a_released_table_goes_at_once_and_the_rest_at_the_end(spark, tmp_path):
         assert [folder.exists() for folder in folders] == [True, False, True]
         assert second.count() == 5
     assert [folder.exists() for folder in folders] == [True, False, False]
+
+
+def test_blocks_of_two_jobs_may_end_in_either_order(spark):
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    with Scratch(spark) as first, Scratch(spark):
+        first.close()
+        assert spark.conf.get(SHUFFLE_CLEANUP) == "true"
+    assert spark.conf.get(SHUFFLE_CLEANUP) == before
+
+
+def test_nested_settings_unwind_one_by_one(spark):
+    session, name = spark.newSession(), "spark.sql.shuffle.partitions"
+    with setting(session, name, "3"), setting(session, name, "5"):
+        with setting(session, name, "3"):
+            assert [some.conf.get(name) for some in (session, spark)] == ["3", "8"]
+        assert session.conf.get(name) == "5"
+    assert session.conf.get(name) == "8"
