@@ -12,6 +12,7 @@ copies in linear time. Only the members left outside its main group are then com
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -200,18 +201,27 @@ def _dealt_to_parts(members: DataFrame) -> DataFrame:
 
 
 def _strays_against_all(members: DataFrame) -> DataFrame:
-    """Places where each member outside its block's largest group meets every other member."""
+    """Places where each member outside its block's largest group meets every other member.
+
+    Members that would fill fewer tiles than there are tasks are cut finer, down to the size of a part.
+    """
     load = f"sum({_load(SETS_PER_TILE_SIDE)}) AS load"
-    sides = (
+    blocks = checkpointed(
         members.groupBy("block", "component_id")
         .agg(F.expr(load))
         .groupBy("block")
         .agg(
             F.expr("max_by(component_id, struct(round(load, 6), component_id)) AS main"),
-            F.expr("IF(count(*) > 1, ceil(sum(load) - max(load)), 0) AS host_parts"),
-            F.expr("ceil(max(load)) AS guest_parts"),
+            F.expr("IF(count(*) > 1, sum(load) - max(load), 0) AS host_load"),
+            F.expr("max(load) AS guest_load"),
         )
+        .where("host_load > 0")
     )
-    sided = spread_join(members, checkpointed(sides), ["block"]).selectExpr("*", "component_id != main AS is_host")
+    total_load = blocks.selectExpr("coalesce(sum(host_load + guest_load), 1)").first()[0]
+    wanted_sides = math.sqrt(shuffle_partitions(members.sparkSession))
+    fineness = min(max(wanted_sides / total_load, 1), SETS_PER_TILE_SIDE / SETS_PER_PART)
+    parts = (F.ceil(F.col(f"{side}_load") * fineness).alias(f"{side}_parts") for side in ("host", "guest"))
+    sides = blocks.select("block", "main", *parts)
+    sided = spread_join(members, sides, ["block"]).selectExpr("*", "component_id != main AS is_host")
     place = "xxhash64(block, left_part, right_part) AS place"
     return dealt_to_tiles(sided, "xxhash64(doc_id)").selectExpr("doc_id", "n_shingles", "component_id", place)

@@ -1,7 +1,7 @@
 """The prefix-tree join gives the groups that comparing all pairs gives."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -92,6 +92,18 @@ def test_blocks_too_large_for_a_task_lose_no_link(as_if_large, monkeypatch):
     assert bag(near_duplicate_groups(documents(as_if_large, rows))) == brute_force(rows)
 
 
+def test_one_crowded_block_is_tiled_for_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    columns = "0L AS block", "id AS doc_id", "40L AS n_shingles", "IF(id < 1990, 0, id) AS component_id"
+    tiles = defaultdict(set)
+    for row in jaccard_join._strays_against_all(session.range(2000).selectExpr(*columns)).collect():
+        tiles[row.place].add(row.doc_id)
+    assert max(map(len, tiles.values())) < 2000 / 6
+    for stray in range(1990, 2000):
+        assert len(set().union(*(tile for tile in tiles.values() if stray in tile))) == 2000
+
+
 def test_odd_rows_and_one_survivor_per_group(spark):
     chance = random.Random(6)
     long = prose(chance, 120_000)
