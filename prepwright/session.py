@@ -24,10 +24,6 @@ DEFAULT_SETTINGS = {
 }
 MAX_PARALLEL_STEPS = 12
 
-# For each changed setting of a session: its own value, followed by that of every open block.
-_held_values: dict[tuple[SparkSession, str], dict[object, str]] = {}
-_held_values_lock = threading.Lock()
-
 
 def build_session(name: str = "prepwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults, overridden by ``settings``."""
@@ -55,20 +51,20 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     Blocks of several threads may end in any order. The newest open one counts, and the last to end
     restores the session's own value.
     """
+    # The session's own value and those of its open blocks. Module state would travel to tasks with the code.
+    lock, held = vars(spark).setdefault(f"_held:{name}", (threading.Lock(), {}))
     block = object()
-    with _held_values_lock:
+    with lock:
         before = spark.conf.get(name)
         spark.conf.set(name, value)
-        held = _held_values.setdefault((spark, name), {None: before})
+        held.setdefault(None, before)
         held[block] = value
     try:
         yield
     finally:
-        with _held_values_lock:
+        with lock:
             del held[block]
-            if len(held) == 1:
-                del _held_values[spark, name]
-            spark.conf.set(name, next(reversed(held.values())))
+            spark.conf.set(name, held.pop(None) if len(held) == 1 else next(reversed(held.values())))
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

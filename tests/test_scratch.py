@@ -3,6 +3,8 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+from pyspark import cloudpickle
+
 from prepwright.session import setting
 from prepwright.sources.scratch import SHUFFLE_CLEANUP, Scratch
 
@@ -33,6 +35,11 @@ def test_blocks_of_two_jobs_may_end_in_either_order(spark):
     assert spark.conf.get(SHUFFLE_CLEANUP) == before
 
 
+def test_code_that_uses_a_block_can_travel_to_tasks_while_one_is_open(spark):
+    with Scratch(spark):
+        assert cloudpickle.dumps(Scratch)
+
+
 def test_nested_settings_unwind_one_by_one(spark):
     session, name = spark.newSession(), "spark.sql.shuffle.partitions"
     with setting(session, name, "3"), setting(session, name, "5"):
