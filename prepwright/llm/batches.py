@@ -14,9 +14,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from prepwright.llm.arrays import changes, runs
+from prepwright.session import shuffle_partitions
 
 # Work arrays take some tens of bytes per byte of text; at this size they stay near the processor's cache.
 SLICE_BYTES = 2**19
+# Spark tracks every pair of a sending and a receiving task, so a shuffle cannot have millions of partitions.
+MAX_PARTITIONS = 2**15
 
 Columns = Sequence[Any]
 
@@ -43,6 +46,15 @@ def map_slices(
     return df.mapInArrow(task, schema)
 
 
+def dealt_evenly(df: DataFrame, number: str, n_groups: int) -> DataFrame:
+    """Deal groups, numbered from 0 by the column ``number``, to the partitions in turn.
+
+    Each has a partition to itself, up to MAX_PARTITIONS or the session's shuffle partitions if those are
+    more. Beyond that a task takes several groups, one after the other.
+    """
+    return df.repartitionById(min(n_groups, max(MAX_PARTITIONS, shuffle_partitions(df.sparkSession))), number)
+
+
 def map_groups(
     df: DataFrame, by: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from prepwright.functions.sql_text import constant
 from prepwright.llm.arrays import HashIndex, bounds_of, changes, owners_of, runs
-from prepwright.llm.batches import Columns, arrow_schema, map_groups, map_slices, numbers, slices
+from prepwright.llm.batches import Columns, arrow_schema, dealt_evenly, map_groups, map_slices, numbers, slices
 from prepwright.llm.frames import whole_text
 from prepwright.llm.words import SPACE, Words, ngram_hashes
 from prepwright.sources.scratch import Scratch, checkpointed
@@ -71,10 +71,10 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, n_shards:
         miner = _Miner(max_words, supports, n_buckets=sum(sizes.values()) // BUCKET_BYTES + 1)
         blocks, n_blocks = _numbered_without_gaps(blocks)
 
-        marks = map_slices(blocks, miner.mark, MARKS, MARKING_BYTES).repartitionById(miner.n_buckets, "bucket")
+        marks = dealt_evenly(map_slices(blocks, miner.mark, MARKS, MARKING_BYTES), "bucket", miner.n_buckets)
         candidates = scratch.table(map_groups(marks, ["bucket"], miner.mine_bucket, CANDIDATES))
 
-        texts, wanted = (table.repartitionById(n_blocks, "block").groupBy("block") for table in (blocks, candidates))
+        texts, wanted = (dealt_evenly(table, "block", n_blocks).groupBy("block") for table in (blocks, candidates))
         count = partial(miner.count_block, schema=arrow_schema(COUNTS))
         counts = texts.cogroup(wanted).applyInArrow(lambda block, marks: count(block, marks), COUNTS)
         totals = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
@@ -87,7 +87,7 @@ def local_supports(min_count: int, sizes: Sequence[int]) -> list[int]:
 
 
 def _numbered_without_gaps(blocks: DataFrame) -> tuple[DataFrame, int]:
-    """Number the blocks of all tasks through, so that each can have a partition to itself."""
+    """Number the blocks of all tasks through, so that they can be dealt evenly."""
     per_task = dict(blocks.groupBy("task").agg(F.max("block") + 1).collect())
     firsts = bounds_of(np.array([per_task.get(task, 0) for task in range(max(per_task, default=0) + 1)])).tolist()
     number = F.get(constant(json.dumps(firsts), "array<int>"), "task") + F.col("block")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepwright.llm.arrays import as_lists, bounds_of, owners_of, ranges
-from prepwright.llm.batches import Columns, map_groups, numbers
+from prepwright.llm.batches import Columns, dealt_evenly, map_groups, numbers
 from prepwright.llm.frames import doc_id, whole_text
 from prepwright.llm.token_ids import TokenEncoder
 from prepwright.operators.joins import HotKeys
@@ -63,7 +63,7 @@ def pack_documents(
     n_groups = n_bytes // group_bytes + 1
     is_hot = HotKeys.find(rows, ["doc_id"]).matches(["doc_id"])
     ticket = f"xxhash64({seed}L, doc_id, text, IF({is_hot}, spark_partition_id(), 0)) AS ticket"
-    dealt = rows.selectExpr("*", ticket, f"int(pmod(ticket, {n_groups})) AS group").repartitionById(n_groups, "group")
+    dealt = dealt_evenly(rows.selectExpr("*", ticket, f"int(pmod(ticket, {n_groups})) AS group"), "group", n_groups)
     encoder = TokenEncoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     packer = _Packer(encoder, end_id, pad_id, capacity, max_padding, n_groups)
     return map_groups(dealt, ["group"], packer.pack, SEQUENCES)

@@ -13,12 +13,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from prepwright.llm import jobs
+from prepwright.llm import batches, jobs
 from prepwright.llm.packing import Layout, pack_documents, padded_lengths, pieces_of
 from prepwright.llm.token_ids import LATIN_LETTERS, TokenEncoder
 from tests.comparing import assert_same_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, tokenizer_path
-from tests.watching import largest_task_share
+from tests.watching import largest_task_share, rows_per_task, shuffled_columns
 
 END = 2
 LENGTHS = st.lists(st.integers(1, 250), min_size=1, max_size=60).map(np.array)
@@ -96,6 +96,16 @@ def test_packing_depends_on_the_seed_but_not_on_partitioning(spark, sample):
     assert not pieces(docs, 1).exceptAll(pieces(docs, 0)).isEmpty()
 
 
+def test_tasks_take_several_groups_when_there_are_very_many(spark, sample, monkeypatch):
+    docs = jobs.read_table(spark, sample, "documents")
+    apart = pack_documents(docs, tokenizer_path(), END, group_bytes=30_000)
+    monkeypatch.setattr(batches, "MAX_PARTITIONS", 1)
+    together = pack_documents(docs, tokenizer_path(), END, group_bytes=30_000)
+    assert apart.rdd.getNumPartitions() > len(rows_per_task(together)) == 8
+    assert len(shuffled_columns(together)) == 1
+    assert_same_table(pieces_of(together), pieces_of(apart))
+
+
 def test_a_crowd_of_identical_rows_is_spread_over_groups(spark):
     docs = spark.range(0, 40_000, 1, 32).selectExpr("IF(id % 2 = 0, 0, id) AS doc_id", "'the same' AS text")
     pieces = pieces_of(pack_documents(docs, tokenizer_path(), END, group_bytes=400_000))
