@@ -1,8 +1,9 @@
-"""One k-means model for each of any number of groups, with the centres kept in a table throughout.
+"""A k-means model or an elbow curve for each of any number of groups, with the centres kept in a table throughout.
 
 All groups are summarised and settled in the same few stages, each by whichever task it falls to. For
 most that is the whole fit. The tries of a group too large for an exact summary go on in passes, each a
 join of their centres with the group's blocks of points and an aggregation that gives the next centres.
+The cluster counts of an elbow curve share the summaries and the passes.
 """
 
 from __future__ import annotations
@@ -15,13 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from prepwright.functions.distance import with_nearest_centre
 from prepwright.functions.sizes import FIELD_BYTES
-from prepwright.functions.sql_text import expressions, total
+from prepwright.functions.sql_text import all_quoted, expressions, listed, total
 from prepwright.operators.cluster_totals import Block, point_blocks
+from prepwright.operators.columns import keep_columns
 from prepwright.operators.joins import SideTable
-from prepwright.operators.kmeans import Points, group_key
+from prepwright.operators.kmeans import ELBOW_DIGITS, Points, group_key
 from prepwright.operators.sampling import SEED
 from prepwright.operators.seeding import Effort, settled_tries
 from prepwright.operators.task_rows import map_rows, rows_of
@@ -35,7 +38,8 @@ MODEL = ("group", "model_no", "centres", "n_points", "inertia")
 class GroupModels:
     """``table`` has a row ``(group, centres, n_points, inertia)`` per group, which is its ``by`` columns as JSON.
 
-    Clusters are numbered in the order of their centres. Store the table to apply the models in a later run.
+    A group has at most ``k`` clusters, numbered in the order of their centres. Store the table to apply
+    the models in a later run.
     """
 
     table: DataFrame
@@ -54,15 +58,8 @@ class GroupModels:
         effort: Effort = Effort(),
     ) -> GroupModels:
         """Fit ``k`` clusters on each group's own complete rows. Null is a group like any other."""
-        points = Points.of(df, features, by)
-        n_tasks = shuffle_partitions(df.sparkSession)
-        tries = checkpointed(settled_tries(points.rows, points.axes, [k], seed, effort, n_tasks))
-        ended = [tries.where("is_exact"), *_converged(points, tries.where("NOT is_exact"), k, effort)]
-        # At twelve digits, equally good clusters tie whatever the order of summation.
-        merit = "struct(double(format_string('%.11e', inertia)), model_no)"
-        best = F.expr(f"min_by(struct(sort_array(centres) AS centres, n_points, inertia), {merit}) AS best")
-        every_try = reduce(DataFrame.union, (some.select(*MODEL) for some in ended))
-        return cls(checkpointed(every_try.groupBy("group").agg(best).select("group", "best.*")), features, k, by)
+        models = _best_models(Points.of(df, features, by), [k], seed, effort)
+        return cls(checkpointed(models.drop("k")), features, k, by)
 
     def transform(self, df: DataFrame, cluster: str = "cluster_id", distance: str | None = None) -> DataFrame:
         """Add each row's cluster and, if named, its squared distance; null without a feature or a model."""
@@ -72,6 +69,59 @@ class GroupModels:
         return with_nearest_centre(beside.drop("_group"), self.features, "_centres", self.k, cluster, distance)
 
 
+@dataclass(frozen=True)
+class GroupElbows:
+    """``table`` has a row ``(group, k, centres, n_points, inertia, is_chosen)`` per group and cluster count.
+
+    ``is_chosen`` marks each group's elbow, by the rule of ``kmeans.elbow_of``. ``by`` has the groups' columns.
+    """
+
+    table: DataFrame
+    features: Sequence[str]
+    sizes: Sequence[int]
+    by: StructType
+
+    @classmethod
+    def fit(
+        cls,
+        df: DataFrame,
+        features: Sequence[str],
+        sizes: Sequence[int],
+        by: Sequence[str],
+        seed: int = SEED,
+        effort: Effort = Effort(),
+    ) -> GroupElbows:
+        """Fit every cluster count in ``sizes`` on each group's own complete rows.
+
+        Null is a group like any other, and a group without a complete row has no curve. With no more
+        distinct points than clusters, the inertia is 0.
+        """
+        sizes = sorted(set(sizes))
+        models = _best_models(Points.of(df, features, by), sizes, seed, effort)
+        return cls(checkpointed(with_elbows(models, ["group"])), features, sizes, keep_columns(df, by).schema)
+
+    def curves(self) -> DataFrame:
+        """The groups' columns, with ``k``, ``n_points``, ``inertia`` and ``is_chosen``."""
+        named = self.table.withColumn("group", F.from_json("group", self.by))
+        return named.select("group.*", "k", "n_points", "inertia", "is_chosen")
+
+    def chosen(self) -> GroupModels:
+        """Each group's model at its elbow."""
+        table = self.table.where("is_chosen").drop("k", "is_chosen")
+        return GroupModels(table, self.features, max(self.sizes), self.by.names)
+
+
+def with_elbows(curves: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``is_chosen`` to a curve of ``k`` and ``inertia`` per group, for the k that ``kmeans.elbow_of`` gives."""
+    group = f"PARTITION BY {listed(by)}"
+    first, last = (f"{end}(struct(k, inertia)) OVER ({group}) AS _{end}" for end in ("min", "max"))
+    slope = "(ln(_max.inertia) - ln(_min.inertia)) / greatest(_max.k - _min.k, 1)"
+    # An inertia of 0 has no logarithm, and null comes first.
+    height = f"round(ln(inertia) - ln(_min.inertia) - coalesce({slope}, 0) * (k - _min.k), {ELBOW_DIGITS})"
+    is_chosen = f"row_number() OVER ({group} ORDER BY {height}, k) = 1 AS is_chosen"
+    return curves.selectExpr("*", first, last).selectExpr(*all_quoted(curves.columns), is_chosen)
+
+
 def cluster_within_groups(
     df: DataFrame, features: Sequence[str], k: int, by: Sequence[str], seed: int = SEED, effort: Effort = Effort()
 ) -> DataFrame:
@@ -83,36 +133,56 @@ def _model_bytes(k: int, features: Sequence[str]) -> int:
     return FIELD_BYTES * (2 + k * (1 + len(features)))
 
 
-def _converged(points: Points, moving: DataFrame, k: int, effort: Effort) -> Iterator[DataFrame]:
-    """The tries that end in each pass, and at last any that are still moving."""
-    blocks = None
-    for _ in range(max(effort.max_passes, 1)):
-        n_moving = moving.count()
-        if not n_moving:
-            return
-        per_group = moving.groupBy("group").agg(F.expr("collect_list(struct(model_no, centres)) AS models"))
-        models = SideTable.counted(per_group, n_moving, _model_bytes(k, points.axes))
-        if blocks is None:
-            unsettled = models.attach_to(points.rows, ["group"], "inner", match_nulls=False)
-            blocks = point_blocks(unsettled.drop("models"), points.axes)
-        moved = checkpointed(_moved(models.attach_to(blocks, ["group"], "inner", match_nulls=False), points.axes))
-        goes_on = F.col("gain") > max(effort.tolerance, 1e-15) * (F.col("inertia") + F.col("gain"))
-        yield moved.where(~goes_on)
+def _best_models(points: Points, sizes: Sequence[int], seed: int, effort: Effort) -> DataFrame:
+    """``(group, k, centres, n_points, inertia)``: each group's best try for each of the distinct ``sizes``."""
+    n_tasks = shuffle_partitions(points.rows.sparkSession)
+    tries = checkpointed(settled_tries(points.rows, points.axes, sizes, seed, effort, n_tasks))
+    ended = tries.where("is_exact").select(*MODEL)
+    moving = tries.where("NOT is_exact")
+    if n_moving := moving.count():
+        ended = ended.union(_converged(points, moving, n_moving, max(sizes), effort))
+    # At twelve digits, equally good clusters tie whatever the order of summation.
+    merit = "struct(double(format_string('%.11e', inertia)), model_no)"
+    best = F.expr(f"min_by(struct(sort_array(centres) AS centres, n_points, inertia), {merit}) AS best")
+    return ended.groupBy("group", F.size("centres").alias("k")).agg(best).select("group", "k", "best.*")
+
+
+def _converged(points: Points, moving: DataFrame, n_tries: int, most_centres: int, effort: Effort) -> DataFrame:
+    """The tries after their passes over the points. One more pass measures the inertia of their final centres."""
+
+    def beside(rows: DataFrame, tries: DataFrame, n_rows: int) -> DataFrame:
+        per_group = tries.groupBy("group").agg(F.expr("collect_list(struct(model_no, centres)) AS models"))
+        models = SideTable.counted(per_group, n_rows, _model_bytes(most_centres, points.axes))
+        return models.attach_to(rows, ["group"], "inner", match_nulls=False, keys_from=points.rows)
+
+    blocks = point_blocks(beside(points.rows, moving, n_tries).drop("models"), points.axes)
+    goes_on = F.col("gain") > max(effort.tolerance, 1e-15) * (F.col("inertia") + F.col("gain"))
+    ended, n_moving = [], n_tries
+    while n_moving and len(ended) < effort.max_passes:
+        moved = checkpointed(_moved(beside(blocks, moving, n_moving), points.axes))
+        ended.append(moved.where(~goes_on))
         moving = moved.where(goes_on)
-    yield moving
+        n_moving = moving.count()
+    final = reduce(DataFrame.union, (some.select("group", "model_no", "centres") for some in (*ended, moving)))
+    measured = _moved(beside(blocks, final, n_tries), points.axes)
+    return measured.selectExpr("group", "model_no", "old_centres AS centres", "n_points", "old_inertia AS inertia")
 
 
 def _moved(blocks: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """Every model beside the blocks after one move to its clusters' means, with the ``gain`` in inertia."""
+    """Every model beside the blocks before and after one move to its clusters' means, with the ``gain`` in inertia."""
     figures, centre = ["weight", "inertia", *axes], [f"old_{axis}" for axis in axes]
     schema = ", ".join(["group string, model_no int, cluster_id int", *(f"{c} double" for c in (*centre, *figures))])
     sums = map_rows(blocks, partial(_block_totals, n_axes=len(axes)), schema).groupBy("group", "model_no", "cluster_id")
     clusters = sums.agg(*expressions(*(f"max({c}) AS {c}" for c in centre), *(f"sum({c}) AS {c}" for c in figures)))
     mean = [f"IF(weight > 0, {axis} / weight, old_{axis})" for axis in axes]
     gain = f"sum(weight * {total([f'pow({new} - {old}, 2)' for new, old in zip(mean, centre)])})"
-    centres = f"sort_array(collect_list(struct(cluster_id, array({', '.join(mean)}) AS mean))).mean AS centres"
-    outcome = centres, "bigint(sum(weight)) AS n_points", f"sum(inertia) - {gain} AS inertia", f"{gain} AS gain"
-    return clusters.groupBy("group", "model_no").agg(*expressions(*outcome))
+    places = f"struct(cluster_id, array({', '.join(centre)}) AS old, array({', '.join(mean)}) AS new)"
+    outcome = "bigint(sum(weight)) AS n_points", "sum(inertia) AS old_inertia", f"{gain} AS gain"
+    in_order = f"sort_array(collect_list({places})) AS places"
+    models = clusters.groupBy("group", "model_no").agg(*expressions(in_order, *outcome))
+    return models.selectExpr(
+        "* EXCEPT (places)", "places.old AS old_centres", "places.new AS centres", "old_inertia - gain AS inertia"
+    )
 
 
 def _block_totals(batches: Iterator[pa.RecordBatch], n_axes: int) -> Iterator[tuple]:

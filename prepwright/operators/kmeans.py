@@ -35,6 +35,8 @@ from prepwright.sources.scratch import checkpointed, local_table
 
 # How far beyond their means the centres of a fit are also tried, in multiples of their last move.
 LEAPS = (1.0, 3.0)
+# Heights on an elbow curve that agree to this many decimals tie, as its two ends do on paper.
+ELBOW_DIGITS = 9
 
 
 @dataclass(frozen=True)
@@ -240,13 +242,14 @@ def elbow_of(inertias: Mapping[int, float]) -> int:
     """The k that lies furthest below the straight line between the curve's ends (Satopää et al., 2011).
 
     Inertia is taken on a log scale, or the large drops at the first few k would hide a later bend. If
-    some k fits perfectly, the smallest such k is the answer.
+    some k fits perfectly, the smallest such k is the answer. A curve without a bend gives its first k.
     """
     sizes = sorted(inertias)
     if min(inertias.values()) == 0:
         return min(sizes, key=inertias.get)
-    slope = math.log(inertias[sizes[-1]] / inertias[sizes[0]]) / max(sizes[-1] - sizes[0], 1)
-    return min(sizes, key=lambda k: math.log(inertias[k]) - slope * k)
+    first, last = sizes[0], sizes[-1]
+    slope = math.log(inertias[last] / inertias[first]) / max(last - first, 1)
+    return min(sizes, key=lambda k: round(math.log(inertias[k] / inertias[first]) - slope * (k - first), ELBOW_DIGITS))
 
 
 def silhouettes(points: Points, model: KMeansModel) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from prepwright.functions.sql_text import expressions
 from prepwright.operators.columns import keep_columns, require_present
 from prepwright.operators.features import MinMaxScaling, scale_within_groups
-from prepwright.operators.group_kmeans import GroupModels, cluster_within_groups
+from prepwright.operators.group_kmeans import GroupElbows, GroupModels, cluster_within_groups
 from prepwright.operators.joins import SideTable
 from prepwright.operators.kmeans import Points
 from prepwright.operators.sampling import SEED
 from prepwright.plans.extract import pair_with_listings
+from prepwright.plans.model_sets import ELBOW_SIZES
 from prepwright.sources.catalog import PREDICTIONS, PROPERTIES, Source, load, load_all
 from prepwright.sources.stored import store_all
 
@@ -59,10 +60,7 @@ def home_kinds_by_zip(
 
     All zones share one scaling, so their inertias can be compared. A kind without homes has no row.
     """
-    columns = ["regionidzip", *HOME_FEATURES]
-    homes = require_present(keep_columns(load(spark, source, PROPERTIES), columns), columns)
-    scaling = MinMaxScaling.fit(homes, list(HOME_FEATURES))
-    scaled = scaling.transform(homes)
+    scaled, scaling = _scaled_homes(spark, source)
     models = GroupModels.fit(scaled, scaling.outputs, k, ["regionidzip"], seed)
     store_all(spark, {"home_scaling": scaling.to_table(spark), "zip_home_models": models.table}, output)
     means = (f"avg({name}) AS mean_{short.removesuffix('_scaled')}" for name, short in HOME_FEATURES.items())
@@ -70,4 +68,25 @@ def home_kinds_by_zip(
     return kinds.agg(*expressions("count(*) AS n_homes", *means, "sum(squared_distance) AS inertia"))
 
 
-JOBS = (location_clusters, home_clusters_per_county, home_kinds_by_zip)
+def home_elbows_by_zip(
+    spark: SparkSession, source: Source, *, seed: int = SEED, output: str | None = None
+) -> DataFrame:
+    """Give every postal zone's elbow curve for its kinds of home, and store the model at each elbow.
+
+    The features and their scaling are those of ``home_kinds_by_zip``, which gives all zones the same k.
+    """
+    scaled, scaling = _scaled_homes(spark, source)
+    elbows = GroupElbows.fit(scaled, scaling.outputs, ELBOW_SIZES, ["regionidzip"], seed)
+    store_all(spark, {"zip_elbow_scaling": scaling.to_table(spark), "zip_elbow_models": elbows.chosen().table}, output)
+    return elbows.curves()
+
+
+def _scaled_homes(spark: SparkSession, source: Source) -> tuple[DataFrame, MinMaxScaling]:
+    """The properties that have a zone and every feature, scaled all together."""
+    columns = ["regionidzip", *HOME_FEATURES]
+    homes = require_present(keep_columns(load(spark, source, PROPERTIES), columns), columns)
+    scaling = MinMaxScaling.fit(homes, list(HOME_FEATURES))
+    return scaling.transform(homes), scaling
+
+
+JOBS = (location_clusters, home_clusters_per_county, home_kinds_by_zip, home_elbows_by_zip)

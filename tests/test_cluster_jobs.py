@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from prepwright.operators.kmeans import elbow_of
 from prepwright.plans import csv_exchange, customers, flowers, property_clusters, segments
 from prepwright.plans.segments_sql import SEGMENT_FEATURES
 from prepwright.sources.catalog import CUSTOMERS, FLOWERS, PREDICTIONS, PROPERTIES, load
@@ -224,6 +225,24 @@ def test_home_kinds_follow_from_each_zones_stored_centres(spark, any_source, tmp
         assert squares.sum() <= 1.01 * best_inertia(points, 3, restarts=5) + 1e-20
 
 
+def test_each_zones_elbow_curve_is_good_and_its_chosen_model_is_stored(spark, any_source, tmp_path):
+    raw = list(property_clusters.HOME_FEATURES)
+    curves = property_clusters.home_elbows_by_zip(spark, any_source, output=str(tmp_path)).toPandas()
+    models = read_table(spark, f"{tmp_path}/zip_elbow_models").collect()
+    centres = {json.loads(row.group)["regionidzip"]: np.array(row.centres) for row in models}
+    homes = run_sql(f"FROM {PROPERTIES} WHERE regionidzip IS NOT NULL", any_source).to_pandas().dropna(subset=raw)
+    assert set(centres) == set(curves.regionidzip) == set(homes.regionidzip)
+    largest = homes.regionidzip.value_counts().index[:5]
+    for zone, own in homes.groupby("regionidzip"):
+        points = min_max_scaled(own[raw], homes[raw]).to_numpy()
+        curve = curves[curves.regionidzip == zone].set_index("k").sort_index()
+        assert curve.index.tolist() == list(range(2, 12)) and set(curve.n_points) == {len(points)}
+        assert curve.index[curve.is_chosen].tolist() == [elbow_of(curve.inertia.to_dict())] == [len(centres[zone])]
+        assert curve.inertia[len(centres[zone])] == pytest.approx(nearest(points, centres[zone])[1].sum())
+        if zone in largest:
+            assert (curve.inertia <= [1.03 * best_inertia(points, k, restarts=5) + 1e-20 for k in curve.index]).all()
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_chosen_cluster_count_lies_at_the_bend_and_its_model_can_be_applied(spark, request, tmp_path, tables):
     source = request.getfixturevalue(tables)

@@ -1,5 +1,6 @@
 """K-means on planted clusters, where the right answer is known."""
 
+import json
 from functools import partial
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from prepwright.operators import cells, joins, kmeans
 from prepwright.operators.cells import cell_summaries, merged_summary
 from prepwright.operators.cluster_totals import Block, cluster_totals, point_blocks
-from prepwright.operators.group_kmeans import GroupModels, cluster_within_groups
+from prepwright.operators.group_kmeans import GroupElbows, GroupModels, cluster_within_groups, with_elbows
 from prepwright.operators.kmeans import Effort, KMeansModel, Points, elbow_curve, elbow_of, fit_kmeans
 from prepwright.operators.seeding import settle
 from prepwright.sources.scratch import local_table
@@ -187,7 +188,7 @@ def test_groups_beyond_their_summary_converge_on_all_their_points(spark, monkeyp
     inertias = sorted(models.table.select("n_points", "inertia").collect())
     for (n_points, inertia), name in zip(inertias, ["tiny", "null", "hot"], strict=True):
         own = labelled[labelled.g == name]
-        assert (n_points, inertia) == (len(own), pytest.approx(own.d.sum(), rel=1e-3))
+        assert (n_points, inertia) == (len(own), pytest.approx(own.d.sum(), rel=1e-9))
         assert own.d.sum() <= 1.002 * best_inertia(own[["x", "y"]].to_numpy(), 4)
     assert models.transform(table.withColumn("g", F.lit("unseen"))).where("cluster_id IS NOT NULL").isEmpty()
 
@@ -202,3 +203,44 @@ def test_fifty_thousand_groups_take_the_jobs_of_fifty_and_no_centre_is_fetched(s
     assert n_jobs[0] == jobs_started_by(spark, partial(fit, 50))
     table, models = fitted[0]
     assert models.transform(table).where("cluster_id = planted").count() == 300_000
+
+
+@pytest.mark.parametrize("n_cells", [2**14, 30])
+def test_every_group_is_clustered_at_its_own_elbow(spark, n_cells):
+    table = spark.range(6000).selectExpr(
+        "CASE WHEN id < 3000 THEN 'hot' WHEN id < 5000 THEN 'a \"b\"' WHEN id < 5003 THEN 'tiny' END AS `the.group`",
+        "DATE '2017-03-01' AS day",
+        "int(id % CASE `the.group` WHEN 'hot' THEN 4 WHEN 'a \"b\"' THEN 2 ELSE 3 END) AS planted",
+        "30 * planted + hash(id) / 2e9 AS x",
+        "IF(id = 0, double('NaN'), 40 * (planted % 2) + hash(-id) / 2e9) AS y",
+    )
+    effort = Effort(tries=3, cells=n_cells, tolerance=0.01)
+    elbows = GroupElbows.fit(table, ["x", "y"], [6, *range(1, 7)], ["the.group", "day"], effort=effort)
+    curves, rows = elbows.curves().collect(), table.toPandas().dropna(subset="y").fillna("null")
+    assert len(curves) == 4 * 6 and {str(row.day) for row in curves} == {"2017-03-01"}
+    chosen = {row["the.group"]: (row.k, row.n_points) for row in curves if row.is_chosen}
+    assert chosen == {"hot": (4, 2999), 'a "b"': (2, 2000), "tiny": (3, 3), None: (3, 997)}
+    for model in elbows.table.collect():
+        own = rows[rows["the.group"] == json.loads(model.group).get("the.group", "null")]
+        squares = nearest(own[["x", "y"]].to_numpy(), np.array(model.centres))[1]
+        assert model.inertia == pytest.approx(squares.sum(), rel=1e-9)
+    assert elbows.chosen().transform(table).where("cluster_id = planted").count() == 5999
+
+
+def test_a_whole_curve_per_group_takes_hardly_more_jobs_than_one_model(spark, monkeypatch):
+    table = planted(spark, 2400, 2).selectExpr("id DIV 8 AS g", "x")
+    effort, n_jobs = Effort(tries=2, swaps=0), []
+    curves = partial(GroupElbows.fit, table, ["x"], range(1, 7), ["g"], effort=effort)
+    assert most_rows_fetched_by(monkeypatch, lambda: n_jobs.append(jobs_started_by(spark, curves))) <= 1
+    assert n_jobs[0] <= 1 + jobs_started_by(spark, partial(GroupModels.fit, table, ["x"], 2, ["g"], effort=effort))
+
+
+def test_elbows_in_a_table_are_those_of_single_curves(spark):
+    random, sizes = np.random.default_rng(3), [2, 3, 4, 6, 9]
+    curves = [*np.sort(random.lognormal(size=(60, 5)))[:, ::-1].tolist(), [9, 4, 0, 0, 0], [0] * 5, [7] * 5]
+    curves += [[scale * (100 - k * k) for k in sizes] for scale in random.random(20).tolist()]
+    rows = [(number, k, float(inertia)) for number, curve in enumerate(curves) for k, inertia in zip(sizes, curve)]
+    marked = with_elbows(local_table(spark, [*rows, (None, 5, 1.0)], "g int, k int, inertia double"), ["g"])
+    expected = [elbow_of(dict(zip(sizes, curve))) for curve in curves]
+    assert [row.k for row in marked.where("is_chosen").orderBy("g").collect()] == [5, *expected]
+    assert expected[60:] == [4, *[2] * 22]
