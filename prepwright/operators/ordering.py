@@ -24,7 +24,7 @@ from prepwright.functions.search import with_edges_passed
 from prepwright.functions.sql_text import all_quoted, constant, listed, quoted
 from prepwright.operators.columns import require_present
 from prepwright.operators.joins import SideTable
-from prepwright.session import merge_widths, shuffle_partitions
+from prepwright.session import merge_widths, most_tasks, shuffle_partitions
 
 ROWS_PER_SLICE = 1_000_000
 MIN_ROWS_PER_SLICE = 1_000
@@ -154,7 +154,7 @@ def first_rows(df: DataFrame, order_by: Sequence[str], n: int, name: str = "posi
     merged in a tree, whose every node receives at most MAX_MERGED_ROWS rows or two lists.
     """
     order = [F.expr(value_or_null(df, column)).asc_nulls_last() for column in order_by]
-    for width in merge_widths(shuffle_partitions(df.sparkSession), _fan_in(n)):
+    for width in merge_widths(most_tasks(df), _fan_in(n)):
         placed = df.sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
         task, place = F.expr(f"int(_place DIV {IDS_PER_TASK})"), F.col("_place") % IDS_PER_TASK
         df = placed.where(place < n).repartitionById(width, task).drop("_place")

@@ -154,10 +154,8 @@ def sample_rows(
         df = number_copies(df)
         key = df.columns
     tickets = df.selectExpr("*", _ticket(df, "sample", key, seed) + " AS _ticket")
-    # Tickets are uniform, so few more than n rows lie below this one, and fewer only with a chance under
-    # 1e-20. With the bound, tasks have next to nothing to sort or to merge.
     is_large = n > MAX_GATHERED_DRAWS
-    share = 1 if one_pass and not is_large else (n + 12 * math.sqrt(n) + 100) / max(df.count(), 1)
+    share = 1 if one_pass and not is_large else _shortlist_size(n) / max(df.count(), 1)
     if share < 1:
         tickets = tickets.where(f"_ticket < {int(share * 2**64) - 2**63}L")
     if is_large:
@@ -168,6 +166,33 @@ def sample_rows(
     return drawn.drop("_ticket", COPY_NO)
 
 
+def sample_groups(
+    df: DataFrame, n: int, by: Sequence[str], key: Sequence[str] | None = None, seed: int = SEED
+) -> DataFrame:
+    """Draw from each group the rows that ``sample_rows`` would draw from it alone. Null is a group too.
+
+    Adds ``draw_no`` and ``sample_weight``, the number of its group's rows that a drawn row stands for.
+    The table is scanned twice. However large a group is, few more than ``n`` of its rows are sorted.
+    """
+    if key is None:
+        df = number_copies(df)
+        key = df.columns
+    sizes = SideTable.of(df.groupBy(*all_quoted(by)).agg(F.expr("count(*) AS _size")))
+    tickets = sizes.attach_to(df, by).selectExpr("*", _ticket(df, "sample", key, seed) + " AS _ticket")
+    shortlist = tickets.where(f"(_ticket / {double(2**TICKET_BITS)} + 0.5) * _size <= {double(_shortlist_size(n))}")
+    draw_no = f"row_number() OVER (PARTITION BY {listed(by)} ORDER BY _ticket, {listed(key)}) AS draw_no"
+    weight = f"greatest(_size / {max(n, 1)}, 1) AS sample_weight"
+    return shortlist.selectExpr(draw_no, *all_quoted(df.columns), weight).where(f"draw_no <= {n}").drop(COPY_NO)
+
+
+def _shortlist_size(n: int) -> float:
+    """How many rows to expect below a ticket, so that fewer than ``n`` lie there only with a chance under 1e-20.
+
+    Tickets are uniform. With such a bound on them, tasks have next to nothing to sort or to merge.
+    """
+    return n + 12 * math.sqrt(n) + 100
+
+
 @dataclass(frozen=True)
 class SplitCuts:
     """The first tickets of validate and of test. Any table with the same keys can be labelled by them in one scan."""

@@ -15,7 +15,7 @@ from prepwright.operators.ordering import with_average_rank
 from prepwright.operators.outliers import FENCE_FACTOR, Fences
 from prepwright.operators.profile import for_every_column
 from prepwright.operators.quantiles import approximate_quantiles, quantiles
-from prepwright.operators.sampling import COPY_NO, SEED, sample_rows
+from prepwright.operators.sampling import COPY_NO, SEED, sample_groups, sample_rows
 from prepwright.plans.cleaning import EXPLORED, STUDY_SHARE, TRIM_FRACTION, train_homes
 from prepwright.plans.extract import LABELS, property_extract, transactions
 from prepwright.plans.property_features import HOME_AGES, TAX_HALVES
@@ -84,7 +84,17 @@ def train_scatter_sample(
     return _scatter_points(sample_rows(train, n, ["id", "logerror", COPY_NO], seed))
 
 
-def _scatter_points(drawn: DataFrame) -> DataFrame:
+def county_scatter_sample(spark: SparkSession, source: Source, *, n: int = 500, seed: int = SEED) -> DataFrame:
+    """Draw the points for the same charts from each county, so that small counties can be seen beside large ones.
+
+    A county's ``sample_weight`` adds up to its number of transactions.
+    """
+    columns = [*PAIR_KEY, "fips", "logerror", "calculatedfinishedsquarefeet", "yearbuilt"]
+    pairs = checkpointed(transactions(spark, source, columns))
+    return _scatter_points(sample_groups(pairs, n, ["fips"], PAIR_KEY, seed), "fips", "sample_weight")
+
+
+def _scatter_points(drawn: DataFrame, *others: str) -> DataFrame:
     return drawn.select(
         "draw_no",
         "id",
@@ -92,6 +102,7 @@ def _scatter_points(drawn: DataFrame) -> DataFrame:
         F.abs("logerror").alias("absolute_error"),
         "calculatedfinishedsquarefeet",
         either(F.col("yearbuilt") <= LAST_OLDER_YEAR, *HOME_AGES).alias("prop_age"),
+        *others,
     )
 
 
@@ -138,6 +149,7 @@ JOBS = (
     error_average_ranks,
     error_scatter_sample,
     train_scatter_sample,
+    county_scatter_sample,
     tax_half_error_sample,
     approx_error_outliers,
     approx_trim_tails,

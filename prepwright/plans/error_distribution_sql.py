@@ -24,6 +24,10 @@ GROUP BY ALL"""
 EXPLORED_TRANSACTIONS = f"""
 SELECT id, parcelid, {", ".join(EXPLORED)}, abs(logerror) AS absolute_error FROM {TRANSACTIONS}"""
 
+# Every point that a county's sample is drawn from.
+COUNTY_CHART_POINTS = f"""
+SELECT fips, id, logerror, abs(logerror) AS absolute_error, calculatedfinishedsquarefeet FROM {TRANSACTIONS}"""
+
 FEATURE_HISTOGRAMS = f"SELECT * EXCLUDE (density) FROM ({histogram(stacked(TRANSACTIONS, EXPLORED), 10)})"
 
 ERROR_DENSITY = f"SELECT * EXCLUDE (column_name) FROM ({histogram(stacked(SALES, ['logerror']), 30)})"

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,6 +35,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def most_tasks(df: DataFrame) -> int:
+    """About the most tasks that can produce ``df``, without running it: those of a shuffle or of all its scans."""
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaf.stats().sizeInBytes() for leaf in map(leaves.apply, range(leaves.size())))
+    n_bytes = sum(size for size in sizes if size < settings.defaultSizeInBytes())
+    n_bytes += len(df._jdf.inputFiles()) * settings.filesOpenCostInBytes()
+    return max(settings.numShufflePartitions(), math.ceil(n_bytes / settings.filesMaxPartitionBytes()))
+
+
 def merge_widths(n_tasks: int, fan_in: int) -> list[int]:
     """The number of tasks at each level of a tree that merges ``n_tasks`` results, without its leaves and root."""
     widths = []

@@ -6,12 +6,21 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from prepwright.operators import ordering, sampling
-from prepwright.operators.sampling import COPY_NO, SplitShares, number_copies, sample_rows, split_parts, with_split
-from prepwright.plans.error_distribution import error_scatter_sample
+from prepwright.operators import joins, ordering, sampling
+from prepwright.operators.sampling import (
+    COPY_NO,
+    SplitShares,
+    number_copies,
+    sample_groups,
+    sample_rows,
+    split_parts,
+    with_split,
+)
+from prepwright.plans.error_distribution import county_scatter_sample, error_scatter_sample
+from prepwright.plans.error_distribution_sql import COUNTY_CHART_POINTS
 from prepwright.sources.catalog import PREDICTIONS, PROPERTIES
 from prepwright.sources.scratch import local_table
-from tests.comparing import assert_same_table
+from tests.comparing import assert_same_table, run_sql
 from tests.watching import jobs_started_by, largest_task_share, most_rows_fetched_by, physical_plan, rows_per_task
 
 
@@ -120,6 +129,28 @@ def test_a_sample_from_many_tasks_is_merged_in_a_tree_of_bounded_tasks(spark, mo
     assert [sorted(rows_per_task(level)) for level in levels] == [[200] * 10, [150, 150, 200]]
 
 
+@pytest.mark.parametrize("producer", ["scan", "adaptive shuffle"])
+def test_the_tree_allows_for_far_more_tasks_than_shuffle_partitions(spark, monkeypatch, tmp_path, producer):
+    session, levels = spark.newSession(), []
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    if producer == "scan":
+        session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+        session.range(0, 40_000, 1, 40).write.parquet(f"{tmp_path}/rows")
+        rows = session.read.parquet(f"{tmp_path}/rows")
+    else:
+        session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "40")
+        session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+        session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+        rows = session.range(40_000).repartition("id")
+    assert len(rows_per_task(rows)) == 40
+    expected = sample_rows(rows, 50, ["id"]).collect()
+    monkeypatch.setattr(ordering, "MAX_MERGED_ROWS", 200)
+    deal = type(rows).repartitionById
+    monkeypatch.setattr(type(rows), "repartitionById", lambda *given: levels.append(deal(*given)) or levels[-1])
+    assert sample_rows(rows, 50, ["id"], one_pass=True).collect() == expected
+    assert [max(rows_per_task(level)) for level in levels] == [200, 200]
+
+
 @pytest.mark.parametrize("n", [5_000, 50_000])
 def test_a_large_sample_is_numbered_by_many_tasks(as_if_large, monkeypatch, n):
     rows = as_if_large.range(20_000).selectExpr("id % 15000 AS x")
@@ -138,3 +169,27 @@ def test_rows_of_identical_files_are_drawn_one_by_one_wherever_the_table_lies(sp
     drawn = error_scatter_sample(spark, f"{tmp_path}/here")
     assert drawn.drop("draw_no").distinct().count() == pytest.approx(1_940, abs=30)
     assert_same_table(error_scatter_sample(spark, str(shutil.copytree(tmp_path / "here", tmp_path / "there"))), drawn)
+
+
+@pytest.mark.parametrize("key, broadcast_rows", [(["id"], 1000), (None, 1)])
+def test_each_group_gives_the_sample_that_it_would_give_alone(spark, monkeypatch, key, broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    groups = "CASE WHEN id < 7 THEN 'tiny' WHEN id < 40000 THEN 'hot' END AS g"
+    rows = spark.range(40_500).selectExpr(groups, "id" if key else "id % 3 AS x")
+    drawn = sample_groups(rows.repartition(3), 20, ["g"], key).toPandas().fillna("null").sort_values("draw_no")
+    for name, size in {"tiny": 7, "hot": 39_993, None: 500}.items():
+        own = drawn[drawn.g == (name or "null")]
+        alone = sample_rows(rows.where(rows.g.eqNullSafe(name)), 20, key).toPandas().fillna("null")
+        assert own.drop(columns="sample_weight").to_dict("list") == alone.to_dict("list")
+        assert own.sample_weight.sum() == pytest.approx(size)
+    assert sample_groups(rows.limit(0), 20, ["g"], key).isEmpty()
+
+
+def test_every_county_gives_its_share_of_real_points(spark, any_source):
+    drawn = county_scatter_sample(spark, any_source, n=30).toArrow()
+    points = run_sql(COUNTY_CHART_POINTS, any_source)
+    found, known = (Counter(zip(*table.select(points.column_names).to_pydict().values())) for table in (drawn, points))
+    assert found <= known
+    sizes = Counter(points["fips"].to_pylist())
+    expected = ((fips, draw + 1, max(size / 30, 1)) for fips, size in sizes.items() for draw in range(min(size, 30)))
+    assert Counter(zip(*drawn.select(["fips", "draw_no", "sample_weight"]).to_pydict().values())) == Counter(expected)
