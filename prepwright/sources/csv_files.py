@@ -33,6 +33,8 @@ TIME_FORMATS = {
 }
 # Spark's own reader gives a file whose fields may hold line breaks to a single task, so files are kept short.
 ROWS_PER_FILE = 500_000
+# The character that ``from_csv`` takes for the end of a line, whatever its options say.
+PARSER_LINE_END = "\uffff"
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
@@ -62,7 +64,7 @@ def read_csv_file(spark: SparkSession, path: str, schema: StructType | str, row_
     A bare empty field is null, and ``""`` is empty text. A record that does not fit fails the job.
     """
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    texts = _split_fields(spark, path, _whole_files(spark, path).columns, "FAILFAST")
+    texts = _split_fields(spark, path, _whole_files(spark, path).columns, forgiving=False)
     require_columns(texts, fields.names)
     values = (f"{typed_or_fail(quoted(f.name), f.dataType.simpleString())} AS {quoted(f.name)}" for f in fields)
     return texts.selectExpr(f"_record_no - 1 AS {quoted(row_no)}", *values)
@@ -73,13 +75,13 @@ def read_csv_fields(
 ) -> DataFrame:
     """Every field as text under its header's name; empty fields and the markers are null.
 
-    Large files are shared among tasks even if fields hold line breaks, or bare fields hold quotes. Only
-    files with ``IrregularQuoting`` are left to Spark's forgiving reader, at one task each.
+    Large files are shared among tasks even if fields hold line breaks or stray quotes. Only an unclosed
+    quote, or records that end with CR alone, leave the files to Spark's own reader, at one task each.
     """
     fields = _whole_files(spark, path, multi_line)
-    if multi_line and split_lines(spark, path).rdd.getNumPartitions() > fields.rdd.getNumPartitions():
+    if multi_line and _need_splitting(split_lines(spark, path), fields):
         with suppress(IrregularQuoting):
-            fields = _split_fields(spark, path, fields.columns, "PERMISSIVE").drop("_record_no")
+            fields = _split_fields(spark, path, fields.columns, forgiving=True).drop("_record_no")
     columns = all_quoted(fields.columns)
     return fields.selectExpr(*(f"{field_value(name, ['', *null_markers])} AS {name}" for name in columns))
 
@@ -103,13 +105,20 @@ def _whole_files(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
     return spark.read.options(**DIALECT).csv(path, multiLine=multi_line, enforceSchema=False)
 
 
-def _split_fields(spark: SparkSession, path: str, names: Sequence[str], mode: str) -> DataFrame:
+def _need_splitting(lines: DataFrame, whole_files: DataFrame) -> bool:
+    """Whether a file is too long for one task, or the first header ends with CRLF.
+
+    In such a file Spark's own reader would turn a quoted CRLF into LF.
+    """
+    if lines.rdd.getNumPartitions() > whole_files.rdd.getNumPartitions():
+        return True
+    return any(is_crlf for (is_crlf,) in lines.select(F.col("value").endswith("\r")).take(1))
+
+
+def _split_fields(spark: SparkSession, path: str, names: Sequence[str], forgiving: bool) -> DataFrame:
     """``_record_no`` and the texts of every record after the header, which in each file must be ``names``."""
     places = [f"field{number}" for number in range(len(names))]
-    options = {**DIALECT, "header": "false", "lineSep": "\n", "nullValue": _unused_marker(), "mode": mode}
-    parsed = F.from_csv("record", ", ".join(f"{place} string" for place in places), options)
-    # A later filter cannot pass a generator, so it never has a record parsed a second time.
-    rows = read_records(spark, path).select("record_no", F.inline(F.array(parsed)))
+    rows = _parsed(read_records(spark, path, forgiving), places, "PERMISSIVE" if forgiving else "FAILFAST")
     header = f"to_json(array({', '.join(f'lower({place})' for place in places)}))"
     expected = f"to_json(array({', '.join(f'lower({text(name)})' for name in names)}))"
     is_odd = f"IF({header} = {expected}, false, raise_error('A CSV header is ' || {header} || ', not ' || {expected}))"
@@ -117,6 +126,23 @@ def _split_fields(spark: SparkSession, path: str, names: Sequence[str], mode: st
     return rows.where(f"IF(record_no > 0, true, {is_odd})").selectExpr("record_no AS _record_no", *named)
 
 
+def _parsed(records: DataFrame, places: Sequence[str], mode: str) -> DataFrame:
+    """``record_no`` and each record's fields. While parsed, PARSER_LINE_END swaps places with the line feed."""
+    ends = f"\n{PARSER_LINE_END}"
+
+    def swapped(name: str) -> str:
+        return f"IF(is_swapped, translate({name}, {text(ends)}, {text(ends[::-1])}), {name})"
+
+    # Without a line end, the parser would double a stray quote that ends a record.
+    line = F.expr(f"{swapped('record')} || {text(PARSER_LINE_END)}")
+    options = {**DIALECT, "header": "false", "nullValue": _unused_marker(), "mode": mode}
+    parsed = F.from_csv(line, ", ".join(f"{place} string" for place in places), options)
+    marked = records.withColumn("is_swapped", F.col("record").contains(PARSER_LINE_END))
+    # A later filter cannot pass a generator, so it never has a record parsed a second time.
+    rows = marked.select("record_no", "is_swapped", F.inline(F.array(parsed)))
+    return rows.selectExpr("record_no", *(f"{swapped(place)} AS {place}" for place in places))
+
+
 def _unused_marker() -> str:
     """Spark's default null marker is empty text, which would turn a quoted "" into null as well.
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -38,14 +39,17 @@ class IrregularQuoting(ValueError):
     """A file has text after a closing quote, an unclosed quote or a bare carriage return, on which readers differ."""
 
 
-def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_records(spark: SparkSession, paths: str | Sequence[str], forgiving: bool = False) -> DataFrame:
     """``(file_id, record_no, record)``: the text of every record, numbered in its file from 0 for the header.
 
     Records end with LF or CRLF. A quoted line break stays as it is, and blank lines are no records.
     Raises IrregularQuoting rather than cut a file in the wrong places.
+
+    A ``forgiving`` read cuts where Spark's own reader does: what follows a closing quote is bare text,
+    and so is a carriage return on its own. It still refuses an unclosed quote, and a header that ends with CR alone.
     """
     lines = _lines_in_fixed_ranges(spark, paths)
-    ranges = SideTable.of(_resolved(map_rows(lines, _summarise, SUMMARIES)))
+    ranges = SideTable.of(_resolved(map_rows(lines, partial(_summarise, forgiving=forgiving), SUMMARIES)))
     if not ranges.rows.where("NOT is_sound").isEmpty():
         raise IrregularQuoting(f"Quotes or line ends in {paths} do not follow RFC 4180")
     placed = ranges.attach_to(lines, ["range_id"], match_nulls=False)
@@ -145,6 +149,9 @@ class _Lines:
             and self._ends_line(returns[self._is_outside(returns, states)]).all()
         )
 
+    def first_has_inner_return(self) -> bool:
+        return RETURN in self.data[: np.argmax(self.data[1:] == LINE_FEED)]
+
     def _begins_field(self) -> np.ndarray:
         """Which runs would begin a field if they lay outside quotes."""
         return np.isin(self.data[self.run_starts - 1], (COMMA, LINE_FEED))
@@ -172,15 +179,16 @@ def _by_range(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[str, int
     return ((place, map(itemgetter(1), own)) for place, own in groupby(runs(), itemgetter(0)))
 
 
-def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _summarise(batches: Iterator[pa.RecordBatch], forgiving: bool) -> Iterator[tuple]:
     """Each range's last state, records and soundness, were it to start outside quotes or inside."""
     for place, parts in _by_range(batches):
         exits, n_records, is_sound = [0, 1], [0, 0], [True, True]
-        for lines in map(_Lines.of, parts):
+        for number, lines in enumerate(map(_Lines.of, parts)):
+            has_odd_header = place["start"] == number == 0 and lines.first_has_inner_return()
             for inside in (0, 1):
                 states = lines.states(exits[inside])
                 n_records[inside] += np.count_nonzero(lines.begin_outside(states) & ~lines.is_blank())
-                is_sound[inside] &= lines.is_sound(states)
+                is_sound[inside] &= not has_odd_header if forgiving else lines.is_sound(states)
                 exits[inside] = int(states[-1])
         yield place["range_id"], place["file_id"], place["start"], exits, n_records, is_sound
 

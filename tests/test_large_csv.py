@@ -56,6 +56,12 @@ def test_records_are_the_same_however_many_tasks_share_the_file(spark, tmp_path,
     assert sorted(map(tuple, found.collect())) == [(number, *row) for number, row in enumerate(rows)]
 
 
+def test_the_parsers_own_line_end_is_text_like_any_other(spark, tmp_path):
+    rows = [(0, "x", "a\uffffb"), (1, "\uffff", "two\nlines"), (2, "\n\uffff,", "\uffff")]
+    (tmp_path / "one.csv").write_bytes(as_csv(rows, "\n", csv.QUOTE_MINIMAL))
+    assert sorted(row[1:] for row in read_csv_file(spark, f"{tmp_path}/one.csv", SCHEMA).collect()) == rows
+
+
 def test_a_share_may_begin_at_any_byte(spark, tmp_path):
     records = ["h", '"a\r\n""\n",é', '""', '"\n\n"', "x"]
     (tmp_path / "one.csv").write_bytes("{}\r\n\r\n{}\n\n{}\r\n{}\r\n{}\n\n".format(*records).encode())
@@ -93,11 +99,37 @@ def test_a_scan_shares_a_file_with_stray_quotes_among_tasks(spark, tmp_path):
     assert max(rows_per_task(found)) <= 11
 
 
-def test_a_scan_leaves_a_file_with_text_after_a_closing_quote_to_one_task(spark, tmp_path):
-    (tmp_path / "one.csv").write_text("id,a\n" + '1,"5" pipe\n' * 50)
+@pytest.mark.parametrize("n_bytes, lines_per_batch", [(2_999, 5), (8_000, 10_000)])
+def test_a_scan_shares_a_file_with_text_after_closing_quotes_among_tasks(spark, tmp_path, n_bytes, lines_per_batch):
+    draw = random.Random(n_bytes)
+
+    # The fields are made up and break the rules of CSV on purpose.
+    def field():
+        inner = "".join(draw.choices(['""', ",", "\n", "\r", " ", "a"], k=draw.randrange(6)))
+        after = draw.choice("b \t") + "".join(draw.choices(['"', " ", "b", "\rb"], k=draw.randrange(4)))
+        return draw.choice([f'"{inner}"', f'"{inner}"{after}', after])
+
+    records = (f"{number},{field()},{field()}\n" for number in range(4_000))
+    (tmp_path / "one.csv").write_bytes("".join(["id,a,b\n", *records]).encode())
+    found = scan_csv(sharing(spark, n_bytes, lines_per_batch), str(tmp_path))
+    assert_same_table(found, scan_csv(spark, str(tmp_path)))
+    assert sum(shares := rows_per_task(found)) == 4_000 and max(shares) < 600
+
+
+# The files are made up: one ends its records with CR alone, and one breaks off inside a field.
+@pytest.mark.parametrize("content", ["id,a\r" + "1,x\r" * 50, "id,a\n" + "1,x\n" * 49 + '2,"cut\noff'])
+def test_a_scan_leaves_a_file_that_it_cannot_cut_to_one_task(spark, tmp_path, content):
+    (tmp_path / "one.csv").write_bytes(content.encode())
     found = scan_csv(sharing(spark, 100), str(tmp_path))
     assert_same_table(found, scan_csv(spark, str(tmp_path)))
-    assert len(rows_per_task(found)) == 1
+    assert rows_per_task(found) == [50]
+
+
+@pytest.mark.parametrize("n_bytes", [10**8, 300])
+def test_a_scan_keeps_a_quoted_crlf_in_small_and_large_files_alike(spark, tmp_path, n_bytes):
+    rows = [(number, "two\r\nlines", "one\nmore") for number in range(60)]
+    (tmp_path / "one.csv").write_bytes(as_csv(rows, "\r\n"))
+    assert sorted(map(tuple, scan_csv(sharing(spark, n_bytes), str(tmp_path)).collect())) == rows
 
 
 @pytest.mark.parametrize("n_bytes, lines_per_batch", [(10**8, 10_000), (701, 3), (190, 10_000)])
