@@ -29,8 +29,12 @@ def mine_collocations(
     ``covered_percent`` of its occurrences. Ties rank by ``a``, then by the phrase's UTF-8 bytes. With
     ``top=None`` all collocations are returned, without a rank.
 
-    Texts are read as in ``frequent_phrases``. A language without a frequent phrase has no rows.
+    Texts are read whole, however long, as in ``frequent_phrases``: null and empty ones add nothing, and
+    repeated rows count each time. Only ``text`` and ``lang`` are read, whatever other columns there are.
+    A language without a frequent phrase has no rows, and neither has an empty table.
     """
+    if max_words < 2:
+        raise ValueError("A collocation has at least two words")
     phrases = frequent_phrases(docs, min_count, max_words)
     candidates = phrases.selectExpr("lang", "phrase", "n AS a", "split(phrase, ' ') AS words").where("size(words) > 1")
     scored = _at_weakest_cut(_not_covered(candidates, max_words, covered_percent), phrases)

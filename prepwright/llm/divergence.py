@@ -62,7 +62,8 @@ class SourceProfiles:
         """Count the terms that occur in at least ``min_documents`` documents of their language.
 
         Null texts, languages and sources are empty ones, and a repeated row is one more document. A source
-        without any terms still takes part, with even shares. An empty table has no sources.
+        without any terms still takes part, with even shares. An empty table has no sources. Texts are read
+        whole, however long, and no other column is read, whatever its name.
         """
         rows = docs.select(*(whole_text(name).alias(name) for name in ("lang", "source", "text")))
         partial = map_slices(rows, _count_terms, TERM_COUNTS, COUNTING_BYTES).repartition("lang", "term")

@@ -53,6 +53,7 @@ def pack_documents(
     ``max_padding`` of a group: then its emptiest sequences are poured together and cut anew.
 
     Every row is packed, also one with a null or repeated id, and an empty table gives no sequences.
+    A text of any length is packed whole. Only ``doc_id`` and ``text`` are read, whatever other columns there are.
     Groups, and the order of equally long pieces, follow from ``seed`` and the documents alone; only
     the rows of an id that fills a task by itself are spread by where they are stored.
     """
