@@ -136,8 +136,14 @@ def _cell_keys(points: np.ndarray, level: int) -> np.ndarray:
     return keys
 
 
-def point_runs(batches: Iterable[pa.RecordBatch], axes: Sequence[str]) -> Iterator[tuple[str, Iterator[np.ndarray]]]:
-    """Each run of rows of one ``group``, as arrays of bounded size with a row per axis and a last one of weights."""
+def point_runs(
+    batches: Iterable[pa.RecordBatch], axes: Sequence[str], enough_points: int = COORDINATES_AT_ONCE
+) -> Iterator[tuple[str, Iterator[np.ndarray]]]:
+    """Each run of rows of one ``group``, as arrays of bounded size with a row per axis and a last one of weights.
+
+    Once an array has ``enough_points``, the next batch starts another.
+    """
+    full_size = min(COORDINATES_AT_ONCE, enough_points * (len(axes) + 1))
 
     def pieces() -> Iterator[tuple[str, np.ndarray]]:
         for batch in batches:
@@ -150,9 +156,9 @@ def point_runs(batches: Iterable[pa.RecordBatch], axes: Sequence[str]) -> Iterat
         for _, values in own:
             waiting.append(values)
             size += values.size
-            if size >= COORDINATES_AT_ONCE:
-                yield np.hstack(waiting)
-                waiting, size = [], 0
+            if size >= full_size:
+                run, waiting, size = np.hstack(waiting), [], 0
+                yield run
         if waiting:
             yield np.hstack(waiting)
 
@@ -191,7 +197,8 @@ def _on_one_grid(parts: Iterable[tuple[int, Cells]], max_cells: int) -> tuple[in
 
 
 def _summarise(batches: Iterator[pa.RecordBatch], axes: list[str], max_cells: int) -> Iterator[tuple]:
-    for group, runs in point_runs(batches, axes):
+    # A merge takes many times the memory of its points, so they join the summary in runs of about its own size.
+    for group, runs in point_runs(batches, axes, max_cells):
         level, cells = _on_one_grid(((0, Cells.of_points(run[:-1], run[-1])) for run in runs), max_cells)
         yield group, None, level, cells.figures.tobytes()
 

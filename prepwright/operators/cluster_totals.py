@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from prepwright.operators.cells import Cells, on_finest_grid, point_runs, squared_distances, sums_by_cluster
-from prepwright.operators.task_rows import map_rows, rows_of
+from prepwright.operators.task_rows import map_rows, rows_of, small_batches
 from prepwright.sources.scratch import checkpointed
 
 POINTS_PER_CELL = 16
@@ -80,7 +80,8 @@ def cluster_totals(blocks: DataFrame, axes: Sequence[str], centres: Centres) ->
         sums = blocks.mapInArrow(task, ", ".join(["cluster bigint", *(f"{name} double" for name in figures)]))
         if blocks.rdd.getNumPartitions() > MAX_FETCHED_TASKS:
             sums = sums.groupBy("cluster").sum(*figures)
-        clusters, *columns = (column.to_numpy() for column in sums.toArrow().columns)
+        with small_batches(blocks.sparkSession):
+            clusters, *columns = (column.to_numpy() for column in sums.toArrow().columns)
         np.add.at(totals, clusters, np.column_stack(columns))
     return dict(zip(centres, np.split(totals, bounds[1:-1])))
 

@@ -27,7 +27,7 @@ from prepwright.operators.joins import SideTable
 from prepwright.operators.kmeans import ELBOW_DIGITS, Points, group_key
 from prepwright.operators.sampling import SEED
 from prepwright.operators.seeding import Effort, settled_tries
-from prepwright.operators.task_rows import map_rows, rows_of
+from prepwright.operators.task_rows import map_rows, rows_of, small_batches
 from prepwright.session import shuffle_partitions
 from prepwright.sources.scratch import checkpointed
 
@@ -58,8 +58,9 @@ class GroupModels:
         effort: Effort = Effort(),
     ) -> GroupModels:
         """Fit ``k`` clusters on each group's own complete rows. Null is a group like any other."""
-        models = _best_models(Points.of(df, features, by), [k], seed, effort)
-        return cls(checkpointed(models.drop("k")), features, k, by)
+        with small_batches(df.sparkSession):
+            models = _best_models(Points.of(df, features, by), [k], seed, effort)
+            return cls(checkpointed(models.drop("k")), features, k, by)
 
     def transform(self, df: DataFrame, cluster: str = "cluster_id", distance: str | None = None) -> DataFrame:
         """Add each row's cluster and, if named, its squared distance; null without a feature or a model."""
@@ -97,8 +98,9 @@ class GroupElbows:
         distinct points than clusters, the inertia is 0.
         """
         sizes = sorted(set(sizes))
-        models = _best_models(Points.of(df, features, by), sizes, seed, effort)
-        return cls(checkpointed(with_elbows(models, ["group"])), features, sizes, keep_columns(df, by).schema)
+        with small_batches(df.sparkSession):
+            models = _best_models(Points.of(df, features, by), sizes, seed, effort)
+            return cls(checkpointed(with_elbows(models, ["group"])), features, sizes, keep_columns(df, by).schema)
 
     def curves(self) -> DataFrame:
         """The groups' columns, with ``k``, ``n_points``, ``inertia`` and ``is_chosen``."""

@@ -31,6 +31,7 @@ from prepwright.operators.columns import require_present
 from prepwright.operators.joins import SideTable
 from prepwright.operators.sampling import SEED
 from prepwright.operators.seeding import MAX_PASSES, Effort, comparable, settled_tries
+from prepwright.operators.task_rows import small_batches
 from prepwright.sources.scratch import checkpointed, local_table
 
 # How far beyond their means the centres of a fit are also tried, in multiples of their last move.
@@ -148,7 +149,8 @@ class Points:
 
     def fit_tries(self, sizes: Sequence[int], seed: int = SEED, effort: Effort = Effort()) -> dict[int, KMeansModel]:
         """Every try by its number, converged on all points. Of tries that settle alike, the first goes on."""
-        settled = settled_tries(self.rows, self.axes, sizes, seed, effort, n_tasks=len(sizes)).collect()
+        with small_batches(self.rows.sparkSession):
+            settled = settled_tries(self.rows, self.axes, sizes, seed, effort, n_tasks=len(sizes)).collect()
         starts = {(row.group, row.model_no): np.array(row.centres) for row in settled if not row.is_exact}
         moved = self._converge(starts, effort.tolerance, effort.max_passes, LEAPS)
         steps, tries = self._steps(moved) if moved else {}, {}

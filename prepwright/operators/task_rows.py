@@ -3,17 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from prepwright.session import setting
+
 BATCH_BYTES = 2**22
 BYTES_PER_ROW = 2**10
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A ``with`` block whose jobs send rows to Python in batches as small as those that ``map_rows`` sends back.
+
+    Large rows would otherwise fill Spark's much larger batches, of which a task holds several copies.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def map_rows(
     df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence[Any]]], schema: str
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from prepwright.sources.scratch import local_table
 from prepwright.sources.stored import store
 from tests.brute_force import best_inertia, lloyd, nearest
 from tests.made_up_tables import NAN
-from tests.watching import jobs_started_by, most_rows_fetched_by
+from tests.watching import jobs_started_by, most_python_bytes_in, most_rows_fetched_by
 
 
 def planted(spark, n_rows, n_clusters):
@@ -118,6 +118,24 @@ def test_a_pass_measures_only_the_points_near_a_border(spark):
     assert sum(block.sizes[block.cells.settled_totals(centres)[1]].sum() for block in blocks) < 15_000
 
 
+@pytest.mark.parametrize("kind", ["table", "groups", "elbows"])
+def test_a_task_with_many_points_holds_only_a_few_at_a_time(spark, monkeypatch, kind):
+    session, batch_bytes = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    table = session.range(400_000).selectExpr("1 AS g", "hash(id) / 2e9 AS x", "hash(-id) / 2e9 AS y")
+    effort, before, models = Effort(tries=1, swaps=0), session.conf.get(batch_bytes), []
+    fits = {
+        "table": lambda: fit_kmeans(table, ["x", "y"], 3, effort=effort),
+        "groups": lambda: GroupModels.fit(table, ["x", "y"], 3, ["g"], effort=effort).table.first(),
+        "elbows": lambda: GroupElbows.fit(table, ["x", "y"], [3], ["g"], effort=effort).table.first(),
+    }
+    received, allocated = most_python_bytes_in(session, monkeypatch, lambda: models.append(fits[kind]()))
+    assert models[0].n_points == 400_000
+    assert allocated < 30 * 2**20
+    assert received < 6 * 2**20
+    assert session.conf.get(batch_bytes) == before
+
+
 def test_an_elbow_on_few_distinct_points_takes_one_scan_and_reports_exact_inertias(spark):
     table = spark.range(40_000).selectExpr("double(pmod(hash(id), 40)) AS x", "floor(sqrt(id)) / 4 AS y")
     points, values, models = Points.of(table, ["x", "y"]), table.toPandas().to_numpy(), []

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import contextlib
+import importlib
 import io
 import re
+import tracemalloc
 import uuid
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
@@ -82,6 +86,36 @@ def most_rows_fetched_by(monkeypatch: pytest.MonkeyPatch, action: Callable[[], o
     return max(sizes)
 
 
+def most_python_bytes_in(
+    spark: SparkSession, monkeypatch: pytest.MonkeyPatch, action: Callable[[], object]
+) -> tuple[int, int]:
+    """The largest batch that one of the action's Python tasks receives, and the most that one allocates besides."""
+    received, allocated = (spark.sparkContext.accumulator([], AddingAccumulatorParam([])) for _ in range(2))
+    map_in_arrow = ClassicDataFrame.mapInArrow
+
+    def measured(batch: pa.RecordBatch) -> pa.RecordBatch:
+        received.add([batch.nbytes])
+        return batch
+
+    def watched(df: DataFrame, task: Callable, schema: object) -> DataFrame:
+        def traced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Arrow loads pandas on first use, which would count against a worker's first task.
+            importlib.import_module("pandas")
+            tracemalloc.start()
+            try:
+                yield from task(map(measured, batches))
+                allocated.add([tracemalloc.get_traced_memory()[1]])
+            finally:
+                tracemalloc.stop()
+
+        return map_in_arrow(df, traced, schema)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "mapInArrow", watched)
+        action()
+    return max(received.value), max(allocated.value)
+
+
 def rows_per_task(df: DataFrame) -> list[int]:
     """The number of rows that each of the last tasks produces, if any."""
     return list(Counter(df.selectExpr("spark_partition_id() AS task").toArrow()["task"].to_pylist()).values())
